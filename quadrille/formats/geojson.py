@@ -1,0 +1,44 @@
+"""Reading GeoJSON of unknown origin, whose geometry and property types no Spark schema can declare."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from typing import Any
+
+# How many levels of lists lie between a geometry's coordinates and its sequences of points.
+_NESTING = {"MultiPoint": 0, "LineString": 0, "MultiLineString": 1, "Polygon": 1, "MultiPolygon": 2}
+
+
+def parse_json(text: str | bytes) -> Any:
+    """Standard JSON only: NaN and Infinity are errors."""
+    return json.loads(text, parse_constant=_refuse_constant)
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def decode_features(tile: bytes) -> Iterator[tuple[dict[str, Any], dict | None]]:
+    """The properties and geometry of every feature of a FeatureCollection."""
+    collection = parse_json(tile)
+    if collection["type"] != "FeatureCollection" or not isinstance(collection["features"], list):
+        raise ValueError("not a FeatureCollection")
+    for feature in collection["features"]:
+        yield feature.get("properties") or {}, feature.get("geometry")
+
+
+def count_vertices(geometry: dict | None) -> int:
+    """The points of a geometry, without those that close its rings."""
+    if geometry is None:
+        return 0
+    kind = geometry["type"]
+    if kind == "GeometryCollection":
+        return sum(map(count_vertices, geometry["geometries"]))
+    if kind == "Point":
+        return 1 if geometry["coordinates"] else 0
+    lines = [geometry["coordinates"]]
+    for _ in range(_NESTING[kind]):
+        lines = [line for part in lines for line in part]
+    closing = sum(len(line) > 1 and line[0] == line[-1] for line in lines) if kind.endswith("Polygon") else 0
+    return sum(map(len, lines)) - closing
