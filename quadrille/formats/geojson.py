@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 # How many levels of lists lie between a geometry's coordinates and its sequences of points.
@@ -19,13 +19,13 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def decode_features(tile: bytes) -> Iterator[tuple[dict[str, Any], dict | None]]:
-    """The properties and geometry of every feature of a FeatureCollection."""
+def decode_features(tile: bytes, names: Sequence[str]) -> Iterator[tuple[list, dict | None]]:
+    """The named properties and the geometry of every feature of a FeatureCollection."""
     collection = parse_json(tile)
     if collection["type"] != "FeatureCollection" or not isinstance(collection["features"], list):
         raise ValueError("not a FeatureCollection")
     for feature in collection["features"]:
-        yield feature.get("properties") or {}, feature.get("geometry")
+        yield list(map((feature.get("properties") or {}).get, names)), feature.get("geometry")
 
 
 def count_vertices(geometry: dict | None) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -108,14 +108,15 @@ def _values(values: pa.Array) -> pa.Array:
     return bytes_field(STRING, values.cast(pa.large_binary()))
 
 
-def decode_features(tile: bytes) -> Iterator[tuple[dict[str, Any], bytes]]:
-    """The properties and packed geometry of every feature of a tile, layer after layer."""
+def decode_features(tile: bytes, names: Sequence[str]) -> Iterator[tuple[list, bytes]]:
+    """The named properties and the packed geometry of every feature of a tile, layer after layer."""
     for key, layer in read_fields(tile):
         if key != LAYER:
             continue
         fields = read_fields(layer)
-        names = [value.decode() for key, value in fields if key == KEY]
-        values = [_read_value(value) for key, value in fields if key == VALUE]
+        keys = [value.decode() for key, value in fields if key == KEY]
+        slots = [names.index(name) if name in names else len(names) for name in keys]
+        values = [value for key, value in fields if key == VALUE]
         for feature in (value for key, value in fields if key == FEATURE):
             tags = geometry = b""
             for key, value in read_fields(feature):
@@ -123,8 +124,10 @@ def decode_features(tile: bytes) -> Iterator[tuple[dict[str, Any], bytes]]:
                     tags += value
                 elif key == GEOMETRY:
                     geometry += value
-            numbers = iter(read_packed(tags))
-            yield {names[name]: values[value] for name, value in zip(numbers, numbers, strict=True)}, geometry
+            numbers, found = iter(read_packed(tags)), [b""] * (len(names) + 1)
+            for key, value in zip(numbers, numbers, strict=True):
+                found[slots[key]] = values[value]
+            yield list(map(_read_value, found[:-1])), geometry
 
 
 def _read_value(message: bytes) -> Any:

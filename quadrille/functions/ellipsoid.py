@@ -96,7 +96,7 @@ class Ellipsoid:
         p0, p1, p2, p3 = map(double, (c1 - c3, 2 * c2 - 4 * c4, 4 * c3, 8 * c4))
         cosine = f"{source}_cos2"
         cubic = f"{p0} + ${cosine} * ({p1} + ${cosine} * ({p2} + ${cosine} * {p3}))"
-        return Formula(**{cosine: f"cos(2 * ${source})", target: f"${source} + sin(2 * ${source}) * ({cubic})"})
+        return Formula(**{cosine: f"cos(2D * ${source})", target: f"${source} + sin(2D * ${source}) * ({cubic})"})
 
 
 WGS84 = Ellipsoid(6378137.0, 298.257223563)

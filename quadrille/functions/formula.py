@@ -1,18 +1,22 @@
 """Long arithmetic written as named steps.
 
 Reusing a Column copies its expression tree, so a formula that reuses its intermediate values grows
-exponentially. Named steps become successive projections instead, which Spark computes once each.
+exponentially. Named steps become a few successive projections instead, which Spark computes once each.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping
 from string import Template
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_NAME = re.compile(r"\$(\w+)")
+
 
 def double(value: float) -> str:
     """A number as a SQL literal that is read as a double rather than a decimal."""
@@ -30,22 +34,49 @@ class Formula:
 
     def apply(self, df: DataFrame, *uses: Mapping[str, str]) -> DataFrame:
         """Add columns for each use, which maps inputs to SQL expressions and wanted steps to column names."""
-        scopes = [
-            {step: f"_{step}_{number}" for step in self.steps}
-            | {name: sql if name in self.steps else f"({sql})" for name, sql in use.items()}
-            for number, use in enumerate(uses)
-        ]
-        for step, sql in self.steps.items():
-            df = df.selectExpr("*", *(f"{Template(sql).substitute(s)} AS {s[step]}" for s in scopes))
-        return df.drop(*(s[step] for s, use in zip(scopes, uses) for step in self.steps if step not in use))
+        layers, scratch = defaultdict(list), []
+        for number, use in enumerate(uses):
+            scope = {name: sql if name in self.steps else f"({sql})" for name, sql in use.items()}
+            for step, (depth, sql) in self._stages(use).items():
+                if step not in use:
+                    scope[step] = f"_{step}_{number}"
+                    scratch.append(scope[step])
+                layers[depth].append(f"{Template(sql).substitute(scope)} AS {scope[step]}")
+        for depth in sorted(layers):
+            last = depth == len(layers)
+            df = df.selectExpr(f"* EXCEPT ({', '.join(scratch)})" if last and scratch else "*", *layers[depth])
+        return df
 
     def inline(self, result: str, **inputs: str) -> str:
-        """One self-contained SQL expression for ``result``, for use inside lambdas and SQL functions."""
-        scope = {step: f"_{step}" for step in self.steps} | {name: f"({sql})" for name, sql in inputs.items()}
-        for step, sql in reversed(self.steps.items()):
-            result = f"transform(array({sql}), _{step} -> {result})[0]"
+        """One SQL expression for ``result`` that binds reused steps with lambdas. Spark interprets it."""
+        *bound, (_, (_, sql)) = (self + Formula(result=result))._stages(["result"]).items()
+        for step, (_, value) in reversed(bound):
+            sql = f"transform(array({value}), _{step} -> {sql})[0]"
+        scope = {step: f"_{step}" for step in self.steps} | {name: f"({text})" for name, text in inputs.items()}
+        return Template(sql).substitute(scope)
+
+    def written_out(self, result: str, **inputs: str) -> str:
+        """One SQL expression for ``result`` that repeats reused steps. It suits short formulas, and is compiled."""
+        scope = {name: f"({text})" for name, text in inputs.items()}
+        for step, sql in self.steps.items():
+            scope[step] = f"({Template(sql).substitute(scope)})"
         return Template(result).substitute(scope)
 
+    def _stages(self, wanted: Collection[str]) -> dict[str, tuple[int, str]]:
+        """The wanted and the reused steps, each with its depth and its SQL. Other steps are written out in them."""
+        mentions: Counter[str] = Counter()
+        for step, sql in reversed(self.steps.items()):
+            if step in wanted or mentions[step]:
+                mentions.update(_NAME.findall(sql))
+        stages, used_once = {}, {}
+        for step, sql in self.steps.items():
+            sql = Template(sql).safe_substitute(used_once)
+            if step in wanted or mentions[step] > 1:
+                stages[step] = 1 + max((stages[n][0] for n in _NAME.findall(sql) if n in stages), default=0), sql
+            else:
+                used_once[step] = f"({sql})"
+        return stages
+
 
 def fence(df: DataFrame) -> DataFrame:
     """Have the columns so far computed on their own, without a shuffle. Rows and their order are unchanged.

@@ -80,14 +80,14 @@ class _Ellipsoidal(Projection):
     def _to_sphere(self, series: Series) -> Formula:
         return Formula(
             offset=f"$lon - {double(self.lon0)}",
-            turn="radians($offset - 360 * rint($offset / 360))",
+            turn="radians($offset - 360D * rint($offset / 360D))",
             phi="radians($lat)",
         ) + self.ellipsoid.conversion(series, "phi", "theta")
 
     def _from_sphere(self, series: Series) -> Formula:
         return self.ellipsoid.conversion(series, "theta", "phi") + Formula(
             unwrapped=f"{double(self.lon0)} + degrees($turn)",
-            lon=f"$unwrapped - 360 * rint($unwrapped * {double(1 / 360)})",
+            lon=f"$unwrapped - 360D * rint($unwrapped * {double(1 / 360)})",
             lat="degrees($phi)",
         )
 
@@ -108,11 +108,11 @@ class AzimuthalEqualArea(_Ellipsoidal):
         return Formula(
             u=f"($x - {double(self.easting)}) * {double(1 / x_unit)}",
             v=f"($y - {double(self.northing)}) * {double(1 / y_unit)}",
-            up="1 - 0.5D * ($u * $u + $v * $v)",
+            up="1D - 0.5D * ($u * $u + $v * $v)",
             shrink="sqrt(0.5D + 0.5D * $up)",
             north="$v * $shrink",
             sine=f"$up * {sin0} + $north * {cos0}",
-            theta="atan2($sine, sqrt(abs(1 - $sine * $sine)))",
+            theta="atan2($sine, sqrt(abs(1D - $sine * $sine)))",
             turn=f"atan2($u * $shrink, $up * {cos0} - $north * {sin0})",
         ) + self._from_sphere(AUTHALIC_TO_GEODETIC)
 
@@ -121,7 +121,7 @@ class AzimuthalEqualArea(_Ellipsoidal):
         return self._to_sphere(GEODETIC_TO_AUTHALIC) + Formula(
             sine="sin($theta)",
             facing="cos($theta) * cos($turn)",
-            stretch=f"pow(0.5D * (1 + {sin0} * $sine + {cos0} * $facing), -0.5D)",
+            stretch=f"pow(0.5D * (1D + {sin0} * $sine + {cos0} * $facing), -0.5D)",
             x=f"{double(self.easting)} + {double(x_unit)} * $stretch * cos($theta) * sin($turn)",
             y=f"{double(self.northing)} + {double(y_unit)} * $stretch * ({cos0} * $sine - {sin0} * $facing)",
         )
@@ -142,8 +142,8 @@ class TransverseMercator(_Ellipsoidal):
         """The latitude series continued to the complex angle (xi, eta), giving (along, across)."""
         terms = [(double(c), 2 * k) for k, c in enumerate(self.ellipsoid.coefficients(series), 1)]
         return Formula(
-            along="$xi" + "".join(f" + {c} * sin({k} * $xi) * cosh({k} * $eta)" for c, k in terms),
-            across="$eta" + "".join(f" + {c} * cos({k} * $xi) * sinh({k} * $eta)" for c, k in terms),
+            along="$xi" + "".join(f" + {c} * sin({k}D * $xi) * cosh({k}D * $eta)" for c, k in terms),
+            across="$eta" + "".join(f" + {c} * cos({k}D * $xi) * sinh({k}D * $eta)" for c, k in terms),
         )
 
     def inverse(self) -> Formula:

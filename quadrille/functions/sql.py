@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from quadrille.functions.crs import WEB_MERCATOR, projection
+from quadrille.functions.formula import Formula
 from quadrille.functions.rings import SHOELACE, reprojected_ring_sql
 from quadrille.functions.tiles import EXTENT, TILE_BOX, TILE_OF_POINT
-from quadrille.functions.wkt import ONE_RING_POLYGON, box_wkt_sql, rings_sql
+from quadrille.functions.wkt import BOX_CORNERS, BOX_HEAD, ONE_RING_POLYGON, box_wkt_sql, ring_parser
 
 
 def register_sql_functions(spark: SparkSession, srid: int) -> None:
@@ -15,38 +16,44 @@ def register_sql_functions(spark: SparkSession, srid: int) -> None:
 
     - ``polygon_ring(geom)`` and ``polygon_centroid(geom)``: its points, and the centre of its area;
     - ``home_tile(geom, z)``, ``tile_x(geom, z)``, ``tile_y(geom, z)``: the XYZ tile that holds this centre;
+    - ``point_tile(lon, lat, z)``: the XYZ tile that holds a point given in degrees;
     - ``tile_box(z, x, y)``: a tile's web Mercator box; ``tile_outline(z, x, y)``: its corners in ``srid``;
     - ``tile_pixel_line(geom, z)``: the ring in its home tile's pixels, upward, floored and unclipped;
     - the table ``fishnet(row_count, col_count, width, height, x0, y0)``: a dense grid of ``i``, ``j``, ``geom``.
     """
-    in_degrees = projection(srid).inverse().inline("struct($lon AS lon, $lat AS lat)", x="_c.x", y="_c.y")
-    tile = TILE_OF_POINT.inline("struct($x AS x, $y AS y)", lon="_d.lon", lat="_d.lat", z="z")
     corners = [("xmin", "ymax"), ("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax")]
     box_ring = f"array({', '.join(f'struct(${x} AS x, ${y} AS y)' for x, y in corners)})"
     pixel = ", ".join(f"int(floor({EXTENT} * (_m.{a} - ${a}min) / $width)) AS p{a}" for a in "xy")
     pixel_line = f"transform({reprojected_ring_sql('ring', srid, WEB_MERCATOR)}, _m -> struct({pixel}))"
-    address = {"z": "z", "x": "x", "y": "y"}
+    address, one_ring = {"z": "z", "x": "x", "y": "y"}, ring_parser(ONE_RING_POLYGON) + Formula(ring="$rings[0]")
 
     functions = {
-        "polygon_ring(geom STRING)": f"({rings_sql('geom', ONE_RING_POLYGON)})[0]",
-        "ring_centroid(ring ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>)": SHOELACE.inline("$centroid", ring="ring"),
-        "polygon_centroid(geom STRING)": "ring_centroid(polygon_ring(geom))",
-        "point_tile(point STRUCT<x: DOUBLE, y: DOUBLE>, z INT)": (
-            f"get(transform(transform(array_compact(array(point)), _c -> {in_degrees}), _d -> {tile}), 0)"
+        "polygon_ring(geom STRING)": one_ring.written_out("$ring", text="geom"),
+        "_box_centre(head STRING)": BOX_CORNERS.written_out(
+            "if(($x2 - $x1) * ($y2 - $y1) != 0, struct(($x1 + $x2) / 2 AS x, ($y1 + $y2) / 2 AS y), NULL)", head="head"
         ),
-        "home_tile(geom STRING, z INT)": "point_tile(polygon_centroid(geom), z)",
+        "polygon_centroid(geom STRING)": f"""coalesce(
+            _box_centre({BOX_HEAD.written_out("$head", text="geom")}),
+            {(one_ring + SHOELACE).inline("$centroid", text="geom")})""",
+        "point_tile(lon DOUBLE, lat DOUBLE, z INT)": TILE_OF_POINT.written_out(
+            "if(lon + lat + z IS NULL, NULL, struct($x AS x, $y AS y))", lon="lon", lat="lat", z="z"
+        ),
+        "_centre_tile(centre STRUCT<x: DOUBLE, y: DOUBLE>, z INT)": (
+            projection(srid).inverse().written_out("point_tile($lon, $lat, z)", x="centre.x", y="centre.y")
+        ),
+        "home_tile(geom STRING, z INT)": "_centre_tile(polygon_centroid(geom), z)",
         "tile_x(geom STRING, z INT)": "home_tile(geom, z).x",
         "tile_y(geom STRING, z INT)": "home_tile(geom, z).y",
-        "tile_box(z INT, x BIGINT, y BIGINT)": TILE_BOX.inline(
+        "tile_box(z INT, x BIGINT, y BIGINT)": TILE_BOX.written_out(
             "struct($xmin AS xmin, $ymin AS ymin, $xmax AS xmax, $ymax AS ymax)", **address
         ),
         "tile_outline(z INT, x BIGINT, y BIGINT)": reprojected_ring_sql(
-            TILE_BOX.inline(box_ring, **address), WEB_MERCATOR, srid
+            TILE_BOX.written_out(box_ring, **address), WEB_MERCATOR, srid
         ),
-        "ring_pixels(ring ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>, z INT, tile STRUCT<x: BIGINT, y: BIGINT>)": (
-            f"CASE WHEN tile IS NOT NULL THEN {TILE_BOX.inline(pixel_line, z='z', x='tile.x', y='tile.y')} END"
+        "_ring_pixels(ring ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>, z INT, tile STRUCT<x: BIGINT, y: BIGINT>)": (
+            f"if(tile IS NULL, NULL, {TILE_BOX.written_out(pixel_line, z='z', x='tile.x', y='tile.y')})"
         ),
-        "tile_pixel_line(geom STRING, z INT)": "ring_pixels(polygon_ring(geom), z, home_tile(geom, z))",
+        "tile_pixel_line(geom STRING, z INT)": "_ring_pixels(polygon_ring(geom), z, home_tile(geom, z))",
     }
     for signature, body in functions.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

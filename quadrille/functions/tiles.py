@@ -18,7 +18,7 @@ BUFFER = 256
 # From lon, lat and z to the x and y of the tile holding the point. The world's rim belongs to its last tiles.
 TILE_OF_POINT = Formula(
     side="shiftleft(1L, $z)",
-    east="($lon + 180) / 360",
+    east="($lon + 180D) / 360D",
     south=f"0.5D - atanh(sin(radians($lat))) * {double(0.5 / math.pi)}",
     x="greatest(0L, least(floor($east * $side), $side - 1))",
     y="greatest(0L, least(floor($south * $side), $side - 1))",

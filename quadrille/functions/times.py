@@ -10,10 +10,6 @@ def day_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 
 
-def microseconds_of(timestamp: str) -> Column:
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {timestamp})")
-
-
 def hour_of(timestamp: str) -> Column:
     """The start of the hour. ``date_trunc`` would pass through local time and move daylight-saving gaps."""
     return F.timestamp_add("HOUR", F.hour(timestamp), day_of(timestamp).cast("timestamp_ntz"))

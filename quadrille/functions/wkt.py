@@ -7,9 +7,7 @@ recursion.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from quadrille.functions.formula import Formula
 from quadrille.functions.text import NUMBER, plain_number_sql, sql_string
 
 _POINT = rf"\s*+{NUMBER}\s++{NUMBER}\s*+"
@@ -17,28 +15,36 @@ _RING = rf"\s*+\({_POINT}(?:,{_POINT}){{3,}}+\)\s*+"
 _RINGS = rf"\s*+\({_RING}(?:,{_RING})*+\)\s*+"
 _MEMBER = rf"(?:{_RINGS}|\s*+(?i:EMPTY)\s*+)"
 
-FIVE_POINT_POLYGON = rf"\A\s*+(?i:POLYGON)\s*+\(\s*+\({_POINT}(?:,{_POINT}){{4}}+\)\s*+\)\s*+\z"
 ONE_RING_POLYGON = rf"\A\s*+(?i:POLYGON)\s*+\({_RING}\)\s*+\z"
 POLYGON = rf"\A\s*+(?i:POLYGON){_RINGS}\z"
 MULTIPOLYGON = rf"\A\s*+(?i:MULTIPOLYGON)(?=\D*+\d)\s*+\({_MEMBER}(?:,{_MEMBER})*+\)\s*+\z"
 
-
-def rings_sql(text: str, pattern: str) -> str:
-    """SQL for all rings of a text as arrays of (x, y); null unless it fits the pattern and all are closed."""
-    ring_texts = f"regexp_extract_all({text}, {sql_string(r'[(]([^()]++)[)]')})"
-    numbers = f"transform({ring_texts}, _text -> regexp_extract_all(_text, '[-+.0-9eE]++', 0))"
-    points = (
-        "transform(sequence(0, size(_numbers) - 2, 2),"
-        " _k -> named_struct('x', double(_numbers[_k]), 'y', double(_numbers[_k + 1])))"
+# A tidily written upright rectangle, as nearly every grid row has. The first group ends with its last new number.
+_PLAIN = r"(-?+\d++(?:\.\d++)?+)"
+_TIDY_BOX = rf"\A(?i:POLYGON) ?\(\(({_PLAIN} {_PLAIN}, ?\2 {_PLAIN}, ?{_PLAIN}) \4, ?\5 \3, ?\2 \3\)\)\z"
+
+# The quick way, without arrays: from the text of a tidy rectangle to its head, and from that to its first corner
+# (x1, y1) and the opposite one (x2, y2). They are null for any other text.
+BOX_HEAD = Formula(head=f"regexp_extract($text, {sql_string(_TIDY_BOX)})")
+BOX_CORNERS = Formula(
+    box="if($head = '', NULL, $head)",
+    x1="double(substring_index($box, ' ', 1))",
+    y1="double(substring_index(substring_index($box, ',', 1), ' ', -1))",
+    y2="double(substring_index(substring_index($box, ',', 2), ' ', -1))",
+    x2="double(substring_index($box, ',', -1))",
+)
+
+
+def ring_parser(pattern: str) -> Formula:
+    """From ``text`` to all its ``rings`` as arrays of (x, y); null unless it fits the pattern and all are closed."""
+    point = "named_struct('x', double(_numbers[_k]), 'y', double(_numbers[_k + 1]))"
+    return Formula(
+        ring_texts="regexp_extract_all($text, '[(]([^()]++)[)]')",
+        numbers="transform($ring_texts, _ring_text -> regexp_extract_all(_ring_text, '[-+.0-9eE]++', 0))",
+        points=f"transform($numbers, _numbers -> transform(sequence(0, size(_numbers) - 2, 2), _k -> {point}))",
+        closed="get(filter(array($points), _all -> forall(_all, _one -> _one[0] = element_at(_one, -1))), 0)",
+        rings=f"if($text RLIKE {sql_string(pattern)}, $closed, NULL)",
     )
-    closed = "forall(_rings, _points -> _points[0] = element_at(_points, -1))"
-    checked = f"get(filter(array(transform({numbers}, _numbers -> {points})), _rings -> {closed}), 0)"
-    return f"CASE WHEN {text} RLIKE {sql_string(pattern)} THEN {checked} END"
-
-
-def coordinate_texts(text: Column) -> Column:
-    """The numbers of a well-formed POLYGON in order, still as text."""
-    return F.regexp_extract_all(text, F.lit("[-+.0-9eE]++"), F.lit(0))
 
 
 def box_wkt_sql(xmin: str, ymin: str, xmax: str, ymax: str) -> str:

@@ -69,7 +69,7 @@ def island_outlines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def cell_file_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the headerless cell files into a typed table, and give every line's status."""
     output, fields = output_folder(spark, output, "cell-files"), [*CELL_TEXTS, *CELL_NUMBERS]
-    lines = parse_cell_lines(read_table(spark, data_dir, "cell_lines"))
+    lines = parse_cell_lines(read_for_parsing(spark, data_dir, "cell_lines"))
     cells = _store(accepted_lines(lines).select("line_id", *fields), refused_lines(lines), output, "cells")
     refused = StoredTable(spark, f"{output}/quarantine").read().select("line_id", F.col("reason").alias("status"))
     return refused.unionByName(cells.withColumn("status", F.lit("ok")), allowMissingColumns=True)
@@ -78,7 +78,7 @@ def cell_file_load(spark: SparkSession, data_dir: str, output: str | None = None
 def zone_file_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load zone files of unknown schema into a table with inferred types, and describe each column."""
     output = output_folder(spark, output, "zone-files")
-    files = HeadedFiles.from_lines(read_table(spark, data_dir, "zone_lines"))
+    files = HeadedFiles.from_lines(read_for_parsing(spark, data_dir, "zone_lines"))
     profile = _store(files.profile(), refused_lines(files.records), output, "columns")
     write_parquet(files.typed(profile), f"{output}/zones")
     return profile
@@ -103,8 +103,8 @@ def island_census_prepare(spark: SparkSession, data_dir: str, output: str | None
 
 def census_files_to_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From raw cell and zone files to a stored grid table, with every bad line in the quarantine."""
-    lines = located_lines(read_table(spark, data_dir, "cell_lines"))
-    files = HeadedFiles.from_lines(read_table(spark, data_dir, "zone_lines"))
+    lines = located_lines(read_for_parsing(spark, data_dir, "cell_lines"))
+    files = HeadedFiles.from_lines(read_for_parsing(spark, data_dir, "zone_lines"))
     cells = accepted_lines(lines).select(F.col("line_id").alias("cell_line_id"), *CELL, "idk", "ind_c")
     zones = accepted_lines(files.records).select(
         F.col("line_id").alias("zone_line_id"), *(files.text(name).alias(name) for name in ("idk", *_ZONE_FIGURES))
@@ -124,7 +124,7 @@ def census_edition_merge(spark: SparkSession, data_dir: str, output: str | None
         return merge_rows(cells.where(~F.col("id").isin(NULL_MARKS)), ["id"], sums("ind_c"))
 
     table = StoredTable(spark, f"{output}/cells", hashed_layout(spark, "id"))
-    lines = parse_cell_lines(read_table(spark, data_dir, "cell_lines"))
+    lines = parse_cell_lines(read_for_parsing(spark, data_dir, "cell_lines"))
     run_together(
         spark,
         lambda: table.exists() or table.create(per_id(read_table(spark, data_dir, "mainland_cells"))),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.functions.times import day_of, hour_of, microseconds_of
+from quadrille.functions.times import day_of, hour_of
 from quadrille.grid import CELL, LEVEL_CELL
 from quadrille.jobs.census_loading import located_lines
 from quadrille.jobs.inputs import FINE_GRID, MAINLAND_GRID, MAINLAND_ZOOMS, READING_ZOOMS, TICKETS
@@ -28,7 +28,7 @@ def _daily(readings: DataFrame) -> DataFrame:
 
 
 def _stream_readings(readings: DataFrame, sink: BatchSink, output: str) -> None:
-    backfill(readings, microseconds_of("received_at"), FirstDeliveries(f"{output}/readings", readings, sink), output)
+    backfill(readings, "received_at", FirstDeliveries(f"{output}/readings", readings, sink), output)
 
 
 def daily_readings_merge(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
@@ -43,7 +43,7 @@ def daily_readings_merge(spark: SparkSession, data_dir: str, output: str | None
         layout=_BY_DAY,
     )
     load = FirstDeliveries(f"{output}/readings", readings, totals)
-    for number, rows in enumerate(arrival_batches(readings, microseconds_of("received_at"), batches)):
+    for number, rows in enumerate(arrival_batches(readings, "received_at", batches)):
         load(rows, Batch("cell_readings", number))
     return totals.table.read()
 
@@ -135,5 +135,5 @@ def stream_cell_files(spark: SparkSession, data_dir: str, output: str | None = N
 
     pyramid = RunningTotals(f"{output}/pyramid", lines, population_levels, LEVEL_CELL, measures, layout)
     refused = SideTable(f"{output}/quarantine", lines, lambda rows: refused_lines(located_lines(rows)))
-    backfill(lines, F.col("line_id"), fan_out(pyramid, refused), output)
+    backfill(lines, "line_id", fan_out(pyramid, refused), output)
     return pyramid.table.read()

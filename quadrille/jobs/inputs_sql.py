@@ -272,7 +272,7 @@ VERDICTS = f"""
         ELSE 'ok' END AS verdict
     FROM ({shapes(GRID)})
 """
-VALID_GRID = f"WITH judged AS MATERIALIZED ({VERDICTS}) FROM judged WHERE verdict = 'ok'"
+VALID_GRID = f"WITH checked AS MATERIALIZED ({VERDICTS}) FROM checked WHERE verdict = 'ok'"
 
 CELL_LINES = rf"""
     SELECT line_id, status, fields[1] AS id, fields[2] AS idinspire, fields[3] AS idk,

@@ -10,7 +10,6 @@ from quadrille.grid import CELL, CORNERS, LEVEL_CELL, TILE
 from quadrille.jobs.inputs import FINE_GRID, FINE_ZOOMS, STREET_ZOOMS, fine_levels, fine_positions
 from quadrille.operators import geojson, mvt, statistics, tiling
 from quadrille.operators.clipping import clip_to_tile
-from quadrille.operators.geometry import cell_corners
 from quadrille.operators.pyramid import at_zoom
 from quadrille.sources.tables import read_for_parsing, read_table
 from quadrille.workspace import output_folder, write_parquet
@@ -53,7 +52,7 @@ def cell_tile_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_tile_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells as whole-pixel rings, clipped to each buffered zoom 16 tile that carries them."""
     pairs = tiling.cell_tile_join(at_zoom(fine_positions(spark, data_dir), FINE_GRID, 16), FINE_GRID)
-    return clip_to_tile(cell_corners(pairs, FINE_GRID)).select("x", "y", *CELL, "ring")
+    return clip_to_tile(pairs).select("x", "y", *CELL, "ring")
 
 
 def home_tile_pixels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.functions.times import microseconds_of
 from quadrille.grid import TILE, Schedule
 from quadrille.jobs.inputs import FINE_GRID, FINE_ZOOMS, GRID_MEASURES, stored_tile_summary
 from quadrille.operators.pyramid import coarsen, sums
@@ -16,7 +15,7 @@ from quadrille.sources.tables import read_table
 from quadrille.streaming.feeds import arrival_batches, backfill
 from quadrille.streaming.tiles import TileUpdates
 from quadrille.tileset import Tileset
-from quadrille.workspace import output_folder
+from quadrille.workspace import materialize, output_folder, run_together
 
 
 def _starting_cells(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
@@ -29,7 +28,7 @@ def grid_upsert(spark: SparkSession, data_dir: str, output: str | None = None, b
     if not grid.table.exists():
         grid.create(_starting_cells(spark, data_dir, *GRID_MEASURES))
     updates = read_table(spark, data_dir, "cell_updates")
-    for number, rows in enumerate(arrival_batches(updates, microseconds_of("received_at"), batches)):
+    for number, rows in enumerate(arrival_batches(updates, "received_at", batches)):
         grid.merge(rows, Batch("cell_updates", number))
     return grid.read()
 
@@ -41,7 +40,7 @@ def pyramid_refresh(spark: SparkSession, data_dir: str, output: str | None = Non
     if not pyramid.table.exists():
         pyramid.create(_starting_cells(spark, data_dir, "pop", "rev").withColumnRenamed("rev", "max_rev"))
     updates = read_table(spark, data_dir, "cell_updates").withColumnRenamed("rev", "max_rev")
-    pyramid.refresh(latest_changes(updates, list(measures)))
+    pyramid.refresh(materialize(latest_changes(updates, list(measures))))
     return pyramid.read().drop("cell_size")
 
 
@@ -52,20 +51,20 @@ def tile_table_refresh(spark: SparkSession, data_dir: str, output: str | None =
     if not live.tiles.exists():
         live.create(read_table(spark, data_dir, "grid_cells"), replace=True)
     before = xyz_rows(live.tiles.read()).select(*TILE, F.lit(True).alias("existed"))
-    reached = live.apply(latest_changes(read_table(spark, data_dir, "cell_updates"), ["pop"]))
-    live.update_metadata()
+    reached = live.apply(materialize(latest_changes(read_table(spark, data_dir, "cell_updates"), ["pop"])))
 
     after = xyz_rows(live.tiles.read()).select(*TILE, F.lit(True).alias("exists"))
     outcome = F.when(F.isnull("existed"), "added").when(F.isnull("exists"), "removed").otherwise("rewritten")
     changed = before.join(after, TILE, "full").join(reached, TILE, "left_semi").select(*TILE, outcome.alias("outcome"))
-    expired = StoredTable(spark, f"{output}/expired").create(changed, replace=True).read()
+    expired = StoredTable(spark, f"{output}/expired")
+    run_together(spark, lambda: expired.create(changed, replace=True), live.update_metadata)
     tiles = xyz_rows(stored_tile_summary(spark, live.tileset, output))
-    return tiles.join(expired, TILE, "full").fillna({"features": 0, "outcome": "kept"})
+    return tiles.join(expired.read(), TILE, "full").fillna({"features": 0, "outcome": "kept"})
 
 
 def stream_tile_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of vector tiles current from the change feed, read as a stream."""
     output, tileset = output_folder(spark, output, "live-tiles"), Tileset(Schedule.halving(14, 10), sums("pop"))
     sink = TileUpdates(output, _starting_cells(spark, data_dir, "pop"), FINE_GRID, tileset)
-    backfill(read_table(spark, data_dir, "cell_updates"), microseconds_of("received_at"), sink, output)
+    backfill(read_table(spark, data_dir, "cell_updates"), "received_at", sink, output)
     return stored_tile_summary(spark, tileset, output)

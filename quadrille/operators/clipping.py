@@ -3,75 +3,69 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quadrille.functions.formula import Formula, double, fence
 from quadrille.functions.tiles import BUFFER, EXTENT
-from quadrille.operators.geometry import corner_columns
 from quadrille.operators.tiling import CLOCKWISE_EDGES, corners_in_tile_units
 
 _CLOCKWISE = [start for start, _ in CLOCKWISE_EDGES]
 
 
-def clip_to_tile(corners: DataFrame, extent: int = EXTENT, buffer: int = BUFFER) -> DataFrame:
-    """Add ``ring`` to cell-tile pairs that carry their `cell_corners`.
+def _pixel(u: str, v: str) -> str:
+    return f"named_struct('px', int(rint({u})), 'py', int(rint({v})))"
 
-    The ring is an array of (px, py), with py growing southward. It is closed, has a positive area and repeats
-    no vertex twice in a row. A cell so small that rounding leaves it no area cannot be drawn and has no row.
-    """
-    exact = {}
-    for corner in _CLOCKWISE:
-        exact[f"{corner}_u"] = F.expr(f"({corner}_u - x) * {extent}")
-        exact[f"{corner}_v"] = F.expr(f"({corner}_v - y) * {extent}")
-    pixels = corners_in_tile_units(corners).withColumns(exact)
-
-    coordinates = ", ".join(corner_columns("u", "v"))
-    is_plain = [
-        f"least({coordinates}) >= {-buffer} AND greatest({coordinates}) <= {extent + buffer}",
-        *(f"(rint({a}_u) != rint({b}_u) OR rint({a}_v) != rint({b}_v))" for a, b in CLOCKWISE_EDGES),
-        "(rint(se_u) - rint(nw_u)) * (rint(sw_v) - rint(ne_v))"
-        " > (rint(se_v) - rint(nw_v)) * (rint(sw_u) - rint(ne_u))",
-    ]
-    plain = ", ".join(_pixel(f"{corner}_u", f"{corner}_v") for corner in _CLOCKWISE + _CLOCKWISE[:1])
-    outline = ", ".join(f"named_struct('u', {corner}_u, 'v', {corner}_v)" for corner in _CLOCKWISE)
-    clipped = _clipped_ring(-buffer, extent + buffer).inline("$ring", outline=f"array({outline})")
-    ring = F.expr(f"CASE WHEN {' AND '.join(is_plain)} THEN array({plain}) ELSE {clipped} END")
-    return fence(pixels.select(*corners.columns, ring.alias("ring"))).where(F.col("ring").isNotNull())
 
+def _over_edges(ring: str, sql: str) -> str:
+    """SQL for one value per edge of an open ring, which leads from ``_a`` to ``_b``."""
+    return f"zip_with({ring}, concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1)), (_a, _b) -> {sql})"
 
-def _pixel(u: str, v: str) -> str:
-    return f"named_struct('px', int(rint({u})), 'py', int(rint({v})))"
 
+def _depth(point: str) -> str:
+    """SQL for how far a point lies on the inner side of ``_side``."""
+    return f"(_side.u * {point}.u + _side.v * {point}.v - _side.bound)"
 
-def _next(ring: str) -> str:
-    return f"{ring}[(_k + 1) % size({ring})]"
 
+_SHARE_INSIDE = f"{_depth('_a')} / ({_depth('_a')} - {_depth('_b')})"
+_CROSSING = f"named_struct('u', _a.u + (_b.u - _a.u) * {_SHARE_INSIDE}, 'v', _a.v + (_b.v - _a.v) * {_SHARE_INSIDE})"
+_CUT_EDGE = f"""CASE
+    WHEN {_depth("_a")} >= 0D THEN if({_depth("_b")} >= 0D, array(_a), array(_a, {_CROSSING}))
+    WHEN {_depth("_b")} >= 0D THEN array({_CROSSING})
+    ELSE array() END"""
+
+# Sutherland-Hodgman clipping: from an open convex outline to its part between low and high, rounded and closed.
+# The ring is null if that has no area.
+_CLIPPED_RING = Formula(
+    sides="""array(
+        struct(1D AS u, 0D AS v, $low AS bound), struct(-1D AS u, 0D AS v, -$high AS bound),
+        struct(0D AS u, 1D AS v, $low AS bound), struct(0D AS u, -1D AS v, -$high AS bound))""",
+    inside=f"""aggregate($sides, $outline, (_ring, _side) ->
+        if(forall(_ring, _p -> {_depth("_p")} >= 0D), _ring, flatten({_over_edges("_ring", _CUT_EDGE)})))""",
+    rounded=f"transform($inside, _p -> {_pixel('_p.u', '_p.v')})",
+    vertices="filter($rounded, (_p, _k) -> _p != $rounded[(_k + 1) % size($rounded)])",
+    crosses=_over_edges("$vertices", "1L * _a.px * _b.py - 1L * _a.py * _b.px"),
+    twice_area="aggregate($crosses, 0L, (_sum, _cross) -> _sum + _cross)",
+    ring="CASE WHEN $twice_area > 0 THEN concat($vertices, slice($vertices, 1, 1)) END",
+)
 
-def _clipped_ring(low: int, high: int) -> Formula:
-    """Sutherland-Hodgman clipping of an open convex ``outline`` to a square, then rounding and closing."""
-    following = _next("$vertices")
-    return Formula(
-        west=_cut("$outline", "u", ">=", low),
-        east=_cut("$west", "u", "<=", high),
-        north=_cut("$east", "v", ">=", low),
-        south=_cut("$north", "v", "<=", high),
-        rounded=f"transform($south, _p -> {_pixel('_p.u', '_p.v')})",
-        vertices=f"filter($rounded, (_p, _k) -> _p != {_next('$rounded')})",
-        crosses=f"transform($vertices, (_p, _k) -> 1L * _p.px * {following}.py - 1L * _p.py * {following}.px)",
-        twice_area="aggregate($crosses, 0L, (_sum, _term) -> _sum + _term)",
-        ring="CASE WHEN $twice_area > 0 THEN concat($vertices, slice($vertices, 1, 1)) END",
-    )
 
+def clip_to_tile(pairs: DataFrame, extent: int = EXTENT, buffer: int = BUFFER) -> DataFrame:
+    """Add ``ring`` to the rows of `touched_tiles`.
 
-def _cut(ring: str, axis: str, comparison: str, bound: int) -> str:
-    """SQL for the part of an open ring on one side of a line."""
-    following = _next(ring)
-    inside, next_inside = (f"({point}.{axis} {comparison} {bound})" for point in ("_p", following))
-    along = f"({double(bound)} - _p.{axis}) / ({following}.{axis} - _p.{axis})"
-    u, v = (double(bound) if a == axis else f"_p.{a} + ({following}.{a} - _p.{a}) * {along}" for a in "uv")
-    crossing = f"named_struct('u', {u}, 'v', {v})"
-    return f"""CASE WHEN forall({ring}, _p -> {inside}) THEN {ring} ELSE flatten(transform({ring}, (_p, _k) ->
-        CASE WHEN {inside} AND {next_inside} THEN array(_p)
-             WHEN {inside} THEN array(_p, {crossing})
-             WHEN {next_inside} THEN array({crossing})
-             ELSE array() END)) END"""
+    The ring is an array of (px, py), with py growing southward. It is closed, has a positive area and repeats
+    no vertex twice in a row. A cell so small that rounding leaves it no area cannot be drawn and has no row.
+    """
+    in_pixels = {f"{c}_{u}": f"({c}_{u} - {x}) * {double(extent)}" for c in _CLOCKWISE for u, x in ("ux", "vy")}
+    pixels = corners_in_tile_units(pairs).selectExpr(
+        f"* EXCEPT ({', '.join(in_pixels)})", *(f"{sql} AS {name}" for name, sql in in_pixels.items())
+    )
+    low, high = double(-buffer), double(extent + buffer)
+    needs_only_rounding = [
+        f"least({', '.join(in_pixels)}) >= {low} AND greatest({', '.join(in_pixels)}) <= {high}",
+        *(f"(rint({a}_u) != rint({b}_u) OR rint({a}_v) != rint({b}_v))" for a, b in CLOCKWISE_EDGES),
+        "(rint(se_u) - rint(nw_u)) * (rint(sw_v) - rint(ne_v)) > (rint(se_v) - rint(nw_v)) * (rint(sw_u) - rint(ne_u))",
+    ]
+    rounded = ", ".join(_pixel(f"{corner}_u", f"{corner}_v") for corner in _CLOCKWISE + _CLOCKWISE[:1])
+    outline = ", ".join(f"named_struct('u', {corner}_u, 'v', {corner}_v)" for corner in _CLOCKWISE)
+    clipped = _CLIPPED_RING.inline("$ring", outline=f"array({outline})", low=low, high=high)
+    ring = f"CASE WHEN {' AND '.join(needs_only_rounding)} THEN array({rounded}) ELSE {clipped} END AS ring"
+    return fence(pixels.selectExpr(f"* EXCEPT ({', '.join(in_pixels)})", ring)).where("ring IS NOT NULL")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from operator import call
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -40,17 +41,17 @@ def tile_features(
     null. Tiles of format 'json' are read as GeoJSON and all others as vector tiles. A tile that does not
     decode completely gives a single row, with nothing but its keys and the ``error``.
     """
-    readers = [(name, _READERS[kind]) for name, kind in properties.items()]
-    codecs = {True: (geojson.decode_features, geojson.count_vertices), False: (mvt.decode_features, mvt.count_vertices)}
+    names, readers = list(properties), [_READERS[kind] for kind in properties.values()]
+    text_codec, binary_codec = ((module.decode_features, module.count_vertices) for module in (geojson, mvt))
 
     def decode(data: bytes | None, kind: str) -> list[tuple]:
         status, content = unpack(data)
         if content is not None:
-            features, vertices = codecs[kind == "json"]
+            features, vertices = text_codec if kind == "json" else binary_codec
             try:
                 return [
-                    (number, *[read(found.get(name)) for name, read in readers], vertices(geometry), None)
-                    for number, (found, geometry) in enumerate(features(content), 1)
+                    (number, *map(call, readers, found), vertices(geometry), None)
+                    for number, (found, geometry) in enumerate(features(content, names), 1)
                 ]
             except _DAMAGE:
                 status = "undecodable"
@@ -72,11 +73,9 @@ def feature_properties(
         collection = F.from_json(text, schema, {"mode": "FAILFAST"})
         return contents.select(*keys, F.inline(collection["features"]["properties"]))
 
-    readers = [(name, _READERS[kind]) for name, kind in properties.items()]
-    features = mvt.decode_features
+    names, readers, features = list(properties), [_READERS[kind] for kind in properties.values()], mvt.decode_features
 
-    def decode(data: bytes) -> Iterator[list]:
-        for found, _ in features(unpack(data)[1]):
-            yield [read(found.get(name)) for name, read in readers]
+    def decode(data: bytes) -> list[tuple]:
+        return [tuple(map(call, readers, found)) for found, _ in features(unpack(data)[1], names)]
 
     return flat_map_rows(tiles, decode, [payload], columns, keys)

@@ -9,25 +9,22 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.formula import fence
 from quadrille.grid import CELL, CORNERS, TILE, GridSpec
-from quadrille.operators.geometry import cell_areas, cell_centres, cell_corners, corner_columns
+from quadrille.operators.geometry import cell_areas, cell_centres, cell_corners
 from quadrille.operators.tiling import assign_tiles
-from quadrille.workspace import spread
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
 
 
 def _position(lon: str, lat: str) -> str:
-    """SQL for ``[lon,lat]`` with nine decimals. Scaled integers print much faster than rounded doubles."""
-    x, y = (f"string(CAST(bigint(rint({c} * 1E9D)) AS DECIMAL(12, 0)) * 0.000000001)" for c in (lon, lat))
-    return f"concat('[', {x}, ',', {y}, ']')"
+    """SQL for ``[lon,lat]`` with nine decimals at most. ``round`` would go through a decimal, at twice the cost."""
+    return f"concat('[', string(rint({lon} * 1E9D) / 1E9D), ',', string(rint({lat} * 1E9D) / 1E9D), ']')"
 
 
 def geojson_geometry(corners: DataFrame) -> DataFrame:
     """Add ``geojson``, the cell's Polygon in degrees, to the result of `cell_corners`."""
-    positions = corners.selectExpr("*", *(f"{_position(f'{c}_lon', f'{c}_lat')} AS {c}_text" for c in CORNERS))
-    ring = F.concat_ws(",", *corner_columns("text"), "nw_text")
-    polygon = F.concat(F.lit('{"type":"Polygon","coordinates":[['), ring, F.lit("]]}"))
-    return positions.withColumn("geojson", polygon).drop(*corner_columns("text"))
+    ring = ", ".join(_position(f"{corner}_lon", f"{corner}_lat") for corner in (*CORNERS, "nw"))
+    polygon = f"""concat('{{"type":"Polygon","coordinates":[[', concat_ws(',', {ring}), ']]}}')"""
+    return corners.selectExpr("*", f"{polygon} AS geojson")
 
 
 def geojson_tiles(levels: DataFrame, spec: GridSpec, measures: Sequence[str]) -> DataFrame:
@@ -45,15 +42,15 @@ def point_tiles(levels: DataFrame, spec: GridSpec, measures: Sequence[str], tota
 
 def encode_polygons(homes: DataFrame, spec: GridSpec, measures: Sequence[str]) -> DataFrame:
     """`geojson_tiles` for the rows of `assign_tiles`, of all tiles or only of some."""
-    cells = fence(cell_areas(cell_corners(spread(homes, *TILE), spec)))
-    properties = ["area", (F.col("cell_size") * F.col("cell_size")).alias("area_projected"), *measures]
+    cells = fence(cell_areas(cell_corners(homes.repartition(*TILE), spec)))
+    properties = ["area", F.expr("cell_size * cell_size AS area_projected"), *measures]
     return _feature_collections(geojson_geometry(cells), properties)
 
 
 def encode_points(homes: DataFrame, spec: GridSpec, measures: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
     """`point_tiles` for the rows of `assign_tiles`, of all tiles or only of some."""
-    centres = cell_centres(spread(homes, *TILE), spec)
-    point = F.concat(F.lit('{"type":"Point","coordinates":'), F.expr(_position("lon", "lat")), F.lit("}"))
+    centres = cell_centres(homes.repartition(*TILE), spec)
+    point = F.expr(f"""concat('{{"type":"Point","coordinates":', {_position("lon", "lat")}, '}}')""")
     return _feature_collections(centres.withColumn("geojson", point), measures, totals)
 
 

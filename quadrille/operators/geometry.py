@@ -53,15 +53,16 @@ def cell_centres(cells: DataFrame, spec: GridSpec) -> DataFrame:
     return to_wgs84(with_cell_size(cells, spec), centre["x"], centre["y"], spec.srid)
 
 
-def cell_corners(cells: DataFrame, spec: GridSpec) -> DataFrame:
-    """Add the corners in degrees as flat columns, ``nw_lon`` and ``nw_lat`` to ``ne_lon`` and ``ne_lat``."""
+def cell_corners(cells: DataFrame, spec: GridSpec, with_centre: bool = False) -> DataFrame:
+    """Add the corners in degrees as flat columns, ``nw_lon`` to ``ne_lat``, and on request `cell_centres`."""
+    centre = [_cell_point(spec, 0.5, -0.5) | {"lon": "lon", "lat": "lat"}] if with_centre else []
     corners = [
         _cell_point(spec, *steps) | {"lon": f"{corner}_lon", "lat": f"{corner}_lat"}
         for corner, steps in CORNERS.items()
     ]
     inverse = projection(spec.srid).inverse()
     western = fence(inverse.apply(with_cell_size(cells, spec), *corners[:2]))
-    return fence(inverse.apply(western, *corners[2:]))
+    return fence(inverse.apply(western, *corners[2:], *centre))
 
 
 def corner_rows(cells: DataFrame, spec: GridSpec) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,9 +15,7 @@ from quadrille.functions.tiles import EXTENT, feature_id
 from quadrille.grid import CELL, TILE, GridSpec
 from quadrille.operators.clipping import clip_to_tile
 from quadrille.operators.geojson import JSON_OPTIONS, geojson_geometry
-from quadrille.operators.geometry import cell_corners
 from quadrille.operators.tiling import touched_tiles
-from quadrille.workspace import spread
 
 
 def mvt_tiles(levels: DataFrame, spec: GridSpec, measures: Sequence[str], layer: str) -> DataFrame:
@@ -26,22 +24,21 @@ def mvt_tiles(levels: DataFrame, spec: GridSpec, measures: Sequence[str], layer:
     A tile carries every cell that touches it. Besides the measures, a feature has the tile's ``x`` and ``y``,
     its ``area`` in the grid's plane, its ``id`` and its unclipped polygon as ``geojson``. Nulls are omitted.
     """
-    return encode_vector_tiles(touched_tiles(levels, spec), spec, measures, layer)
+    return encode_vector_tiles(touched_tiles(levels, spec), measures, layer)
 
 
-def encode_vector_tiles(pairs: DataFrame, spec: GridSpec, measures: Sequence[str], layer: str) -> DataFrame:
+def encode_vector_tiles(pairs: DataFrame, measures: Sequence[str], layer: str) -> DataFrame:
     """`mvt_tiles` for the rows of `touched_tiles`, of all tiles or only of some.
 
-    There is one shuffle, of positions and measures. It also settles which tiles are occupied.
+    There is one shuffle, of numbers only. It also settles which tiles are occupied.
     """
-    by_tile = spread(pairs.select(*TILE, *CELL, "cell_size", "is_home", *measures), *TILE)
-    whole_tile = Window.partitionBy(*TILE).orderBy(*CELL)
-    occupied = F.max("is_home").over(whole_tile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    carried = by_tile.withColumn("is_home", occupied).where("is_home").sortWithinPartitions(*TILE, *CELL)
-    features = geojson_geometry(clip_to_tile(cell_corners(carried, spec))).select(
+    whole_tile = "PARTITION BY z, x, y ORDER BY i, j ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    by_tile = pairs.repartition(*TILE)
+    carried = by_tile.selectExpr("*", f"max(is_home) OVER ({whole_tile}) AS _occupied").where("_occupied")
+    features = geojson_geometry(clip_to_tile(carried.sortWithinPartitions(*TILE, *CELL))).select(
         "ring",
         *TILE,
-        (F.col("cell_size") * F.col("cell_size")).alias("area"),
+        F.expr("cell_size * cell_size AS area"),
         *(_storable(field).alias(field.name) for field in pairs.select(*measures).schema),
         feature_id().alias("id"),
         "geojson",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quadrille.grid import CELL
 from quadrille.operators.joins import join_per_key
 from quadrille.operators.pyramid import BLOCK_SIDE, union_all
-from quadrille.workspace import materialize, spread
+from quadrille.workspace import materialize
 
 _AHEAD = [(0, 1), (1, -1), (1, 0), (1, 1)]
 _AROUND = _AHEAD + [(-di, -dj) for di, dj in _AHEAD]
@@ -74,7 +74,7 @@ def fill_gaps(cells: DataFrame, measure: str, side: int = BLOCK_SIDE, halo: int
         for axis, block in zip(CELL, _BLOCK):
             reach = (F.floor((F.col(axis) + offset) / side) for offset in (-halo, halo))
             active = active.withColumn(block, F.explode(F.sequence(*reach)))
-        blocks = spread(active, *_BLOCK).groupBy(*_BLOCK)
+        blocks = active.groupBy(*_BLOCK)
         swept = materialize(blocks.applyInArrow(fill_block, "i long, j long, value double, layer int"))
         numbered = swept.withColumn("layer", F.col("layer") + depth)
         if swept.where(F.col("layer") == halo).isEmpty():
@@ -122,7 +122,7 @@ def connected_areas(cells: DataFrame, measure: str, side: int = BLOCK_SIDE) -> D
         *(F.floor(F.col(axis) / side).alias(block) for axis, block in zip(CELL, _BLOCK)),
     )
     schema = "i long, j long, value double, piece_i long, piece_j long"
-    labelled = materialize(spread(blocks, *_BLOCK).groupBy(*_BLOCK).applyInArrow(_label_block, schema))
+    labelled = materialize(blocks.groupBy(*_BLOCK).applyInArrow(_label_block, schema))
     pieces = labelled.groupBy(*_PIECE).agg(F.count("*").alias("cells"), F.sum("value").alias("total"))
     pieces = pieces.withColumns({cluster: F.col(piece) for cluster, piece in zip(_CLUSTER, _PIECE)})
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.formula import double
-from quadrille.grid import CELL, MAX_ZOOM, GridSpec, Schedule
+from quadrille.grid import CELL, GridSpec, Schedule
+from quadrille.operators.quantiles import exact_medians
 from quadrille.workspace import materialize
 
 # An aggregate is the name of any one-argument SQL aggregate, or a function from column to aggregate.
@@ -19,25 +20,33 @@ Measures = Mapping[str, Aggregate]
 # The widest square of cells that one task merges on its own, which bounds a group at 65,536 rows.
 BLOCK_SIDE = 256
 
+# A cell with about this many input rows is too crowded for an aggregate that keeps its values.
+CROWDED_ROWS = 1_000_000
+_SAMPLE_HITS = 50
+
 
 def sums(*names: str) -> dict[str, Aggregate]:
     """Measures that are all summed."""
     return dict.fromkeys(names, "sum")
 
 
-def parent(factor: int | Column) -> dict[str, Column]:
-    """The ``i`` and ``j`` of the cell ``factor`` times as wide that holds a cell.
+def parent(factor: int | str) -> dict[str, Column]:
+    """The ``i`` and ``j`` of the cell ``factor`` times as wide that holds a cell. The factor may be SQL.
 
-    Rows round up and columns down because a position names the north-west corner.
+    Rows take the ceiling and columns the floor because a position names the north-west corner.
     """
-    divisor = float(factor) if isinstance(factor, int) else factor
-    return {"i": F.ceil(F.col("i") / divisor), "j": F.floor(F.col("j") / divisor)}
+    divisor = double(factor) if isinstance(factor, int) else f"({factor})"
+    return {"i": F.expr(f"ceil(i / {divisor})"), "j": F.expr(f"floor(j / {divisor})")}
+
+
+def per_zoom(values: Mapping[int, float]) -> str:
+    """SQL for the value that belongs to each row's zoom; null for other zooms."""
+    return f"CASE z {' '.join(f'WHEN {zoom} THEN {double(value)}' for zoom, value in values.items())} END"
 
 
-def per_zoom(values: Mapping[int, float]) -> Column:
-    """The value that belongs to each row's zoom; null for other zooms."""
-    listed = ", ".join(double(values[zoom]) if zoom in values else "NULL" for zoom in range(MAX_ZOOM + 1))
-    return F.expr(f"get(array({listed}), z)")
+def each_of(numbers: Iterable[int]) -> Column:
+    """A column that repeats its row for each of the numbers."""
+    return F.expr(f"explode(array({', '.join(map(str, numbers))}))")
 
 
 def aggregates(measures: Measures) -> list[Column]:
@@ -96,14 +105,14 @@ def build_pyramid(
     build = _levels_by_block if can_skip_levels(measures) else _levels_in_turn
     cell_size = per_zoom({level.zoom: spec.size * level.total_factor for level in schedule})
     levels = build(cells, schedule, measures, by)
-    return levels.select("z", *CELL, cell_size.alias("cell_size"), *by, *measures)
+    return levels.select("z", *CELL, F.expr(f"{cell_size} AS cell_size"), *by, *measures)
 
 
 def covering_cells(rows: DataFrame, spec: GridSpec, schedule: Schedule) -> DataFrame:
     """Each row once per zoom, moved to the cell that covers it there, with nothing merged."""
     factor = per_zoom({level.zoom: level.total_factor for level in schedule})
-    zooms = rows.withColumn("z", F.explode(F.lit([level.zoom for level in schedule])))
-    return zooms.withColumns({**parent(factor), "cell_size": factor * spec.size})
+    zooms = rows.withColumn("z", each_of(level.zoom for level in schedule))
+    return zooms.withColumns({**parent(factor), "cell_size": F.expr(f"{factor} * {double(spec.size)}")})
 
 
 def onto_grid(rows: DataFrame, fine: GridSpec, coarse: GridSpec) -> DataFrame:
@@ -125,9 +134,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def _levels_in_turn(cells: DataFrame, schedule: Schedule, measures: Measures, by: Sequence[str]) -> DataFrame:
-    """One shuffle per level, which Spark reuses for the level's own rows and for the next level."""
-    levels = []
-    for level in schedule:
+    """One shuffle per level, which Spark reuses for the level's own rows and for the next level.
+
+    The first level is stored, so the input is read once whatever the optimizer makes of each level.
+    """
+    first, *coarser = schedule
+    cells = materialize(_first_level(cells, first.factor, measures, by))
+    levels = [cells.withColumn("z", F.lit(first.zoom))]
+    for level in coarser:
         cells = coarsen(cells, level.factor, measures, by)
         if any(map(_is_udf, measures.values())):
             cells = materialize(cells)
@@ -135,6 +149,30 @@ def _levels_in_turn(cells: DataFrame, schedule: Schedule, measures: Measures, by
     return union_all(levels)
 
 
+def _first_level(rows: DataFrame, factor: int, measures: Measures, by: Sequence[str]) -> DataFrame:
+    """`coarsen` for input rows, of which one cell can have any number.
+
+    Spark's median holds a cell's distinct values in one task. So crowded cells are looked for in a sample, and
+    their exact medians are found by distributed ranking. The sample decides only the method, never a value.
+    """
+    medians = [name for name, how in measures.items() if isinstance(how, str) and how.lower() == "median"]
+    if not medians:
+        return coarsen(rows, factor, measures, by)
+    rows = rows.withColumns(parent(factor)).withColumn("_cell", F.struct(*CELL, *by))
+    seen = rows.select("_cell").sample(_SAMPLE_HITS / CROWDED_ROWS, seed=0).groupBy("_cell").count()
+    crowded = materialize(seen.where(F.col("count") >= _SAMPLE_HITS))
+    if crowded.isEmpty():
+        return coarsen(rows, 1, measures, by)
+    marked = rows.join(crowded.selectExpr("_cell", "true AS _crowded"), "_cell", "left")
+    others = marked.withColumns({name: F.when(F.isnull("_crowded"), F.col(name)) for name in medians})
+    merged = coarsen(others, 1, measures, by).withColumn("_cell", F.struct(*CELL, *by))
+    for name in medians:
+        exact = exact_medians(marked.where("_crowded").select("_cell", F.col(name).alias("value")), ["_cell"])
+        merged = merged.join(exact.toDF("_cell", "_median"), "_cell", "left")
+        merged = merged.withColumn(name, F.coalesce(name, "_median")).drop("_median")
+    return merged.drop("_cell")
+
+
 def _levels_by_block(cells: DataFrame, schedule: Schedule, measures: Measures, by: Sequence[str]) -> DataFrame:
     """Two shuffles for every 256-fold change of cell size, however many levels lie in between.
 
@@ -151,8 +189,8 @@ def _levels_by_block(cells: DataFrame, schedule: Schedule, measures: Measures, b
         merged = cells.withColumn("_step", F.lit(1))
         if len(tier) > 1:
             cells = cells.withColumn("_block", F.hash(*parent(tier[-1] // finest).values())).repartition(*block)
-            ancestors = cells.withColumn("_step", F.explode(F.lit([total // finest for total in tier])))
-            merged = merge_rows(ancestors.withColumns(parent(F.col("_step"))), [*block, "_step", *CELL], measures)
+            ancestors = cells.withColumn("_step", each_of(total // finest for total in tier))
+            merged = merge_rows(ancestors.withColumns(parent("_step")), [*block, "_step", *CELL], measures)
         zooms = ", ".join(
             f"{total // finest}, array({', '.join(str(z) for z, _, k in schedule if k == total)})"
             for total in tier

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.grid import CELL
@@ -30,24 +30,25 @@ def quantile_breaks(levels: DataFrame, measures: Sequence[str], buckets: int = 6
 
     Equal values are counted before they are sorted, and only the bands in which a bucket ends are ranked.
     """
-    histogram = measure_values(levels, measures).groupBy(*LEGEND, "value").agg(F.count("*").alias("_rows"))
-    order = F.asc_nulls_last("value")
-    banded = materialize(histogram.repartitionByRange(*LEGEND, order).withColumn("_band", F.spark_partition_id()))
-
-    sizes = banded.groupBy(*LEGEND, "_band").agg(
-        F.sum("_rows").alias("_size"), F.sum(F.expr("if(value IS NULL, 0, _rows)")).alias("_filled")
+    ranked = _ranked_values(
+        measure_values(levels, measures),
+        LEGEND,
+        wanted_bands=f"{_settled('_before', buckets)} < {_settled('_before + _size', buckets)}",
     )
-    bands = _with_offsets(sizes, LEGEND).withColumn("_filled", F.sum("_filled").over(Window.partitionBy(*LEGEND)))
-    decisive = bands.where(_settled("_before", buckets) < _settled("_before + _size", buckets))
+    first, last = f"{_settled('_rank - _rows', buckets)} + 1", _settled("_rank", buckets)
+    breaks = ranked.selectExpr("*", f"explode(if({first} <= {last}, sequence({first}, {last}), NULL)) AS quantile")
+    bucket_size = f"_total div {buckets} + if(quantile <= _total % {buckets}, 1, 0) AS bucket_size"
+    return breaks.selectExpr(*LEGEND, "quantile", bucket_size, "value")
+
 
-    in_band = Window.partitionBy(*LEGEND, "_band").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = banded.join(F.broadcast(decisive), [*LEGEND, "_band"]).withColumn(
-        "_rank", F.col("_before") + F.sum("_rows").over(in_band)
+def exact_medians(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The median ``value`` of each of a few very large groups, without gathering any of them in one task."""
+    lower, upper = "(_total + 1) div 2", "(_total + 2) div 2"
+    ranked = _ranked_values(
+        values.dropna(subset=["value"]), group, wanted_bands=f"_before < {upper} AND _before + _size >= {lower}"
     )
-    first, last = _settled("_rank - _rows", buckets) + 1, _settled("_rank", buckets)
-    breaks = ranked.where(first <= last).withColumn("quantile", F.explode(F.sequence(first, last)))
-    bucket_size = F.expr(f"_total div {buckets} + if(quantile <= _total % {buckets}, 1, 0)")
-    return breaks.select(*LEGEND, "quantile", bucket_size.alias("bucket_size"), "value")
+    middle = ranked.where(f"_rank - _rows < {upper} AND _rank >= {lower}")
+    return middle.groupBy(*group).agg(F.expr("avg(double(value)) AS value"))
 
 
 def quantile_classes(levels: DataFrame, measure: str, buckets: int) -> DataFrame:
@@ -103,10 +104,30 @@ def approx_quantile_breaks(
     return listed.select(*LEGEND, (F.col("place") + 1).alias("quantile"), "value_count", "value")
 
 
+def _ranked_values(values: DataFrame, group: Sequence[str], wanted_bands: str) -> DataFrame:
+    """Each distinct ``value`` of the wanted bands, with its number of ``_rows`` and the ``_rank`` of the last.
+
+    A band is described by its ``_size``, the rows ``_before`` it, and its group's ``_total`` and non-null
+    (``_filled``) rows.
+    """
+    histogram = values.groupBy(*group, "value").agg(F.expr("count(*) AS _rows"))
+    ranged = histogram.repartitionByRange(*group, F.asc_nulls_last("value"))
+    banded = materialize(ranged.withColumn("_band", F.spark_partition_id()))
+
+    sizes = banded.groupBy(*group, "_band").agg(
+        F.expr("sum(_rows) AS _size"), F.expr("sum(if(value IS NULL, 0, _rows)) AS _filled")
+    )
+    bands = _with_offsets(sizes, group).withColumn("_filled", F.sum("_filled").over(Window.partitionBy(*group)))
+    wanted = banded.join(F.broadcast(bands.where(wanted_bands)), [*group, "_band"])
+    in_band = f"PARTITION BY {', '.join(group)}, _band ORDER BY value NULLS LAST ROWS UNBOUNDED PRECEDING"
+    return wanted.selectExpr("*", f"_before + sum(_rows) OVER ({in_band}) AS _rank")
+
+
 def _with_offsets(sizes: DataFrame, group: Sequence[str]) -> DataFrame:
-    whole = Window.partitionBy(*group)
-    through = F.sum("_size").over(whole.orderBy("_band"))
-    return sizes.withColumns({"_before": through - F.col("_size"), "_total": F.sum("_size").over(whole)})
+    whole = f"PARTITION BY {', '.join(group)}"
+    return sizes.selectExpr(
+        "*", f"sum(_size) OVER ({whole} ORDER BY _band) - _size AS _before", f"sum(_size) OVER ({whole}) AS _total"
+    )
 
 
 def _bucket(rank: str, buckets: int) -> str:
@@ -118,10 +139,7 @@ def _bucket(rank: str, buckets: int) -> str:
         ({rank} - 1) div ({size} + 1), ({rank} - 1 - {larger}) div greatest({size}, 1)))"""
 
 
-def _settled(rank: str, buckets: int) -> Column:
-    """How many breaks the first ``rank`` rows settle: the full buckets and that of the last non-null value."""
-    return F.expr(
-        f"""CASE WHEN {rank} = 0 THEN 0
-            WHEN {rank} IN (_filled, _total) THEN {_bucket(rank, buckets)}
-            ELSE {_bucket(f"{rank} + 1", buckets)} - 1 END"""
-    )
+def _settled(rank: str, buckets: int) -> str:
+    """SQL for how many breaks the first ``rank`` rows settle: the full buckets and that of the last non-null value."""
+    closes = f"{rank} IN (_filled, _total)"
+    return f"if({rank} = 0, 0, {_bucket(f'{rank} + if({closes}, 0, 1)', buckets)} - if({closes}, 0, 1))"

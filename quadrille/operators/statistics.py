@@ -1,4 +1,4 @@
-"""Figures about a pyramid and its tiles, for choosing a schedule and judging an export."""
+"""Figures about a pyramid and its tiles, for choosing a schedule and checking an export."""
 
 from __future__ import annotations
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.crs import WEB_MERCATOR, projection
-from quadrille.functions.formula import Formula, double, fence
+from quadrille.functions.formula import Formula, double
 from quadrille.functions.tiles import EXTENT, HALF_WORLD, TILE_BOX, TILE_OF_POINT
 from quadrille.grid import CELL, CORNERS, TILE, GridSpec
 from quadrille.operators.geometry import cell_centres, cell_corners, corner_columns, corner_rows
@@ -19,8 +19,8 @@ CLOCKWISE_EDGES = [("nw", "ne"), ("ne", "se"), ("se", "sw"), ("sw", "nw")]
 
 # From lon, lat and z to tile widths east (u) and south (v) of the world's north-west corner.
 _TILE_UNITS = projection(WEB_MERCATOR).forward() + Formula(
-    u=f"(0.5D + $x * {double(0.5 / HALF_WORLD)}) * $side",
-    v=f"(0.5D - $y * {double(0.5 / HALF_WORLD)}) * $side",
+    u=f"(0.5D + $x * {double(0.5 / HALF_WORLD)}) * double(shiftleft(1L, z))",
+    v=f"(0.5D - $y * {double(0.5 / HALF_WORLD)}) * double(shiftleft(1L, z))",
 )
 
 
@@ -41,37 +41,35 @@ def occupied_tiles(levels: DataFrame, spec: GridSpec) -> DataFrame:
 
 def corners_in_tile_units(corners: DataFrame) -> DataFrame:
     """Add ``nw_u``, ``nw_v`` and so on to `cell_corners`; tile (x, y) spans x..x+1 and y..y+1 in them."""
-    uses = [
-        {"side": "_side"} | {name: f"{corner}_{name}" for name in ("lon", "lat", "u", "v")} for corner in CORNERS
-    ]
-    return _TILE_UNITS.apply(corners.selectExpr("*", "double(shiftleft(1L, z)) AS _side"), *uses).drop("_side")
+    uses = [{name: f"{corner}_{name}" for name in ("lon", "lat", "u", "v")} for corner in CORNERS]
+    return _TILE_UNITS.apply(corners, *uses)
 
 
 def touched_tiles(levels: DataFrame, spec: GridSpec) -> DataFrame:
-    """One row per cell and tile that its web Mercator quadrilateral meets, adding ``x``, ``y``, ``is_home``.
+    """One row per cell and tile that its web Mercator quadrilateral meets: ``x``, ``y``, ``is_home``, `cell_corners`.
 
     Candidates are generated from the cell's bounding box, so there is no join. A candidate is refused if it
     lies wholly outside one of the cell's edges.
     """
-    homes = fence(assign_tiles(levels, spec)).withColumnsRenamed({"x": "_home_x", "y": "_home_y"})
-    outlines = corners_in_tile_units(cell_corners(homes, spec))
-    lons = corner_columns("lon")
-    columns = F.when(
-        F.greatest(*lons) - F.least(*lons) > 180,
-        F.raise_error(F.concat_ws(" ", F.lit("a cell crosses the antimeridian or leaves its projection:"), *CELL)),
-    ).otherwise(_tile_range("u"))
-    candidates = outlines.withColumn("x", F.explode(columns)).withColumn("y", F.explode(_tile_range("v")))
-    marked = candidates.withColumn("is_home", F.expr("x = _home_x AND y = _home_y"))
-    meets = F.expr(" AND ".join(_reaches_inside(start, end) for start, end in CLOCKWISE_EDGES))
-    return marked.where(F.col("is_home") | meets).select(*levels.columns, "x", "y", "is_home")
-
-
-def _tile_range(axis: str) -> Column:
-    """The tile numbers that the corners span along one axis, with those that are only touched."""
+    home = {"lon": "lon", "lat": "lat", "z": "z", "x": "_home_x", "y": "_home_y"}
+    outlines = corners_in_tile_units(TILE_OF_POINT.apply(cell_corners(levels, spec, with_centre=True), home))
+    lons = ", ".join(corner_columns("lon"))
+    refusal = "raise_error(concat('cell ', z, '_', i, '_', j, ' crosses the antimeridian or leaves its projection'))"
+    is_home = "(x = _home_x AND y = _home_y)"
+    return (
+        outlines.selectExpr("*", f"explode(if(greatest({lons}) - least({lons}) > 180D, {refusal}, {_span('u')})) AS x")
+        .selectExpr("*", f"explode({_span('v')}) AS y")
+        .where(f"{is_home} OR {' AND '.join(_reaches_inside(start, end) for start, end in CLOCKWISE_EDGES)}")
+        .select(*levels.columns, "x", "y", F.expr(f"{is_home} AS is_home"), *corner_columns("lon", "lat"))
+    )
+
+
+def _span(axis: str) -> str:
+    """SQL for the tile numbers that the corners span along one axis, with those that are only touched."""
     values = ", ".join(corner_columns(axis))
-    first, last = f"ceil(least({values}) - 1)", f"floor(greatest({values}))"
-    clamped = [f"greatest(0L, least({end}, shiftleft(1L, z) - 1))" for end in (first, last)]
-    return F.expr(f"sequence({clamped[0]}, {clamped[1]})")
+    ends = f"ceil(least({values}) - 1D)", f"floor(greatest({values}))"
+    first, last = (f"greatest(0L, least({end}, shiftleft(1L, z) - 1L))" for end in ends)
+    return f"sequence({first}, {last})"
 
 
 def _reaches_inside(start: str, end: str) -> str:

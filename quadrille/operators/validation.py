@@ -8,23 +8,34 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.formula import fence
-from quadrille.functions.wkt import FIVE_POINT_POLYGON, POLYGON, coordinate_texts, rings_sql
+from quadrille.functions.formula import Formula, fence
+from quadrille.functions.wkt import BOX_CORNERS, BOX_HEAD, POLYGON, ring_parser
 from quadrille.grid import GridSpec
 from quadrille.workspace import materialize
 
 SPEC = ["cell_size", "x0", "y0", "srid"]
 
-_COORDINATES = [f"_{axis}{point}" for point in range(1, 6) for axis in "xy"]
-_XS, _YS = "_x1, _x2, _x3, _x4", "_y1, _y2, _y3, _y4"
-
-# Five-point polygons are judged on flat columns; only the rare others are parsed into rings.
-_VERDICT = f"""CASE
-    WHEN _x1 IS NULL AND ({rings_sql("geom", POLYGON)}) IS NOT NULL THEN 'not_five_points'
-    WHEN _x1 IS NULL OR _x1 != _x5 OR _y1 != _y5 THEN 'not_polygon'
-    WHEN _x1 != least({_XS}) OR _y1 != greatest({_YS}) THEN 'not_north_west_first'
-    WHEN greatest({_XS}) - _x1 != _y1 - least({_YS}) THEN 'not_square'
-    ELSE 'ok' END"""
+# What the rules ask of a polygon, worked out from its rings. Tidy rectangles are checked on their corners instead.
+_FROM_RINGS = ring_parser(POLYGON) + Formula(
+    xs="flatten($rings).x",
+    ys="flatten($rings).y",
+    facts="""struct(
+        array_size($xs) AS points, $xs[0] AS x1, $ys[0] AS y1, $xs[2] AS x2,
+        $xs[0] = array_min($xs) AND $ys[0] = array_max($ys) AS starts_north_west,
+        array_max($xs) - array_min($xs) = array_max($ys) - array_min($ys) AS is_square)""",
+)
+_RULES = Formula(
+    other=f"if($box IS NULL, {_FROM_RINGS.inline('$facts', text='geom')}, NULL)",
+    verdict="""CASE
+        WHEN $x1 IS NULL AND $other.points IS NULL THEN 'not_polygon'
+        WHEN $other.points != 5 THEN 'not_five_points'
+        WHEN NOT coalesce($other.starts_north_west, $x1 <= $x2 AND $y1 >= $y2) THEN 'not_north_west_first'
+        WHEN NOT coalesce($other.is_square, $x2 - $x1 = $y1 - $y2) THEN 'not_square'
+        ELSE 'ok' END""",
+    cell_size="coalesce($x2 - $x1, $other.x2 - $other.x1)",
+    x0="coalesce($x1, $other.x1) - j * $cell_size",
+    y0="coalesce($y1, $other.y1) - i * $cell_size",
+)
 
 
 def validate_grid(rows: DataFrame) -> DataFrame:
@@ -33,18 +44,8 @@ def validate_grid(rows: DataFrame) -> DataFrame:
     Also adds the ``cell_size``, ``x0`` and ``y0`` of the grid that the row claims to be part of, which mean
     something only where the verdict is 'ok'.
     """
-    geom = F.col("geom")
-    texts = rows.withColumn("_texts", F.when(geom.rlike(FIVE_POINT_POLYGON), coordinate_texts(geom)))
-    points = texts.selectExpr("*", *(f"double(_texts[{k}]) AS {name}" for k, name in enumerate(_COORDINATES)))
-    judged = points.withColumns(
-        {
-            "verdict": F.expr(_VERDICT),
-            "cell_size": F.expr("_x3 - _x1"),
-            "x0": F.expr("_x1 - j * (_x3 - _x1)"),
-            "y0": F.expr("_y1 - i * (_x3 - _x1)"),
-        }
-    )
-    return fence(judged.drop("_texts", *_COORDINATES))
+    results = {name: name for name in ("verdict", "cell_size", "x0", "y0")}
+    return fence((BOX_HEAD + BOX_CORNERS + _RULES).apply(rows, {"text": "geom"} | results))
 
 
 def _spec_votes(validated: DataFrame) -> DataFrame:

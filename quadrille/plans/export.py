@@ -29,7 +29,7 @@ from quadrille.sinks.stored_table import StoredTable, quarantine
 from quadrille.sinks.tile_table import write_tile_table
 from quadrille.sinks.tile_tree import read_tile_tree, write_tile_tree
 from quadrille.tileset import Tileset
-from quadrille.workspace import materialize, run_together
+from quadrille.workspace import materialize, run_together, spread_if_few_splits
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def encode_placed(placed: DataFrame, spec: GridSpec, tileset: Tileset) -> DataFr
     """Encode the rows of `place_cells`. GeoJSON with time vectors reduces each cell to its centre."""
     properties = [*tileset.measures, *tileset.vectors]
     if tileset.tile_format == "pbf":
-        return encode_vector_tiles(placed, spec, properties, tileset.layer)
+        return encode_vector_tiles(placed, properties, tileset.layer)
     return (encode_points if tileset.vectors else encode_polygons)(placed, spec, properties)
 
 
@@ -176,4 +176,5 @@ def read_features(spark: SparkSession, tileset: Tileset, output: str, types: Map
     target = f"{output}/{tileset.directory}"
     if tileset.storage == "tree":
         return feature_properties(read_tile_tree(spark, target), [*TILE, "path"], "tile", tileset.tile_format, types)
-    return feature_properties(StoredTable(spark, target).read(), ADDRESS, "tile_data", tileset.tile_format, types)
+    rows = spread_if_few_splits(StoredTable(spark, target).read(), splits_per_core=2)
+    return feature_properties(rows, ADDRESS, "tile_data", tileset.tile_format, types)

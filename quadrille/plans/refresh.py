@@ -7,7 +7,6 @@ a few shards. Every step recomputes from the stored state, so repeating one chan
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from quadrille.operators.pyramid import (
     can_skip_levels,
     coarsen,
     covering_cells,
+    each_of,
     merge_rows,
     parent,
     per_zoom,
@@ -56,14 +56,19 @@ class StoredGrid:
         unversioned = ["CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS update_id", "false AS is_deleted"]
         self.table.create(cells.select(*CELL, *map(F.expr, unversioned), *self.measures), replace)
 
-    def merge(self, updates: DataFrame, batch: Batch | None = None) -> None:
-        """Apply updates, in any order and any number of times."""
+    def settle(self, updates: DataFrame) -> DataFrame:
+        """The state that the updated cells are to have, tombstones included. Nothing is stored yet."""
         updates = updates.select(*CELL, *_VERSION, "is_deleted", *self.measures)
-        self.table.merge(updates, lambda rows: latest_changes(rows, self.measures), batch)
+        stored = self.table.read_near(updates).join(updates.select(*CELL).distinct(), CELL, "left_semi")
+        return materialize(latest_changes(stored.unionByName(updates), self.measures))
+
+    def store(self, settled: DataFrame, batch: Batch | None = None) -> None:
+        self.table.replace_rows(settled.select(*CELL), settled, batch)
 
-    def state_of(self, positions: DataFrame) -> DataFrame:
-        """The stored rows of some cells, tombstones included."""
-        return self.table.read_near(positions).join(positions.select(*CELL).distinct(), CELL, "left_semi")
+    def merge(self, updates: DataFrame, batch: Batch | None = None) -> None:
+        """Apply updates, in any order and any number of times."""
+        if not self.table.has(batch):
+            self.store(self.settle(updates), batch)
 
     def read(self) -> DataFrame:
         """The existing cells, with the ``update_id`` that last changed them."""
@@ -110,31 +115,32 @@ class StoredPyramid:
             valid = stored.join(stale, LEVEL_CELL, "left_anti")
             rebuilt = self._rebuild(changes.where(~F.col("is_deleted")), valid.join(children, LEVEL_CELL, "left_semi"))
             cell_size = per_zoom({zoom: self.spec.size * total for zoom, _, total in self.schedule})
-            return valid.unionByName(rebuilt.withColumn("cell_size", cell_size))
+            return valid.unionByName(rebuilt.withColumn("cell_size", F.expr(cell_size)))
 
         self.table.rewrite(children.unionByName(stale), refreshed)
 
     def read_around(self, cells: DataFrame) -> DataFrame:
         """The stored cells that could share a tile with any of the given cells of the same zoom."""
         reach = per_zoom({zoom: cells_across_tile(self.spec, zoom, total) for zoom, _, total in self.schedule})
-        block = [F.expr(sql).alias(f"block_{axis}") for axis, sql in zip(CELL, CELL_BLOCK)]
-        blocks, steps = cells.select("z", *block).distinct(), F.ceil(reach / 2**_BLOCK_BITS)
+        block = [F.expr(f"{sql} AS block_{axis}") for axis, sql in zip(CELL, CELL_BLOCK)]
+        blocks, steps = cells.select("z", *block).distinct(), f"ceil({reach} / {2**_BLOCK_BITS})"
         for name in ("block_i", "block_j"):
-            blocks = blocks.withColumn(name, F.explode(F.sequence(F.col(name) - steps, F.col(name) + steps)))
+            blocks = blocks.withColumn(name, F.expr(f"explode(sequence({name} - {steps}, {name} + {steps}))"))
+        blocks = materialize(blocks)
         corners = blocks.select("z", *(F.shiftleft(f"block_{axis}", _BLOCK_BITS).alias(axis) for axis in CELL))
         stored = self.table.read_near(corners)
         return stored.select("*", *block).join(blocks, blocks.columns, "left_semi").select(*stored.columns)
 
     def _children(self, cells: DataFrame) -> DataFrame:
         """Every position, occupied or not, that lies one level below the given cells."""
-        finer_zoom = per_zoom({level.zoom: finer.zoom for finer, level in pairwise(self.schedule)}).cast("int")
-        factor = per_zoom({level.zoom: level.factor for level in self.schedule}).cast("long")
-        i, j = F.col("i"), F.col("j")
+        finer = (self.schedule.levels[0], *self.schedule)
+        finer_zoom = per_zoom({level.zoom: below.zoom for level, below in zip(self.schedule, finer)})
+        factor = f"bigint({per_zoom({level.zoom: level.factor for level in self.schedule})})"
         return (
-            cells.where(F.col("z") < self.schedule.maxzoom)
-            .withColumn("i", F.explode(F.sequence((i - 1) * factor + 1, i * factor)))
-            .withColumn("j", F.explode(F.sequence(j * factor, (j + 1) * factor - 1)))
-            .select(finer_zoom.alias("z"), *CELL)
+            cells.where(f"z < {self.schedule.maxzoom}")
+            .selectExpr("z", f"explode(sequence((i - 1) * {factor} + 1, i * {factor})) AS i", "j")
+            .selectExpr("z", "i", f"explode(sequence(j * {factor}, (j + 1) * {factor} - 1)) AS j")
+            .selectExpr(f"int({finer_zoom}) AS z", *CELL)
         )
 
     def _rebuild(self, changed: DataFrame, siblings: DataFrame) -> DataFrame:
@@ -149,9 +155,9 @@ class StoredPyramid:
             return union_all(levels)
         total_factor = per_zoom({level.zoom: level.total_factor for level in self.schedule})
         parts = changed.select(*columns, F.lit(self.schedule.maxzoom + 1).alias("_below"), F.lit(1.0).alias("_own"))
-        parts = parts.union(siblings.select(*columns, "z", total_factor))
-        lifted = parts.withColumn("z", F.explode(F.lit([level.zoom for level in self.schedule]))).where("z < _below")
-        return merge_rows(lifted.withColumns(parent(total_factor / F.col("_own"))), LEVEL_CELL, self.measures)
+        parts = parts.union(siblings.select(*columns, "z", F.expr(total_factor)))
+        lifted = parts.withColumn("z", each_of(level.zoom for level in self.schedule)).where("z < _below")
+        return merge_rows(lifted.withColumns(parent(f"{total_factor} / _own")), LEVEL_CELL, self.measures)
 
 
 class LiveTileset:

@@ -102,9 +102,9 @@ class StoredTable:
         """Upsert: ``reduce`` gets the new rows with the stored rows of their partitions, and settles each key."""
         self.rewrite(rows, lambda stored: reduce(stored.select(*rows.columns).unionByName(rows)), batch)
 
-    def replace_rows(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_rows(self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None) -> None:
         """Remove the stored rows that match ``keys`` and add ``rows``, whose keys are among them."""
-        self.rewrite(keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows))
+        self.rewrite(keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows), batch)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that the current state does not use, for whoever applies the retention policy."""

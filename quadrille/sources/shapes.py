@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.formula import fence
 from quadrille.functions.rings import bounds
-from quadrille.functions.wkt import MULTIPOLYGON, ONE_RING_POLYGON, POLYGON, rings_sql
+from quadrille.functions.wkt import MULTIPOLYGON, ONE_RING_POLYGON, POLYGON, ring_parser
 from quadrille.operators.geometry import set_srid
 
 UNREADABLE = "unreadable"
@@ -19,7 +19,7 @@ def polygon_scan(shapes: DataFrame, srid: int) -> DataFrame:
     The kind is 'polygon' or 'multipolygon' for well-formed, non-empty text. Anything else is 'unreadable' and
     has no rings or bounds.
     """
-    parsed = shapes.withColumn("rings", F.expr(rings_sql("geom", f"{POLYGON}|{MULTIPOLYGON}")))
+    parsed = ring_parser(f"{POLYGON}|{MULTIPOLYGON}").apply(shapes, {"text": "geom", "rings": "rings"})
     kind = (
         F.when(F.col("rings").isNull(), UNREADABLE)
         .when(F.col("geom").rlike(r"\A\s*+[Pp]"), "polygon")
@@ -30,4 +30,5 @@ def polygon_scan(shapes: DataFrame, srid: int) -> DataFrame:
 
 def single_rings(shapes: DataFrame) -> DataFrame:
     """Keep the well-formed polygons without holes, with ``ring`` in place of ``geom``."""
-    return shapes.withColumn("ring", F.explode(F.expr(rings_sql("geom", ONE_RING_POLYGON)))).drop("geom")
+    parsed = fence(ring_parser(ONE_RING_POLYGON).apply(shapes, {"text": "geom", "rings": "rings"}))
+    return parsed.where("rings IS NOT NULL").selectExpr("* EXCEPT (geom, rings)", "rings[0] AS ring")

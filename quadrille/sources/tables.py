@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrille.workspace import spread_if_few_splits
+
 _CENSUS_CELLS = "id string, idinspire string, idk string, ind_c double, nbcar double"
 _CENSUS_ZONES = (
     "idk string, ind_r double, ind_srf double, ind_age6 double, ind_age7 double, "
@@ -43,5 +45,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to parse. It is shuffled only if it has too few splits for the cores."""
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+    return spread_if_few_splits(read_table(spark, data_dir, name), splits_per_core=0.5)

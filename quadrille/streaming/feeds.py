@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -37,13 +36,17 @@ def start_feed(stream: DataFrame, sink: BatchSink, checkpoint: str, every: str |
     return writer.option("checkpointLocation", feed).trigger(**trigger).start()
 
 
-def arrival_batches(archive: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
-    """Cut a table into equal spans of a non-null integer. The same table always gives the same cuts."""
+def arrival_batches(archive: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """Cut a table into equal spans of a non-null integer or timestamp. The same table always gives the same cuts."""
     first, last = archive.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return []
-    starts = [first + (last - first + 1) * number // count for number in range(count + 1)]
-    return [archive.where(arrival.between(start, end - 1)) for start, end in pairwise(starts) if start < end]
+    batches, kind = [], archive.schema[arrival].dataType
+    for cut in sorted({first + (last - first) * number // count for number in range(1, count)} - {last}):
+        earlier = F.col(arrival) <= F.lit(str(cut)).cast(kind)
+        batches.append(archive.where(earlier))
+        archive = archive.where(~earlier)
+    return [*batches, archive]
 
 
 def deliver(rows: DataFrame, landing: str, name: str) -> None:
@@ -55,7 +58,7 @@ def deliver(rows: DataFrame, landing: str, name: str) -> None:
         folder.rename(hidden, name)
 
 
-def backfill(archive: DataFrame, arrival: Column, sink: BatchSink, output: str, batches: int = 3) -> None:
+def backfill(archive: DataFrame, arrival: str, sink: BatchSink, output: str, batches: int = 3) -> None:
     """Run an archive through a streaming job in order of arrival.
 
     Each span is delivered to ``landing``, and the stream is started from its ``checkpoint`` to take it in. A

@@ -10,7 +10,7 @@ from quadrille.grid import GridSpec
 from quadrille.plans.refresh import LiveTileset, StoredGrid
 from quadrille.sinks.stored_table import Batch
 from quadrille.tileset import Tileset
-from quadrille.workspace import materialize, run_together
+from quadrille.workspace import run_together
 
 
 class TileUpdates:
@@ -29,5 +29,5 @@ class TileUpdates:
             run_together(spark, *(partial(part.create, cells, replace=True) for part in (self.grid, self.live)))
 
     def __call__(self, updates: DataFrame, batch: Batch) -> None:
-        self.grid.merge(updates, batch)
-        self.live.apply(materialize(self.grid.state_of(updates)))
+        settled = self.grid.settle(updates)
+        run_together(updates.sparkSession, lambda: self.grid.store(settled, batch), lambda: self.live.apply(settled))

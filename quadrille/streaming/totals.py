@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quadrille.operators.pyramid import Measures, merge_rows
 from quadrille.sinks.stored_table import Batch, Layout, StoredTable
 from quadrille.streaming.feeds import BatchSink
-from quadrille.workspace import run_together
+from quadrille.workspace import materialize, run_together
 
 
 class RunningTotals:
@@ -41,7 +41,9 @@ class RunningTotals:
         self.table = StoredTable(like.sparkSession, path, layout).declare(self._reduce(summarize(like)))
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.merge(self._summarize(rows).select(*self._keys, *self._measures), self._reduce, batch)
+        if not self.table.has(batch):
+            increments = materialize(merge_rows(self._summarize(rows), self._keys, self._measures))
+            self.table.merge(increments, self._reduce, batch)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return merge_rows(rows, self._keys, self._measures).withColumns(self._derived)

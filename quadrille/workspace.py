@@ -62,14 +62,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle narrow rows that are about to become expensive.
+    """Shuffle over all cores. Adaptive execution would weigh rows by their bytes, not by the files they stand for."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
-    Adaptive execution sizes partitions by their bytes, which says little about rows that turn into
-    encoded geometry or file operations, so the partition count is pinned.
-    """
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+
+def spread_if_few_splits(scan: DataFrame, splits_per_core: float) -> DataFrame:
+    """`spread` a file scan that has too few splits to keep the cores evenly busy. Large tables are left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan) if scan.rdd.getNumPartitions() <= splits_per_core * cores else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 4) -> list[Any]:

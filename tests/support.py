@@ -2,16 +2,67 @@
 
 from __future__ import annotations
 
+import inspect
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from quadrille.sinks.stored_table import StoredTable
 from quadrille.sources.tables import SCHEMAS
 
 
+class Run(NamedTuple):
+    """What a job returned, and the folder that it wrote to."""
+
+    result: DataFrame
+    rows: list[Row]
+    output: Path
+
+    def table(self, name: str) -> DataFrame:
+        return StoredTable(self.result.sparkSession, str(self.output / name)).read()
+
+
+class JobRuns(ThreadPoolExecutor):
+    """Runs each job at most once, a few at a time."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, outputs: Path):
+        super().__init__(max_workers=4)
+        self.spark, self.data_dir, self.outputs = spark, data_dir, outputs
+        self._started: dict[Callable, Future] = {}
+
+    def __call__(self, job: Callable) -> Run:
+        return self.start(job).result()
+
+    def start(self, job: Callable) -> Future:
+        if job not in self._started:
+            self._started[job] = self.submit(self._run, job)
+        return self._started[job]
+
+    def sql(self, query: str) -> list[tuple]:
+        return connect(self.data_dir).execute(query).fetchall()
+
+    def _run(self, job: Callable) -> Run:
+        output = self.outputs / job.__name__
+        stores = "output" in inspect.signature(job).parameters
+        result = job(self.spark, self.data_dir, **({"output": str(output)} if stores else {}))
+        return Run(result, result.collect(), output)
+
+
+def square(i: int, j: int, size: float = 50, x0: float = 3753000, y0: float = 2880000) -> str:
+    """A cell as WKT, by default on the fine grid."""
+    west, east, north, south = x0 + size * j, x0 + size * (j + 1), y0 + size * i, y0 + size * (i - 1)
+    return f"POLYGON(({west} {north},{west} {south},{east} {south},{east} {north},{west} {north}))"
+
+
+def files_under(root: Path) -> dict[str, bytes]:
+    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
@@ -27,18 +78,12 @@ def _sort_key(row: Sequence) -> tuple:
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
-    """Equal as multisets, with floats compared to a relative tolerance."""
+def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], noise: float = 1e-9) -> None:
+    """Equal as multisets, with floats compared to nine digits or to the absolute ``noise``."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted), f"{got} != {wanted}"
         for a, b in zip(got, wanted):
             floats = isinstance(a, float) and isinstance(b, float)
-            assert math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-9) if floats else a == b, f"{got} != {wanted}"
-
-
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, tolerance: float = 1e-9) -> None:
-    expected = connect(data_dir).execute(sql)
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result.collect(), expected.fetchall(), tolerance)
+            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=noise) if floats else a == b, f"{got} != {wanted}"
