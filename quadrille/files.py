@@ -29,16 +29,19 @@ def qualify(spark: SparkSession, path: str) -> str:
     return default.rstrip("/") + path.rstrip("/")
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a qualified URI, and the path within it."""
+    scheme, authority, path = _URI.fullmatch(uri).groups("")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+
+
 class Folder:
     """A folder named by a qualified URI. File names are relative to it."""
 
     def __init__(self, uri: str):
-        scheme, authority, path = _URI.fullmatch(uri).groups("")
-        if scheme == "file":
-            self._fs, self._root = fs.LocalFileSystem(), path
-        else:
-            scheme = _ARROW_SCHEMES.get(scheme, scheme)
-            self._fs, self._root = fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
+        self._fs, self._root = locate(uri)
         self._known_folders: set[str] = set()
 
     def exists(self, name: str) -> bool:

@@ -22,7 +22,7 @@ from quadrille.formats.wire import (
     offsets_of,
     packed_field,
     read_fields,
-    read_packed,
+    read_repeated,
     varints,
     zigzag,
 )
@@ -34,6 +34,7 @@ LAYER_EXTENT, VERSION = field_key(5, VARINT), field_key(15, VARINT)
 TAGS, GEOMETRY_TYPE, GEOMETRY = field_key(2, BYTES), field_key(3, VARINT), field_key(4, BYTES)
 STRING, FLOAT, DOUBLE = field_key(1, BYTES), field_key(2, FIXED32), field_key(3, FIXED64)
 INT, UINT, SINT, BOOL = (field_key(number, VARINT) for number in (4, 5, 6, 7))
+ONE_TAG, ONE_GEOMETRY_NUMBER = field_key(2, VARINT), field_key(4, VARINT)
 POLYGON = 3
 MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
 
@@ -108,8 +109,8 @@ def _values(values: pa.Array) -> pa.Array:
     return bytes_field(STRING, values.cast(pa.large_binary()))
 
 
-def decode_features(tile: bytes, names: Sequence[str]) -> Iterator[tuple[list, bytes]]:
-    """The named properties and the packed geometry of every feature of a tile, layer after layer."""
+def decode_features(tile: bytes, names: Sequence[str]) -> Iterator[tuple[list, list]]:
+    """The named properties and the still encoded geometry of every feature of a tile, layer after layer."""
     for key, layer in read_fields(tile):
         if key != LAYER:
             continue
@@ -118,13 +119,13 @@ def decode_features(tile: bytes, names: Sequence[str]) -> Iterator[tuple[list, b
         slots = [names.index(name) if name in names else len(names) for name in keys]
         values = [value for key, value in fields if key == VALUE]
         for feature in (value for key, value in fields if key == FEATURE):
-            tags = geometry = b""
+            tags, geometry = [], []
             for key, value in read_fields(feature):
-                if key == TAGS:
-                    tags += value
-                elif key == GEOMETRY:
-                    geometry += value
-            numbers, found = iter(read_packed(tags)), [b""] * (len(names) + 1)
+                if key in (TAGS, ONE_TAG):
+                    tags.append(value)
+                elif key in (GEOMETRY, ONE_GEOMETRY_NUMBER):
+                    geometry.append(value)
+            numbers, found = iter(read_repeated(tags)), [b""] * (len(names) + 1)
             for key, value in zip(numbers, numbers, strict=True):
                 found[slots[key]] = values[value]
             yield list(map(_read_value, found[:-1])), geometry
@@ -147,9 +148,9 @@ def _read_value(message: bytes) -> Any:
     return None
 
 
-def count_vertices(geometry: bytes) -> int:
+def count_vertices(geometry: list) -> int:
     """The points that a geometry's commands visit. Closing a ring adds none."""
-    numbers = read_packed(geometry)
+    numbers = read_repeated(geometry)
     place = vertices = 0
     while place < len(numbers):
         count, command = divmod(numbers[place], 8)

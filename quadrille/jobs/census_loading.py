@@ -33,7 +33,7 @@ from quadrille.sources.census_files import (
 )
 from quadrille.sources.shapes import UNREADABLE, polygon_scan
 from quadrille.sources.tables import read_for_parsing, read_table
-from quadrille.workspace import materialize, output_folder, run_together, write_parquet
+from quadrille.workspace import materialize, output_folder, run_together, scratch_scope, write_parquet
 
 _ZONE_FIGURES = ["ind_r", "ind_srf", "ind_age6", "ind_age7", "men_basr", "men", "men_coll", "men_prop"]
 
@@ -92,6 +92,7 @@ def mainland_census_prepare(spark: SparkSession, data_dir: str, output: str | No
     return _store(grid, malformed_cells(cells), output_folder(spark, output, "mainland-grid"), "grid")
 
 
+@scratch_scope()
 def island_census_prepare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a grid table with positions from the cell outlines, income per head and shared-out zone totals."""
     cells, zones = (read_table(spark, data_dir, name) for name in ("island_cells", "island_zones"))

@@ -32,7 +32,7 @@ from quadrille.sinks.stored_table import quarantine
 from quadrille.sources.census_files import parse_cell_lines
 from quadrille.sources.tables import read_table
 from quadrille.tileset import Tileset
-from quadrille.workspace import materialize, output_folder, run_together
+from quadrille.workspace import materialize, output_folder, run_together, scratch_scope
 
 MAINLAND_TILESET = Tileset(MAINLAND_ZOOMS, sums("pop", *MAINLAND_RULE.shares), layer="census", quantiles=9)
 ISLAND_TILESET = Tileset(
@@ -56,6 +56,7 @@ def _publish_census(
     return stored_tile_summary(spark, tileset, output)
 
 
+@scratch_scope()
 def mainland_census_tileset(
     spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
 ) -> DataFrame:
@@ -65,6 +66,7 @@ def mainland_census_tileset(
     return _publish_census(cells, refused, MAINLAND_GRID, MAINLAND_TILESET, output, replace)
 
 
+@scratch_scope()
 def island_census_tileset(
     spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
 ) -> DataFrame:
@@ -86,6 +88,7 @@ def tile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.tile_totals(levels, MAINLAND_GRID, ["pop", "rev"])
 
 
+@scratch_scope()
 def tree_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the ``metadata.json`` of a census tree of population and income, and list its legend breaks."""
     tileset = Tileset(MAINLAND_ZOOMS, sums("pop", "rev"), storage="tree", quantiles=9)

@@ -16,7 +16,7 @@ from quadrille.sinks.stored_table import StoredTable
 from quadrille.sources.grid_table import GridRoles
 from quadrille.sources.tables import read_for_parsing, read_table
 from quadrille.tileset import Tileset
-from quadrille.workspace import output_folder
+from quadrille.workspace import output_folder, scratch_scope
 
 _MAIN_TILESET = Tileset(FINE_ZOOMS, sums("pop", "rev"), tile_format="pbf", storage="table", quantiles=5)
 
@@ -56,6 +56,7 @@ def grid_to_mvt_tree(spark: SparkSession, data_dir: str, output: str | None = No
     return _export(spark, data_dir, tileset, output)
 
 
+@scratch_scope()
 def any_projection_tileset(
     spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
 ) -> DataFrame:
@@ -94,6 +95,7 @@ def configured_exports(spark: SparkSession, data_dir: str, output: str | None =
     return report.drop("reason")
 
 
+@scratch_scope()
 def tileset_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the name and value table that describes the tile set of all grid rows, and list its items."""
     metadata = Pyramid.build(read_table(spark, data_dir, "grid_cells"), FINE_GRID, _MAIN_TILESET).metadata()

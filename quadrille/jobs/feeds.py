@@ -17,7 +17,7 @@ from quadrille.sources.census_files import accepted_lines, refused_lines
 from quadrille.sources.tables import read_table
 from quadrille.streaming.feeds import BatchSink, arrival_batches, backfill
 from quadrille.streaming.totals import FirstDeliveries, RunningTotals, SideTable, fan_out
-from quadrille.workspace import materialize, output_folder
+from quadrille.workspace import materialize, output_folder, scratch_scope
 
 _COUNTED = sums("readings", *TICKETS)
 _BY_DAY = {"reading_day": "reading_day"}
@@ -31,6 +31,7 @@ def _stream_readings(readings: DataFrame, sink: BatchSink, output: str) -> None:
     backfill(readings, "received_at", FirstDeliveries(f"{output}/readings", readings, sink), output)
 
 
+@scratch_scope()
 def daily_readings_merge(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Load readings batch by batch into daily cell totals, correcting earlier days when late rows arrive."""
     output, readings = output_folder(spark, output, "daily-readings"), read_table(spark, data_dir, "cell_readings")

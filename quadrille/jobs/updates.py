@@ -15,13 +15,14 @@ from quadrille.sources.tables import read_table
 from quadrille.streaming.feeds import arrival_batches, backfill
 from quadrille.streaming.tiles import TileUpdates
 from quadrille.tileset import Tileset
-from quadrille.workspace import materialize, output_folder, run_together
+from quadrille.workspace import materialize, output_folder, run_together, scratch_scope
 
 
 def _starting_cells(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     return coarsen(read_table(spark, data_dir, "grid_cells"), 1, sums(*measures))
 
 
+@scratch_scope()
 def grid_upsert(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the change feed into the stored grid, batch by batch in order of arrival."""
     grid = StoredGrid(spark, f"{output_folder(spark, output, 'grid-upsert')}/grid", GRID_MEASURES)
@@ -33,6 +34,7 @@ def grid_upsert(spark: SparkSession, data_dir: str, output: str | None = None, b
     return grid.read()
 
 
+@scratch_scope()
 def pyramid_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring a stored pyramid of population and greatest income up to date with the change feed."""
     path, measures = f"{output_folder(spark, output, 'pyramid-refresh')}/pyramid", {"pop": "sum", "max_rev": "max"}
@@ -44,6 +46,7 @@ def pyramid_refresh(spark: SparkSession, data_dir: str, output: str | None = Non
     return pyramid.read().drop("cell_size")
 
 
+@scratch_scope()
 def tile_table_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace only the GeoJSON tiles that the change feed affects, and store their list for cache expiry."""
     output = output_folder(spark, output, "tile-refresh")

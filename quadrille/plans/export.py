@@ -29,7 +29,7 @@ from quadrille.sinks.stored_table import StoredTable, quarantine
 from quadrille.sinks.tile_table import write_tile_table
 from quadrille.sinks.tile_tree import read_tile_tree, write_tile_tree
 from quadrille.tileset import Tileset
-from quadrille.workspace import materialize, run_together, spread_if_few_splits
+from quadrille.workspace import materialize, run_together, scratch_scope, spread_if_few_splits
 
 
 @dataclass(frozen=True)
@@ -147,6 +147,7 @@ def require_vacant(spark: SparkSession, tileset: Tileset, output: str, replace:
         raise FileExistsError(f"{output}/{tileset.directory} is not empty; write the tree to a new folder")
 
 
+@scratch_scope()
 def export_grid(
     rows: DataFrame, tileset: Tileset, output: str, replace: bool = False, assumed: GridSpec | None = None
 ) -> None:
@@ -156,6 +157,7 @@ def export_grid(
     publish(Pyramid.build(cells, spec, tileset), output, replace)
 
 
+@scratch_scope()
 def publish(pyramid: Pyramid, output: str, replace: bool = False) -> None:
     """Write the tiles while their metadata is worked out, and write the metadata last."""
     spark, tileset = pyramid.levels.sparkSession, pyramid.tileset

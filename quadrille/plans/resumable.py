@@ -15,11 +15,12 @@ from quadrille.sinks.metadata import TREE_METADATA, write_tree_metadata
 from quadrille.sinks.stored_table import StoredTable
 from quadrille.sinks.tile_tree import write_tile_tree
 from quadrille.tileset import Tileset
-from quadrille.workspace import run_together
+from quadrille.workspace import run_together, scratch_scope
 
 _PLAN = "progress/plan.json"
 
 
+@scratch_scope()
 def export_in_slices(
     rows: DataFrame,
     tileset: Tileset,

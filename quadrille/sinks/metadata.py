@@ -57,9 +57,9 @@ def read_tree_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def metadata_table(spark: SparkSession, tileset: Tileset, extent: Row, legends: Legends) -> DataFrame:
     """The ``name`` and ``value`` rows that go with a tile table. ``extent`` is the row of `grid_extent`."""
-    schedule = tileset.schedule
-    fields = dict.fromkeys([*tileset.measures, "area"], "Number") | dict.fromkeys(["id", "geojson"], "String")
-    layers = {"vector_layers": [{"id": tileset.layer, "fields": fields | dict.fromkeys(tileset.vectors, "String")}]}
+    schedule, bounds = tileset.schedule, [extent.west, extent.south, extent.east, extent.north]
+    fields = dict.fromkeys([*tileset.measures, "area"], "Number")
+    fields |= dict.fromkeys(["id", "geojson", *tileset.vectors], "String")
     entries = {
         "name": tileset.layer,
         "type": "overlay",
@@ -69,12 +69,10 @@ def metadata_table(spark: SparkSession, tileset: Tileset, extent: Row, legends:
         "format": tileset.tile_format,
         "maxzoom": schedule.maxzoom,
         "minzoom": schedule.minzoom,
+        "center": ",".join(map(json.dumps, [extent.center_lon, extent.center_lat, schedule.minzoom])),
+        "bounds": ",".join(map(json.dumps, bounds)),
+        "json": json.dumps({"vector_layers": [{"id": tileset.layer, "fields": fields}], "bounds": bounds}),
     }
-    if extent.row_count:
-        layers["bounds"] = [extent.west, extent.south, extent.east, extent.north]
-        entries["center"] = f"{extent.center_lon},{extent.center_lat},{schedule.minzoom}"
-        entries["bounds"] = ",".join(map(str, layers["bounds"]))
-    entries["json"] = json.dumps(layers, ensure_ascii=False)
     for zoom, variables in legends.items():
         entries |= {f"{name} variables ranges zoom {zoom}": json.dumps(values) for name, values in variables.items()}
     rows = [(name, str(value)) for name, value in entries.items() if value is not None]

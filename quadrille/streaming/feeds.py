@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from quadrille.files import Folder, qualify
 from quadrille.sinks.stored_table import Batch
+from quadrille.workspace import scratch_scope
 
 # Takes the rows of one batch. After a failure it is given the same batch again and must not count it twice.
 BatchSink = Callable[[DataFrame, Batch], None]
@@ -31,9 +32,13 @@ def start_feed(stream: DataFrame, sink: BatchSink, checkpoint: str, every: str |
     The checkpoint and the sink's tables belong together: batch numbers are what keeps a restart exact.
     """
     feed = qualify(stream.sparkSession, checkpoint)
-    writer = stream.writeStream.foreachBatch(lambda rows, number: sink(rows, Batch(feed, number)))
+
+    def take(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            sink(rows, Batch(feed, number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", feed).trigger(**trigger).start()
+    return stream.writeStream.foreachBatch(take).option("checkpointLocation", feed).trigger(**trigger).start()
 
 
 def arrival_batches(archive: DataFrame, arrival: str, count: int) -> list[DataFrame]:

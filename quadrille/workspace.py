@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quadrille.files import qualify
+from quadrille.files import locate, qualify
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,9 +47,27 @@ def materialize(df: DataFrame) -> DataFrame:
     It is kept as Parquet in the shared folder, so it outlives any executor, and its readers get column
     pruning and true size statistics.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
-    return write_parquet(df, path)
+    path = f"{shared_folder(df.sparkSession)}/scratch/{uuid.uuid4().hex}"
+    stored = write_parquet(df, path)
+    _made_in_scope.get([]).append(path)
+    return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Afterwards, remove the tables that `materialize` made inside this block, and nothing else.
+
+    It suits work whose results are all stored, such as an export or one batch of a stream.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for own_table in made:
+            file_system, folder = locate(own_table)
+            file_system.delete_dir(folder)
 
 
 def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -75,5 +97,5 @@ def spread_if_few_splits(scan: DataFrame, splits_per_core: float) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 4) -> list[Any]:
     """Submit independent actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
