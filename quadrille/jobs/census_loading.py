@@ -21,10 +21,10 @@ from quadrille.operators.geometry import cell_polygons
 from quadrille.operators.pyramid import merge_rows, sums
 from quadrille.operators.tiling import BOX
 from quadrille.plans.editions import merge_edition
-from quadrille.sinks.stored_table import StoredTable, hashed_layout, quarantine
+from quadrille.sinks.layouts import hashed
+from quadrille.sinks.stored_table import StoredTable, quarantine
 from quadrille.sources.census_files import (
-    CELL_NUMBERS,
-    CELL_TEXTS,
+    CELL_FIELDS,
     NULL_MARKS,
     HeadedFiles,
     accepted_lines,
@@ -68,9 +68,9 @@ def island_outlines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def cell_file_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the headerless cell files into a typed table, and give every line's status."""
-    output, fields = output_folder(spark, output, "cell-files"), [*CELL_TEXTS, *CELL_NUMBERS]
+    output = output_folder(spark, output, "cell-files")
     lines = parse_cell_lines(read_for_parsing(spark, data_dir, "cell_lines"))
-    cells = _store(accepted_lines(lines).select("line_id", *fields), refused_lines(lines), output, "cells")
+    cells = _store(accepted_lines(lines).select("line_id", *CELL_FIELDS), refused_lines(lines), output, "cells")
     refused = StoredTable(spark, f"{output}/quarantine").read().select("line_id", F.col("reason").alias("status"))
     return refused.unionByName(cells.withColumn("status", F.lit("ok")), allowMissingColumns=True)
 
@@ -124,7 +124,7 @@ def census_edition_merge(spark: SparkSession, data_dir: str, output: str | None
     def per_id(cells: DataFrame) -> DataFrame:
         return merge_rows(cells.where(~F.col("id").isin(NULL_MARKS)), ["id"], sums("ind_c"))
 
-    table = StoredTable(spark, f"{output}/cells", hashed_layout(spark, "id"))
+    table = StoredTable(spark, f"{output}/cells", hashed("id", spark.sparkContext.defaultParallelism))
     lines = parse_cell_lines(read_for_parsing(spark, data_dir, "cell_lines"))
     run_together(
         spark,

@@ -26,6 +26,7 @@ from quadrille.operators.joins import join_per_key
 from quadrille.operators.neighbours import connected_areas
 from quadrille.operators.pyramid import build_pyramid, coarsen, merge_rows, onto_grid, sums
 from quadrille.operators.quantiles import classes_by_breaks
+from quadrille.operators.resampling import smooth
 from quadrille.plans.export import Pyramid, publish, require_vacant
 from quadrille.sinks.metadata import read_tree_metadata, write_tree_metadata
 from quadrille.sinks.stored_table import quarantine
@@ -154,6 +155,11 @@ def _census_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return coarsen(rows.withColumn("pop", F.zeroifnull("ind_c")), 1, sums("pop"))
 
 
+def smoothed_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The census population blurred over 600 m each way, for density maps. The total is kept."""
+    return smooth(_census_population(spark, data_dir), ["pop"], radius=3)
+
+
 def disclosure_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census at the finest mix of cell sizes that keeps at least eleven people in each block."""
     return finest_safe_blocks(_census_population(spark, data_dir), "pop", DISCLOSURE_MINIMUM, coarsest=32)

@@ -88,6 +88,13 @@ GRID_CENSUS_OVERLAY = f"""
 
 CENSUS_POPULATION = f"SELECT i, j, 1 AS cells, sum(coalesce(ind_c, 0)) AS pop FROM ({_CELLS}) GROUP BY i, j"
 
+SMOOTHED_POPULATION = f"""
+    SELECT i + place // 7 - 3 AS i, j + place % 7 - 3 AS j,
+        sum(pop * weights[place // 7 + 1] * weights[place % 7 + 1] / 4096) AS pop
+    FROM (SELECT *, [1, 6, 15, 20, 15, 6, 1] AS weights, unnest(range(49)) AS place FROM ({CENSUS_POPULATION}))
+    GROUP BY 1, 2
+"""
+
 DISCLOSURE_BLOCKS = f"""
     WITH RECURSIVE blocks AS MATERIALIZED (
         SELECT (cell_size / 200)::INTEGER AS factor, i, j, cells, pop,

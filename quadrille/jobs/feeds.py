@@ -11,8 +11,8 @@ from quadrille.jobs.census_loading import located_lines
 from quadrille.jobs.inputs import FINE_GRID, MAINLAND_GRID, MAINLAND_ZOOMS, READING_ZOOMS, TICKETS
 from quadrille.operators.pyramid import at_zoom, build_pyramid, coarsen, merge_rows, sums
 from quadrille.operators.tiling import assign_tiles
-from quadrille.plans.refresh import CELL_BLOCK
-from quadrille.sinks.stored_table import Batch, hashed_layout
+from quadrille.sinks.layouts import LEVEL_REGIONS
+from quadrille.sinks.stored_table import Batch
 from quadrille.sources.census_files import accepted_lines, refused_lines
 from quadrille.sources.tables import read_table
 from quadrille.streaming.feeds import BatchSink, arrival_batches, backfill
@@ -44,7 +44,7 @@ def daily_readings_merge(spark: SparkSession, data_dir: str, output: str | None
         layout=_BY_DAY,
     )
     load = FirstDeliveries(f"{output}/readings", readings, totals)
-    for number, rows in enumerate(arrival_batches(readings, "received_at", batches)):
+    for number, rows in arrival_batches(readings, "received_at", batches, totals.table.progress("cell_readings")):
         load(rows, Batch("cell_readings", number))
     return totals.table.read()
 
@@ -128,13 +128,13 @@ def stream_demand_per_resident(spark: SparkSession, data_dir: str, output: str |
 def stream_cell_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pick up census cell lines as they land and keep a population pyramid current. Bad lines are set aside."""
     output, lines = output_folder(spark, output, "live-census"), read_table(spark, data_dir, "cell_lines")
-    measures, layout = sums("line_count", "pop"), hashed_layout(spark, "z", *CELL_BLOCK)
+    measures = sums("line_count", "pop")
 
     def population_levels(rows: DataFrame) -> DataFrame:
         cells = accepted_lines(located_lines(rows)).withColumns({"line_count": F.lit(1), "pop": F.col("ind_c")})
         return build_pyramid(cells, MAINLAND_GRID, MAINLAND_ZOOMS, measures)
 
-    pyramid = RunningTotals(f"{output}/pyramid", lines, population_levels, LEVEL_CELL, measures, layout)
+    pyramid = RunningTotals(f"{output}/pyramid", lines, population_levels, LEVEL_CELL, measures, LEVEL_REGIONS)
     refused = SideTable(f"{output}/quarantine", lines, lambda rows: refused_lines(located_lines(rows)))
     backfill(lines, "line_id", fan_out(pyramid, refused), output)
     return pyramid.table.read()

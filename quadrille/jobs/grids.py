@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.grid import CELL
+from quadrille.grid import CELL, GridSpec
 from quadrille.jobs.inputs import FINE_GRID, GRID_MEASURES
 from quadrille.operators.neighbours import fill_gaps
 from quadrille.operators.pyramid import coarsen, sums
+from quadrille.operators.resampling import transfer_by_area
 from quadrille.operators.validation import distinct_rows, grid_spec_candidates, sample_cells, validate_grid
 from quadrille.sources.fishnet import covering_fishnet
 from quadrille.sources.grid_table import Files, GridRoles, grid_scan
@@ -51,6 +52,12 @@ def fishnet_cover(spark: SparkSession, data_dir: str, output: str | None = None)
     return write_parquet(net.withColumnsRenamed(_SPELLED_OUT), f"{output_folder(spark, output, 'fishnet')}/grid")
 
 
+def national_grid_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fine grid moved onto 200 m cells in Lambert-93, with amounts shared by area so that totals are kept."""
+    cells = coarsen(read_table(spark, data_dir, "grid_cells"), 1, sums(*GRID_MEASURES))
+    return transfer_by_area(cells, FINE_GRID, GridSpec(x0=0, y0=0, size=200, srid=2154), GRID_MEASURES)
+
+
 def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill cells of unknown population from their neighbours, working inward, so that maps have no holes."""
     return fill_gaps(coarsen(read_table(spark, data_dir, "grid_cells"), 1, sums("pop")), "pop")

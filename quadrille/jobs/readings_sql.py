@@ -4,8 +4,10 @@ from quadrille.jobs.inputs_sql import (
     GRID,
     READINGS,
     STREET_ZOOMS,
+    TABLE_ADDRESS,
     TICKET_SUMS,
     breaks,
+    carried,
     halving,
     homes,
     pyramid,
@@ -34,11 +36,22 @@ TEMPORAL_BREAKS = f"""
     FROM ({breaks(TEMPORAL_PYRAMID, ["residents", "rotatif"], 6, "BIGINT")})
 """
 
-_POINTS = f"""
-    SELECT z, i, j, cell_size, count(*) AS steps, {TICKET_SUMS}
-    FROM ({pyramid(READINGS, STREET_ZOOMS, f"hour_start, {TICKET_SUMS}")}) GROUP BY ALL
-"""
+
+def _series(schedule: list[tuple[int, int]], period: str) -> str:
+    return f"""
+        SELECT z, i, j, cell_size, pop, count(*) AS steps, {TICKET_SUMS}
+        FROM ({pyramid(READINGS, schedule, f"{period}, {TICKET_SUMS}")})
+        LEFT JOIN ({pyramid(GRID, schedule, sums("pop"))}) USING (z, i, j, cell_size)
+        GROUP BY ALL
+    """
+
+
+_TOTALS = f"count(*) AS features, sum(steps)::BIGINT AS time_steps, {TICKET_SUMS}, {sums('pop')}"
+
 TEMPORAL_POINT_TREE = f"""
-    SELECT {tree_address("json")}, count(*) AS features, sum(steps)::BIGINT AS time_steps, {TICKET_SUMS}, {sums("pop")}
-    FROM ({homes(_POINTS)}) LEFT JOIN ({pyramid(GRID, STREET_ZOOMS, sums("pop"))}) USING (z, i, j) GROUP BY ALL
+    SELECT {tree_address("json")}, {_TOTALS} FROM ({homes(_series(STREET_ZOOMS, "hour_start"))}) GROUP BY ALL
+"""
+
+TEMPORAL_MVT_TILE_TABLE = f"""
+    SELECT {TABLE_ADDRESS}, {_TOTALS} FROM ({carried(_series(halving(15, 11), "reading_day"))}) GROUP BY ALL
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrille.grid import ADDRESS, TILE
 from quadrille.operators.decoding import tile_features
-from quadrille.operators.tile_store import compare_editions, recompress_tiles
+from quadrille.operators.tile_store import compare_editions, recompress_tiles, take_inventory
 from quadrille.plans.editions import merge_tile_editions, unpack_tile_store
 from quadrille.sinks.stored_table import quarantine
 from quadrille.sinks.tile_tree import read_trees
@@ -15,6 +15,11 @@ from quadrille.sources.tables import read_for_parsing, read_table
 from quadrille.workspace import materialize, output_folder
 
 
+def tile_store_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tiles, rewrites, bytes and tiles without a parent for every tile set, edition and zoom."""
+    return take_inventory(read_table(spark, data_dir, "tile_store"))
+
+
 def tile_store_compress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload in one repeatable gzip form, with the missing and broken ones marked."""
     return recompress_tiles(read_for_parsing(spark, data_dir, "tile_store").select("tile_id", "tile_data"))

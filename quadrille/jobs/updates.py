@@ -29,7 +29,7 @@ def grid_upsert(spark: SparkSession, data_dir: str, output: str | None = None, b
     if not grid.table.exists():
         grid.create(_starting_cells(spark, data_dir, *GRID_MEASURES))
     updates = read_table(spark, data_dir, "cell_updates")
-    for number, rows in enumerate(arrival_batches(updates, "received_at", batches)):
+    for number, rows in arrival_batches(updates, "received_at", batches, grid.table.progress("cell_updates")):
         grid.merge(rows, Batch("cell_updates", number))
     return grid.read()
 

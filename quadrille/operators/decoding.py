@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.formats import geojson, mvt
+from quadrille.functions.text import quoted_name
 from quadrille.operators.payloads import decompress_tiles, flat_map_rows, unpack
 
 # What damaged bytes or a document of the wrong shape can raise while being read.
@@ -57,25 +58,31 @@ def tile_features(
                 status = "undecodable"
         return [(None,) * (len(readers) + 2) + (status,)]
 
-    columns = ["feature_no int", *(f"`{n}` {kind}" for n, kind in properties.items()), "vertices int, error string"]
-    return flat_map_rows(tiles, decode, [payload, tile_format], ", ".join(columns), keys)
+    columns = _ddl({"feature_no": "int", **properties, "vertices": "int", "error": "string"})
+    return flat_map_rows(tiles, decode, [payload, tile_format], columns, keys)
 
 
 def feature_properties(
     tiles: DataFrame, keys: Sequence[str], payload: str, tile_format: str, properties: Mapping[str, str]
 ) -> DataFrame:
     """The keys and typed properties of every feature of tiles that this library wrote. Damage is an error."""
-    columns = ", ".join(f"`{name}` {kind}" for name, kind in properties.items())
     if tile_format == "json":
         contents = decompress_tiles(tiles.select(*keys, payload), payload)
         text = F.coalesce(F.col("content").cast("string"), F.raise_error(F.lit("a tile is missing or broken")))
-        schema = f"features array<struct<properties struct<{columns}>>>"
+        schema = f"features array<struct<properties struct<{_ddl(properties)}>>>"
         collection = F.from_json(text, schema, {"mode": "FAILFAST"})
         return contents.select(*keys, F.inline(collection["features"]["properties"]))
 
-    names, readers, features = list(properties), [_READERS[kind] for kind in properties.values()], mvt.decode_features
+    vectors = {name: kind for name, kind in properties.items() if kind not in _READERS}
+    stored = {**properties, **dict.fromkeys(vectors, "string")}
+    names, readers, features = list(stored), [_READERS[kind] for kind in stored.values()], mvt.decode_features
 
     def decode(data: bytes) -> list[tuple]:
         return [tuple(map(call, readers, found)) for found, _ in features(unpack(data)[1], names)]
 
-    return flat_map_rows(tiles, decode, [payload], columns, keys)
+    decoded = flat_map_rows(tiles, decode, [payload], _ddl(stored), keys)
+    return decoded.withColumns({name: F.from_json(name, kind) for name, kind in vectors.items()})
+
+
+def _ddl(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted_name(name)} {kind}" for name, kind in types.items())

@@ -54,7 +54,7 @@ def _summaries(binned: DataFrame) -> DataFrame:
         F.max("value").alias("high"),
         F.avg("value").alias("mean"),
         F.count("*").alias("cells"),
-        (F.var_pop("value") * F.count("*")).alias("spread"),
+        F.expr("if(min(value) < max(value), var_pop(value) * count(*), 0D) AS spread"),
     )
 
 
@@ -76,7 +76,7 @@ def _with_bins(values: DataFrame, edges: Mapping[int, np.ndarray]) -> DataFrame:
 
 def _finer_edges(bins: pd.DataFrame) -> np.ndarray:
     """Share out new edges by the cube root of each bin's spread, which leaves the least spread behind."""
-    weights = np.cbrt(bins["spread"].to_numpy())
+    weights = np.where(bins["low"] < bins["high"], np.cbrt(bins["spread"].clip(np.finfo(float).tiny)), 0)
     parts = 1 + (_NEW_BINS_PER_PASS * weights / weights.sum()).astype(int)
     parts[np.argsort(-weights)[: _NEW_BINS_PER_PASS // 10]] += 1
     edges = [np.linspace(low, high, count + 1)[:-1] for low, high, count in zip(bins["low"], bins["high"], parts)]
@@ -87,7 +87,7 @@ def _best_split(bins: pd.DataFrame, classes: int, tolerance: float) -> tuple[lis
     """The first bin of each class, and whether the split is proven to be within the tolerance."""
     means, cells, within = bins["mean"].to_numpy(), bins["cells"].to_numpy(), bins["spread"].sum()
     if len(bins) <= classes:
-        return list(range(len(bins))), within == 0
+        return list(range(len(bins))), (bins["low"] == bins["high"]).all()
     # cost[k, end] is the least cost of k classes over the bins before `end`; the last starts at start[k, end].
     cost = np.full((classes + 1, len(bins) + 1), np.inf)
     cost[0, 0] = 0

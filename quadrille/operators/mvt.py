@@ -15,6 +15,7 @@ from quadrille.functions.tiles import EXTENT, feature_id
 from quadrille.grid import CELL, TILE, GridSpec
 from quadrille.operators.clipping import clip_to_tile
 from quadrille.operators.geojson import JSON_OPTIONS, geojson_geometry
+from quadrille.operators.payloads import pack
 from quadrille.operators.tiling import touched_tiles
 
 
@@ -27,8 +28,10 @@ def mvt_tiles(levels: DataFrame, spec: GridSpec, measures: Sequence[str], layer:
     return encode_vector_tiles(touched_tiles(levels, spec), measures, layer)
 
 
-def encode_vector_tiles(pairs: DataFrame, measures: Sequence[str], layer: str) -> DataFrame:
-    """`mvt_tiles` for the rows of `touched_tiles`, of all tiles or only of some.
+def encode_vector_tiles(
+    pairs: DataFrame, measures: Sequence[str], layer: str, gzip_level: int | None = None
+) -> DataFrame:
+    """`mvt_tiles` for the rows of `touched_tiles`, of all tiles or only of some, gzipped on request.
 
     There is one shuffle, of numbers only. It also settles which tiles are occupied.
     """
@@ -50,6 +53,8 @@ def encode_vector_tiles(pairs: DataFrame, measures: Sequence[str], layer: str) -
         for rows in _whole_tiles(batches):
             offsets = np.append(_tile_starts(rows), len(rows))
             tiles = encode_tiles(offsets, rows["ring"], {name: rows[name] for name in names}, layer, EXTENT)
+            if gzip_level is not None:
+                tiles = pa.array([pack(tile.as_py(), gzip_level) for tile in tiles], tiles.type)
             addresses = rows.select(TILE).take(offsets[:-1])
             counted = addresses.append_column("features", pa.array(np.diff(offsets)))
             yield counted.append_column("tile", tiles if large_types else tiles.cast(pa.binary()))

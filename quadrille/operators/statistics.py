@@ -79,7 +79,8 @@ def level_stats(levels: DataFrame, spec: GridSpec, measures: Sequence[str]) -> D
 def sliver_tiles(levels: DataFrame, spec: GridSpec) -> DataFrame:
     """Per touched tile: ``touching_cells``, ``home_cells``, and ``lost`` if it is never written."""
     counts = [F.count("*").alias("touching_cells"), F.count_if("is_home").alias("home_cells")]
-    return touched_tiles(levels, spec).groupBy(*TILE).agg(*counts).withColumn("lost", F.col("home_cells") == 0)
+    touched = touched_tiles(levels, spec, even_if_vacant=True)
+    return touched.groupBy(*TILE).agg(*counts).withColumn("lost", F.col("home_cells") == 0)
 
 
 def _roll_up_loads(homes: DataFrame, spec: GridSpec, start: int, end: int, by: Sequence[str] = ()) -> DataFrame:

@@ -65,6 +65,36 @@ def compare_editions(store: DataFrame, old: int, new: int) -> DataFrame:
     return latest.select("tileset", *ADDRESS, *lengths, outcome.alias("outcome"))
 
 
+def take_inventory(store: DataFrame) -> DataFrame:
+    """Per tile set, edition and zoom: its ``tiles``, their ``rewrites`` and stored bytes, and its ``orphans``.
+
+    The last payload written to an address counts. An orphan has no tile above it at the next coarser zoom, which
+    is true of the whole coarsest zoom and elsewhere shows as a hole when zooming out.
+    """
+    edition = ["tileset", "edition"]
+    tiles = (
+        store.where(in_world() & F.col("tile_data").isNotNull())
+        .groupBy(*edition, *ADDRESS)
+        .agg(F.expr("count(*) - 1 AS rewrites"), F.expr("max_by(bigint(length(tile_data)), tile_id) AS size"))
+    )
+    # Each tile goes once to its parent's address, to be counted, and once to its own, to vouch for its children.
+    roles = """array(
+        struct(zoom_level, tile_column div 2 AS x, tile_row div 2 AS y, rewrites, size),
+        struct(zoom_level + 1 AS zoom_level, tile_column AS x, tile_row AS y, NULL AS rewrites, NULL AS size))"""
+    families = (
+        tiles.selectExpr(*edition, f"inline({roles})")
+        .selectExpr("*", "bool_or(size IS NULL) OVER (PARTITION BY tileset, edition, zoom_level, x, y) AS has_parent")
+        .where("size IS NOT NULL")
+    )
+    return families.groupBy(*edition, "zoom_level").agg(
+        F.count("*").alias("tiles"),
+        F.sum("rewrites").alias("rewrites"),
+        F.sum("size").alias("total_bytes"),
+        F.max("size").alias("largest_bytes"),
+        F.count_if(~F.col("has_parent")).alias("orphans"),
+    )
+
+
 def newest_tiles(rows: DataFrame) -> DataFrame:
     """Per tile set and address, the row of the highest edition and ``tile_id``, and the sum of ``versions``."""
     winner = F.max(F.struct("edition", "tile_id", "tile_format", "tile_data"))

@@ -45,20 +45,23 @@ def corners_in_tile_units(corners: DataFrame) -> DataFrame:
     return _TILE_UNITS.apply(corners, *uses)
 
 
-def touched_tiles(levels: DataFrame, spec: GridSpec) -> DataFrame:
+def touched_tiles(levels: DataFrame, spec: GridSpec, even_if_vacant: bool = False) -> DataFrame:
     """One row per cell and tile that its web Mercator quadrilateral meets: ``x``, ``y``, ``is_home``, `cell_corners`.
 
     Candidates are generated from the cell's bounding box, so there is no join. A candidate is refused if it
-    lies wholly outside one of the cell's edges.
+    lies wholly outside one of the cell's edges. A cell that is many tiles wide lies too far from the next centre to
+    share a tile with it, so only its home tile is listed, unless tiles are wanted ``even_if_vacant``.
     """
     home = {"lon": "lon", "lat": "lat", "z": "z", "x": "_home_x", "y": "_home_y"}
     outlines = corners_in_tile_units(TILE_OF_POINT.apply(cell_corners(levels, spec, with_centre=True), home))
     lons = ", ".join(corner_columns("lon"))
     refusal = "raise_error(concat('cell ', z, '_', i, '_', j, ' crosses the antimeridian or leaves its projection'))"
     is_home = "(x = _home_x AND y = _home_y)"
+    wide = f"least({', '.join(f'abs({a}_u - {b}_u) + abs({a}_v - {b}_v)' for a, b in CLOCKWISE_EDGES[:2])}) > 32D"
+    xs, ys = (_span(u) if even_if_vacant else f"if({wide}, array(_home_{x}), {_span(u)})" for u, x in ("ux", "vy"))
     return (
-        outlines.selectExpr("*", f"explode(if(greatest({lons}) - least({lons}) > 180D, {refusal}, {_span('u')})) AS x")
-        .selectExpr("*", f"explode({_span('v')}) AS y")
+        outlines.selectExpr("*", f"explode(if(greatest({lons}) - least({lons}) > 180D, {refusal}, {xs})) AS x")
+        .selectExpr("*", f"explode({ys}) AS y")
         .where(f"{is_home} OR {' AND '.join(_reaches_inside(start, end) for start, end in CLOCKWISE_EDGES)}")
         .select(*levels.columns, "x", "y", F.expr(f"{is_home} AS is_home"), *corner_columns("lon", "lat"))
     )

@@ -11,8 +11,9 @@ from quadrille.functions.tiles import tile_path
 from quadrille.grid import ADDRESS
 from quadrille.operators.payloads import decompress_tiles
 from quadrille.operators.tile_store import digest_tiles, in_world, newest_tiles
-from quadrille.sinks.stored_table import Batch, StoredTable, hashed_layout, quarantine
-from quadrille.sinks.tile_table import TILE_BLOCK, xyz_rows
+from quadrille.sinks.layouts import TILE_REGIONS
+from quadrille.sinks.stored_table import Batch, StoredTable, quarantine
+from quadrille.sinks.tile_table import xyz_rows
 from quadrille.sinks.tile_tree import write_files
 from quadrille.workspace import materialize, run_together, spread
 
@@ -56,8 +57,7 @@ def merge_tile_editions(store: DataFrame, output: str) -> StoredTable:
     editions, _ = run_together(spark, newest.collect, lambda: quarantine(refused, output))
 
     pending = store.where(reason.isNull()).withColumn("versions", F.lit(1).cast("long"))
-    layout = hashed_layout(spark, "tileset", *TILE_BLOCK)
-    table = StoredTable(spark, f"{output}/current", layout).declare(newest_tiles(pending))
+    table = StoredTable(spark, f"{output}/current", TILE_REGIONS).declare(newest_tiles(pending))
     for (edition,) in sorted(editions):
         table.merge(pending.where(F.col("edition") <= edition), newest_tiles, Batch("editions", edition))
         pending = pending.where(F.col("edition") > edition)

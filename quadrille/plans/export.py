@@ -18,6 +18,7 @@ from quadrille.operators.decoding import feature_properties
 from quadrille.operators.geojson import encode_points, encode_polygons
 from quadrille.operators.geometry import grid_extent
 from quadrille.operators.mvt import encode_vector_tiles
+from quadrille.operators.payloads import compress_tiles
 from quadrille.operators.pyramid import Measures, build_pyramid, union_all
 from quadrille.operators.quantiles import quantile_breaks
 from quadrille.operators.statistics import cells_across_tile, tile_totals
@@ -94,11 +95,12 @@ def place_cells(levels: DataFrame, spec: GridSpec, tileset: Tileset) -> DataFram
 
 
 def encode_placed(placed: DataFrame, spec: GridSpec, tileset: Tileset) -> DataFrame:
-    """Encode the rows of `place_cells`. GeoJSON with time vectors reduces each cell to its centre."""
-    properties = [*tileset.measures, *tileset.vectors]
+    """Encode the rows of `place_cells`, gzipped for a table. GeoJSON with time vectors shows cells as points."""
+    properties, zipped = [*tileset.measures, *tileset.vectors], tileset.storage == "table"
     if tileset.tile_format == "pbf":
-        return encode_vector_tiles(placed, properties, tileset.layer)
-    return (encode_points if tileset.vectors else encode_polygons)(placed, spec, properties)
+        return encode_vector_tiles(placed, properties, tileset.layer, tileset.gzip_level if zipped else None)
+    tiles = (encode_points if tileset.vectors else encode_polygons)(placed, spec, properties)
+    return compress_tiles(tiles, level=tileset.gzip_level) if zipped else tiles
 
 
 def check_tile_loads(levels: DataFrame, spec: GridSpec, tileset: Tileset) -> None:

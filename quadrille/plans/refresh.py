@@ -1,7 +1,7 @@
 """Keeping a stored grid, its pyramid and its tiles current as cells change.
 
-Tables are sharded by blocks of neighbouring cells or tiles, so changes in a few districts read and rewrite only
-a few shards. Every step recomputes from the stored state, so repeating one changes nothing.
+Tables are partitioned by region, so changes in a few districts read and rewrite only a few partitions.
+Every step recomputes from the stored state, so repeating one changes nothing.
 """
 
 from __future__ import annotations
@@ -26,14 +26,14 @@ from quadrille.operators.pyramid import (
 )
 from quadrille.operators.statistics import cells_across_tile
 from quadrille.plans.export import Pyramid, check_tile_loads, encode_placed, place_cells
-from quadrille.sinks.stored_table import Batch, StoredTable, hashed_layout
-from quadrille.sinks.tile_table import TILE_BLOCK, table_rows, tms_rows
+from quadrille.sinks.layouts import CELL_REGIONS, LEVEL_REGIONS, TILE_REGIONS
+from quadrille.sinks.stored_table import Batch, StoredTable
+from quadrille.sinks.tile_table import table_rows, tms_rows
 from quadrille.tileset import Tileset
 from quadrille.workspace import materialize, run_together
 
-# Blocks of 128 by 128 cells stay together in one shard.
+# The surroundings of changes are tracked in blocks of 2^7 cells a side, which never straddle a region.
 _BLOCK_BITS = 7
-CELL_BLOCK = [f"shiftright({axis}, {_BLOCK_BITS})" for axis in CELL]
 
 _VERSION = ["changed_at", "update_id"]
 
@@ -47,8 +47,8 @@ def latest_changes(updates: DataFrame, measures: Sequence[str]) -> DataFrame:
 class StoredGrid:
     """One row per cell. Deleted cells stay as tombstones, so that a late, older update cannot revive them."""
 
-    def __init__(self, spark: SparkSession, path: str, measures: Sequence[str], shards: int | None = None):
-        self.table = StoredTable(spark, path, hashed_layout(spark, *CELL_BLOCK, shards=shards))
+    def __init__(self, spark: SparkSession, path: str, measures: Sequence[str]):
+        self.table = StoredTable(spark, path, CELL_REGIONS)
         self.measures = list(measures)
 
     def create(self, cells: DataFrame, replace: bool = False) -> None:
@@ -78,18 +78,10 @@ class StoredGrid:
 class StoredPyramid:
     """All levels of a grid, of which the first is the grid itself."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        spec: GridSpec,
-        schedule: Schedule,
-        measures: Measures,
-        shards: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, spec: GridSpec, schedule: Schedule, measures: Measures):
         if schedule.levels[0].factor != 1:
             raise ValueError("a pyramid that takes cell changes must start with the unmerged grid")
-        self.table = StoredTable(spark, path, hashed_layout(spark, "z", *CELL_BLOCK, shards=shards))
+        self.table = StoredTable(spark, path, LEVEL_REGIONS)
         self.spec, self.schedule, self.measures = spec, schedule, measures
 
     def create(self, cells: DataFrame, replace: bool = False) -> None:
@@ -122,7 +114,7 @@ class StoredPyramid:
     def read_around(self, cells: DataFrame) -> DataFrame:
         """The stored cells that could share a tile with any of the given cells of the same zoom."""
         reach = per_zoom({zoom: cells_across_tile(self.spec, zoom, total) for zoom, _, total in self.schedule})
-        block = [F.expr(f"{sql} AS block_{axis}") for axis, sql in zip(CELL, CELL_BLOCK)]
+        block = [F.expr(f"shiftright({axis}, {_BLOCK_BITS}) AS block_{axis}") for axis in CELL]
         blocks, steps = cells.select("z", *block).distinct(), f"ceil({reach} / {2**_BLOCK_BITS})"
         for name in ("block_i", "block_j"):
             blocks = blocks.withColumn(name, F.expr(f"explode(sequence({name} - {steps}, {name} + {steps}))"))
@@ -163,11 +155,12 @@ class StoredPyramid:
 class LiveTileset:
     """A tile table with the pyramid behind it, in the folders ``tiles``, ``pyramid`` and ``metadata``."""
 
-    def __init__(self, spark: SparkSession, output: str, spec: GridSpec, tileset: Tileset, shards: int | None = None):
+    def __init__(self, spark: SparkSession, output: str, spec: GridSpec, tileset: Tileset):
+        if tileset.storage != "table" or tileset.temporal_measures:
+            raise ValueError("only a tile table of static measures can take cell changes")
         self.spec, self.tileset = spec, tileset
-        self.pyramid = StoredPyramid(spark, f"{output}/pyramid", spec, tileset.schedule, tileset.measures, shards)
-        layout = hashed_layout(spark, *TILE_BLOCK, shards=shards)
-        self.tiles = StoredTable(spark, f"{output}/{tileset.directory}", layout)
+        self.pyramid = StoredPyramid(spark, f"{output}/pyramid", spec, tileset.schedule, tileset.measures)
+        self.tiles = StoredTable(spark, f"{output}/{tileset.directory}", TILE_REGIONS)
         self.metadata = StoredTable(spark, f"{output}/metadata")
 
     def create(self, cells: DataFrame, replace: bool = False) -> None:

@@ -2,7 +2,7 @@
 
 Spark writes each change into a new folder, and a small JSON commit then says which folders are current::
 
-    table/commit_id=c3f09a/shard=5/part-....parquet
+    table/commit_id=c3f09a/day=2024-03-04/part-....parquet
     table/_commits/00000002.json
 
 A job that dies before its commit has changed nothing. No file is ever overwritten or removed, so readers of
@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadrille.files import Folder, qualify
+from quadrille.sinks.layouts import Layout
 from quadrille.workspace import small_table
 
-# Partition columns and the SQL that derives them from a row. Their values are integers or dates, never null.
-Layout = Mapping[str, str]
-
 
 class Batch(NamedTuple):
     """A unit of a feed. The numbers of one feed must rise."""
@@ -34,11 +32,6 @@ class Batch(NamedTuple):
     number: int
 
 
-def hashed_layout(spark: SparkSession, *keys: str, shards: int | None = None) -> Layout:
-    """Spread the values of SQL expressions over a fixed number of partitions, by default one per core."""
-    return {"shard": f"pmod(xxhash64({', '.join(keys)}), {shards or spark.sparkContext.defaultParallelism})"}
-
-
 class StoredTable:
     """The table at ``path``. ``layout`` applies when it is created; afterwards the recorded one does."""
 
@@ -49,11 +42,14 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._commits())
 
+    def progress(self, feed: str) -> int | None:
+        """The number of the feed's last committed batch."""
+        return self._state()["batches"].get(feed)
+
     def has(self, batch: Batch | None) -> bool:
         """Whether the batch, or a later one of its feed, has been committed."""
-        if batch is None or not self.exists():
-            return False
-        return batch.number <= self._state()["batches"].get(batch.feed, batch.number - 1)
+        reached = None if batch is None else self.progress(batch.feed)
+        return reached is not None and batch.number <= reached
 
     def last_batch(self) -> Batch | None:
         """The batch that the latest commit belongs to."""

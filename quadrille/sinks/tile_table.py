@@ -3,19 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quadrille.functions.tiles import flip_row
 from quadrille.grid import ADDRESS, TILE
-from quadrille.operators.payloads import compress_tiles
+from quadrille.sinks.layouts import TILE_REGIONS
 from quadrille.sinks.stored_table import StoredTable
 
-# Level 9 takes twice as long for tiles that are less than 1% smaller.
-GZIP_LEVEL = 6
-
-# Blocks of 4 by 4 tiles stay together in one shard of a table that takes updates.
-TILE_BLOCK = ["zoom_level", "shiftright(tile_column, 2)", "shiftright(tile_row, 2)"]
-
 
 def tms_rows(tiles: DataFrame) -> DataFrame:
     """Replace XYZ addresses by those of a tile table."""
@@ -28,11 +21,10 @@ def xyz_rows(rows: DataFrame) -> DataFrame:
 
 
 def table_rows(tiles: DataFrame) -> DataFrame:
-    """Encoded tiles of either format as the rows of a tile table."""
-    return compress_tiles(tms_rows(tiles.select(*TILE, F.col("tile").alias("tile_data"))), "tile_data", GZIP_LEVEL)
+    """Gzipped tiles of either format as the rows of a tile table."""
+    return tms_rows(tiles.selectExpr(*TILE, "tile AS tile_data"))
 
 
 def write_tile_table(tiles: DataFrame, path: str, replace: bool = False) -> StoredTable:
-    """Store encoded tiles, partitioned by zoom. They are written by the tasks that encoded them."""
-    table = StoredTable(tiles.sparkSession, path, {"zoom_level": "zoom_level"})
-    return table.create(table_rows(tiles), replace, rebalance=False)
+    """Store gzipped tiles, partitioned by zoom and region."""
+    return StoredTable(tiles.sparkSession, path, TILE_REGIONS).create(table_rows(tiles), replace)

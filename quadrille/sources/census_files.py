@@ -5,23 +5,27 @@ A table of lines has ``line_id``, ``file_name``, ``line_no`` and ``line``. No re
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrille.functions.formula import fence
-from quadrille.functions.text import parse_integer, parse_number, split_csv, unquote
+from quadrille.functions.text import parse_integer, parse_number, quoted_name, split_csv, unquote
 from quadrille.workspace import materialize
 
 LINE = ["line_id", "file_name", "line_no", "line"]
 
 # The declared layout of a cell file.
-CELL_TEXTS = ["id", "idinspire", "idk"]
-CELL_NUMBERS = ["ind_c", "nbcar"]
+CELL_FIELDS = {"id": "string", "idinspire": "string", "idk": "string", "ind_c": "double", "nbcar": "double"}
 MAX_FIELD_LENGTH = 200
 NULL_MARKS = ["", r"\N"]
 
+_PARSERS = {"string": lambda text: text, "bigint": parse_integer, "double": parse_number}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as a table of lines. Large files are read in splits and numbered across them."""
@@ -39,25 +43,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("line_no", F.expr("last_no - (last_id - line_id)")).select(*LINE)
 
 
-def parse_cell_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status`` and the five fields of a headerless, unquoted cell file, which are null unless it is 'ok'.
+def parse_cell_lines(lines: DataFrame, fields: Mapping[str, str] = CELL_FIELDS) -> DataFrame:
+    """Add ``status`` and the fields of a headerless, unquoted file, which are null unless the status is 'ok'.
 
-    A refused line is marked 'field_count', 'too_long' or 'bad_number', whichever applies first.
+    ``fields`` declares each as 'string', 'bigint' or 'double'. A refused line is marked 'field_count', 'too_long'
+    or 'bad_number', whichever applies first.
     """
-    names = CELL_TEXTS + CELL_NUMBERS
-    split = lines.withColumn("_fields", F.split("line", ","))
-    raw = [F.get("_fields", place) for place in range(len(names))]
-    texts = {name: F.when(~text.isin(NULL_MARKS), text) for name, text in zip(names, raw)}
-    typed = split.withColumns(texts | {name: parse_number(texts[name]) for name in CELL_NUMBERS})
-    not_a_number = [texts[name].isNotNull() & F.col(name).isNull() for name in CELL_NUMBERS]
+    raw = {name: F.get("_fields", place) for place, name in enumerate(fields)}
+    texts = {name: F.when(~text.isin(NULL_MARKS), text) for name, text in raw.items()}
+    typed = lines.withColumn("_fields", F.split("line", ",")).withColumns(
+        {name: _PARSERS[kind](texts[name]) for name, kind in fields.items()}
+    )
     status = (
-        F.when(F.size("_fields") != len(names), "field_count")
-        .when(F.greatest(*map(F.length, raw)) > MAX_FIELD_LENGTH, "too_long")
-        .when(F.greatest(*not_a_number), "bad_number")
+        F.when(F.size("_fields") != len(fields), "field_count")
+        .when(reduce(or_, (F.length(text) > MAX_FIELD_LENGTH for text in raw.values())), "too_long")
+        .when(reduce(or_, (texts[name].isNotNull() & F.isnull(name) for name in fields)), "bad_number")
         .otherwise("ok")
     )
-    accepted = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in names]
-    return fence(typed.withColumn("status", status).select(*lines.columns, "status", *accepted))
+    accepted = [f"if(status = 'ok', {name}, NULL) AS {name}" for name in map(quoted_name, fields)]
+    return fence(typed.withColumn("status", status).selectExpr(*lines.columns, "status", *accepted))
 
 
 def refused_lines(parsed: DataFrame) -> DataFrame:

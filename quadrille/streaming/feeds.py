@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import datetime, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from quadrille.files import Folder, qualify
 from quadrille.sinks.stored_table import Batch
@@ -17,6 +19,8 @@ from quadrille.workspace import scratch_scope
 # Takes the rows of one batch. After a failure it is given the same batch again and must not count it twice.
 BatchSink = Callable[[DataFrame, Batch], None]
 
+_EPOCH, _MICROSECOND = datetime(1970, 1, 1), timedelta(microseconds=1)
+
 
 def landing_stream(
     spark: SparkSession, folder: str, schema: StructType | str, bytes_per_batch: int = 64 << 30
@@ -41,17 +45,26 @@ def start_feed(stream: DataFrame, sink: BatchSink, checkpoint: str, every: str |
     return stream.writeStream.foreachBatch(take).option("checkpointLocation", feed).trigger(**trigger).start()
 
 
-def arrival_batches(archive: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Cut a table into equal spans of a non-null integer or timestamp. The same table always gives the same cuts."""
-    first, last = archive.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
+def arrival_batches(
+    archive: DataFrame, arrival: str, count: int, after: int | None = None
+) -> list[tuple[int, DataFrame]]:
+    """Cut a table into equal spans of a non-null integer or zone-less timestamp.
+
+    A batch is numbered by the last arrival that it covers, in microseconds for a timestamp. Passing the last number
+    that was loaded as ``after`` gives the rest, also when the table has grown since.
+    """
+    timed = isinstance(archive.schema[arrival].dataType, TimestampNTZType)
+
+    def up_to(number: int) -> Column:
+        bound = f"TIMESTAMP_NTZ '{_EPOCH + number * _MICROSECOND}'" if timed else number
+        return F.expr(f"{arrival} <= {bound}")
+
+    ends = (archive if after is None else archive.where(~up_to(after))).agg(F.min(arrival), F.max(arrival)).first()
+    if ends[0] is None:
         return []
-    batches, kind = [], archive.schema[arrival].dataType
-    for cut in sorted({first + (last - first) * number // count for number in range(1, count)} - {last}):
-        earlier = F.col(arrival) <= F.lit(str(cut)).cast(kind)
-        batches.append(archive.where(earlier))
-        archive = archive.where(~earlier)
-    return [*batches, archive]
+    first, last = ((end - _EPOCH) // _MICROSECOND if timed else end for end in ends)
+    cuts = sorted({first - 1 + (last - first + 1) * step // count for step in range(count + 1)})
+    return [(end, archive.where(~up_to(start) & up_to(end))) for start, end in pairwise(cuts)]
 
 
 def deliver(rows: DataFrame, landing: str, name: str) -> None:
@@ -69,7 +82,15 @@ def backfill(archive: DataFrame, arrival: str, sink: BatchSink, output: str, bat
     Each span is delivered to ``landing``, and the stream is started from its ``checkpoint`` to take it in. A
     backfill that was stopped goes on where it was, and a live feed can then use the same two folders.
     """
-    for number, rows in enumerate(arrival_batches(archive, arrival, batches)):
-        deliver(rows, f"{output}/landing", f"backfill-{number}")
-        stream = landing_stream(archive.sparkSession, f"{output}/landing", archive.schema)
-        start_feed(stream, sink, f"{output}/checkpoint").awaitTermination()
+    spark, landing = archive.sparkSession, f"{output}/landing"
+    landed = Folder(qualify(spark, landing)).names()
+    delivered = [int(name.removeprefix("up_to_")) for name in landed if name.startswith("up_to_")]
+
+    def catch_up() -> None:
+        start_feed(landing_stream(spark, landing, archive.schema), sink, f"{output}/checkpoint").awaitTermination()
+
+    if delivered:
+        catch_up()
+    for number, rows in arrival_batches(archive, arrival, batches, max(delivered, default=None)):
+        deliver(rows, landing, f"up_to_{number}")
+        catch_up()

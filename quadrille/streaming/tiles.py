@@ -21,10 +21,10 @@ class TileUpdates:
     only read if the output does not hold one yet.
     """
 
-    def __init__(self, output: str, cells: DataFrame, spec: GridSpec, tileset: Tileset, shards: int | None = None):
+    def __init__(self, output: str, cells: DataFrame, spec: GridSpec, tileset: Tileset):
         spark = cells.sparkSession
-        self.grid = StoredGrid(spark, f"{output}/grid", list(tileset.measures), shards)
-        self.live = LiveTileset(spark, output, spec, tileset, shards)
+        self.grid = StoredGrid(spark, f"{output}/grid", list(tileset.measures))
+        self.live = LiveTileset(spark, output, spec, tileset)
         if not (self.grid.table.exists() and self.live.tiles.exists()):
             run_together(spark, *(partial(part.create, cells, replace=True) for part in (self.grid, self.live)))
 

@@ -64,8 +64,8 @@ class FirstDeliveries:
     """A sink that passes each reading on only the first time that it is delivered.
 
     New readings are appended to a ledger, and the next sink is given what was committed there. If that sink
-    fails, the repeated batch therefore hands it the same readings. Copies of a reading agree in ``ts``, so only
-    the ledger's partitions for the batch's own days are searched.
+    fails, it is given the same readings again before anything else. Copies of a reading agree in all columns, so
+    the search for them skips the ledger's other days and the files outside the batch's span of ``received_at``.
     """
 
     def __init__(self, path: str, like: DataFrame, sink: BatchSink):
@@ -73,12 +73,21 @@ class FirstDeliveries:
         self.ledger = StoredTable(like.sparkSession, path, {"day": "date(ts)"}).declare(like)
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
+        self._pass_on_last_commit()
         if not self.ledger.has(batch):
-            known = self.ledger.read_near(rows).select("reading_id")
-            self.ledger.append(rows.dropDuplicates(["reading_id"]).join(known, "reading_id", "left_anti"), batch)
-        if self.ledger.last_batch() == batch:
+            fresh = rows.dropDuplicates(["reading_id"]).join(self._possible_copies(rows), "reading_id", "left_anti")
+            self.ledger.append(fresh, batch)
+            self._pass_on_last_commit()
+
+    def _pass_on_last_commit(self) -> None:
+        if batch := self.ledger.last_batch():
             self._sink(self.ledger.read_last_write(), batch)
 
+    def _possible_copies(self, rows: DataFrame) -> DataFrame:
+        span = rows.selectExpr("string(min(received_at))", "string(max(received_at))")
+        ends, same_days = run_together(rows.sparkSession, span.first, lambda: self.ledger.read_near(rows))
+        return same_days.where(F.col("received_at").between(*(F.lit(end).cast("timestamp_ntz") for end in ends)))
+
 
 def fan_out(*sinks: BatchSink) -> BatchSink:
     """A sink that gives each batch to several sinks side by side."""

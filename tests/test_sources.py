@@ -6,7 +6,7 @@ from quadrille.functions.sql import register_sql_functions
 from quadrille.grid import GridSpec
 from quadrille.operators.geometry import set_srid
 from quadrille.operators.validation import infer_grid_spec, validate_grid
-from quadrille.sources.census_files import HeadedFiles, read_lines
+from quadrille.sources.census_files import HeadedFiles, parse_cell_lines, read_lines
 from quadrille.sources.fishnet import fishnet
 from quadrille.sources.grid_table import Database, Files, GridRoles, grid_scan
 from quadrille.sources.shapes import polygon_scan
@@ -99,6 +99,13 @@ def test_lines_keep_their_numbers_across_splits(spark, configure, tmp_path):
     assert all(row.line == f"{row.file_name[-5]}{row.line_no}" for row in rows)
 
 
+def test_files_load_into_a_declared_schema(spark, tmp_path):
+    (tmp_path / "counts.csv").write_text("a,1\n,\\N\nb,1.5\nc\n")
+    parsed = parse_cell_lines(read_lines(spark, str(tmp_path)), {"name": "string", "count": "bigint"})
+    expected = [("ok", "a", 1), ("ok", None, None), ("bad_number", None, None), ("field_count", None, None)]
+    assert parsed.orderBy("line_no").select("status", "name", "count").collect() == expected
+
+
 def test_types_are_inferred_from_all_values(spark):
     lines = ['\ufeffCount,"A, b",Big,Text,Void,Void', '+1,"2",1,"😀""",,""', "-2,1e3,9223372036854775808, 1,,", "1,2"]
     rows = [(number, "zones.csv", number, line) for number, line in enumerate(lines, 1)]

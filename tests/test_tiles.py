@@ -100,7 +100,7 @@ def test_known_cell(spark, spec, zoom, tile, upward, downward):
 
 def test_a_cell_larger_than_a_tile_is_clipped_in_every_tile(spark):
     spec = GridSpec(2600000, 1900000, 6000, 3035)
-    rows = clip_to_tile(touched_tiles(level(spark, [(0, 0)], 14, spec), spec)).collect()
+    rows = clip_to_tile(touched_tiles(level(spark, [(0, 0)], 14, spec), spec, even_if_vacant=True)).collect()
     assert len(rows) < len({row.x for row in rows}) * len({row.y for row in rows}), "box corners must be left out"
     assert sum(row.is_home for row in rows) == 1 and any(set(row.ring) == set(map(tuple, BUFFERED)) for row in rows)
     for row in rows:
@@ -109,6 +109,14 @@ def test_a_cell_larger_than_a_tile_is_clipped_in_every_tile(spark):
         assert_clipped(row.ring[:-1], (world * 2**14 - (row.x, row.y)) * 4096)
 
 
+def test_very_wide_cells_skip_only_vacant_tiles(spark):
+    spec = GridSpec(2600000, 1900000, 5000, 3035)
+    cells = level(spark, list(product(range(3), repeat=2)), 18, spec)
+    all_pairs = touched_tiles(cells, spec, even_if_vacant=True).collect()
+    occupied = {(row.x, row.y) for row in all_pairs if row.is_home}
+    assert_same_rows(touched_tiles(cells, spec).collect(), [row for row in all_pairs if (row.x, row.y) in occupied])
+
+
 def test_a_cell_smaller_than_a_pixel_is_not_drawn(spark):
     assert clip_to_tile(touched_tiles(level(spark, [(0, 0)], 2), FINE_GRID)).isEmpty()
 

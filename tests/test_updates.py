@@ -15,7 +15,7 @@ from quadrille.streaming.feeds import arrival_batches, deliver, landing_stream,
 from quadrille.streaming.totals import FirstDeliveries, RunningTotals
 from quadrille.tileset import Tileset
 from quadrille.workspace import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, connect
 
 CELLS = "i long, j long, pop double"
 CHANGES = f"{CELLS}, is_deleted boolean"
@@ -34,10 +34,10 @@ def changed(cells, changes):
 @pytest.mark.parametrize("aggregate", ["max", "avg"])
 def test_a_refreshed_pyramid_equals_a_rebuilt_one(spark, tmp_path, aggregate):
     dice, schedule = random.Random(7), Schedule([(9, 1), (8, 3), (7, 1), (5, 5)])
-    cells = {cell: dice.random() for cell in product(range(120, 140), range(-9, 9)) if dice.random() < 0.5}
-    cells |= {(127, 0): 99.0, (900, 900): 1.0}
-    changes = [(127, 0, 0.5, False), (900, 900, None, True), (-70, 3, None, False), (5, 5, None, True)]
-    pyramid = StoredPyramid(spark, str(tmp_path), FINE_GRID, schedule, {"pop": aggregate}, shards=1000)
+    cells = {cell: dice.random() for cell in product(range(1015, 1035), range(-9, 9)) if dice.random() < 0.5}
+    cells |= {(1023, 0): 99.0, (900, 900): 1.0}
+    changes = [(1023, 0, 0.5, False), (900, 900, None, True), (-70, 3, None, False), (5, 5, None, True)]
+    pyramid = StoredPyramid(spark, str(tmp_path), FINE_GRID, schedule, {"pop": aggregate})
     pyramid.create(small_table(spark, as_rows(cells), CELLS))
     updated = small_table(spark, as_rows(changed(cells, changes)), CELLS)
     rebuilt = build_pyramid(updated, FINE_GRID, schedule, pyramid.measures)
@@ -48,9 +48,9 @@ def test_a_refreshed_pyramid_equals_a_rebuilt_one(spark, tmp_path, aggregate):
 
 def test_refreshed_tiles_equal_rebuilt_ones_and_distant_files_stay(spark, tmp_path):
     spec, tileset = GridSpec(338000, 7690000, 200, 32740), Tileset(Schedule.halving(11, 10), sums("pop"))
-    cells = dict.fromkeys([*product(range(-30, 30), range(-2, 2)), (3000, 900)], 1.0)
+    cells = dict.fromkeys([*product(range(-30, 30), range(-2, 2)), (12000, 900)], 1.0)
     changes = [*((i, 0, None, True) for i in range(-30, 0)), (-200, -200, 5.0, False), (-1, -1, 7.0, False)]
-    live, rebuilt = (LiveTileset(spark, str(tmp_path / name), spec, tileset, shards=1000) for name in "ab")
+    live, rebuilt = (LiveTileset(spark, str(tmp_path / name), spec, tileset) for name in "ab")
     live.create(small_table(spark, as_rows(cells), CELLS))
     before = set(live.tiles.read().inputFiles())
     live.apply(small_table(spark, changes, CHANGES))
@@ -70,7 +70,8 @@ def test_a_late_older_update_cannot_revive_a_cell(spark, tmp_path):
 @pytest.mark.parametrize("fails", ["before the totals", "after the totals"])
 def test_a_restarted_stream_counts_each_reading_once(spark, tmp_path, fails):
     def readings(*ids):
-        return small_table(spark, [(n, MONDAY + timedelta(n % 2)) for n in ids], "reading_id long, ts timestamp_ntz")
+        rows = [(n, MONDAY + timedelta(n % 2), MONDAY + timedelta(microseconds=n)) for n in ids]
+        return small_table(spark, rows, "reading_id long, ts timestamp_ntz, received_at timestamp_ntz")
 
     def summarize(rows):
         return rows.selectExpr("date(ts) AS day", "1 AS readings")
@@ -101,7 +102,7 @@ def test_a_restarted_stream_counts_each_reading_once(spark, tmp_path, fails):
 @pytest.mark.parametrize("values", [[], [5, 5], [1, 2], list(range(100))])
 def test_arrival_batches_are_whole_and_in_order(spark, values):
     batches = arrival_batches(small_table(spark, zip(values), "arrival long"), "arrival", 3)
-    assert [row.arrival for batch in batches for row in sorted(batch.collect())] == values
+    assert [row.arrival for _, batch in batches for row in sorted(batch.collect())] == values
     assert len(batches) == min(len(set(values)), 3)
 
 
@@ -113,6 +114,18 @@ def test_running_a_job_again_changes_nothing(spark, runs, job):
     assert_same_rows(job(spark, runs.data_dir, str(run.output)).collect(), run.rows)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "arrival"),
+    [(feeds.daily_readings_merge, "cell_readings", "received_at"), (feeds.stream_cell_files, "cell_lines", "line_id")],
+)
+def test_a_table_that_has_grown_is_taken_up_where_the_last_run_ended(spark, runs, tmp_path, job, table, arrival):
+    earlier = f"FROM {table} WHERE {arrival} < (SELECT quantile_disc({arrival}, 0.8) FROM {table})"
+    connect(runs.data_dir).execute(f"COPY ({earlier}) TO '{tmp_path}/{table}.parquet'")
+    runs.start(job)
+    job(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_same_rows(job(spark, runs.data_dir, str(tmp_path / "output")).collect(), runs(job).rows)
+
+
 def test_an_edition_that_is_merged_again_is_unchanged(spark, runs):
     run = runs(census_loading.census_edition_merge)
     edition = [(row.id, row.new_ind_c) for row in run.rows if row.outcome != "deleted"]
