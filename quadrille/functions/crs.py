@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from quadrille.functions.ellipsoid import GRS80, WGS84, Ellipsoid
+from quadrille.functions.datum import OnDatum
+from quadrille.functions.ellipsoid import AIRY_1830, GRS80, WGS84, Ellipsoid
 from quadrille.functions.projections import (
     AzimuthalEqualArea,
     ConformalConic,
+    CylindricalEqualArea,
     EqualAreaConic,
     Geographic,
     Projection,
     TransverseMercator,
     WebMercator,
+    WorldMollweide,
 )
 
 DEGREES = 4326
@@ -49,13 +52,23 @@ _REGISTRY: dict[int, Projection] = {
     2180: TransverseMercator(lon0=19, scale=0.9993, easting=500_000, northing=-5_300_000),
     2157: TransverseMercator(lon0=-8, lat0=53.5, scale=0.99982, easting=600_000, northing=750_000),
     2193: TransverseMercator(lon0=173, easting=1_600_000, northing=10_000_000),
+    # Great Britain, with a datum shift that is good to about two metres
+    27700: OnDatum(
+        TransverseMercator(lon0=-2, lat0=49, scale=0.9996012717, easting=4e5, northing=-1e5, ellipsoid=AIRY_1830),
+        AIRY_1830,
+        shift=(446.448, -125.157, 542.06),
+        rotation=(0.1502, 0.247, 0.8421),
+        scale=-20.4894,
+    ),
     # Contiguous United States, Australia, Canada
     5070: EqualAreaConic(lon0=-96, lat0=23, parallels=(29.5, 45.5)),
     3577: EqualAreaConic(lon0=132, parallels=(-18, -36)),
     3978: ConformalConic(lon0=-95, lat0=49, parallels=(49, 77)),
-    # EASE-Grid 2.0 north and south
+    # EASE-Grid 2.0 north, south and global, and World Mollweide under its ESRI code
     6931: AzimuthalEqualArea(lon0=0, lat0=90, ellipsoid=WGS84),
     6932: AzimuthalEqualArea(lon0=0, lat0=-90, ellipsoid=WGS84),
+    6933: CylindricalEqualArea(lon0=0, lat0=30, ellipsoid=WGS84),
+    54009: WorldMollweide(),
 }
 
 

@@ -10,6 +10,7 @@ import re
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
+from itertools import batched
 from string import Template
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 
 _NAME = re.compile(r"\$(\w+)")
 
+# A character of formula becomes about two bytes of JVM code. This leaves room for the steps around it.
+_TEXT_PER_METHOD = 2400
+_LONGEST_EXPRESSION = 30_000
+
 
 def double(value: float) -> str:
     """A number as a SQL literal that is read as a double rather than a decimal."""
@@ -32,6 +37,11 @@ class Formula:
     def __add__(self, other: Formula) -> Formula:
         return Formula(**self.steps, **other.steps)
 
+    def renamed(self, **names: str) -> Formula:
+        """The same formula with other names for some of its inputs and steps."""
+        marks = {old: f"${new}" for old, new in names.items()}
+        return Formula(**{names.get(s, s): Template(sql).safe_substitute(marks) for s, sql in self.steps.items()})
+
     def apply(self, df: DataFrame, *uses: Mapping[str, str]) -> DataFrame:
         """Add columns for each use, which maps inputs to SQL expressions and wanted steps to column names."""
         layers, scratch = defaultdict(list), []
@@ -47,6 +57,12 @@ class Formula:
             df = df.selectExpr(f"* EXCEPT ({', '.join(scratch)})" if last and scratch else "*", *layers[depth])
         return df
 
+    def apply_fenced(self, df: DataFrame, *uses: Mapping[str, str]) -> DataFrame:
+        """`apply` for several uses of a long formula, with a `fence` after as many as suit one generated method."""
+        for group in batched(uses, max(1, _TEXT_PER_METHOD // sum(map(len, self.steps.values())))):
+            df = fence(self.apply(df, *group))
+        return df
+
     def inline(self, result: str, **inputs: str) -> str:
         """One SQL expression for ``result`` that binds reused steps with lambdas. Spark interprets it."""
         *bound, (_, (_, sql)) = (self + Formula(result=result))._stages(["result"]).items()
@@ -56,10 +72,12 @@ class Formula:
         return Template(sql).substitute(scope)
 
     def written_out(self, result: str, **inputs: str) -> str:
-        """One SQL expression for ``result`` that repeats reused steps. It suits short formulas, and is compiled."""
+        """One SQL expression for ``result`` that repeats reused steps, so it is compiled; `inline` if too long."""
         scope = {name: f"({text})" for name, text in inputs.items()}
         for step, sql in self.steps.items():
             scope[step] = f"({Template(sql).substitute(scope)})"
+            if len(scope[step]) > _LONGEST_EXPRESSION:
+                return self.inline(result, **inputs)
         return Template(result).substitute(scope)
 
     def _stages(self, wanted: Collection[str]) -> dict[str, tuple[int, str]]:

@@ -1,7 +1,7 @@
 """Map projections as Spark SQL formulas, after Snyder, "Map Projections: A Working Manual" (1987).
 
 ``inverse`` leads from ``x`` and ``y`` to ``lon`` and ``lat`` in degrees, and ``forward`` leads back.
-There is no datum shift: the degrees of every system count as WGS 84.
+These degrees count as WGS 84, from which modern datums differ by a metre or two; `OnDatum` shifts older ones.
 """
 
 from __future__ import annotations
@@ -244,3 +244,50 @@ class EqualAreaConic(_Conic):
         cone, intercept, slope, rho0 = self._constants()
         distance = Formula(rho=f"sqrt({double(intercept)} - {double(slope)} * sin($theta))")
         return self._to_sphere(GEODETIC_TO_AUTHALIC) + distance + self._from_polar(cone, rho0)
+
+
+@dataclass(frozen=True, kw_only=True)
+class CylindricalEqualArea(_Ellipsoidal):
+    """Lambert's cylindrical equal-area projection, true to scale along ``lat0`` with northings from the equator."""
+
+    def _constants(self) -> tuple[float, float]:
+        x_unit = self.ellipsoid.parallel_radius(math.radians(self.lat0))
+        return x_unit, self.ellipsoid.authalic_radius**2 / x_unit
+
+    def inverse(self) -> Formula:
+        x_unit, y_unit = self._constants()
+        return Formula(
+            turn=f"($x - {double(self.easting)}) * {double(1 / x_unit)}",
+            theta=f"asin(($y - {double(self.northing)}) * {double(1 / y_unit)})",
+        ) + self._from_sphere(AUTHALIC_TO_GEODETIC)
+
+    def forward(self) -> Formula:
+        x_unit, y_unit = self._constants()
+        return self._to_sphere(GEODETIC_TO_AUTHALIC) + Formula(
+            x=f"{double(self.easting)} + {double(x_unit)} * $turn",
+            y=f"{double(self.northing)} + {double(y_unit)} * sin($theta)",
+        )
+
+
+class WorldMollweide(Projection):
+    """Mollweide's equal-area projection of a sphere, which global population grids use."""
+
+    _HEIGHT = double(math.sqrt(2) * WGS84.radius)
+
+    def inverse(self) -> Formula:
+        return Formula(
+            angle=f"asin($y / {self._HEIGHT})",
+            lon=f"90D * $x / ({self._HEIGHT} * cos($angle))",
+            lat="degrees(asin((2D * $angle + sin(2D * $angle)) / pi()))",
+        )
+
+    def forward(self) -> Formula:
+        """Newton's method solves t - sin t = π (1 - sin |lat|), starting from the first term of the series."""
+        newton = {f"t{k + 1}": f"$t{k} - ($t{k} - sin($t{k}) - $cap) / (1D - cos($t{k}) + 1E-30D)" for k in range(4)}
+        return Formula(
+            cap="pi() * (1D - abs(sin(radians($lat))))",
+            t0="cbrt(6D * $cap)",
+            **newton,
+            x=f"{self._HEIGHT} * $lon / 90D * sin(0.5D * $t4)",
+            y=f"{self._HEIGHT} * sign($lat) * cos(0.5D * $t4)",
+        )

@@ -26,6 +26,7 @@ def register_sql_functions(spark: SparkSession, srid: int) -> None:
     pixel = ", ".join(f"int(floor({EXTENT} * (_m.{a} - ${a}min) / $width)) AS p{a}" for a in "xy")
     pixel_line = f"transform({reprojected_ring_sql('ring', srid, WEB_MERCATOR)}, _m -> struct({pixel}))"
     address, one_ring = {"z": "z", "x": "x", "y": "y"}, ring_parser(ONE_RING_POLYGON) + Formula(ring="$rings[0]")
+    lon, lat = (projection(srid).inverse().written_out(name, x="centre.x", y="centre.y") for name in ("$lon", "$lat"))
 
     functions = {
         "polygon_ring(geom STRING)": one_ring.written_out("$ring", text="geom"),
@@ -38,9 +39,7 @@ def register_sql_functions(spark: SparkSession, srid: int) -> None:
         "point_tile(lon DOUBLE, lat DOUBLE, z INT)": TILE_OF_POINT.written_out(
             "if(lon + lat + z IS NULL, NULL, struct($x AS x, $y AS y))", lon="lon", lat="lat", z="z"
         ),
-        "_centre_tile(centre STRUCT<x: DOUBLE, y: DOUBLE>, z INT)": (
-            projection(srid).inverse().written_out("point_tile($lon, $lat, z)", x="centre.x", y="centre.y")
-        ),
+        "_centre_tile(centre STRUCT<x: DOUBLE, y: DOUBLE>, z INT)": f"point_tile({lon}, {lat}, z)",
         "home_tile(geom STRING, z INT)": "_centre_tile(polygon_centroid(geom), z)",
         "tile_x(geom STRING, z INT)": "home_tile(geom, z).x",
         "tile_y(geom STRING, z INT)": "home_tile(geom, z).y",

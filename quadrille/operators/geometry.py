@@ -60,9 +60,7 @@ def cell_corners(cells: DataFrame, spec: GridSpec, with_centre: bool = False) ->
         _cell_point(spec, *steps) | {"lon": f"{corner}_lon", "lat": f"{corner}_lat"}
         for corner, steps in CORNERS.items()
     ]
-    inverse = projection(spec.srid).inverse()
-    western = fence(inverse.apply(with_cell_size(cells, spec), *corners[:2]))
-    return fence(inverse.apply(western, *corners[2:], *centre))
+    return projection(spec.srid).inverse().apply_fenced(with_cell_size(cells, spec), *corners, *centre)
 
 
 def corner_rows(cells: DataFrame, spec: GridSpec) -> DataFrame:
@@ -156,7 +154,7 @@ def ring_areas(shapes: DataFrame, key: str, srid: int) -> DataFrame:
         "inline(arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))) AS (a, b)",
     )
     ends = [{"x": f"{p}.x", "y": f"{p}.y", "lon": f"{p}_lon", "half_tangent": f"{p}_tangent"} for p in "ab"]
-    converted = (projection(srid).inverse() + HALF_TANGENT).apply(edges, *ends)
+    converted = (projection(srid).inverse() + HALF_TANGENT).apply_fenced(edges, *ends)
     cross = "(a.x - origin.x) * (b.y - origin.y) - (b.x - origin.x) * (a.y - origin.y)"
     return converted.groupBy(key).agg(
         F.expr(f"abs(sum({cross})) / 2").alias("area_projected"),

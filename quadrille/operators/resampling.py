@@ -42,8 +42,7 @@ def transfer_by_area(cells: DataFrame, source: GridSpec, target: GridSpec, measu
         u=f"($x - {double(target.x0)}) / {double(target.size)}", v=f"($y - {double(target.y0)}) / {double(target.size)}"
     )
     uses = [{name: f"{corner}_{name}" for name in ("lon", "lat", "u", "v")} for corner in CORNERS]
-    outlines = fence(in_target_cells.apply(cell_corners(cells, source), *uses[:2]))
-    outlines = fence(in_target_cells.apply(outlines, *uses[2:])).select(*measures, *corner_columns("u", "v"))
+    outlines = in_target_cells.apply_fenced(cell_corners(cells, source), *uses).drop(*CELL)
 
     us, vs = (", ".join(corner_columns(axis)) for axis in "uv")
     rows = outlines.selectExpr("*", f"explode(sequence(ceil(least({vs})), ceil(greatest({vs})))) AS i")

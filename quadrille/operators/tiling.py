@@ -101,7 +101,7 @@ def tile_corners(boxes: DataFrame, srid: int) -> DataFrame:
     ]
     targets = [degrees[corner] | {"x": f"{corner}_x", "y": f"{corner}_y"} for corner in CORNERS]
     unprojected = projection(WEB_MERCATOR).inverse().apply(boxes, *sources)
-    return projection(srid).forward().apply(unprojected, *targets).drop(*corner_columns("lon", "lat"))
+    return projection(srid).forward().apply_fenced(unprojected, *targets).drop(*corner_columns("lon", "lat"))
 
 
 def tile_pixels(levels: DataFrame, spec: GridSpec) -> DataFrame:

@@ -68,7 +68,10 @@ def arrival_batches(
 
 
 def deliver(rows: DataFrame, landing: str, name: str) -> None:
-    """Put rows into a landing folder under a name, unless it is taken. Streams skip them until they are whole."""
+    """Put rows into a landing folder under a name, unless it is taken.
+
+    They are written to a hidden folder that is then renamed, so the file system must be able to rename folders.
+    """
     folder = Folder(qualify(rows.sparkSession, landing))
     if not folder.exists(name):
         hidden = f"_{name}-{uuid.uuid4().hex}"

@@ -64,7 +64,14 @@ def rough_dir(data_root, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def runs(spark, rough_dir, tmp_path_factory):
-    """Jobs run on the smallest data set with odd rows added, each once for all tests."""
-    with JobRuns(spark, rough_dir, tmp_path_factory.mktemp("outputs")) as job_runs:
+def runs(request, spark, rough_dir, tmp_path_factory):
+    """Jobs run on the smallest data set with odd rows added, each once for all tests.
+
+    Those that selected tests take as their ``job`` start at once, in a session whose settings no test changes.
+    """
+    with JobRuns(spark.newSession(), rough_dir, tmp_path_factory.mktemp("outputs")) as job_runs:
+        for item in request.session.items:
+            if {"runs", "job"} <= set(item.fixturenames):
+                job_runs.start(item.callspec.params["job"])
         yield job_runs
+        job_runs.shutdown(cancel_futures=True)

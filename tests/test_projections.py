@@ -6,7 +6,7 @@ import pytest
 from quadrille.functions.crs import projection, register_projection, registered_srids, utm
 from quadrille.functions.ellipsoid import Ellipsoid
 from quadrille.functions.formula import Formula
-from quadrille.functions.projections import ConformalConic, EqualAreaConic, TransverseMercator
+from quadrille.functions.projections import ConformalConic, EqualAreaConic
 from quadrille.grid import GridSpec
 from quadrille.operators.geometry import cell_areas, cell_corners, reproject_ring, ring_areas, ring_centroids
 from quadrille.sources.shapes import single_rings
@@ -14,14 +14,10 @@ from quadrille.workspace import small_table
 from tests.support import square
 
 CLARKE_1866 = Ellipsoid(6378206.4, 294.9786982)
-AIRY_1830 = Ellipsoid(6377563.396, 299.3249646)
-BRITISH_GRID = TransverseMercator(
-    lon0=-2, lat0=49, scale=0.9996012717, easting=400_000, northing=-100_000, ellipsoid=AIRY_1830
-)
 AMERICAN_LAMBERT = ConformalConic(lon0=-96, lat0=23, parallels=(33, 45), ellipsoid=CLARKE_1866)
 AMERICAN_ALBERS = EqualAreaConic(lon0=-96, lat0=23, parallels=(29.5, 45.5), ellipsoid=CLARKE_1866)
 
-# Worked examples of EPSG Guidance Note 7-2 and of Snyder's manual, origins, and an integrated meridian arc:
+# Worked examples (EPSG Guidance Note 7-2, Snyder, the British guide), origins, a grid edge and an integrated arc:
 # projection, (x, y), (lon, lat) and the metres to which the example is given.
 ANCHORS = [
     (projection(3035), (4321000, 3210000), (10, 52), 1e-5),
@@ -29,7 +25,10 @@ ANCHORS = [
     (projection(32740), (500000, 7677852.3617), (57, -21), 0.001),
     (projection(2154), (700000, 6600000), (3, 46.5), 1e-5),
     (projection(3857), (-11169055.58, 2800000.00), (-100 - 20 / 60, 24 + 22 / 60 + 54.433 / 3600), 0.01),
-    (BRITISH_GRID, (577274.99, 69740.50), (0.5, 50.5), 0.01),
+    (projection(27700).projection, (577274.99, 69740.50), (0.5, 50.5), 0.01),
+    (projection(27700), (422297.792, 412878.741), (-1 - 39 / 60 - 51.992 / 3600, 53 + 36 / 60 + 43.1653 / 3600), 0.02),
+    (projection(54009), (0.1788845 * 6378137, -0.9208758 * 6378137), (15, -50), 0.5),
+    (projection(6933), (17367530.45 / 2, 7314540.83), (90, 85.0445664), 0.05),
     (AMERICAN_LAMBERT, (1894410.9, 1564649.5), (-75, 35), 0.1),
     (AMERICAN_ALBERS, (1885472.7, 1535925), (-75, 35), 0.1),
 ]
@@ -61,6 +60,9 @@ def test_published_points(spark, system, planar, degrees, metres):
         (5070, -80, 30),
         (6931, 100, 70),
         (6932, -60, -70),
+        (6933, 120, -50),
+        (54009, 30, 2),
+        (54009, -100, 80),
     ],
 )
 def test_round_trip(spark, srid, lon, lat):
@@ -71,6 +73,12 @@ def test_round_trip(spark, srid, lon, lat):
     assert ax * by - ay * bx > 0, "east must turn anticlockwise into north"
 
 
+def test_a_datum_shift_is_undone_to_within_the_height_that_it_drops(spark):
+    planar = convert(spark, projection(27700).forward(), [(-5, 50), (1, 59)], ("lon", "lat"), "xy")
+    degrees = convert(spark, projection(27700).inverse(), planar, "xy", ("lon", "lat"))
+    assert np.allclose(degrees, [(-5, 50), (1, 59)], 0, 5e-8)
+
+
 def test_unknown_systems_are_refused_until_registered():
     with pytest.raises(ValueError, match="SRID 990001"):
         projection(990001)

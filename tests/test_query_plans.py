@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quadrille.grid import GridSpec
 from quadrille.jobs import census_maps, geometry, grids, legends, pyramids, readings, tiling
 from quadrille.jobs.inputs import FINE_GRID, FINE_ZOOMS, ISLAND_GRID, fine_levels
 from quadrille.operators.census import Apportionment, apportion, apportion_summed
@@ -54,7 +55,7 @@ def test_a_viewport_reaches_the_scan(spark, rough_dir, explain):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(j,.*LessThanOrEqual\(i,", plan)
 
 
-@pytest.mark.parametrize("spec", [FINE_GRID, ISLAND_GRID])
+@pytest.mark.parametrize("spec", [FINE_GRID, ISLAND_GRID, GridSpec(0, 0, 100, 27700), GridSpec(0, 0, 100, 2154)])
 def test_generated_methods_stay_small_enough_to_be_compiled(spark, rough_dir, explain, configure, spec):
     configure({"spark.sql.adaptive.enabled": "false"})
     names = [f"measure_{k}" for k in range(8)]

@@ -122,6 +122,12 @@ def test_types_are_inferred_from_all_values(spark):
     assert first == {"count": 1, "a, b": 2.0, "big": 1.0, "text": '😀"', "void_5": None, "void_6": None}
 
 
+def test_sql_functions_for_a_long_projection(spark):
+    register_sql_functions(spark, 27700)
+    greenwich = square(0, 0, 100, 538_800, 177_400)
+    assert spark.sql(f"SELECT home_tile('{greenwich}', 10)").first() == ((511, 340),)
+
+
 def test_sql_functions(spark):
     register_sql_functions(spark, 3035)
     cells = small_table(spark, [(square(0, 0),), ("POINT(1 2)",)], "geom string")
