@@ -7,36 +7,51 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from quadrille.plans.configured import run_config
-from quadrille.sources.grid_table import Files
+from quadrille.operators.geometry import set_srid
+from quadrille.plans.configured import ExportSize, run_config
 
 
-def _table(argument: str) -> tuple[str, Files]:
+def _name_and_path(argument: str) -> tuple[str, str]:
     name, _, path = argument.partition("=")
     if not path:
         raise argparse.ArgumentTypeError("expected NAME=PATH")
-    return name, Files(path)
+    return name, path
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quadrille", description="Build a tile set from a grid table.")
     parser.add_argument("config", type=Path, help="the JSON configuration")
     parser.add_argument("output", help="the folder that receives tiles, metadata and quarantine")
     parser.add_argument(
-        "--table", type=_table, action="append", default=[], metavar="NAME=PATH", help="read a table from Parquet"
+        "--table", type=_name_and_path, action="append", default=[], metavar="NAME=PATH", help="a table in Parquet"
     )
+    parser.add_argument("--srid", type=int, help="the coordinate system of those tables, in place of an srid column")
+    parser.add_argument("--tolerance", type=float, default=0, help="the share by which cells may be out of square")
     parser.add_argument("--replace", action="store_true", help="supersede an existing tile table")
-    arguments = parser.parse_args(argv)
+    return parser
+
+
+def _export(arguments: argparse.Namespace) -> ExportSize:
+    text = arguments.config.read_text(encoding="utf-8")
+    spark = SparkSession.builder.appName("quadrille").config("spark.ui.enabled", "false").getOrCreate()
+    tables = {name: spark.read.parquet(path) for name, path in arguments.table}
+    if arguments.srid is not None:
+        tables = {name: set_srid(table, arguments.srid) for name, table in tables.items()}
+    return run_config(spark, text, arguments.output, tables, arguments.replace, tolerance=arguments.tolerance)
 
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one export. A bad configuration, a missing table or an occupied output ends the process with status 1."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("quadrille").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("quadrille").config("spark.ui.enabled", "false").getOrCreate()
     try:
-        text = arguments.config.read_text(encoding="utf-8")
-        size = run_config(spark, text, arguments.output, dict(arguments.table), arguments.replace)
-    except (OSError, ValueError) as error:
+        size = _export(arguments)
+    except (OSError, ValueError, AnalysisException) as error:
         parser.exit(1, f"quadrille: {error}\n")
     print(f"{size.levels} levels, {size.cells} cells, {size.tiles} tiles")
 

@@ -82,6 +82,7 @@ def registered_srids() -> list[int]:
 
 
 def projection(srid: int) -> Projection:
+    """The definition of a registered system."""
     if srid not in _REGISTRY:
         raise ValueError(f"SRID {srid} is not registered; describe it with register_projection()")
     return _REGISTRY[srid]

@@ -80,13 +80,16 @@ class Ellipsoid:
         return self.radius / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
 
     def parallel_radius(self, latitude: float) -> float:
+        """The distance of a latitude from the axis."""
         return self.radius * math.cos(latitude) / math.sqrt(1 - (self.eccentricity * math.sin(latitude)) ** 2)
 
     def coefficients(self, series: Series) -> list[float]:
+        """A series' coefficients for this ellipsoid."""
         n = self.third_flattening
         return [sum(c * n**power for power, c in enumerate(row, k)) for k, row in enumerate(series, 1)]
 
     def convert(self, series: Series, latitude: float) -> float:
+        """One latitude put through a series, for the constants of a projection."""
         terms = enumerate(self.coefficients(series), 1)
         return latitude + sum(c * math.sin(2 * k * latitude) for k, c in terms)
 

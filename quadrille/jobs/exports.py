@@ -62,11 +62,13 @@ def any_projection_tileset(
 ) -> DataFrame:
     """A vector tile table from a grid in whichever registered system its ``srid`` names.
 
-    Cell size and origin come from the rows, and the zooms from the cell size on the ground.
+    Cell size and origin come from the rows, and the zooms from the cell size on the ground. Squares may be
+    slightly inexact, as those of grids in degrees are.
     """
     output = output_folder(spark, output, "any-projection")
     require_vacant(spark, _MAIN_TILESET, output, replace)
-    cells, spec = checked_grid(read_for_parsing(spark, data_dir, "grid_cells"), ["pop", "rev"], output, FINE_GRID)
+    rows = read_for_parsing(spark, data_dir, "grid_cells")
+    cells, spec = checked_grid(rows, ["pop", "rev"], output, assumed=FINE_GRID, tolerance=1e-6)
     tileset = Tileset(natural_schedule(spec), sums("pop", "rev"))
     publish(Pyramid.build(cells, spec, tileset), output, replace)
     return stored_tile_summary(spark, tileset, output).select(F.lit(spec.srid).alias("srid"), "*")

@@ -46,6 +46,7 @@ def fine_levels(spark: SparkSession, data_dir: str, *measures: str, schedule: Sc
 
 
 def fine_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occupied position of the fine grid once."""
     return read_table(spark, data_dir, "grid_cells").select(*CELL).distinct()
 
 

@@ -67,6 +67,7 @@ def pyramid(query: str, schedule: Sequence[tuple[int, int]], columns: str = "",
 
 
 def breaks(levels: str, measures: Sequence[str], buckets: int, kind: str = "DOUBLE") -> str:
+    """The size and greatest value of each ``ntile`` bucket, per zoom and measure."""
     values = " UNION ALL ".join(f"SELECT z, '{m}' AS variable, {m}::{kind} AS value FROM levels" for m in measures)
     return f"""
         WITH levels AS MATERIALIZED ({levels})
@@ -126,6 +127,7 @@ def _europe_to_degrees(query: str, x: str, y: str) -> str:
 
 
 def mercator_to_europe(query: str, x: str, y: str, prefix: str) -> str:
+    """Add ``<prefix>_x`` and ``<prefix>_y`` in EPSG:3035 for a web Mercator point."""
     sin0, cos0, radius, stretch = _europe_constants()
     return derive(
         query,
@@ -188,6 +190,7 @@ def corners(levels: str, grid: Grid = FINE) -> str:
 
 
 def boxes(tiles: str) -> str:
+    """Add each tile's web Mercator box."""
     return derive(
         tiles,
         _r="2 * 20037508.34e0 / pow(2, z)",
@@ -298,6 +301,7 @@ def located(cells: str) -> str:
 
 
 def box_text(west: str, south: str, east: str, north: str) -> str:
+    """A rectangle as WKT, running NW, SW, SE, NE, NW."""
     w, s, e, n = (rf"regexp_replace(({value})::VARCHAR, '\.0$', '')" for value in (west, south, east, north))
     return f"format('POLYGON(({{0}} {{3}},{{0}} {{1}},{{2}} {{1}},{{2}} {{3}},{{0}} {{3}}))', {w}, {s}, {e}, {n})"
 

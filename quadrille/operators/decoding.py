@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quadrille.formats import geojson, mvt
 from quadrille.functions.text import quoted_name
-from quadrille.operators.payloads import decompress_tiles, flat_map_rows, unpack
+from quadrille.operators.payloads import flat_map_rows, unpack
 
 # What damaged bytes or a document of the wrong shape can raise while being read.
 _DAMAGE = (ValueError, LookupError, TypeError, AttributeError, OverflowError, RecursionError, struct.error)
@@ -62,17 +62,15 @@ def tile_features(
     return flat_map_rows(tiles, decode, [payload, tile_format], columns, keys)
 
 
-def feature_properties(
-    tiles: DataFrame, keys: Sequence[str], payload: str, tile_format: str, properties: Mapping[str, str]
-) -> DataFrame:
-    """The keys and typed properties of every feature of tiles that this library wrote. Damage is an error."""
-    if tile_format == "json":
-        contents = decompress_tiles(tiles.select(*keys, payload), payload)
-        text = F.coalesce(F.col("content").cast("string"), F.raise_error(F.lit("a tile is missing or broken")))
-        schema = f"features array<struct<properties struct<{_ddl(properties)}>>>"
-        collection = F.from_json(text, schema, {"mode": "FAILFAST"})
-        return contents.select(*keys, F.inline(collection["features"]["properties"]))
+def geojson_properties(tiles: DataFrame, keys: Sequence[str], payload: str, properties: Mapping[str, str]) -> DataFrame:
+    """The keys and typed properties of every feature of uncompressed GeoJSON tiles. Damage is an error."""
+    text = F.coalesce(F.col(payload).cast("string"), F.raise_error(F.lit("a tile is missing or broken")))
+    schema = f"features array<struct<properties struct<{_ddl(properties)}>>>"
+    return tiles.select(*keys, F.inline(F.from_json(text, schema, {"mode": "FAILFAST"})["features"]["properties"]))
+
 
+def mvt_properties(tiles: DataFrame, keys: Sequence[str], payload: str, properties: Mapping[str, str]) -> DataFrame:
+    """The keys and typed properties of every feature of plain or gzipped vector tiles. Damage is an error."""
     vectors = {name: kind for name, kind in properties.items() if kind not in _READERS}
     stored = {**properties, **dict.fromkeys(vectors, "string")}
     names, readers, features = list(stored), [_READERS[kind] for kind in stored.values()], mvt.decode_features

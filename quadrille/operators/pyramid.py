@@ -13,7 +13,8 @@ from quadrille.grid import CELL, GridSpec, Schedule
 from quadrille.operators.quantiles import exact_medians
 from quadrille.workspace import materialize
 
-# An aggregate is the name of any one-argument SQL aggregate, or a function from column to aggregate.
+# An aggregate is the name of any one-argument SQL aggregate, or a function from column to aggregate. A pandas UDF
+# works too, but unlike the others it cannot be combined on the map side and gets all rows of a cell at once.
 Aggregate = str | Callable[[Column], Column]
 Measures = Mapping[str, Aggregate]
 
@@ -180,21 +181,26 @@ def _levels_by_block(cells: DataFrame, schedule: Schedule, measures: Measures, b
     bounded size, inside which all further levels are grouped without moving a row.
     """
     pending = sorted({level.total_factor for level in schedule})
-    block = ["_block", *by]
     tiers, reached = [], 1
     while pending:
         finest = pending[0]
-        tier = [total for total in pending if total <= finest * BLOCK_SIDE]
+        steps = [total // finest for total in pending if total <= finest * BLOCK_SIDE]
         cells = coarsen(cells, finest // reached, measures, by)
-        merged = cells.withColumn("_step", F.lit(1))
-        if len(tier) > 1:
-            cells = cells.withColumn("_block", F.hash(*parent(tier[-1] // finest).values())).repartition(*block)
-            ancestors = cells.withColumn("_step", each_of(total // finest for total in tier))
-            merged = merge_rows(ancestors.withColumns(parent("_step")), [*block, "_step", *CELL], measures)
-        zooms = ", ".join(
-            f"{total // finest}, array({', '.join(str(z) for z, _, k in schedule if k == total)})"
-            for total in tier
-        )
-        tiers.append(merged.select(F.expr(f"explode(map({zooms})[_step]) AS z"), *CELL, *by, *measures))
-        pending, reached = pending[len(tier) :], finest
+        if len(steps) == 1:
+            merged = cells.withColumn("_step", F.lit(1))
+        else:
+            cells = cells.withColumn("_block", F.hash(*parent(steps[-1]).values())).repartition("_block", *by)
+            ancestors = cells.withColumn("_step", each_of(steps)).withColumns(parent("_step"))
+            merged = merge_rows(ancestors, ["_block", *by, "_step", *CELL], measures)
+        tiers.append(merged.select(_zooms_showing(schedule, finest, steps), *CELL, *by, *measures))
+        pending, reached = pending[len(steps) :], finest
     return union_all(tiers)
+
+
+def _zooms_showing(schedule: Schedule, finest: int, steps: Sequence[int]) -> Column:
+    """``z``, once for each zoom that shows cells ``_step`` times as wide as those of total factor ``finest``."""
+    entries = []
+    for step in steps:
+        zooms = [str(level.zoom) for level in schedule if level.total_factor == finest * step]
+        entries.append(f"{step}, array({', '.join(zooms)})")
+    return F.expr(f"explode(map({', '.join(entries)})[_step]) AS z")

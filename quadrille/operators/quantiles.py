@@ -58,15 +58,15 @@ def quantile_classes(levels: DataFrame, measure: str, buckets: int) -> DataFrame
 
 def equal_count_buckets(rows: DataFrame, order: Sequence[str], buckets: int, per_zoom: bool = False) -> DataFrame:
     """Add ``quantile``, a row's bucket in ascending order of columns that together identify it."""
-    group = ["_group"]
-    keys = [*group, *map(F.asc_nulls_last, order)]
-    grouped = rows.withColumn("_group", F.col("z") if per_zoom else F.lit(0))
-    ordered = grouped.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    keys = ["_group", *map(F.asc_nulls_last, order)]
     banded = materialize(
-        ordered.withColumns({"_band": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+        rows.withColumn("_group", F.col("z") if per_zoom else F.lit(0))
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumns({"_band": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    sizes = banded.groupBy(*group, "_band").agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
-    placed = banded.join(F.broadcast(_with_offsets(sizes, group)), [*group, "_band"])
+    sizes = banded.groupBy("_group", "_band").agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
+    placed = banded.join(F.broadcast(_with_offsets(sizes, ["_group"])), ["_group", "_band"])
     return placed.select(*rows.columns, F.expr(_bucket("_before + _serial - _first + 1", buckets)).alias("quantile"))
 
 

@@ -23,6 +23,12 @@ _TILE_UNITS = projection(WEB_MERCATOR).forward() + Formula(
     v=f"(0.5D - $y * {double(0.5 / HALF_WORLD)}) * double(shiftleft(1L, z))",
 )
 
+# Conditions on a cell's corners, in degrees and in tile widths, and on a candidate tile.
+_WRAPS_AROUND = "greatest(nw_lon, sw_lon, se_lon, ne_lon) - least(nw_lon, sw_lon, se_lon, ne_lon) > 180D"
+_IS_WIDE = "least(abs(nw_u - ne_u) + abs(nw_v - ne_v), abs(nw_u - sw_u) + abs(nw_v - sw_v)) > 32D"
+_IS_HOME = "(x = _home_x AND y = _home_y)"
+_REFUSAL = "raise_error(concat('cell ', z, '_', i, '_', j, ' crosses the antimeridian or leaves its projection'))"
+
 
 def tiles_of_points(points: DataFrame, zoom: str = "z") -> DataFrame:
     """Add ``x`` and ``y``, the tile that holds ``lon`` and ``lat``."""
@@ -54,16 +60,15 @@ def touched_tiles(levels: DataFrame, spec: GridSpec, even_if_vacant: bool = Fals
     """
     home = {"lon": "lon", "lat": "lat", "z": "z", "x": "_home_x", "y": "_home_y"}
     outlines = corners_in_tile_units(TILE_OF_POINT.apply(cell_corners(levels, spec, with_centre=True), home))
-    lons = ", ".join(corner_columns("lon"))
-    refusal = "raise_error(concat('cell ', z, '_', i, '_', j, ' crosses the antimeridian or leaves its projection'))"
-    is_home = "(x = _home_x AND y = _home_y)"
-    wide = f"least({', '.join(f'abs({a}_u - {b}_u) + abs({a}_v - {b}_v)' for a, b in CLOCKWISE_EDGES[:2])}) > 32D"
-    xs, ys = (_span(u) if even_if_vacant else f"if({wide}, array(_home_{x}), {_span(u)})" for u, x in ("ux", "vy"))
+    xs, ys = _span("u"), _span("v")
+    if not even_if_vacant:
+        xs, ys = f"if({_IS_WIDE}, array(_home_x), {xs})", f"if({_IS_WIDE}, array(_home_y), {ys})"
+    meets_tile = " AND ".join(_reaches_inside(start, end) for start, end in CLOCKWISE_EDGES)
     return (
-        outlines.selectExpr("*", f"explode(if(greatest({lons}) - least({lons}) > 180D, {refusal}, {xs})) AS x")
+        outlines.selectExpr("*", f"explode(if({_WRAPS_AROUND}, {_REFUSAL}, {xs})) AS x")
         .selectExpr("*", f"explode({ys}) AS y")
-        .where(f"{is_home} OR {' AND '.join(_reaches_inside(start, end) for start, end in CLOCKWISE_EDGES)}")
-        .select(*levels.columns, "x", "y", F.expr(f"{is_home} AS is_home"), *corner_columns("lon", "lat"))
+        .where(f"{_IS_HOME} OR {meets_tile}")
+        .select(*levels.columns, "x", "y", F.expr(f"{_IS_HOME} AS is_home"), *corner_columns("lon", "lat"))
     )
 
 

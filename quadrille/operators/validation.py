@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.formula import Formula, fence
+from quadrille.functions.formula import Formula, double, fence
 from quadrille.functions.wkt import BOX_CORNERS, BOX_HEAD, POLYGON, ring_parser
 from quadrille.grid import GridSpec
 from quadrille.workspace import materialize
@@ -22,15 +23,17 @@ _FROM_RINGS = ring_parser(POLYGON) + Formula(
     facts="""struct(
         array_size($xs) AS points, $xs[0] AS x1, $ys[0] AS y1, $xs[2] AS x2,
         $xs[0] = array_min($xs) AND $ys[0] = array_max($ys) AS starts_north_west,
-        array_max($xs) - array_min($xs) = array_max($ys) - array_min($ys) AS is_square)""",
+        array_max($xs) - array_min($xs) AS width, array_max($ys) - array_min($ys) AS height)""",
 )
 _RULES = Formula(
     other=f"if($box IS NULL, {_FROM_RINGS.inline('$facts', text='geom')}, NULL)",
+    width="coalesce($other.width, $x2 - $x1)",
+    height="coalesce($other.height, $y1 - $y2)",
     verdict="""CASE
         WHEN $x1 IS NULL AND $other.points IS NULL THEN 'not_polygon'
         WHEN $other.points != 5 THEN 'not_five_points'
         WHEN NOT coalesce($other.starts_north_west, $x1 <= $x2 AND $y1 >= $y2) THEN 'not_north_west_first'
-        WHEN NOT coalesce($other.is_square, $x2 - $x1 = $y1 - $y2) THEN 'not_square'
+        WHEN abs($width - $height) > $tolerance * $width THEN 'not_square'
         ELSE 'ok' END""",
     cell_size="coalesce($x2 - $x1, $other.x2 - $other.x1)",
     x0="coalesce($x1, $other.x1) - j * $cell_size",
@@ -38,14 +41,16 @@ _RULES = Formula(
 )
 
 
-def validate_grid(rows: DataFrame) -> DataFrame:
+def validate_grid(rows: DataFrame, tolerance: float = 0) -> DataFrame:
     """Add ``verdict``, the first rule that a row's WKT ``geom`` breaks or else 'ok'.
 
     Also adds the ``cell_size``, ``x0`` and ``y0`` of the grid that the row claims to be part of, which mean
-    something only where the verdict is 'ok'.
+    something only where the verdict is 'ok'. ``tolerance`` is the share by which height may differ from width. A
+    grid whose coordinates are rounded, as fractions of a degree are, needs a little.
     """
     results = {name: name for name in ("verdict", "cell_size", "x0", "y0")}
-    return fence((BOX_HEAD + BOX_CORNERS + _RULES).apply(rows, {"text": "geom"} | results))
+    inputs = {"text": "geom", "tolerance": double(tolerance)}
+    return fence((BOX_HEAD + BOX_CORNERS + _RULES).apply(rows, inputs | results))
 
 
 def _spec_votes(validated: DataFrame) -> DataFrame:
@@ -53,6 +58,15 @@ def _spec_votes(validated: DataFrame) -> DataFrame:
     return valid.groupBy(*SPEC).agg(F.count("*").alias("row_count"))
 
 
+def _pooled(votes: DataFrame, tolerance: float) -> DataFrame:
+    """Let claims that differ only by rounding vote together, for the commonest among them."""
+    step = double(math.sqrt(tolerance))
+    alike = [F.expr(f"rint({value} / {step})") for value in ("ln(cell_size)", "x0 / cell_size", "y0 / cell_size")]
+    pools = votes.where("cell_size > 0").groupBy(*alike, "srid")
+    best = F.max(F.struct("row_count", *SPEC))
+    return pools.agg(F.sum("row_count").alias("row_count"), *(best[name].alias(name) for name in SPEC[:-1]))
+
+
 def _winner(votes: DataFrame) -> tuple | None:
     return votes.orderBy(F.desc("row_count"), *SPEC).select(*SPEC).first()
 
@@ -66,13 +80,14 @@ def grid_spec_candidates(validated: DataFrame) -> DataFrame:
     return votes.withColumn("chosen", chosen)
 
 
-def infer_grid_spec(validated: DataFrame, assumed: GridSpec | None = None) -> GridSpec:
+def infer_grid_spec(validated: DataFrame, assumed: GridSpec | None = None, tolerance: float = 0) -> GridSpec:
     """The grid that most valid rows claim.
 
     ``assumed`` supplies what the rows leave open: the SRID if theirs is null or 0, and everything if no row
     is valid. Without it, both cases are errors.
     """
-    winner = _winner(_spec_votes(validated))
+    votes = _spec_votes(validated)
+    winner = _winner(_pooled(votes, tolerance) if tolerance else votes)
     if winner is None:
         if assumed is None:
             raise ValueError("the grid has no row with a valid square to infer its cell size and origin from")

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from quadrille.files import Folder, qualify
 from quadrille.grid import ADDRESS, CELL, TILE, GridSpec
-from quadrille.operators.decoding import feature_properties
+from quadrille.operators.decoding import geojson_properties, mvt_properties
 from quadrille.operators.geojson import encode_points, encode_polygons
 from quadrille.operators.geometry import grid_extent
 from quadrille.operators.mvt import encode_vector_tiles
-from quadrille.operators.payloads import compress_tiles
+from quadrille.operators.payloads import compress_tiles, decompress_tiles
 from quadrille.operators.pyramid import Measures, build_pyramid, union_all
 from quadrille.operators.quantiles import quantile_breaks
 from quadrille.operators.statistics import cells_across_tile, tile_totals
@@ -75,15 +75,18 @@ class Pyramid:
         return place_cells(features, self.spec, self.tileset)
 
     def tiles(self) -> DataFrame:
+        """All tiles, encoded as they are to be stored."""
         return encode_placed(self.placed(), self.spec, self.tileset)
 
     def legends(self) -> Legends:
+        """The quantile breaks of every zoom and measure. Those of a temporal measure span all times."""
         tileset = self.tileset
         measured = [(self.levels, tileset.measures), (self.temporal_levels, tileset.temporal_measures)]
         breaks = [quantile_breaks(levels, list(names), tileset.quantiles) for levels, names in measured if names]
         return collect_legends(union_all(breaks)) if breaks else {}
 
     def metadata(self) -> DataFrame:
+        """The rows of the metadata table."""
         spark = self.levels.sparkSession
         extent, legends = run_together(spark, lambda: grid_extent(self.rows, self.spec).first(), self.legends)
         return metadata_table(spark, self.tileset, extent, legends)
@@ -121,18 +124,18 @@ def check_tile_loads(levels: DataFrame, spec: GridSpec, tileset: Tileset) -> Non
 
 
 def checked_grid(
-    rows: DataFrame, measures: Sequence[str], output: str, assumed: GridSpec | None = None
+    rows: DataFrame, measures: Sequence[str], output: str, assumed: GridSpec | None = None, tolerance: float = 0
 ) -> tuple[DataFrame, GridSpec]:
     """The valid rows of a grid table and the grid that they lie on. The others go to the quarantine.
 
     Geometry is parsed once, and only the text of refused rows is kept beyond that.
     """
     refused = F.col("verdict") != "ok"
-    validated = validate_grid(rows.select(*CELL, "geom", "srid", *measures))
+    validated = validate_grid(rows.select(*CELL, "geom", "srid", *measures), tolerance)
     validated = materialize(validated.withColumn("geom", F.when(refused, F.col("geom"))))
     rejects = validated.where(refused).select(*CELL, "geom", "srid", *measures, F.col("verdict").alias("reason"))
     spec, _ = run_together(
-        rows.sparkSession, lambda: infer_grid_spec(validated, assumed), lambda: quarantine(rejects, output)
+        rows.sparkSession, lambda: infer_grid_spec(validated, assumed, tolerance), lambda: quarantine(rejects, output)
     )
     return validated.where(~refused).select(*CELL, *measures), spec
 
@@ -155,7 +158,7 @@ def export_grid(
 ) -> None:
     """The whole job for a table with ``i``, ``j``, ``geom``, ``srid`` and the measures."""
     require_vacant(rows.sparkSession, tileset, output, replace)
-    cells, spec = checked_grid(rows, list(tileset.measures), output, assumed)
+    cells, spec = checked_grid(rows, list(tileset.measures), output, assumed, tileset.tolerance)
     publish(Pyramid.build(cells, spec, tileset), output, replace)
 
 
@@ -177,8 +180,11 @@ def publish(pyramid: Pyramid, output: str, replace: bool = False) -> None:
 
 def read_features(spark: SparkSession, tileset: Tileset, output: str, types: Mapping[str, str]) -> DataFrame:
     """Decode a stored tile set into one row per feature: its tile's address and the properties of ``types``."""
-    target = f"{output}/{tileset.directory}"
+    target, as_text = f"{output}/{tileset.directory}", tileset.tile_format == "json"
+    decode = geojson_properties if as_text else mvt_properties
     if tileset.storage == "tree":
-        return feature_properties(read_tile_tree(spark, target), [*TILE, "path"], "tile", tileset.tile_format, types)
+        return decode(read_tile_tree(spark, target), [*TILE, "path"], "tile", types)
     rows = spread_if_few_splits(StoredTable(spark, target).read(), splits_per_core=2)
-    return feature_properties(rows, ADDRESS, "tile_data", tileset.tile_format, types)
+    if as_text:
+        return decode(decompress_tiles(rows), ADDRESS, "content", types)
+    return decode(rows, ADDRESS, "tile_data", types)

@@ -63,6 +63,7 @@ class StoredGrid:
         return materialize(latest_changes(stored.unionByName(updates), self.measures))
 
     def store(self, settled: DataFrame, batch: Batch | None = None) -> None:
+        """Write the result of `settle`."""
         self.table.replace_rows(settled.select(*CELL), settled, batch)
 
     def merge(self, updates: DataFrame, batch: Batch | None = None) -> None:

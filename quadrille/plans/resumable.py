@@ -43,7 +43,7 @@ def export_in_slices(
     snapshot = StoredTable(spark, f"{output}/progress/cells", {"slice": "slice"})
     if not folder.exists(_PLAN):
         require_vacant(spark, tileset, output)
-        cells, spec = checked_grid(rows, list(tileset.measures), output, assumed)
+        cells, spec = checked_grid(rows, list(tileset.measures), output, assumed, tileset.tolerance)
         pyramid = Pyramid.build(cells, spec, tileset)
         sliced = pyramid.placed().withColumn("slice", F.pmod(F.xxhash64("z", "x"), F.lit(slices)))
         _, legends = run_together(

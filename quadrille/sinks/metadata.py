@@ -23,6 +23,7 @@ Legends = dict[int, dict[str, list[float | None]]]
 
 
 def collect_legends(breaks: DataFrame) -> Legends:
+    """Fetch the result of `quantile_breaks`."""
     legends: Legends = defaultdict(lambda: defaultdict(list))
     listed = breaks.select("z", "variable", "quantile", F.col("value").cast("double")).collect()
     for zoom, variable, _, value in sorted(listed):

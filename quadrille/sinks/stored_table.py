@@ -57,6 +57,7 @@ class StoredTable:
         return batch and Batch(*batch)
 
     def read(self) -> DataFrame:
+        """The table as it is now. Later commits do not change the returned DataFrame."""
         state = self._state()
         return self._scan(state, state["partitions"])
 
@@ -66,6 +67,7 @@ class StoredTable:
         return self._scan(state, self._touched(state, rows))
 
     def read_last_write(self) -> DataFrame:
+        """The rows that the latest commit wrote."""
         state = self._state()
         last = state["commit_id"]
         return self._scan(state, {name: [last] for name, ids in state["partitions"].items() if last in ids})
@@ -84,6 +86,7 @@ class StoredTable:
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, unless their batch is already in."""
         if not self.has(batch):
             self._write(self._state(), rows, batch=batch)
 

@@ -70,6 +70,7 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """The lines whose ``status`` is 'ok'."""
     return parsed.where(F.col("status") == "ok")
 
 
@@ -82,6 +83,7 @@ class HeadedFiles:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> HeadedFiles:
+        """Take the names from the first header, and accept the lines that have as many fields."""
         headers = lines.where(F.col("line_no") == 1).orderBy("file_name").limit(1)
         fields = split_csv(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}")))
         header = headers.select(F.transform(fields, unquote)).first()

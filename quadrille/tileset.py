@@ -19,11 +19,13 @@ _GENERATED = re.compile(
 class Tileset:
     """What to build from a grid and how to store it.
 
-    ``tile_format`` is 'pbf' for binary vector tiles or 'json' for GeoJSON. ``storage`` is 'table' for a tile
-    table with a metadata table, or 'tree' for files with a ``metadata.json``; the tiles go into ``directory``
-    under the output folder. ``temporal_measures`` vary over time and are published as vectors.
-    ``max_tile_features`` stops an export whose schedule would put more into one tile than a task or a viewer
-    can hold; nothing is ever thinned out. A ``gzip_level`` of 9 takes twice as long and saves under 1%.
+    - ``tile_format``: 'pbf' for binary vector tiles or 'json' for GeoJSON.
+    - ``storage``: 'table' for a tile table with a metadata table, or 'tree' for files with a ``metadata.json``.
+    - ``directory``: where the tiles go within the output folder.
+    - ``temporal_measures``: measures that vary over time and are published as vectors.
+    - ``max_tile_features``: an export whose schedule would put more cells into one tile stops; none is thinned out.
+    - ``gzip_level``: for tile tables. Level 9 takes twice as long and saves under 1%.
+    - ``tolerance``: the share by which a cell's height may differ from its width, for rounded coordinates.
     """
 
     schedule: Schedule
@@ -39,6 +41,7 @@ class Tileset:
     temporal_measures: Measures = field(default_factory=dict)
     max_tile_features: int = 1_000_000
     gzip_level: int = 6
+    tolerance: float = 0
 
     def __post_init__(self) -> None:
         if self.tile_format not in ("pbf", "json"):

@@ -1,3 +1,4 @@
+from dataclasses import astuple
 from unittest.mock import MagicMock
 
 import pytest
@@ -90,6 +91,15 @@ def test_a_generated_grid_gives_back_its_spec(spark):
             infer_grid_spec(validate_grid(rows))
 
 
+def test_a_grid_in_arc_seconds_needs_a_tolerance(spark):
+    net = set_srid(fishnet(spark, 40, 40, 1 / 120, 1 / 120, x0=127.9, y0=3.9), 4326)
+    misplaced_copies = small_table(spark, [(0, 0, square(5, 5, 1, 0, 0), 4326)] * 900, net.schema)
+    assert not validate_grid(net).where("verdict = 'not_square'").isEmpty()
+    tolerated = validate_grid(net.union(misplaced_copies), tolerance=1e-6)
+    assert tolerated.where("verdict != 'ok'").isEmpty()
+    assert astuple(infer_grid_spec(tolerated, tolerance=1e-6)) == pytest.approx((127.9, 3.9, 1 / 120, 4326), rel=1e-10)
+
+
 def test_lines_keep_their_numbers_across_splits(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
     for name, count in (("a", 3000), ("b", 2)):
