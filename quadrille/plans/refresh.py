@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.grid import CELL, LEVEL_CELL, TILE, GridSpec, Schedule
+from quadrille.grid import CELL, LEVEL_CELL, TILE, GridSpec, Level, Schedule
 from quadrille.operators.pyramid import (
     Measures,
     build_pyramid,
@@ -102,15 +102,14 @@ class StoredPyramid:
         work grows with the number of changes, and a maximum can fall as well as rise.
         """
         stale = materialize(self.stale_cells(changes).select(*LEVEL_CELL))
-        children = self._children(stale)
 
         def refreshed(stored: DataFrame) -> DataFrame:
             valid = stored.join(stale, LEVEL_CELL, "left_anti")
-            rebuilt = self._rebuild(changes.where(~F.col("is_deleted")), valid.join(children, LEVEL_CELL, "left_semi"))
+            rebuilt = self._rebuild(changes.where(~F.col("is_deleted")), self._below(valid, stale))
             cell_size = per_zoom({zoom: self.spec.size * total for zoom, _, total in self.schedule})
             return valid.unionByName(rebuilt.withColumn("cell_size", F.expr(cell_size)))
 
-        self.table.rewrite(children.unionByName(stale), refreshed)
+        self.table.rewrite(self._children(stale).unionByName(stale), refreshed)
 
     def read_around(self, cells: DataFrame) -> DataFrame:
         """The stored cells that could share a tile with any of the given cells of the same zoom."""
@@ -136,6 +135,14 @@ class StoredPyramid:
             .selectExpr(f"int({finer_zoom}) AS z", *CELL)
         )
 
+    def _below(self, stored: DataFrame, cells: DataFrame) -> DataFrame:
+        """The stored rows whose parent is among the given cells."""
+        coarser = (*self.schedule.levels[1:], Level(zoom=-1, factor=1, total_factor=1))
+        zoom = per_zoom({level.zoom: above.zoom for level, above in zip(self.schedule, coarser)})
+        position = parent(per_zoom({level.zoom: above.factor for level, above in zip(self.schedule, coarser)}))
+        keys = {"_z": F.expr(f"int({zoom})"), "_i": position["i"], "_j": position["j"]}
+        return stored.withColumns(keys).join(cells.toDF(*keys), list(keys), "left_semi")
+
     def _rebuild(self, changed: DataFrame, siblings: DataFrame) -> DataFrame:
         """The stale cells that still exist, from the changed base cells and the unchanged children."""
         columns = [*CELL, *self.measures]

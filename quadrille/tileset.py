@@ -10,8 +10,9 @@ from quadrille.operators.pyramid import Measures
 
 # Columns and feature properties that the library makes itself, which a measure must not shadow.
 _GENERATED = re.compile(
-    r"[zxyij]|lon|lat|time|cell_size|x0|y0|srid|geom|verdict|id|area|area_projected|geojson"
-    r"|ring|is_home|features|tile|tile_data|path|zoom_level|tile_column|tile_row|(_|nw_|sw_|se_|ne_).*"
+    r"[zxyij]|lon|lat|time|cell_size|x0|y0|srid|geom|verdict|reason|id|area|area_projected|geojson|ring|is_home"
+    r"|features|tile|tile_data|path|zoom_level|tile_column|tile_row|slice|commit_id|changed_at|update_id|is_deleted"
+    r"|(block|region)_[ij]|(nw|sw|se|ne)_(lon|lat|u|v)|_.*"
 )
 
 
