@@ -57,6 +57,7 @@ def _text_fields(key: int, texts: list[str]) -> bytes:
 
 
 def _geometries(rings: pa.Array) -> pa.Array:
+    """Every point becomes (command, dx, dy), with -1 for the parts that it does not have."""
     sizes = rings.value_lengths().to_numpy().astype(np.int64)
     offsets = offsets_of(sizes)
     first, closing = offsets[:-1], offsets[1:] - 1
@@ -74,28 +75,33 @@ def _tags_and_values(tile_of_row: np.ndarray, columns: list[pa.Array]) -> tuple[
     """Each row's (key, value) numbers and, per value type, each tile's table of distinct values."""
     rows, tiles = len(tile_of_row), tile_of_row[-1] + 1
     tags = np.full((rows, len(columns), 2), -1)
-    listed, tables = np.zeros(tiles, np.int64), []
+    already_listed, tables = np.zeros(tiles, np.int64), []
     for value_type in dict.fromkeys(column.type for column in columns):
         keys = np.array([key for key, column in enumerate(columns) if column.type == value_type])
-        coded = pa.concat_arrays([columns[key] for key in keys]).dictionary_encode()
-        present = np.flatnonzero(coded.is_valid().to_numpy(zero_copy_only=False))
-        row, key, code = present % rows, keys[present // rows], coded.indices.drop_null().to_numpy()
-        tile = tile_of_row[row]
-        _, first, entry = np.unique(tile * len(coded) + code, return_index=True, return_inverse=True)
-        # Entries go in order of first use within their tile, so bytes do not depend on neighbouring tiles.
-        order = np.argsort(tile[first] * len(coded) + first)
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        counts = np.bincount(tile[first], minlength=tiles)
-        starts = offsets_of(counts)
-        tags[row, key, 0] = key
-        tags[row, key, 1] = place[entry] + (listed - starts[:-1])[tile]
-        listed += counts
-        entries = bytes_field(VALUE, _values(coded.dictionary)).take(code[first[order]])
-        tables.append(join_runs(entries, starts))
+        stacked = pa.concat_arrays([columns[key] for key in keys])
+        column, row = np.divmod(np.flatnonzero(stacked.is_valid().to_numpy(zero_copy_only=False)), rows)
+        table, sizes, places = _value_tables(stacked.drop_null(), tile_of_row[row], tiles)
+        tags[row, keys[column]] = np.column_stack([keys[column], already_listed[tile_of_row[row]] + places])
+        already_listed += sizes
+        tables.append(table)
     return packed_field(TAGS, tags.reshape(rows, -1), np.arange(rows + 1)), tables
 
 
+def _value_tables(values: pa.Array, tile: np.ndarray, tiles: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Each tile's encoded distinct values and their number, and each value's place among those of its tile.
+
+    Values are listed in order of first use, so a tile's bytes do not depend on the other tiles of the batch.
+    """
+    coded = values.dictionary_encode()
+    code = coded.indices.to_numpy()
+    _, first_use, entry = np.unique(tile * len(values) + code, return_index=True, return_inverse=True)
+    order = np.argsort(tile[first_use] * len(values) + first_use)
+    sizes = np.bincount(tile[first_use], minlength=tiles)
+    starts = offsets_of(sizes)
+    entries = bytes_field(VALUE, _values(coded.dictionary)).take(code[first_use[order]])
+    return join_runs(entries, starts), sizes, np.argsort(order)[entry] - starts[tile]
+
+
 def _values(values: pa.Array) -> pa.Array:
     if pa.types.is_float64(values.type):
         data = values.to_numpy().astype("<f8")

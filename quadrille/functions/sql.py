@@ -10,6 +10,25 @@ from quadrille.functions.rings import SHOELACE, reprojected_ring_sql
 from quadrille.functions.tiles import EXTENT, TILE_BOX, TILE_OF_POINT
 from quadrille.functions.wkt import BOX_CORNERS, BOX_HEAD, ONE_RING_POLYGON, box_wkt_sql, ring_parser
 
+_POINT = "STRUCT<x: DOUBLE, y: DOUBLE>"
+_RING = ring_parser(ONE_RING_POLYGON) + Formula(ring="$rings[0]")
+
+# A table function cannot pass its parameters to range(), so each of a fixed number of tasks makes every n-th row.
+_FISHNET = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION fishnet(
+    row_count BIGINT, col_count BIGINT, width DOUBLE, height DOUBLE, x0 DOUBLE DEFAULT 0, y0 DOUBLE DEFAULT 0)
+RETURNS TABLE (i BIGINT, j BIGINT, geom STRING)
+RETURN
+SELECT i, j, {box_wkt_sql("x0 + width * j", "y0 + height * (i - 1)", "x0 + width * (j + 1)", "y0 + height * i")}
+FROM (
+    SELECT i, explode(CASE WHEN col_count > 0 THEN sequence(0L, col_count - 1) END) AS j
+    FROM (
+        SELECT explode(CASE WHEN id < row_count THEN sequence(id, row_count - 1, {{tasks}}) END) AS i
+        FROM range(0, {{tasks}}, 1, {{tasks}})
+    )
+)
+"""
+
 
 def register_sql_functions(spark: SparkSession, srid: int) -> None:
     """Define temporary functions for one-ring WKT polygons in the given system. Other geometry gives null.
@@ -21,49 +40,41 @@ def register_sql_functions(spark: SparkSession, srid: int) -> None:
     - ``tile_pixel_line(geom, z)``: the ring in its home tile's pixels, upward, floored and unclipped;
     - the table ``fishnet(row_count, col_count, width, height, x0, y0)``: a dense grid of ``i``, ``j``, ``geom``.
     """
-    corners = [("xmin", "ymax"), ("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax")]
-    box_ring = f"array({', '.join(f'struct(${x} AS x, ${y} AS y)' for x, y in corners)})"
-    pixel = ", ".join(f"int(floor({EXTENT} * (_m.{a} - ${a}min) / $width)) AS p{a}" for a in "xy")
-    pixel_line = f"transform({reprojected_ring_sql('ring', srid, WEB_MERCATOR)}, _m -> struct({pixel}))"
-    address, one_ring = {"z": "z", "x": "x", "y": "y"}, ring_parser(ONE_RING_POLYGON) + Formula(ring="$rings[0]")
-    lon, lat = (projection(srid).inverse().written_out(name, x="centre.x", y="centre.y") for name in ("$lon", "$lat"))
+    for signature, body in (_centre_functions(srid) | _box_functions(srid)).items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+    spark.sql(_FISHNET.format(tasks=spark.sparkContext.defaultParallelism))
 
-    functions = {
-        "polygon_ring(geom STRING)": one_ring.written_out("$ring", text="geom"),
-        "_box_centre(head STRING)": BOX_CORNERS.written_out(
-            "if(($x2 - $x1) * ($y2 - $y1) != 0, struct(($x1 + $x2) / 2 AS x, ($y1 + $y2) / 2 AS y), NULL)", head="head"
-        ),
-        "polygon_centroid(geom STRING)": f"""coalesce(
-            _box_centre({BOX_HEAD.written_out("$head", text="geom")}),
-            {(one_ring + SHOELACE).inline("$centroid", text="geom")})""",
-        "point_tile(lon DOUBLE, lat DOUBLE, z INT)": TILE_OF_POINT.written_out(
-            "if(lon + lat + z IS NULL, NULL, struct($x AS x, $y AS y))", lon="lon", lat="lat", z="z"
-        ),
-        "_centre_tile(centre STRUCT<x: DOUBLE, y: DOUBLE>, z INT)": f"point_tile({lon}, {lat}, z)",
+
+def _centre_functions(srid: int) -> dict[str, str]:
+    """Signatures and bodies. Spark computes a function's arguments once, which is what the helpers are for."""
+    box_centre = "if(($x2 - $x1) * ($y2 - $y1) != 0, struct(($x1 + $x2) / 2 AS x, ($y1 + $y2) / 2 AS y), NULL)"
+    head, centroid = BOX_HEAD.written_out("$head", text="geom"), (_RING + SHOELACE).inline("$centroid", text="geom")
+    tile = "if(lon + lat + z IS NULL, NULL, struct($x AS x, $y AS y))"
+    lon, lat = (projection(srid).inverse().written_out(name, x="centre.x", y="centre.y") for name in ("$lon", "$lat"))
+    return {
+        "polygon_ring(geom STRING)": _RING.written_out("$ring", text="geom"),
+        "_box_centre(head STRING)": BOX_CORNERS.written_out(box_centre, head="head"),
+        "polygon_centroid(geom STRING)": f"coalesce(_box_centre({head}), {centroid})",
+        "point_tile(lon DOUBLE, lat DOUBLE, z INT)": TILE_OF_POINT.written_out(tile, lon="lon", lat="lat", z="z"),
+        f"_centre_tile(centre {_POINT}, z INT)": f"point_tile({lon}, {lat}, z)",
         "home_tile(geom STRING, z INT)": "_centre_tile(polygon_centroid(geom), z)",
         "tile_x(geom STRING, z INT)": "home_tile(geom, z).x",
         "tile_y(geom STRING, z INT)": "home_tile(geom, z).y",
-        "tile_box(z INT, x BIGINT, y BIGINT)": TILE_BOX.written_out(
-            "struct($xmin AS xmin, $ymin AS ymin, $xmax AS xmax, $ymax AS ymax)", **address
-        ),
-        "tile_outline(z INT, x BIGINT, y BIGINT)": reprojected_ring_sql(
-            TILE_BOX.written_out(box_ring, **address), WEB_MERCATOR, srid
-        ),
-        "_ring_pixels(ring ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>, z INT, tile STRUCT<x: BIGINT, y: BIGINT>)": (
-            f"if(tile IS NULL, NULL, {TILE_BOX.written_out(pixel_line, z='z', x='tile.x', y='tile.y')})"
-        ),
-        "tile_pixel_line(geom STRING, z INT)": "_ring_pixels(polygon_ring(geom), z, home_tile(geom, z))",
     }
-    for signature, body in functions.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
-    geom = box_wkt_sql("x0 + width * j", "y0 + height * (i - 1)", "x0 + width * (j + 1)", "y0 + height * i")
-    spark.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION fishnet(
-            row_count BIGINT, col_count BIGINT, width DOUBLE, height DOUBLE,
-            x0 DOUBLE DEFAULT 0, y0 DOUBLE DEFAULT 0)
-        RETURNS TABLE (i BIGINT, j BIGINT, geom STRING)
-        RETURN SELECT i, j, {geom} FROM (
-            SELECT i, explode(CASE WHEN col_count > 0 THEN sequence(0L, col_count - 1) END) AS j
-            FROM (SELECT explode(CASE WHEN row_count > 0 THEN sequence(0L, row_count - 1) END) AS i))"""
-    )
+
+def _box_functions(srid: int) -> dict[str, str]:
+    corners = [("xmin", "ymax"), ("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax")]
+    points = ", ".join(f"struct(${x} AS x, ${y} AS y)" for x, y in corners)
+    bounds = "struct($xmin AS xmin, $ymin AS ymin, $xmax AS xmax, $ymax AS ymax)"
+    box, outline = (TILE_BOX.written_out(result, z="z", x="x", y="y") for result in (bounds, f"array({points})"))
+
+    pixel = ", ".join(f"int(floor({EXTENT} * (_m.{axis} - ${axis}min) / $width)) AS p{axis}" for axis in "xy")
+    in_pixels = f"transform({reprojected_ring_sql('ring', srid, WEB_MERCATOR)}, _m -> struct({pixel}))"
+    line = TILE_BOX.written_out(f"if(tile IS NULL, NULL, {in_pixels})", z="z", x="tile.x", y="tile.y")
+    return {
+        "tile_box(z INT, x BIGINT, y BIGINT)": box,
+        "tile_outline(z INT, x BIGINT, y BIGINT)": reprojected_ring_sql(outline, WEB_MERCATOR, srid),
+        f"_ring_pixels(ring ARRAY<{_POINT}>, z INT, tile STRUCT<x: BIGINT, y: BIGINT>)": line,
+        "tile_pixel_line(geom STRING, z INT)": "_ring_pixels(polygon_ring(geom), z, home_tile(geom, z))",
+    }

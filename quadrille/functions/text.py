@@ -45,13 +45,12 @@ def folder_name(name: Column) -> Column:
 
 
 def split_csv(line: Column) -> Column:
-    """The fields of a CSV line, still with their quotes. An unclosed quote runs to the end of the line."""
+    """The unquoted fields of a CSV line. An unclosed quote runs to the end of the line."""
     field = F.lit(rf',((?:"{_QUOTED})?+[^,]*+)')
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), field)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The value of a CSV field; null if it is empty, quoted or not."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED})"?', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -107,10 +107,9 @@ def census_files_to_grid(spark: SparkSession, data_dir: str, output: str | None
     lines = located_lines(read_for_parsing(spark, data_dir, "cell_lines"))
     files = HeadedFiles.from_lines(read_for_parsing(spark, data_dir, "zone_lines"))
     cells = accepted_lines(lines).select(F.col("line_id").alias("cell_line_id"), *CELL, "idk", "ind_c")
-    zones = accepted_lines(files.records).select(
-        F.col("line_id").alias("zone_line_id"), *(files.text(name).alias(name) for name in ("idk", *_ZONE_FIGURES))
-    )
-    zones = fence(zones).withColumns({name: parse_number(F.col(name)) for name in _ZONE_FIGURES})
+    figures = [parse_number(files.text(name)).alias(name) for name in _ZONE_FIGURES]
+    zones = accepted_lines(files.records).withColumnRenamed("line_id", "zone_line_id")
+    zones = fence(zones.select("zone_line_id", files.text("idk").alias("idk"), *figures))
     shared = cell_polygons(apportion(cells, zones, MAINLAND_RULE), MAINLAND_GRID)
     grid = shared.select("cell_line_id", "zone_line_id", *CELL, "geom", "srid", "pop", *MAINLAND_RULE.shares)
     refused = refused_lines(lines).unionByName(refused_lines(files.records))

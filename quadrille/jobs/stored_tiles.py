@@ -50,6 +50,7 @@ def tile_store_merge(spark: SparkSession, data_dir: str, output: str | None = No
 
 def tile_store_to_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the store into one z/x/y tree per tile set and edition, and list the files."""
-    trees = unpack_tile_store(read_table(spark, data_dir, "tile_store"), output_folder(spark, output, "tile-trees"))
+    store = read_for_parsing(spark, data_dir, "tile_store")
+    trees = unpack_tile_store(store, output_folder(spark, output, "tile-trees"))
     size, digest = F.length("tile").cast("long").alias("size_bytes"), F.sha2("tile", 256).alias("content_sha256")
     return read_trees(trees).select("tileset", "edition", *TILE, "path", size, digest)

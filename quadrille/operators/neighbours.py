@@ -42,6 +42,21 @@ def _sorted_block(block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     return block, block["i"].to_numpy(), block["j"].to_numpy()
 
 
+def _fill_layers(known: np.ndarray, gaps: np.ndarray, around: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values after ``depth`` layers, and the layer that filled each row, or 0."""
+    # A missing neighbour has the row -1, which reads this extra NaN.
+    values, layers = np.append(known, np.nan), np.zeros(len(known), np.int32)
+    for layer in range(1, depth + 1):
+        seen = values[around]
+        reached = ~np.isnan(seen).all(axis=1)
+        if not reached.any():
+            break
+        values[gaps[reached]] = np.nanmean(seen[reached], axis=1)
+        layers[gaps[reached]] = layer
+        gaps, around = gaps[~reached], around[~reached]
+    return values, layers
+
+
 def fill_gaps(cells: DataFrame, measure: str, side: int = BLOCK_SIDE, halo: int = 32) -> DataFrame:
     """Give null cells the mean of their non-null neighbours, layer by layer, until no more can be reached.
 
@@ -53,17 +68,9 @@ def fill_gaps(cells: DataFrame, measure: str, side: int = BLOCK_SIDE, halo: int
 
     def fill_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         block, i, j = _sorted_block(block)
-        values = np.append(block["value"].to_numpy(), np.nan)
-        gaps = np.flatnonzero(np.isnan(values[:-1]))
-        layers = np.zeros(len(i), np.int32)
-        waiting, around = gaps, _neighbour_rows(i, j, gaps, _AROUND)
-        for layer in range(1, halo + 1):
-            seen = values[around]
-            reached = ~np.isnan(seen).all(axis=1)
-            if not reached.any():
-                break
-            values[waiting[reached]], layers[waiting[reached]] = np.nanmean(seen[reached], axis=1), layer
-            waiting, around = waiting[~reached], around[~reached]
+        known = block["value"].to_numpy()
+        gaps = np.flatnonzero(np.isnan(known))
+        values, layers = _fill_layers(known, gaps, _neighbour_rows(i, j, gaps, _AROUND), halo)
         own = gaps[(i[gaps] // side == key[0].as_py()) & (j[gaps] // side == key[1].as_py())]
         value, layer = (pa.array(column[own], mask=layers[own] == 0) for column in (values, layers))
         return pa.table({"i": i[own], "j": j[own], "value": value, "layer": layer})
@@ -80,6 +87,7 @@ def fill_gaps(cells: DataFrame, measure: str, side: int = BLOCK_SIDE, halo: int
         if swept.where(F.col("layer") == halo).isEmpty():
             return union_all([*finished, numbered]).toDF(*CELL, measure, "fill_round")
         finished.append(numbered.dropna(subset=["layer"]))
+        # Open gaps can only border on the newest layer, so later passes need nothing else.
         active = swept.where(F.col("layer").isNull() | (F.col("layer") == halo)).drop("layer")
         depth += halo
 

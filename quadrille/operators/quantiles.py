@@ -35,8 +35,9 @@ def quantile_breaks(levels: DataFrame, measures: Sequence[str], buckets: int = 6
         LEGEND,
         wanted_bands=f"{_settled('_before', buckets)} < {_settled('_before + _size', buckets)}",
     )
-    first, last = f"{_settled('_rank - _rows', buckets)} + 1", _settled("_rank", buckets)
-    breaks = ranked.selectExpr("*", f"explode(if({first} <= {last}, sequence({first}, {last}), NULL)) AS quantile")
+    breaks = ranked.selectExpr(
+        "*", f"{_settled('_rank - _rows', buckets)} + 1 AS _first", f"{_settled('_rank', buckets)} AS _last"
+    ).selectExpr("*", "explode(if(_first <= _last, sequence(_first, _last), NULL)) AS quantile")
     bucket_size = f"_total div {buckets} + if(quantile <= _total % {buckets}, 1, 0) AS bucket_size"
     return breaks.selectExpr(*LEGEND, "quantile", bucket_size, "value")
 

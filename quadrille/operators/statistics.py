@@ -47,33 +47,31 @@ def level_stats(levels: DataFrame, spec: GridSpec, measures: Sequence[str]) -> D
     Without measures there is one row per zoom, with a null variable.
     """
     values = {name: F.col(name).cast("double") for name in measures} or {None: F.lit(None).cast("double")}
-    steps = {"filled": (F.count, F.sum), "low": (F.min, F.min), "high": (F.max, F.max), "total": (F.sum, F.sum)}
-    figures = [(f"{step}_{k}", value, *steps[step]) for k, value in enumerate(values.values()) for step in steps]
-    per_level = (
-        assign_tiles(levels, spec)
-        .groupBy(*TILE)
-        .agg(F.count("*").alias("cells"), *(first(value).alias(name) for name, value, first, _ in figures))
-        .groupBy("z")
-        .agg(
-            F.sum("cells").alias("cells"),
-            F.count("*").alias("tiles"),
-            *(second(name).alias(name) for name, _, _, second in figures),
-        )
-    )
-    variables = [
+    summaries = [
         F.struct(
             F.lit(name).cast("string").alias("variable"),
-            "cells",
-            "tiles",
-            F.expr(f"cells - filled_{k}").alias("null_count"),
-            F.col(f"low_{k}").alias("min_value"),
-            F.col(f"high_{k}").alias("max_value"),
-            F.col(f"total_{k}").alias("total"),
-            F.try_divide(f"total_{k}", f"filled_{k}").alias("mean"),
+            F.count(value).alias("filled"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            F.sum(value).alias("total"),
         )
-        for k, name in enumerate(values)
+        for name, value in values.items()
     ]
-    return per_level.select("z", F.inline(F.array(*variables)))
+    per_tile = (
+        assign_tiles(levels, spec)
+        .groupBy(*TILE)
+        .agg(F.count("*").alias("cells"), F.array(*summaries).alias("summaries"))
+        .select("z", "cells", F.inline_outer("summaries"))
+    )
+    return per_tile.groupBy("z", "variable").agg(
+        F.sum("cells").alias("cells"),
+        F.count("*").alias("tiles"),
+        (F.sum("cells") - F.sum("filled")).alias("null_count"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+        F.sum("total").alias("total"),
+        F.try_divide(F.sum("total"), F.sum("filled")).alias("mean"),
+    )
 
 
 def sliver_tiles(levels: DataFrame, spec: GridSpec) -> DataFrame:

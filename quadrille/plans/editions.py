@@ -15,7 +15,7 @@ from quadrille.sinks.layouts import TILE_REGIONS
 from quadrille.sinks.stored_table import Batch, StoredTable, quarantine
 from quadrille.sinks.tile_table import xyz_rows
 from quadrille.sinks.tile_tree import write_files
-from quadrille.workspace import materialize, run_together, spread
+from quadrille.workspace import materialize, run_together
 
 _IDENTITY = ["tile_id", "tileset", "edition", "tile_format", *ADDRESS]
 _SEPARATE_EDITIONS = 4
@@ -78,7 +78,7 @@ def unpack_tile_store(store: DataFrame, output: str) -> DataFrame:
 
     root = F.concat_ws("/", F.lit(qualify(spark, f"{output}/trees")), folder_name(F.col("tileset")), "edition")
     extension = F.when(F.col("tile_format") == "json", "json").otherwise("pbf")
-    files = xyz_rows(spread(store.join(winners, "tile_id", "left_semi"), "tile_id"))
+    files = xyz_rows(store.join(winners, "tile_id", "left_semi"))
     contents = decompress_tiles(files.select(root.alias("root"), tile_path(extension).alias("path"), "tile_data"))
     run_together(
         spark,

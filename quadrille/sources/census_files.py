@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrille.functions.formula import fence
-from quadrille.functions.text import parse_integer, parse_number, quoted_name, split_csv, unquote
+from quadrille.functions.text import parse_integer, parse_number, quoted_name, split_csv
 from quadrille.workspace import materialize
 
 LINE = ["line_id", "file_name", "line_no", "line"]
@@ -74,9 +74,13 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "ok")
 
 
+def _field(place: int) -> Column:
+    return F.expr(f"if(get(fields, {place}) = '', NULL, get(fields, {place}))")
+
+
 @dataclass(frozen=True)
 class HeadedFiles:
-    """CSV files that share a header. ``records`` are their other lines, with ``status`` and raw ``fields``."""
+    """CSV files that share a header. ``records`` are their other lines, with ``status`` and ``fields``."""
 
     names: list[str]
     records: DataFrame
@@ -85,18 +89,17 @@ class HeadedFiles:
     def from_lines(cls, lines: DataFrame) -> HeadedFiles:
         """Take the names from the first header, and accept the lines that have as many fields."""
         headers = lines.where(F.col("line_no") == 1).orderBy("file_name").limit(1)
-        fields = split_csv(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}")))
-        header = headers.select(F.transform(fields, unquote)).first()
-        names = [(name or "").lower() for name in header[0]] if header else []
+        header = headers.select(split_csv(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}")))).first()
+        names = [name.lower() for name in header[0]] if header else []
         records = lines.where(F.col("line_no") != 1).withColumn("fields", split_csv(F.col("line")))
         status = F.when(F.size("fields") == len(names), "ok").otherwise("field_count")
         return cls(names, fence(records.withColumn("status", status)))
 
     def text(self, name: str) -> Column:
-        """The unquoted values of a column of ``records``."""
+        """The values of a column of ``records``; null where empty."""
         if self.names and name not in self.names:
             raise ValueError(f"the header {self.names} has no column {name!r}")
-        return unquote(F.get("fields", self.names.index(name) if self.names else 0))
+        return _field(self.names.index(name) if self.names else 0)
 
     def profile(self) -> DataFrame:
         """Per header column, the narrowest type that holds all its values, and a summary of them."""
@@ -105,7 +108,7 @@ class HeadedFiles:
         header = spark.range(len(self.names), numPartitions=1).select(F.col("id").cast("int").alias("place"))
         counts = (
             values.unionByName(header, allowMissingColumns=True)
-            .withColumn("value", unquote(F.col("field")))
+            .withColumn("value", F.nullif("field", F.lit("")))
             .withColumn("number", parse_number(value))
             .groupBy("place")
             .agg(
@@ -135,5 +138,5 @@ class HeadedFiles:
         columns = []
         for number, name in enumerate(self.names, 1):
             label = name if name and self.names.count(name) == 1 else f"{name}_{number}"
-            columns.append(unquote(F.get("fields", number - 1)).cast(kinds[number]).alias(label))
+            columns.append(_field(number - 1).cast(kinds[number]).alias(label))
         return accepted_lines(self.records).select(columns or ["line_id"])

@@ -22,12 +22,9 @@ BatchSink = Callable[[DataFrame, Batch], None]
 _EPOCH, _MICROSECOND = datetime(1970, 1, 1), timedelta(microseconds=1)
 
 
-def landing_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, bytes_per_batch: int = 64 << 30
-) -> DataFrame:
-    """The Parquet files that land in a folder or its subfolders, in batches of bounded size."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
-    return reader.parquet(folder)
+def landing_stream(spark: SparkSession, folder: str, schema: StructType | str, **options: object) -> DataFrame:
+    """The Parquet files that land in a folder or its subfolders. Options go to the file source."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
 
 
 def start_feed(stream: DataFrame, sink: BatchSink, checkpoint: str, every: str | None = None) -> StreamingQuery:

@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, on which no result may depend.
         "spark.sql.session.timeZone": "Europe/Paris",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # Every task gets a second attempt, as it would on a cluster.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -149,6 +149,6 @@ def test_sql_functions(spark):
     assert tuple(box) == pytest.approx((249490.460, 6234815.522, 251936.445, 6237261.507), abs=0.001)
     assert outline[0] == outline[4] and outline[0].x < 3753000 < outline[2].x and outline[2].y < 2880000 < outline[0].y
 
-    in_sql = spark.sql("SELECT * FROM fishnet(3, 2, 250, 200.5, 10, -20)").collect()
-    assert sorted(in_sql) == sorted(fishnet(spark, 3, 2, 250, 200.5, 10, -20).collect())
+    in_sql = spark.sql("SELECT * FROM fishnet(70, 2, 250, 200.5, 10, -20)").collect()
+    assert sorted(in_sql) == sorted(fishnet(spark, 70, 2, 250, 200.5, 10, -20).collect())
     assert spark.sql("SELECT * FROM fishnet(0, 2, 1, 1)").isEmpty()

@@ -2,11 +2,14 @@ from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quadrille.files import Folder, qualify
 from quadrille.operators.pyramid import merge_rows, sums
 from quadrille.sinks.stored_table import Batch, StoredTable
+from quadrille.sinks.tile_table import write_tile_table, xyz_rows
+from quadrille.sinks.tile_tree import read_tile_tree, write_tile_tree
 from quadrille.workspace import materialize, run_together, scratch_scope, shared_folder, small_table
 from tests.support import files_under
 
@@ -79,6 +82,22 @@ def test_an_interrupted_file_never_has_its_final_name(spark, tmp_path, monkeypat
     assert not (tmp_path / "1/2/3.json").exists()
 
 
+def test_tasks_that_die_midway_leave_each_tile_once(spark, configure, tmp_path):
+    def lost_once(batches):
+        yield next(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        yield from batches
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    tiles = spark.range(60, numPartitions=2).selectExpr("9 AS z", "id % 7 AS x", "id AS y", "unhex(hex(id)) AS tile")
+    fragile = tiles.mapInArrow(lost_once, tiles.schema)
+    write_tile_tree(fragile, str(tmp_path / "tree"), "pbf")
+    from_tree = read_tile_tree(spark, str(tmp_path / "tree")).drop("path")
+    from_table = xyz_rows(write_tile_table(fragile, str(tmp_path / "table")).read())
+    assert sorted(from_tree.collect()) == sorted(from_table.collect()) == sorted(tiles.collect())
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in materialize(spark.range(3)).inputFiles())
 

@@ -169,6 +169,12 @@ def test_every_kind_of_value_survives_encoding(spark):
     assert decoded == [[-(2**63), 1.25, "é", True, "[1,null]", None], [2**63 - 1, None, "", False, "[]", None]]
 
 
+def test_a_kind_of_value_that_is_always_null_is_left_out(spark):
+    cells = level(spark, [(0, 0)], 14).selectExpr("*", "boolean(NULL) AS flag")
+    (layer,) = vector_tile_reader.layers(mvt_tiles(cells, FINE_GRID, ["flag"], "grid").first().tile)
+    assert [set(found) for found, _ in vector_tile_reader.features(layer)] == [{"x", "y", "area", "id", "geojson"}]
+
+
 @pytest.mark.parametrize("encode", [geojson_tiles, lambda *arguments: mvt_tiles(*arguments, layer="grid")])
 def test_tile_bytes_do_not_depend_on_batches_or_partitions(spark, configure, encode):
     cells = level(spark, list(product(range(-20, 20), range(0, 60, 2))), 15).selectExpr("*", "(i * j) % 5 AS v")

@@ -12,6 +12,7 @@ from quadrille.operators.pyramid import build_pyramid, sums
 from quadrille.plans.refresh import LiveTileset, StoredGrid, StoredPyramid
 from quadrille.sources.tables import SCHEMAS
 from quadrille.streaming.feeds import arrival_batches, deliver, landing_stream, start_feed
+from quadrille.streaming.tiles import TileUpdates
 from quadrille.streaming.totals import FirstDeliveries, RunningTotals
 from quadrille.tileset import Tileset
 from quadrille.workspace import small_table
@@ -99,6 +100,21 @@ def test_a_restarted_stream_counts_each_reading_once(spark, tmp_path, fails):
     assert [row.readings for row in sorted(totals.table.read().collect())] == [1, 3]
 
 
+def test_a_running_feed_follows_its_landing_folder(spark, tmp_path):
+    cells = small_table(spark, [(0, 0, 1.0)], CELLS)
+    sink = TileUpdates(str(tmp_path), cells, FINE_GRID, Tileset(Schedule([(14, 1)]), sums("pop"), tile_format="json"))
+    (tmp_path / "landing").mkdir()
+    stream = landing_stream(spark, str(tmp_path / "landing"), SCHEMAS["cell_updates"])
+    feed = start_feed(stream, sink, str(tmp_path / "checkpoint"), every="1 second")
+    try:
+        moves = [(1, 0, 0, True, None, None, None, MONDAY), (2, 0, 500, False, 4.0, None, None, MONDAY)]
+        deliver(small_table(spark, moves, SCHEMAS["cell_updates"]), str(tmp_path / "landing"), "moves")
+        feed.processAllAvailable()
+    finally:
+        feed.stop()
+    assert [row.tile_column for row in sink.live.tiles.read().collect()] == [8310]
+
+
 @pytest.mark.parametrize("values", [[], [5, 5], [1, 2], list(range(100))])
 def test_arrival_batches_are_whole_and_in_order(spark, values):
     batches = arrival_batches(small_table(spark, zip(values), "arrival long"), "arrival", 3)
