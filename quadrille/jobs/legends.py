@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrille.jobs.inputs import GRID_MEASURES, fine_levels
 from quadrille.operators import quantiles
 from quadrille.operators.jenks import natural_classes
+from quadrille.workspace import materialize
 
 
 def quantile_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six exact equal-count breaks per zoom and measure. Null cells sort last and take up places."""
-    return quantiles.quantile_breaks(fine_levels(spark, data_dir, *GRID_MEASURES), GRID_MEASURES).drop("bucket_size")
+    levels = materialize(fine_levels(spark, data_dir, *GRID_MEASURES).select("z", *GRID_MEASURES))
+    return quantiles.quantile_breaks(levels, GRID_MEASURES).drop("bucket_size")
 
 
 def quantile_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Equal-count classes and their breaks, equal to SQL's ``ntile`` with nulls last.
 
-``ntile`` itself would sort a whole zoom in one task. Here rows are range-partitioned into *bands*, and a rank
-is the place within a band plus the sizes of the bands before it. The table of band sizes is the only thing
-broadcast. It has at most one row per partition plus one per legend, whatever the size of the data.
+``ntile`` itself would sort a whole zoom in one task. Here rows are cut into ordered *bands*, and a rank is the
+place within a band plus the sizes of the bands before it. Only descriptions of bands are broadcast: at most one
+per partition plus a few per legend, whatever the size of the data.
 """
 
 from __future__ import annotations
@@ -17,6 +17,13 @@ from quadrille.workspace import materialize
 
 LEGEND = ["z", "variable"]
 
+# Bands by magnitude, each 0.2% wide, in the order of their values. Infinity, NaN and null share the last.
+_LAST_BAND = "double('inf')"
+_MAGNITUDE = f"""CASE
+    WHEN value IS NULL OR isnan(double(value)) THEN {_LAST_BAND}
+    WHEN value = 0 THEN 0D
+    ELSE sign(value) * rint(512D * (ln(abs(double(value))) + 750D)) END"""
+
 
 def measure_values(levels: DataFrame, measures: Sequence[str]) -> DataFrame:
     """``z``, ``variable`` and ``value``: one row per cell and measure, nulls included."""
@@ -28,7 +35,7 @@ def measure_values(levels: DataFrame, measures: Sequence[str]) -> DataFrame:
 def quantile_breaks(levels: DataFrame, measures: Sequence[str], buckets: int = 6) -> DataFrame:
     """Per ``z``, ``variable`` and non-empty ``quantile``: its ``bucket_size`` and greatest ``value``.
 
-    Equal values are counted before they are sorted, and only the bands in which a bucket ends are ranked.
+    Only the values near a break are sorted. Finding them takes a second scan, so ``levels`` should be stored.
     """
     ranked = _ranked_values(
         measure_values(levels, measures),
@@ -106,22 +113,37 @@ def approx_quantile_breaks(
 
 
 def _ranked_values(values: DataFrame, group: Sequence[str], wanted_bands: str) -> DataFrame:
-    """Each distinct ``value`` of the wanted bands, with its number of ``_rows`` and the ``_rank`` of the last.
+    """Distinct values, each with its number of ``_rows`` and the ``_rank`` of the last.
 
-    A band is described by its ``_size``, the rows ``_before`` it, and its group's ``_total`` and non-null
-    (``_filled``) rows.
+    ``wanted_bands`` is a condition on the columns of `_describe_bands`. Values are exact wherever it holds.
     """
-    histogram = values.groupBy(*group, "value").agg(F.expr("count(*) AS _rows"))
-    ranged = histogram.repartitionByRange(*group, F.asc_nulls_last("value"))
+    ranged = _histogram(values, group, wanted_bands).repartitionByRange(*group, F.asc_nulls_last("value"))
     banded = materialize(ranged.withColumn("_band", F.spark_partition_id()))
+    wanted = banded.join(F.broadcast(_describe_bands(banded, group).where(wanted_bands)), [*group, "_band"])
+    in_band = f"PARTITION BY {', '.join(group)}, _band ORDER BY value NULLS LAST ROWS UNBOUNDED PRECEDING"
+    return wanted.selectExpr("*", f"_before + sum(_rows) OVER ({in_band}) AS _rank")
+
+
+def _histogram(values: DataFrame, group: Sequence[str], wanted_bands: str) -> DataFrame:
+    """Count ``_rows`` per value, letting one value stand for each band of magnitudes that is not wanted.
 
+    Those bands are counted on the map side, so most values are never shuffled.
+    """
+    banded = values.selectExpr("*", f"{_MAGNITUDE} AS _band", "1L AS _rows")
+    bands, wanted = materialize(_describe_bands(banded, group)), f"({wanted_bands} OR _band = {_LAST_BAND})"
+    near = banded.join(F.broadcast(bands.where(wanted)), [*group, "_band"], "left_semi")
+    counted = near.groupBy(*group, "value").agg(F.expr("count(*) AS _rows"))
+    return counted.union(bands.where(f"NOT {wanted}").select(*group, "_greatest", "_size"))
+
+
+def _describe_bands(banded: DataFrame, group: Sequence[str]) -> DataFrame:
+    """A band's ``_size``, ``_greatest`` value and rows ``_before`` it; its group's ``_total`` and ``_filled`` rows."""
     sizes = banded.groupBy(*group, "_band").agg(
-        F.expr("sum(_rows) AS _size"), F.expr("sum(if(value IS NULL, 0, _rows)) AS _filled")
+        F.expr("sum(_rows) AS _size"),
+        F.expr("sum(if(value IS NULL, 0, _rows)) AS _filled"),
+        F.expr("max(value) AS _greatest"),
     )
-    bands = _with_offsets(sizes, group).withColumn("_filled", F.sum("_filled").over(Window.partitionBy(*group)))
-    wanted = banded.join(F.broadcast(bands.where(wanted_bands)), [*group, "_band"])
-    in_band = f"PARTITION BY {', '.join(group)}, _band ORDER BY value NULLS LAST ROWS UNBOUNDED PRECEDING"
-    return wanted.selectExpr("*", f"_before + sum(_rows) OVER ({in_band}) AS _rank")
+    return _with_offsets(sizes, group).withColumn("_filled", F.sum("_filled").over(Window.partitionBy(*group)))
 
 
 def _with_offsets(sizes: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import defaultdict
 
@@ -26,6 +27,8 @@ def awkward_levels(spark, many_partitions):
         [
             [dice.random() for _ in range(1003)],
             [dice.choice([0.0, -0.0, 0.0, 1.0, None, dice.random()]) for _ in range(700)],
+            [1e9 + dice.random() for _ in range(500)],
+            [dice.choice([-1, 1]) * 10 ** dice.uniform(-320, 300) for _ in range(500)] + [math.inf, -math.inf, None],
             [None] * 20,
             [4.0] * 50,
             [4.0, 7.0],
