@@ -47,22 +47,26 @@ def materialize(df: DataFrame) -> DataFrame:
     It is kept as Parquet in the shared folder, so it outlives any executor, and its readers get column
     pruning and true size statistics.
     """
+    return _materialize(df, _made_in_scope.get([]))
+
+
+def _materialize(df: DataFrame, made: list[str]) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/scratch/{uuid.uuid4().hex}"
     stored = write_parquet(df, path)
-    _made_in_scope.get([]).append(path)
+    made.append(path)
     return stored
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Afterwards, remove the tables that `materialize` made inside this block, and nothing else.
 
-    It suits work whose results are all stored, such as an export or one batch of a stream.
+    The block is given a function that materializes a result which is to outlive it.
     """
-    made: list[str] = []
+    outer, made = _made_in_scope.get([]), []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda result: _materialize(result, outer)
     finally:
         _made_in_scope.reset(token)
         for own_table in made:
