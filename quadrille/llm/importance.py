@@ -41,8 +41,8 @@ class Resampling:
     Weights are scaled to texts of ``reference_tokens``. Otherwise length alone would put a document at an extreme.
     """
 
-    buckets: int = 1 << 18
-    smoothing: float = 2.0
+    buckets: int = 1 << 16
+    smoothing: float = 50.0
     reference_tokens: int = 512
     seed: int = 0
 

@@ -40,12 +40,6 @@ def good_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("label"))
 
 
-def wanted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each labelled document is well written and not toxic."""
-    is_wanted = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    return read_table(spark, data_dir, "labels").select("doc_id", is_wanted.alias("label"))
-
-
 def _sha256_of_joined(values: str, separator: str) -> Column:
     return F.sha2(F.array_join(F.col(values).cast("array<string>"), separator), 256)
 
@@ -65,9 +59,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh every document by how much it resembles the wanted ones, and draw as many as the labels suggest are."""
+    """Weigh every document by how much it resembles the good ones, and draw as many as the labels suggest are good."""
     docs = read_table(spark, data_dir, "documents")
-    return resample(docs, *fit_to_labels(docs, wanted_labels(spark, data_dir)))
+    return resample(docs, *fit_to_labels(docs, good_labels(spark, data_dir)))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
