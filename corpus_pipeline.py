@@ -14,7 +14,7 @@ from quadrille.llm.bpe import BytePairCodec, encode_texts
 from quadrille.llm.decontamination import remove_contamination
 from quadrille.llm.frames import Carried
 from quadrille.llm.importance import fit_to_labels, keep_resampled
-from quadrille.llm.jobs import WORD_TOKENIZER, good_labels, read_table, wanted_labels
+from quadrille.llm.jobs import WORD_TOKENIZER, good_labels, read_table
 from quadrille.llm.near_duplicates import drop_near_duplicates
 from quadrille.llm.pieces import read_tokenizer
 from quadrille.llm.quality_rules import apply_quality_rules, fit_quality_rules
@@ -32,7 +32,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts without a token go, repeated rows fare alike, and without labels all other documents stay.
     """
-    return keep_resampled(docs, *fit_to_labels(docs, wanted_labels(spark, sf_dir)))
+    return keep_resampled(docs, *fit_to_labels(docs(spark, sf_dir)))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
