@@ -28,11 +28,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents drawn as most like those labelled good and not toxic, in the proportion that the labels have.
+    """Keep the documents drawn as most like those labelled good, in the proportion that the labels have.
 
     Texts without a token go, repeated rows fare alike, and without labels all other documents stay.
     """
-    return keep_resampled(docs, *fit_to_labels(docs(spark, sf_dir)))
+    return keep_resampled(docs, *fit_to_labels(docs, good_labels(spark, sf_dir)))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
