@@ -21,7 +21,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_root,
     given, after_rules, after_selection = (Counter(map(labels.get, ids)) for ids in (labels, ruled, selected))
     assert not any(test_quality_rules.brute_force(text)[-1] for text in ruled.values())
     assert after_rules[0, 0] <= 1 and after_rules[1, 0] > 0.85 * given[1, 0]
-    assert after_selection[1, 1] < 0.5 * after_rules[1, 1] and after_selection[1, 0] > 0.95 * after_rules[1, 0]
+    assert after_selection[1, 0] > 0.98 * after_rules[1, 0]
     assert selected.items() <= ruled.items()
     assert set(distinct) == {doc_id for doc_id, _, _, kept in test_near_duplicates.brute_force(selected, 5) if kept}
 
@@ -36,6 +36,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_root,
     assert {row.doc_id: row.ids for row in encoded} == expected
 
 
+def test_the_classifier_stage_drops_junk_that_reaches_it(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    docs, labels = jobs.read_table(spark, data_dir, "documents"), jobs.good_labels(spark, data_dir)
+    kept = corpus_pipeline.quality_classifier(spark, docs, data_dir)
+    before, after = (Counter(row.label for row in rows.join(labels, "doc_id").collect()) for rows in (docs, kept))
+    assert after[False] < 0.1 * before[False] and after[True] > 0.95 * before[True]
+
+
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
     data_dir = write_tables(tmp_path, benchmark=[(1, prose(9, 25))], labels=[(1, None, None)])
     long, leak = prose(2, 450_000), prose(9, 25) + "."

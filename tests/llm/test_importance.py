@@ -17,7 +17,7 @@ def ngrams(text):
 
 def test_weights_equal_those_of_unhashed_models(spark):
     texts = [*ODD_TEXTS, *(prose(n, 30, vocabulary=4 + n % 3) for n in range(20))]
-    target, settings = texts[::3], Resampling(buckets=1 << 22)
+    target, settings = texts[::3], Resampling(buckets=1 << 22, smoothing=2)
     in_target, in_raw = (Counter(gram for text in corpus for gram in ngrams(text)) for corpus in (target, texts))
     scale = in_target.total() / in_raw.total()
 
@@ -48,7 +48,7 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark, many_partitio
 
 def test_held_out_clean_documents_stay_and_others_go(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    docs, labels = jobs.read_table(spark, data_dir, "documents"), jobs.wanted_labels(spark, data_dir)
+    docs, labels = jobs.read_table(spark, data_dir, "documents"), jobs.good_labels(spark, data_dir)
     drawn = resample(docs, *fit_to_labels(docs, labels.where(F.col("doc_id") % 4 != 0)))
     held_out = drawn.join(labels.where(F.col("doc_id") % 4 == 0), "doc_id")
     kept = dict(held_out.groupBy("label").agg(F.avg(F.col("kept").cast("int"))).collect())
@@ -58,12 +58,12 @@ def test_held_out_clean_documents_stay_and_others_go(spark, data_root):
 def test_the_job_judges_every_document(spark, corpus_dir, texts):
     rows = jobs.importance_selection(spark, corpus_dir).collect()
     assert {row.doc_id: 2 * row.n_tokens for row in rows} == {n: len(ngrams(text)) for n, text in texts.items()}
-    assert 0.6 < sum(row.kept for row in rows) / len(texts) < 0.9
+    assert 0.8 < sum(row.kept for row in rows) / len(texts) < 0.9
 
 
 def test_odd_rows_and_no_labels(spark, empty_dir):
     docs = with_clashes(documents(spark, ["a", "a", "b", None, " ", "c"], [1, 1, 1, 2, 3, None]), "draw", "kept")
-    ratios, fraction = fit_to_labels(docs, jobs.wanted_labels(spark, empty_dir))
+    ratios, fraction = fit_to_labels(docs, jobs.good_labels(spark, empty_dir))
     assert fraction == 1 and not np.any(ratios)
     kept = keep_resampled(docs, ratios, fraction).orderBy("text").collect()
     assert [(*row[:2], row.kept) for row in kept] == [(n, text, "mine") for n, text in zip([1, 1, 1, None], "aabc")]
