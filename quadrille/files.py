@@ -6,6 +6,7 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -38,10 +39,15 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 class Folder:
-    """A folder named by a qualified URI. File names are relative to it."""
+    """A folder named by a qualified URI. File names are relative to it.
 
-    def __init__(self, uri: str):
+    A file is written as a draft and then renamed. With ``drafts_outside``, drafts go into a hidden folder beside this
+    one, so that a killed writer leaves nothing in a tree that is to be published.
+    """
+
+    def __init__(self, uri: str, drafts_outside: bool = False):
         self._fs, self._root = locate(uri)
+        self._drafts = "{}/.{}.drafts".format(*posixpath.split(self._root)) if drafts_outside else None
         self._known_folders: set[str] = set()
 
     def exists(self, name: str) -> bool:
@@ -52,27 +58,35 @@ class Folder:
         selector = fs.FileSelector(posixpath.join(self._root, subfolder), allow_not_found=True)
         return sorted(entry.base_name for entry in self._fs.get_file_info(selector))
 
+    def sizes(self, subfolder: str) -> dict[str, int]:
+        """The bytes of every file anywhere below a subfolder, by its path from there."""
+        top = posixpath.join(self._root, subfolder)
+        entries = self._fs.get_file_info(fs.FileSelector(top, allow_not_found=True, recursive=True))
+        return {posixpath.relpath(entry.path, top): entry.size for entry in entries if entry.is_file}
+
     def read(self, name: str) -> bytes:
         with self._fs.open_input_file(f"{self._root}/{name}") as stream:
             return stream.read()
 
-    def write(self, name: str, content: bytes) -> None:
+    def write(self, name: str, content: bytes | Iterable[bytes]) -> None:
         """Write a file so that it appears whole or not at all, even if several attempts run at once."""
         target = f"{self._root}/{name}"
-        if self._fs.type_name in ("s3", "gcs"):
+        parent = posixpath.dirname(target)
+        if self._fs.type_name not in ("s3", "gcs"):
+            for folder in {parent, self._drafts or parent} - self._known_folders:
+                self._fs.create_dir(folder)
+                self._known_folders.add(folder)
+        elif isinstance(content, bytes):
             self._put(target, content)
             return
-        parent = posixpath.dirname(target)
-        if parent not in self._known_folders:
-            self._fs.create_dir(parent)
-            self._known_folders.add(parent)
-        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+        draft = f"{self._drafts or parent}/.{uuid.uuid4().hex}.draft"
         self._put(draft, content)
         self._fs.move(draft, target)
 
     def rename(self, name: str, new_name: str) -> None:
         self._fs.move(f"{self._root}/{name}", f"{self._root}/{new_name}")
 
-    def _put(self, path: str, content: bytes) -> None:
+    def _put(self, path: str, content: bytes | Iterable[bytes]) -> None:
         with self._fs.open_output_stream(path, compression=None) as stream:
-            stream.write(content)
+            for piece in [content] if isinstance(content, bytes) else content:
+                stream.write(piece)

@@ -1,23 +1,27 @@
-"""Totals kept current from arriving readings and census files. Each job returns its stored table."""
+"""Totals kept current from arriving readings and census files. Each job returns its stored totals.
+
+Run again with the same ``output``, a job takes only the files that are new, at most ``batch_bytes`` at a time.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quadrille.functions.times import day_of, hour_of
 from quadrille.grid import CELL, LEVEL_CELL
 from quadrille.jobs.census_loading import located_lines
-from quadrille.jobs.inputs import FINE_GRID, MAINLAND_GRID, MAINLAND_ZOOMS, READING_ZOOMS, TICKETS
+from quadrille.jobs.inputs import FINE_GRID, MAINLAND_GRID, MAINLAND_ZOOMS, READING_ZOOMS, TICKETS, stream_table
 from quadrille.operators.pyramid import at_zoom, build_pyramid, coarsen, merge_rows, sums
 from quadrille.operators.tiling import assign_tiles
-from quadrille.sinks.layouts import LEVEL_REGIONS
+from quadrille.sinks.layouts import level_regions
 from quadrille.sinks.stored_table import Batch
-from quadrille.sources.census_files import accepted_lines, refused_lines
-from quadrille.sources.tables import read_table
-from quadrille.streaming.feeds import BatchSink, arrival_batches, backfill
+from quadrille.sources.census_files import accepted_lines, number_lines, parse_once, refused_lines, with_origin
+from quadrille.sources.tables import SCHEMAS, read_table
+from quadrille.streaming.feeds import BATCH_BYTES, BatchSink, landing_stream, start_feed
 from quadrille.streaming.totals import FirstDeliveries, RunningTotals, SideTable, fan_out
-from quadrille.workspace import materialize, output_folder, scratch_scope
+from quadrille.workspace import materialize, output_folder, scratch_scope, small_table
 
 _COUNTED = sums("readings", *TICKETS)
 _BY_DAY = {"reading_day": "reading_day"}
@@ -27,12 +31,21 @@ def _daily(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"reading_day": day_of("ts"), "readings": F.lit(1)})
 
 
-def _stream_readings(readings: DataFrame, sink: BatchSink, output: str) -> None:
-    backfill(readings, "received_at", FirstDeliveries(f"{output}/readings", readings, sink), output)
+def _stream_readings(
+    data_dir: str, output: str, batch_bytes: int, totals: RunningTotals, *others: BatchSink
+) -> DataFrame:
+    """Give each new reading once to the totals and any other sinks, and return the totals."""
+    spark, by_day = totals.table.spark, {"day": "date(received_at)"}
+    readings = small_table(spark, [], SCHEMAS["cell_readings"])
+    once = FirstDeliveries(f"{output}/taken", readings, fan_out(totals, *others), ["reading_id"], "received_at", by_day)
+    stream_table(spark, data_dir, "cell_readings", "received_at", once, output, batch_bytes)
+    totals.table.reclaim()
+    return totals.read()
 
 
-@scratch_scope()
-def daily_readings_merge(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
+def daily_readings_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Load readings batch by batch into daily cell totals, correcting earlier days when late rows arrive."""
     output, readings = output_folder(spark, output, "daily-readings"), read_table(spark, data_dir, "cell_readings")
     totals = RunningTotals(
@@ -43,13 +56,12 @@ def daily_readings_merge(spark: SparkSession, data_dir: str, output: str | None
         measures=_COUNTED | {"last_received_at": "max"},
         layout=_BY_DAY,
     )
-    load = FirstDeliveries(f"{output}/readings", readings, totals)
-    for number, rows in arrival_batches(readings, "received_at", batches, totals.table.progress("cell_readings")):
-        load(rows, Batch("cell_readings", number))
-    return totals.table.read()
+    return _stream_readings(data_dir, output, batch_bytes, totals)
 
 
-def stream_temporal_pyramid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_temporal_pyramid(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep daily totals at every zoom up to date as readings arrive."""
     output, readings = output_folder(spark, output, "live-pyramid"), read_table(spark, data_dir, "cell_readings")
     totals = RunningTotals(
@@ -60,8 +72,7 @@ def stream_temporal_pyramid(spark: SparkSession, data_dir: str, output: str | No
         measures=_COUNTED,
         layout=_BY_DAY,
     )
-    _stream_readings(readings, totals, output)
-    return totals.table.read()
+    return _stream_readings(data_dir, output, batch_bytes, totals)
 
 
 def _tile_windows(readings: DataFrame) -> DataFrame:
@@ -71,7 +82,9 @@ def _tile_windows(readings: DataFrame) -> DataFrame:
     return hourly.withColumn("window_start", F.window("hour", "3 hours", "1 hour")["start"])
 
 
-def stream_tile_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_tile_activity(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Follow parking activity per zoom 14 tile over sliding three-hour windows, for a live heat map."""
     output, readings = output_folder(spark, output, "tile-activity"), read_table(spark, data_dir, "cell_readings")
     totals = RunningTotals(
@@ -82,11 +95,12 @@ def stream_tile_activity(spark: SparkSession, data_dir: str, output: str | None
         measures=_COUNTED,
         layout={"day": "date(window_start)"},
     )
-    _stream_readings(readings, totals, output)
-    return totals.table.read()
+    return _stream_readings(data_dir, output, batch_bytes, totals)
 
 
-def stream_late_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_late_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Publish hourly cell totals with an hour's grace, and set later readings aside for backfill."""
     output, readings = output_folder(spark, output, "hourly-readings"), read_table(spark, data_dir, "cell_readings")
     late = F.col("received_at") >= hour_of("ts") + F.expr("INTERVAL 2 HOURS")
@@ -100,11 +114,13 @@ def stream_late_readings(spark: SparkSession, data_dir: str, output: str | None
         layout={"day": "date(hour_start)"},
     )
     set_aside = SideTable(f"{output}/late", readings, lambda rows: rows.where(late))
-    _stream_readings(readings, fan_out(totals, set_aside), output)
-    return totals.table.read()
+    return _stream_readings(data_dir, output, batch_bytes, totals, set_aside)
 
 
-def stream_demand_per_resident(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+@scratch_scope()
+def stream_demand_per_resident(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Follow daily resident tickets per inhabitant of each 400 m cell."""
     output, readings = output_folder(spark, output, "resident-demand"), read_table(spark, data_dir, "cell_readings")
     inhabitants = materialize(coarsen(read_table(spark, data_dir, "grid_cells"), 8, sums("pop")))
@@ -121,20 +137,43 @@ def stream_demand_per_resident(spark: SparkSession, data_dir: str, output: str |
         layout=_BY_DAY,
         derived={"per_inhabitant": "try_divide(residents, pop)"},
     )
-    _stream_readings(readings, totals, output)
-    return totals.table.read()
+    return _stream_readings(data_dir, output, batch_bytes, totals)
 
 
-def stream_cell_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pick up census cell lines as they land and keep a population pyramid current. Bad lines are set aside."""
-    output, lines = output_folder(spark, output, "live-census"), read_table(spark, data_dir, "cell_lines")
-    measures = sums("line_count", "pop")
+def _census_sinks(spark: SparkSession, output: str) -> tuple[RunningTotals, BatchSink]:
+    """A population pyramid, and a sink that adds each line of each file to it or to the quarantine, once."""
+    lines, measures = small_table(spark, [], SCHEMAS["cell_lines"]), sums("line_count", "pop")
 
     def population_levels(rows: DataFrame) -> DataFrame:
-        cells = accepted_lines(located_lines(rows)).withColumns({"line_count": F.lit(1), "pop": F.col("ind_c")})
+        cells = accepted_lines(rows).withColumns({"line_count": F.lit(1), "pop": F.col("ind_c")})
         return build_pyramid(cells, MAINLAND_GRID, MAINLAND_ZOOMS, measures)
 
-    pyramid = RunningTotals(f"{output}/pyramid", lines, population_levels, LEVEL_CELL, measures, LEVEL_REGIONS)
-    refused = SideTable(f"{output}/quarantine", lines, lambda rows: refused_lines(located_lines(rows)))
-    backfill(lines, "line_id", fan_out(pyramid, refused), output)
-    return pyramid.table.read()
+    parsed = located_lines(lines)
+    pyramid = RunningTotals(f"{output}/pyramid", parsed, population_levels, LEVEL_CELL, measures, level_regions())
+    to_both = fan_out(pyramid, SideTable(f"{output}/quarantine", parsed, refused_lines))
+
+    def parse(rows: DataFrame, batch: Batch) -> None:
+        to_both(parse_once(located_lines(rows), *CELL, "ind_c"), batch)
+
+    return pyramid, FirstDeliveries(f"{output}/taken", lines, parse, ["file_name", "line_no"], "file_name")
+
+
+def stream_cell_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Pick up census cell lines as they land and keep a population pyramid current. Bad lines are set aside."""
+    output = output_folder(spark, output, "live-census")
+    pyramid, sink = _census_sinks(spark, output)
+    stream_table(spark, data_dir, "cell_lines", "line_id", sink, output, batch_bytes)
+    pyramid.table.reclaim()
+    return pyramid.read()
+
+
+def follow_cell_folder(
+    spark: SparkSession, folder: str, output: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> tuple[StreamingQuery, RunningTotals]:
+    """`stream_cell_files` straight from a folder of CSV files. Returns the running feed and the pyramid it keeps."""
+    pyramid, sink = _census_sinks(spark, output)
+    stream = with_origin(landing_stream(spark, folder, "value string", batch_bytes, "text"))
+    feed = start_feed(stream, lambda rows, batch: sink(number_lines(rows), batch), f"{output}/checkpoint", every)
+    return feed, pyramid

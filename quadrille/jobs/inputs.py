@@ -9,7 +9,8 @@ from quadrille.grid import CELL, GridSpec, Schedule
 from quadrille.operators.census import Apportionment, apportion_summed, parse_cell_ids
 from quadrille.operators.pyramid import aggregates, build_pyramid, sums
 from quadrille.plans.export import read_features
-from quadrille.sources.tables import read_table
+from quadrille.sources.tables import SCHEMAS, read_table
+from quadrille.streaming.feeds import BatchSink, catch_up
 from quadrille.tileset import Tileset
 
 FINE_GRID = GridSpec(x0=3_753_000, y0=2_880_000, size=50, srid=3035)
@@ -55,6 +56,13 @@ def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cell_readings").dropDuplicates(["reading_id"])
 
 
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, arrival: str, sink: BatchSink, output: str, batch_bytes: int
+) -> None:
+    """`catch_up` with one of the folder's tables."""
+    catch_up(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], arrival, sink, output, batch_bytes)
+
+
 def located(cells: DataFrame) -> DataFrame:
     """The mainland census cells whose id gives a position."""
     return parse_cell_ids(cells).dropna(subset=["i"])

@@ -1,73 +1,95 @@
-"""Applying the change feed to the stored grid, its pyramid and its tiles."""
+"""Applying the change feed to the stored grid, its pyramid and its tiles.
+
+``region_cells`` is the side of the squares that new tables are partitioned by, and so the least that a change rewrites.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quadrille.grid import TILE, Schedule
-from quadrille.jobs.inputs import FINE_GRID, FINE_ZOOMS, GRID_MEASURES, stored_tile_summary
+from quadrille.jobs.inputs import FINE_GRID, FINE_ZOOMS, GRID_MEASURES, stored_tile_summary, stream_table
 from quadrille.operators.pyramid import coarsen, sums
 from quadrille.plans.refresh import LiveTileset, StoredGrid, StoredPyramid, latest_changes
+from quadrille.sinks.layouts import REGION_CELLS
 from quadrille.sinks.stored_table import Batch, StoredTable
 from quadrille.sinks.tile_table import xyz_rows
 from quadrille.sources.tables import read_table
-from quadrille.streaming.feeds import arrival_batches, backfill
+from quadrille.streaming.feeds import BATCH_BYTES, KEPT_STATES
 from quadrille.streaming.tiles import TileUpdates
 from quadrille.tileset import Tileset
-from quadrille.workspace import materialize, output_folder, run_together, scratch_scope
+from quadrille.workspace import materialize, output_folder, scratch_scope
 
 
 def _starting_cells(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     return coarsen(read_table(spark, data_dir, "grid_cells"), 1, sums(*measures))
 
 
-@scratch_scope()
-def grid_upsert(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Merge the change feed into the stored grid, batch by batch in order of arrival."""
-    grid = StoredGrid(spark, f"{output_folder(spark, output, 'grid-upsert')}/grid", GRID_MEASURES)
+def grid_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    region_cells: int = REGION_CELLS,
+) -> DataFrame:
+    """Merge the new files of the change feed into the stored grid, batch by batch in order of arrival."""
+    output = output_folder(spark, output, "grid-upsert")
+    grid = StoredGrid(spark, f"{output}/grid", GRID_MEASURES, region_cells)
     if not grid.table.exists():
         grid.create(_starting_cells(spark, data_dir, *GRID_MEASURES))
-    updates = read_table(spark, data_dir, "cell_updates")
-    for number, rows in arrival_batches(updates, "received_at", batches, grid.table.progress("cell_updates")):
-        grid.merge(rows, Batch("cell_updates", number))
+
+    def merge(updates: DataFrame, batch: Batch) -> None:
+        grid.merge(updates, batch)
+        grid.table.reclaim(KEPT_STATES)
+
+    stream_table(spark, data_dir, "cell_updates", "received_at", merge, output, batch_bytes)
+    grid.table.reclaim()
     return grid.read()
 
 
 @scratch_scope()
-def pyramid_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def pyramid_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, region_cells: int = REGION_CELLS
+) -> DataFrame:
     """Bring a stored pyramid of population and greatest income up to date with the change feed."""
     path, measures = f"{output_folder(spark, output, 'pyramid-refresh')}/pyramid", {"pop": "sum", "max_rev": "max"}
-    pyramid = StoredPyramid(spark, path, FINE_GRID, FINE_ZOOMS, measures)
+    pyramid = StoredPyramid(spark, path, FINE_GRID, FINE_ZOOMS, measures, region_cells)
     if not pyramid.table.exists():
         pyramid.create(_starting_cells(spark, data_dir, "pop", "rev").withColumnRenamed("rev", "max_rev"))
     updates = read_table(spark, data_dir, "cell_updates").withColumnRenamed("rev", "max_rev")
     pyramid.refresh(materialize(latest_changes(updates, list(measures))))
+    pyramid.table.reclaim()
     return pyramid.read().drop("cell_size")
 
 
 @scratch_scope()
-def tile_table_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tile_table_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, region_cells: int = REGION_CELLS
+) -> DataFrame:
     """Replace only the GeoJSON tiles that the change feed affects, and store their list for cache expiry."""
     output = output_folder(spark, output, "tile-refresh")
-    live = LiveTileset(spark, output, FINE_GRID, Tileset(FINE_ZOOMS, sums("pop"), tile_format="json"))
+    live = LiveTileset(spark, output, FINE_GRID, Tileset(FINE_ZOOMS, sums("pop"), tile_format="json"), region_cells)
     if not live.tiles.exists():
         live.create(read_table(spark, data_dir, "grid_cells"), replace=True)
-    before = xyz_rows(live.tiles.read()).select(*TILE, F.lit(True).alias("existed"))
-    reached = live.apply(materialize(latest_changes(read_table(spark, data_dir, "cell_updates"), ["pop"])))
-
-    after = xyz_rows(live.tiles.read()).select(*TILE, F.lit(True).alias("exists"))
-    outcome = F.when(F.isnull("existed"), "added").when(F.isnull("exists"), "removed").otherwise("rewritten")
-    changed = before.join(after, TILE, "full").join(reached, TILE, "left_semi").select(*TILE, outcome.alias("outcome"))
     expired = StoredTable(spark, f"{output}/expired")
-    run_together(spark, lambda: expired.create(changed, replace=True), live.update_metadata)
+    live.apply(materialize(latest_changes(read_table(spark, data_dir, "cell_updates"), ["pop"])), expired)
+    live.update_metadata()
+    live.reclaim()
     tiles = xyz_rows(stored_tile_summary(spark, live.tileset, output))
-    return tiles.join(expired.read(), TILE, "full").fillna({"features": 0, "outcome": "kept"})
+    outcomes = expired.read_last_write().drop("refresh")
+    return tiles.join(outcomes, TILE, "full").fillna({"features": 0, "outcome": "kept"})
 
 
-def stream_tile_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_tile_updates(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    region_cells: int = REGION_CELLS,
+) -> DataFrame:
     """Keep a table of vector tiles current from the change feed, read as a stream."""
     output, tileset = output_folder(spark, output, "live-tiles"), Tileset(Schedule.halving(14, 10), sums("pop"))
-    sink = TileUpdates(output, _starting_cells(spark, data_dir, "pop"), FINE_GRID, tileset)
-    backfill(read_table(spark, data_dir, "cell_updates"), "received_at", sink, output)
+    sink = TileUpdates(output, _starting_cells(spark, data_dir, "pop"), FINE_GRID, tileset, region_cells)
+    stream_table(spark, data_dir, "cell_updates", "received_at", sink, output, batch_bytes)
+    sink.reclaim()
     return stored_tile_summary(spark, tileset, output)

@@ -15,10 +15,11 @@ from quadrille.sinks.layouts import TILE_REGIONS
 from quadrille.sinks.stored_table import Batch, StoredTable, quarantine
 from quadrille.sinks.tile_table import xyz_rows
 from quadrille.sinks.tile_tree import write_files
+from quadrille.streaming.feeds import KEPT_STATES, BatchSink
+from quadrille.streaming.totals import FirstDeliveries, SideTable, fan_out
 from quadrille.workspace import materialize, run_together
 
 _IDENTITY = ["tile_id", "tileset", "edition", "tile_format", *ADDRESS]
-_SEPARATE_EDITIONS = 4
 
 
 def merge_edition(table: StoredTable, edition: DataFrame, key: str, value: str, log: StoredTable) -> DataFrame:
@@ -44,24 +45,27 @@ def merge_edition(table: StoredTable, edition: DataFrame, key: str, value: str,
     return logged
 
 
-def merge_tile_editions(store: DataFrame, output: str) -> StoredTable:
-    """Upsert a tile store, edition by edition, into the table ``current`` with one tile per address.
+def tile_edition_sink(like: DataFrame, output: str) -> tuple[StoredTable, BatchSink]:
+    """The table ``current``, with one tile per tile set and address, and a sink that upserts a tile store into it.
 
-    Editions that the table has already taken are skipped. A long backlog of old editions is merged in one
-    step, since every step may rewrite the whole table.
+    Each ``tile_id`` is taken once. Editions and tile sets may arrive in any order, since the best of the stored and
+    the new rows wins at every address. Null payloads and addresses outside the world go to the quarantine.
     """
-    spark = store.sparkSession
     reason = F.when(F.isnull("tile_data"), "missing").when(~in_world(), "outside_world")
-    refused = store.select(*_IDENTITY, reason.alias("reason")).dropna(subset=["reason"])
-    newest = store.select("edition").distinct().orderBy(F.desc("edition")).limit(_SEPARATE_EDITIONS)
-    editions, _ = run_together(spark, newest.collect, lambda: quarantine(refused, output))
-
-    pending = store.where(reason.isNull()).withColumn("versions", F.lit(1).cast("long"))
-    table = StoredTable(spark, f"{output}/current", TILE_REGIONS).declare(newest_tiles(pending))
-    for (edition,) in sorted(editions):
-        table.merge(pending.where(F.col("edition") <= edition), newest_tiles, Batch("editions", edition))
-        pending = pending.where(F.col("edition") > edition)
-    return table
+
+    def usable(rows: DataFrame) -> DataFrame:
+        return rows.where(reason.isNull()).withColumn("versions", F.lit(1).cast("long"))
+
+    def refused(rows: DataFrame) -> DataFrame:
+        return rows.select(*_IDENTITY, reason.alias("reason")).dropna(subset=["reason"])
+
+    def upsert(rows: DataFrame, batch: Batch) -> None:
+        table.merge(usable(rows), newest_tiles, batch)
+        table.reclaim(KEPT_STATES)
+
+    table = StoredTable(like.sparkSession, f"{output}/current", TILE_REGIONS).declare(newest_tiles(usable(like)))
+    to_both = fan_out(upsert, SideTable(f"{output}/quarantine", like, refused))
+    return table, FirstDeliveries(f"{output}/taken", like, to_both, ["tile_id"], "tile_id")
 
 
 def unpack_tile_store(store: DataFrame, output: str) -> DataFrame:

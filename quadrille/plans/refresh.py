@@ -25,12 +25,12 @@ from quadrille.operators.pyramid import (
     union_all,
 )
 from quadrille.operators.statistics import cells_across_tile
-from quadrille.plans.export import Pyramid, check_tile_loads, encode_placed, place_cells
-from quadrille.sinks.layouts import CELL_REGIONS, LEVEL_REGIONS, TILE_REGIONS
+from quadrille.plans.export import Pyramid, encode_placed, place_cells
+from quadrille.sinks.layouts import REGION_CELLS, TILE_REGIONS, cell_regions, level_regions
 from quadrille.sinks.stored_table import Batch, StoredTable
-from quadrille.sinks.tile_table import table_rows, tms_rows
+from quadrille.sinks.tile_table import table_rows, tms_rows, xyz_rows
 from quadrille.tileset import Tileset
-from quadrille.workspace import materialize, run_together
+from quadrille.workspace import fingerprint, materialize, run_together
 
 # The surroundings of changes are tracked in blocks of 2^7 cells a side, which never straddle a region.
 _BLOCK_BITS = 7
@@ -47,8 +47,8 @@ def latest_changes(updates: DataFrame, measures: Sequence[str]) -> DataFrame:
 class StoredGrid:
     """One row per cell. Deleted cells stay as tombstones, so that a late, older update cannot revive them."""
 
-    def __init__(self, spark: SparkSession, path: str, measures: Sequence[str]):
-        self.table = StoredTable(spark, path, CELL_REGIONS)
+    def __init__(self, spark: SparkSession, path: str, measures: Sequence[str], region_cells: int = REGION_CELLS):
+        self.table = StoredTable(spark, path, cell_regions(region_cells))
         self.measures = list(measures)
 
     def create(self, cells: DataFrame, replace: bool = False) -> None:
@@ -79,10 +79,18 @@ class StoredGrid:
 class StoredPyramid:
     """All levels of a grid, of which the first is the grid itself."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: GridSpec, schedule: Schedule, measures: Measures):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: GridSpec,
+        schedule: Schedule,
+        measures: Measures,
+        region_cells: int = REGION_CELLS,
+    ):
         if schedule.levels[0].factor != 1:
             raise ValueError("a pyramid that takes cell changes must start with the unmerged grid")
-        self.table = StoredTable(spark, path, LEVEL_REGIONS)
+        self.table = StoredTable(spark, path, level_regions(region_cells))
         self.spec, self.schedule, self.measures = spec, schedule, measures
 
     def create(self, cells: DataFrame, replace: bool = False) -> None:
@@ -163,36 +171,58 @@ class StoredPyramid:
 class LiveTileset:
     """A tile table with the pyramid behind it, in the folders ``tiles``, ``pyramid`` and ``metadata``."""
 
-    def __init__(self, spark: SparkSession, output: str, spec: GridSpec, tileset: Tileset):
+    def __init__(
+        self, spark: SparkSession, output: str, spec: GridSpec, tileset: Tileset, region_cells: int = REGION_CELLS
+    ):
         if tileset.storage != "table" or tileset.temporal_measures:
             raise ValueError("only a tile table of static measures can take cell changes")
         self.spec, self.tileset = spec, tileset
-        self.pyramid = StoredPyramid(spark, f"{output}/pyramid", spec, tileset.schedule, tileset.measures)
+        self.pyramid = StoredPyramid(spark, f"{output}/pyramid", spec, tileset.schedule, tileset.measures, region_cells)
         self.tiles = StoredTable(spark, f"{output}/{tileset.directory}", TILE_REGIONS)
         self.metadata = StoredTable(spark, f"{output}/metadata")
 
     def create(self, cells: DataFrame, replace: bool = False) -> None:
         self.pyramid.create(cells, replace)
-        self.tiles.create(table_rows(self._current().tiles()), replace)
+        self.tiles.create(table_rows(self._current().tiles().whole(self.tileset.gzip_level)), replace)
 
-    def apply(self, changes: DataFrame) -> DataFrame:
-        """Re-encode the tiles that changes reach, remove the emptied ones, and return the addresses of both."""
+    def apply(self, changes: DataFrame, expired: StoredTable | None = None) -> None:
+        """Re-encode the tiles that changes reach, and remove the emptied ones.
+
+        Before any tile is touched, ``expired`` gains their addresses, each with its ``outcome`` and the number of this
+        ``refresh``. If the same changes are applied again, as after a failure, that list stays as it is.
+        """
         stale = self.pyramid.stale_cells(changes)
         reached, _ = run_together(
             changes.sparkSession,
             lambda: materialize(place_cells(stale, self.spec, self.tileset).select(*TILE).distinct()),
             lambda: self.pyramid.refresh(changes),
         )
-        nearby = self.pyramid.read_around(stale)
-        check_tile_loads(nearby, self.spec, self.tileset)
-        placed = place_cells(nearby, self.spec, self.tileset).join(reached, TILE, "left_semi")
-        self.tiles.replace_rows(tms_rows(reached), table_rows(encode_placed(placed, self.spec, self.tileset)))
-        return reached
+        placed = place_cells(self.pyramid.read_around(stale), self.spec, self.tileset).join(reached, TILE, "left_semi")
+        tiles = encode_placed(placed, self.spec, self.tileset).whole(self.tileset.gzip_level)
+        if expired is not None:
+            tiles = materialize(tiles)
+            self._list_expired(reached, tiles, expired, fingerprint(changes))
+        self.tiles.replace_rows(tms_rows(reached), table_rows(tiles))
+
+    def reclaim(self, keep: int = 0) -> None:
+        for table in (self.pyramid.table, self.tiles, self.metadata):
+            table.reclaim(keep)
 
     def update_metadata(self) -> None:
         """Recompute centre, bounds and legends. Exact breaks depend on all cells, so this scans the pyramid."""
         self.metadata.create(self._current().metadata(), replace=True)
 
+    def _list_expired(self, reached: DataFrame, tiles: DataFrame, expired: StoredTable, changes_id: str) -> None:
+        last = expired.last_batch() if expired.exists() else None
+        if last and last.feed == changes_id:
+            return
+        batch = Batch(changes_id, last.number + 1 if last else 1)
+        stored = xyz_rows(self.tiles.read_near(tms_rows(reached))).join(reached, TILE, "left_semi")
+        both = stored.selectExpr(*TILE, "true AS was").join(tiles.selectExpr(*TILE, "true AS stays"), TILE, "full")
+        outcome = F.when(F.isnull("was"), "added").when(F.isnull("stays"), "removed").otherwise("rewritten")
+        listed = both.select(F.lit(batch.number).alias("refresh"), *TILE, outcome.alias("outcome"))
+        expired.declare(listed).append(listed, batch)
+
     def _current(self) -> Pyramid:
         levels = self.pyramid.read()
         return Pyramid(self.tileset, self.spec, levels.where(F.col("z") == self.tileset.schedule.maxzoom), levels)

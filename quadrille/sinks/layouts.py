@@ -14,9 +14,6 @@ Layout = Mapping[str, str]
 REGION_CELLS = 2048
 REGION_TILES = 64
 
-# One region is centred on the origin, around which small grids tend to lie.
-CELL_REGIONS: Layout = {f"region_{axis}": f"floor({axis} / {REGION_CELLS}D + 0.5D)" for axis in "ij"}
-LEVEL_REGIONS: Layout = {"z": "z", **CELL_REGIONS}
 TILE_REGIONS: Layout = {
     "zoom_level": "zoom_level",
     "region_column": f"tile_column div {REGION_TILES}",
@@ -24,6 +21,20 @@ TILE_REGIONS: Layout = {
 }
 
 
+def cell_regions(side: int = REGION_CELLS) -> Layout:
+    """Squares of ``side`` cells. One is centred on the origin, around which small grids tend to lie.
+
+    Smaller regions make a change cheaper, and larger ones keep the partitions of a large grid few.
+    """
+    if side < 1 or side % 256:
+        raise ValueError(f"the side of a region must be a multiple of 256 cells, not {side}")
+    return {f"region_{axis}": f"floor({axis} / {side}D + 0.5D)" for axis in "ij"}
+
+
+def level_regions(side: int = REGION_CELLS) -> Layout:
+    return {"z": "z", **cell_regions(side)}
+
+
 def hashed(key: str, shards: int) -> Layout:
     """Even partitions for a key that has no neighbourhood."""
     return {"shard": f"pmod(xxhash64({key}), {shards})"}

@@ -5,22 +5,22 @@ Spark writes each change into a new folder, and a small JSON commit then says wh
     table/commit_id=c3f09a/day=2024-03-04/part-....parquet
     table/_commits/00000002.json
 
-A job that dies before its commit has changed nothing. No file is ever overwritten or removed, so readers of
-an earlier state are undisturbed. A table must have only one writer at a time.
+A job that dies before its commit has changed nothing. No file is ever overwritten, so readers of an earlier state
+are undisturbed until the writer reclaims what it has superseded. A table must have only one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadrille.files import Folder, qualify
+from quadrille.files import Folder, locate, qualify
 from quadrille.sinks.layouts import Layout
 from quadrille.workspace import small_table
 
@@ -38,6 +38,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark, self.path, self._layout = spark, qualify(spark, path), dict(layout or {})
         self._folder = Folder(self.path)
+        self._own_records: list[str] = []
+        self._own_pieces: set[tuple[str, str]] = set()
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -78,11 +80,13 @@ class StoredTable:
             self._commit(self._new_state(like))
         return self
 
-    def create(self, rows: DataFrame, replace: bool = False, rebalance: bool = True) -> StoredTable:
+    def create(
+        self, rows: DataFrame, replace: bool = False, rebalance: bool = True, batch: Batch | None = None
+    ) -> StoredTable:
         """Store the rows as the whole table. An existing table is an error unless it is to be replaced."""
         if self.exists() and not replace:
             raise FileExistsError(f"{self.path} already holds a table")
-        self._write(self._new_state(rows), rows, rebalance=rebalance)
+        self._write(self._new_state(rows), rows, batch=batch, rebalance=rebalance)
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -105,6 +109,38 @@ class StoredTable:
         """Remove the stored rows that match ``keys`` and add ``rows``, whose keys are among them."""
         self.rewrite(keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows), batch)
 
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows, at_least: int = 2) -> None:
+        """Fold recent appends together, in the partitions that the last one went to.
+
+        An earlier piece joins them only if it is at most twice their size, and nothing happens unless ``at_least``
+        pieces do. So a partition keeps few pieces, and a row is rewritten only as often as its piece grows by half.
+        """
+        state, folded = self._state(), {}
+        for name, commits in state["partitions"].items():
+            if commits[-1] == state["commit_id"] and len(commits) >= at_least:
+                sizes = [sum(self._folder.sizes(f"commit_id={commit}/{name}").values()) for commit in commits]
+                first = max(n for n in range(len(sizes)) if n == 0 or sizes[n - 1] > 2 * sum(sizes[n:]))
+                folded |= {name: commits[first:]} if len(commits) - first >= at_least else {}
+        if folded:
+            self._write(state, reduce(self._scan(state, folded)), superseded=folded)
+
+    def reclaim(self, keep: int = 0) -> StoredTable:
+        """Remove what this very object wrote and neither the current state nor the ``keep`` before it use.
+
+        What other runs wrote is never removed. `obsolete_folders` lists it.
+        """
+        expired, self._own_records = self._own_records[: -1 - keep], self._own_records[-1 - keep :]
+        states = (json.loads(self._folder.read(name))["partitions"] for name in self._own_records)
+        used = {(commit, name) for state in states for name, commits in state.items() for commit in commits}
+        unused, self._own_pieces = self._own_pieces - used, self._own_pieces & used
+        partly_used = {commit for commit, _ in used}
+        file_system, root = locate(self.path)
+        for name in expired:
+            file_system.delete_file(f"{root}/{name}")
+        for commit, name in {(commit, name if commit in partly_used else "") for commit, name in unused}:
+            file_system.delete_dir(f"{root}/commit_id={commit}/{name}")
+        return self
+
     def obsolete_folders(self) -> list[str]:
         """The folders that the current state does not use, for whoever applies the retention policy."""
         state = self._state()
@@ -112,7 +148,7 @@ class StoredTable:
         return [
             f"{self.path}/commit_id={commit}/{name}"
             for commit in commits
-            for name in self._written_partitions(commit, len(state["layout"]))
+            for name in self._written_partitions(commit)
             if commit not in state["partitions"].get(name, ())
         ]
 
@@ -155,7 +191,7 @@ class StoredTable:
         self,
         state: dict,
         rows: DataFrame,
-        superseded: Iterable[str] = (),
+        superseded: Mapping[str, list[str]] | None = None,
         batch: Batch | None = None,
         rebalance: bool = True,
     ) -> None:
@@ -165,25 +201,27 @@ class StoredTable:
         if layout and rebalance:
             rows = rows.hint("rebalance", *layout)
         rows.write.partitionBy(*layout).parquet(f"{self.path}/commit_id={commit}")
-        partitions = {name: ids for name, ids in state["partitions"].items() if name not in superseded}
-        for name in self._written_partitions(commit, len(layout)):
+        partitions = dict(state["partitions"])
+        for name, ids in (superseded or {}).items():
+            partitions[name] = [earlier for earlier in partitions[name] if earlier not in ids]
+        for name in self._written_partitions(commit):
             partitions[name] = [*partitions.get(name, []), commit]
+            self._own_pieces.add((commit, name))
+        filled = {name: ids for name, ids in partitions.items() if ids}
         batches = state["batches"] | ({batch.feed: batch.number} if batch else {})
-        self._commit(state | {"commit_id": commit, "partitions": partitions, "batches": batches, "last_batch": batch})
+        self._commit(state | {"commit_id": commit, "partitions": filled, "batches": batches, "last_batch": batch})
 
-    def _written_partitions(self, commit: str, depth: int) -> list[str]:
-        names = [""]
-        for _ in range(depth):
-            listings = ((name, self._folder.names(f"commit_id={commit}/{name}")) for name in names)
-            names = [f"{name}{entry}/" for name, entries in listings for entry in entries if "=" in entry]
-        return names
+    def _written_partitions(self, commit: str) -> list[str]:
+        files = (path for path in self._folder.sizes(f"commit_id={commit}") if path.endswith(".parquet"))
+        return sorted({path[: path.rfind("/") + 1] for path in files if not path.startswith(("_", "."))})
 
     def _commit(self, state: dict) -> None:
         number = state["number"] + 1
-        name = f"_commits/{number:08}.json"
-        if self._folder.exists(name):
+        name = f"{number:08}.json"
+        if max(self._commits(), default="") >= name:
             raise RuntimeError(f"{self.path} was changed by another writer")
-        self._folder.write(name, json.dumps(state | {"number": number}).encode())
+        self._folder.write(f"_commits/{name}", json.dumps(state | {"number": number}).encode())
+        self._own_records.append(f"_commits/{name}")
 
 
 def _with_layout(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -35,6 +35,9 @@ SCHEMAS = {
         "zoom_level int, tile_column bigint, tile_row bigint, tile_data binary"
     ),
     "job_configs": "config_name string, config string",
+    "regional_cells": "cell_id bigint, i bigint, j bigint, geom binary, srid int, pop double, rev double",
+    "coordinate_systems": "srid int, definition string",
+    "grid_tiles": "tile_id bigint, zoom_level int, tile_column bigint, tile_row bigint, tile_data binary",
 }
 
 

@@ -1,16 +1,18 @@
-"""Streams over a landing folder, and backfilling one from an archive table."""
+"""Streams over the files of a table or landing folder, which are read where they lie."""
 
 from __future__ import annotations
 
+import json
+import math
+import re
 import uuid
 from collections.abc import Callable
-from datetime import datetime, timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from quadrille.files import Folder, qualify
 from quadrille.sinks.stored_table import Batch
@@ -19,12 +21,26 @@ from quadrille.workspace import scratch_scope
 # Takes the rows of one batch. After a failure it is given the same batch again and must not count it twice.
 BatchSink = Callable[[DataFrame, Batch], None]
 
-_EPOCH, _MICROSECOND = datetime(1970, 1, 1), timedelta(microseconds=1)
+BATCH_BYTES = 4 << 30
 
+# States of a table that a sink leaves in place after each batch, for readers that are still at work on them.
+KEPT_STATES = 4
 
-def landing_stream(spark: SparkSession, folder: str, schema: StructType | str, **options: object) -> DataFrame:
-    """The Parquet files that land in a folder or its subfolders. Options go to the file source."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
+_PATH = "_metadata.file_path"
+_VERSION = "concat(_metadata.file_size, '@', unix_millis(_metadata.file_modification_time))"
+_MAX_SPANS = 1 << 12
+
+
+def landing_stream(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    batch_bytes: int = BATCH_BYTES,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """The files that land in a folder or its subfolders, however old their dates, in batches of bounded size."""
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "100000d"}
+    return spark.readStream.format(file_format).schema(schema).options(**options).load(folder)
 
 
 def start_feed(stream: DataFrame, sink: BatchSink, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -42,28 +58,6 @@ def start_feed(stream: DataFrame, sink: BatchSink, checkpoint: str, every: str |
     return stream.writeStream.foreachBatch(take).option("checkpointLocation", feed).trigger(**trigger).start()
 
 
-def arrival_batches(
-    archive: DataFrame, arrival: str, count: int, after: int | None = None
-) -> list[tuple[int, DataFrame]]:
-    """Cut a table into equal spans of a non-null integer or zone-less timestamp.
-
-    A batch is numbered by the last arrival that it covers, in microseconds for a timestamp. Passing the last number
-    that was loaded as ``after`` gives the rest, also when the table has grown since.
-    """
-    timed = isinstance(archive.schema[arrival].dataType, TimestampNTZType)
-
-    def up_to(number: int) -> Column:
-        bound = f"TIMESTAMP_NTZ '{_EPOCH + number * _MICROSECOND}'" if timed else number
-        return F.expr(f"{arrival} <= {bound}")
-
-    ends = (archive if after is None else archive.where(~up_to(after))).agg(F.min(arrival), F.max(arrival)).first()
-    if ends[0] is None:
-        return []
-    first, last = ((end - _EPOCH) // _MICROSECOND if timed else end for end in ends)
-    cuts = sorted({first - 1 + (last - first + 1) * step // count for step in range(count + 1)})
-    return [(end, archive.where(~up_to(start) & up_to(end))) for start, end in pairwise(cuts)]
-
-
 def deliver(rows: DataFrame, landing: str, name: str) -> None:
     """Put rows into a landing folder under a name, unless it is taken.
 
@@ -76,21 +70,66 @@ def deliver(rows: DataFrame, landing: str, name: str) -> None:
         folder.rename(hidden, name)
 
 
-def backfill(archive: DataFrame, arrival: str, sink: BatchSink, output: str, batches: int = 3) -> None:
-    """Run an archive through a streaming job in order of arrival.
+def catch_up(
+    spark: SparkSession,
+    table: str,
+    schema: StructType | str,
+    arrival: str,
+    sink: BatchSink,
+    output: str,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
+    """Stream those files of a Parquet table into a sink that no earlier run with this output has taken.
+
+    Progress is kept by file, so it does not matter how old a new file's rows are. A batch has at most ``batch_bytes``
+    and at most half of the table. A larger file is taken in spans of its non-null ``arrival`` column.
 
-    Each span is delivered to ``landing``, and the stream is started from its ``checkpoint`` to take it in. A
-    backfill that was stopped goes on where it was, and a live feed can then use the same two folders.
+    If the table has moved, or a file that was taken has been replaced, a new feed reads everything again. So the sink
+    must not count a row twice even then: it is idempotent, or stands behind `FirstDeliveries`.
     """
-    spark, landing = archive.sparkSession, f"{output}/landing"
-    landed = Folder(qualify(spark, landing)).names()
-    delivered = [int(name.removeprefix("up_to_")) for name in landed if name.startswith("up_to_")]
-
-    def catch_up() -> None:
-        start_feed(landing_stream(spark, landing, archive.schema), sink, f"{output}/checkpoint").awaitTermination()
-
-    if delivered:
-        catch_up()
-    for number, rows in arrival_batches(archive, arrival, batches, max(delivered, default=None)):
-        deliver(rows, landing, f"up_to_{number}")
-        catch_up()
+    table = qualify(spark, table)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table)
+    versions = dict(listing.selectExpr(_PATH, _VERSION).collect())
+    limit = min(batch_bytes, _bytes_of(versions) // 2 + 1)
+    checkpoint = _usable_checkpoint(qualify(spark, f"{output}/checkpoints"), table, versions)
+    plans = Folder(f"{checkpoint}/plans")
+
+    def take_in_spans(rows: DataFrame, batch: Batch) -> None:
+        """The spans are written down first, so that a batch which is taken again is cut at the same places."""
+        name = f"{batch.number}.json"
+        if not plans.exists(name):
+            files = dict(rows.select("_path", "_version").distinct().collect())
+            spans = arrival_spans(rows, arrival, min(math.ceil(_bytes_of(files) / limit), _MAX_SPANS))
+            plans.write(name, json.dumps({"table": table, "files": files, "spans": spans}).encode())
+        for number, span in enumerate(json.loads(plans.read(name))["spans"], batch.number * _MAX_SPANS):
+            with scratch_scope():
+                sink(rows.where(span).drop("_path", "_version"), Batch(batch.feed, number))
+
+    # A stream wants a folder or a pattern, and the pattern also matches a table that is a single file.
+    pattern = re.sub(r"[^/]+\Z", r"{\g<0>}", table)
+    stream = landing_stream(spark, pattern, schema, limit).selectExpr("*", f"{_PATH} _path", f"{_VERSION} _version")
+    start_feed(stream, take_in_spans, checkpoint).awaitTermination()
+
+
+def arrival_spans(rows: DataFrame, arrival: str, count: int) -> list[str]:
+    """SQL conditions that cut rows into at most ``count`` ascending spans of a column, with about as many in each."""
+    if count < 2:
+        return ["true"]
+    quantiles = F.percentile_approx(arrival, [n / count for n in range(1, count)], 100 * count)
+    cuts = rows.agg(F.array_distinct(quantiles).cast("array<string>")).first()[0] or []
+    up_to = [f"{arrival} <= CAST('{cut}' AS {rows.schema[arrival].dataType.simpleString()})" for cut in cuts]
+    return [f"NOT ({start}) AND {end}" for start, end in pairwise(["false", *up_to, "true"])]
+
+
+def _bytes_of(versions: dict[str, str]) -> int:
+    return sum(int(version.partition("@")[0]) for version in versions.values())
+
+
+def _usable_checkpoint(root: str, table: str, versions: dict[str, str]) -> str:
+    """The latest feed's checkpoint if what it took is unchanged, and else that of a new feed."""
+    latest = max(map(int, Folder(root).names()), default=0)
+    plans = Folder(f"{root}/{latest}/plans")
+    for plan in (json.loads(plans.read(name)) for name in plans.names() if name.endswith(".json")):
+        if plan["table"] != table or any(versions.get(path, taken) != taken for path, taken in plan["files"].items()):
+            return f"{root}/{latest + 1}"
+    return f"{root}/{latest}"

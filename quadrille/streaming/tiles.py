@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from quadrille.grid import GridSpec
 from quadrille.plans.refresh import LiveTileset, StoredGrid
+from quadrille.sinks.layouts import REGION_CELLS
 from quadrille.sinks.stored_table import Batch
+from quadrille.streaming.feeds import KEPT_STATES
 from quadrille.tileset import Tileset
 from quadrille.workspace import run_together
 
@@ -21,13 +23,20 @@ class TileUpdates:
     only read if the output does not hold one yet.
     """
 
-    def __init__(self, output: str, cells: DataFrame, spec: GridSpec, tileset: Tileset):
+    def __init__(
+        self, output: str, cells: DataFrame, spec: GridSpec, tileset: Tileset, region_cells: int = REGION_CELLS
+    ):
         spark = cells.sparkSession
-        self.grid = StoredGrid(spark, f"{output}/grid", list(tileset.measures))
-        self.live = LiveTileset(spark, output, spec, tileset)
+        self.grid = StoredGrid(spark, f"{output}/grid", list(tileset.measures), region_cells)
+        self.live = LiveTileset(spark, output, spec, tileset, region_cells)
         if not (self.grid.table.exists() and self.live.tiles.exists()):
             run_together(spark, *(partial(part.create, cells, replace=True) for part in (self.grid, self.live)))
 
     def __call__(self, updates: DataFrame, batch: Batch) -> None:
         settled = self.grid.settle(updates)
         run_together(updates.sparkSession, lambda: self.grid.store(settled, batch), lambda: self.live.apply(settled))
+        self.reclaim(KEPT_STATES)
+
+    def reclaim(self, keep: int = 0) -> None:
+        self.grid.table.reclaim(keep)
+        self.live.reclaim(keep)

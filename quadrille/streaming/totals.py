@@ -1,8 +1,8 @@
 """Totals that batches are added to exactly once, however late or often their rows arrive.
 
 A watermark would have to drop rows that are days late, and without one Spark's state store would keep every id
-and total for ever. So the state lives in stored tables that are partitioned by day. A batch reads and rewrites
-only the days that it touches, and executors hold nothing between batches.
+and total for ever. So the state lives in stored tables. A batch appends what it adds, and executors hold nothing
+between batches.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from quadrille.operators.pyramid import Measures, merge_rows
 from quadrille.sinks.stored_table import Batch, Layout, StoredTable
-from quadrille.streaming.feeds import BatchSink
-from quadrille.workspace import materialize, run_together
+from quadrille.streaming.feeds import KEPT_STATES, BatchSink
+from quadrille.workspace import run_together
 
 
 class RunningTotals:
-    """A sink that keeps one stored row per key.
+    """A sink that keeps totals per key.
+
+    A batch appends its increments, and these are folded into the earlier rows once they are of comparable size. So a
+    late row costs one small file, however large its partition. A key may have several stored rows; `read` adds them.
 
     ``summarize`` turns rows shaped ``like`` the feed into keys and measures. The measures' aggregates must be
     able to take their own results again, as sum, min and max can. ``derived`` columns are SQL over the totals.
@@ -42,8 +45,13 @@ class RunningTotals:
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
         if not self.table.has(batch):
-            increments = materialize(merge_rows(self._summarize(rows), self._keys, self._measures))
-            self.table.merge(increments, self._reduce, batch)
+            self.table.append(self._reduce(self._summarize(rows)), batch)
+            self.table.compact(self._reduce)
+            self.table.reclaim(KEPT_STATES)
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._reduce(self.table.read())
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return merge_rows(rows, self._keys, self._measures).withColumns(self._derived)
@@ -61,32 +69,41 @@ class SideTable:
 
 
 class FirstDeliveries:
-    """A sink that passes each reading on only the first time that it is delivered.
+    """A sink that passes each row on only the first time that its ``key`` is delivered.
 
-    New readings are appended to a ledger, and the next sink is given what was committed there. If that sink
-    fails, it is given the same readings again before anything else. Copies of a reading agree in all columns, so
-    the search for them skips the ledger's other days and the files outside the batch's span of ``received_at``.
+    A batch's new rows are stored as ``pending``, given to the next sink, and then entered in the ``ledger``, which
+    keeps only keys. After a failure the pending rows are finished before anything else. Copies agree in the column
+    ``near``, so the search for them skips the ledger's other partitions and the files outside the batch's span of it.
     """
 
-    def __init__(self, path: str, like: DataFrame, sink: BatchSink):
-        self._sink = sink
-        self.ledger = StoredTable(like.sparkSession, path, {"day": "date(ts)"}).declare(like)
+    def __init__(
+        self, path: str, like: DataFrame, sink: BatchSink, key: Sequence[str], near: str, layout: Layout | None = None
+    ):
+        spark, self._sink, self._key, self._near = like.sparkSession, sink, list(key), near
+        self.ledger = StoredTable(spark, f"{path}/ledger", layout).declare(like.select(*dict.fromkeys([*key, near])))
+        self.pending = StoredTable(spark, f"{path}/pending").declare(like)
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        self._pass_on_last_commit()
+        self._finish_pending()
         if not self.ledger.has(batch):
-            fresh = rows.dropDuplicates(["reading_id"]).join(self._possible_copies(rows), "reading_id", "left_anti")
-            self.ledger.append(fresh, batch)
-            self._pass_on_last_commit()
-
-    def _pass_on_last_commit(self) -> None:
-        if batch := self.ledger.last_batch():
-            self._sink(self.ledger.read_last_write(), batch)
+            fresh = rows.dropDuplicates(self._key).join(self._possible_copies(rows), self._key, "left_anti")
+            self.pending.create(fresh, replace=True, batch=batch).reclaim()
+            self._finish_pending()
+
+    def _finish_pending(self) -> None:
+        batch = self.pending.last_batch()
+        if batch and not self.ledger.has(batch):
+            rows = self.pending.read()
+            self._sink(rows, batch)
+            self.ledger.append(rows, batch)
+            self.ledger.compact(at_least=16)
+            self.ledger.reclaim()
 
     def _possible_copies(self, rows: DataFrame) -> DataFrame:
-        span = rows.selectExpr("string(min(received_at))", "string(max(received_at))")
-        ends, same_days = run_together(rows.sparkSession, span.first, lambda: self.ledger.read_near(rows))
-        return same_days.where(F.col("received_at").between(*(F.lit(end).cast("timestamp_ntz") for end in ends)))
+        span = rows.selectExpr(f"string(min({self._near}))", f"string(max({self._near}))")
+        ends, nearby = run_together(rows.sparkSession, span.first, lambda: self.ledger.read_near(rows))
+        kind = rows.schema[self._near].dataType
+        return nearby.where(F.col(self._near).between(*(F.lit(end).cast(kind) for end in ends)))
 
 
 def fan_out(*sinks: BatchSink) -> BatchSink:

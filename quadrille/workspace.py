@@ -14,6 +14,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,6 +81,12 @@ def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A short text that tells whether two tables hold the same rows, in whatever order."""
+    count, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38)"))).first()
+    return f"{count}:{total}"
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a local relation, which needs no Python worker and whose size the optimizer knows."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -38,6 +38,20 @@ def test_a_merge_rewrites_only_its_partitions_and_keeps_old_files(table, rows, t
     assert [Path(folder).name for folder in table.obsolete_folders()] == ["shard=0"]
 
 
+def test_a_writer_reclaims_only_what_it_superseded_itself(spark, table, rows, tmp_path):
+    earlier_state = table.read()
+    table.merge(rows((2, 10)), add_up)
+    assert table.reclaim(keep=1).obsolete_folders() and earlier_state.count() == 4
+    assert not table.reclaim().obsolete_folders() and len(list(tmp_path.glob("_commits/*"))) == 1
+    assert sorted(spark.read.parquet(str(tmp_path)).select("key", "n").collect()) == sorted(table.read().collect())
+
+    of_the_first_run, later = files_under(tmp_path), StoredTable(spark, str(tmp_path))
+    for _ in range(2):
+        later.merge(rows((2, 10)), add_up)
+    assert len(later.reclaim().obsolete_folders()) == 1 and of_the_first_run.items() <= files_under(tmp_path).items()
+    assert later.read().where("key = 2").first().n == 32
+
+
 def test_a_batch_is_applied_once(table, rows):
     for batch in (Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("a", 0), Batch("b", 0)):
         table.merge(rows((1, 100)), add_up, batch)
@@ -71,15 +85,15 @@ def test_a_second_writer_is_noticed(table, rows):
     assert table.read().count() == 5
 
 
-def test_an_interrupted_file_never_has_its_final_name(spark, tmp_path, monkeypatch):
+def test_an_interrupted_file_leaves_nothing_in_its_tree(spark, tmp_path, monkeypatch):
     def write_half(self, path, content):
         Path(path).write_bytes(content[:2])
         raise OSError("interrupted")
 
     monkeypatch.setattr(Folder, "_put", write_half)
     with pytest.raises(OSError):
-        Folder(qualify(spark, str(tmp_path))).write("1/2/3.json", b"content")
-    assert not (tmp_path / "1/2/3.json").exists()
+        Folder(qualify(spark, str(tmp_path / "tree")), drafts_outside=True).write("1/2/3.json", b"content")
+    assert files_under(tmp_path) and not files_under(tmp_path / "tree")
 
 
 def test_tasks_that_die_midway_leave_each_tile_once(spark, configure, tmp_path):

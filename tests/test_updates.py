@@ -1,7 +1,11 @@
+import os
 import random
+import shutil
 from datetime import datetime, timedelta
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,8 +14,10 @@ from quadrille.jobs import census_loading, feeds, inputs_sql, stored_tiles, upda
 from quadrille.jobs.inputs import FINE_GRID
 from quadrille.operators.pyramid import build_pyramid, sums
 from quadrille.plans.refresh import LiveTileset, StoredGrid, StoredPyramid
+from quadrille.sinks.stored_table import Batch, StoredTable
+from quadrille.sources.census_files import read_lines
 from quadrille.sources.tables import SCHEMAS
-from quadrille.streaming.feeds import arrival_batches, deliver, landing_stream, start_feed
+from quadrille.streaming.feeds import arrival_spans, catch_up, deliver, landing_stream, start_feed
 from quadrille.streaming.tiles import TileUpdates
 from quadrille.streaming.totals import FirstDeliveries, RunningTotals
 from quadrille.tileset import Tileset
@@ -86,7 +92,7 @@ def test_a_restarted_stream_counts_each_reading_once(spark, tmp_path, fails):
 
     def run(sink):
         stream = landing_stream(spark, str(tmp_path / "landing"), readings().schema)
-        once = FirstDeliveries(str(tmp_path / "ledger"), readings(), sink)
+        once = FirstDeliveries(str(tmp_path / "ledger"), readings(), sink, ["reading_id"], "received_at")
         start_feed(stream, once, str(tmp_path / "checkpoint")).awaitTermination()
 
     deliver(readings(1, 1, 2), str(tmp_path / "landing"), "first")
@@ -97,7 +103,7 @@ def test_a_restarted_stream_counts_each_reading_once(spark, tmp_path, fails):
         run(failing)
     deliver(readings(2, 3), str(tmp_path / "landing"), "only copies")
     run(totals)
-    assert [row.readings for row in sorted(totals.table.read().collect())] == [1, 3]
+    assert [row.readings for row in sorted(totals.read().collect())] == [1, 3]
 
 
 def test_a_running_feed_follows_its_landing_folder(spark, tmp_path):
@@ -116,10 +122,80 @@ def test_a_running_feed_follows_its_landing_folder(spark, tmp_path):
 
 
 @pytest.mark.parametrize("values", [[], [5, 5], [1, 2], list(range(100))])
-def test_arrival_batches_are_whole_and_in_order(spark, values):
-    batches = arrival_batches(small_table(spark, zip(values), "arrival long"), "arrival", 3)
-    assert [row.arrival for _, batch in batches for row in sorted(batch.collect())] == values
-    assert len(batches) == min(len(set(values)), 3)
+def test_arrival_spans_are_whole_and_in_order(spark, values):
+    rows = small_table(spark, zip(values), "arrival long")
+    spans = [sorted(rows.where(span).collect()) for span in arrival_spans(rows, "arrival", 3)]
+    assert [row.arrival for span in spans for row in span] == values
+    assert sum(map(bool, spans)) == min(len(set(values)), 3)
+
+
+def test_batches_are_bounded_and_progress_is_kept_by_file(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+
+    def land(name, values, days_old=0):
+        path = tmp_path / "table" / name
+        pq.write_table(pa.table({"n": values}), path, compression="none", use_dictionary=False)
+        os.utime(path, (0, path.stat().st_mtime - 86400 * days_old))
+
+    def taken():
+        batches = []
+
+        def sink(rows, _):
+            batches.append(sorted(row.n for row in rows.collect()))
+
+        catch_up(spark, str(tmp_path / "table"), "n long", "n", sink, str(tmp_path / "output"), batch_bytes=10_000)
+        return batches
+
+    land("small", range(1000), days_old=1)
+    land("large", range(1000, 4000))
+    batches = taken()
+    assert sum(batches, []) == list(range(4000)) and len(batches) == 4 and max(map(len, batches)) < 1100
+    (tmp_path / "table/large").unlink()
+    land("backdated", [7], days_old=400)
+    assert taken() == [[7]] and taken() == []
+    land("backdated", [7, 8])
+    assert [7, 8] in taken()
+
+
+def test_a_late_reading_does_not_rewrite_its_day(spark, tmp_path):
+    day = spark.range(50_000).selectExpr("DATE '2024-03-04' AS day", "xxhash64(id) AS cell", "1L AS n")
+    totals = RunningTotals(str(tmp_path), day, lambda rows: rows, ["day", "cell"], sums("n"), {"day": "day"})
+    totals(day, Batch("feed", 0))
+    of_the_day = set(totals.table.read().inputFiles())
+    for number in range(1, 5):
+        totals(day.where("cell = xxhash64(0L)"), Batch("feed", number))
+    files = set(totals.table.read().inputFiles())
+    assert of_the_day < files and len(files - of_the_day) == 1
+    assert totals.read().selectExpr("count(*)", "max(n)").first() == (50_000, 5)
+
+
+def test_a_change_rewrites_only_a_region_of_the_chosen_size(spark, tmp_path):
+    grid = StoredGrid(spark, str(tmp_path), ["pop"], region_cells=256)
+    grid.create(spark.range(-500, 500).selectExpr("id AS i", "0L AS j", "1D AS pop"))
+    grid.merge(small_table(spark, [(1, 0, 0, False, 9.0, None, None, MONDAY)], SCHEMAS["cell_updates"]))
+    assert grid.table.read_last_write().count() == 256
+
+
+def test_the_expiry_list_is_stored_first_and_survives_retries(spark, runs, tmp_path, monkeypatch):
+    unbroken, replace_rows = runs(updates.tile_table_refresh), StoredTable.replace_rows
+
+    def fail_on_own_tiles(table, *arguments):
+        if str(tmp_path) in table.path:
+            raise OSError("machine lost")
+        replace_rows(table, *arguments)
+
+    def assert_same_table(name):
+        assert_same_rows(StoredTable(spark, str(tmp_path / name)).read().collect(), unbroken.table(name).collect())
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(StoredTable, "replace_rows", fail_on_own_tiles)
+        updates.tile_table_refresh(spark, runs.data_dir, str(tmp_path))
+    assert_same_table("expired")
+    for _ in range(2):
+        assert_same_rows(updates.tile_table_refresh(spark, runs.data_dir, str(tmp_path)).collect(), unbroken.rows)
+    assert_same_table("expired")
+    assert_same_table("tiles")
+    assert {row.outcome for row in unbroken.table("expired").collect()} == {"added", "removed", "rewritten"}
 
 
 @pytest.mark.parametrize(
@@ -130,18 +206,71 @@ def test_running_a_job_again_changes_nothing(spark, runs, job):
     assert_same_rows(job(spark, runs.data_dir, str(run.output)).collect(), run.rows)
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "arrival"),
-    [(feeds.daily_readings_merge, "cell_readings", "received_at"), (feeds.stream_cell_files, "cell_lines", "line_id")],
-)
-def test_a_table_that_has_grown_is_taken_up_where_the_last_run_ended(spark, runs, tmp_path, job, table, arrival):
-    earlier = f"FROM {table} WHERE {arrival} < (SELECT quantile_disc({arrival}, 0.8) FROM {table})"
-    connect(runs.data_dir).execute(f"COPY ({earlier}) TO '{tmp_path}/{table}.parquet'")
-    runs.start(job)
+RESUMABLE = {
+    feeds.daily_readings_merge: "cell_readings",
+    feeds.stream_temporal_pyramid: "cell_readings",
+    feeds.stream_tile_activity: "cell_readings",
+    feeds.stream_late_readings: "cell_readings",
+    feeds.stream_demand_per_resident: "cell_readings",
+    feeds.stream_cell_files: "cell_lines",
+    updates.grid_upsert: "cell_updates",
+    updates.stream_tile_updates: "cell_updates",
+    stored_tiles.tile_store_merge: "tile_store",
+}
+
+
+@pytest.fixture(scope="module")
+def resumed(runs, tmp_path_factory):
+    """Each job's rows after a run on a random part of its table and another on all of it.
+
+    Copies, tied times, editions and tile sets all end up on both sides.
+    """
+
+    def in_two_sittings(job, name, folder):
+        table, dice = pq.read_table(f"{runs.data_dir}/{name}.parquet"), random.Random(1)
+        sittings = [dice.randrange(2) for _ in range(len(table))]
+        shutil.copy(f"{runs.data_dir}/grid_cells.parquet", folder)
+        (folder / f"{name}.parquet").mkdir()
+        for sitting in range(2):
+            pq.write_table(table.filter([n == sitting for n in sittings]), folder / f"{name}.parquet/{sitting}.parquet")
+            result = job(runs.spark, str(folder), str(folder / "output"))
+        return result.collect()
+
+    folders = {job: tmp_path_factory.mktemp("resumed") for job in RESUMABLE}
+    return {job: runs.submit(in_two_sittings, job, name, folders[job]) for job, name in RESUMABLE.items()}
+
+
+@pytest.mark.parametrize("job", RESUMABLE)
+def test_a_run_on_some_files_and_then_on_all_equals_a_fresh_run(runs, resumed, job):
+    assert_same_rows(resumed[job].result(), runs(job).rows)
+
+
+@pytest.mark.parametrize("job", [feeds.daily_readings_merge, stored_tiles.tile_store_merge])
+def test_a_table_that_has_moved_and_grown_counts_nothing_twice(spark, runs, tmp_path, job):
+    earlier = f"FROM {RESUMABLE[job]} USING SAMPLE 80 PERCENT (bernoulli, 1)"
+    connect(runs.data_dir).execute(f"COPY ({earlier}) TO '{tmp_path}/{RESUMABLE[job]}.parquet'")
     job(spark, str(tmp_path), str(tmp_path / "output"))
     assert_same_rows(job(spark, runs.data_dir, str(tmp_path / "output")).collect(), runs(job).rows)
 
 
+@pytest.mark.parametrize("route", ["folder", "table of lines"])
+def test_a_new_larger_csv_file_is_counted_once(spark, tmp_path, route):
+    folder, output = tmp_path / "csv", str(tmp_path / "output")
+    folder.mkdir()
+    for name, count in (("b", 10), ("a", 30)):
+        (folder / f"{name}.csv").write_text(f"LAEA200M_N{count}E0,,,1,1\n" * count + "bad line\n")
+        if route == "folder":
+            feed, pyramid = feeds.follow_cell_folder(spark, str(folder), output)
+            feed.awaitTermination()
+            levels = pyramid.read()
+        else:
+            read_lines(spark, str(folder)).write.mode("overwrite").parquet(str(tmp_path / "cell_lines.parquet"))
+            levels = feeds.stream_cell_files(spark, str(tmp_path), output)
+    assert dict(levels.where("z = 11").select("i", "line_count").collect()) == {10: 10, 30: 30}
+    refused = StoredTable(spark, f"{output}/quarantine").read().collect()
+    assert sorted((row.file_name[-5:], row.line_no) for row in refused) == [("a.csv", 31), ("b.csv", 11)]
+
+
 def test_an_edition_that_is_merged_again_is_unchanged(spark, runs):
     run = runs(census_loading.census_edition_merge)
     edition = [(row.id, row.new_ind_c) for row in run.rows if row.outcome != "deleted"]
