@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.functions.formula import fence
 from quadrille.functions.text import parse_number
 from quadrille.grid import CELL
 from quadrille.jobs.inputs import ISLAND_GRID, ISLAND_RULE, MAINLAND_GRID, MAINLAND_RULE, located
@@ -29,6 +30,7 @@ from quadrille.sources.census_files import (
     HeadedFiles,
     accepted_lines,
     parse_cell_lines,
+    parse_once,
     refused_lines,
 )
 from quadrille.sources.shapes import UNREADABLE, polygon_scan
@@ -66,19 +68,22 @@ def island_outlines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return index_from_bounds(shapes.where(~unreadable), ISLAND_GRID.size), refused
 
 
+@scratch_scope()
 def cell_file_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the headerless cell files into a typed table, and give every line's status."""
     output = output_folder(spark, output, "cell-files")
-    lines = parse_cell_lines(read_for_parsing(spark, data_dir, "cell_lines"))
+    lines = parse_once(parse_cell_lines(read_for_parsing(spark, data_dir, "cell_lines")), *CELL_FIELDS)
     cells = _store(accepted_lines(lines).select("line_id", *CELL_FIELDS), refused_lines(lines), output, "cells")
     refused = StoredTable(spark, f"{output}/quarantine").read().select("line_id", F.col("reason").alias("status"))
     return refused.unionByName(cells.withColumn("status", F.lit("ok")), allowMissingColumns=True)
 
 
+@scratch_scope()
 def zone_file_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load zone files of unknown schema into a table with inferred types, and describe each column."""
     output = output_folder(spark, output, "zone-files")
     files = HeadedFiles.from_lines(read_for_parsing(spark, data_dir, "zone_lines"))
+    files = replace(files, records=parse_once(files.records, "fields"))
     profile = _store(files.profile(), refused_lines(files.records), output, "columns")
     write_parquet(files.typed(profile), f"{output}/zones")
     return profile
@@ -102,20 +107,32 @@ def island_census_prepare(spark: SparkSession, data_dir: str, output: str | None
     return _store(grid, refused, output_folder(spark, output, "island-grid"), "grid")
 
 
-def census_files_to_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """From raw cell and zone files to a stored grid table, with every bad line in the quarantine."""
-    lines = located_lines(read_for_parsing(spark, data_dir, "cell_lines"))
-    files = HeadedFiles.from_lines(read_for_parsing(spark, data_dir, "zone_lines"))
-    cells = accepted_lines(lines).select(F.col("line_id").alias("cell_line_id"), *CELL, "idk", "ind_c")
-    figures = [parse_number(files.text(name)).alias(name) for name in _ZONE_FIGURES]
-    zones = accepted_lines(files.records).withColumnRenamed("line_id", "zone_line_id")
-    zones = fence(zones.select("zone_line_id", files.text("idk").alias("idk"), *figures))
+def census_grid(cell_lines: DataFrame, zone_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The grid table that the lines of raw cell and zone files give, and the refused lines with a ``reason``."""
+
+    def parse_zones() -> DataFrame:
+        files = HeadedFiles.from_lines(zone_lines)
+        figures = [parse_number(files.text(name)).alias(name) for name in _ZONE_FIGURES]
+        return parse_once(files.records, files.text("idk").alias("idk"), *figures)
+
+    parsed_cells, parsed_zones = run_together(
+        cell_lines.sparkSession, lambda: parse_once(located_lines(cell_lines), *CELL, "idk", "ind_c"), parse_zones
+    )
+    cells = accepted_lines(parsed_cells).select(F.col("line_id").alias("cell_line_id"), *CELL, "idk", "ind_c")
+    zones = accepted_lines(parsed_zones).select(F.col("line_id").alias("zone_line_id"), "idk", *_ZONE_FIGURES)
     shared = cell_polygons(apportion(cells, zones, MAINLAND_RULE), MAINLAND_GRID)
     grid = shared.select("cell_line_id", "zone_line_id", *CELL, "geom", "srid", "pop", *MAINLAND_RULE.shares)
-    refused = refused_lines(lines).unionByName(refused_lines(files.records))
-    return _store(grid, refused, output_folder(spark, output, "census-files"), "grid").drop("geom", "srid")
+    return grid, refused_lines(parsed_cells).unionByName(refused_lines(parsed_zones))
 
 
+@scratch_scope()
+def census_files_to_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """From raw cell and zone files to a stored grid table, with every bad line in the quarantine."""
+    lines = (read_for_parsing(spark, data_dir, name) for name in ("cell_lines", "zone_lines"))
+    return _store(*census_grid(*lines), output_folder(spark, output, "census-files"), "grid").drop("geom", "srid")
+
+
+@scratch_scope()
 def census_edition_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the new edition's cell files into the stored cell table, and return the log of what changed."""
     output = output_folder(spark, output, "census-edition")
@@ -124,7 +141,7 @@ def census_edition_merge(spark: SparkSession, data_dir: str, output: str | None
         return merge_rows(cells.where(~F.col("id").isin(NULL_MARKS)), ["id"], sums("ind_c"))
 
     table = StoredTable(spark, f"{output}/cells", hashed("id", spark.sparkContext.defaultParallelism))
-    lines = parse_cell_lines(read_for_parsing(spark, data_dir, "cell_lines"))
+    lines = parse_once(parse_cell_lines(read_for_parsing(spark, data_dir, "cell_lines")), "id", "ind_c")
     run_together(
         spark,
         lambda: table.exists() or table.create(per_id(read_table(spark, data_dir, "mainland_cells"))),

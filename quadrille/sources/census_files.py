@@ -1,6 +1,7 @@
 """Census CSV files, handled as tables of lines so that every refusal names its file and line.
 
-A table of lines has ``line_id``, ``file_name``, ``line_no`` and ``line``. No record spans lines.
+A table of lines has ``line_id``, ``file_name``, ``line_no`` and ``line``. No record spans lines. The id is unique
+within one table; from one reading of the files to the next, a line is known by its file and number.
 """
 
 from __future__ import annotations
@@ -29,14 +30,17 @@ _PARSERS = {"string": lambda text: text, "bigint": parse_integer, "double": pars
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as a table of lines. Large files are read in splits and numbered across them."""
-    lines = materialize(
-        spark.read.text(path).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("line"),
-        )
-    )
+    return number_lines(with_origin(spark.read.text(path)))
+
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """Give the rows of Spark's text reader, batch or streaming, the file and the split that they come from."""
+    return text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "value AS line")
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Turn the result of `with_origin` into a table of lines."""
+    lines = materialize(rows.withColumn("line_id", F.monotonically_increasing_id()))
     splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
     last_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     numbered = lines.join(splits.withColumn("last_no", last_no), ["file_name", "split"])
@@ -64,6 +68,12 @@ def parse_cell_lines(lines: DataFrame, fields: Mapping[str, str] = CELL_FIELDS)
     return fence(typed.withColumn("status", status).selectExpr(*lines.columns, "status", *accepted))
 
 
+def parse_once(parsed: DataFrame, *fields: str | Column) -> DataFrame:
+    """Store parsed lines for several readers: their ``status``, the given fields, and the text of refused ones only."""
+    line = F.when(F.col("status") != "ok", F.col("line")).alias("line")
+    return materialize(parsed.select("line_id", "file_name", "line_no", line, "status", *fields))
+
+
 def refused_lines(parsed: DataFrame) -> DataFrame:
     """The lines whose ``status`` is not 'ok', with that status as their ``reason``."""
     return parsed.where(F.col("status") != "ok").select(*LINE, F.col("status").alias("reason"))
@@ -87,12 +97,21 @@ class HeadedFiles:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> HeadedFiles:
-        """Take the names from the first header, and accept the lines that have as many fields."""
-        headers = lines.where(F.col("line_no") == 1).orderBy("file_name").limit(1)
-        header = headers.select(split_csv(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}")))).first()
-        names = [name.lower() for name in header[0]] if header else []
+        """Take the names that most headers have, in any letter case, and accept the lines with as many fields.
+
+        The lines of a file with other names, or another order, have the status 'other_header'.
+        """
+        spelt = split_csv(F.lower(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}"))))
+        headers = lines.where(F.col("line_no") == 1).select("file_name", spelt.alias("names"))
+        votes = headers.groupBy("names").agg(F.count("*").alias("files"), F.min("file_name").alias("first"))
+        commonest = votes.orderBy(F.desc("files"), "first").take(2)
+        names = commonest[0].names if commonest else []
         records = lines.where(F.col("line_no") != 1).withColumn("fields", split_csv(F.col("line")))
         status = F.when(F.size("fields") == len(names), "ok").otherwise("field_count")
+        if len(commonest) > 1:
+            others = headers.where(F.col("names") != F.lit(names)).selectExpr("file_name", "'other_header' AS status")
+            records = records.join(materialize(others.distinct()), "file_name", "left")
+            status = F.coalesce("status", status)
         return cls(names, fence(records.withColumn("status", status)))
 
     def text(self, name: str) -> Column:
