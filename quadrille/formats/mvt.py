@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Iterator, Sequence
-from typing import Any
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quadrille.formats.wire import (
     BYTES,
     FIXED32,
     FIXED64,
     VARINT,
+    Fields,
+    Reader,
     byte_strings,
     bytes_field,
     concat,
@@ -21,8 +23,6 @@ from quadrille.formats.wire import (
     join_runs,
     offsets_of,
     packed_field,
-    read_fields,
-    read_repeated,
     varints,
     zigzag,
 )
@@ -39,17 +39,31 @@ POLYGON = 3
 MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
 
 
-def encode_tiles(
-    offsets: np.ndarray, rings: pa.Array, properties: dict[str, pa.Array], layer: str, extent: int
-) -> pa.Array:
-    """One single-layer tile for each run of rows. A row is a closed pixel ring and its properties."""
+def encode_features(
+    offsets: np.ndarray, rings: pa.Array, properties: list[pa.Array], values_before: int = 0
+) -> tuple[pa.Array, int]:
+    """The features and values of a layer, for each run of rows. A row is a closed pixel ring and its properties.
+
+    The first run continues a layer that lists ``values_before`` values. Also gives how many the last run's lists.
+    """
     tile_of_row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    tags, values = _tags_and_values(tile_of_row, list(properties.values()))
+    listed = np.zeros(len(offsets) - 1, np.int64)
+    listed[0] = values_before
+    tags, values = _tags_and_values(tile_of_row, properties, listed)
     features = bytes_field(FEATURE, concat(tags, bytes([GEOMETRY_TYPE, POLYGON]), _geometries(rings)))
-    head = bytes([VERSION, 2]) + _text_fields(NAME, [layer])
-    keys = _text_fields(KEY, list(properties))
-    tail = bytes([LAYER_EXTENT]) + varints(np.array([extent]))[0].as_py()
-    return bytes_field(LAYER, concat(head, join_runs(features, offsets), keys, *values, tail))
+    return concat(join_runs(features, offsets), *values), int(listed[-1])
+
+
+def layer_head(layer: str, keys: list[str], extent: int) -> bytes:
+    """What a layer has besides its features and values."""
+    sizing = bytes([LAYER_EXTENT]) + varints(np.array([extent]))[0].as_py()
+    return bytes([VERSION, 2]) + _text_fields(NAME, [layer]) + _text_fields(KEY, keys) + sizing
+
+
+def tile_head(layer_size: int) -> bytes:
+    """What comes before the one layer of a tile."""
+    groups = [layer_size >> shift & 127 | 128 for shift in range(0, layer_size.bit_length(), 7)]
+    return bytes([LAYER, *groups[:-1], groups[-1] & 127])
 
 
 def _text_fields(key: int, texts: list[str]) -> bytes:
@@ -71,11 +85,13 @@ def _geometries(rings: pa.Array) -> pa.Array:
     return packed_field(GEOMETRY, numbers, offsets)
 
 
-def _tags_and_values(tile_of_row: np.ndarray, columns: list[pa.Array]) -> tuple[pa.Array, list[pa.Array]]:
-    """Each row's (key, value) numbers and, per value type, each tile's table of distinct values."""
+def _tags_and_values(
+    tile_of_row: np.ndarray, columns: list[pa.Array], already_listed: np.ndarray
+) -> tuple[pa.Array, list[pa.Array]]:
+    """Each row's (key, value) numbers and, per value type, each tile's distinct values, which are counted in."""
     rows, tiles = len(tile_of_row), tile_of_row[-1] + 1
     tags = np.full((rows, len(columns), 2), -1)
-    already_listed, tables = np.zeros(tiles, np.int64), []
+    tables = []
     for value_type in dict.fromkeys(column.type for column in columns):
         keys = np.array([key for key, column in enumerate(columns) if column.type == value_type])
         stacked = pa.concat_arrays([columns[key] for key in keys])
@@ -115,57 +131,82 @@ def _values(values: pa.Array) -> pa.Array:
     return bytes_field(STRING, values.cast(pa.large_binary()))
 
 
-def decode_features(tile: bytes, names: Sequence[str]) -> Iterator[tuple[list, list]]:
-    """The named properties and the still encoded geometry of every feature of a tile, layer after layer."""
-    for key, layer in read_fields(tile):
-        if key != LAYER:
-            continue
-        fields = read_fields(layer)
-        keys = [value.decode() for key, value in fields if key == KEY]
-        slots = [names.index(name) if name in names else len(names) for name in keys]
-        values = [value for key, value in fields if key == VALUE]
-        for feature in (value for key, value in fields if key == FEATURE):
-            tags, geometry = [], []
-            for key, value in read_fields(feature):
-                if key in (TAGS, ONE_TAG):
-                    tags.append(value)
-                elif key in (GEOMETRY, ONE_GEOMETRY_NUMBER):
-                    geometry.append(value)
-            numbers, found = iter(read_repeated(tags)), [b""] * (len(names) + 1)
-            for key, value in zip(numbers, numbers, strict=True):
-                found[slots[key]] = values[value]
-            yield list(map(_read_value, found[:-1])), geometry
-
-
-def _read_value(message: bytes) -> Any:
-    for key, value in read_fields(message):
-        if key == STRING:
-            return value.decode()
-        if key in (DOUBLE, FLOAT):
-            return struct.unpack("<d" if key == DOUBLE else "<f", value)[0]
-        if key == UINT:
-            return value
-        if key == INT:
-            return value - (value >> 63 << 64)
-        if key == SINT:
-            return (value >> 1) ^ -(value & 1)
-        if key == BOOL:
-            return bool(value)
-    return None
-
-
-def count_vertices(geometry: list) -> int:
-    """The points that a geometry's commands visit. Closing a ring adds none."""
-    numbers = read_repeated(geometry)
-    place = vertices = 0
-    while place < len(numbers):
-        count, command = divmod(numbers[place], 8)
-        place += 1
-        if command in (MOVE_TO, LINE_TO):
-            vertices += count
-            place += 2 * count
-        elif command != CLOSE_PATH:
-            raise ValueError(f"unknown geometry command {command}")
-    if place > len(numbers):
-        raise ValueError("a geometry is cut off")
+class Features(NamedTuple):
+    """The features of many tiles, layer after layer. Those of a ``damaged`` tile are incomplete."""
+
+    tile: np.ndarray
+    properties: list[pa.Array]
+    vertices: np.ndarray | None
+    damaged: np.ndarray
+
+
+def decode_features(tiles: Sequence[bytes], properties: Mapping[str, str], with_geometry: bool) -> Features:
+    """Read properties as 'string', 'bigint' or 'double'; one that is absent or of another type is null."""
+    reader = Reader(tiles)
+    layers = reader.fields(reader.payloads).having(LAYER)
+    parts = reader.fields(layers, long_with=(NAME, FEATURE, KEY, VALUE, LAYER_EXTENT, VERSION))
+    features, keys, values = (parts.having(key) for key in (FEATURE, KEY, VALUE))
+    members = reader.fields(features)
+
+    numbers, feature = reader.numbers(members.having(TAGS, ONE_TAG))
+    is_paired = np.bincount(feature, minlength=len(features.key)) % 2 == 0
+    reader.require(features, is_paired)
+    tags, feature = numbers[is_paired[feature]].reshape(-1, 2).T, feature[is_paired[feature]][::2]
+    firsts = np.array([np.searchsorted(table.message, np.arange(len(layers.key) + 1)) for table in (keys, values)])
+    is_listed = (tags < np.diff(firsts).astype(np.uint64)[:, features.message[feature]]).all(axis=0)
+    reader.damaged[features.payload[feature[~is_listed]]] = True
+    key, value = (tags.view(np.int64) + firsts[:, features.message[feature]])[:, is_listed]
+
+    slot = pc.index_in(_texts(reader, keys), pa.array(properties, pa.large_string())).fill_null(-1).to_numpy()[key]
+    chosen = np.full((len(properties) + 1, len(features.key)), -1)
+    chosen[slot, feature[is_listed]] = value
+    columns = [_read_values(reader, values, places, kind) for places, kind in zip(chosen, properties.values())]
+    vertices = _count_vertices(reader, features, members) if with_geometry else None
+    return Features(features.payload, columns, vertices, reader.damaged)
+
+
+def _texts(reader: Reader, fields: Fields) -> pa.Array:
+    contents = reader.contents(fields)
+    try:
+        return contents.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        mended = pa.array([content.decode(errors="replace") for content in contents.to_pylist()], pa.large_string())
+        reader.require(fields, pc.equal(mended.cast(contents.type), contents).to_numpy(zero_copy_only=False))
+        return mended
+
+
+def _read_values(reader: Reader, values: Fields, places: np.ndarray, kind: str) -> pa.Array:
+    """The values at some places of the layers' tables, where -1 is none. Each is read once, however often used."""
+    used = np.flatnonzero(np.bincount(places[places >= 0], minlength=len(values.key)))
+    fields = reader.fields(values.take(used))
+    if kind == "string":
+        found = [(fields.having(STRING), _texts(reader, fields.having(STRING)))]
+    else:
+        unsigned, signed, zigzagged = (reader.numbers(fields.having(key))[0] for key in (UINT, INT, SINT))
+        numbers = {UINT: unsigned, INT: signed.view(np.int64), SINT: (zigzagged >> 1 ^ -(zigzagged & 1)).view(np.int64)}
+        if kind == "double":
+            numbers |= {key: reader.fixed(fields.having(key), form) for key, form in ((DOUBLE, "<f8"), (FLOAT, "<f4"))}
+            columns = [pa.array(own.astype(np.float64)) for own in numbers.values()]
+        else:
+            columns = [pa.array(own.view(np.int64), mask=own >= 2**63) for own in numbers.values()]
+        found = list(zip(map(fields.having, numbers), columns))
+    read = np.concatenate([used[own.message] for own, _ in found])
+    row_of = np.full(len(values.key) + 1, -1)
+    row_of[read] = np.arange(len(read))
+    return pa.concat_arrays([column for _, column in found]).take(pa.array(row_of[places], mask=row_of[places] < 0))
+
+
+def _count_vertices(reader: Reader, features: Fields, members: Fields) -> np.ndarray:
+    """The points that each feature's commands visit. Closing a ring adds none."""
+    numbers, feature = reader.numbers(members.having(GEOMETRY, ONE_GEOMETRY_NUMBER))
+    offsets = np.searchsorted(feature, np.arange(len(features.key) + 1))
+    places, ends, vertices = offsets[:-1].copy(), offsets[1:], np.zeros(len(features.key), np.int64)
+    drawing = np.flatnonzero(places < ends)
+    while len(drawing):
+        count, command = np.divmod(numbers[places[drawing]], 8)
+        points = np.where(np.isin(command, (MOVE_TO, LINE_TO)), count.view(np.int64), 0)
+        vertices[drawing] += points
+        places[drawing] += np.where(np.isin(command, (MOVE_TO, LINE_TO, CLOSE_PATH)), 1 + 2 * points, len(numbers) + 1)
+        drawing = drawing[places[drawing] < ends[drawing]]
+    reader.require(features, places == ends)
     return vertices

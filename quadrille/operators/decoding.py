@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from operator import call
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quadrille.formats import geojson, mvt
 from quadrille.functions.text import quoted_name
-from quadrille.operators.payloads import flat_map_rows, unpack
+from quadrille.operators.payloads import flat_map_rows, map_batches, unpack
+
+# Uncompressed bytes of vector tiles that are decoded together.
+_DECODED_BYTES = 2 << 20
 
 # What damaged bytes or a document of the wrong shape can raise while being read.
-_DAMAGE = (ValueError, LookupError, TypeError, AttributeError, OverflowError, RecursionError, struct.error)
+_DAMAGE = (ValueError, LookupError, TypeError, AttributeError, OverflowError, RecursionError)
 
 
 def _text(value: Any) -> bytes | None:
@@ -43,12 +48,11 @@ def tile_features(
     decode completely gives a single row, with nothing but its keys and the ``error``.
     """
     names, readers = list(properties), [_READERS[kind] for kind in properties.values()]
-    text_codec, binary_codec = ((module.decode_features, module.count_vertices) for module in (geojson, mvt))
+    features, vertices, decode_binary = geojson.decode_features, geojson.count_vertices, mvt.decode_features
 
-    def decode(data: bytes | None, kind: str) -> list[tuple]:
+    def from_text(data: bytes | None) -> list[tuple]:
         status, content = unpack(data)
         if content is not None:
-            features, vertices = text_codec if kind == "json" else binary_codec
             try:
                 return [
                     (number, *map(call, readers, found), vertices(geometry), None)
@@ -58,8 +62,21 @@ def tile_features(
                 status = "undecodable"
         return [(None,) * (len(readers) + 2) + (status,)]
 
+    def from_binary(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows, statuses, contents in _unpacked(batches):
+            found = decode_binary([content or b"" for content in contents], properties, with_geometry=True)
+            sound = np.flatnonzero(~found.damaged[found.tile])
+            tile, columns = found.tile[sound], [column.take(sound) for column in found.properties]
+            numbers = sound - np.searchsorted(found.tile, tile) + 1
+            yield [*(key.take(tile) for key in rows), numbers, *columns, found.vertices[sound], pa.nulls(len(tile))]
+            refused = np.flatnonzero(found.damaged | [content is None for content in contents])
+            errors = ["undecodable" if found.damaged[n] else statuses[n] for n in refused]
+            yield [*(key.take(refused) for key in rows), *[pa.nulls(len(refused))] * (len(names) + 2), errors]
+
     columns = _ddl({"feature_no": "int", **properties, "vertices": "int", "error": "string"})
-    return flat_map_rows(tiles, decode, [payload, tile_format], columns, keys)
+    is_text = tile_format.eqNullSafe("json")
+    binary = map_batches(tiles.where(~is_text).select(*keys, payload), _schema(tiles, keys, columns), from_binary)
+    return binary.union(flat_map_rows(tiles.where(is_text), from_text, [payload], columns, keys))
 
 
 def geojson_properties(tiles: DataFrame, keys: Sequence[str], payload: str, properties: Mapping[str, str]) -> DataFrame:
@@ -73,14 +90,33 @@ def mvt_properties(tiles: DataFrame, keys: Sequence[str], payload: str, properti
     """The keys and typed properties of every feature of plain or gzipped vector tiles. Damage is an error."""
     vectors = {name: kind for name, kind in properties.items() if kind not in _READERS}
     stored = {**properties, **dict.fromkeys(vectors, "string")}
-    names, readers, features = list(stored), [_READERS[kind] for kind in stored.values()], mvt.decode_features
+    decode_binary = mvt.decode_features
 
-    def decode(data: bytes) -> list[tuple]:
-        return [tuple(map(call, readers, found)) for found, _ in features(unpack(data)[1], names)]
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows, _, contents in _unpacked(batches):
+            if None in contents or (found := decode_binary(contents, stored, with_geometry=False)).damaged.any():
+                raise ValueError("a tile is missing or broken")
+            yield [*(key.take(found.tile) for key in rows), *found.properties]
 
-    decoded = flat_map_rows(tiles, decode, [payload], _ddl(stored), keys)
+    decoded = map_batches(tiles.select(*keys, payload), _schema(tiles, keys, _ddl(stored)), decode)
     return decoded.withColumns({name: F.from_json(name, kind) for name, kind in vectors.items()})
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], tuple, tuple]]:
+    """Groups of tiles of bounded size: their key columns, and the statuses and contents of their last column."""
+    for batch in batches:
+        group, size = [], 0
+        for done, data in enumerate(batch.columns[-1], 1):
+            group.append(unpack(data.as_py()))
+            size += len(group[-1][1] or b"")
+            if size > _DECODED_BYTES or done == len(batch):
+                yield batch[done - len(group) : done].columns[:-1], *zip(*group)
+                group, size = [], 0
+
+
+def _schema(tiles: DataFrame, keys: Sequence[str], columns: str) -> StructType:
+    return StructType(tiles.select(*keys).schema.fields + StructType.fromDDL(f"struct<{columns}>").fields)
+
+
 def _ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted_name(name)} {kind}" for name, kind in types.items())

@@ -7,6 +7,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,7 +15,27 @@ from pyspark.sql.types import StructType
 
 GZIP_MAGIC = b"\x1f\x8b"
 
-_BATCH_BYTES = 16 << 20
+BATCH_BYTES = 16 << 20
+
+
+def map_batches(
+    df: DataFrame, schema: StructType | str, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
+) -> DataFrame:
+    """``mapInArrow`` for a function that yields plain lists of columns, which are converted to the schema."""
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    large_types = df.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    arrow = to_arrow_schema(fields, prefers_large_types=large_types)
+
+    def as_type(values: pa.Array | Sequence, kind: pa.DataType) -> pa.Array:
+        if isinstance(values, pa.Array):
+            return values.cast(options=pc.CastOptions(kind, allow_invalid_utf8=True))
+        return pa.array(values, kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(batches):
+            yield pa.record_batch([as_type(*pair) for pair in zip(columns, arrow.types, strict=True)], schema=arrow)
+
+    return df.mapInArrow(run, fields)
 
 
 def flat_map_rows(
@@ -30,15 +51,12 @@ def flat_map_rows(
     payloads that grow a hundredfold do not exhaust a worker.
     """
     schema = StructType(df.select(*keep).schema.fields + StructType.fromDDL(results).fields)
-    large_types = df.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-    arrow_schema, kept = to_arrow_schema(schema, prefers_large_types=large_types), len(keep)
+    kept = len(keep)
 
-    def assemble(batch: pa.RecordBatch, origins: list[int], rows: list[tuple]) -> pa.RecordBatch:
-        carried = [column.take(origins) for column in batch.columns[:kept]]
-        made = [pa.array(values, kind) for values, kind in zip(zip(*rows), arrow_schema.types[kept:])]
-        return pa.RecordBatch.from_arrays(carried + made, names=arrow_schema.names)
+    def assemble(batch: pa.RecordBatch, origins: list[int], rows: list[tuple]) -> list:
+        return [*(column.take(origins) for column in batch.columns[:kept]), *zip(*rows)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             origins, rows, size = [], [], 0
             for origin, values in enumerate(zip(*batch.columns[kept:])):
@@ -46,14 +64,14 @@ def flat_map_rows(
                     origins.append(origin)
                     rows.append(row)
                     size += 256 + (len(row[-1]) if isinstance(row[-1], bytes) else 0)
-                    if size > _BATCH_BYTES:
+                    if size > BATCH_BYTES:
                         yield assemble(batch, origins, rows)
                         origins, rows, size = [], [], 0
             if rows:
                 yield assemble(batch, origins, rows)
 
     inputs = [(F.col(a) if isinstance(a, str) else a).alias(f"_argument_{k}") for k, a in enumerate(arguments)]
-    return df.select(*keep, *inputs).mapInArrow(run, schema)
+    return map_batches(df.select(*keep, *inputs), schema, run)
 
 
 def pack(content: bytes, level: int = 9) -> bytes:
