@@ -31,9 +31,12 @@ _CUT_EDGE = f"""CASE
     WHEN {_depth("_a")} >= 0D THEN if({_depth("_b")} >= 0D, array(_a), array(_a, {_CROSSING}))
     WHEN {_depth("_b")} >= 0D THEN array({_CROSSING})
     ELSE array() END"""
+_MIDDLE = "int(least(floor((array_min($inside.{0}) + array_max($inside.{0})) / 2), $high - 1))"
+_ONE_PIXEL = f"""zip_with(array(0, 1, 1, 0, 0), array(0, 0, 1, 1, 0), (_east, _south) ->
+    named_struct('px', {_MIDDLE.format("u")} + _east, 'py', {_MIDDLE.format("v")} + _south))"""
 
 # Sutherland-Hodgman clipping: from an open convex outline to its part between low and high, rounded and closed.
-# The ring is null if that has no area.
+# If rounding leaves that no area, the ring is the one pixel at its middle.
 _CLIPPED_RING = Formula(
     sides="""array(
         struct(1D AS u, 0D AS v, $low AS bound), struct(-1D AS u, 0D AS v, -$high AS bound),
@@ -44,7 +47,7 @@ _CLIPPED_RING = Formula(
     vertices="filter($rounded, (_p, _k) -> _p != $rounded[(_k + 1) % size($rounded)])",
     crosses=_over_edges("$vertices", "1L * _a.px * _b.py - 1L * _a.py * _b.px"),
     twice_area="aggregate($crosses, 0L, (_sum, _cross) -> _sum + _cross)",
-    ring="CASE WHEN $twice_area > 0 THEN concat($vertices, slice($vertices, 1, 1)) END",
+    ring=f"if($twice_area > 0, concat($vertices, slice($vertices, 1, 1)), {_ONE_PIXEL})",
 )
 
 
@@ -52,7 +55,7 @@ def clip_to_tile(pairs: DataFrame, extent: int = EXTENT, buffer: int = BUFFER) -
     """Add ``ring`` to the rows of `touched_tiles`.
 
     The ring is an array of (px, py), with py growing southward. It is closed, has a positive area and repeats
-    no vertex twice in a row. A cell so small that rounding leaves it no area cannot be drawn and has no row.
+    no vertex twice in a row. A cell so small that rounding leaves it no area is drawn as one pixel.
     """
     in_pixels = {f"{c}_{u}": f"({c}_{u} - {x}) * {double(extent)}" for c in _CLOCKWISE for u, x in ("ux", "vy")}
     pixels = corners_in_tile_units(pairs).selectExpr(
@@ -68,4 +71,4 @@ def clip_to_tile(pairs: DataFrame, extent: int = EXTENT, buffer: int = BUFFER) -
     outline = ", ".join(f"named_struct('u', {corner}_u, 'v', {corner}_v)" for corner in _CLOCKWISE)
     clipped = _CLIPPED_RING.inline("$ring", outline=f"array({outline})", low=low, high=high)
     ring = f"CASE WHEN {' AND '.join(needs_only_rounding)} THEN array({rounded}) ELSE {clipped} END AS ring"
-    return fence(pixels.selectExpr(f"* EXCEPT ({', '.join(in_pixels)})", ring)).where("ring IS NOT NULL")
+    return fence(pixels.selectExpr(f"* EXCEPT ({', '.join(in_pixels)})", ring))

@@ -1,18 +1,28 @@
-"""GeoJSON tiles, assembled as text inside the JVM."""
+"""GeoJSON tiles, whose features are written as text inside the JVM."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.formats.wire import join_runs
 from quadrille.functions.formula import fence
 from quadrille.grid import CELL, CORNERS, TILE, GridSpec
 from quadrille.operators.geometry import cell_areas, cell_centres, cell_corners
+from quadrille.operators.tile_stream import Piece, TileStream, tile_runs
 from quadrille.operators.tiling import assign_tiles
 
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
+_OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
+
+
+def as_json(value: Column) -> Column:
+    """A nested value as JSON, with its nulls. A time has a fraction of a second only if it needs one."""
+    text = F.to_json(value, {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"})
+    return F.replace(text, F.lit('.000000Z"'), F.lit('Z"'))
 
 
 def _position(lon: str, lat: str) -> str:
@@ -31,44 +41,64 @@ def geojson_tiles(levels: DataFrame, spec: GridSpec, measures: Sequence[str]) ->
     """One FeatureCollection of unclipped polygons per home tile: ``z``, ``x``, ``y``, ``features``, ``tile``.
 
     Besides the measures, a feature has ``area`` on the ellipsoid and ``area_projected`` in the grid's plane.
+    Each tile is built as one string. To write tiles of any size, use `feature_collections`.
     """
-    return encode_polygons(assign_tiles(levels, spec), spec, measures)
+    return _as_values(polygon_features(assign_tiles(levels, spec), spec, measures))
 
 
 def point_tiles(levels: DataFrame, spec: GridSpec, measures: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
     """Like `geojson_tiles`, but each cell is only its centre. ``totals`` are measures to sum per tile."""
-    return encode_points(assign_tiles(levels, spec), spec, measures, totals)
+    return _as_values(point_features(assign_tiles(levels, spec), spec, measures), totals)
 
 
-def encode_polygons(homes: DataFrame, spec: GridSpec, measures: Sequence[str]) -> DataFrame:
-    """`geojson_tiles` for the rows of `assign_tiles`, of all tiles or only of some."""
-    cells = fence(cell_areas(cell_corners(homes.repartition(*TILE), spec)))
+def polygon_features(homes: DataFrame, spec: GridSpec, measures: Sequence[str]) -> DataFrame:
+    """Add each cell's ``_feature`` to the rows of `assign_tiles`, which are put in order of tile and position."""
+    cells = fence(cell_areas(cell_corners(_by_tile(homes), spec)))
     properties = ["area", F.expr("cell_size * cell_size AS area_projected"), *measures]
-    return _feature_collections(geojson_geometry(cells), properties)
+    return _with_feature(geojson_geometry(cells), properties)
 
 
-def encode_points(homes: DataFrame, spec: GridSpec, measures: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
-    """`point_tiles` for the rows of `assign_tiles`, of all tiles or only of some."""
-    centres = cell_centres(homes.repartition(*TILE), spec)
+def point_features(homes: DataFrame, spec: GridSpec, measures: Sequence[str]) -> DataFrame:
+    """Like `polygon_features`, but each cell is only its centre."""
     point = F.expr(f"""concat('{{"type":"Point","coordinates":', {_position("lon", "lat")}, '}}')""")
-    return _feature_collections(centres.withColumn("geojson", point), measures, totals)
+    return _with_feature(cell_centres(_by_tile(homes), spec).withColumn("geojson", point), measures)
+
+
+def feature_collections(features: DataFrame) -> TileStream:
+    """The tiles of `polygon_features` or `point_features`, as pieces no larger than a batch of rows."""
+    opening, closing = _OPENING.encode(), _CLOSING.encode()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        current = None
+        for batch in batches:
+            runs = tile_runs(batch)
+            texts = join_runs(batch["listed"].cast(pa.large_binary()), np.array([0, *(end for _, _, end in runs)]))
+            for (address, start, end), text in zip(runs, texts):
+                if current not in (None, address):
+                    yield current, 0, closing
+                yield address, end - start, text.as_py() if address == current else opening + text.as_py()[1:]
+                current = address
+        if current:
+            yield current, 0, closing
+
+    return TileStream(features.select(*TILE, F.concat(F.lit(","), "_feature").alias("listed")), encode)
 
 
-def _feature_collections(
-    cells: DataFrame, properties: Sequence[str | Column], totals: Sequence[str] = ()
-) -> DataFrame:
+def _by_tile(homes: DataFrame) -> DataFrame:
     """Features go in order of position, so the same cells always give the same text."""
-    feature = F.concat(
-        F.lit('{"type":"Feature","geometry":'),
-        "geojson",
-        F.lit(',"properties":'),
-        F.to_json(F.struct(*properties), JSON_OPTIONS),
-        F.lit("}"),
-    )
-    features = F.sort_array(F.collect_list(F.struct(*CELL, "_feature")))["_feature"]
-    tile = F.concat(F.lit('{"type":"FeatureCollection","features":['), F.concat_ws(",", features), F.lit("]}"))
+    return homes.repartition(*TILE).sortWithinPartitions(*TILE, *CELL)
+
+
+def _with_feature(cells: DataFrame, properties: Sequence[str | Column]) -> DataFrame:
+    parts = F.lit('{"type":"Feature","geometry":'), "geojson", F.lit(',"properties":'), as_json(F.struct(*properties))
+    return cells.withColumn("_feature", F.concat(*parts, F.lit("}")))
+
+
+def _as_values(features: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*CELL, "_feature")))["_feature"]
+    tile = F.concat(F.lit(_OPENING), F.concat_ws(",", in_order), F.lit(_CLOSING))
     return (
-        fence(cells.select(*TILE, *CELL, *totals, feature.alias("_feature")))
+        fence(features.select(*TILE, *CELL, *totals, "_feature"))
         .groupBy(*TILE)
         .agg(F.count("*").alias("features"), *(F.sum(name).alias(name) for name in totals), tile.alias("tile"))
     )

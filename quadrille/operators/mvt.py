@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadrille.formats.mvt import encode_tiles
+from quadrille.formats.mvt import encode_features, layer_head, tile_head
+from quadrille.formats.wire import offsets_of
 from quadrille.functions.tiles import EXTENT, feature_id
 from quadrille.grid import CELL, TILE, GridSpec
 from quadrille.operators.clipping import clip_to_tile
-from quadrille.operators.geojson import JSON_OPTIONS, geojson_geometry
-from quadrille.operators.payloads import pack
+from quadrille.operators.geojson import as_json, geojson_geometry
+from quadrille.operators.tile_stream import Piece, TileStream, tile_runs
 from quadrille.operators.tiling import touched_tiles
 
+# A crowded tile is encoded in chunks with about this much text. Each has its own part of the layer's value table.
+CHUNK_BYTES = 4 << 20
+
 
 def mvt_tiles(levels: DataFrame, spec: GridSpec, measures: Sequence[str], layer: str) -> DataFrame:
     """One uncompressed vector tile per occupied tile: ``z``, ``x``, ``y``, ``features`` and ``tile``.
@@ -25,15 +33,14 @@ def mvt_tiles(levels: DataFrame, spec: GridSpec, measures: Sequence[str], layer:
     A tile carries every cell that touches it. Besides the measures, a feature has the tile's ``x`` and ``y``,
     its ``area`` in the grid's plane, its ``id`` and its unclipped polygon as ``geojson``. Nulls are omitted.
     """
-    return encode_vector_tiles(touched_tiles(levels, spec), measures, layer)
+    return encode_vector_tiles(touched_tiles(levels, spec), measures, layer).whole()
 
 
-def encode_vector_tiles(
-    pairs: DataFrame, measures: Sequence[str], layer: str, gzip_level: int | None = None
-) -> DataFrame:
-    """`mvt_tiles` for the rows of `touched_tiles`, of all tiles or only of some, gzipped on request.
+def encode_vector_tiles(pairs: DataFrame, measures: Sequence[str], layer: str) -> TileStream:
+    """`mvt_tiles` for the rows of `touched_tiles`, of all tiles or only of some.
 
-    There is one shuffle, of numbers only. It also settles which tiles are occupied.
+    There is one shuffle, of numbers only. It also settles which tiles are occupied. Spark's sort and window spill
+    to disk, and the encoder holds one chunk and the compressed form of those before it, so a tile may be of any size.
     """
     whole_tile = "PARTITION BY z, x, y ORDER BY i, j ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     by_tile = pairs.repartition(*TILE)
@@ -46,20 +53,18 @@ def encode_vector_tiles(
         feature_id().alias("id"),
         "geojson",
     )
-    names = features.columns[2:]
-    large_types = pairs.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    names, chunk_bytes = features.columns[2:], CHUNK_BYTES
+    head = layer_head(layer, names, EXTENT)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            offsets = np.append(_tile_starts(rows), len(rows))
-            tiles = encode_tiles(offsets, rows["ring"], {name: rows[name] for name in names}, layer, EXTENT)
-            if gzip_level is not None:
-                tiles = pa.array([pack(tile.as_py(), gzip_level) for tile in tiles], tiles.type)
-            addresses = rows.select(TILE).take(offsets[:-1])
-            counted = addresses.append_column("features", pa.array(np.diff(offsets)))
-            yield counted.append_column("tile", tiles if large_types else tiles.cast(pa.binary()))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        """A layer starts with its length, so all chunks but the first wait, compressed, until the last is known."""
+        for address, chunks in groupby(_encoded_chunks(batches, names, chunk_bytes), itemgetter(0)):
+            _, count, first = next(chunks)
+            later = [(n, len(data), zlib.compress(data, 1)) for _, n, data in chunks]
+            yield address, count, tile_head(len(head) + len(first) + sum(size for _, size, _ in later)) + head + first
+            yield from ((address, n, zlib.decompress(packed)) for n, _, packed in later)
 
-    return features.mapInArrow(encode, "z int, x long, y long, features long, tile binary")
+    return TileStream(features, encode)
 
 
 def _storable(field: T.StructField) -> Column:
@@ -70,23 +75,32 @@ def _storable(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.NumericType):
         return column.cast("double")
     if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(column, JSON_OPTIONS)
+        return as_json(column)
     return column if isinstance(field.dataType, T.BooleanType) else column.cast("string")
 
 
-def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
-    changes = np.any([np.diff(rows[name].to_numpy()) != 0 for name in TILE], axis=0)
-    return np.flatnonzero(np.concatenate(([True], changes)))
-
+def _encoded_chunks(batches: Iterator[pa.RecordBatch], names: list[str], chunk_bytes: int) -> Iterator[Piece]:
+    """Encode sorted rows. Thousands of small tiles are packed in one go, and a crowded one in several.
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches at tile boundaries, so that thousands of small tiles are packed in one go."""
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        last_start = _tile_starts(batch)[-1]
-        if last_start:
-            yield pa.concat_batches([*pending, batch[:last_start]])
-            pending = []
-        pending.append(batch[last_start:])
-    if any(map(len, pending)):
-        yield pa.concat_batches(pending)
+    Where a tile is cut depends on its own rows alone, so its bytes do not depend on the batches.
+    """
+    rows, previous, listed = None, None, 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rows = batch if rows is None else pa.concat_batches([rows, batch])
+        while rows and (runs := _ready_runs(rows, chunk_bytes, more_to_come=batch is not None)):
+            ready, rows = rows[: runs[-1][2]], rows[runs[-1][2] :]
+            offsets, continued = np.array([0, *(end for _, _, end in runs)]), runs[0][0] == previous
+            encoded, listed = encode_features(offsets, ready["ring"], ready.select(names).columns, listed * continued)
+            previous = runs[-1][0]
+            yield from ((address, end - start, data.as_py()) for (address, start, end), data in zip(runs, encoded))
+
+
+def _ready_runs(rows: pa.RecordBatch, chunk_bytes: int, more_to_come: bool) -> list[tuple]:
+    """The `tile_runs` up to the end of the first full chunk, or else those that cannot go on in a later batch."""
+    texts = (column for column in rows.columns if column.type in (pa.string(), pa.large_string()))
+    filled, runs = offsets_of(sum(pc.binary_length(text).fill_null(0).to_numpy() for text in texts)), tile_runs(rows)
+    for number, (address, start, end) in enumerate(runs):
+        if filled[end] - filled[start] >= chunk_bytes:
+            return [*runs[:number], (address, start, int(np.searchsorted(filled, filled[start] + chunk_bytes)))]
+    return runs[:-1] if more_to_come else runs

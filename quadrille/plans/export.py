@@ -1,11 +1,13 @@
 """From a grid table to a stored tile set.
 
 An output folder receives ``tiles`` (a tile table, or a tree with its ``metadata.json``), ``metadata`` for a
-tile table, and ``quarantine`` with the rows that were refused.
+tile table, and ``quarantine`` with the rows that were refused. ``export.json`` is written before the tiles and the
+metadata after them, so a tile set that has the one but not the other is unfinished, and a rerun completes it.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,24 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.files import Folder, qualify
-from quadrille.grid import ADDRESS, CELL, TILE, GridSpec
+from quadrille.grid import ADDRESS, CELL, LEVEL_CELL, TILE, GridSpec
 from quadrille.operators.decoding import geojson_properties, mvt_properties
-from quadrille.operators.geojson import encode_points, encode_polygons
+from quadrille.operators.geojson import feature_collections, point_features, polygon_features
 from quadrille.operators.geometry import grid_extent
 from quadrille.operators.mvt import encode_vector_tiles
-from quadrille.operators.payloads import compress_tiles, decompress_tiles
+from quadrille.operators.payloads import decompress_tiles
 from quadrille.operators.pyramid import Measures, build_pyramid, union_all
 from quadrille.operators.quantiles import quantile_breaks
-from quadrille.operators.statistics import cells_across_tile, tile_totals
 from quadrille.operators.temporal import time_vectors
+from quadrille.operators.tile_stream import TileStream
 from quadrille.operators.tiling import assign_tiles, touched_tiles
 from quadrille.operators.validation import infer_grid_spec, validate_grid
-from quadrille.sinks.metadata import Legends, collect_legends, metadata_table, write_tree_metadata
+from quadrille.sinks.metadata import TREE_METADATA, Legends, collect_legends, metadata_table, write_tree_metadata
 from quadrille.sinks.stored_table import StoredTable, quarantine
 from quadrille.sinks.tile_table import write_tile_table
 from quadrille.sinks.tile_tree import read_tile_tree, write_tile_tree
 from quadrille.tileset import Tileset
-from quadrille.workspace import materialize, run_together, scratch_scope, spread_if_few_splits
+from quadrille.workspace import fingerprint, materialize, run_together, scratch_scope, spread_if_few_splits
+
+_STARTED = "export.json"
 
 
 @dataclass(frozen=True)
@@ -66,16 +70,13 @@ class Pyramid:
         if self.temporal_levels is None:
             return self.levels
         measures = list(self.tileset.temporal_measures)
-        return time_vectors(self.temporal_levels, self.levels, "time", measures, keep_static_only=False)
+        return time_vectors(self.temporal_levels, self.levels, "time", measures, self.tileset.cells_without_readings)
 
     def placed(self) -> DataFrame:
-        """The features with the tiles that they go into, once it is certain that none is overfull."""
-        features = self.features()
-        check_tile_loads(features, self.spec, self.tileset)
-        return place_cells(features, self.spec, self.tileset)
+        """The features with the tiles that they go into."""
+        return place_cells(self.features(), self.spec, self.tileset)
 
-    def tiles(self) -> DataFrame:
-        """All tiles, encoded as they are to be stored."""
+    def tiles(self) -> TileStream:
         return encode_placed(self.placed(), self.spec, self.tileset)
 
     def legends(self) -> Legends:
@@ -97,30 +98,12 @@ def place_cells(levels: DataFrame, spec: GridSpec, tileset: Tileset) -> DataFram
     return touched_tiles(levels, spec) if tileset.tile_format == "pbf" else assign_tiles(levels, spec)
 
 
-def encode_placed(placed: DataFrame, spec: GridSpec, tileset: Tileset) -> DataFrame:
-    """Encode the rows of `place_cells`, gzipped for a table. GeoJSON with time vectors shows cells as points."""
-    properties, zipped = [*tileset.measures, *tileset.vectors], tileset.storage == "table"
+def encode_placed(placed: DataFrame, spec: GridSpec, tileset: Tileset) -> TileStream:
+    """Encode the rows of `place_cells`. GeoJSON with time vectors shows cells as points."""
+    properties = [*tileset.measures, *tileset.vectors]
     if tileset.tile_format == "pbf":
-        return encode_vector_tiles(placed, properties, tileset.layer, tileset.gzip_level if zipped else None)
-    tiles = (encode_points if tileset.vectors else encode_polygons)(placed, spec, properties)
-    return compress_tiles(tiles, level=tileset.gzip_level) if zipped else tiles
-
-
-def check_tile_loads(levels: DataFrame, spec: GridSpec, tileset: Tileset) -> None:
-    """Refuse a schedule that crowds too many cells into a tile, which is the one group a task must hold whole.
-
-    Cell and tile size alone prove this for any usual schedule. Only the other zooms are counted.
-    """
-    limit = tileset.max_tile_features
-    unproven = [zoom for zoom, _, total in tileset.schedule if cells_across_tile(spec, zoom, total) ** 2 > limit]
-    if not unproven:
-        return
-    loads = tile_totals(levels.where(F.col("z").isin(unproven)), spec)
-    if overfull := loads.where(F.col("cells") > limit).first():
-        raise ValueError(
-            f"tile {overfull.z}/{overfull.x}/{overfull.y} would hold {overfull.cells} cells, more than {limit}; "
-            "merge more at that zoom (see fit_schedule) or raise max_tile_features"
-        )
+        return encode_vector_tiles(placed, properties, tileset.layer)
+    return feature_collections((point_features if tileset.vectors else polygon_features)(placed, spec, properties))
 
 
 def checked_grid(
@@ -140,15 +123,25 @@ def checked_grid(
     return validated.where(~refused).select(*CELL, *measures), spec
 
 
+def is_finished(spark: SparkSession, tileset: Tileset, output: str) -> bool:
+    if tileset.storage == "table":
+        return StoredTable(spark, f"{output}/metadata").exists()
+    return Folder(qualify(spark, output)).exists(f"{tileset.directory}/{TREE_METADATA}")
+
+
 def require_vacant(spark: SparkSession, tileset: Tileset, output: str, replace: bool = False) -> None:
-    """Fail before any work if the output holds tiles, unless they are a table that is to be replaced.
+    """Fail before any work if the output holds tiles, unless they are unfinished or a table that is to be replaced.
 
     A tree cannot be swapped in one step, so a new edition of one goes into a new folder.
     """
+    folder = Folder(qualify(spark, output))
+    was_started = _started(folder).get("tiles") == [tileset.storage, tileset.directory]
+    if was_started and not is_finished(spark, tileset, output):
+        return
     if tileset.storage == "table":
         if not replace and StoredTable(spark, f"{output}/{tileset.directory}").exists():
             raise FileExistsError(f"{output} already holds a tile set; pass replace=True to supersede it")
-    elif Folder(qualify(spark, output)).names(tileset.directory):
+    elif folder.names(tileset.directory):
         raise FileExistsError(f"{output}/{tileset.directory} is not empty; write the tree to a new folder")
 
 
@@ -167,17 +160,34 @@ def publish(pyramid: Pyramid, output: str, replace: bool = False) -> None:
     """Write the tiles while their metadata is worked out, and write the metadata last."""
     spark, tileset = pyramid.levels.sparkSession, pyramid.tileset
     require_vacant(spark, tileset, output, replace)
-    target = f"{output}/{tileset.directory}"
+    _record_start(pyramid, output)
+    target, tiles = f"{output}/{tileset.directory}", pyramid.tiles
     if tileset.storage == "tree":
-        _, legends = run_together(
-            spark, lambda: write_tile_tree(pyramid.tiles(), target, tileset.tile_format), pyramid.legends
-        )
+        _, legends = run_together(spark, lambda: write_tile_tree(tiles(), target, tileset.tile_format), pyramid.legends)
         write_tree_metadata(spark, target, tileset.schedule, legends)
     else:
-        _, metadata = run_together(spark, lambda: write_tile_table(pyramid.tiles(), target, replace), pyramid.metadata)
+        _, metadata = run_together(
+            spark, lambda: write_tile_table(tiles().whole(tileset.gzip_level), target, replace=True), pyramid.metadata
+        )
         StoredTable(spark, f"{output}/metadata").create(metadata, replace=True)
 
 
+def _started(output: Folder) -> dict:
+    return json.loads(output.read(_STARTED)) if output.exists(_STARTED) else {}
+
+
+def _record_start(pyramid: Pyramid, output: str) -> None:
+    """An unfinished tree may be written again only for the same files, or some of the earlier ones would be left."""
+    tileset, folder = pyramid.tileset, Folder(qualify(pyramid.levels.sparkSession, output))
+    started = {"tiles": [tileset.storage, tileset.directory]}
+    if tileset.storage == "tree":
+        cells = union_all([levels.select(LEVEL_CELL) for levels in (pyramid.levels, pyramid.temporal_levels) if levels])
+        started |= {"settings": tileset.describe(), "grid": repr(pyramid.spec), "cells": fingerprint(cells)}
+    if folder.names(tileset.directory) and _started(folder) not in ({}, started):
+        raise FileExistsError(f"{output} holds tiles of other cells or settings; write these to a new folder")
+    folder.write(_STARTED, json.dumps(started).encode())
+
+
 def read_features(spark: SparkSession, tileset: Tileset, output: str, types: Mapping[str, str]) -> DataFrame:
     """Decode a stored tile set into one row per feature: its tile's address and the properties of ``types``."""
     target, as_text = f"{output}/{tileset.directory}", tileset.tile_format == "json"

@@ -49,11 +49,11 @@ def export_in_slices(
         _, legends = run_together(
             spark, lambda: snapshot.create(sliced, replace=True, rebalance=False), pyramid.legends
         )
-        plan = {"settings": _settings(tileset), "spec": asdict(spec), "slices": slices, "legends": legends}
+        plan = {"settings": tileset.describe(), "spec": asdict(spec), "slices": slices, "legends": legends}
         folder.write(_PLAN, json.dumps(plan).encode())
 
     plan = json.loads(folder.read(_PLAN))
-    if plan["settings"] != _settings(tileset):
+    if plan["settings"] != tileset.describe():
         raise ValueError(f"{output} was started with other settings: {plan['settings']}")
     pending = [number for number in range(plan["slices"]) if not folder.exists(f"progress/{number}.done")]
     for number in pending[:stop_after]:
@@ -65,7 +65,3 @@ def export_in_slices(
     if not folder.exists(f"{tileset.directory}/{TREE_METADATA}"):
         write_tree_metadata(spark, tree, tileset.schedule, plan["legends"])
     return True
-
-
-def _settings(tileset: Tileset) -> str:
-    return f"{tileset.tile_format} layer {tileset.layer!r} of {list(tileset.measures)} on {tileset.schedule}"

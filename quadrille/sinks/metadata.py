@@ -41,7 +41,7 @@ def write_tree_metadata(spark: SparkSession, root: str, schedule: Schedule, lege
         for zoom, variables in legends.items()
     }
     document = {"maxzoom": schedule.maxzoom, "minzoom": schedule.minzoom, "ranges": ranges}
-    Folder(qualify(spark, root)).write(TREE_METADATA, json.dumps(document).encode())
+    Folder(qualify(spark, root), drafts_outside=True).write(TREE_METADATA, json.dumps(document).encode())
 
 
 def read_tree_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -59,8 +59,7 @@ def read_tree_metadata(spark: SparkSession, root: str) -> DataFrame:
 def metadata_table(spark: SparkSession, tileset: Tileset, extent: Row, legends: Legends) -> DataFrame:
     """The ``name`` and ``value`` rows that go with a tile table. ``extent`` is the row of `grid_extent`."""
     schedule, bounds = tileset.schedule, [extent.west, extent.south, extent.east, extent.north]
-    fields = dict.fromkeys([*tileset.measures, "area"], "Number")
-    fields |= dict.fromkeys(["id", "geojson", *tileset.vectors], "String")
+    fields = tileset.fields
     entries = {
         "name": tileset.layer,
         "type": "overlay",

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.files import Folder, qualify
-from quadrille.functions.tiles import tile_path
-from quadrille.operators.payloads import flat_map_rows
+from quadrille.operators.payloads import flat_map_rows, map_batches
+from quadrille.operators.tile_stream import TileStream
 from quadrille.workspace import spread
 
 _TILE_NAME = re.compile(r"([0-9]+)\.(json|pbf)")
@@ -20,13 +23,20 @@ class _Roots(dict):
     """The trees that one task has opened."""
 
     def __missing__(self, root: str) -> Folder:
-        return self.setdefault(root, Folder(root))
+        return self.setdefault(root, Folder(root, drafts_outside=True))
 
 
-def write_tile_tree(tiles: DataFrame, root: str, tile_format: str) -> None:
-    """Write one uncompressed file per encoded tile."""
-    located = {"root": F.lit(qualify(tiles.sparkSession, root)), "path": tile_path(F.lit(tile_format))}
-    write_files(tiles.withColumns(located))
+def write_tile_tree(tiles: TileStream | DataFrame, root: str, tile_format: str) -> None:
+    """Write one uncompressed file per tile, piece by piece. A retried task does no harm."""
+    stream = tiles if isinstance(tiles, TileStream) else TileStream.of(tiles)
+    encode, roots, root = stream.encode, _Roots(), qualify(stream.rows.sparkSession, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> list:
+        for (z, x, y), pieces in groupby(encode(batches), itemgetter(0)):
+            roots[root].write(f"{z}/{x}/{y}.{tile_format}", (data for _, _, data in pieces))
+        return []
+
+    map_batches(stream.rows, "path string", write).write.format("noop").mode("append").save()
 
 
 def write_files(files: DataFrame) -> None:

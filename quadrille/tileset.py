@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass, field
 
@@ -24,7 +25,7 @@ class Tileset:
     - ``storage``: 'table' for a tile table with a metadata table, or 'tree' for files with a ``metadata.json``.
     - ``directory``: where the tiles go within the output folder.
     - ``temporal_measures``: measures that vary over time and are published as vectors.
-    - ``max_tile_features``: an export whose schedule would put more cells into one tile stops; none is thinned out.
+    - ``cells_without_readings``: with temporal measures, whether such cells are drawn too, with empty vectors.
     - ``gzip_level``: for tile tables. Level 9 takes twice as long and saves under 1%.
     - ``tolerance``: the share by which a cell's height may differ from its width, for rounded coordinates.
     """
@@ -40,7 +41,7 @@ class Tileset:
     attribution: str | None = None
     directory: str = "tiles"
     temporal_measures: Measures = field(default_factory=dict)
-    max_tile_features: int = 1_000_000
+    cells_without_readings: bool = False
     gzip_level: int = 6
     tolerance: float = 0
 
@@ -62,3 +63,15 @@ class Tileset:
     def vectors(self) -> list[str]:
         """The properties that hold one element per point in time."""
         return ["time", *self.temporal_measures] if self.temporal_measures else []
+
+    @property
+    def fields(self) -> dict[str, str]:
+        """The properties of a feature, with their types as tile set metadata names them."""
+        numbers, texts = ["area"], ["id", "geojson"]
+        if self.tile_format == "json":
+            numbers, texts = [] if self.vectors else ["area", "area_projected"], []
+        return dict.fromkeys([*self.measures, *numbers], "Number") | dict.fromkeys([*texts, *self.vectors], "String")
+
+    def describe(self) -> str:
+        """All settings as text that is the same in every process. A function is known by its name."""
+        return json.dumps(vars(self), default=lambda value: getattr(value, "__qualname__", None) or repr(value))

@@ -1,26 +1,31 @@
 import gzip
 import json
+import re
 from dataclasses import replace
+from functools import partial
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from quadrille.__main__ import main
+from quadrille.files import Folder
 from quadrille.grid import Schedule
-from quadrille.jobs import exports, exports_sql, readings
+from quadrille.jobs import exports, exports_sql, grids, readings
 from quadrille.jobs import inputs_sql as sql
+from quadrille.jobs.inputs import FINE_GRID
 from quadrille.operators.pyramid import sums
 from quadrille.plans import resumable
 from quadrille.plans.config import parse_config
 from quadrille.plans.configured import run_config, run_configs
-from quadrille.plans.export import export_grid
+from quadrille.plans.export import Pyramid, export_grid, publish, read_features
 from quadrille.sinks.stored_table import StoredTable
 from quadrille.sources.grid_table import GridRoles
 from quadrille.sources.tables import SCHEMAS
 from quadrille.tileset import Tileset
 from quadrille.workspace import small_table
 from tests import vector_tile_reader
-from tests.support import assert_same_rows, files_under, square
+from tests.support import assert_same_rows, files_under, square, wkb
 
 TREE = Tileset(Schedule.halving(16, 14), sums("pop"), tile_format="json", storage="tree")
 LAYOUT = {"geom_table": "cells", "geom_column": "geom", "row_column": "i", "col_column": "j"}
@@ -89,10 +94,77 @@ def test_an_existing_tile_set_is_left_alone_unless_replaced(spark, grid, tmp_pat
     assert StoredTable(spark, str(tmp_path / "tiles")).read().count() == 1
 
 
-def test_an_overfull_tile_stops_the_export(grid, tmp_path):
-    with pytest.raises(ValueError, match="more than 100"):
-        export_grid(grid, replace(TREE, schedule=Schedule([(8, 1)]), max_tile_features=100), str(tmp_path))
-    assert not (tmp_path / "tiles").exists()
+def test_unmerged_cells_are_all_stored_at_every_zoom(spark, grid, tmp_path):
+    tileset = Tileset(Schedule([(8, 1), (6, 1), (4, 1), (0, 1)]), sums("pop"))
+    export_grid(grid, tileset, str(tmp_path))
+    features = read_features(spark, tileset, str(tmp_path), {"id": "string"}).dropDuplicates(["id"])
+    assert dict(features.groupBy("zoom_level").count().collect()) == dict.fromkeys([8, 6, 4, 0], grid.count())
+
+
+def test_a_dense_tile_with_a_year_of_hours_is_streamed_into_its_file(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
+    time = "timestampadd(HOUR, id div 36, TIMESTAMP_NTZ '2023-01-01') AS time"
+    hours = spark.range(36 * 8760).selectExpr("id % 6 AS i", "id div 6 % 6 AS j", time, "id AS n")
+    tileset = replace(TREE, schedule=Schedule([(9, 1)]), measures={}, temporal_measures=sums("n"))
+    pyramid = Pyramid.build(hours.limit(1), FINE_GRID, tileset, hours)
+    pyramid.tiles().rows.explain()
+    assert not re.search(r"Aggregate\(keys=\[z#\d+, x#", capsys.readouterr().out)
+    publish(pyramid, str(tmp_path))
+    features = json.loads((tmp_path / "tiles/9/259/176.json").read_bytes())["features"]
+    assert sorted(n for feature in features for n in feature["properties"]["n"]) == list(range(36 * 8760))
+
+
+def test_a_row_without_a_position_is_refused(spark, grid, tmp_path):
+    rows = grid.limit(1).union(small_table(spark, [(None, 0, square(0, 0), 3035, 1.0, 1.0, 1)], grid.schema))
+    export_grid(rows, replace(TREE, schedule=Schedule([(14, 1)])), str(tmp_path))
+    assert len(list(tmp_path.glob("tiles/14/*/*"))) == 1
+    assert [row.reason for row in StoredTable(spark, str(tmp_path / "quarantine")).read().collect()] == ["no_position"]
+
+
+def test_geojson_metadata_lists_the_properties_that_features_have(runs):
+    run = runs(exports.grid_to_geojson_tile_table)
+    (layer,) = json.loads(dict(run.table("metadata").collect())["json"])["vector_layers"]
+    feature = json.loads(gzip.decompress(run.table("tiles").first().tile_data))["features"][0]
+    assert set(layer["fields"]) == set(feature["properties"])
+
+
+@pytest.mark.parametrize("storage", ["table", "tree"])
+def test_an_export_that_failed_before_its_metadata_is_completed_by_a_rerun(spark, grid, tmp_path, monkeypatch, storage):
+    tileset, broken, unbroken = replace(TREE, storage=storage), tmp_path / "broken", tmp_path / "unbroken"
+    write = Folder.write
+
+    def write_all_but_metadata(folder, name, content):
+        if name == "metadata.json" or folder._root.endswith("/metadata"):
+            raise OSError("machine lost")
+        write(folder, name, content)
+
+    def stored(output):
+        if storage == "tree":
+            return files_under(output / "tiles")
+        return [sorted(StoredTable(spark, str(output / name)).read().collect()) for name in ("tiles", "metadata")]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(Folder, "write", write_all_but_metadata)
+        export_grid(grid, tileset, str(broken))
+    if storage == "tree":
+        with pytest.raises(FileExistsError, match="other cells"):
+            export_grid(grid.limit(1), tileset, str(broken))
+    for output in (broken, unbroken):
+        export_grid(grid.coalesce(1), tileset, str(output))
+    assert stored(broken) == stored(unbroken)
+
+
+def test_binary_geometry_gives_the_same_tiles_as_its_text_twin(spark, grid, tmp_path):
+    def binary(row):
+        ring = [tuple(map(float, point.split())) for point in row.geom[9:-2].split(",")]
+        return *row[:2], wkb([ring], 3035, "<>"[row.i % 2]), None, *row[4:]
+
+    raw = small_table(spark, map(binary, grid.collect()), SCHEMAS["grid_cells"].replace("geom string", "geom binary"))
+    text, trees = config_text(output={"storage": "files"}), []
+    for number, table in enumerate([grid, raw, raw.withColumn("geom", F.lower(F.hex("geom")))]):
+        run_config(spark, text, str(tmp_path / str(number)), {"cells": table})
+        trees.append(files_under(tmp_path / f"{number}/tiles"))
+    assert len(trees[0]) > 3 and trees[0] == trees[1] == trees[2]
 
 
 @pytest.mark.parametrize("tile_format", ["json", "pbf"])
@@ -105,8 +177,9 @@ def test_a_resumed_tree_equals_an_unbroken_one(grid, tmp_path, tile_format):
     assert not resumable.export_in_slices(grid, tileset, str(output), slices=3, stop_after=2)
     first = write_times()
     assert first and not (output / "tiles/metadata.json").exists()
-    with pytest.raises(ValueError, match="other settings"):
-        resumable.export_in_slices(grid, replace(tileset, measures=sums("rev")), str(output))
+    for change in ({"measures": sums("rev")}, {"measures": {"pop": "max"}}, {"quantiles": 3}):
+        with pytest.raises(ValueError, match="other settings"):
+            resumable.export_in_slices(grid, replace(tileset, **change), str(output))
     assert resumable.export_in_slices(grid.limit(0), tileset, str(output))
     second = write_times()
     assert resumable.export_in_slices(grid, tileset, str(output))
@@ -117,12 +190,51 @@ def test_a_resumed_tree_equals_an_unbroken_one(grid, tmp_path, tile_format):
 
 
 def test_the_srid_decides_where_a_grid_lies(spark, runs, tmp_path):
-    expected = [(3035, *row) for row in runs.sql(exports_sql.GRID_TO_MVT_TILE_TABLE)]
-    assert_same_rows(runs(exports.any_projection_tileset).rows, expected)
-
-    origin_of_france = [(0, 0, square(0, 0, 1000, 699_500, 6_600_500), 2154, 4.0, 9.0, None)]
-    small_table(spark, origin_of_france, SCHEMAS["grid_cells"]).write.parquet(str(tmp_path / "grid_cells.parquet"))
-    assert max(exports.any_projection_tileset(spark, str(tmp_path)).collect()) == (2154, 10, 520, 1023 - 362, 1, 4, 9)
+    rows = runs(exports.any_projection_tileset).rows
+    coarsest = min(row.zoom_level for row in rows)
+    assert_same_rows(rows, [(3035, *row) for row in runs.sql(exports_sql.GRID_TO_MVT_TILE_TABLE) if row[0] >= coarsest])
+    assert sum(row.zoom_level == coarsest for row in rows) <= 4
+
+    across_france = [(0, j, square(0, j, 10, 699_995, 6_600_005), 2154, 4.0, 9.0, None) for j in (-40_000, 0)]
+    small_table(spark, across_france, SCHEMAS["grid_cells"]).write.parquet(str(tmp_path / "grid_cells.parquet"))
+    tiles = exports.any_projection_tileset(spark, str(tmp_path))
+    assert {row.zoom_level for row in tiles.collect()} == set(range(6, 17))
+    assert max(tiles.where("zoom_level = 10").collect()) == (2154, 10, 520, 1023 - 362, 1, 4, 9)
+
+
+def test_every_registered_grid_of_an_export_gets_its_tile_set(spark, runs):
+    run, known = runs(exports.regional_tilesets), {srid for (srid,) in runs.sql("SELECT srid FROM coordinate_systems")}
+    rows = runs(grids.binary_grid_load).rows
+    assert {row.srid for row in run.rows} == known
+    assert run.table("quarantine").count() == sum(row.srid not in known for row in rows)
+    for srid in known:
+        finest = max(row.zoom_level for row in run.rows if row.srid == srid)
+        features = read_features(spark, Tileset(TREE.schedule), str(run.output / str(srid)), {"id": "string"})
+        stored = {row.id for row in features.where(F.col("zoom_level") == finest).collect()}
+        assert stored == {f"{finest}_{row.i}_{row.j}" for row in rows if row.srid == srid}
+
+
+def test_a_configuration_can_define_its_coordinate_system(spark, grid, tmp_path):
+    europe = {"method": "lambert_azimuthal_equal_area", "semi_major": 6378137, "inverse_flattening": 298.257222101}
+    europe |= {"lon_0": 10, "lat_0": 52, "false_easting": 4321000, "false_northing": 3210000}
+    text = config_text(coordinate_systems={"995000": europe}, output={"storage": "files"})
+    run_config(spark, text, str(tmp_path), {"cells": grid.withColumn("srid", F.lit(995000))})
+    assert (tmp_path / "tiles/14/8294/5642.pbf").exists()
+
+
+@pytest.mark.parametrize("nested", [False, True])
+@pytest.mark.parametrize(
+    "members",
+    [
+        {"scale_operations": [[9, 1], [8, 1], [7, 3], [6, 1]]},
+        {"start": 9, "steps": [[7, 3]], "end": 6},
+        {"scale_operations": {"start": 9, "steps": [[7, 3]], "end": 6}},
+    ],
+)
+def test_every_form_of_schedule(members, nested):
+    document = {"data_format": LAYOUT | members} if nested else {"data_format": LAYOUT} | members
+    schedule = parse_config(json.dumps(document)).tileset.schedule
+    assert [level[:2] for level in schedule] == [(9, 1), (8, 1), (7, 3), (6, 1)]
 
 
 def test_stored_configurations_are_run_or_refused(runs):
@@ -151,6 +263,8 @@ def test_stored_configurations_are_run_or_refused(runs):
         ("[]", "expected an object"),
         (config_text()[:-1] + ', "extra": NaN}', "not valid JSON"),
         (config_text(scale_operations=[[14, 2.0]]), "pair of integers"),
+        (config_text(scale_operations={"start": 9, "steps": [[3, 2]], "end": 6}), "outside 6..9"),
+        (config_text(coordinate_systems={"1": {"method": "transverse_mercator"}}), "needs the number"),
         (config_text(output={}), "'storage' is missing"),
         (config_text({"row_column": 1}), "wrong type"),
         (config_text({"context_variables": [{"name": n, "aggregation": "sum"} for n in ("pop", "POP")]}), "twice"),
@@ -167,14 +281,22 @@ def test_a_directory_cannot_leave_the_output(directory):
     assert parse_config(config_text(output={"storage": "files", "directory": directory})).tileset.directory == "tiles"
 
 
-def test_a_failing_export_stops_no_other(spark, grid, tmp_path):
+def test_a_failing_export_stops_no_other_but_is_raised_and_can_be_retried(spark, grid, tmp_path):
     (tmp_path / "exports/blocked/tiles/old").mkdir(parents=True)
-    texts = {"blocked": config_text(output={"storage": "files"}), "free": config_text()}
+    texts = {"blocked": config_text(output={"storage": "files"})}
+    texts["free"] = config_text({"temporal_variables": [{"name": "sold"}]}, output={"storage": "files"})
     texts["swapped"] = config_text({"row_column": "j", "col_column": "i"})
     configs = small_table(spark, texts.items(), SCHEMAS["job_configs"])
-    report = run_configs(configs, "cells", grid, GridRoles("i", "j", "geom"), str(tmp_path))
-    blocked, free, swapped = sorted(report.collect())
-    assert blocked[1:5] == free[1:5] and "not empty" in blocked.reason and not free.reason and not swapped.accepted
+    run = partial(run_configs, configs, "cells", grid, GridRoles("i", "j", "geom"), str(tmp_path))
+    with pytest.raises(ExceptionGroup) as failure:
+        run()
+    assert failure.group_contains(FileExistsError, match="not empty")
+    finished = files_under(tmp_path / "exports/free/tiles")
+
+    (tmp_path / "exports/blocked/tiles/old").rmdir()
+    blocked, free, swapped = sorted(run().collect())
+    assert blocked[1:] == free[1:] and free.accepted and not free.reason and not swapped.accepted
+    assert "metadata.json" in finished and files_under(tmp_path / "exports/blocked/tiles") == finished
 
 
 def test_temporal_variables_become_vectors(spark, grid, tmp_path):
@@ -182,10 +304,17 @@ def test_temporal_variables_become_vectors(spark, grid, tmp_path):
     variables = [{"name": "sold", "aggregation": "MAX"}]
     layout = {"data_table": "sales", "time_column": "year", "temporal_variables": variables}
     text = config_text(layout, output={"storage": "files", "format": "pbf"})
-    assert run_config(spark, text, str(tmp_path), {"cells": grid, "sales": sales}) == (2, 2, 2)
+    cells = grid.where("i = 0 AND j <= 3")
+    assert run_config(spark, text, str(tmp_path), {"cells": cells, "sales": sales}) == (2, 3, 2)
     (layer,) = vector_tile_reader.layers((tmp_path / "tiles/14/8294/5642.pbf").read_bytes())
-    ((properties, _),) = vector_tile_reader.features(layer)
-    assert (properties["time"], properties["sold"]) == ("[1999,2001]", "[2,4]")
+    vectors = [(found["time"], found["sold"]) for found, _ in vector_tile_reader.features(layer)]
+    assert vectors == [("[1999,2001]", "[2,4]"), ("[]", "[]")]
+
+
+def test_exact_times_keep_their_fractions(runs):
+    tiles = files_under(runs(readings.configured_temporal_export).output / "tiles/7").values()
+    stored = {time for tile in tiles for cell in json.loads(tile)["features"] for time in cell["properties"]["time"]}
+    assert stored == {f"{ts.isoformat()}Z" for (ts,) in runs.sql("SELECT ts FROM cell_readings")}
 
 
 def test_command_line(spark, grid, tmp_path, capsys):

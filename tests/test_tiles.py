@@ -8,16 +8,17 @@ import numpy as np
 import pytest
 
 from quadrille.functions.tiles import HALF_WORLD
-from quadrille.grid import GridSpec
+from quadrille.grid import GridSpec, Schedule
 from quadrille.jobs import inputs_sql as sql
 from quadrille.jobs import readings, tiling
 from quadrille.jobs.inputs import FINE_GRID
 from quadrille.jobs.legends_sql import FINE_LEVELS
+from quadrille.operators import mvt
 from quadrille.operators.clipping import clip_to_tile
-from quadrille.operators.geojson import geojson_tiles
+from quadrille.operators.geojson import feature_collections, geojson_tiles, polygon_features
 from quadrille.operators.mvt import mvt_tiles
 from quadrille.operators.pyramid import at_zoom
-from quadrille.operators.statistics import fit_schedule
+from quadrille.operators.statistics import approx_distinct_per_tile, approx_export_size, fit_schedule
 from quadrille.operators.tiling import assign_tiles, tile_pixels, touched_tiles
 from quadrille.workspace import small_table
 from tests import vector_tile_reader
@@ -117,8 +118,14 @@ def test_very_wide_cells_skip_only_vacant_tiles(spark):
     assert_same_rows(touched_tiles(cells, spec).collect(), [row for row in all_pairs if (row.x, row.y) in occupied])
 
 
-def test_a_cell_smaller_than_a_pixel_is_not_drawn(spark):
-    assert clip_to_tile(touched_tiles(level(spark, [(0, 0)], 2), FINE_GRID)).isEmpty()
+def test_a_cell_smaller_than_a_pixel_is_drawn_as_its_pixel(spark):
+    (row,) = clip_to_tile(touched_tiles(level(spark, [(0, 0)], 2), FINE_GRID)).collect()
+    x, y = 8294 % 4096, 5642 % 4096
+    assert row.ring == [(x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1), (x, y)]
+
+
+def test_a_null_position_has_no_tile(spark):
+    assert assign_tiles(level(spark, [(None, 0)], 14), FINE_GRID).select("x", "y").first() == (None, None)
 
 
 def test_touching_counts_and_the_rim_of_the_world_is_clamped(spark):
@@ -189,6 +196,30 @@ def test_tile_bytes_do_not_depend_on_batches_or_partitions(spark, configure, enc
     assert sorted(encode(cells.repartition(5), FINE_GRID, ["v"]).collect()) == whole
 
 
+def test_a_crowded_vector_tile_is_the_same_when_built_in_chunks(spark, configure, monkeypatch):
+    cells = level(spark, list(product(range(-20, 20), range(30))), 13).selectExpr("*", "(i * j) % 5 AS v")
+
+    def encoded():
+        return sorted(mvt_tiles(cells, FINE_GRID, ["v"], "grid").collect())
+
+    def decoded(rows):
+        return [(*row[:4], *vector_tile_reader.features(*vector_tile_reader.layers(row.tile))) for row in rows]
+
+    whole = encoded()
+    monkeypatch.setattr(mvt, "CHUNK_BYTES", 10_000)
+    chunked = encoded()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "33"})
+    assert chunked != whole and decoded(chunked) == decoded(whole) and encoded() == chunked
+
+
+def test_streamed_feature_collections_equal_the_gathered_ones(spark, configure):
+    cells = level(spark, list(product(range(-20, 20), range(0, 60, 2))), 15).selectExpr("*", "(i * j) % 5 AS v")
+    gathered = [(*row[:4], row.tile.encode()) for row in geojson_tiles(cells, FINE_GRID, ["v"]).collect()]
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    streamed = feature_collections(polygon_features(assign_tiles(cells, FINE_GRID), FINE_GRID, ["v"]))
+    assert_same_rows(streamed.whole().collect(), gathered)
+
+
 def home_cells(runs):
     tiles = defaultdict(list)
     query = f"SELECT z, x, y, i, j, cell_size, lon, lat, pop, rev, jobs FROM ({sql.homes(FINE_LEVELS)}) ORDER BY i, j"
@@ -235,6 +266,12 @@ def test_active_meters_are_estimated_closely(runs):
     assert estimates == pytest.approx({row[:4]: row[4] for row in exact}, rel=0.03)
 
 
+def test_sketches_stay_close_far_beyond_their_size(spark):
+    cells = spark.range(2_000_000).selectExpr("id div 2000 AS i", "id % 1000 AS j", "id AS meter")
+    assert approx_export_size(cells, FINE_GRID, Schedule([(14, 1)])).first().cells == pytest.approx(1e6, rel=0.03)
+    assert approx_distinct_per_tile(cells, FINE_GRID, 1, 1, "meter").first().estimate == pytest.approx(2e6, rel=0.03)
+
+
 def test_a_fitted_schedule_can_meet_the_tightest_limit(spark):
     cells = small_table(spark, list(product(range(-30, 30), repeat=2)), "i long, j long")
     fitted = fit_schedule(cells, FINE_GRID, 14, 11, limit=4).collect()
