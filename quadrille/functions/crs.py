@@ -71,6 +71,46 @@ _REGISTRY: dict[int, Projection] = {
     54009: WorldMollweide(),
 }
 
+_METHODS = {
+    "geographic": Geographic,
+    "web_mercator": WebMercator,
+    "lambert_azimuthal_equal_area": AzimuthalEqualArea,
+    "transverse_mercator": TransverseMercator,
+    "lambert_conformal_conic": ConformalConic,
+    "albers_equal_area": EqualAreaConic,
+    "cylindrical_equal_area": CylindricalEqualArea,
+}
+
+
+def parse_projection(definition: object) -> Projection:
+    """A coordinate system from a JSON object with its ``method`` and that method's parameters, in degrees and metres.
+
+    The ellipsoidal methods all take ``semi_major``, ``inverse_flattening``, ``lon_0``, ``lat_0``, ``false_easting`` and
+    ``false_northing``. Transverse Mercator adds ``scale_factor``, and the conics ``lat_1`` and ``lat_2``.
+    """
+
+    def number(name: str) -> float:
+        if type(definition.get(name)) not in (int, float):
+            raise ValueError(f"the method {method!r} needs the number {name!r}")
+        return definition[name]
+
+    method = definition.get("method") if isinstance(definition, dict) else None
+    if method not in list(_METHODS):
+        raise ValueError(f"the projection method {method!r} is not one of {', '.join(_METHODS)}")
+    family = _METHODS[method]
+    if family in (Geographic, WebMercator):
+        return family()
+    own = {"scale": number("scale_factor")} if family is TransverseMercator else {}
+    own |= {"parallels": (number("lat_1"), number("lat_2"))} if family in (ConformalConic, EqualAreaConic) else {}
+    return family(
+        lon0=number("lon_0"),
+        lat0=number("lat_0"),
+        easting=number("false_easting"),
+        northing=number("false_northing"),
+        ellipsoid=Ellipsoid(number("semi_major"), number("inverse_flattening")),
+        **own,
+    )
+
 
 def register_projection(srid: int, definition: Projection) -> None:
     """Make a further coordinate system known to every job of this process."""

@@ -101,6 +101,7 @@ def fence(df: DataFrame) -> DataFrame:
 
     Spark would otherwise fuse all steps into one Java method, which the JVM stops compiling at 8,000 bytes
     and then runs twenty times slower. It would also push later filters down and repeat a formula for every
-    mention of its result. An observed row count stops both, and still lets unused columns be pruned.
+    mention of its result. An observed row count stops both, and still lets unused columns be pruned. No later
+    filter passes it, so one that is to reach the scan must come before.
     """
     return df.observe(f"fence_{uuid.uuid4().hex}", F.expr("count(1) AS rows"))

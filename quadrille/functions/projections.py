@@ -173,7 +173,7 @@ class TransverseMercator(_Ellipsoidal):
 
 @dataclass(frozen=True, kw_only=True)
 class _Conic(_Ellipsoidal):
-    """A cone through two different standard parallels; ``rho`` is the distance from its apex."""
+    """A cone through two standard parallels, which may be the same; ``rho`` is the distance from its apex."""
 
     parallels: tuple[float, float]
 
@@ -208,7 +208,7 @@ class ConformalConic(_Conic):
     def _constants(self) -> tuple[float, float, float]:
         (r1, r2), sines = self._anchors(GEODETIC_TO_CONFORMAL)
         psi0, psi1, psi2 = map(math.atanh, sines)
-        cone = math.log(r1 / r2) / (psi2 - psi1)
+        cone = math.log(r1 / r2) / (psi2 - psi1) if psi1 != psi2 else math.sin(math.radians(self.parallels[0]))
         equator = r1 * math.exp(cone * psi1) / abs(cone)
         return cone, equator, equator * math.exp(-cone * psi0)
 
@@ -230,7 +230,8 @@ class EqualAreaConic(_Conic):
     def _constants(self) -> tuple[float, float, float, float]:
         (r1, r2), (sine0, sine1, sine2) = self._anchors(GEODETIC_TO_AUTHALIC)
         surface = 2 * self.ellipsoid.authalic_radius**2
-        cone = (r1 * r1 - r2 * r2) / (surface * (sine2 - sine1))
+        tangent = math.sin(math.radians(self.parallels[0]))
+        cone = (r1 * r1 - r2 * r2) / (surface * (sine2 - sine1)) if sine1 != sine2 else tangent
         slope = surface / cone
         intercept = (r1 / cone) ** 2 + slope * sine1
         return cone, intercept, slope, math.sqrt(intercept - slope * sine0)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from quadrille.functions.crs import WEB_MERCATOR, projection
@@ -12,6 +15,7 @@ from quadrille.functions.wkt import BOX_CORNERS, BOX_HEAD, ONE_RING_POLYGON, box
 
 _POINT = "STRUCT<x: DOUBLE, y: DOUBLE>"
 _RING = ring_parser(ONE_RING_POLYGON) + Formula(ring="$rings[0]")
+_BOUNDS = Formula(x1="array_min($ring.x)", y1="array_min($ring.y)", x2="array_max($ring.x)", y2="array_max($ring.y)")
 
 # A table function cannot pass its parameters to range(), so each of a fixed number of tasks makes every n-th row.
 _FISHNET = f"""
@@ -30,51 +34,82 @@ FROM (
 """
 
 
-def register_sql_functions(spark: SparkSession, srid: int) -> None:
-    """Define temporary functions for one-ring WKT polygons in the given system. Other geometry gives null.
+def register_sql_functions(spark: SparkSession, srid: int, *further_srids: int) -> None:
+    """Define temporary functions for one-ring WKT polygons. Other geometry gives null.
+
+    Where a function takes an ``srid``, it may differ from row to row among the systems named here. Any other is an
+    error. If it is left out, it is the first of them.
 
-    - ``polygon_ring(geom)`` and ``polygon_centroid(geom)``: its points, and the centre of its area;
-    - ``home_tile(geom, z)``, ``tile_x(geom, z)``, ``tile_y(geom, z)``: the XYZ tile that holds this centre;
-    - ``point_tile(lon, lat, z)``: the XYZ tile that holds a point given in degrees;
-    - ``tile_box(z, x, y)``: a tile's web Mercator box; ``tile_outline(z, x, y)``: its corners in ``srid``;
-    - ``tile_pixel_line(geom, z)``: the ring in its home tile's pixels, upward, floored and unclipped;
+    - ``polygon_ring(geom)``, ``polygon_centroid(geom)``, ``polygon_middle(geom)``: its points, the centre of its area,
+      and the middle of its bounds;
+    - ``home_tile(geom, z, srid)``, ``tile_x(geom, z, srid)``, ``tile_y(geom, z, srid)``: the XYZ tile of that centre;
+    - ``position_tile(point, z, srid)``, ``point_tile(lon, lat, z)``: the XYZ tile of a point, or of one in degrees;
+    - ``tile_outline(z, x, y, srid)``: a tile's corners;
+    - ``tile_box(z, x, y, srid)``: their bounds. Here an ``srid`` that is left out means web Mercator;
+    - ``tile_pixel_line(geom, z, srid)``: the ring in its home tile's pixels, upward, floored and unclipped;
     - the table ``fishnet(row_count, col_count, width, height, x0, y0)``: a dense grid of ``i``, ``j``, ``geom``.
     """
-    for signature, body in (_centre_functions(srid) | _box_functions(srid)).items():
+    srids = [srid, *further_srids]
+    for signature, body in (_centre_functions(srids) | _box_functions(srids)).items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
     spark.sql(_FISHNET.format(tasks=spark.sparkContext.defaultParallelism))
 
 
-def _centre_functions(srid: int) -> dict[str, str]:
+def _per_system(srids: Sequence[int], sql_for: Callable[[int], str]) -> str:
+    cases = " ".join(f"WHEN srid = {srid} THEN {sql_for(srid)}" for srid in srids)
+    return f"CASE {cases} WHEN srid IS NOT NULL THEN raise_error('SRID ' || srid || ' is not registered for SQL') END"
+
+
+def _degrees(result: str, usual_srid: int, srid: int) -> str:
+    """SQL for a coordinate of ``point``. Two systems written out would overflow a generated method."""
+    formula = projection(srid).inverse()
+    return (formula.written_out if srid == usual_srid else formula.inline)(result, x="point.x", y="point.y")
+
+
+def _centre_functions(srids: Sequence[int]) -> dict[str, str]:
     """Signatures and bodies. Spark computes a function's arguments once, which is what the helpers are for."""
-    box_centre = "if(($x2 - $x1) * ($y2 - $y1) != 0, struct(($x1 + $x2) / 2 AS x, ($y1 + $y2) / 2 AS y), NULL)"
+    middle, geom_at = "struct(($x1 + $x2) / 2 AS x, ($y1 + $y2) / 2 AS y)", f"geom STRING, z INT, {_srid(srids)}"
+    box_centre, box_middle = (f"if({test}, {middle}, NULL)" for test in ("$x1 != $x2 AND $y1 != $y2", "$box > ''"))
     head, centroid = BOX_HEAD.written_out("$head", text="geom"), (_RING + SHOELACE).inline("$centroid", text="geom")
+    ring_middle = (_RING + _BOUNDS).inline(f"if($x1 IS NULL, NULL, {middle})", text="geom")
     tile = "if(lon + lat + z IS NULL, NULL, struct($x AS x, $y AS y))"
-    lon, lat = (projection(srid).inverse().written_out(name, x="centre.x", y="centre.y") for name in ("$lon", "$lat"))
+    lon, lat = (_per_system(srids, partial(_degrees, name, srids[0])) for name in ("$lon", "$lat"))
     return {
         "polygon_ring(geom STRING)": _RING.written_out("$ring", text="geom"),
         "_box_centre(head STRING)": BOX_CORNERS.written_out(box_centre, head="head"),
+        "_box_middle(head STRING)": BOX_CORNERS.written_out(box_middle, head="head"),
         "polygon_centroid(geom STRING)": f"coalesce(_box_centre({head}), {centroid})",
+        "polygon_middle(geom STRING)": f"coalesce(_box_middle({head}), {ring_middle})",
         "point_tile(lon DOUBLE, lat DOUBLE, z INT)": TILE_OF_POINT.written_out(tile, lon="lon", lat="lat", z="z"),
-        f"_centre_tile(centre {_POINT}, z INT)": f"point_tile({lon}, {lat}, z)",
-        "home_tile(geom STRING, z INT)": "_centre_tile(polygon_centroid(geom), z)",
-        "tile_x(geom STRING, z INT)": "home_tile(geom, z).x",
-        "tile_y(geom STRING, z INT)": "home_tile(geom, z).y",
+        f"position_tile(point {_POINT}, z INT, {_srid(srids)})": f"point_tile({lon}, {lat}, z)",
+        f"home_tile({geom_at})": "position_tile(polygon_centroid(geom), z, srid)",
+        f"tile_x({geom_at})": "home_tile(geom, z, srid).x",
+        f"tile_y({geom_at})": "home_tile(geom, z, srid).y",
     }
 
 
-def _box_functions(srid: int) -> dict[str, str]:
+def _box_functions(srids: Sequence[int]) -> dict[str, str]:
     corners = [("xmin", "ymax"), ("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax")]
     points = ", ".join(f"struct(${x} AS x, ${y} AS y)" for x, y in corners)
     bounds = "struct($xmin AS xmin, $ymin AS ymin, $xmax AS xmax, $ymax AS ymax)"
-    box, outline = (TILE_BOX.written_out(result, z="z", x="x", y="y") for result in (bounds, f"array({points})"))
+    box, square = (TILE_BOX.written_out(result, z="z", x="x", y="y") for result in (bounds, f"array({points})"))
+    outline = _per_system(srids, lambda srid: reprojected_ring_sql(square, WEB_MERCATOR, srid))
+    around = (Formula(ring=outline) + _BOUNDS.renamed(x1="xmin", y1="ymin", x2="xmax", y2="ymax")).inline(bounds)
 
     pixel = ", ".join(f"int(floor({EXTENT} * (_m.{axis} - ${axis}min) / $width)) AS p{axis}" for axis in "xy")
-    in_pixels = f"transform({reprojected_ring_sql('ring', srid, WEB_MERCATOR)}, _m -> struct({pixel}))"
-    line = TILE_BOX.written_out(f"if(tile IS NULL, NULL, {in_pixels})", z="z", x="tile.x", y="tile.y")
+    on_the_map = _per_system(srids, lambda srid: reprojected_ring_sql("ring", srid, WEB_MERCATOR))
+    in_pixels = f"if(tile IS NULL, NULL, transform({on_the_map}, _m -> struct({pixel})))"
+    line = TILE_BOX.written_out(in_pixels, z="z", x="tile.x", y="tile.y")
+    address, in_tile = "z INT, x BIGINT, y BIGINT", "z INT, srid INT, tile STRUCT<x: BIGINT, y: BIGINT>"
     return {
-        "tile_box(z INT, x BIGINT, y BIGINT)": box,
-        "tile_outline(z INT, x BIGINT, y BIGINT)": reprojected_ring_sql(outline, WEB_MERCATOR, srid),
-        f"_ring_pixels(ring ARRAY<{_POINT}>, z INT, tile STRUCT<x: BIGINT, y: BIGINT>)": line,
-        "tile_pixel_line(geom STRING, z INT)": "_ring_pixels(polygon_ring(geom), z, home_tile(geom, z))",
+        f"tile_box({address}, {_srid([WEB_MERCATOR])})": f"if(srid = {WEB_MERCATOR}, {box}, {around})",
+        f"tile_outline({address}, {_srid(srids)})": outline,
+        f"_ring_pixels(ring ARRAY<{_POINT}>, {in_tile})": line,
+        f"tile_pixel_line(geom STRING, z INT, {_srid(srids)})": (
+            "_ring_pixels(polygon_ring(geom), z, srid, home_tile(geom, z, srid))"
+        ),
     }
+
+
+def _srid(srids: Sequence[int]) -> str:
+    return f"srid INT DEFAULT {srids[0]}"

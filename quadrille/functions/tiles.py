@@ -16,12 +16,13 @@ EXTENT = 4096
 BUFFER = 256
 
 # From lon, lat and z to the x and y of the tile holding the point. The world's rim belongs to its last tiles.
+# Null stays null, which it would not with least and greatest.
 TILE_OF_POINT = Formula(
     side="shiftleft(1L, $z)",
     east="($lon + 180D) / 360D",
     south=f"0.5D - atanh(sin(radians($lat))) * {double(0.5 / math.pi)}",
-    x="greatest(0L, least(floor($east * $side), $side - 1))",
-    y="greatest(0L, least(floor($south * $side), $side - 1))",
+    x="floor(CASE WHEN $east < 0D THEN 0D WHEN $east >= 1D THEN $side - 1D ELSE $east * $side END)",
+    y="floor(CASE WHEN $south < 0D THEN 0D WHEN $south >= 1D THEN $side - 1D ELSE $south * $side END)",
 )
 
 # From z, x and y to the tile's box in web Mercator.

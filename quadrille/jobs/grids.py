@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrille.grid import CELL, GridSpec
 from quadrille.jobs.inputs import FINE_GRID, GRID_MEASURES
@@ -10,10 +11,11 @@ from quadrille.operators.neighbours import fill_gaps
 from quadrille.operators.pyramid import coarsen, sums
 from quadrille.operators.resampling import transfer_by_area
 from quadrille.operators.validation import distinct_rows, grid_spec_candidates, sample_cells, validate_grid
+from quadrille.sinks.stored_table import StoredTable, quarantine
 from quadrille.sources.fishnet import covering_fishnet
 from quadrille.sources.grid_table import Files, GridRoles, grid_scan
 from quadrille.sources.tables import read_for_parsing, read_table
-from quadrille.workspace import output_folder, write_parquet
+from quadrille.workspace import materialize, output_folder, scratch_scope, write_parquet
 
 _SPELLED_OUT = {"i": "cell_row", "j": "cell_col"}
 
@@ -25,6 +27,19 @@ def grid_source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.drop("srid").withColumnsRenamed(_SPELLED_OUT | {"geom": "geometry"})
 
 
+@scratch_scope()
+def binary_grid_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the valid rows of a database export with binary geometry as a grid table, and give every row's verdict."""
+    output, rows = output_folder(spark, output, "binary-grid"), read_for_parsing(spark, data_dir, "regional_cells")
+    judged, is_valid = materialize(validate_grid(rows, facts=("west", "north", "width"))), F.col("verdict") == "ok"
+    quarantine(judged.where(~is_valid).select(*rows.columns, F.col("verdict").alias("reason")), output)
+    valid = judged.where(is_valid).fillna({"srid": 0}).withColumnRenamed("width", "cell_size").drop("verdict")
+    grid = write_parquet(valid, f"{output}/grid").withColumn("verdict", F.lit("ok"))
+    refused = StoredTable(spark, f"{output}/quarantine").read().drop("srid").withColumnRenamed("reason", "verdict")
+    both = grid.unionByName(refused, allowMissingColumns=True)
+    return both.select("cell_id", *CELL, "pop", "rev", "verdict", "srid", "west", "north", "cell_size")
+
+
 def grid_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grid row with the first geometry rule that it breaks, or 'ok'."""
     return validate_grid(read_for_parsing(spark, data_dir, "grid_cells")).select(*CELL, "geom", "verdict")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrille.functions.sql import register_sql_functions
 from quadrille.functions.tiles import feature_id, flip_row
 from quadrille.grid import CELL, CORNERS, LEVEL_CELL, TILE
-from quadrille.jobs.inputs import FINE_GRID, FINE_ZOOMS, STREET_ZOOMS, fine_levels, fine_positions
+from quadrille.jobs.inputs import FINE_GRID, FINE_ZOOMS, ISLAND_GRID, STREET_ZOOMS, fine_levels, fine_positions
 from quadrille.operators import geojson, mvt, statistics, tiling
 from quadrille.operators.clipping import clip_to_tile
 from quadrille.operators.pyramid import at_zoom
@@ -63,7 +63,7 @@ def home_tile_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_tile_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the raw geometries per zoom 15 tile with a plain SQL statement."""
-    register_sql_functions(spark, FINE_GRID.srid)
+    register_sql_functions(spark, FINE_GRID.srid, ISLAND_GRID.srid)
     return spark.sql(POPULATION_PER_TILE, grid=read_for_parsing(spark, data_dir, "grid_cells"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.formula import Formula, double, fence
+from quadrille.functions.wkb import WKB_POLYGON, geometry_text_sql
 from quadrille.functions.wkt import BOX_CORNERS, BOX_HEAD, POLYGON, ring_parser
 from quadrille.grid import GridSpec
 from quadrille.workspace import materialize
@@ -17,7 +18,9 @@ from quadrille.workspace import materialize
 SPEC = ["cell_size", "x0", "y0", "srid"]
 
 # What the rules ask of a polygon, worked out from its rings. Tidy rectangles are checked on their corners instead.
-_FROM_RINGS = ring_parser(POLYGON) + Formula(
+_FROM_RINGS = Formula(
+    rings=f"""if(startswith($text, '0'),
+        {WKB_POLYGON.inline("$rings", text="$text")}, {ring_parser(POLYGON).inline("$rings", text="$text")})""",
     xs="flatten($rings).x",
     ys="flatten($rings).y",
     facts="""struct(
@@ -26,31 +29,43 @@ _FROM_RINGS = ring_parser(POLYGON) + Formula(
         array_max($xs) - array_min($xs) AS width, array_max($ys) - array_min($ys) AS height)""",
 )
 _RULES = Formula(
-    other=f"if($box IS NULL, {_FROM_RINGS.inline('$facts', text='geom')}, NULL)",
+    other=f"if($box IS NULL, {_FROM_RINGS.inline('$facts', text='$text')}, NULL)",
+    own_srid=f"if(startswith($text, '0'), {WKB_POLYGON.inline('$srid', text='$text')}, NULL)",
     width="coalesce($other.width, $x2 - $x1)",
     height="coalesce($other.height, $y1 - $y2)",
     verdict="""CASE
+        WHEN i IS NULL OR j IS NULL THEN 'no_position'
         WHEN $x1 IS NULL AND $other.points IS NULL THEN 'not_polygon'
         WHEN $other.points != 5 THEN 'not_five_points'
         WHEN NOT coalesce($other.starts_north_west, $x1 <= $x2 AND $y1 >= $y2) THEN 'not_north_west_first'
         WHEN abs($width - $height) > $tolerance * $width THEN 'not_square'
         ELSE 'ok' END""",
     cell_size="coalesce($x2 - $x1, $other.x2 - $other.x1)",
-    x0="coalesce($x1, $other.x1) - j * $cell_size",
-    y0="coalesce($y1, $other.y1) - i * $cell_size",
+    west="coalesce($x1, $other.x1)",
+    north="coalesce($y1, $other.y1)",
+    x0="$west - j * $cell_size",
+    y0="$north - i * $cell_size",
 )
 
 
-def validate_grid(rows: DataFrame, tolerance: float = 0) -> DataFrame:
-    """Add ``verdict``, the first rule that a row's WKT ``geom`` breaks or else 'ok'.
+def validate_grid(
+    rows: DataFrame, tolerance: float = 0, facts: Sequence[str] = ("cell_size", "x0", "y0")
+) -> DataFrame:
+    """Add ``verdict``, the first rule that a row's position or ``geom`` breaks, or else 'ok'.
 
-    Also adds the ``cell_size``, ``x0`` and ``y0`` of the grid that the row claims to be part of, which mean
-    something only where the verdict is 'ok'. ``tolerance`` is the share by which height may differ from width. A
-    grid whose coordinates are rounded, as fractions of a degree are, needs a little.
+    ``geom`` is WKT, or WKB or EWKB as bytes or hexadecimal digits. An SRID inside it replaces the row's ``srid``.
+    ``tolerance`` is the share by which height may differ from width. A grid whose coordinates are rounded, as
+    fractions of a degree are, needs a little.
+
+    The ``facts`` are added too, and mean something only where the verdict is 'ok': ``cell_size``, ``x0`` and ``y0``
+    of the grid that the row claims to be part of, or its own ``west``, ``north`` and ``width``.
     """
-    results = {name: name for name in ("verdict", "cell_size", "x0", "y0")}
-    inputs = {"text": "geom", "tolerance": double(tolerance)}
-    return fence((BOX_HEAD + BOX_CORNERS + _RULES).apply(rows, inputs | results))
+    text = geometry_text_sql("geom") if dict(rows.dtypes)["geom"] == "binary" else "geom"
+    results = {name: name for name in ("verdict", *facts)} | {"own_srid": "_srid"}
+    inputs = {"text": "_text", "tolerance": double(tolerance)}
+    judged = (BOX_HEAD + BOX_CORNERS + _RULES).apply(rows.withColumn("_text", F.expr(text)), inputs | results)
+    srid = F.coalesce("_srid", *{"srid"} & set(rows.columns))
+    return fence(judged.withColumn("srid", srid).drop("_text", "_srid"))
 
 
 def _spec_votes(validated: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support import square
+from tests.support import square, wkb
 
 FIRST_ID = 10**12
 
@@ -27,6 +27,25 @@ ODD_GEOMETRY = [
     square(0, 0).replace("3753050", "NaN"),
 ]
 
+_RING = [(-0.5, 1e-3), (-0.5, 1e-3 - 2), (1.5, 1e-3 - 2), (1.5, 1e-3), (-0.5, 1e-3)]
+ODD_BINARY = [
+    b"",
+    b"0",
+    wkb([_RING], -7, ">").hex().encode(),
+    wkb([_RING], 0).hex().upper().encode(),
+    wkb([_RING]).hex().encode()[:-1],
+    wkb([_RING]).hex().encode()[:-1] + b"g",
+    wkb([_RING]) + b"\0",
+    wkb([]),
+    wkb([[]]),
+    wkb([_RING, []]),
+    wkb([_RING, _RING[:2] + _RING[3:]]),
+    wkb([_RING[:2] + [(float("nan"), 0.0)] + _RING[3:]]),
+    wkb([_RING])[:5] + b"\xff" * 8,
+    wkb([_RING])[:9] + b"\xff" * 84,
+    square(0, 0).encode(),
+]
+
 _CLOCK_CHANGE = datetime(2024, 3, 31, 2, 30)
 _EARLY, _LATE = datetime(2024, 3, 5), datetime(2024, 3, 30)
 _COLLECTION = json.dumps(
@@ -130,6 +149,9 @@ def _odd_rows(zone_header: str) -> dict[str, list[tuple]]:
             ]
         ),
         "job_configs": [],
+        "regional_cells": _numbered([(0, 0, geom, None, 1.0, None) for geom in ODD_BINARY]),
+        "coordinate_systems": [],
+        "grid_tiles": _numbered([(14, 0, 0, None), (14, 0, 0, b"\x1a\x7f"), (14, 0, 1, b"")]),
     }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import math
+import struct
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -59,6 +60,13 @@ def square(i: int, j: int, size: float = 50, x0: float = 3753000, y0: float = 28
     return f"POLYGON(({west} {north},{west} {south},{east} {south},{east} {north},{west} {north}))"
 
 
+def wkb(rings: Sequence[Sequence[tuple]], srid: int | None = None, order: str = "<") -> bytes:
+    """A polygon as WKB, or with an SRID as EWKB."""
+    numbers = [3, len(rings)] if srid is None else [0x20000003, srid, len(rings)]
+    body = (struct.pack(f"{order}I{2 * len(ring)}d", len(ring), *sum(ring, ())) for ring in rings)
+    return struct.pack(f"{order}B{len(numbers)}i", order == "<", *numbers) + b"".join(body)
+
+
 def files_under(root: Path) -> dict[str, bytes]:
     return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
 

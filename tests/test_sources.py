@@ -132,6 +132,25 @@ def test_types_are_inferred_from_all_values(spark):
     assert first == {"count": 1, "a, b": 2.0, "big": 1.0, "text": '😀"', "void_5": None, "void_6": None}
 
 
+def test_a_file_with_another_header_is_refused(spark):
+    files = {"a": ["y,x", "1,2"], "b": ["x,y", "3,4"], "c": ['"X",Y', "5,6", "7"]}
+    rows = [(0, name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
+    headed = HeadedFiles.from_lines(small_table(spark, rows, SCHEMAS["zone_lines"]))
+    statuses = dict(headed.records.select("line", "status").collect())
+    assert headed.names == ["x", "y"]
+    assert statuses == {"1,2": "other_header", "3,4": "ok", "5,6": "ok", "7": "field_count"}
+
+
+def test_sql_functions_take_each_row_in_its_own_system(spark):
+    register_sql_functions(spark, 3035, 32740)
+    rows = [(square(0, 0), 14, 3035), (square(0, 0, 200, 338000, 7690000), 11, 32740), (square(0, 0), 3, None)]
+    cells = small_table(spark, rows, "geom string, z int, srid int")
+    tiles = cells.selectExpr("tile_x(geom, z, srid)", "tile_y(geom, z, srid)", "tile_pixel_line(geom, z, srid)[0]")
+    assert tiles.collect() == [(8294, 5642, (3516, 309)), (1339, 1145, (1666, 1953)), (None, None, None)]
+    with pytest.raises(Exception, match="SRID 2154 is not registered"):
+        cells.selectExpr("tile_x(geom, z, 2154)").collect()
+
+
 def test_sql_functions_for_a_long_projection(spark):
     register_sql_functions(spark, 27700)
     greenwich = square(0, 0, 100, 538_800, 177_400)
