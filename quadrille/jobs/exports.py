@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+import json
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.functions.crs import parse_projection, register_projection
+from quadrille.grid import GridSpec
 from quadrille.jobs.inputs import FINE_GRID, FINE_ZOOMS, GRID_MEASURES, STREET_ZOOMS, stored_tile_summary
-from quadrille.operators.pyramid import sums
+from quadrille.operators.pyramid import sums, union_all
 from quadrille.operators.statistics import natural_schedule
+from quadrille.operators.validation import infer_grid_spec, validate_grid
 from quadrille.plans.configured import run_configs
 from quadrille.plans.export import Pyramid, checked_grid, export_grid, publish, require_vacant
 from quadrille.plans.resumable import export_in_slices
 from quadrille.sinks.metadata import metadata_items
-from quadrille.sinks.stored_table import StoredTable
+from quadrille.sinks.stored_table import StoredTable, quarantine
 from quadrille.sources.grid_table import GridRoles
 from quadrille.sources.tables import read_for_parsing, read_table
 from quadrille.tileset import Tileset
-from quadrille.workspace import output_folder, scratch_scope
+from quadrille.workspace import materialize, output_folder, run_together, scratch_scope, small_table
 
 _MAIN_TILESET = Tileset(FINE_ZOOMS, sums("pop", "rev"), tile_format="pbf", storage="table", quantiles=5)
 
+# The share by which squares of unknown origin may be inexact.
+_ROUNDING = 1e-6
+
+_SUMMARY = "srid int, zoom_level int, tile_column bigint, tile_row bigint, features bigint, pop double, rev double"
+
 
 def _export(
     spark: SparkSession, data_dir: str, tileset: Tileset, output: str | None, replace: bool = False
@@ -62,16 +73,46 @@ def any_projection_tileset(
 ) -> DataFrame:
     """A vector tile table from a grid in whichever registered system its ``srid`` names.
 
-    Cell size and origin come from the rows, and the zooms from the cell size on the ground. Squares may be
-    slightly inexact, as those of grids in degrees are.
+    Cell size and origin come from the rows, and the zooms from the cell size and the grid's extent. Squares may
+    be slightly inexact, as those of grids in degrees are.
     """
     output = output_folder(spark, output, "any-projection")
     require_vacant(spark, _MAIN_TILESET, output, replace)
     rows = read_for_parsing(spark, data_dir, "grid_cells")
-    cells, spec = checked_grid(rows, ["pop", "rev"], output, assumed=FINE_GRID, tolerance=1e-6)
-    tileset = Tileset(natural_schedule(spec), sums("pop", "rev"))
+    cells, spec = checked_grid(rows, ["pop", "rev"], output, assumed=FINE_GRID, tolerance=_ROUNDING)
+    return _natural_tileset(cells, spec, output, replace)
+
+
+@scratch_scope()
+def regional_tilesets(
+    spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
+    """A vector tile table for each grid of a database export, in a folder named by its SRID.
+
+    The systems come from the register ``coordinate_systems``. Rows in any other go to the quarantine with the invalid
+    ones. Geometry is parsed once for all grids.
+    """
+    output, rows = output_folder(spark, output, "regional-tiles"), read_for_parsing(spark, data_dir, "regional_cells")
+    register = dict(read_table(spark, data_dir, "coordinate_systems").collect())
+    is_unknown = (F.col("verdict") == "ok") & ~F.coalesce(F.col("srid").isin(*register), F.lit(False))
+    reason = F.when(is_unknown, "unknown_srid").otherwise(F.col("verdict"))
+    judged = materialize(validate_grid(rows, _ROUNDING).withColumn("verdict", reason))
+    quarantine(judged.where("verdict != 'ok'").select(*rows.columns, F.col("verdict").alias("reason")), output)
+    valid = judged.where("verdict = 'ok'")
+
+    def export(srid: int) -> DataFrame:
+        register_projection(srid, parse_projection(json.loads(register[srid])))
+        cells = valid.where(F.col("srid") == srid)
+        return _natural_tileset(cells, infer_grid_spec(cells, tolerance=_ROUNDING), f"{output}/{srid}", replace)
+
+    summaries = run_together(spark, *(partial(export, row.srid) for row in valid.select("srid").distinct().collect()))
+    return union_all([small_table(spark, [], _SUMMARY), *summaries])
+
+
+def _natural_tileset(cells: DataFrame, spec: GridSpec, output: str, replace: bool) -> DataFrame:
+    tileset = Tileset(natural_schedule(cells, spec), sums("pop", "rev"))
     publish(Pyramid.build(cells, spec, tileset), output, replace)
-    return stored_tile_summary(spark, tileset, output).select(F.lit(spec.srid).alias("srid"), "*")
+    return stored_tile_summary(cells.sparkSession, tileset, output).select(F.lit(spec.srid).alias("srid"), "*")
 
 
 def tile_export_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

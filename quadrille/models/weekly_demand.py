@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,41 +10,37 @@ from pyspark.sql import functions as F
 from quadrille.grid import CELL
 from quadrille.workspace import materialize
 
-_MEANS = [f"mean_{weekday}" for weekday in range(7)]
 
-
-def fit_weekly_demand(daily: DataFrame, cutoff: date, weeks: int = 3) -> DataFrame:
+def fit_weekly_demand(daily: DataFrame, cutoff: date) -> DataFrame:
     """``expected``, the ``demand`` from Monday to Sunday, for each cell that has a ``day`` before the cutoff.
 
-    A cell's own weekday means over the last ``weeks`` are noisy where traffic is light. They are shrunk towards
+    A cell's own weekday means over all that history are noisy where traffic is light. They are shrunk towards
     its level times the rhythm of all cells, by as much as the noise between weeks can explain their difference
-    (the James-Stein rule). A day without a row counts as no demand.
+    (the James-Stein rule). A day was observed if any cell has a row for it, and a cell without one then had no
+    demand. A weekday that was never observed is taken to be average.
     """
-    if weeks < 2:
-        raise ValueError("at least two weeks are needed to tell rhythm from noise")
-    demand = F.zeroifnull(F.when(F.col("day") >= cutoff - timedelta(weeks=weeks), F.col("demand").cast("double")))
-    cells = materialize(
-        daily.where(F.col("day") < cutoff)
-        .groupBy(*CELL)
-        .agg(
-            F.sum(demand * demand).alias("squares"),
-            *(F.sum(demand * (F.weekday("day") == d).cast("int") / weeks).alias(m) for d, m in enumerate(_MEANS)),
-        )
-        .withColumn("level", sum(map(F.col, _MEANS)) / 7)
-    )
-    own, shared = list(map(F.col, _MEANS)), [F.col("level") * share for share in _shared_rhythm(cells)]
-    noise = F.abs(F.col("squares") - weeks * sum(mean * mean for mean in own)) / (7 * (weeks - 1) * weeks)
-    difference = sum((mean - prior) ** 2 for mean, prior in zip(own, shared))
-    trusted = cells.withColumn("trust", F.greatest(F.lit(0.0), 1 - F.try_divide((7 - 2) * noise, difference)))
-    expected = [prior + F.col("trust") * (mean - prior) for mean, prior in zip(own, shared)]
-    return trusted.select(*CELL, F.array(*expected).alias("expected"))
-
-
-def _shared_rhythm(cells: DataFrame) -> list[float]:
+    history, demand = daily.where(F.col("day") < cutoff), F.zeroifnull(F.col("demand").cast("double"))
+    observed = dict(history.select("day").distinct().groupBy(F.weekday("day")).count().collect()) or {0: 1}
+    own = {weekday: F.col(f"mean_{weekday}") for weekday in observed}
+    means = [F.sum(demand * (F.weekday("day") == d).cast("int") / n).alias(f"mean_{d}") for d, n in observed.items()]
+    cells = history.groupBy(*CELL).agg(F.sum(demand * demand).alias("squares"), *means)
+    cells = materialize(cells.withColumn("level", sum(own.values()) / len(own)))
+
+    shared = {weekday: F.col("level") * share for weekday, share in zip(own, _shared_rhythm(cells, [*own.values()]))}
+    scatter = F.abs(F.col("squares") - sum(days * own[weekday] ** 2 for weekday, days in observed.items()))
+    variance = F.try_divide(scatter, F.lit(sum(observed.values()) - len(own)))
+    noise = variance * sum(1 / days for days in observed.values()) * max(len(own) - 2, 0) / len(own)
+    difference = sum((own[weekday] - shared[weekday]) ** 2 for weekday in own)
+    trusted = cells.withColumn("trust", F.greatest(F.lit(0.0), 1 - F.try_divide(noise, difference)))
+    expected = {weekday: prior + F.col("trust") * (own[weekday] - prior) for weekday, prior in shared.items()}
+    return trusted.select(*CELL, F.array(*(expected.get(d, F.col("level")) for d in range(7))).alias("expected"))
+
+
+def _shared_rhythm(cells: DataFrame, means: list[Column]) -> list[float]:
     """Each weekday's demand relative to the average day. Every cell has one vote, however busy it is."""
-    week = sum(F.abs(mean) for mean in _MEANS)
-    shares = cells.agg(*(F.avg(F.try_divide(F.abs(mean), week)) for mean in _MEANS)).first()
-    return [1.0 if share is None else 7 * share for share in shares]
+    week = sum(F.abs(mean) for mean in means)
+    shares = cells.agg(*(F.avg(F.try_divide(F.abs(mean), week)) for mean in means)).first()
+    return [1.0 if share is None else len(means) * share for share in shares]
 
 
 def expected_demand(day: str) -> Column:

@@ -28,11 +28,12 @@ def cells_across_tile(spec: GridSpec, zoom: int, total_factor: int) -> int:
     return math.ceil(math.sqrt(2) * _MAX_STRETCH * tile_width(zoom) / cell_metres) + 2
 
 
-def natural_schedule(spec: GridSpec, zooms: int = 9) -> Schedule:
-    """A halving schedule that starts at the first zoom whose tiles are at most 64 cells wide."""
+def natural_schedule(cells: DataFrame, spec: GridSpec) -> Schedule:
+    """A halving schedule, from the first zoom whose tiles are at most 64 cells wide until one is as wide as the map."""
     cell_metres = spec.size * projection(spec.srid).metres_per_unit
     start = min(max(math.ceil(math.log2(tile_width(0) / (64 * cell_metres))), 0), MAX_ZOOM)
-    return Schedule.halving(start, max(start - zooms + 1, 0))
+    spans = assign_tiles(at_zoom(cells, spec, start), spec).agg(*(F.max(axis) - F.min(axis) for axis in "xy")).first()
+    return Schedule.halving(start, start - max(span or 0 for span in spans).bit_length())
 
 
 def tile_totals(levels: DataFrame, spec: GridSpec, measures: Sequence[str] = ()) -> DataFrame:

@@ -1,3 +1,4 @@
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 from quadrille.jobs import inputs_sql as sql
 from quadrille.jobs import learning
 from quadrille.models.kmeans import kmeans
+from quadrille.models.weekly_demand import fit_weekly_demand
 from quadrille.workspace import small_table
 from tests.support import assert_same_rows, connect
 
@@ -110,3 +112,14 @@ def test_forecasts_beat_the_week_before_without_seeing_the_future(spark, data_ro
     changed = altered_copy(data_dir, "cell_readings", "if(ts >= '2024-03-25', 99, rotatif) AS rotatif", tmp_path)
     again = learning.demand_forecast(spark, changed).collect()
     assert_same_rows([(*row[:3], row.forecast) for row in again], [(*row[:3], row.forecast) for row in rows])
+
+
+@pytest.mark.parametrize("days", [3, 14, 17, 42])
+def test_forecasts_use_all_history_without_bias(spark, days):
+    cutoff, rhythm = date(2024, 3, 25), [10, 10, 10, 10, 20, 30, 10]
+    history = [cutoff - timedelta(n) for n in range(1, days + 1)]
+    rows = [(0, 0, day, rhythm[day.weekday()]) for day in history] + [(1, 1, history[-1], 700)]
+    model = fit_weekly_demand(small_table(spark, rows, "i long, j long, day date, demand long"), cutoff)
+    steady, seen_once = (row.expected for row in sorted(model.collect()))
+    assert steady == pytest.approx(rhythm) if days > 7 else np.mean(steady) == pytest.approx(20)
+    assert np.mean(seen_once) == pytest.approx(700 / days, rel=0.2)
