@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrille.functions.sql import register_sql_functions
 from quadrille.grid import CELL, LEVEL_CELL, GridSpec, Schedule
-from quadrille.jobs.census_loading import island_outlines, malformed_cells
+from quadrille.jobs.census_loading import census_grid, island_outlines, malformed_cells
 from quadrille.jobs.inputs import (
     FINE_GRID,
     ISLAND_GRID,
@@ -20,20 +23,23 @@ from quadrille.jobs.inputs import (
     stored_tile_summary,
 )
 from quadrille.operators import statistics
-from quadrille.operators.census import Apportionment, apportion_summed
+from quadrille.operators.census import Apportionment, apportion, apportion_summed, attach_attributes, normalize_rings
 from quadrille.operators.disclosure import finest_safe_blocks
+from quadrille.operators.geometry import cell_polygons
 from quadrille.operators.joins import join_per_key
 from quadrille.operators.neighbours import connected_areas
+from quadrille.operators.outlines import dissolve
 from quadrille.operators.pyramid import build_pyramid, coarsen, merge_rows, onto_grid, sums
 from quadrille.operators.quantiles import classes_by_breaks
-from quadrille.operators.resampling import smooth
+from quadrille.operators.resampling import shape_covers, share_by_cover, smooth
 from quadrille.plans.export import Pyramid, publish, require_vacant
 from quadrille.sinks.metadata import read_tree_metadata, write_tree_metadata
-from quadrille.sinks.stored_table import quarantine
-from quadrille.sources.census_files import parse_cell_lines
-from quadrille.sources.tables import read_table
+from quadrille.sinks.stored_table import StoredTable, quarantine
+from quadrille.sources.census_files import parse_cell_lines, read_lines
+from quadrille.sources.shapes import UNREADABLE, polygon_scan
+from quadrille.sources.tables import read_for_parsing, read_table
 from quadrille.tileset import Tileset
-from quadrille.workspace import materialize, output_folder, run_together, scratch_scope
+from quadrille.workspace import materialize, output_folder, run_together, scratch_scope, write_parquet
 
 MAINLAND_TILESET = Tileset(MAINLAND_ZOOMS, sums("pop", *MAINLAND_RULE.shares), layer="census", quantiles=9)
 ISLAND_TILESET = Tileset(
@@ -44,6 +50,22 @@ ISLAND_TILESET = Tileset(
 DISCLOSURE_MINIMUM = 11
 DENSE_POPULATION = 12
 
+# A user's statement over cells in several systems. Tiles nest, so each cell is projected only for the finest zoom.
+POPULATION_PER_SYSTEM_AND_TILE = """
+WITH finest AS (
+    SELECT srid, tile, count(*) AS row_count, sum(pop) AS pop
+    FROM (SELECT srid, pop, position_tile(polygon_middle(geom), 14, srid) AS tile FROM {cells})
+    GROUP BY srid, tile
+),
+tiles AS (
+    SELECT srid, z, shiftright(tile.x, 14 - z) AS x, shiftright(tile.y, 14 - z) AS y,
+        sum(row_count) AS row_count, sum(pop) AS pop
+    FROM (SELECT *, explode(sequence(11, 14)) AS z FROM finest)
+    GROUP BY ALL
+)
+SELECT srid, z, x, y, row_count, pop, box.* FROM (SELECT *, tile_box(z, x, y, srid) AS box FROM tiles)
+"""
+
 
 def _publish_census(
     cells: DataFrame, refused: DataFrame, spec: GridSpec, tileset: Tileset, output: str, replace: bool
@@ -82,6 +104,45 @@ def island_census_tileset(
     return _publish_census(grid, refused, ISLAND_GRID, ISLAND_TILESET, output, replace)
 
 
+@scratch_scope()
+def census_folder_tileset(
+    spark: SparkSession, cell_folder: str, zone_folder: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
+    """From a folder of raw cell files and one of zone files to the stored ``grid`` and its vector tile set."""
+    output = output_folder(spark, output, "census-folder-tiles")
+    require_vacant(spark, MAINLAND_TILESET, output, replace)
+    grid, refused = census_grid(read_lines(spark, cell_folder), read_lines(spark, zone_folder))
+    table, prepared = StoredTable(spark, f"{output}/grid"), grid.drop("cell_line_id", "zone_line_id")
+    run_together(spark, lambda: table.create(prepared, replace=True), lambda: quarantine(refused, output))
+    publish(Pyramid.build(table.read(), MAINLAND_GRID, MAINLAND_TILESET), output, replace)
+    return stored_tile_summary(spark, MAINLAND_TILESET, output)
+
+
+def sql_mixed_srid_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the mainland and the island census per tile with one SQL statement, each row in its own system."""
+    tables = (f"{land}_{kind}" for land in ("mainland", "island") for kind in ("cells", "zones"))
+    mainland_cells, mainland_zones, island_cells, island_zones = (read_table(spark, data_dir, name) for name in tables)
+    mainland = cell_polygons(apportion(located(mainland_cells), mainland_zones, MAINLAND_RULE), MAINLAND_GRID)
+    outlines = normalize_rings(island_outlines(spark, data_dir)[0])
+    island = apportion(attach_attributes(outlines, island_cells), island_zones, ISLAND_RULE)
+    register_sql_functions(spark, MAINLAND_GRID.srid, ISLAND_GRID.srid)
+    cells = mainland.select("geom", "srid", "pop").union(island.select("geom", "srid", "pop"))
+    return spark.sql(POPULATION_PER_SYSTEM_AND_TILE, cells=cells)
+
+
+@scratch_scope()
+def shapes_to_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a 50 m grid of the island, with each outline's inhabitants shared among the cells by covered area."""
+    output, spec = output_folder(spark, output, "shape-grid"), GridSpec(x0=0, y0=0, size=50, srid=ISLAND_GRID.srid)
+    shapes = materialize(polygon_scan(read_for_parsing(spark, data_dir, "island_shapes"), spec.srid))
+    refused = shapes.where(F.col("kind") == UNREADABLE).select("fid", "id", "geom", F.col("kind").alias("reason"))
+    covers = shape_covers(shapes.where(F.col("kind") != UNREADABLE), spec, ["fid", "id"], least_area=0.001)
+    covers, _ = run_together(spark, partial(materialize, covers), partial(quarantine, refused, output))
+    people = read_table(spark, data_dir, "island_cells").withColumnRenamed("ind_c", "pop")
+    cells = share_by_cover(covers, people, "id", ["pop"])
+    return write_parquet(cell_polygons(cells, spec).drop("cell_size"), f"{output}/grid").select(*cells.columns)
+
+
 def tile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population and income of every census map tile from zoom 11 to zoom 8."""
     cells = mainland_shares(spark, data_dir)
@@ -168,3 +229,14 @@ def disclosure_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Towns, found as connected areas of densely inhabited census cells."""
     return connected_areas(_census_population(spark, data_dir).where(F.col("pop") >= DENSE_POPULATION), "pop")
+
+
+def settlement_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each town as polygons with holes: one for every part of it whose cells are joined by edges."""
+    dense = materialize(_census_population(spark, data_dir).where(F.col("pop") >= DENSE_POPULATION))
+    towns, parts = run_together(spark, *(partial(connected_areas, dense, "pop", by_corners=c) for c in (True, False)))
+    parts, part = parts.toDF(*CELL, "own_pop", "part_i", "part_j", "cells", "pop"), ["part_i", "part_j"]
+    firsts = parts.where("i = part_i AND j = part_j").join(towns.drop("pop"), CELL)
+    return firsts.join(dissolve(parts, MAINLAND_GRID, part), part).select(
+        "cluster_i", "cluster_j", *part, "cells", "pop", "holes", F.col("perimeter").cast("long"), "geom"
+    )

@@ -6,6 +6,7 @@ from quadrille.jobs.inputs_sql import (
     STREET_ZOOMS,
     TABLE_ADDRESS,
     TICKET_SUMS,
+    VALID_GRID,
     breaks,
     carried,
     halving,
@@ -55,3 +56,15 @@ TEMPORAL_POINT_TREE = f"""
 TEMPORAL_MVT_TILE_TABLE = f"""
     SELECT {TABLE_ADDRESS}, {_TOTALS} FROM ({carried(_series(halving(15, 11), "reading_day"))}) GROUP BY ALL
 """
+
+_STEPPED = [(zoom, 2 if zoom == 12 else 1) for zoom in range(15, 6, -1)]
+_EXACT_SERIES = f"""
+    SELECT z, i, j, cell_size, pop, jobs, count(ts) AS steps, {TICKET_SUMS}
+    FROM ({pyramid("FROM cell_readings", _STEPPED, f"ts, {TICKET_SUMS}")})
+    FULL JOIN ({pyramid(VALID_GRID, _STEPPED, sums("pop", "jobs"))}) USING (z, i, j, cell_size)
+    GROUP BY ALL
+"""
+CONFIGURED_TEMPORAL_EXPORT = f"""
+    SELECT z, x, y, count(*) AS features, sum(steps)::BIGINT AS time_steps, {sums("pop", "jobs")}, {TICKET_SUMS}
+    FROM ({homes(_EXACT_SERIES)}) GROUP BY ALL
+"""

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.grid import ADDRESS, TILE
+from quadrille.jobs.inputs import stream_table
 from quadrille.operators.decoding import tile_features
+from quadrille.operators.recovery import audit_levels, native_squares, published_cells
 from quadrille.operators.tile_store import compare_editions, recompress_tiles, take_inventory
-from quadrille.plans.editions import merge_tile_editions, unpack_tile_store
+from quadrille.plans.editions import tile_edition_sink, unpack_tile_store
 from quadrille.sinks.stored_table import quarantine
 from quadrille.sinks.tile_tree import read_trees
 from quadrille.sources.tables import read_for_parsing, read_table
-from quadrille.workspace import materialize, output_folder
+from quadrille.streaming.feeds import BATCH_BYTES
+from quadrille.workspace import materialize, output_folder, scratch_scope, write_parquet
+
+_PUBLISHED_MEASURES = {"homes": "bigint", "floor_space": "double"}
 
 
 def tile_store_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +45,14 @@ def tile_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_editions(read_table(spark, data_dir, "tile_store"), old=1, new=2)
 
 
-def tile_store_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the editions of each tile set into one current table, and list its tiles."""
-    store = read_table(spark, data_dir, "tile_store")
-    current = merge_tile_editions(store, output_folder(spark, output, "tile-merge")).read()
+def tile_store_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Merge the store's new files into one current table of all editions of each tile set, and list its tiles."""
+    output = output_folder(spark, output, "tile-merge")
+    table, sink = tile_edition_sink(read_table(spark, data_dir, "tile_store"), output)
+    stream_table(spark, data_dir, "tile_store", "edition", sink, output, batch_bytes)
+    current = table.reclaim().read()
     digest = F.sha2("tile_data", 256).alias("data_sha256")
     return current.select("tileset", *ADDRESS, "tile_id", "edition", "tile_format", "versions", digest)
 
@@ -54,3 +63,18 @@ def tile_store_to_tree(spark: SparkSession, data_dir: str, output: str | None =
     trees = unpack_tile_store(store, output_folder(spark, output, "tile-trees"))
     size, digest = F.length("tile").cast("long").alias("size_bytes"), F.sha2("tile", 256).alias("content_sha256")
     return read_trees(trees).select("tileset", "edition", *TILE, "path", size, digest)
+
+
+@scratch_scope()
+def grid_from_tiles(spark: SparkSession, data_dir: str, output: str | None = None, srid: int = 3035) -> DataFrame:
+    """Recover the cells of a published pyramid whose grid is lost, and store them as one grid table per zoom."""
+    output, tiles = output_folder(spark, output, "recovered-grid"), read_for_parsing(spark, data_dir, "grid_tiles")
+    cells, refused = published_cells(tiles, _PUBLISHED_MEASURES | {"geojson": "string"})
+    quarantine(refused, output)
+    return write_parquet(native_squares(cells, srid), f"{output}/grid", "z")
+
+
+def published_pyramid_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each published cell against the sum of its children, to find lost and stale tiles."""
+    cells, _ = published_cells(read_for_parsing(spark, data_dir, "grid_tiles"), _PUBLISHED_MEASURES)
+    return audit_levels(materialize(cells.drop("tiles")), list(_PUBLISHED_MEASURES))

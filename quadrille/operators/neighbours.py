@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quadrille.grid import CELL
 from quadrille.operators.joins import join_per_key
 from quadrille.operators.pyramid import BLOCK_SIDE, union_all
-from quadrille.workspace import materialize
+from quadrille.workspace import materialize, scratch_scope
 
 _AHEAD = [(0, 1), (1, -1), (1, 0), (1, 1)]
 _AROUND = _AHEAD + [(-di, -dj) for di, dj in _AHEAD]
@@ -64,6 +64,11 @@ def fill_gaps(cells: DataFrame, measure: str, side: int = BLOCK_SIDE, halo: int
     one and null for one never reached. A block is sent with ``halo`` cells of its surroundings, which is
     exactly what that many layers can depend on.
     """
+    with scratch_scope() as outlive:
+        return outlive(_fill(cells, measure, side, halo))
+
+
+def _fill(cells: DataFrame, measure: str, side: int, halo: int) -> DataFrame:
     cells = materialize(cells.select(*CELL, F.col(measure).cast("double").alias("value")))
 
     def fill_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
@@ -103,9 +108,9 @@ def _least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _label_block(block: pa.Table) -> pa.Table:
+def _label_block(block: pa.Table, steps: Sequence[tuple[int, int]]) -> pa.Table:
     block, i, j = _sorted_block(block)
-    ahead = _neighbour_rows(i, j, np.arange(len(i)), _AHEAD)
+    ahead = _neighbour_rows(i, j, np.arange(len(i)), steps)
     root = _least_connected(len(i), np.nonzero(ahead >= 0)[0], ahead[ahead >= 0])
     return pa.table({"i": i, "j": j, "value": block["value"], "piece_i": i[root], "piece_j": j[root]})
 
@@ -117,24 +122,29 @@ def _merge_region(links: pa.Table) -> pa.Table:
     return pa.table({"old_i": nodes[:, 0], "old_j": nodes[:, 1], "new_i": roots[:, 0], "new_j": roots[:, 1]})
 
 
-def connected_areas(cells: DataFrame, measure: str, side: int = BLOCK_SIDE) -> DataFrame:
+def connected_areas(cells: DataFrame, measure: str, side: int = BLOCK_SIDE, by_corners: bool = True) -> DataFrame:
     """Add each cell's ``cluster_i`` and ``cluster_j`` (its area's least member), size and total of the measure.
 
     ``cells`` has one row per position. Blocks are cut into connected pieces, and pieces that touch across block
     borders are merged in ever larger regions. A region receives only the links along its few inner borders,
-    never cells, so an area may hold any share of the grid.
+    never cells, so an area may hold any share of the grid. Without ``by_corners``, only shared edges connect.
     """
+    with scratch_scope() as outlive:
+        return outlive(_connect(cells, measure, side, [step for step in _AHEAD if by_corners or 0 in step]))
+
+
+def _connect(cells: DataFrame, measure: str, side: int, steps: Sequence[tuple[int, int]]) -> DataFrame:
     blocks = cells.select(
         *CELL,
         F.col(measure).cast("double").alias("value"),
         *(F.floor(F.col(axis) / side).alias(block) for axis, block in zip(CELL, _BLOCK)),
     )
     schema = "i long, j long, value double, piece_i long, piece_j long"
-    labelled = materialize(blocks.groupBy(*_BLOCK).applyInArrow(_label_block, schema))
+    labelled = materialize(blocks.groupBy(*_BLOCK).applyInArrow(lambda block: _label_block(block, steps), schema))
     pieces = labelled.groupBy(*_PIECE).agg(F.count("*").alias("cells"), F.sum("value").alias("total"))
     pieces = pieces.withColumns({cluster: F.col(piece) for cluster, piece in zip(_CLUSTER, _PIECE)})
 
-    links, region = materialize(_border_links(labelled, side)), side
+    links, region = materialize(_border_links(labelled, side, steps)), side
     while True:
         region *= _REGION_GROWTH
         a, b = _region_of("a", region), _region_of("b", region)
@@ -151,10 +161,10 @@ def connected_areas(cells: DataFrame, measure: str, side: int = BLOCK_SIDE) -> D
     return members.select(*CELL, measure, *_CLUSTER, "cluster_cells", f"cluster_{measure}")
 
 
-def _border_links(labelled: DataFrame, side: int) -> DataFrame:
+def _border_links(labelled: DataFrame, side: int, steps: Sequence[tuple[int, int]]) -> DataFrame:
     """The distinct pairs of pieces, ``a`` and ``b``, that touch across a block border."""
     border = labelled.where(F.expr(f"pmod(i + 1, {side}) <= 1 OR pmod(j + 1, {side}) <= 1"))
-    ahead = ", ".join(f"struct(i + {di} AS i, j + {dj} AS j)" for di, dj in _AHEAD)
+    ahead = ", ".join(f"struct(i + {di} AS i, j + {dj} AS j)" for di, dj in steps)
     starts = border.selectExpr("piece_i AS a_i", "piece_j AS a_j", f"inline(array({ahead}))")
     ends = border.selectExpr(*CELL, "piece_i AS b_i", "piece_j AS b_j")
     return starts.join(ends, CELL).where("a_i != b_i OR a_j != b_j").drop(*CELL).distinct()

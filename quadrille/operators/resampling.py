@@ -6,11 +6,14 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quadrille.functions.crs import projection
 from quadrille.functions.formula import Formula, double, fence
+from quadrille.functions.rings import SHOELACE
 from quadrille.grid import CELL, CORNERS, GridSpec
 from quadrille.operators.geometry import cell_corners, corner_columns
+from quadrille.operators.joins import join_per_key
 from quadrille.operators.pyramid import merge_rows, sums
 from quadrille.operators.tiling import CLOCKWISE_EDGES
 
@@ -61,6 +64,60 @@ def transfer_by_area(cells: DataFrame, source: GridSpec, target: GridSpec, measu
     return merge_rows(amounts, CELL, sums("coverage", *measures))
 
 
+def shape_covers(shapes: DataFrame, spec: GridSpec, keys: Sequence[str], least_area: float) -> DataFrame:
+    """The ``cover``, or shared area, of each shape of `polygon_scan` and each cell, where it reaches ``least_area``.
+
+    ``keys`` identify a shape. An edge is cut only at the cells that it crosses, and leaves its width to all cells south
+    of them. A running sum down each column then fills the inside. So the work grows with a shape's outline plus its
+    cells, not with their product.
+    """
+    is_outer = r"transform(regexp_extract_all(geom, r'([(,])\s*+\([^()]++\)'), _before -> _before = '(')"
+    rings = shapes.selectExpr(*keys, f"inline(arrays_zip(rings, {is_outer})) AS (ring, is_outer)")
+    edges = SHOELACE.apply(rings, {"ring": "ring", "signed_area": "signed_area"}).selectExpr(
+        *keys,
+        "if(is_outer, -1D, 1D) * sign(signed_area) AS weight",
+        "inline(arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))) AS (a, b)",
+    )
+    in_cells = [
+        f"({point}.{axis} - {double(origin)}) / {double(spec.size)} AS {name}{end}"
+        for end, point in enumerate("ab")
+        for axis, origin, name in (("x", spec.x0, "u"), ("y", spec.y0, "v"))
+    ]
+    at_column = "v0 + (v1 - v0) / (u1 - u0) * (least(greatest({}, j), j + 1) - u0)"
+    ends = ", ".join(map(at_column.format, ("u0", "u1")))
+    crossed = (
+        edges.selectExpr(*keys, "weight", *in_cells)
+        .where("u0 != u1")
+        .selectExpr("*", "explode(sequence(floor(least(u0, u1)), ceil(greatest(u0, u1)) - 1)) AS j")
+        .selectExpr("*", f"posexplode(sequence(ceil(least({ends})), ceil(greatest({ends})))) AS (step, i)")
+    )
+    use = dict(u0="u0 - j", v0="v0 - (i - 1)", u1="u1 - j", v1="v1 - (i - 1)", ua="ua", ub="ub", under="under")
+    parts = _AREA_UNDER_EDGE.apply(crossed, use).selectExpr(
+        *keys, *CELL, "weight * under AS own", "if(step = 0, weight * (ub - ua), 0D) AS passed_on"
+    )
+    column, cell_area = f"OVER (PARTITION BY {', '.join(keys)}, j ORDER BY i DESC)", double(spec.size**2)
+    summed = merge_rows(parts, [*keys, *CELL], sums("own", "passed_on")).selectExpr(
+        "*", f"sum(passed_on) {column} AS south", f"coalesce(lead(i) {column} + 1, i) AS last_i"
+    )
+    reach = f"explode(sequence(i, if(south * {cell_area} >= {double(least_area)}, last_i, i))) AS row"
+    covers = summed.selectExpr("*", reach).selectExpr(
+        *keys, "row AS i", "j", f"(south + if(row = i, own - passed_on, 0D)) * {cell_area} AS cover"
+    )
+    return covers.where(F.col("cover") >= least_area)
+
+
+def share_by_cover(covers: DataFrame, amounts: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
+    """Per cell of stored `shape_covers`: its ``shapes``, their ``covered_area``, and its share of their amounts.
+
+    The amounts of a key are summed, and shared in proportion to the covers of all shapes with that key together.
+    """
+    both = covers.select(key, "cover").unionByName(amounts.select(key, *measures), allowMissingColumns=True)
+    densities = both.groupBy(key).agg(*(F.try_divide(F.sum(name), F.sum("cover")).alias(name) for name in measures))
+    shares = [F.sum(F.col("cover") * F.col(name)).alias(name) for name in measures]
+    matched = join_per_key(covers, densities, [key], "left")
+    return matched.groupBy(*CELL).agg(F.count("*").alias("shapes"), F.sum("cover").alias("covered_area"), *shares)
+
+
 def smooth(cells: DataFrame, measures: Sequence[str], radius: int) -> DataFrame:
     """Blur amounts with a binomial kernel, the discrete bell curve, that reaches ``radius`` cells each way.
 

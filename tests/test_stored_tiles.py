@@ -1,16 +1,23 @@
 import gzip
 import hashlib
 import json
+import random
+import re
+from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quadrille.formats.mvt import decode_features
 from quadrille.jobs import stored_tiles
 from quadrille.operators.decoding import tile_features
+from quadrille.operators.geometry import cell_corners
 from quadrille.operators.payloads import compress_tiles, decompress_tiles
+from quadrille.operators.validation import infer_grid_spec, validate_grid
 from quadrille.workspace import small_table
 from tests import vector_tile_reader
-from tests.support import assert_same_rows, files_under
+from tests.support import assert_same_rows, files_under, square
 
 
 def content_of(data):
@@ -113,6 +120,74 @@ def test_layers_are_counted_through_and_damage_refuses_the_whole_tile(spark):
     assert [(row.key, row.error) for row in rows if row.key] == [(key, "undecodable") for key in (1, 2, 3, 4)]
 
 
+def test_damaged_tiles_and_unknown_fields_disturb_no_other_tile(runs):
+    tile = next(content for kind, content in counted_tiles(runs).values() if kind == "pbf" and len(content) > 2000)
+    types, dice = {"id": "string", "homes": "bigint", "area": "double"}, random.Random(0)
+
+    def features_of(tiles, number):
+        found = decode_features(tiles, types, with_geometry=True)
+        own = np.flatnonzero(found.tile == number)
+        assert not found.damaged[number]
+        return [*(column.take(own).to_pylist() for column in found.properties), found.vertices[own].tolist()]
+
+    message = vector_tile_reader.tile_message().FromString(tile)
+    message.layers[0].MergeFromString(b"\xa0\x06\x01\x3d\x12\x12\x12\x12")
+    expected = features_of([tile], 0)
+    assert features_of([b"", message.SerializeToString()], 1) == expected
+    for _ in range(100):
+        # Corrupted on purpose.
+        broken = bytearray(tile[: dice.choice([len(tile), len(tile), dice.randrange(1, len(tile))])])
+        for _ in range(5):
+            broken[dice.randrange(len(broken))] = dice.choice([255, dice.randrange(256)])
+        assert features_of([bytes(broken), tile, bytes(broken)], 1) == expected
+
+
+def published(runs):
+    """By cell: the tiles that carry it, and the properties of its last feature. Also what cannot be used."""
+    current, refused, cells = {}, [], {}
+    for tile_id, *address, data in runs.sql("FROM grid_tiles ORDER BY tile_id"):
+        try:
+            current[tuple(address)] = tile_id, plainly_decoded("pbf", content_of(data))
+        except Exception:
+            refused.append((tile_id, None))
+    for tile_id, features in sorted(current.values()):
+        for number, (found, _) in enumerate(features, 1):
+            if re.fullmatch(r"-?[0-9]+_-?[0-9]+_-?[0-9]+", found.get("id", "")):
+                cell = tuple(map(int, found["id"].split("_")))
+                cells[cell] = cells.get(cell, (set(),))[0] | {tile_id}, found
+            else:
+                refused.append((tile_id, number))
+    return cells, refused
+
+
+def test_a_grid_is_recovered_from_its_tiles(spark, runs):
+    (cells, refused), run = published(runs), runs(stored_tiles.grid_from_tiles)
+    expected = [(*c, len(tiles), found.get("homes"), found.get("floor_space")) for c, (tiles, found) in cells.items()]
+    assert_same_rows([row[:6] for row in run.rows], expected)
+    assert_same_rows(run.table("quarantine").select("tile_id", "feature_no").collect(), refused)
+
+    spec = infer_grid_spec(validate_grid(spark.read.parquet(str(run.output / "grid/z=14"))))
+    for row in run.rows:
+        assert row.geom == square(row.i, row.j, int(spec.size) << 14 - row.z, int(spec.x0), int(spec.y0))
+    corner = cell_corners(run.result.where("z = 14").select("i", "j"), spec).first()
+    (ring,) = json.loads(cells[14, corner.i, corner.j][1]["geojson"])["coordinates"]
+    assert ring[0] == pytest.approx([corner.nw_lon, corner.nw_lat], abs=1e-8)
+
+
+def test_published_parents_are_compared_with_their_children(runs):
+    cells = {cell: (found.get("homes"), found.get("floor_space")) for cell, (_, found) in published(runs)[0].items()}
+    children, expected = defaultdict(list), []
+    for (z, i, j), values in cells.items():
+        children[z - 1, -(-i // 2), j // 2].append(values)
+    for cell in {cell for cell in {*cells, *children} if min(cells)[0] <= cell[0] < max(cells)[0]}:
+        own, below = cells.get(cell, (None, None)), children[cell]
+        sums = tuple(sum(known) if (known := [v[n] for v in below if v[n] is not None]) else None for n in range(2))
+        verdict = "missing" if cell not in cells else "childless" if not below else "ok" if own == sums else "differs"
+        expected.append((*cell, len(below), *own, *sums, verdict))
+    assert_same_rows(runs(stored_tiles.published_pyramid_audit).rows, expected)
+    assert len({row[-1] for row in expected}) > 1
+
+
 @pytest.mark.parametrize("content", [None, b"", b"a" * (20 << 20)], ids=["null", "empty", "larger than a batch"])
 def test_compression_is_undone_exactly(spark, content):
     tiles = small_table(spark, [(1, content), (2, content)], "key int, tile binary")
