@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from quadrille.llm.arrays import list_column, run_starts
-from quadrille.llm.frames import Carried, annotate, map_chunks, share
+from quadrille.llm.frames import Carried, annotate, share
 from quadrille.llm.ordering import ranked
+from quadrille.operators.payloads import map_batches
 from quadrille.workspace import materialize, small_table
 
 _SAMPLES_PER_RANGE = 32
 
-# The driver holds one key per range. Beyond this many ranges they grow instead of multiplying.
+# One key per range is broadcast. Beyond this many ranges they grow instead of multiplying.
 _MAX_RANGES = 200_000
 
 _URL = re.compile(r"(?:([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?(\[[^]]*]|[^/?#:]*)(?::(\d*))?)?([^?#]*)(?:\?([^#]*))?")
@@ -115,10 +116,10 @@ def _merged_ranges(keyed: DataFrame, splitters: list[bytes]) -> DataFrame:
         capture_no = position - np.maximum.accumulate(position * new_url)
         yield [*rows.flatten(), pa.repeat(slices["range"][0], len(order)), position, capture_no, new_url | new_payload]
 
-    runs = map_chunks(keyed, StructType().add("range", "integer").add("slice", ArrayType(keyed.schema)), cut_runs)
+    runs = map_batches(keyed, StructType().add("range", "integer").add("slice", ArrayType(keyed.schema)), cut_runs)
     history = StructType.fromDDL("range int, position bigint, capture_no bigint, changed boolean")
     by_range = runs.repartitionById(len(splitters) + 1, "range")
-    return materialize(map_chunks(by_range, StructType(keyed.schema.fields + history.fields), merge))
+    return materialize(map_batches(by_range, StructType(keyed.schema.fields + history.fields), merge))
 
 
 def _carried_in(merged: DataFrame) -> DataFrame:

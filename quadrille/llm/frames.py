@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from quadrille.llm.arrays import bounds_of, portions, run_starts
+from quadrille.operators.payloads import map_batches
 from quadrille.workspace import materialize
 
 # Bytes of text that a task works on at a time. Its arrays take some tens of times as much.
@@ -64,26 +64,6 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
-def map_chunks(
-    rows: DataFrame, schema: StructType | str, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
-) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain lists of columns, which are converted to the schema."""
-    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-    arrow = to_arrow_schema(fields)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.record_batch([_as_type(*pair) for pair in zip(columns, arrow.types, strict=True)], schema=arrow)
-
-    return rows.mapInArrow(run, fields)
-
-
-def _as_type(values: pa.Array | Sequence, kind: pa.DataType) -> pa.Array:
-    if isinstance(values, pa.Array):
-        return values.cast(options=pc.CastOptions(kind, allow_invalid_utf8=True))
-    return pa.array(values, kind)
-
-
 def annotate(
     rows: DataFrame,
     column: str,
@@ -106,7 +86,7 @@ def annotate(
             yield [*(chunk[name] for name in names), *compute(chunk[source])]
 
     results = [StructField(f"_r{n}", field.dataType) for n, field in enumerate(fields)]
-    mapped = map_chunks(sent, StructType([sent.schema[name] for name in names] + results), work)
+    mapped = map_batches(sent, StructType([sent.schema[name] for name in names] + results), work)
     return carried.restore(mapped, *(F.col(result.name).alias(name) for result, name in zip(results, fields.names)))
 
 

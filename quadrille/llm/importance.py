@@ -17,18 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.llm.arrays import reduce_lists, scramble
-from quadrille.llm.frames import (
-    Carried,
-    annotate,
-    broadcast_if_small,
-    chunks,
-    document_key,
-    labelled_sample,
-    map_chunks,
-    share,
-)
+from quadrille.llm.frames import Carried, annotate, broadcast_if_small, chunks, document_key, labelled_sample, share
 from quadrille.llm.ordering import ranked
 from quadrille.llm.words import WordSplitter
+from quadrille.operators.payloads import map_batches
 from quadrille.workspace import materialize
 
 _split = WordSplitter(rb"[0-9a-z\x80-\xff]", rb"\S", lower=True)
@@ -38,12 +30,12 @@ _split = WordSplitter(rb"[0-9a-z\x80-\xff]", rb"\S", lower=True)
 class Resampling:
     """``buckets`` is the size of both models, and ``smoothing`` a count that is added to each bucket of the target.
 
-    Weights are scaled to texts of ``reference_tokens``. Otherwise length alone would put a document at an extreme.
+    Weights are scaled to texts of ``nominal_tokens``. Otherwise length alone would put a document at an extreme.
     """
 
     buckets: int = 1 << 16
     smoothing: float = 50.0
-    reference_tokens: int = 512
+    nominal_tokens: int = 512
     seed: int = 0
 
 
@@ -66,7 +58,7 @@ def count_ngrams(docs: DataFrame, buckets: int, text: str = "text") -> np.ndarra
             counts += np.bincount(_ngrams(chunk["text"], buckets)[0].ravel(), minlength=buckets)
         yield [np.flatnonzero(counts), counts[counts > 0]]
 
-    per_task = map_chunks(docs.select(F.col(text).alias("text")), "bucket int, n bigint", work)
+    per_task = map_batches(docs.select(F.col(text).alias("text")), "bucket int, n bigint", work)
     totals = per_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)
 
@@ -116,7 +108,7 @@ def _draw(docs: DataFrame, log_ratios: np.ndarray, fraction: float, settings: Re
     keyed = docs.select(document_key(doc_id, text).alias("key"), F.col(text).alias("text"))
     weighed = materialize(annotate(keyed, "text", "n_tokens bigint, log_ratio double", weigh, keep=["key"]))
     uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(settings.seed)), 12) + 0.5) / 2.0**52
-    log_weight = F.try_divide(F.col("log_ratio") * settings.reference_tokens, "n_tokens")
+    log_weight = F.try_divide(F.col("log_ratio") * settings.nominal_tokens, "n_tokens")
     noisy = weighed.withColumns({"log_weight": log_weight, "priority": log_weight - F.log(-F.log(uniform))})
     k = math.floor(fraction * weighed.count() + 0.5)
     drawn = ranked(noisy, [F.desc("priority"), "key"], "draw")

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from quadrille.llm.arrays import list_column, reduce_lists, scramble
 from quadrille.llm.boosted_trees import logistic
-from quadrille.llm.frames import annotate, chunks, map_chunks, share
+from quadrille.llm.frames import annotate, chunks, share
 from quadrille.llm.words import WordSplitter
+from quadrille.operators.payloads import map_batches
 from quadrille.workspace import materialize
 
 UNDETERMINED = "und"
@@ -121,7 +122,7 @@ def _count_ngrams(sample: DataFrame, languages: list[str], buckets: int) -> np.n
                 counts = sum(_Ngrams(chunk["text"]).counts(buckets) for chunk in own)
                 yield [languages.index(language) * buckets + np.flatnonzero(counts), counts[counts > 0]]
 
-    totals = map_chunks(sample, "cell bigint, n double", work).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    totals = map_batches(sample, "cell bigint, n double", work).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), len(languages) * buckets).reshape(-1, buckets)
 
 

@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.llm.components import compose, connected_components, relabel
-from quadrille.llm.frames import Carried, annotate, broadcast_if_small, document_key, map_chunks, whole_groups
+from quadrille.llm.frames import Carried, annotate, broadcast_if_small, document_key, whole_groups
 from quadrille.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES, confirmed_links, plausible_clusters, sketch
+from quadrille.operators.payloads import map_batches
 from quadrille.workspace import materialize, scratch_scope
 
-# A node has this many branches, and each follows this many tokens, so that one shuffle descends several levels.
-_BRANCHES, _TOKENS_PER_BRANCH = 3, 4
+# A branch follows this many tokens, so that one shuffle descends several levels.
+_TOKENS_PER_BRANCH = 4
 
 _ANCHORS = 4
 
@@ -63,12 +64,17 @@ class ChosenPaths:
         """Sketches that agree in fewer tokens are not compared further. That takes 1% of the allowed misses."""
         return int(np.searchsorted(np.cumsum(self._match_chances()), (1 - self.recall) / 100, "right"))
 
+    @property
+    def branches(self) -> int:
+        """Enough that a pair at the threshold is expected to stay together in a little more than one child."""
+        return math.ceil(1.2 / (self.percent / 100) ** _TOKENS_PER_BRANCH)
+
     @property
     def trees(self) -> int:
         matches = np.arange(SKETCH_TOKENS + 1)
         follows, found = (matches / SKETCH_TOKENS) ** _TOKENS_PER_BRANCH, matches >= self.min_matches
         for _ in range(self.max_depth):
-            found = 1 - (1 - follows * found) ** _BRANCHES
+            found = 1 - (1 - follows * found) ** self.branches
         chances = self._match_chances()
         return next(trees for trees in count(1) if chances @ (1 - found) ** trees <= 1 - self.recall)
 
@@ -89,7 +95,7 @@ class _Join:
         """The `connected_components` of all links."""
         load = F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load")
         at_top = self._sets.select(F.lit(self._settings.seed).alias("path"), "vertex", load, "tokens")
-        members = _branch(at_top, self._settings.trees * _BRANCHES)
+        members = _branch(at_top, self._settings.trees * self._settings.branches)
         anchors = F.array(*(F.min_by("vertex", F.xxhash64(F.lit(n), "vertex")) for n in range(_ANCHORS)))
         nodes = members.groupBy("path").agg(
             F.count("*").alias("size"), F.sum("load").alias("total"), anchors.alias("anchors")
@@ -135,7 +141,8 @@ class _Join:
             if nodes.where(is_crowded).isEmpty():
                 break
             in_crowds = members.join(nodes.where(is_crowded), "path", "semi")
-            members = materialize(_branch(in_crowds.join(self._sets.select("vertex", "tokens"), "vertex"), _BRANCHES))
+            with_tokens = in_crowds.join(self._sets.select("vertex", "tokens"), "vertex")
+            members = materialize(_branch(with_tokens, self._settings.branches))
         return reduce(DataFrame.unionByName, leaves)
 
     def _links(self, tiles: DataFrame) -> DataFrame:
@@ -154,7 +161,7 @@ class _Join:
 
         sketches = tiles.distinct().join(self._sets.select("vertex", "n_shingles", "tokens"), "vertex")
         by_tile = sketches.repartition("tile").sortWithinPartitions("tile", "vertex")
-        plausible = map_chunks(by_tile, "first bigint, slices bigint, vertex bigint, label bigint", compare_sketches)
+        plausible = map_batches(by_tile, "first bigint, slices bigint, vertex bigint, label bigint", compare_sketches)
 
         # The trees find much the same clusters. Naming them by their first vertex sends most texts only once.
         cluster = F.xxhash64("first", "slices").alias("cluster")
@@ -162,7 +169,7 @@ class _Join:
         wanted = broadcast_if_small(self._sets.join(clusters, "vertex", "semi").select("key", "vertex"))
         texts = self._texts.join(wanted, "key").groupBy("vertex").agg(F.first("text").alias("text"))
         by_cluster = clusters.join(texts, "vertex").repartition("cluster").sortWithinPartitions("cluster", "label")
-        return map_chunks(by_cluster, "a bigint, b bigint", compare_texts)
+        return map_batches(by_cluster, "a bigint, b bigint", compare_texts)
 
 
 def _branch(members: DataFrame, branches: int) -> DataFrame:

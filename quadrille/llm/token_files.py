@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quadrille.llm.arrays import binary_column, bounds_of, list_column, owners
-from quadrille.llm.frames import chunks, map_chunks, share
+from quadrille.llm.frames import chunks, share
 from quadrille.llm.manifests import ListedFolder
 from quadrille.llm.packed_ids import PackedReader, PackedWriter, bits_for
 from quadrille.llm.pieces import PieceCache, flat_ids
+from quadrille.operators.payloads import map_batches
 
 # Pieces that are handed to the tokenizer as one input.
 _PIECES_PER_CALL = 256
@@ -83,7 +84,7 @@ def write_token_files(
 
     rows = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
     in_order = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
-    target.commit(map_chunks(in_order, "file string, n_documents bigint, n_tokens bigint", write))
+    target.commit(map_batches(in_order, "file string, n_documents bigint, n_tokens bigint", write))
 
 
 def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
@@ -105,4 +106,4 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     # This window is over files, of which there is one for tens of millions of ids.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if as_bytes else 'array<int>'}"
-    return map_chunks(source.file_per_task(source.manifest(spark).withColumn("start", start)), schema, read)
+    return map_batches(source.file_per_task(source.manifest(spark).withColumn("start", start)), schema, read)

@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.llm.frames import Carried, annotate, broadcast_if_small, chunks, map_chunks
+from quadrille.llm.frames import Carried, annotate, broadcast_if_small, chunks
 from quadrille.llm.manifests import ListedFolder
 from quadrille.operators.joins import join_per_key
+from quadrille.operators.payloads import map_batches
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -134,7 +135,7 @@ def write_archives(
     joined = rows.join(broadcast_if_small(shared, "content", "original.url"), "content", "left")
     original = F.when(F.col("original") != F.col("capture"), F.col("original")).alias("original")
     records = joined.select("capture", original, "payload")
-    target.commit(map_chunks(records, "file string, n_records bigint, n_bytes bigint", write))
+    target.commit(map_batches(records, "file string, n_records bigint, n_bytes bigint", write))
 
 
 def _members(file: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:
@@ -191,7 +192,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
             for captures in batched(_captures(source, entry["file"], entry["n_records"]), 10_000):
                 yield list(zip(*captures))
 
-    return map_chunks(source.file_per_task(source.manifest(spark)), CAPTURE_COLUMNS, read)
+    return map_batches(source.file_per_task(source.manifest(spark)), CAPTURE_COLUMNS, read)
 
 
 def fetch_payloads(wanted: DataFrame, captures: DataFrame, folder: str) -> DataFrame:

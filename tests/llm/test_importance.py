@@ -33,12 +33,12 @@ def test_weights_equal_those_of_unhashed_models(spark):
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark, many_partitions):
-    settings = Resampling(reference_tokens=1)
+    settings = Resampling(nominal_tokens=1)
     thrice_as_likely = count_ngrams(documents(spark, ["heavy"]), settings.buckets) * math.log(3) / 2
     docs = documents(spark, ["heavy", "light"] * 20_000)
 
     def drawn(rows, seed):
-        chosen = resample(rows, thrice_as_likely, 0.025, Resampling(reference_tokens=1, seed=seed)).where("kept")
+        chosen = resample(rows, thrice_as_likely, 0.025, Resampling(nominal_tokens=1, seed=seed)).where("kept")
         return {row.doc_id for row in chosen.collect()}
 
     ids = drawn(docs, 0)

@@ -14,11 +14,11 @@ from tokenizers import Tokenizer
 
 from quadrille.llm import jobs
 from quadrille.llm.bpe import BytePairCodec, decode_ids, encode_texts
-from quadrille.llm.frames import map_chunks
 from quadrille.llm.manifests import ListedFolder
 from quadrille.llm.packed_ids import PackedReader, PackedWriter, bits_for, pack, unpack
 from quadrille.llm.pieces import read_tokenizer
 from quadrille.llm.token_files import read_token_files, write_token_files
+from quadrille.operators.payloads import map_batches
 from quadrille.workspace import small_table
 from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, prose, with_clashes
 
@@ -138,7 +138,7 @@ def test_a_manifest_lists_only_the_files_of_finished_attempts(spark, tmp_path):
         yield [[name]]
         assert TaskContext.get().attemptNumber() > 0
 
-    folder.commit(map_chunks(spark.range(0, 1, 1, 1), "file string", write))
+    folder.commit(map_batches(spark.range(0, 1, 1, 1), "file string", write))
     assert len(list(tmp_path.glob("*.bin"))) == 2
     assert [folder.open(row.file).read() for row in folder.manifest(spark).collect()] == [b"\1\1"]
 
