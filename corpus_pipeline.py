@@ -18,7 +18,7 @@ from quadrille.llm.jobs import WORD_TOKENIZER, good_labels, read_table
 from quadrille.llm.near_duplicates import drop_near_duplicates
 from quadrille.llm.pieces import read_tokenizer
 from quadrille.llm.quality_rules import apply_quality_rules, fit_quality_rules
-from quadrille.workspace import output_folder, write_parquet
+from quadrille.workspace import output_folder, scratch_scope, write_parquet
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,5 +74,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's ``documents``. Each stage's result is stored under its name and read back."""
     folder, docs = output_folder(spark, output, "corpus_pipeline"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with scratch_scope():
+            docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
