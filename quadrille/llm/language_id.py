@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.llm.arrays import list_column, reduce_lists, scramble
@@ -167,10 +167,10 @@ def fit_language_code(
 ) -> LanguageCode:
     """Learn the languages in ``label``, passing over rows in which it is null.
 
-    The classifiers learn from about ``per_language`` whole texts of each language, chosen by a hash of their id, or
-    from all if there are fewer. About ``calibration_rows`` of those set the scale and the reliability of each bit.
+    The classifiers learn from about ``per_language`` whole texts of each language, chosen by a hash of id and text,
+    or from all if there are fewer. At most ``calibration_rows`` of those set the scale and the reliability of each bit.
     """
-    chance = F.shiftrightunsigned(F.xxhash64(doc_id), 11) / 2.0**53
+    chance = F.shiftrightunsigned(F.xxhash64(doc_id, text), 11) / 2.0**53
     rows = docs.select(F.col(label).alias("language"), F.col(text).alias("text"), chance.alias("chance"))
     totals = materialize(rows.where(F.col("language").isNotNull()).groupBy("language").count())
     languages = sorted(row.language for row in totals.collect())
@@ -186,7 +186,9 @@ def fit_language_code(
         return [list_column(_Ngrams(texts).evidence(shared.value).ravel(), np.arange(len(texts) + 1) * width)]
 
     trial = sample(calibration_rows)
-    table = annotate(trial, "text", "evidence array<double>", measure, ["language"], _chunk_bytes(weights)).toArrow()
+    measured = annotate(trial, "text", "evidence array<double>", measure, ["language"], _chunk_bytes(weights))
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("evidence")))
+    table = measured.withColumn("place", place).where(F.col("place") <= calibration_rows).toArrow()
     evidence = table["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     truth = pc.index_in(table["language"], pa.array(languages, pa.string())).to_numpy()
     signs = codewords[truth]
