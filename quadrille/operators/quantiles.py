@@ -17,6 +17,9 @@ from quadrille.workspace import materialize
 
 LEGEND = ["z", "variable"]
 
+# A band of more rows than this is sorted by several tasks.
+LARGEST_UNSPLIT_BAND = 2_000_000
+
 # Bands by magnitude, each 0.2% wide, in the order of their values. Infinity, NaN and null share the last.
 _LAST_BAND = "double('inf')"
 _MAGNITUDE = f"""CASE
@@ -113,36 +116,34 @@ def approx_quantile_breaks(
 
 
 def _ranked_values(values: DataFrame, group: Sequence[str], wanted_bands: str) -> DataFrame:
-    """Distinct values, each with its number of ``_rows`` and the ``_rank`` of the last.
-
-    ``wanted_bands`` is a condition on the columns of `_describe_bands`. Values are exact wherever it holds.
-    """
-    ranged = _histogram(values, group, wanted_bands).repartitionByRange(*group, F.asc_nulls_last("value"))
-    banded = materialize(ranged.withColumn("_band", F.spark_partition_id()))
-    wanted = banded.join(F.broadcast(_describe_bands(banded, group).where(wanted_bands)), [*group, "_band"])
-    in_band = f"PARTITION BY {', '.join(group)}, _band ORDER BY value NULLS LAST ROWS UNBOUNDED PRECEDING"
-    return wanted.selectExpr("*", f"_before + sum(_rows) OVER ({in_band}) AS _rank")
+    """The distinct values of some bands of magnitude, each with its number of ``_rows`` and the ``_rank`` of the last.
 
-
-def _histogram(values: DataFrame, group: Sequence[str], wanted_bands: str) -> DataFrame:
-    """Count ``_rows`` per value, letting one value stand for each band of magnitudes that is not wanted.
-
-    Those bands are counted on the map side, so most values are never shuffled.
+    ``wanted_bands`` is a condition on the columns of `_describe_bands` that holds for a few bands per group. The others
+    are only counted, on the map side, so most values are never shuffled.
     """
-    banded = values.selectExpr("*", f"{_MAGNITUDE} AS _band", "1L AS _rows")
-    bands, wanted = materialize(_describe_bands(banded, group)), f"({wanted_bands} OR _band = {_LAST_BAND})"
-    near = banded.join(F.broadcast(bands.where(wanted)), [*group, "_band"], "left_semi")
-    counted = near.groupBy(*group, "value").agg(F.expr("count(*) AS _rows"))
-    return counted.union(bands.where(f"NOT {wanted}").select(*group, "_greatest", "_size"))
+    band, banded = [*group, "_band"], values.selectExpr("*", f"{_MAGNITUDE} AS _band")
+    described = _describe_bands(banded, group).where(f"{wanted_bands} OR _band = {_LAST_BAND}")
+    wanted = described.toArrow()
+    near = banded.join(F.broadcast(values.sparkSession.createDataFrame(wanted, described.schema)), band)
+    counted = near.groupBy(*described.columns, "value").agg(F.expr("count(*) AS _rows"))
+    if any(size > LARGEST_UNSPLIT_BAND for size in wanted["_size"].to_pylist()):
+        counted, band = _split_bands(counted, band), [*band, "_part"]
+    in_band = f"PARTITION BY {', '.join(band)} ORDER BY value NULLS LAST ROWS UNBOUNDED PRECEDING"
+    return counted.selectExpr("*", f"_before + sum(_rows) OVER ({in_band}) AS _rank")
+
+
+def _split_bands(counted: DataFrame, band: Sequence[str]) -> DataFrame:
+    """Cut bands into ranges of values, each a ``_part`` whose ``_before`` includes the earlier parts."""
+    ranged = counted.repartitionByRange(*band, F.asc_nulls_last("value"))
+    parts = materialize(ranged.withColumn("_part", F.spark_partition_id()))
+    earlier = f"sum(_rows) OVER (PARTITION BY {', '.join(band)} ORDER BY _part) - _rows AS _earlier"
+    offsets = parts.groupBy(*band, "_part").agg(F.expr("sum(_rows) AS _rows")).selectExpr(*band, "_part", earlier)
+    return parts.join(F.broadcast(offsets), [*band, "_part"]).withColumn("_before", F.expr("_before + _earlier"))
 
 
 def _describe_bands(banded: DataFrame, group: Sequence[str]) -> DataFrame:
-    """A band's ``_size``, ``_greatest`` value and rows ``_before`` it; its group's ``_total`` and ``_filled`` rows."""
-    sizes = banded.groupBy(*group, "_band").agg(
-        F.expr("sum(_rows) AS _size"),
-        F.expr("sum(if(value IS NULL, 0, _rows)) AS _filled"),
-        F.expr("max(value) AS _greatest"),
-    )
+    """A band's ``_size`` and the rows ``_before`` it; its group's ``_total`` and ``_filled`` rows."""
+    sizes = banded.groupBy(*group, "_band").agg(F.expr("count(*) AS _size"), F.expr("count(value) AS _filled"))
     return _with_offsets(sizes, group).withColumn("_filled", F.sum("_filled").over(Window.partitionBy(*group)))
 
 

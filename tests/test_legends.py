@@ -42,8 +42,9 @@ def test_nulls_take_up_places(spark):
     assert [row.value for row in breaks.orderBy("quantile").collect()] == [2, 8, None]
 
 
-@pytest.mark.parametrize("buckets", [1, 6, 40])
-def test_breaks_and_classes_equal_ntile(awkward_levels, buckets):
+@pytest.mark.parametrize(("buckets", "largest_unsplit"), [(1, 10**6), (6, 10**6), (40, 10**6), (6, 10)])
+def test_breaks_and_classes_equal_ntile(awkward_levels, monkeypatch, buckets, largest_unsplit):
+    monkeypatch.setattr("quadrille.operators.quantiles.LARGEST_UNSPLIT_BAND", largest_unsplit)
     ntile = F.expr(f"ntile({buckets}) OVER (PARTITION BY z ORDER BY v NULLS LAST, i, j)")
     expected = awkward_levels.withColumn("quantile", ntile)
     assert_same_rows(quantile_classes(awkward_levels, "v", buckets).collect(), expected.collect())
