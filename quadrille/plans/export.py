@@ -32,7 +32,14 @@ from quadrille.sinks.stored_table import StoredTable, quarantine
 from quadrille.sinks.tile_table import write_tile_table
 from quadrille.sinks.tile_tree import read_tile_tree, write_tile_tree
 from quadrille.tileset import Tileset
-from quadrille.workspace import fingerprint, materialize, run_together, scratch_scope, spread_if_few_splits
+from quadrille.workspace import (
+    fingerprint,
+    materialize,
+    require_shared,
+    run_together,
+    scratch_scope,
+    spread_if_few_splits,
+)
 
 _STARTED = "export.json"
 
@@ -134,7 +141,7 @@ def require_vacant(spark: SparkSession, tileset: Tileset, output: str, replace:
 
     A tree cannot be swapped in one step, so a new edition of one goes into a new folder.
     """
-    folder = Folder(qualify(spark, output))
+    folder = Folder(require_shared(spark, output))
     was_started = _started(folder).get("tiles") == [tileset.storage, tileset.directory]
     if was_started and not is_finished(spark, tileset, output):
         return

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quadrille.files import locate, qualify
+from quadrille.files import Folder, locate, qualify
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_proven_shared: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,17 +29,43 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="quadrille-"))
         folder = context.getCheckpointDir()
-    return qualify(spark, folder)
+    return require_shared(spark, folder)
+
+
+def require_shared(spark: SparkSession, path: str) -> str:
+    """`qualify` a folder. On a cluster, a plain file path must prove once that executors see what is written to it."""
+    uri = qualify(spark, path)
+    if uri.startswith("file:") and not _is_local(spark) and not f"{uri}/".startswith(tuple(_proven_shared)):
+        markers = f"{uri}/markers-{uuid.uuid4().hex}"
+        for number in range(min(spark.sparkContext.defaultParallelism, 64)):
+            Folder(markers).write(f"{number}.txt", b"seen")
+        try:
+            spark.read.option("ignoreMissingFiles", False).text(markers).count()
+        except Exception as error:
+            raise RuntimeError(f"executors cannot read {uri}; name a folder that they all share") from error
+        finally:
+            _remove(markers)
+        _proven_shared.append(f"{uri}/")
+    return uri
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*])?", spark.sparkContext.master))
+
+
+def _remove(own_folder: str) -> None:
+    file_system, path = locate(own_folder)
+    file_system.delete_dir(path)
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """The folder that the caller chose for a job's results, or else a new one in the shared folder."""
     if output is not None:
-        return qualify(spark, output)
+        return require_shared(spark, output)
     return f"{shared_folder(spark)}/outputs/{job}-{uuid.uuid4().hex[:12]}"
 
 
@@ -71,8 +98,7 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     finally:
         _made_in_scope.reset(token)
         for own_table in made:
-            file_system, folder = locate(own_table)
-            file_system.delete_dir(folder)
+            _remove(own_table)
 
 
 def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:

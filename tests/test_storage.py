@@ -10,7 +10,7 @@ from quadrille.operators.pyramid import merge_rows, sums
 from quadrille.sinks.stored_table import Batch, StoredTable
 from quadrille.sinks.tile_table import write_tile_table, xyz_rows
 from quadrille.sinks.tile_tree import read_tile_tree, write_tile_tree
-from quadrille.workspace import materialize, run_together, scratch_scope, shared_folder, small_table
+from quadrille.workspace import materialize, require_shared, run_together, scratch_scope, shared_folder, small_table
 from tests.support import files_under
 
 
@@ -125,6 +125,15 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert left == [True, False]
 
 
+def test_a_cluster_proves_that_a_plain_path_is_shared(spark, tmp_path):
+    session = MagicMock(read=spark.read)
+    session.sparkContext.master, session.sparkContext.defaultParallelism = "yarn", 3
+    assert require_shared(session, f"file:{tmp_path}/mounted") and not files_under(tmp_path)
+    session.read = MagicMock(**{"option.side_effect": FileNotFoundError})
+    with pytest.raises(RuntimeError, match="executors cannot read"):
+        require_shared(session, f"file:{tmp_path}/private")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = MagicMock()
     session.sparkContext.master = "yarn"
