@@ -96,10 +96,10 @@ class BytePairCodec:
         self._added = {content: chr(first_free + n) for n, content in enumerate(added)}
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
-        self._inner_symbols, self._last_symbols = (
-            np.array([vocabulary[c + end] if c in alphabet else 0 for c in map(chr, range(first_free))] + own)
-            for end, own in (("", [*added.values()]), (suffix, [*added.values()]))
-        )
+        self._inner_symbols, self._last_symbols = np.tile([0] * first_free + list(added.values()), (2, 1))
+        for letter in alphabet:
+            self._inner_symbols[ord(letter)] = vocabulary[letter]
+            self._last_symbols[ord(letter)] = vocabulary[letter + suffix]
 
         self._decodes_bytes = config["decoder"] is not None
         spellings = [None] * (max((vocabulary | added).values()) + 1)
