@@ -7,6 +7,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable
+from itertools import chain, islice
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -68,6 +69,10 @@ class Folder:
         with self._fs.open_input_file(f"{self._root}/{name}") as stream:
             return stream.read()
 
+    def blocks(self, name: str, size: int = 4 << 20) -> Iterator[bytes]:
+        with self._fs.open_input_file(f"{self._root}/{name}") as stream:
+            yield from (stream.read(min(size, left)) for left in range(stream.size(), 0, -size))
+
     def write(self, name: str, content: bytes | Iterable[bytes]) -> None:
         """Write a file so that it appears whole or not at all, even if several attempts run at once."""
         target = f"{self._root}/{name}"
@@ -76,9 +81,14 @@ class Folder:
             for folder in {parent, self._drafts or parent} - self._known_folders:
                 self._fs.create_dir(folder)
                 self._known_folders.add(folder)
-        elif isinstance(content, bytes):
-            self._put(target, content)
-            return
+        else:
+            # An object store shows a single upload whole or not at all, so a file of few pieces needs no draft.
+            pieces = iter([content] if isinstance(content, bytes) else content)
+            first = list(islice(pieces, 4))
+            if len(first) < 4:
+                self._put(target, first)
+                return
+            content = chain(first, pieces)
         draft = f"{self._drafts or parent}/.{uuid.uuid4().hex}.draft"
         self._put(draft, content)
         self._fs.move(draft, target)

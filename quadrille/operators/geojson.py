@@ -17,6 +17,7 @@ from quadrille.operators.tile_stream import Piece, TileStream, tile_runs
 from quadrille.operators.tiling import assign_tiles
 
 _OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
+_FEATURE = '{"type":"Feature","geometry":'
 
 
 def as_json(value: Column) -> Column:
@@ -84,13 +85,25 @@ def feature_collections(features: DataFrame) -> TileStream:
     return TileStream(features.select(*TILE, F.concat(F.lit(","), "_feature").alias("listed")), encode)
 
 
+def smaller_collections(blocks: Iterator[bytes]) -> Iterator[bytes]:
+    """Cut a tile of `feature_collections` between features, into valid collections of about a block each."""
+    pending = next(blocks, b"")
+    for block in blocks:
+        head, between, rest = pending.rpartition(f",{_FEATURE}".encode())
+        if between:
+            yield head + _CLOSING.encode()
+            pending = f"{_OPENING}{_FEATURE}".encode() + rest
+        pending += block
+    yield pending
+
+
 def _by_tile(homes: DataFrame) -> DataFrame:
     """Features go in order of position, so the same cells always give the same text."""
     return homes.repartition(*TILE).sortWithinPartitions(*TILE, *CELL)
 
 
 def _with_feature(cells: DataFrame, properties: Sequence[str | Column]) -> DataFrame:
-    parts = F.lit('{"type":"Feature","geometry":'), "geojson", F.lit(',"properties":'), as_json(F.struct(*properties))
+    parts = F.lit(_FEATURE), "geojson", F.lit(',"properties":'), as_json(F.struct(*properties))
     return cells.withColumn("_feature", F.concat(*parts, F.lit("}")))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quadrille.files import Folder, qualify
 from quadrille.grid import ADDRESS, CELL, LEVEL_CELL, TILE, GridSpec
 from quadrille.operators.decoding import geojson_properties, mvt_properties
-from quadrille.operators.geojson import feature_collections, point_features, polygon_features
+from quadrille.operators.geojson import feature_collections, point_features, polygon_features, smaller_collections
 from quadrille.operators.geometry import grid_extent
 from quadrille.operators.mvt import encode_vector_tiles
 from quadrille.operators.payloads import decompress_tiles
@@ -200,7 +200,8 @@ def read_features(spark: SparkSession, tileset: Tileset, output: str, types: Map
     target, as_text = f"{output}/{tileset.directory}", tileset.tile_format == "json"
     decode = geojson_properties if as_text else mvt_properties
     if tileset.storage == "tree":
-        return decode(read_tile_tree(spark, target), [*TILE, "path"], "tile", types)
+        files = read_tile_tree(spark, target, smaller_collections if as_text else None)
+        return decode(files, [*TILE, "path"], "tile", types)
     rows = spread_if_few_splits(StoredTable(spark, target).read(), splits_per_core=2)
     if as_text:
         return decode(decompress_tiles(rows), ADDRESS, "content", types)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,6 +18,9 @@ from quadrille.workspace import spread
 
 _TILE_NAME = re.compile(r"([0-9]+)\.(json|pbf)")
 
+# Turns the blocks of a file into parts that can be decoded on their own.
+Cutter = Callable[[Iterator[bytes]], Iterator[bytes]]
+
 
 class _Roots(dict):
     """The trees that one task has opened."""
@@ -51,12 +54,13 @@ def write_files(files: DataFrame) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def read_tile_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``z``, ``x``, ``y``, ``path`` and the bytes of every ``tile`` of a tree."""
-    return read_trees(spark.range(1, numPartitions=1).select(F.lit(qualify(spark, root)).alias("root"))).drop("root")
+def read_tile_tree(spark: SparkSession, root: str, cut: Cutter | None = None) -> DataFrame:
+    """``z``, ``x``, ``y``, ``path`` and the bytes of every ``tile`` of a tree, or of the parts it is ``cut`` into."""
+    tree = spark.range(1, numPartitions=1).select(F.lit(qualify(spark, root)).alias("root"))
+    return read_trees(tree, cut).drop("root")
 
 
-def read_trees(trees: DataFrame) -> DataFrame:
+def read_trees(trees: DataFrame, cut: Cutter | None = None) -> DataFrame:
     """`read_tile_tree` for each row's qualified ``root``.
 
     Spark's file sources would hold the whole listing in one process. Here a task lists and reads some tile
@@ -71,7 +75,8 @@ def read_trees(trees: DataFrame) -> DataFrame:
     def read_column(root: str, z: int, x: int) -> Iterator[tuple]:
         for found in filter(None, map(_TILE_NAME.fullmatch, roots[root].names(f"{z}/{x}"))):
             path = f"{z}/{x}/{found[0]}"
-            yield int(found[1]), path, roots[root].read(path)
+            for content in cut(roots[root].blocks(path)) if cut else [roots[root].read(path)]:
+                yield int(found[1]), path, content
 
     columns = spread(flat_map_rows(trees, list_columns, ["root"], "z int, x long", trees.columns), "root", "z", "x")
     return flat_map_rows(columns, read_column, ["root", "z", "x"], "y long, path string, tile binary", columns.columns)

@@ -14,12 +14,14 @@ from quadrille.grid import Schedule
 from quadrille.jobs import exports, exports_sql, grids, readings
 from quadrille.jobs import inputs_sql as sql
 from quadrille.jobs.inputs import FINE_GRID
+from quadrille.operators.geojson import smaller_collections
 from quadrille.operators.pyramid import sums
 from quadrille.plans import resumable
 from quadrille.plans.config import parse_config
 from quadrille.plans.configured import run_config, run_configs
 from quadrille.plans.export import Pyramid, export_grid, publish, read_features
 from quadrille.sinks.stored_table import StoredTable
+from quadrille.sinks.tile_tree import read_tile_tree
 from quadrille.sources.grid_table import GridRoles
 from quadrille.sources.tables import SCHEMAS
 from quadrille.tileset import Tileset
@@ -112,6 +114,9 @@ def test_a_dense_tile_with_a_year_of_hours_is_streamed_into_its_file(spark, conf
     publish(pyramid, str(tmp_path))
     features = json.loads((tmp_path / "tiles/9/259/176.json").read_bytes())["features"]
     assert sorted(n for feature in features for n in feature["properties"]["n"]) == list(range(36 * 8760))
+    read_back = read_features(spark, tileset, str(tmp_path), {"n": "array<bigint>"})
+    assert [row.n for row in read_back.collect()] == [feature["properties"]["n"] for feature in features]
+    assert read_tile_tree(spark, str(tmp_path / "tiles"), smaller_collections).count() > 1
 
 
 def test_a_row_without_a_position_is_refused(spark, grid, tmp_path):
