@@ -96,14 +96,12 @@ class _Join:
         load = F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load")
         at_top = self._sets.select(F.lit(self._settings.seed).alias("path"), "vertex", load, "tokens")
         members = _branch(at_top, self._settings.trees * self._settings.branches)
-        anchors = F.array(*(F.min_by("vertex", F.xxhash64(F.lit(n), "vertex")) for n in range(_ANCHORS)))
-        nodes = members.groupBy("path").agg(
-            F.count("*").alias("size"), F.sum("load").alias("total"), anchors.alias("anchors")
-        )
+        nodes = members.groupBy("path").agg(F.count("*").alias("size"), F.sum("load").alias("total"))
         nodes = materialize(nodes.where(F.col("size") > 1))
         members = materialize(members.join(nodes, "path", "semi"))
 
-        anchored = connected_components(self._links(self._anchor_tiles(members, nodes)))
+        crowded = nodes.where(F.col("total") > self._leaf_load)
+        anchored = connected_components(self._links(self._anchor_tiles(members, crowded)))
         labelled = materialize(relabel(members.withColumn("label", F.col("vertex")), "label", anchored))
         return compose(anchored, connected_components(self._links(_tiles(self._leaves(labelled)))))
 
@@ -111,14 +109,15 @@ class _Join:
         """How many slices a load needs. It is a power of two, so that nodes of about one size are sliced alike."""
         return F.pow(2, F.ceil(F.log2(F.ceil(load / self._leaf_load)))).cast("bigint")
 
-    def _anchor_tiles(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+    def _anchor_tiles(self, members: DataFrame, crowded: DataFrame) -> DataFrame:
         """Put each vertex into a slice of its smallest and of its largest crowded node, with that node's anchors."""
-        node = F.struct("total", "path", "anchors")
-        in_crowds = members.join(nodes.where(F.col("total") > self._leaf_load), "path")
+        in_crowds, node = materialize(members.join(materialize(crowded), "path")), F.struct("total", "path")
+        drawn = F.array(*(F.min_by("vertex", F.xxhash64(F.lit(n), "vertex")) for n in range(_ANCHORS)))
+        anchors = materialize(in_crowds.groupBy("path").agg(drawn.alias("anchors")))
         chosen = in_crowds.groupBy("vertex").agg(F.array(F.min(node), F.max(node)).alias("nodes"))
         tile = F.xxhash64("path", F.pmod(F.xxhash64("vertex"), self._slices(F.col("total")))).alias("tile")
         with_anchors = F.explode(F.array_append("anchors", F.col("vertex"))).alias("vertex")
-        tiles = chosen.select("vertex", F.inline("nodes")).select(tile, with_anchors)
+        tiles = chosen.select("vertex", F.inline("nodes")).join(anchors, "path").select(tile, with_anchors)
         return tiles.withColumns({"slices": F.col("tile"), "label": F.col("vertex")})
 
     def _leaves(self, members: DataFrame) -> DataFrame:
