@@ -36,8 +36,12 @@ def tiles_of_points(points: DataFrame, zoom: str = "z") -> DataFrame:
 
 
 def assign_tiles(levels: DataFrame, spec: GridSpec) -> DataFrame:
-    """Add ``x`` and ``y`` of each cell's home tile, the one that holds its centre."""
-    return tiles_of_points(cell_centres(levels, spec)).drop("lon", "lat")
+    """Add ``x`` and ``y`` of each cell's home tile, the one that holds its centre. A null position has none.
+
+    That is decided on the position, so that the null test which Spark adds to a join need not repeat the projection.
+    """
+    homes = {axis: F.expr(f"if(i IS NULL OR j IS NULL, NULL, {axis})") for axis in "xy"}
+    return tiles_of_points(cell_centres(levels, spec)).withColumns(homes).drop("lon", "lat")
 
 
 def occupied_tiles(levels: DataFrame, spec: GridSpec) -> DataFrame:
