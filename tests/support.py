@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import inspect
 import math
+import os
 import struct
+import traceback
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 from typing import NamedTuple
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from quadrille.files import Folder
 from quadrille.sinks.stored_table import StoredTable
 from quadrille.sources.tables import SCHEMAS
 
@@ -54,6 +59,25 @@ class JobRuns(ThreadPoolExecutor):
         return Run(result, result.collect(), output)
 
 
+def fail_every_write_once(job: Callable[[], object], output: Path) -> int:
+    """Rerun a job until it succeeds, stopping it once before each commit or marker. Gives the number of failures."""
+    write, process, failed = Folder.write, os.getpid(), set()
+
+    def write_at_second_attempt(folder: Folder, name: str, content: bytes) -> None:
+        if os.getpid() == process and Path(folder._root).is_relative_to(output):
+            callers = tuple((frame.filename, frame.lineno) for frame in traceback.extract_stack())
+            if callers not in failed:
+                failed.add(callers)
+                raise InterruptedError("machine lost")
+        write(folder, name, content)
+
+    with mock.patch.object(Folder, "write", write_at_second_attempt):
+        while True:
+            with suppress(InterruptedError):
+                job()
+                return len(failed)
+
+
 def square(i: int, j: int, size: float = 50, x0: float = 3753000, y0: float = 2880000) -> str:
     """A cell as WKT, by default on the fine grid."""
     west, east, north, south = x0 + size * j, x0 + size * (j + 1), y0 + size * i, y0 + size * (i - 1)

@@ -27,7 +27,7 @@ from quadrille.sources.tables import SCHEMAS
 from quadrille.tileset import Tileset
 from quadrille.workspace import small_table
 from tests import vector_tile_reader
-from tests.support import assert_same_rows, files_under, square, wkb
+from tests.support import assert_same_rows, fail_every_write_once, files_under, square, wkb
 
 TREE = Tileset(Schedule.halving(16, 14), sums("pop"), tile_format="json", storage="tree")
 LAYOUT = {"geom_table": "cells", "geom_column": "geom", "row_column": "i", "col_column": "j"}
@@ -37,6 +37,12 @@ def config_text(layout=None, **members):
     return json.dumps({"data_format": LAYOUT | (layout or {}), "scale_operations": [[14, 1], [12, 4]]} | members)
 
 
+def published(spark, output, storage):
+    if storage == "tree":
+        return files_under(output / "tiles")
+    return [sorted(StoredTable(spark, str(output / name)).read().collect()) for name in ("tiles", "metadata")]
+
+
 @pytest.fixture
 def grid(spark):
     rows = [(i, j, square(i, j), 3035, 1.0, 2.0, 3) for i, j in product(range(-12, 12), range(0, 40, 3))]
@@ -143,11 +149,6 @@ def test_an_export_that_failed_before_its_metadata_is_completed_by_a_rerun(spark
             raise OSError("machine lost")
         write(folder, name, content)
 
-    def stored(output):
-        if storage == "tree":
-            return files_under(output / "tiles")
-        return [sorted(StoredTable(spark, str(output / name)).read().collect()) for name in ("tiles", "metadata")]
-
     with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
         patch.setattr(Folder, "write", write_all_but_metadata)
         export_grid(grid, tileset, str(broken))
@@ -156,7 +157,18 @@ def test_an_export_that_failed_before_its_metadata_is_completed_by_a_rerun(spark
             export_grid(grid.limit(1), tileset, str(broken))
     for output in (broken, unbroken):
         export_grid(grid.coalesce(1), tileset, str(output))
-    assert stored(broken) == stored(unbroken)
+    assert published(spark, broken, storage) == published(spark, unbroken, storage)
+
+
+@pytest.mark.parametrize(
+    ("export", "storage", "writes"),
+    [(export_grid, "table", 4), (export_grid, "tree", 3), (partial(resumable.export_in_slices, slices=2), "tree", 5)],
+)
+def test_an_export_survives_a_failure_before_each_of_its_writes(spark, grid, tmp_path, export, storage, writes):
+    tileset, broken, unbroken = replace(TREE, storage=storage), tmp_path / "broken", tmp_path / "unbroken"
+    assert fail_every_write_once(lambda: export(grid.coalesce(1), tileset, str(broken)), broken) == writes
+    export_grid(grid.coalesce(1), tileset, str(unbroken))
+    assert published(spark, broken, storage) == published(spark, unbroken, storage)
 
 
 def test_binary_geometry_gives_the_same_tiles_as_its_text_twin(spark, grid, tmp_path):

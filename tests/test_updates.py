@@ -22,7 +22,7 @@ from quadrille.streaming.tiles import TileUpdates
 from quadrille.streaming.totals import FirstDeliveries, RunningTotals
 from quadrille.tileset import Tileset
 from quadrille.workspace import small_table
-from tests.support import assert_same_rows, connect
+from tests.support import assert_same_rows, connect, fail_every_write_once
 
 CELLS = "i long, j long, pop double"
 CHANGES = f"{CELLS}, is_deleted boolean"
@@ -198,6 +198,17 @@ def test_the_expiry_list_is_stored_first_and_survives_retries(spark, runs, tmp_p
     assert {row.outcome for row in unbroken.table("expired").collect()} == {"added", "removed", "rewritten"}
 
 
+def test_a_tile_refresh_survives_a_failure_before_each_of_its_writes(spark, runs, tmp_path):
+    unbroken, output = runs(updates.tile_table_refresh), str(tmp_path)
+    assert fail_every_write_once(lambda: updates.tile_table_refresh(spark, runs.data_dir, output), tmp_path) == 7
+    for name in ("pyramid", "tiles", "expired"):
+        assert_same_rows(StoredTable(spark, f"{output}/{name}").read().collect(), unbroken.table(name).collect())
+    metadata, expected = StoredTable(spark, f"{output}/metadata").read(), unbroken.table("metadata")
+    assert_same_rows(*(rows.where("name != 'center'").collect() for rows in (metadata, expected)))
+    centre = "cast(split(value, ',') AS array<double>)"
+    assert_same_rows(*(rows.where("name = 'center'").selectExpr(centre).first() for rows in (metadata, expected)))
+
+
 @pytest.mark.parametrize(
     "job", [feeds.daily_readings_merge, feeds.stream_cell_files, updates.grid_upsert, stored_tiles.tile_store_merge]
 )
