@@ -52,6 +52,15 @@ def portions(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def unite(clusters: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the clusters of each pair of rows. A cluster is named by its first row."""
+    while (clusters[left] != clusters[right]).any():
+        ends = clusters[left], clusters[right]
+        np.minimum.at(clusters, np.maximum(*ends), np.minimum(*ends))
+        while (clusters != clusters[clusters]).any():
+            clusters[:] = clusters[clusters]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers in which every bit affects all others. The constants are those of SplitMix64."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

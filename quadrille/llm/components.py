@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.llm.arrays import unite
+from quadrille.operators.payloads import map_batches
 from quadrille.workspace import materialize
 
 # Vertices are ranked anew after this many passes, since a chain that is sorted by rank shrinks only at its end.
@@ -22,22 +28,32 @@ def compose(first: DataFrame, then: DataFrame) -> DataFrame:
     return then.join(first, "vertex", "anti").unionByName(relabel(first, "root", then))
 
 
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Replace each batch of links by the fewest that connect the same vertices, each to the least that it reaches."""
+    for batch in batches:
+        vertices, ends = np.unique([batch["a"].to_numpy(), batch["b"].to_numpy()], return_inverse=True)
+        centres = np.arange(len(vertices))
+        unite(centres, *ends.reshape(2, -1))
+        is_leaf = vertices[centres] != vertices
+        yield [vertices[centres[is_leaf]], vertices[is_leaf]]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between integers ``a`` and ``b``, each ``vertex`` and the ``root`` that stands for its component.
 
-    A vertex that is not listed is its own root. In each pass every vertex merges into the lowest-ranked among itself
-    and its neighbours, and links inside a merged vertex are dropped. Stars vanish in one pass, and the passes that
-    chains take grow with the logarithm of their length. Nothing is collected.
+    A vertex that is not listed is its own root. A pass first turns each bounded batch of links into stars, where it
+    lies. Then every vertex merges into the lowest-ranked among itself and its neighbours, and links inside a merged
+    vertex are dropped. Stars vanish in one pass, and the passes that chains across batches take grow with the
+    logarithm of their length. Nothing is collected.
     """
-    edges, contractions = materialize(links.select("a", "b")), []
-    while not edges.isEmpty():
+    remaining, contractions = materialize(links.select("a", "b")), []
+    while not (edges := materialize(map_batches(remaining, "a bigint, b bigint", _as_stars))).isEmpty():
         ranking = len(contractions) // _PASSES_PER_RANKING
         a, b, root = (F.xxhash64(name, F.lit(ranking)) if ranking else F.col(name) for name in ("a", "b", "root"))
         higher, lower = (F.when(a > b, F.col(one)).otherwise(F.col(other)) for one, other in ("ab", "ba"))
         downhill = edges.select(higher.alias("vertex"), lower.alias("root"))
         merged = materialize(downhill.groupBy("vertex").agg(F.min_by("root", root).alias("root")))
         remaining = relabel(relabel(edges, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
-        edges = materialize(remaining.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         contractions.append(merged)
     roots = contractions.pop() if contractions else edges.toDF("vertex", "root")
     for earlier in reversed(contractions):

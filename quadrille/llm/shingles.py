@@ -23,6 +23,7 @@ from quadrille.llm.arrays import (
     reduce_lists,
     run_starts,
     scramble,
+    unite,
 )
 from quadrille.llm.words import WordSplitter
 
@@ -60,15 +61,6 @@ def sketch(texts: pa.Array, width: int) -> list:
     return [np.diff(bounds), digests, binary_column(tokens, np.arange(len(texts) + 1) * SKETCH_TOKENS * TOKEN_BYTES)]
 
 
-def _unite(clusters: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Join the clusters of each pair of rows. A cluster is named by its first row."""
-    while (clusters[left] != clusters[right]).any():
-        ends = clusters[left], clusters[right]
-        np.minimum.at(clusters, np.maximum(*ends), np.minimum(*ends))
-        while (clusters != clusters[clusters]).any():
-            clusters[:] = clusters[clusters]
-
-
 def plausible_clusters(rows: pa.RecordBatch, bounds: np.ndarray, percent: int, min_matches: int) -> np.ndarray:
     """Compare all sketches within each group, and name for each row the first one that it may be connected to.
 
@@ -84,7 +76,7 @@ def plausible_clusters(rows: pa.RecordBatch, bounds: np.ndarray, percent: int, m
         fits = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
         a = a[fits & (labels[a] != labels[b]) & (clusters[a] != clusters[b])]
         a = a[np.count_nonzero(tokens[a] == tokens[a + distance], axis=1) >= min_matches]
-        _unite(clusters, a, a + distance)
+        unite(clusters, a, a + distance)
     return clusters
 
 

@@ -73,7 +73,9 @@ def test_an_empty_table(spark, empty_dir):
     assert jobs.near_duplicate_groups(spark, empty_dir).count() == 0
 
 
-def test_a_sorted_chain_is_one_component(spark):
+@pytest.mark.parametrize("links_per_batch", ["1", "7", "10000"])
+def test_a_sorted_chain_is_one_component(spark, configure, links_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch})
     links = [(n, n + 1) for n in range(60)] + [(100, 101), (101, 100), (200, 200)]
     roots = dict(connected_components(small_table(spark, links, "a bigint, b bigint")).collect())
     assert sorted(Counter(roots.get(n, n) for n in [*range(61), 100, 101, 200]).values()) == [1, 2, 61]
