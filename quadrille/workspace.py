@@ -69,18 +69,18 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/outputs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str, row_group_bytes: int | None = None) -> DataFrame:
     """Compute a table once and cut its lineage.
 
     It is kept as Parquet in the shared folder, so it outlives any executor, and its readers get column
     pruning and true size statistics.
     """
-    return _materialize(df, _made_in_scope.get([]))
+    return _materialize(df, _made_in_scope.get([]), *partition_by, row_group_bytes=row_group_bytes)
 
 
-def _materialize(df: DataFrame, made: list[str]) -> DataFrame:
+def _materialize(df: DataFrame, made: list[str], *partition_by: str, row_group_bytes: int | None = None) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/scratch/{uuid.uuid4().hex}"
-    stored = write_parquet(df, path)
+    stored = write_parquet(df, path, *partition_by, row_group_bytes=row_group_bytes)
     made.append(path)
     return stored
 
@@ -101,9 +101,10 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
             _remove(own_table)
 
 
-def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, *partition_by: str, row_group_bytes: int | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read from storage. An existing table is an error."""
-    df.write.partitionBy(*partition_by).parquet(path)
+    options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+    df.write.options(**options).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
 
 
