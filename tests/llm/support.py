@@ -59,6 +59,12 @@ def assert_passed_through(row: dict) -> None:
     assert [row[name] for name in ("key", "_c0", "a.b", "with space")] == ["mine", "mine", {"k": 1}, [1.5]]
 
 
+def assert_read_in_place(result: DataFrame, source: DataFrame) -> None:
+    """The result comes from the source's own files, through no shuffle and no broadcast join."""
+    assert set(result.inputFiles()) == set(source.inputFiles())
+    assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def table_rows(data_dir: Path | str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
