@@ -20,11 +20,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.llm.addresses import addressed, join_in_place
 from quadrille.llm.components import compose, connected_components, relabel
-from quadrille.llm.frames import Carried, annotate, broadcast_if_small, document_key, whole_groups
+from quadrille.llm.frames import Carried, annotate, document_key, whole_groups
 from quadrille.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES, confirmed_links, plausible_clusters, sketch
 from quadrille.operators.payloads import map_batches
 from quadrille.workspace import materialize, scratch_scope
@@ -85,7 +86,7 @@ class ChosenPaths:
 
 
 class _Join:
-    """The join of ``sets``: ``vertex``, ``n_shingles``, ``tokens`` and the ``key`` of a row of ``texts``."""
+    """The join of ``sets``: ``vertex``, ``n_shingles``, ``tokens`` and the ``address`` of a row of ``texts``."""
 
     def __init__(self, sets: DataFrame, texts: DataFrame, settings: ChosenPaths):
         self._sets, self._texts, self._settings = sets, texts, settings
@@ -152,22 +153,21 @@ class _Join:
             for rows, bounds in whole_groups(batches, "tile", "tokens"):
                 clusters = plausible_clusters(rows, bounds, percent, min_matches)
                 found = np.flatnonzero(np.bincount(clusters)[clusters] > 1)
-                yield [rows["vertex"].take(clusters[found]), *rows.select(["slices", "vertex", "label"]).take(found)]
+                yield [rows["vertex"].take(clusters[found]), *rows.select(["slices", "label", "address"]).take(found)]
 
         def compare_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for rows, bounds in whole_groups(batches, "cluster", "text"):
                 yield np.array(list(confirmed_links(rows, bounds, percent, width)), np.int64).reshape(-1, 2).T
 
-        sketches = tiles.distinct().join(self._sets.select("vertex", "n_shingles", "tokens"), "vertex")
+        sketches = tiles.distinct().join(self._sets.select("vertex", "n_shingles", "tokens", "address"), "vertex")
         by_tile = sketches.repartition("tile").sortWithinPartitions("tile", "vertex")
-        plausible = map_batches(by_tile, "first bigint, slices bigint, vertex bigint, label bigint", compare_sketches)
+        columns = by_tile.select(F.col("vertex").alias("first"), "slices", "label", "address").schema
+        plausible = map_batches(by_tile, columns, compare_sketches)
 
         # The trees find much the same clusters. Naming them by their first vertex sends most texts only once.
         cluster = F.xxhash64("first", "slices").alias("cluster")
-        clusters = materialize(plausible.select(cluster, "vertex", "label").distinct())
-        wanted = broadcast_if_small(self._sets.join(clusters, "vertex", "semi").select("key", "vertex"))
-        texts = self._texts.join(wanted, "key").groupBy("vertex").agg(F.first("text").alias("text"))
-        by_cluster = clusters.join(texts, "vertex").repartition("cluster").sortWithinPartitions("cluster", "label")
+        texts = join_in_place(self._texts, plausible.select("address", cluster, "label").distinct(), "text")
+        by_cluster = texts.repartition("cluster").sortWithinPartitions("cluster", "label")
         return map_batches(by_cluster, "a bigint, b bigint", compare_texts)
 
 
@@ -193,24 +193,24 @@ def _tiles(leaves: DataFrame) -> DataFrame:
     return paired.select(F.xxhash64("content", slices).alias("tile"), slices.alias("slices"), "vertex", "label")
 
 
-def _keepers(docs: DataFrame, settings: ChosenPaths, doc_id: str, text: str) -> DataFrame:
-    """Per row its ``key``, ``n_shingles``, and the least key of its group as ``keeper``."""
-    texts = docs.select(document_key(doc_id, text).alias("key"), F.col(text).alias("text"))
+def _keepers(texts: DataFrame, settings: ChosenPaths) -> DataFrame:
+    """For `addressed` rows with a ``key``, replace ``text`` by ``n_shingles`` and the group's least key, ``keeper``."""
     added, width = "n_shingles bigint, digest binary, tokens binary", settings.width
+    narrow = texts.drop("text").columns
     with scratch_scope() as outlive:
-        sketches = materialize(annotate(texts, "text", added, lambda chunk: sketch(chunk, width), keep=["key"]))
+        sketches = materialize(annotate(texts, "text", added, lambda chunk: sketch(chunk, width), keep=narrow))
         distinct = (
             sketches.where(F.col("n_shingles") > 0)
             .groupBy("digest", "n_shingles")
-            .agg(F.min("key").alias("key"), F.first("tokens").alias("tokens"))
+            .agg(F.min("key").alias("key"), F.first("address").alias("address"), F.first("tokens").alias("tokens"))
         )
         sets = materialize(distinct.withColumn("vertex", F.monotonically_increasing_id()))
-        roots = _Join(sets, texts, settings).roots()
+        roots = _Join(sets, texts.select("address", "text"), settings).roots()
         rooted = materialize(relabel(sets.select("vertex", "digest", "key"), "vertex", roots))
         keepers = materialize(rooted.groupBy("vertex").agg(F.min("key").alias("keeper")))
         by_digest = materialize(rooted.join(keepers, "vertex").select("digest", "keeper"))
         grouped = sketches.join(by_digest, "digest", "left")
-        return outlive(grouped.select("key", "n_shingles", F.coalesce("keeper", "key").alias("keeper")))
+        return outlive(grouped.select(*narrow, "n_shingles", F.coalesce("keeper", "key").alias("keeper")))
 
 
 def find_near_duplicates(
@@ -226,7 +226,8 @@ def find_near_duplicates(
     Repeated rows get equal results, and rows that share only their id are separate documents. A null id names a group
     only if it has no other. An empty table gives no rows. Other columns are ignored.
     """
-    return _keepers(docs, settings, doc_id, text).select(
+    texts = addressed(docs.select(document_key(doc_id, text).alias("key"), F.col(text).alias("text")))
+    return _keepers(texts, settings).select(
         F.col("key.id").alias(doc_id),
         "n_shingles",
         F.col("keeper.id").alias("component_id"),
@@ -241,12 +242,10 @@ def drop_near_duplicates(
 
     If several have that id, a hash of the text decides, and of repeated rows one stays.
     """
-    stays = F.col("key") == F.col("keeper")
-    verdicts = _keepers(docs, settings, doc_id, text).groupBy("key", stays.alias("stays")).count()
-    special = broadcast_if_small(verdicts.where(~F.col("stays") | (F.col("count") > 1)))
-
     carried = Carried(docs)
-    rows = carried.rows.withColumn("key", document_key(carried[doc_id], carried[text]))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json(F.struct(*carried.names)))))
-    repeated = rows.join(special.where("stays"), "key", "semi").withColumn("place", place).where("place = 1")
-    return carried.restore(rows.join(special, "key", "anti").unionByName(repeated.drop("place")))
+    rows, wide = addressed(carried.rows), carried[text]
+    key = document_key(carried[doc_id], wide).alias("key")
+    rest = F.xxhash64(F.to_json(F.struct(*(name for name in carried.names if name != wide)))).alias("rest")
+    judged = _keepers(rows.select(key, rest, "address", F.col(wide).alias("text")), settings)
+    chosen = judged.where("key = keeper").groupBy("key").agg(F.min_by("address", "rest").alias("address"))
+    return carried.restore(join_in_place(rows, chosen.select("address"), wide))
