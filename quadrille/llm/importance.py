@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.llm.addresses import addressed, join_in_place
 from quadrille.llm.arrays import reduce_lists, scramble
-from quadrille.llm.frames import Carried, annotate, broadcast_if_small, chunks, document_key, labelled_sample, share
+from quadrille.llm.frames import Carried, annotate, chunks, document_key, labelled_sample, share
 from quadrille.llm.ordering import ranked
 from quadrille.llm.words import WordSplitter
+from quadrille.operators.joins import join_per_key
 from quadrille.operators.payloads import map_batches
 from quadrille.workspace import materialize
 
@@ -95,18 +97,17 @@ def fit_to_labels(
     return fit_log_ratios(sample.where("label"), docs.select(F.col(text).alias("text")), settings), fraction
 
 
-def _draw(docs: DataFrame, log_ratios: np.ndarray, fraction: float, settings: Resampling, doc_id: str, text: str):
-    """One narrow row per document, named by its ``key``."""
+def _draw(texts: DataFrame, log_ratios: np.ndarray, fraction: float, settings: Resampling) -> DataFrame:
+    """For rows with a ``key``, replace the ``text`` by its weight and the outcome of the draw."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction to select must lie between 0 and 1, not {fraction}")
-    ratios = share(docs.sparkSession, log_ratios)
+    ratios, narrow = share(texts.sparkSession, log_ratios), texts.drop("text").columns
 
-    def weigh(texts: pa.Array) -> list:
-        grams, bounds = _ngrams(texts, len(ratios.value))
+    def weigh(chunk: pa.Array) -> list:
+        grams, bounds = _ngrams(chunk, len(ratios.value))
         return [np.diff(bounds), reduce_lists(np.add, ratios.value[grams].sum(axis=0), bounds)]
 
-    keyed = docs.select(document_key(doc_id, text).alias("key"), F.col(text).alias("text"))
-    weighed = materialize(annotate(keyed, "text", "n_tokens bigint, log_ratio double", weigh, keep=["key"]))
+    weighed = materialize(annotate(texts, "text", "n_tokens bigint, log_ratio double", weigh, keep=narrow))
     uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(settings.seed)), 12) + 0.5) / 2.0**52
     log_weight = F.try_divide(F.col("log_ratio") * settings.nominal_tokens, "n_tokens")
     noisy = weighed.withColumns({"log_weight": log_weight, "priority": log_weight - F.log(-F.log(uniform))})
@@ -133,7 +134,8 @@ def resample(
     A null or blank text has no weight, comes last and is never kept. Ties go by id, and repeated rows take neighbouring
     places. An empty table gives no rows. Other columns are ignored.
     """
-    drawn = _draw(docs, log_ratios, fraction, settings, doc_id, text)
+    texts = docs.select(document_key(doc_id, text).alias("key"), F.col(text).alias("text"))
+    drawn = _draw(texts, log_ratios, fraction, settings)
     return drawn.select(F.col("key.id").alias(doc_id), "n_tokens", "log_weight", "priority", "draw", "kept")
 
 
@@ -146,7 +148,9 @@ def keep_resampled(
     text: str = "text",
 ) -> DataFrame:
     """The documents that `resample` keeps, with all their columns. Repeated rows stay only if all of them are drawn."""
-    rejected = _draw(docs, log_ratios, fraction, settings, doc_id, text).where(~F.col("kept")).select("key")
     carried = Carried(docs)
-    is_rejected = document_key(carried[doc_id], carried[text]) == F.col("key")
-    return carried.restore(carried.rows.join(broadcast_if_small(rejected), is_rejected, "anti"))
+    rows, wide = addressed(carried.rows), carried[text]
+    texts = rows.select(document_key(carried[doc_id], wide).alias("key"), "address", F.col(wide).alias("text"))
+    drawn = _draw(texts, log_ratios, fraction, settings)
+    chosen = join_per_key(drawn.where("kept"), drawn.where("not kept").select("key").distinct(), ["key"], "anti")
+    return carried.restore(join_in_place(rows, chosen.select("address"), wide))
