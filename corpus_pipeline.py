@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before kept, and the data folder with ``labels`` and
 ``benchmark``. All but the last return the columns that they were given, whatever those are named. An empty table
-stays empty through every stage.
+stays empty through every stage. Stages bound the size of the session's Arrow batches, if it has not done so itself.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quadrille.llm.bpe import BytePairCodec, encode_texts
 from quadrille.llm.decontamination import remove_contamination
-from quadrille.llm.frames import Carried
+from quadrille.llm.frames import Carried, bound_batches
 from quadrille.llm.importance import fit_to_labels, keep_resampled
 from quadrille.llm.jobs import WORD_TOKENIZER, good_labels, read_table
 from quadrille.llm.near_duplicates import drop_near_duplicates
@@ -23,6 +23,7 @@ from quadrille.workspace import output_folder, scratch_scope, write_parquet
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the fixed rules or the trees reject, and so null and empty texts. Repeated rows fare alike."""
+    bound_batches(spark)
     forest, carried = fit_quality_rules(docs, good_labels(spark, sf_dir)), Carried(docs)
     return carried.restore(apply_quality_rules(carried.rows, forest, text=carried["text"]).where("kept"))
 
@@ -32,6 +33,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts without a token go, repeated rows fare alike, and without labels all other documents stay.
     """
+    bound_batches(spark)
     return keep_resampled(docs, *fit_to_labels(docs, good_labels(spark, sf_dir)))
 
 
@@ -40,6 +42,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Of repeated rows one stays. Null and blank texts are similar to nothing.
     """
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -48,6 +51,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A document that is left without a letter or digit goes. All others stay, with null texts and repeated rows.
     """
+    bound_batches(spark)
     carried = Carried(docs)
     text, n_chars, was_cut = carried["text"], carried["n_chars"], F.col("n_removed") > 0
     cleaned = remove_contamination(carried.rows, read_table(spark, sf_dir, "benchmark"), text=text)
@@ -57,6 +61,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give ``doc_id``, ``ids`` and ``n_tokens`` for every row. A null or blank text has no ids."""
+    bound_batches(spark)
     encoded = encode_texts(docs, BytePairCodec(read_tokenizer(WORD_TOKENIZER)), keep=["doc_id"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 

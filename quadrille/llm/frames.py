@@ -20,6 +20,9 @@ from quadrille.workspace import materialize
 # Bytes of text that a task works on at a time. Its arrays take some tens of times as much.
 CHUNK_BYTES = 2 << 20
 
+# Bytes of rows that an executor hands to Python at a time, after `bound_batches`.
+BATCH_BYTES = 3 << 20
+
 # The most that is broadcast of a table whose size depends on the data.
 BROADCAST_BYTES = 32 << 20
 
@@ -64,6 +67,16 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Make the session send texts to Python in batches of `BATCH_BYTES`, unless it has a size of its own.
+
+    By default a batch has tens of megabytes, and executor and worker each hold several copies of it outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def annotate(
     rows: DataFrame,
     column: str,
@@ -97,10 +110,14 @@ def sizes(values: pa.Array) -> np.ndarray:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a chunk holds at most ``size`` of a column, or else a single row."""
+    """Cut batches so that a chunk holds at most ``size`` of a column, or else a single row.
+
+    What Arrow has freed is given back after each chunk. Its pool would keep it, out of NumPy's reach.
+    """
     for batch in batches:
         for start, stop in portions(bounds_of(sizes(batch[column])), size):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(
