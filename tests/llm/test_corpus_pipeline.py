@@ -7,7 +7,7 @@ from quadrille.llm import jobs
 from quadrille.llm.pieces import read_tokenizer
 from quadrille.workspace import small_table
 from tests.llm import test_decontamination, test_near_duplicates, test_quality_rules
-from tests.llm.support import assert_passed_through, prose, table_rows, with_clashes, write_tables
+from tests.llm.support import assert_passed_through, assert_read_in_place, prose, table_rows, with_clashes, write_tables
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_root, tmp_path):
@@ -59,5 +59,20 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
             assert_passed_through(rows[0])
 
 
+def test_stages_filter_stored_texts_where_they_lie(spark, tmp_path):
+    """Half of the rows repeat one id and text, which only their addresses tell apart."""
+    repeated = [(0, prose(0, 30), "en", f"source {n % 3}") for n in range(50)]
+    others = [(n, prose(n // 2, 30), "en", "source") for n in range(2, 52)]
+    data_dir = write_tables(tmp_path, documents=[*repeated, *others, (60, None)])
+    docs = jobs.read_table(spark, data_dir, "documents")
+    survivors = {"quality_classifier": [0] * 50 + [*range(2, 52)], "near_dedup": [*range(0, 52, 2), 60]}
+    for name, expected in survivors.items():
+        result = dict(corpus_pipeline.STAGES)[name](spark, with_clashes(docs, "address", "block", "rest"), data_dir)
+        rows = result.collect()
+        assert sorted(row.doc_id for row in rows) == expected and rows[0].address == rows[0].rest == "mine"
+        assert_passed_through(rows[0])
+        assert_read_in_place(result, docs)
+
+
 def test_an_empty_corpus(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).count() == 0
