@@ -77,7 +77,7 @@ class Notes:
         self, batches: Iterable[pa.RecordBatch], column: str
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.RecordBatch]]:
         """In a task: `chunks` of `addressed` rows, the place in the chunk that each note is about, and the notes."""
-        read = lru_cache(1)(self._read)
+        read = lru_cache(1)(self.of_block)
         for chunk in chunks(batches, column):
             blocks, rows = (field.to_numpy() for field in chunk["address"].flatten())
             for start, stop in pairwise([*np.flatnonzero(run_starts(blocks)), len(chunk)]):
@@ -86,7 +86,7 @@ class Notes:
                 part, counts = chunk.slice(start, stop - start).drop_columns("address"), after - first
                 yield part, owners(bounds_of(counts)), notes.take(ranges(first, counts))
 
-    def _read(self, block: int) -> tuple[np.ndarray, pa.RecordBatch]:
+    def of_block(self, block: int) -> tuple[np.ndarray, pa.RecordBatch]:
         """The rows of a block that have notes, ascending and once per note, and the notes in that order."""
         found = [pa.RecordBatch.from_pylist([], self.schema)]
         for file_system, path in map(locate, self.files.value.get(block % self.buckets, [])):
