@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from quadrille.llm.bpe import BytePairCodec, encode_texts
 from quadrille.llm.capture_index import capture_histories
+from quadrille.llm.collocations import mine_collocations
 from quadrille.llm.decontamination import find_contamination
 from quadrille.llm.hash_ring import Ring, assign_shards
 from quadrille.llm.importance import fit_to_labels, resample
 from quadrille.llm.language_id import fit_language_code, identify_language
+from quadrille.llm.mixing import Mix, mix_sources, weights_in_turn
 from quadrille.llm.near_duplicates import ChosenPaths, find_near_duplicates
 from quadrille.llm.perspectives import rotate_perspectives
 from quadrille.llm.pieces import read_tokenizer
@@ -135,3 +137,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a masked transcript for each of its roles in turn."""
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words ``taken`` of each document by a mix half as large again as the corpus, with two copies at most."""
+    mix = Mix(weights_in_turn(5, 2, 1), volume=1.5, max_copies=2)
+    mixed = mix_sources(read_table(spark, data_dir, "documents"), mix, keep=["doc_id"])
+    return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies")
