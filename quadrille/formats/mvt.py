@@ -35,6 +35,7 @@ TAGS, GEOMETRY_TYPE, GEOMETRY = field_key(2, BYTES), field_key(3, VARINT), field
 STRING, FLOAT, DOUBLE = field_key(1, BYTES), field_key(2, FIXED32), field_key(3, FIXED64)
 INT, UINT, SINT, BOOL = (field_key(number, VARINT) for number in (4, 5, 6, 7))
 ONE_TAG, ONE_GEOMETRY_NUMBER = field_key(2, VARINT), field_key(4, VARINT)
+LAYER_KEYS = (NAME, FEATURE, KEY, VALUE, LAYER_EXTENT, VERSION)
 POLYGON = 3
 MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
 
@@ -54,6 +55,13 @@ def encode_features(
     return concat(join_runs(features, offsets), *values), int(listed[-1])
 
 
+def count_values(properties: list[pa.Array]) -> int:
+    """How many values `encode_features` lists for one run of these rows."""
+    kinds = {column.type for column in properties}
+    stacked = (pa.chunked_array([column for column in properties if column.type == kind]) for kind in kinds)
+    return sum(len(values.drop_null().unique()) for values in stacked)
+
+
 def layer_head(layer: str, keys: list[str], extent: int) -> bytes:
     """What a layer has besides its features and values."""
     sizing = bytes([LAYER_EXTENT]) + varints(np.array([extent]))[0].as_py()
@@ -138,31 +146,89 @@ class Features(NamedTuple):
     properties: list[pa.Array]
     vertices: np.ndarray | None
     damaged: np.ndarray
+    layer: pa.Array | None = None
+
+
+class Contents(NamedTuple):
+    """What many tiles hold: the distinct rows of ``tile``, ``layer``, ``field`` and ``type``, and which are damaged."""
+
+    fields: pa.Table
+    damaged: np.ndarray
 
 
-def decode_features(tiles: Sequence[bytes], properties: Mapping[str, str], with_geometry: bool) -> Features:
-    """Read properties as 'string', 'bigint' or 'double'; one that is absent or of another type is null."""
-    reader = Reader(tiles)
-    layers = reader.fields(reader.payloads).having(LAYER)
-    parts = reader.fields(layers, long_with=(NAME, FEATURE, KEY, VALUE, LAYER_EXTENT, VERSION))
-    features, keys, values = (parts.having(key) for key in (FEATURE, KEY, VALUE))
-    members = reader.fields(features)
-
-    numbers, feature = reader.numbers(members.having(TAGS, ONE_TAG))
-    is_paired = np.bincount(feature, minlength=len(features.key)) % 2 == 0
-    reader.require(features, is_paired)
-    tags, feature = numbers[is_paired[feature]].reshape(-1, 2).T, feature[is_paired[feature]][::2]
-    firsts = np.array([np.searchsorted(table.message, np.arange(len(layers.key) + 1)) for table in (keys, values)])
-    is_listed = (tags < np.diff(firsts).astype(np.uint64)[:, features.message[feature]]).all(axis=0)
-    reader.damaged[features.payload[feature[~is_listed]]] = True
-    key, value = (tags.view(np.int64) + firsts[:, features.message[feature]])[:, is_listed]
-
-    slot = pc.index_in(_texts(reader, keys), pa.array(properties, pa.large_string())).fill_null(-1).to_numpy()[key]
+class _Layers:
+    """The messages of all layers of some tiles, and for every tag the numbers of its feature, key and value."""
+
+    def __init__(self, tiles: Sequence[bytes], values_before: Sequence[int] | None = None):
+        self.reader = reader = Reader(tiles)
+        self.layers = layers = reader.fields(reader.payloads).having(LAYER)
+        self._parts = reader.fields(layers, long_with=LAYER_KEYS)
+        self.features, self.keys, self.values = features, *tables = [self._parts.having(k) for k in (FEATURE, KEY, VALUE)]
+        self.members = reader.fields(features)
+
+        numbers, feature = reader.numbers(self.members.having(TAGS, ONE_TAG))
+        is_paired = np.bincount(feature, minlength=len(features.key)) % 2 == 0
+        reader.require(features, is_paired)
+        tags, feature = numbers[is_paired[feature]].reshape(-1, 2).T, feature[is_paired[feature]][::2]
+        if values_before is not None:
+            tags[1] -= np.array(values_before, np.uint64)[features.payload[feature]]
+        firsts = np.array([np.searchsorted(table.message, np.arange(len(layers.key) + 1)) for table in tables])
+        is_listed = (tags < np.diff(firsts).astype(np.uint64)[:, features.message[feature]]).all(axis=0)
+        reader.damaged[features.payload[feature[~is_listed]]] = True
+        self.key, self.value = (tags.view(np.int64) + firsts[:, features.message[feature]])[:, is_listed]
+        self.feature = feature[is_listed]
+
+    def names(self) -> pa.Array:
+        """Each layer's name. A layer must have one."""
+        names, place = self._parts.having(NAME), np.full(len(self.layers.key), -1)
+        place[names.message] = np.arange(len(names.key))
+        self.reader.require(self.layers, place >= 0)
+        return _texts(self.reader, names).take(pa.array(place, mask=place < 0))
+
+
+def decode_features(
+    tiles: Sequence[bytes],
+    properties: Mapping[str, str],
+    with_geometry: bool,
+    with_layer: bool = False,
+    values_before: Sequence[int] | None = None,
+) -> Features:
+    """Read properties as 'string', 'bigint' or 'double'; one that is absent or of another type is null.
+
+    If the tiles are sections of larger ones, ``values_before`` says how many values each lacks at its start.
+    """
+    found = _Layers(tiles, values_before)
+    reader, features = found.reader, found.features
+    slots = pc.index_in(_texts(reader, found.keys), pa.array(properties, pa.large_string())).fill_null(-1).to_numpy()
     chosen = np.full((len(properties) + 1, len(features.key)), -1)
-    chosen[slot, feature[is_listed]] = value
-    columns = [_read_values(reader, values, places, kind) for places, kind in zip(chosen, properties.values())]
-    vertices = _count_vertices(reader, features, members) if with_geometry else None
-    return Features(features.payload, columns, vertices, reader.damaged)
+    chosen[slots[found.key], found.feature] = found.value
+    columns = [_read_values(reader, found.values, places, kind) for places, kind in zip(chosen, properties.values())]
+    vertices = _count_vertices(reader, features, found.members) if with_geometry else None
+    layer = found.names().take(features.message) if with_layer else None
+    return Features(features.payload, columns, vertices, reader.damaged, layer)
+
+
+def describe_layers(tiles: Sequence[bytes]) -> Contents:
+    """Check every part of the tiles, and list the fields that features use as 'String', 'Boolean' or 'Number'.
+
+    Each layer is also listed once without a field.
+    """
+    found = _Layers(tiles)
+    reader, names = found.reader, found.names()
+    _count_vertices(reader, found.features, found.members)
+    values, kind = reader.fields(found.values), np.full(len(found.values.key), 2)
+    _texts(reader, values.having(STRING))
+    kind[values.having(STRING).message], kind[values.having(BOOL).message] = 0, 1
+    key, kind = np.divmod(np.flatnonzero(np.bincount(3 * found.key + kind[found.value])), 3)
+    layer = np.concatenate([found.keys.message[key], np.arange(len(names))])
+    key, kind = (pa.concat_arrays([pa.array(used), pa.nulls(len(names), pa.int64())]) for used in (key, kind))
+    columns = {
+        "tile": found.layers.payload[layer],
+        "layer": names.take(layer),
+        "field": _texts(reader, found.keys).take(key),
+        "type": pa.array(["String", "Boolean", "Number"]).take(kind),
+    }
+    return Contents(pa.table(columns), reader.damaged)
 
 
 def _texts(reader: Reader, fields: Fields) -> pa.Array:
