@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.formula import double
 from quadrille.grid import CELL, GridSpec, Schedule
+from quadrille.operators.mergeable import Mergeable
 from quadrille.operators.quantiles import exact_medians
 from quadrille.workspace import materialize
 
-# An aggregate is the name of any one-argument SQL aggregate, or a function from column to aggregate. A pandas UDF
-# works too, but unlike the others it cannot be combined on the map side and gets all rows of a cell at once.
-Aggregate = str | Callable[[Column], Column]
+# An aggregate is the name of any one-argument SQL aggregate, a function from column to aggregate, or a `Mergeable`. A
+# pandas UDF works too, but it gets all rows of a cell at once. Where cells can be crowded, write it as a `Fold`.
+Aggregate = str | Callable[[Column], Column] | Mergeable
 Measures = Mapping[str, Aggregate]
 
 # The widest square of cells that one task merges on its own, which bounds a group at 65,536 rows.
@@ -72,13 +73,23 @@ def merge_rows(rows: DataFrame, keys: Sequence[str], measures: Measures) -> Data
     """One row per key, with every measure aggregated."""
     if not measures:
         return rows.select(*keys).distinct()
-    in_python = {name: how for name, how in measures.items() if _is_udf(how)}
-    if len(in_python) in (0, len(measures)):
-        return rows.groupBy(*keys).agg(*aggregates(measures))
     # Spark cannot run Python aggregates and its own in one step.
-    built_in = {name: how for name, how in measures.items() if name not in in_python}
-    both = merge_rows(rows, keys, built_in).join(merge_rows(rows, keys, in_python), list(keys))
-    return both.select(*keys, *measures)
+    mergeable, plain = _by_kind(measures)
+    steps = [{name: how for name, how in plain.items() if _is_udf(how) == in_python} for in_python in (False, True)]
+    results = [rows.groupBy(*keys).agg(*aggregates(step)) for step in steps if step]
+    results += [how.over(rows, keys, name) for name, how in mergeable.items()]
+    return results[0] if len(results) == 1 else _side_by_side(results, keys).select(*keys, *measures)
+
+
+def _by_kind(measures: Measures) -> tuple[dict[str, Mergeable], Measures]:
+    mergeable = {name: how for name, how in measures.items() if isinstance(how, Mergeable)}
+    return mergeable, {name: how for name, how in measures.items() if name not in mergeable}
+
+
+def _side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Join tables that have the same keys once each, null ones included."""
+    keyed = (table.withColumn("_key", F.struct(*keys)).drop(*keys) for table in tables)
+    return reduce(lambda left, right: left.join(right, "_key"), keyed).select("_key.*", "*").drop("_key")
 
 
 def _is_udf(how: Aggregate) -> bool:
@@ -100,12 +111,17 @@ def build_pyramid(
     """All levels of a schedule: ``z``, ``i``, ``j``, ``cell_size``, the ``by`` columns and the measures.
 
     Each level is the aggregate of the level before it, so a mean is a mean of means and a count counts
-    children. For a true mean, sum a numerator and a denominator. Naming a time column in ``by`` gives one
-    pyramid per point in time.
+    children. Only a `Mergeable` is not chained: at every zoom it is that of all input rows under the cell. Naming a
+    time column in ``by`` gives one pyramid per point in time.
     """
-    build = _levels_by_block if can_skip_levels(measures) else _levels_in_turn
+    mergeable, chained = _by_kind(measures)
+    if mergeable:
+        cells = materialize(cells.select(*CELL, *by, *measures))
+    parts = [_levels_of_states(cells, schedule, name, how, by) for name, how in mergeable.items()]
+    if chained or not parts:
+        parts.append((_levels_by_block if can_skip_levels(chained) else _levels_in_turn)(cells, schedule, chained, by))
+    levels = parts[0] if len(parts) == 1 else _side_by_side(parts, ["z", *CELL, *by])
     cell_size = per_zoom({level.zoom: spec.size * level.total_factor for level in schedule})
-    levels = build(cells, schedule, measures, by)
     return levels.select("z", *CELL, F.expr(f"{cell_size} AS cell_size"), *by, *measures)
 
 
@@ -116,6 +132,15 @@ def covering_cells(rows: DataFrame, spec: GridSpec, schedule: Schedule) -> DataF
     return zooms.withColumns({**parent(factor), "cell_size": F.expr(f"{factor} * {double(spec.size)}")})
 
 
+def at_every_zoom(levels: DataFrame, built: Schedule, shown: Schedule) -> DataFrame:
+    """Repeat the levels that were built on a schedule's `resolutions` for all its zooms that show them."""
+    if len(built) == len(shown):
+        return levels
+    zooms = {own.zoom: [str(level.zoom) for level in shown if level.total_factor == own.total_factor] for own in built}
+    cases = " ".join(f"WHEN {zoom} THEN array({', '.join(showing)})" for zoom, showing in zooms.items())
+    return levels.withColumn("z", F.expr(f"explode(CASE z {cases} END)"))
+
+
 def onto_grid(rows: DataFrame, fine: GridSpec, coarse: GridSpec) -> DataFrame:
     """Move rows to the cells of a coarser grid, with an origin of its own, in which the fine cells nest."""
     factor, north, east = (length / fine.size for length in (coarse.size, fine.y0 - coarse.y0, fine.x0 - coarse.x0))
@@ -134,6 +159,16 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def _levels_of_states(cells: DataFrame, schedule: Schedule, name: str, how: Mergeable, by: Sequence[str]) -> DataFrame:
+    """Input rows are read once. Their states are gathered in blocks, so that ancestors are merged on the map side."""
+    finest, keys = schedule.levels[0].total_factor, ["z", *CELL, *by]
+    steps = {level.zoom: level.total_factor // finest for level in schedule}
+    states = how.partial(cells.withColumns(parent(finest)), keys[1:], F.col(name))
+    blocks = states.repartition(*parent(min(max(steps.values()), BLOCK_SIDE)).values(), *by)
+    ancestors = blocks.withColumn("z", each_of(steps)).withColumns(parent(per_zoom(steps)))
+    return how.finish(how.merge(ancestors, keys), keys, name)
+
+
 def _levels_in_turn(cells: DataFrame, schedule: Schedule, measures: Measures, by: Sequence[str]) -> DataFrame:
     """One shuffle per level, which Spark reuses for the level's own rows and for the next level.
 
