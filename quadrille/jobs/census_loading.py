@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.functions.text import parse_number
@@ -33,6 +33,7 @@ from quadrille.sources.census_files import (
     parse_once,
     refused_lines,
 )
+from quadrille.sources.csv_records import read_records
 from quadrille.sources.shapes import UNREADABLE, polygon_scan
 from quadrille.sources.tables import read_for_parsing, read_table
 from quadrille.workspace import materialize, output_folder, run_together, scratch_scope, write_parquet
@@ -89,6 +90,29 @@ def zone_file_load(spark: SparkSession, data_dir: str, output: str | None = None
     return profile
 
 
+def zone_folder_load(spark: SparkSession, zone_folder: str, output: str | None = None) -> DataFrame:
+    """Load a folder of zone files, whose quoted fields may hold line breaks, and list every record with its status.
+
+    The accepted records are stored as ``zones``, with names from the header and inferred types.
+    """
+    output = output_folder(spark, output, "zone-folder")
+    with scratch_scope() as outlive:
+        files = HeadedFiles.from_lines(read_records(spark, zone_folder), by_name=True)
+        files = replace(files, records=parse_once(files.records, "record_no", "fields"))
+        profile = _store(files.profile(), refused_lines(files.records), output, "columns")
+        write_parquet(files.typed(profile), f"{output}/zones")
+
+        def text(name: str) -> Column:
+            found = files.text(name) if name in files.names else F.lit(None).cast("string")
+            return F.when(F.col("status") == "ok", found)
+
+        last_segment = F.replace(F.substring_index("file_name", "/", -1), F.lit("+"), F.lit("%2B"))
+        origin = F.url_decode(last_segment).alias("file_name"), "record_no", F.col("line_no").alias("first_line")
+        names = [text(name).alias(name) for name in ("idk", "label")]
+        figures = [parse_number(text(name)).alias(name) for name in _ZONE_FIGURES]
+        return outlive(files.records.select(*origin, "status", *names, *figures))
+
+
 def mainland_census_prepare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a grid table with positions from the cell ids and zone totals shared out by population."""
     cells, zones = (read_table(spark, data_dir, name) for name in ("mainland_cells", "mainland_zones"))

@@ -1,7 +1,8 @@
 """Census CSV files, handled as tables of lines so that every refusal names its file and line.
 
-A table of lines has ``line_id``, ``file_name``, ``line_no`` and ``line``. No record spans lines. The id is unique
-within one table; from one reading of the files to the next, a line is known by its file and number.
+A table of lines has ``line_id``, ``file_name``, ``line_no`` and ``line``, which is one record. The id is unique
+within one table; from one reading of the files to the next, a line is known by its file and number. Files whose quoted
+fields may hold line breaks are read by `read_records`.
 """
 
 from __future__ import annotations
@@ -96,10 +97,11 @@ class HeadedFiles:
     records: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> HeadedFiles:
+    def from_lines(cls, lines: DataFrame, by_name: bool = False) -> HeadedFiles:
         """Take the names that most headers have, in any letter case, and accept the lines with as many fields.
 
-        The lines of a file with other names, or another order, have the status 'other_header'.
+        The lines of a file with other names, or another order, have the status 'other_header'. With ``by_name``, they
+        are instead held against their own header and put into the common order, where a missing column is empty.
         """
         spelt = split_csv(F.lower(F.ltrim("line", F.lit("\N{BYTE ORDER MARK}"))))
         headers = lines.where(F.col("line_no") == 1).select("file_name", spelt.alias("names"))
@@ -107,12 +109,16 @@ class HeadedFiles:
         commonest = votes.orderBy(F.desc("files"), "first").take(2)
         names = commonest[0].names if commonest else []
         records = lines.where(F.col("line_no") != 1).withColumn("fields", split_csv(F.col("line")))
-        status = F.when(F.size("fields") == len(names), "ok").otherwise("field_count")
+        fields, status = F.col("fields"), F.when(F.size("fields") == len(names), "ok").otherwise("field_count")
         if len(commonest) > 1:
-            others = headers.where(F.col("names") != F.lit(names)).selectExpr("file_name", "'other_header' AS status")
-            records = records.join(materialize(others.distinct()), "file_name", "left")
-            status = F.coalesce("status", status)
-        return cls(names, fence(records.withColumn("status", status)))
+            others = headers.where(F.col("names") != F.lit(names)).groupBy("file_name").agg(F.min("names").alias("own"))
+            records, own = records.join(materialize(others), "file_name", "left"), F.col("own")
+            fits = F.when(F.size("fields") == F.size(own), "ok").otherwise("field_count")
+            status = F.when(own.isNull(), status).otherwise(fits if by_name else "other_header")
+            moved = [F.get("fields", (F.array_position(own, name) - 1).cast("int")) for name in names]
+            in_order = F.array(*(F.coalesce(field, F.lit("")) for field in moved))
+            fields = F.when(own.isNotNull() & by_name, in_order).otherwise(fields)
+        return cls(names, fence(records.withColumns({"status": status, "fields": fields}).drop("own")))
 
     def text(self, name: str) -> Column:
         """The values of a column of ``records``; null where empty."""
