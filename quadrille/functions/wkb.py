@@ -17,18 +17,23 @@ def geometry_text_sql(column: str) -> str:
     return f"if(substr({column}, 1, 1) = X'30', string({column}), hex({column}))"
 
 
-def _integer(place: str, digits: int) -> str:
-    """SQL for the bits at a place. Reversing the digits also swaps the halves of each byte, which is then undone."""
-    text, halves = f"substr($text, int({place}), {digits})", f"{0x0F0F0F0F0F0F0F0F}L"
-    plain, turned = (f"bigint(conv({spelling}, 16, -10))" for spelling in (text, f"reverse({text})"))
+def bits_sql(digits: str, little: str) -> str:
+    """SQL for the integer that some digits spell. Reversing them also swaps the halves of each byte, which is undone."""
+    halves = f"{0x0F0F0F0F0F0F0F0F}L"
+    plain, turned = (f"bigint(conv({spelling}, 16, -10))" for spelling in (digits, f"reverse({digits})"))
     swapped = f"transform(array({turned}), _t -> shiftleft(_t & {halves}, 4) | (shiftright(_t, 4) & {halves}))[0]"
-    return f"if($little, {swapped}, {plain})"
+    return f"if({little}, {swapped}, {plain})"
+
+
+def _integer(place: str, digits: int) -> str:
+    return bits_sql(f"substr($text, int({place}), {digits})", "$little")
 
 
-# From the bits of a double to its value, exactly. Infinity and NaN become infinite.
-_DOUBLE = f"""if(_bits < 0, -1D, 1D) * ((_bits & {2**52 - 1}L) + if(shiftright(_bits, 52) & 2047 = 0, 0L, {2**52}L))
+# From the ``_bits`` of a double to its value, exactly. Infinity and NaN become infinite.
+DOUBLE_OF_BITS = f"""if(_bits < 0, -1D, 1D) * ((_bits & {2**52 - 1}L) + if(shiftright(_bits, 52) & 2047 = 0, 0L, {2**52}L))
     * pow(2D, greatest(shiftright(_bits, 52) & 2047, 1) - 1075)"""
-_COORDINATES = f"transform(transform(array(_point, _point + 16), _at -> {_integer('_at', 16)}), _bits -> {_DOUBLE})"
+_COORDINATES = f"""transform(
+    transform(array(_point, _point + 16), _at -> {_integer("_at", 16)}), _bits -> {DOUBLE_OF_BITS})"""
 _NEXT_RING = f"element_at(_found, -1) + 8 + 32 * {_integer('element_at(_found, -1)', 8)}"
 
 # From text to the embedded srid, and to the rings as arrays of (x, y). The rings are null unless the text is exactly
