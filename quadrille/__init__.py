@@ -4,9 +4,10 @@ import sys
 
 from pyspark import cloudpickle
 
+from quadrille.functions.crs import BUILT_IN, Register
 from quadrille.grid import GridSpec, Level, Schedule
 
-__all__ = ["GridSpec", "Level", "Schedule"]
+__all__ = ["BUILT_IN", "GridSpec", "Level", "Register", "Schedule"]
 
 # The few helpers that run in Python workers travel with their tasks, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

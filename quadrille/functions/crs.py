@@ -1,7 +1,13 @@
-"""The coordinate systems that a grid can be in, by SRID."""
+"""The coordinate systems that a grid can be in, by SRID.
+
+What an SRID means belongs to a job. A `Register` never changes, so jobs that define one SRID differently can run side
+by side in one session.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from quadrille.functions.datum import OnDatum
 from quadrille.functions.ellipsoid import AIRY_1830, GRS80, WGS84, Ellipsoid
 from quadrille.functions.projections import (
@@ -27,7 +33,7 @@ def utm(zone: int, south: bool = False, ellipsoid: Ellipsoid = GRS80) -> Transve
 
 
 # EPSG codes and their published parameters.
-_REGISTRY: dict[int, Projection] = {
+_PUBLISHED: dict[int, Projection] = {
     # Degrees on WGS 84, ETRS89, NAD83 and RGF93, and web maps
     **{srid: Geographic() for srid in (DEGREES, 4258, 4269, 4171)},
     WEB_MERCATOR: WebMercator(),
@@ -112,17 +118,38 @@ def parse_projection(definition: object) -> Projection:
     )
 
 
-def register_projection(srid: int, definition: Projection) -> None:
-    """Make a further coordinate system known to every job of this process."""
-    _REGISTRY[srid] = definition
+class Register(Mapping[int, Projection]):
+    """Coordinate systems by SRID. ``register | more`` is a new register, in which the definitions of ``more`` win."""
+
+    def __init__(self, systems: Mapping[int, Projection]):
+        self._systems = dict(systems)
+
+    def __getitem__(self, srid: int) -> Projection:
+        return self._systems[srid]
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(self._systems)
+
+    def __len__(self) -> int:
+        return len(self._systems)
+
+    def __or__(self, more: Mapping[int, Projection]) -> Register:
+        return Register({**self, **more})
+
+    def __repr__(self) -> str:
+        return f"Register({dict(sorted(self.items()))})"
+
 
+BUILT_IN = Register(_PUBLISHED)
 
-def registered_srids() -> list[int]:
-    return sorted(_REGISTRY)
+# The SRID of a built-in system, or the definition of any.
+System = int | Projection
 
 
-def projection(srid: int) -> Projection:
-    """The definition of a registered system."""
-    if srid not in _REGISTRY:
-        raise ValueError(f"SRID {srid} is not registered; describe it with register_projection()")
-    return _REGISTRY[srid]
+def projection(system: System, register: Register = BUILT_IN) -> Projection:
+    """The definition of a system."""
+    if isinstance(system, Projection):
+        return system
+    if system not in register:
+        raise ValueError(f"SRID {system} is not registered; give the job a register that defines it")
+    return register[system]

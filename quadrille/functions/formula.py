@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _NAME = re.compile(r"\$(\w+)")
+_CONSTANT = re.compile(r"(?<=\()-?[\d.]+(?:e[-+]\d+)?D(?=\))")
 
 # A character of formula becomes about two bytes of JVM code. This leaves room for the steps around it.
 _TEXT_PER_METHOD = 2400
@@ -42,6 +43,16 @@ class Formula:
         marks = {old: f"${new}" for old, new in names.items()}
         return Formula(**{names.get(s, s): Template(sql).safe_substitute(marks) for s, sql in self.steps.items()})
 
+    def generalised(self) -> tuple[Formula, list[float]]:
+        """The same formula with each `double` read from the array ``constants``, and the values for that array."""
+        values: list[float] = []
+
+        def lift(found: re.Match) -> str:
+            values.append(float(found[0].removesuffix("D")))
+            return f"get($constants, {len(values) - 1})"
+
+        return Formula(**{step: _CONSTANT.sub(lift, sql) for step, sql in self.steps.items()}), values
+
     def apply(self, df: DataFrame, *uses: Mapping[str, str]) -> DataFrame:
         """Add columns for each use, which maps inputs to SQL expressions and wanted steps to column names."""
         layers, scratch = defaultdict(list), []

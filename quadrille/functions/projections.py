@@ -25,6 +25,12 @@ from quadrille.functions.ellipsoid import (
 from quadrille.functions.formula import Formula, double
 
 
+def wrapped_sql(lon: str, around: str | None = None) -> str:
+    """SQL for a longitude moved by whole turns to within 180 degrees of another, by default of zero."""
+    away = lon if around is None else f"({lon} - {around})"
+    return f"({lon} - 360D * rint({away} * {1 / 360!r}D))"
+
+
 class Projection(ABC):
     """A coordinate system whose x axis turns anticlockwise into its y axis."""
 
@@ -39,24 +45,27 @@ class Projection(ABC):
         """Steps from ``lon`` and ``lat`` to ``x`` and ``y``."""
 
 
+@dataclass(frozen=True)
 class Geographic(Projection):
-    """Longitude and latitude themselves."""
+    """Longitude and latitude themselves. Longitudes may run on beyond 180."""
 
     metres_per_unit = math.radians(WGS84.radius)
 
     def inverse(self) -> Formula:
-        return Formula(lon="$x", lat="$y")
+        return Formula(lon=wrapped_sql("$x"), lat="$y")
 
     def forward(self) -> Formula:
         return Formula(x="$lon", y="$lat")
 
 
+@dataclass(frozen=True)
 class WebMercator(Projection):
     """The spherical Mercator of web maps."""
 
     def inverse(self) -> Formula:
         radius = double(WGS84.radius)
-        return Formula(lon=f"degrees($x / {radius})", lat=f"degrees(atan(sinh($y / {radius})))")
+        east, north = f"degrees($x / {radius})", f"degrees(atan(sinh($y / {radius})))"
+        return Formula(unwrapped=east, lon=wrapped_sql("$unwrapped"), lat=north)
 
     def forward(self) -> Formula:
         radius = double(WGS84.radius)
@@ -87,7 +96,7 @@ class _Ellipsoidal(Projection):
     def _from_sphere(self, series: Series) -> Formula:
         return self.ellipsoid.conversion(series, "theta", "phi") + Formula(
             unwrapped=f"{double(self.lon0)} + degrees($turn)",
-            lon=f"$unwrapped - 360D * rint($unwrapped * {double(1 / 360)})",
+            lon=wrapped_sql("$unwrapped"),
             lat="degrees($phi)",
         )
 
@@ -270,6 +279,7 @@ class CylindricalEqualArea(_Ellipsoidal):
         )
 
 
+@dataclass(frozen=True)
 class WorldMollweide(Projection):
     """Mollweide's equal-area projection of a sphere, which global population grids use."""
 

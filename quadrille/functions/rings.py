@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quadrille.functions.crs import projection
+from quadrille.functions.crs import System, projection
 from quadrille.functions.ellipsoid import GEODETIC_TO_AUTHALIC, WGS84
 from quadrille.functions.formula import Formula, double
 
@@ -41,11 +41,11 @@ def area_under_edge_sql(lon1: str, tangent1: str, lon2: str, tangent2: str) -> s
     return f"{double(2 * WGS84.authalic_radius**2)} * atan2({height}, 1 + {tangent1} * {tangent2})"
 
 
-def reprojected_ring_sql(ring: str, source_srid: int, target_srid: int) -> str:
+def reprojected_ring_sql(ring: str, source: System, target: System) -> str:
     """SQL for a ring converted vertex by vertex."""
     point = "named_struct('x', ${}, 'y', ${})"
-    to_degrees = projection(source_srid).inverse().inline(point.format("lon", "lat"), x="_p.x", y="_p.y")
-    to_target = projection(target_srid).forward().inline(point.format("x", "y"), lon="_p.x", lat="_p.y")
+    to_degrees = projection(source).inverse().inline(point.format("lon", "lat"), x="_p.x", y="_p.y")
+    to_target = projection(target).forward().inline(point.format("x", "y"), lon="_p.x", lat="_p.y")
     return f"transform(transform({ring}, _p -> {to_degrees}), _p -> {to_target})"
 
 

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from quadrille.functions.crs import WEB_MERCATOR, projection
+from quadrille.functions.crs import BUILT_IN, WEB_MERCATOR, Register, projection
+from quadrille.functions.families import SYSTEM, families_of
 from quadrille.functions.formula import Formula
+from quadrille.functions.paths import BINARY_PATHS, CENTROID, EMBEDDED_SRID, PATHS, TEXT_PATHS, geometry_bytes_sql
+from quadrille.functions.projections import Projection
 from quadrille.functions.rings import SHOELACE, reprojected_ring_sql
 from quadrille.functions.tiles import EXTENT, TILE_BOX, TILE_OF_POINT
 from quadrille.functions.wkt import BOX_CORNERS, BOX_HEAD, ONE_RING_POLYGON, box_wkt_sql, ring_parser
 
+_CALL = re.compile(r"(\w+)\s*\(")
 _POINT = "STRUCT<x: DOUBLE, y: DOUBLE>"
 _RING = ring_parser(ONE_RING_POLYGON) + Formula(ring="$rings[0]")
 _BOUNDS = Formula(x1="array_min($ring.x)", y1="array_min($ring.y)", x2="array_max($ring.x)", y2="array_max($ring.y)")
 
 # A table function cannot pass its parameters to range(), so each of a fixed number of tasks makes every n-th row.
 _FISHNET = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION fishnet(
+fishnet(
     row_count BIGINT, col_count BIGINT, width DOUBLE, height DOUBLE, x0 DOUBLE DEFAULT 0, y0 DOUBLE DEFAULT 0)
 RETURNS TABLE (i BIGINT, j BIGINT, geom STRING)
 RETURN
@@ -34,82 +39,154 @@ FROM (
 """
 
 
-def register_sql_functions(spark: SparkSession, srid: int, *further_srids: int) -> None:
-    """Define temporary functions for one-ring WKT polygons. Other geometry gives null.
+def register_geometry_functions(spark: SparkSession, used_by: str | None = None) -> None:
+    """Define the temporary functions that hold no coordinate system, and so mean the same for every job of a session.
 
-    Where a function takes an ``srid``, it may differ from row to row among the systems named here. Any other is an
-    error. If it is left out, it is the first of them.
+    ``geom`` is WKT, EWKT, WKB or EWKB, as text, bytes or hexadecimal digits. It may be of any type, with holes, several
+    parts or heights. Empty or malformed geometry gives null. A ``system`` is the column of `system_table`.
 
-    - ``polygon_ring(geom)``, ``polygon_centroid(geom)``, ``polygon_middle(geom)``: its points, the centre of its area,
-      and the middle of its bounds;
-    - ``home_tile(geom, z, srid)``, ``tile_x(geom, z, srid)``, ``tile_y(geom, z, srid)``: the XYZ tile of that centre;
-    - ``position_tile(point, z, srid)``, ``point_tile(lon, lat, z)``: the XYZ tile of a point, or of one in degrees;
-    - ``tile_outline(z, x, y, srid)``: a tile's corners;
-    - ``tile_box(z, x, y, srid)``: their bounds. Here an ``srid`` that is left out means web Mercator;
-    - ``tile_pixel_line(geom, z, srid)``: the ring in its home tile's pixels, upward, floored and unclipped;
+    - ``geometry_paths(geom)``, ``geometry_srid(geom)``: its points, lines and rings, and the SRID inside it;
+    - ``centroid(geom)``: the centre of its area; lacking area, of its length; lacking length, of its points;
+    - ``polygon_ring(geom)``, ``polygon_centroid(geom)``, ``polygon_middle(geom)``: for one-ring WKT polygons only,
+      their points, the centre of their area and the middle of their bounds;
+    - ``to_degrees(point, system)``, ``point_tile(lon, lat, z)``: a point in WGS 84, and the XYZ tile of such a point;
+    - ``home_tile_in(geom, z, system)``, ``tile_x_in(...)``, ``tile_y_in(...)``: the tile of the centroid;
+    - ``tile_pixel_line_in(geom, z, system)``: all points of all parts in that tile's pixels: upward, floored, unclipped;
     - the table ``fishnet(row_count, col_count, width, height, x0, y0)``: a dense grid of ``i``, ``j``, ``geom``.
+
+    Spark takes some seconds to check them all. Given a statement as ``used_by``, only those that it needs are defined.
     """
-    srids = [srid, *further_srids]
-    for signature, body in (_centre_functions(srids) | _box_functions(srids)).items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
-    spark.sql(_FISHNET.format(tasks=spark.sparkContext.defaultParallelism))
+    _define(spark, _shape_functions() | _system_functions(), used_by)
 
 
-def _per_system(srids: Sequence[int], sql_for: Callable[[int], str]) -> str:
-    cases = " ".join(f"WHEN srid = {srid} THEN {sql_for(srid)}" for srid in srids)
-    return f"CASE {cases} WHEN srid IS NOT NULL THEN raise_error('SRID ' || srid || ' is not registered for SQL') END"
+def register_sql_functions(
+    spark: SparkSession, srid: int, *further_srids: int, register: Register = BUILT_IN, used_by: str | None = None
+) -> None:
+    """`register_geometry_functions`, with short forms that take an ``srid`` in place of those that take a ``system``.
 
+    The SRID may differ from row to row among those named here. Any other is an error. If it is left out, it is the
+    first of them. The definitions are compiled into the functions, and hold until this is called again in the session.
 
-def _degrees(result: str, usual_srid: int, srid: int) -> str:
-    """SQL for a coordinate of ``point``. Two systems written out would overflow a generated method."""
-    formula = projection(srid).inverse()
-    return (formula.written_out if srid == usual_srid else formula.inline)(result, x="point.x", y="point.y")
+    - ``home_tile(geom, z, srid)``, ``tile_x(...)``, ``tile_y(...)``, ``tile_pixel_line(...)``;
+    - ``position_tile(point, z, srid)``: the XYZ tile of a point;
+    - ``tile_outline(z, x, y, srid)``: a tile's corners;
+    - ``tile_box(z, x, y, srid)``: their bounds. Here an ``srid`` that is left out means web Mercator.
+    """
+    systems = {number: projection(number, register) for number in (srid, *further_srids)}
+    _define(spark, _shape_functions() | _centre_functions(systems) | _box_functions(systems), used_by)
+
+
+def _define(spark: SparkSession, functions: Mapping[str, str], used_by: str | None) -> None:
+    """A function calls only those before it, so one pass backward finds all that a statement needs."""
+    definitions = [f"{signature} RETURN {body}" for signature, body in functions.items()]
+    definitions.append(_FISHNET.format(tasks=spark.sparkContext.defaultParallelism))
+    needed, called = [], set(_CALL.findall((used_by or "").lower()))
+    for definition in reversed(definitions):
+        name, *its_calls = _CALL.findall(definition)
+        if used_by is None or name in called:
+            needed.append(definition)
+            called.update(its_calls)
+    for definition in reversed(needed):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
-def _centre_functions(srids: Sequence[int]) -> dict[str, str]:
+def _shape_functions() -> dict[str, str]:
     """Signatures and bodies. Spark computes a function's arguments once, which is what the helpers are for."""
-    middle, geom_at = "struct(($x1 + $x2) / 2 AS x, ($y1 + $y2) / 2 AS y)", f"geom STRING, z INT, {_srid(srids)}"
+    middle = "struct(($x1 + $x2) / 2 AS x, ($y1 + $y2) / 2 AS y)"
     box_centre, box_middle = (f"if({test}, {middle}, NULL)" for test in ("$x1 != $x2 AND $y1 != $y2", "$box > ''"))
     head, centroid = BOX_HEAD.written_out("$head", text="geom"), (_RING + SHOELACE).inline("$centroid", text="geom")
     ring_middle = (_RING + _BOUNDS).inline(f"if($x1 IS NULL, NULL, {middle})", text="geom")
+    from_bytes, from_text = BINARY_PATHS.inline("$paths", bytes="bytes"), TEXT_PATHS.inline("$paths", text="geom")
     tile = "if(lon + lat + z IS NULL, NULL, struct($x AS x, $y AS y))"
-    lon, lat = (_per_system(srids, partial(_degrees, name, srids[0])) for name in ("$lon", "$lat"))
+    pixel = ", ".join(f"int(floor({EXTENT} * (_m.{axis} - ${axis}min) / $width)) AS p{axis}" for axis in "xy")
+    in_pixels = f"if(tile IS NULL, NULL, transform(metres, _m -> struct({pixel})))"
     return {
         "polygon_ring(geom STRING)": _RING.written_out("$ring", text="geom"),
         "_box_centre(head STRING)": BOX_CORNERS.written_out(box_centre, head="head"),
         "_box_middle(head STRING)": BOX_CORNERS.written_out(box_middle, head="head"),
         "polygon_centroid(geom STRING)": f"coalesce(_box_centre({head}), {centroid})",
         "polygon_middle(geom STRING)": f"coalesce(_box_middle({head}), {ring_middle})",
+        "_paths(geom STRING, bytes BINARY)": f"if(bytes IS NULL, {from_text}, {from_bytes})",
+        "geometry_paths(geom STRING)": f"_paths(geom, {geometry_bytes_sql('geom')})",
+        "geometry_srid(geom STRING)": EMBEDDED_SRID.inline("$srid", text="geom"),
+        f"_centroid(paths {PATHS})": CENTROID.inline("$centroid", paths="paths"),
+        f"_centroid_unless(known {_POINT}, geom STRING)": (
+            "coalesce(known, _centroid(geometry_paths(if(known IS NULL, geom, NULL))))"
+        ),
+        "centroid(geom STRING)": f"_centroid_unless(_box_centre({head}), geom)",
         "point_tile(lon DOUBLE, lat DOUBLE, z INT)": TILE_OF_POINT.written_out(tile, lon="lon", lat="lat", z="z"),
-        f"position_tile(point {_POINT}, z INT, {_srid(srids)})": f"point_tile({lon}, {lat}, z)",
-        f"home_tile({geom_at})": "position_tile(polygon_centroid(geom), z, srid)",
+        f"_pixels(metres ARRAY<{_POINT}>, z INT, tile STRUCT<x: BIGINT, y: BIGINT>)": (
+            TILE_BOX.written_out(in_pixels, z="z", x="tile.x", y="tile.y")
+        ),
+    }
+
+
+def _system_functions() -> dict[str, str]:
+    def in_degrees(point: str) -> str:
+        given = {"x": f"{point}.x", "y": f"{point}.y", "constants": "system.inverse"}
+        cases = " ".join(
+            f"WHEN {number}L THEN {family.inverse.inline('struct($lon AS x, $lat AS y)', **given)}"
+            for number, family in families_of(BUILT_IN.values()).items()
+        )
+        unknown = "raise_error('SQL knows only the built-in families of projections')"
+        return f"if({point} IS NULL OR system IS NULL, NULL, CASE system.family {cases} ELSE {unknown} END)"
+
+    metres = projection(WEB_MERCATOR).forward().inline("struct($x AS x, $y AS y)", lon="_p.x", lat="_p.y")
+    geom_at = f"geom STRING, z INT, system {SYSTEM}"
+    return {
+        f"to_degrees(point {_POINT}, system {SYSTEM})": in_degrees("point"),
+        f"_degree_tile(place {_POINT}, z INT)": "point_tile(place.x, place.y, z)",
+        f"home_tile_in({geom_at})": "_degree_tile(to_degrees(centroid(geom), system), z)",
+        f"tile_x_in({geom_at})": "home_tile_in(geom, z, system).x",
+        f"tile_y_in({geom_at})": "home_tile_in(geom, z, system).y",
+        f"_metres_in(paths {PATHS}, system {SYSTEM})": (
+            f"transform(transform(flatten(paths.points), _p -> {in_degrees('_p')}), _p -> {metres})"
+        ),
+        f"tile_pixel_line_in({geom_at})": (
+            "_pixels(_metres_in(geometry_paths(geom), system), z, home_tile_in(geom, z, system))"
+        ),
+    }
+
+
+def _per_system(systems: Mapping[int, Projection], sql_for: Callable[[Projection], str]) -> str:
+    cases = " ".join(f"WHEN srid = {srid} THEN {sql_for(system)}" for srid, system in systems.items())
+    return f"CASE {cases} WHEN srid IS NOT NULL THEN raise_error('SRID ' || srid || ' is not registered for SQL') END"
+
+
+def _degrees(result: str, usual: Projection, system: Projection) -> str:
+    """SQL for a coordinate of ``point``. Two systems written out would overflow a generated method."""
+    formula = system.inverse()
+    return (formula.written_out if system is usual else formula.inline)(result, x="point.x", y="point.y")
+
+
+def _centre_functions(systems: Mapping[int, Projection]) -> dict[str, str]:
+    usual = next(iter(systems))
+    geom_at = f"geom STRING, z INT, {_srid(usual)}"
+    lon, lat = (_per_system(systems, partial(_degrees, name, systems[usual])) for name in ("$lon", "$lat"))
+    metres = _per_system(systems, lambda system: reprojected_ring_sql("flatten(paths.points)", system, WEB_MERCATOR))
+    return {
+        f"position_tile(point {_POINT}, z INT, {_srid(usual)})": f"point_tile({lon}, {lat}, z)",
+        f"home_tile({geom_at})": "position_tile(centroid(geom), z, srid)",
         f"tile_x({geom_at})": "home_tile(geom, z, srid).x",
         f"tile_y({geom_at})": "home_tile(geom, z, srid).y",
+        f"_metres(paths {PATHS}, srid INT)": metres,
+        f"tile_pixel_line({geom_at})": "_pixels(_metres(geometry_paths(geom), srid), z, home_tile(geom, z, srid))",
     }
 
 
-def _box_functions(srids: Sequence[int]) -> dict[str, str]:
+def _box_functions(systems: Mapping[int, Projection]) -> dict[str, str]:
     corners = [("xmin", "ymax"), ("xmin", "ymin"), ("xmax", "ymin"), ("xmax", "ymax"), ("xmin", "ymax")]
     points = ", ".join(f"struct(${x} AS x, ${y} AS y)" for x, y in corners)
     bounds = "struct($xmin AS xmin, $ymin AS ymin, $xmax AS xmax, $ymax AS ymax)"
     box, square = (TILE_BOX.written_out(result, z="z", x="x", y="y") for result in (bounds, f"array({points})"))
-    outline = _per_system(srids, lambda srid: reprojected_ring_sql(square, WEB_MERCATOR, srid))
+    outline = _per_system(systems, lambda system: reprojected_ring_sql(square, WEB_MERCATOR, system))
     around = (Formula(ring=outline) + _BOUNDS.renamed(x1="xmin", y1="ymin", x2="xmax", y2="ymax")).inline(bounds)
-
-    pixel = ", ".join(f"int(floor({EXTENT} * (_m.{axis} - ${axis}min) / $width)) AS p{axis}" for axis in "xy")
-    on_the_map = _per_system(srids, lambda srid: reprojected_ring_sql("ring", srid, WEB_MERCATOR))
-    in_pixels = f"if(tile IS NULL, NULL, transform({on_the_map}, _m -> struct({pixel})))"
-    line = TILE_BOX.written_out(in_pixels, z="z", x="tile.x", y="tile.y")
-    address, in_tile = "z INT, x BIGINT, y BIGINT", "z INT, srid INT, tile STRUCT<x: BIGINT, y: BIGINT>"
+    address = "z INT, x BIGINT, y BIGINT"
     return {
-        f"tile_box({address}, {_srid([WEB_MERCATOR])})": f"if(srid = {WEB_MERCATOR}, {box}, {around})",
-        f"tile_outline({address}, {_srid(srids)})": outline,
-        f"_ring_pixels(ring ARRAY<{_POINT}>, {in_tile})": line,
-        f"tile_pixel_line(geom STRING, z INT, {_srid(srids)})": (
-            "_ring_pixels(polygon_ring(geom), z, srid, home_tile(geom, z, srid))"
-        ),
+        f"tile_box({address}, {_srid(WEB_MERCATOR)})": f"if(srid = {WEB_MERCATOR}, {box}, {around})",
+        f"tile_outline({address}, {_srid(next(iter(systems)))})": outline,
     }
 
 
-def _srid(srids: Sequence[int]) -> str:
-    return f"srid INT DEFAULT {srids[0]}"
+def _srid(default: int) -> str:
+    return f"srid INT DEFAULT {default}"

@@ -12,9 +12,12 @@ Geometry follows from the position and is derived only after the last shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+from quadrille.functions.crs import BUILT_IN, Register, projection
+from quadrille.functions.projections import Projection
+
 MAX_ZOOM = 22
 
 CELL = ["i", "j"]
@@ -29,17 +32,37 @@ CORNERS = {"nw": (0, 0), "sw": (0, -1), "se": (1, -1), "ne": (1, 0)}
 
 @dataclass(frozen=True)
 class GridSpec:
-    """A square grid whose cell (i, j) has its north-west corner at (x0 + size*j, y0 + size*i)."""
+    """A square grid whose cell (i, j) has its north-west corner at (x0 + size*j, y0 + size*i).
+
+    It carries the ``definition`` of its coordinate system, unless that is the built-in one of its SRID.
+    """
 
     x0: float
     y0: float
     size: float
     srid: int
+    definition: Projection | None = None
 
     def __post_init__(self) -> None:
         if not self.size > 0:
             raise ValueError(f"the cell size must be positive, not {self.size}")
 
+    @property
+    def projection(self) -> Projection:
+        return self.definition or projection(self.srid)
+
+    def defined_by(self, register: Register) -> GridSpec:
+        """The grid in the system that a register has for its SRID. A definition of its own stays."""
+        found = self.definition or projection(self.srid, register)
+        return self if found == BUILT_IN.get(self.srid) else replace(self, definition=found)
+
+
+@dataclass(frozen=True)
+class Mosaic:
+    """Stands for a `GridSpec` where one table holds several grids. Each row has its ``srid``, ``x0`` and ``y0``."""
+
+    register: Register
+
 
 class Level(NamedTuple):
     """One zoom of a schedule; ``factor`` is relative to the level before, ``total_factor`` to the input."""
@@ -82,6 +105,10 @@ class Schedule:
         """The input grid at ``start``, then cells twice as wide at each zoom down to ``end``."""
         return cls.stepped(start, ((zoom, 2) for zoom in range(end, start)), end)
 
+    def resolutions(self) -> Schedule:
+        """Only the first zoom of each cell size."""
+        return Schedule(level[:2] for level in self if level.factor > 1 or level.zoom == self.maxzoom)
+
     @property
     def maxzoom(self) -> int:
         return self.levels[0].zoom

@@ -36,6 +36,7 @@ from quadrille.plans.export import Pyramid, publish, require_vacant
 from quadrille.sinks.metadata import read_tree_metadata, write_tree_metadata
 from quadrille.sinks.stored_table import StoredTable, quarantine
 from quadrille.sources.census_files import parse_cell_lines, read_lines
+from quadrille.sources.csv_records import read_records
 from quadrille.sources.shapes import UNREADABLE, polygon_scan
 from quadrille.sources.tables import read_for_parsing, read_table
 from quadrille.tileset import Tileset
@@ -111,7 +112,7 @@ def census_folder_tileset(
     """From a folder of raw cell files and one of zone files to the stored ``grid`` and its vector tile set."""
     output = output_folder(spark, output, "census-folder-tiles")
     require_vacant(spark, MAINLAND_TILESET, output, replace)
-    grid, refused = census_grid(read_lines(spark, cell_folder), read_lines(spark, zone_folder))
+    grid, refused = census_grid(read_lines(spark, cell_folder), read_records(spark, zone_folder))
     table, prepared = StoredTable(spark, f"{output}/grid"), grid.drop("cell_line_id", "zone_line_id")
     run_together(spark, lambda: table.create(prepared, replace=True), lambda: quarantine(refused, output))
     publish(Pyramid.build(table.read(), MAINLAND_GRID, MAINLAND_TILESET), output, replace)
@@ -125,7 +126,7 @@ def sql_mixed_srid_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     mainland = cell_polygons(apportion(located(mainland_cells), mainland_zones, MAINLAND_RULE), MAINLAND_GRID)
     outlines = normalize_rings(island_outlines(spark, data_dir)[0])
     island = apportion(attach_attributes(outlines, island_cells), island_zones, ISLAND_RULE)
-    register_sql_functions(spark, MAINLAND_GRID.srid, ISLAND_GRID.srid)
+    register_sql_functions(spark, MAINLAND_GRID.srid, ISLAND_GRID.srid, used_by=POPULATION_PER_SYSTEM_AND_TILE)
     cells = mainland.select("geom", "srid", "pop").union(island.select("geom", "srid", "pop"))
     return spark.sql(POPULATION_PER_SYSTEM_AND_TILE, cells=cells)
 

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-import json
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.functions.crs import parse_projection, register_projection
-from quadrille.grid import GridSpec
+from quadrille.grid import ADDRESS, GridSpec, Schedule
 from quadrille.jobs.inputs import FINE_GRID, FINE_ZOOMS, GRID_MEASURES, STREET_ZOOMS, stored_tile_summary
-from quadrille.operators.pyramid import sums, union_all
+from quadrille.operators.pyramid import aggregates, sums, union_all
 from quadrille.operators.statistics import natural_schedule
-from quadrille.operators.validation import infer_grid_spec, validate_grid
-from quadrille.plans.configured import run_configs
-from quadrille.plans.export import Pyramid, checked_grid, export_grid, publish, require_vacant
+from quadrille.operators.validation import infer_grid_spec, refuse_unknown_srids, validate_grid
+from quadrille.plans.configured import run_config, run_configs
+from quadrille.plans.export import Pyramid, checked_grid, export_grid, publish, read_features, require_vacant
+from quadrille.plans.mosaic import export_mosaic
 from quadrille.plans.resumable import export_in_slices
 from quadrille.sinks.metadata import metadata_items
 from quadrille.sinks.stored_table import StoredTable, quarantine
 from quadrille.sources.grid_table import GridRoles
+from quadrille.sources.register import read_register
 from quadrille.sources.tables import read_for_parsing, read_table
 from quadrille.tileset import Tileset
 from quadrille.workspace import materialize, output_folder, run_together, scratch_scope, small_table
@@ -29,6 +29,22 @@ _MAIN_TILESET = Tileset(FINE_ZOOMS, sums("pop", "rev"), tile_format="pbf", stora
 # The share by which squares of unknown origin may be inexact.
 _ROUNDING = 1e-6
 
+# The fine grid's cells, laid over longitude 180 near Fiji in UTM zone 60 south.
+PACIFIC_GRID = GridSpec(x0=819_800, y0=8_140_000, size=50, srid=32760)
+
+VARIABILITY_MAP = """{
+  "data_format": {
+    "geom_table": "grid_cells", "geom_column": "geom", "row_column": "i", "col_column": "j",
+    "context_variables": [
+      {"name": "pop", "aggregation": "STDDEV"},
+      {"name": "rev", "aggregation": "spread"},
+      {"name": "jobs", "aggregation": "Count"}
+    ]
+  },
+  "scale_operations": [[12, 4], [11, 2], [10, 2]],
+  "output": {"format": "pbf", "storage": "mbtiles"}
+}"""
+
 _SUMMARY = "srid int, zoom_level int, tile_column bigint, tile_row bigint, features bigint, pop double, rev double"
 
 
@@ -93,22 +109,47 @@ def regional_tilesets(
     ones. Geometry is parsed once for all grids.
     """
     output, rows = output_folder(spark, output, "regional-tiles"), read_for_parsing(spark, data_dir, "regional_cells")
-    register = dict(read_table(spark, data_dir, "coordinate_systems").collect())
-    is_unknown = (F.col("verdict") == "ok") & ~F.coalesce(F.col("srid").isin(*register), F.lit(False))
-    reason = F.when(is_unknown, "unknown_srid").otherwise(F.col("verdict"))
-    judged = materialize(validate_grid(rows, _ROUNDING).withColumn("verdict", reason))
+    register = read_register(read_table(spark, data_dir, "coordinate_systems"))
+    judged = materialize(refuse_unknown_srids(validate_grid(rows, _ROUNDING), register))
     quarantine(judged.where("verdict != 'ok'").select(*rows.columns, F.col("verdict").alias("reason")), output)
     valid = judged.where("verdict = 'ok'")
 
     def export(srid: int) -> DataFrame:
-        register_projection(srid, parse_projection(json.loads(register[srid])))
         cells = valid.where(F.col("srid") == srid)
-        return _natural_tileset(cells, infer_grid_spec(cells, tolerance=_ROUNDING), f"{output}/{srid}", replace)
+        spec = infer_grid_spec(cells, tolerance=_ROUNDING).defined_by(register)
+        return _natural_tileset(cells, spec, f"{output}/{srid}", replace)
 
     summaries = run_together(spark, *(partial(export, row.srid) for row in valid.select("srid").distinct().collect()))
     return union_all([small_table(spark, [], _SUMMARY), *summaries])
 
 
+def regional_mosaic_tileset(
+    spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
+    """All grids of a database export on one map, from zoom 14 to 2, and what each of them puts into each tile."""
+    output, rows = output_folder(spark, output, "mosaic-tiles"), read_for_parsing(spark, data_dir, "regional_cells")
+    tileset = Tileset(Schedule.halving(14, 2), sums("pop", "rev"), tolerance=_ROUNDING)
+    export_mosaic(rows, read_register(read_table(spark, data_dir, "coordinate_systems")), tileset, output, replace)
+    features = read_features(spark, tileset, output, {"srid": "bigint", "pop": "double", "rev": "double"})
+    per_grid = features.groupBy(*ADDRESS, F.col("srid").cast("int").alias("srid"))
+    return per_grid.agg(F.count("*").alias("features"), *aggregates(tileset.measures))
+
+
+@scratch_scope()
+def antimeridian_tileset(
+    spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
+    """A vector tile table of the `PACIFIC_GRID`, with the number of each tile's cells ``crossing`` longitude 180."""
+    output, tileset = output_folder(spark, output, "antimeridian"), Tileset(FINE_ZOOMS, sums("pop", "rev"))
+    require_vacant(spark, tileset, output, replace)
+    publish(Pyramid.build(read_table(spark, data_dir, "grid_cells"), PACIFIC_GRID, tileset), output, replace)
+    features = read_features(spark, tileset, output, {"geojson": "string", "pop": "double", "rev": "double"})
+    lons = F.regexp_extract_all("geojson", F.lit(r"\[-?([^-\[,][^,]*),")).cast("array<double>")
+    crossing = F.count_if((F.array_min("lons") < 180) & (F.array_max("lons") > 180)).alias("crossing")
+    per_tile = features.withColumn("lons", lons).groupBy(*ADDRESS)
+    return per_tile.agg(F.count("*").alias("features"), crossing, *aggregates(tileset.measures))
+
+
 def _natural_tileset(cells: DataFrame, spec: GridSpec, output: str, replace: bool) -> DataFrame:
     tileset = Tileset(natural_schedule(cells, spec), sums("pop", "rev"))
     publish(Pyramid.build(cells, spec, tileset), output, replace)
@@ -138,6 +179,19 @@ def configured_exports(spark: SparkSession, data_dir: str, output: str | None =
     return report.drop("reason")
 
 
+def spread(values: Column) -> Column:
+    return F.max(values) - F.min(values)
+
+
+def configured_aggregate_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
+    """Run `VARIABILITY_MAP`, which names two of Spark's aggregates and a user's own, and total each stored tile."""
+    output, rows = output_folder(spark, output, "variability-map"), read_for_parsing(spark, data_dir, "grid_cells")
+    run_config(spark, VARIABILITY_MAP, output, {"grid_cells": rows}, replace, FINE_GRID, aggregates={"spread": spread})
+    return stored_tile_summary(spark, Tileset(Schedule.halving(12, 10), sums(*GRID_MEASURES)), output)
+
+
 @scratch_scope()
 def tileset_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the name and value table that describes the tile set of all grid rows, and list its items."""

@@ -2,6 +2,8 @@
 
 from quadrille.jobs.geometry_sql import GRID_CENTER_AND_BOUNDS
 from quadrille.jobs.inputs_sql import (
+    GRID,
+    PACIFIC,
     STREET_ZOOMS,
     TABLE_ADDRESS,
     VALID_GRID,
@@ -29,6 +31,19 @@ GRID_TO_GEOJSON_TREE = _per_tile(homes(_LEVELS), tree_address("json"), "pop", "r
 GRID_TO_MVT_TREE = _per_tile(carried(_LEVELS), tree_address("pbf"), "pop", "jobs")
 TILE_EXPORT_RESUME = _per_tile(homes(_LEVELS), tree_address("json"), "pop")
 
+# The tiles of a world that simply goes on eastward, with their columns folded back at the end.
+ANTIMERIDIAN_TILESET = f"""
+    SELECT z AS zoom_level, x % (1::BIGINT << z) AS tile_column, (1::BIGINT << z) - 1 - y AS tile_row,
+        count(*) AS features, count(*) FILTER (6378137 * pi() BETWEEN list_min(xs) AND list_max(xs)) AS crossing,
+        {sums("pop", "rev")}
+    FROM ({carried(pyramid(GRID, halving(14, 6), sums("pop", "rev")), PACIFIC)}) GROUP BY ALL
+"""
+
+_VARIABILITY = "stddev_samp(pop) AS pop, max(rev) - min(rev) AS rev, count(jobs) AS jobs"
+CONFIGURED_AGGREGATE_EXPORT = _per_tile(
+    carried(pyramid(VALID_GRID, [(12, 4), (11, 2), (10, 2)], _VARIABILITY)), TABLE_ADDRESS, "pop", "rev", "jobs"
+)
+
 TILESET_METADATA = f"""
     WITH extent AS MATERIALIZED ({GRID_CENTER_AND_BOUNDS}),
     numbers(name, items) AS (

@@ -76,7 +76,7 @@ def mainland_shares(spark: SparkSession, data_dir: str, rule: Apportionment = MA
 
 def stored_tile_summary(spark: SparkSession, tileset: Tileset, output: str) -> DataFrame:
     """Decode a stored tile set and give each tile's ``features`` and its measures aggregated over them."""
-    types = {name: "bigint" if name == "jobs" else "double" for name in tileset.measures}
+    types = {name: "bigint" if name in ("jobs", "points", *TICKETS) else "double" for name in tileset.measures}
     features = read_features(spark, tileset, output, types)
     address = [name for name in features.columns if name not in types]
     return features.groupBy(*address).agg(F.count("*").alias("features"), *aggregates(tileset.measures))

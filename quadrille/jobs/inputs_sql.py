@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 
@@ -21,6 +22,7 @@ class Grid(NamedTuple):
 FINE = Grid(3753000, 2880000, 50, 3035)
 MAINLAND = Grid(0, 0, 200, 3035)
 ISLAND = Grid(0, 0, 200, 32740)
+PACIFIC = Grid(819800, 8140000, 50, 32760)
 
 GRID = "SELECT * FROM grid_cells"
 POSITIONS = "SELECT DISTINCT i, j, 50e0 AS cell_size FROM grid_cells"
@@ -31,7 +33,7 @@ STREET_ZOOMS = [(16, 1), (15, 1), (14, 2), (13, 2), (12, 2), (11, 2)]
 TICKET_SUMS = "sum(residents)::BIGINT AS residents, sum(rotatif)::BIGINT AS rotatif"
 TABLE_ADDRESS = "z AS zoom_level, x AS tile_column, (1::BIGINT << z) - 1 - y AS tile_row"
 
-_INTEGER_MEASURES = ("jobs", "residents", "rotatif", "readings", "line_count", "cells")
+_INTEGER_MEASURES = ("jobs", "residents", "rotatif", "readings", "line_count", "cells", "points")
 
 
 def halving(start: int, end: int) -> list[tuple[int, int]]:
@@ -142,7 +144,8 @@ def mercator_to_europe(query: str, x: str, y: str, prefix: str) -> str:
     )
 
 
-def _island_to_degrees(query: str, x: str, y: str) -> str:
+def _southern_utm_to_degrees(meridian: int, query: str, x: str, y: str) -> str:
+    """Longitudes run on beyond 180."""
     # Krüger's inverse coefficients and the meridian radius, as published for WGS 84.
     terms = list(enumerate([8.377321640579486e-4, 5.905870152220365e-8, 1.67348266534382e-10, 2.1647981104903e-13], 1))
     unit, e = _exact(0.9996 * 6367449.145823415), _exact(WGS84_E)
@@ -155,14 +158,15 @@ def _island_to_degrees(query: str, x: str, y: str) -> str:
         _eta="_e" + "".join(f" - {_exact(c)} * cos({2 * k} * _n) * sinh({2 * k} * _e)" for k, c in terms),
         _s0="sin(_xi) / cosh(_eta)",
         **refinements,
-        lon="57 + degrees(atan2(sinh(_eta), cos(_xi)))",
+        lon=f"{meridian} + degrees(atan2(sinh(_eta), cos(_xi)))",
         lat="degrees(asin(_s7))",
     )
 
 
 def projected(query: str, x: str, y: str, grid: Grid = FINE) -> str:
     """Add ``lon``, ``lat``, ``merc_x`` and ``merc_y`` for a point in the grid's system."""
-    degrees = {3035: _europe_to_degrees, 32740: _island_to_degrees}[grid.srid](query, x, y)
+    utm = partial(_southern_utm_to_degrees, 6 * (grid.srid - 32700) - 183)
+    degrees = (_europe_to_degrees if grid.srid == 3035 else utm)(query, x, y)
     return derive(degrees, merc_x=f"{_RADIUS} * radians(lon)", merc_y=f"{_RADIUS} * ln(tan(radians(45 + lat / 2)))")
 
 

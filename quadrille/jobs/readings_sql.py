@@ -68,3 +68,11 @@ CONFIGURED_TEMPORAL_EXPORT = f"""
     SELECT z, x, y, count(*) AS features, sum(steps)::BIGINT AS time_steps, {sums("pop", "jobs")}, {TICKET_SUMS}
     FROM ({homes(_EXACT_SERIES)}) GROUP BY ALL
 """
+
+MERGEABLE_AGGREGATE_PYRAMID = f"""
+    SELECT z::INTEGER AS z, ceil(i / pow(2, 15 - z))::BIGINT AS i, floor(j / pow(2, 15 - z))::BIGINT AS j,
+        count(*) AS readings,
+        list(rotatif ORDER BY rotatif NULLS LAST)[(9 * count(rotatif) + 9) // 10] AS rotatif_p90,
+        entropy(hour(ts)) AS hour_entropy
+    FROM (SELECT *, unnest(range(11, 16)) AS z FROM ({READINGS})) GROUP BY ALL
+"""

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.grid import ADDRESS, TILE
-from quadrille.jobs.inputs import stream_table
-from quadrille.operators.decoding import tile_features
+from quadrille.jobs.inputs import FINE_GRID, FINE_ZOOMS, stream_table
+from quadrille.operators.decoding import mvt_properties, tile_features
+from quadrille.operators.pyramid import sums
 from quadrille.operators.recovery import audit_levels, native_squares, published_cells
 from quadrille.operators.tile_store import compare_editions, recompress_tiles, take_inventory
 from quadrille.plans.editions import tile_edition_sink, unpack_tile_store
-from quadrille.sinks.stored_table import quarantine
+from quadrille.plans.export import Pyramid
+from quadrille.plans.layers import add_layer
+from quadrille.sinks.stored_table import StoredTable, quarantine
 from quadrille.sinks.tile_tree import read_trees
 from quadrille.sources.tables import read_for_parsing, read_table
 from quadrille.streaming.feeds import BATCH_BYTES
+from quadrille.tileset import Tileset
 from quadrille.workspace import materialize, output_folder, scratch_scope, write_parquet
 
 _PUBLISHED_MEASURES = {"homes": "bigint", "floor_space": "double"}
@@ -78,3 +82,22 @@ def published_pyramid_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each published cell against the sum of its children, to find lost and stale tiles."""
     cells, _ = published_cells(read_for_parsing(spark, data_dir, "grid_tiles"), _PUBLISHED_MEASURES)
     return audit_levels(materialize(cells.drop("tiles")), list(_PUBLISHED_MEASURES))
+
+
+@scratch_scope()
+def tileset_add_layer(
+    spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False, layer: str = "grid"
+) -> DataFrame:
+    """Store the published pyramid with the fine grid as a further layer, and total both layers of every tile."""
+    output, tileset = output_folder(spark, output, "two-layers"), Tileset(FINE_ZOOMS, sums("pop", "jobs"), layer=layer)
+    pyramid = Pyramid.build(read_table(spark, data_dir, "grid_cells"), FINE_GRID, tileset)
+    add_layer(read_for_parsing(spark, data_dir, "grid_tiles"), pyramid, output, replace)
+
+    tiles, added = StoredTable(spark, f"{output}/tiles").read(), {"pop": "double", "jobs": "bigint"}
+    features = mvt_properties(tiles, ADDRESS, "tile_data", _PUBLISHED_MEASURES | added, with_layer=True)
+    sides = {"published": (F.col("layer") != layer, _PUBLISHED_MEASURES), "added": (F.col("layer") == layer, added)}
+    totals = []
+    for side, (is_on_side, measures) in sides.items():
+        totals.append(F.count_if(is_on_side).alias(f"{side}_features"))
+        totals += [F.sum(F.when(is_on_side, F.col(name))).alias(name) for name in measures]
+    return features.unionByName(tiles.select(ADDRESS), allowMissingColumns=True).groupBy(ADDRESS).agg(*totals)

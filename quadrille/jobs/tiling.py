@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.functions.sql import register_sql_functions
+from quadrille.functions.crs import BUILT_IN, Register
+from quadrille.functions.families import system_table
+from quadrille.functions.sql import register_geometry_functions, register_sql_functions
 from quadrille.functions.tiles import feature_id, flip_row
 from quadrille.grid import CELL, CORNERS, LEVEL_CELL, TILE
 from quadrille.jobs.inputs import FINE_GRID, FINE_ZOOMS, ISLAND_GRID, STREET_ZOOMS, fine_levels, fine_positions
 from quadrille.operators import geojson, mvt, statistics, tiling
 from quadrille.operators.clipping import clip_to_tile
 from quadrille.operators.pyramid import at_zoom
+from quadrille.sources.register import read_register
 from quadrille.sources.tables import read_for_parsing, read_table
 from quadrille.workspace import output_folder, write_parquet
 
@@ -21,13 +24,33 @@ FROM (
     SELECT *, tile_box(15, tile.x, tile.y) AS box
     FROM (
         SELECT tile, count(*) AS row_count, sum(pop) AS pop
-        FROM (SELECT home_tile(geom, 15) AS tile, pop FROM {grid})
+        FROM (SELECT position_tile(polygon_centroid(geom), 15) AS tile, pop FROM {grid})
         GROUP BY tile
         HAVING count(tile) > 0
     )
 )
 """
 
+# A statement over text and binary geometry of any type. Coordinate systems are joined like any other data.
+TILE_PER_GEOMETRY = """
+WITH centres AS (
+    SELECT 'island_shapes' AS source, fid AS row_id, 32740 AS srid, centroid(geom) AS centre FROM {island}
+    UNION ALL
+    SELECT 'regional_cells', cell_id, coalesce(geometry_srid(geom), srid), centroid(geom) FROM {regional}
+),
+systems AS (
+    SELECT 'island_shapes' AS source, * FROM {island_systems}
+    UNION ALL
+    SELECT 'regional_cells', * FROM {regional_systems}
+),
+located AS (
+    SELECT source, row_id, srid, to_degrees(centre, system) AS place
+    FROM centres LEFT JOIN systems USING (source, srid)
+)
+SELECT source, row_id, if(place IS NULL, NULL, srid) AS srid, place.x AS lon, place.y AS lat, tile.x, tile.y
+FROM (SELECT *, point_tile(place.x, place.y, 14) AS tile FROM located)
+"""
+
 
 def cells_sorted_by_tile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every pyramid cell with its home tile and feature id, in tile order."""
@@ -63,10 +86,22 @@ def home_tile_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_tile_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the raw geometries per zoom 15 tile with a plain SQL statement."""
-    register_sql_functions(spark, FINE_GRID.srid, ISLAND_GRID.srid)
+    register_sql_functions(spark, FINE_GRID.srid, ISLAND_GRID.srid, used_by=POPULATION_PER_TILE)
     return spark.sql(POPULATION_PER_TILE, grid=read_for_parsing(spark, data_dir, "grid_cells"))
 
 
+def sql_any_geometry_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centroid and zoom 14 tile of every island outline and every row of a database export, from plain SQL."""
+    register_geometry_functions(spark, used_by=TILE_PER_GEOMETRY)
+    return spark.sql(
+        TILE_PER_GEOMETRY,
+        island=read_for_parsing(spark, data_dir, "island_shapes"),
+        island_systems=system_table(spark, Register({ISLAND_GRID.srid: BUILT_IN[ISLAND_GRID.srid]})),
+        regional=read_for_parsing(spark, data_dir, "regional_cells"),
+        regional_systems=system_table(spark, read_register(read_table(spark, data_dir, "coordinate_systems"))),
+    )
+
+
 def geojson_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tile of the pyramid as a GeoJSON document with population and income."""
     return geojson.geojson_tiles(fine_levels(spark, data_dir, "pop", "rev"), FINE_GRID, ["pop", "rev"])

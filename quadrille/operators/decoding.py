@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from operator import call
 from typing import Any
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadrille.formats import geojson, mvt
+from quadrille.formats.sections import COUNT_BYTES
 from quadrille.functions.text import quoted_name
 from quadrille.operators.payloads import flat_map_rows, map_batches, unpack
 
@@ -86,22 +87,85 @@ def geojson_properties(tiles: DataFrame, keys: Sequence[str], payload: str, prop
     return tiles.select(*keys, F.inline(F.from_json(text, schema, {"mode": "FAILFAST"})["features"]["properties"]))
 
 
-def mvt_properties(tiles: DataFrame, keys: Sequence[str], payload: str, properties: Mapping[str, str]) -> DataFrame:
-    """The keys and typed properties of every feature of plain or gzipped vector tiles. Damage is an error."""
+def mvt_properties(
+    tiles: DataFrame, keys: Sequence[str], payload: str, properties: Mapping[str, str], with_layer: bool = False
+) -> DataFrame:
+    """The keys and typed properties of every feature of plain or gzipped vector tiles. Damage is an error.
+
+    Tiles may be of any origin and have several layers, whose name is given as ``layer`` on request.
+    """
+
+    def whole(data: bytes | None) -> list[bytes]:
+        if (content := unpack(data)[1]) is None:
+            raise ValueError("a tile is missing or broken")
+        return [bytes(COUNT_BYTES) + content]
+
+    return section_properties(tiles, keys, payload, properties, whole, with_layer)
+
+
+def section_properties(
+    tiles: DataFrame,
+    keys: Sequence[str],
+    payload: str,
+    properties: Mapping[str, str],
+    sections_of: Callable[[bytes], Iterable[bytes]] = lambda section: [section],
+    with_layer: bool = False,
+) -> DataFrame:
+    """`mvt_properties` for payloads that are `tile_sections`, or yield them. A task holds a few sections at a time."""
     vectors = {name: kind for name, kind in properties.items() if kind not in _READERS}
     stored = {**properties, **dict.fromkeys(vectors, "string")}
     decode_binary = mvt.decode_features
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for rows, _, contents in _unpacked(batches):
-            if None in contents or (found := decode_binary(contents, stored, with_geometry=False)).damaged.any():
-                raise ValueError("a tile is missing or broken")
-            yield [*(key.take(found.tile) for key in rows), *found.properties]
-
-    decoded = map_batches(tiles.select(*keys, payload), _schema(tiles, keys, _ddl(stored)), decode)
+    def decode(batch: pa.RecordBatch, group: list[tuple[int, bytes]]) -> list:
+        origins, sections = zip(*group)
+        listed = [int.from_bytes(section[:COUNT_BYTES]) for section in sections]
+        found = decode_binary([memoryview(s)[COUNT_BYTES:] for s in sections], stored, False, with_layer, listed)
+        if found.damaged.any():
+            raise ValueError("a tile is missing or broken")
+        rows = np.array(origins)[found.tile]
+        return [*(key.take(rows) for key in batch.columns[:-1]), *found.properties, *[found.layer] * with_layer]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            group, size = [], 0
+            for origin, data in enumerate(batch.columns[-1]):
+                for section in sections_of(data.as_py()):
+                    group.append((origin, section))
+                    if (size := size + len(section)) > _DECODED_BYTES:
+                        yield decode(batch, group)
+                        group, size = [], 0
+            if group:
+                yield decode(batch, group)
+
+    schema = _schema(tiles, keys, _ddl(stored | ({"layer": "string"} if with_layer else {})))
+    decoded = map_batches(tiles.select(*keys, payload), schema, work)
     return decoded.withColumns({name: F.from_json(name, kind) for name, kind in vectors.items()})
 
 
+def tile_layers(tiles: DataFrame, keys: Sequence[str], payload: str) -> DataFrame:
+    """Per plain or gzipped vector tile: its keys, and either the ``fields`` of its layers or an ``error``.
+
+    A field has its ``layer``, its name ``field`` and its ``type``. Each layer is also listed with neither.
+    """
+    describe = mvt.describe_layers
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows, statuses, contents in _unpacked(batches):
+            fields, damaged = describe([content or b"" for content in contents])
+            fields = fields.sort_by("tile")
+            bounds = np.searchsorted(fields["tile"].to_numpy(), np.arange(len(contents) + 1)).astype(np.int32)
+            names = fields.column_names[1:]
+            listed = pa.StructArray.from_arrays([fields[name].combine_chunks() for name in names], names)
+            errors = [
+                status if content is None else "undecodable" if is_damaged else None
+                for status, content, is_damaged in zip(statuses, contents, damaged)
+            ]
+            yield [*rows, pa.ListArray.from_arrays(bounds, listed), errors]
+
+    columns = "fields array<struct<layer string, field string, type string>>, error string"
+    return map_batches(tiles.select(*keys, payload), _schema(tiles, keys, columns), work)
+
+
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], tuple, tuple]]:
     """Groups of tiles of bounded size: their key columns, and the statuses and contents of their last column."""
     for batch in batches:

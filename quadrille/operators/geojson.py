@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -9,16 +10,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.formats.deflate import Deflated
+from quadrille.formats.sections import CLOSING, FEATURE, OPENING, PROPERTIES
 from quadrille.formats.wire import join_runs
 from quadrille.functions.formula import fence
-from quadrille.grid import CELL, CORNERS, TILE, GridSpec
+from quadrille.grid import CELL, CORNERS, LEVEL_CELL, TILE, GridSpec, Mosaic
+from quadrille.operators.fragments import (
+    DEFLATED,
+    FRAGMENT,
+    Fragments,
+    Piece,
+    gather,
+    in_order,
+    key_runs,
+    render_fragments,
+)
 from quadrille.operators.geometry import cell_areas, cell_centres, cell_corners
-from quadrille.operators.tile_stream import Piece, TileStream, tile_runs
+from quadrille.operators.payloads import flat_map_rows
+from quadrille.operators.tile_stream import TileStream
 from quadrille.operators.tiling import assign_tiles
 
-_OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
-_FEATURE = '{"type":"Feature","geometry":'
-
 
 def as_json(value: Column) -> Column:
     """A nested value as JSON, with its nulls. A time has a fraction of a second only if it needs one."""
@@ -52,29 +63,38 @@ def point_tiles(levels: DataFrame, spec: GridSpec, measures: Sequence[str], tota
     return _as_values(point_features(assign_tiles(levels, spec), spec, measures), totals)
 
 
-def polygon_features(homes: DataFrame, spec: GridSpec, measures: Sequence[str]) -> DataFrame:
+def polygon_features(homes: DataFrame, spec: GridSpec | Mosaic, measures: Sequence[str]) -> DataFrame:
     """Add each cell's ``_feature`` to the rows of `assign_tiles`, which are put in order of tile and position."""
-    cells = fence(cell_areas(cell_corners(_by_tile(homes), spec)))
+    cells = fence(cell_areas(cell_corners(in_order(gather(homes)), spec)))
     properties = ["area", F.expr("cell_size * cell_size AS area_projected"), *measures]
-    return _with_feature(geojson_geometry(cells), properties)
+    return _with_feature(geojson_geometry(cells), F.concat(as_json(F.struct(*properties)), F.lit("}")))
+
 
+def point_features(
+    homes: DataFrame, spec: GridSpec | Mosaic, measures: Sequence[str], vectors: Sequence[str] = ()
+) -> DataFrame:
+    """Like `polygon_features`, but each cell is only its centre. ``vectors`` are further properties, as JSON text.
 
-def point_features(homes: DataFrame, spec: GridSpec, measures: Sequence[str]) -> DataFrame:
-    """Like `polygon_features`, but each cell is only its centre."""
+    Where they are null, the feature is left open for its `range_fragments`.
+    """
     point = F.expr(f"""concat('{{"type":"Point","coordinates":', {_position("lon", "lat")}, '}}')""")
-    return _with_feature(cell_centres(_by_tile(homes), spec).withColumn("geojson", point), measures)
+    cells = cell_centres(in_order(gather(homes)), spec).withColumn("geojson", point)
+    if not vectors:
+        return _with_feature(cells, F.concat(as_json(F.struct(*measures)), F.lit("}")))
+    static = F.regexp_replace(as_json(F.struct(*measures)), r"}\z", ",") if measures else F.lit("{")
+    listed = F.concat(*(part for n, name in enumerate(vectors) for part in (_member(name, n), name)), F.lit("}}"))
+    return _with_feature(cells, F.concat_ws("", static, listed))
 
 
 def feature_collections(features: DataFrame) -> TileStream:
     """The tiles of `polygon_features` or `point_features`, as pieces no larger than a batch of rows."""
-    opening, closing = _OPENING.encode(), _CLOSING.encode()
+    opening, closing = OPENING.encode(), CLOSING.encode()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         current = None
         for batch in batches:
-            runs = tile_runs(batch)
-            texts = join_runs(batch["listed"].cast(pa.large_binary()), np.array([0, *(end for _, _, end in runs)]))
-            for (address, start, end), text in zip(runs, texts):
+            runs = key_runs(batch)
+            for (address, start, end), text in zip(runs, _joined(batch, [end for _, _, end in runs])):
                 if current not in (None, address):
                     yield current, 0, closing
                 yield address, end - start, text.as_py() if address == current else opening + text.as_py()[1:]
@@ -85,31 +105,53 @@ def feature_collections(features: DataFrame) -> TileStream:
     return TileStream(features.select(*TILE, F.concat(F.lit(","), "_feature").alias("listed")), encode)
 
 
-def smaller_collections(blocks: Iterator[bytes]) -> Iterator[bytes]:
-    """Cut a tile of `feature_collections` between features, into valid collections of about a block each."""
-    pending = next(blocks, b"")
-    for block in blocks:
-        head, between, rest = pending.rpartition(f",{_FEATURE}".encode())
-        if between:
-            yield head + _CLOSING.encode()
-            pending = f"{_OPENING}{_FEATURE}".encode() + rest
-        pending += block
-    yield pending
+def collection_fragments(features: DataFrame, level: int, ranges: DataFrame | None = None) -> Fragments:
+    """`feature_collections` for the cells of crowded tiles, and the `range_fragments` of their open features."""
+    listed = features.select(*FRAGMENT, F.expr("concat(if(_offset = 0, '', ','), _feature) AS listed"))
+    parts = render_fragments(listed, lambda rows: _joined(rows, [len(rows)])[0].as_py(), level)
+    frame = OPENING.encode(), CLOSING.encode()
+    return Fragments(parts if ranges is None else parts.unionByName(ranges), lambda size: frame)
+
+
+def range_texts(ranges: DataFrame, vectors: Sequence[str], level: int) -> DataFrame:
+    """Render and compress the ranges of `ranged_time_vectors`. By ``place``, they are the rest of their features."""
+    texts = []
+    for number, name in enumerate(vectors):
+        opening = F.when(F.col("is_first"), F.concat(_member(name, number), F.lit("["))).otherwise(",")
+        closing = F.when(F.col("is_last"), "]}}" if name == vectors[-1] else "]").otherwise("")
+        texts.append(F.struct(opening.alias("opening"), as_json(F.col(name)).alias("array"), closing.alias("closing")))
+    rows = ranges.select(*LEVEL_CELL, "range_no", F.posexplode(F.array(*texts)).alias("vector", "text"))
+
+    def compress(opening: bytes, array: bytes, closing: bytes) -> list[tuple]:
+        return [Deflated.of(opening + array[1:-1] + closing, level)]
+
+    parts = [F.col(f"text.{part}").cast("binary") for part in ("opening", "array", "closing")]
+    placed = rows.withColumn("place", F.array(F.col("vector").cast("bigint"), "range_no"))
+    return flat_map_rows(placed, compress, parts, DEFLATED, [*LEVEL_CELL, "place"])
+
+
+def range_fragments(texts: DataFrame, open_cells: DataFrame) -> DataFrame:
+    """Put `range_texts` behind their cell, which must be the last of its fragment."""
+    placed = texts.join(open_cells.select(*FRAGMENT, *CELL), LEVEL_CELL)
+    behind = {"place": F.array_prepend("place", F.col("_fragment")), "features": F.lit(0).cast("bigint")}
+    return placed.withColumns(behind).drop("_fragment", *CELL)
+
+
+def _member(name: str, number: int) -> Column:
+    return F.lit("," * (number > 0) + json.dumps(name, ensure_ascii=False) + ":")
 
 
-def _by_tile(homes: DataFrame) -> DataFrame:
-    """Features go in order of position, so the same cells always give the same text."""
-    return homes.repartition(*TILE).sortWithinPartitions(*TILE, *CELL)
+def _joined(rows: pa.RecordBatch, ends: list[int]) -> pa.Array:
+    return join_runs(rows["listed"].cast(pa.large_binary()), np.array([0, *ends]))
 
 
-def _with_feature(cells: DataFrame, properties: Sequence[str | Column]) -> DataFrame:
-    parts = F.lit(_FEATURE), "geojson", F.lit(',"properties":'), as_json(F.struct(*properties))
-    return cells.withColumn("_feature", F.concat(*parts, F.lit("}")))
+def _with_feature(cells: DataFrame, rest: Column) -> DataFrame:
+    return cells.withColumn("_feature", F.concat(F.lit(FEATURE), "geojson", F.lit(PROPERTIES), rest))
 
 
 def _as_values(features: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct(*CELL, "_feature")))["_feature"]
-    tile = F.concat(F.lit(_OPENING), F.concat_ws(",", in_order), F.lit(_CLOSING))
+    listed = F.sort_array(F.collect_list(F.struct(*CELL, "_feature")))["_feature"]
+    tile = F.concat(F.lit(OPENING), F.concat_ws(",", listed), F.lit(CLOSING))
     return (
         fence(features.select(*TILE, *CELL, *totals, "_feature"))
         .groupBy(*TILE)

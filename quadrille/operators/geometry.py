@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.crs import WEB_MERCATOR, projection
+from quadrille.functions.crs import WEB_MERCATOR, System, projection
 from quadrille.functions.formula import Formula, double, fence
+from quadrille.functions.projections import wrapped_sql
 from quadrille.functions.rings import HALF_TANGENT, SHOELACE, area_under_edge_sql, reprojected_ring_sql
 from quadrille.functions.wkt import box_wkt_sql
-from quadrille.grid import CORNERS, GridSpec
+from quadrille.grid import CORNERS, GridSpec, Mosaic
+from quadrille.operators.reprojection import to_wgs84_by_srid
 
 # From the corners (a, b, c, d) of a quadrilateral to its area centroid: the mean of the centroids of the
 # triangles abc and acd, weighted by their areas.
@@ -22,12 +24,10 @@ _QUADRILATERAL_CENTROID = Formula(
 )
 
 
-def _cell_point(spec: GridSpec, east: float, north: float) -> dict[str, str]:
+def _cell_point(spec: GridSpec | Mosaic, east: float, north: float) -> dict[str, str]:
     """SQL for the point that lies the given fractions of a cell from its north-west corner."""
-    return {
-        "x": f"{double(spec.x0)} + cell_size * (j + {double(east)})",
-        "y": f"{double(spec.y0)} + cell_size * (i + {double(north)})",
-    }
+    x0, y0 = ("x0", "y0") if isinstance(spec, Mosaic) else (double(spec.x0), double(spec.y0))
+    return {"x": f"{x0} + cell_size * (j + {double(east)})", "y": f"{y0} + cell_size * (i + {double(north)})"}
 
 
 def with_cell_size(cells: DataFrame, spec: GridSpec) -> DataFrame:
@@ -47,20 +47,30 @@ def cell_polygons(cells: DataFrame, spec: GridSpec) -> DataFrame:
     return set_srid(with_cell_size(cells, spec), spec.srid).withColumn("geom", geom)
 
 
-def cell_centres(cells: DataFrame, spec: GridSpec) -> DataFrame:
+def cell_centres(cells: DataFrame, spec: GridSpec | Mosaic) -> DataFrame:
     """Add ``lon`` and ``lat``: the centre taken in the grid's projection, then converted."""
     centre = _cell_point(spec, 0.5, -0.5)
-    return to_wgs84(with_cell_size(cells, spec), centre["x"], centre["y"], spec.srid)
+    if isinstance(spec, Mosaic):
+        return to_wgs84_by_srid(cells, spec.register, centre | {"lon": "lon", "lat": "lat"})
+    return to_wgs84(with_cell_size(cells, spec), centre["x"], centre["y"], spec.projection)
+
 
+def cell_corners(cells: DataFrame, spec: GridSpec | Mosaic, with_centre: bool = False) -> DataFrame:
+    """Add the corners in degrees as flat columns, ``nw_lon`` to ``ne_lat``, and on request `cell_centres`.
 
-def cell_corners(cells: DataFrame, spec: GridSpec, with_centre: bool = False) -> DataFrame:
-    """Add the corners in degrees as flat columns, ``nw_lon`` to ``ne_lat``, and on request `cell_centres`."""
+    A cell on the antimeridian stays in one piece: its longitudes run on beyond ±180 from the side of its middle.
+    """
     centre = [_cell_point(spec, 0.5, -0.5) | {"lon": "lon", "lat": "lat"}] if with_centre else []
     corners = [
         _cell_point(spec, *steps) | {"lon": f"{corner}_lon", "lat": f"{corner}_lat"}
         for corner, steps in CORNERS.items()
     ]
-    return projection(spec.srid).inverse().apply_fenced(with_cell_size(cells, spec), *corners, *centre)
+    if isinstance(spec, Mosaic):
+        located = to_wgs84_by_srid(cells, spec.register, *corners, *centre)
+    else:
+        located = spec.projection.inverse().apply_fenced(with_cell_size(cells, spec), *corners, *centre)
+    middle = "lon" if with_centre else wrapped_sql(f"(0.5D * (nw_lon + {wrapped_sql('se_lon', 'nw_lon')}))")
+    return located.withColumns({name: F.expr(wrapped_sql(name, middle)) for name in corner_columns("lon")})
 
 
 def corner_rows(cells: DataFrame, spec: GridSpec) -> DataFrame:
@@ -69,7 +79,7 @@ def corner_rows(cells: DataFrame, spec: GridSpec) -> DataFrame:
     rows = with_cell_size(cells, spec).selectExpr("*", f"inline(array({listed})) AS (corner, _east, _north)")
     x = f"{double(spec.x0)} + cell_size * (j + _east)"
     y = f"{double(spec.y0)} + cell_size * (i + _north)"
-    return to_web_mercator(to_wgs84(rows, x, y, spec.srid)).drop("_east", "_north")
+    return to_web_mercator(to_wgs84(rows, x, y, spec.projection)).drop("_east", "_north")
 
 
 def cell_areas(corners: DataFrame) -> DataFrame:
@@ -84,10 +94,11 @@ def cell_areas(corners: DataFrame) -> DataFrame:
     return measured.drop(*(use["half_tangent"] for use in tangents))
 
 
-def grid_extent(cells: DataFrame, spec: GridSpec) -> DataFrame:
+def grid_extent(cells: DataFrame, spec: GridSpec | Mosaic) -> DataFrame:
     """One row with ``row_count``, the mean centroid and the bounds of all rows, in degrees.
 
-    Centroids are taken after conversion, in the longitude-latitude plane.
+    Centroids are taken after conversion, in the longitude-latitude plane. Longitudes are measured both from -180 and
+    from 0, and the narrower reading counts. So bounds across the antimeridian have ``west`` greater than ``east``.
     """
     quadrilateral = {
         f"{point}{axis}": f"{corner}_{name}"
@@ -96,14 +107,25 @@ def grid_extent(cells: DataFrame, spec: GridSpec) -> DataFrame:
     }
     centroids = _QUADRILATERAL_CENTROID.apply(cell_corners(cells, spec), quadrilateral | {"x": "lon", "y": "lat"})
     lons, lats = corner_columns("lon"), corner_columns("lat")
-    return centroids.agg(
-        F.count("*").alias("row_count"),
-        F.avg("lon").alias("center_lon"),
-        F.avg("lat").alias("center_lat"),
-        F.min(F.least(*lons)).alias("west"),
-        F.min(F.least(*lats)).alias("south"),
-        F.max(F.greatest(*lons)).alias("east"),
-        F.max(F.greatest(*lats)).alias("north"),
+    readings = [
+        F.struct(
+            F.avg(F.col("lon") + turn).alias("center"),
+            F.min(F.least(*lons) + turn).alias("west"),
+            F.max(F.greatest(*lons) + turn).alias("east"),
+        ).alias(name)
+        for name, turn in (("plain", 0), ("turned", F.expr("if(lon < 0, 360D, 0D)")))
+    ]
+    south, north = F.min(F.least(*lats)).alias("south"), F.max(F.greatest(*lats)).alias("north")
+    both = centroids.agg(F.count("*").alias("row_count"), F.avg("lat").alias("center_lat"), south, north, *readings)
+    narrower = "if(turned.east - turned.west < plain.east - plain.west - 1E-6D, turned, plain) AS lon"
+    return both.selectExpr("*", narrower).selectExpr(
+        "row_count",
+        f"{wrapped_sql('lon.center')} AS center_lon",
+        "center_lat",
+        f"if(lon.east - lon.west >= 360D, -180D, {wrapped_sql('lon.west')}) AS west",
+        "south",
+        f"if(lon.east - lon.west >= 360D, 180D, {wrapped_sql('lon.east')}) AS east",
+        "north",
     )
 
 
@@ -112,7 +134,7 @@ def corner_columns(*suffixes: str) -> list[str]:
     return [f"{corner}_{suffix}" for suffix in suffixes for corner in CORNERS]
 
 
-def to_wgs84(points: DataFrame, x: str, y: str, srid: int) -> DataFrame:
+def to_wgs84(points: DataFrame, x: str, y: str, srid: System) -> DataFrame:
     """Add ``lon`` and ``lat`` for the point that two columns or SQL expressions give in another system."""
     return projection(srid).inverse().apply(points, {"x": x, "y": y, "lon": "lon", "lat": "lat"})
 
@@ -123,12 +145,12 @@ def to_web_mercator(points: DataFrame) -> DataFrame:
     return projection(WEB_MERCATOR).forward().apply(points, use)
 
 
-def reproject_ring(ring: str, source_srid: int, target_srid: int) -> Column:
+def reproject_ring(ring: str, source: System, target: System) -> Column:
     """A ring column converted vertex by vertex."""
-    return F.expr(reprojected_ring_sql(ring, source_srid, target_srid))
+    return F.expr(reprojected_ring_sql(ring, source, target))
 
 
-def ring_vertices(shapes: DataFrame, srid: int) -> DataFrame:
+def ring_vertices(shapes: DataFrame, srid: System) -> DataFrame:
     """One row per vertex of ``ring``, with ``vertex_no`` from 1, degrees and web Mercator metres."""
     others = [name for name in shapes.columns if name != "ring"]
     vertices = shapes.select(*others, F.posexplode_outer("ring").alias("vertex_no", "vertex"))
@@ -142,7 +164,7 @@ def ring_centroids(shapes: DataFrame) -> DataFrame:
     return measured.select(*shapes.columns, *(F.col(f"_centre.{axis}").alias(f"centre_{axis}") for axis in "xy"))
 
 
-def ring_areas(shapes: DataFrame, key: str, srid: int) -> DataFrame:
+def ring_areas(shapes: DataFrame, key: str, srid: System) -> DataFrame:
     """Per unique ``key``, the area of ``ring`` in its plane (``area_projected``) and on WGS 84 (``area``).
 
     Edges become rows, so that the trigonometry runs as generated code. They are summed where they were made,

@@ -10,20 +10,31 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadrille.formats.mvt import encode_features, layer_head, tile_head
+from quadrille.formats.mvt import count_values, encode_features, layer_head, tile_head
 from quadrille.formats.wire import offsets_of
 from quadrille.functions.tiles import EXTENT, feature_id
-from quadrille.grid import CELL, TILE, GridSpec
+from quadrille.grid import TILE, GridSpec
 from quadrille.operators.clipping import clip_to_tile
+from quadrille.operators.fragments import (
+    FRAGMENT,
+    Fragments,
+    Piece,
+    gather,
+    in_order,
+    key_runs,
+    map_fragments,
+    render_fragments,
+)
 from quadrille.operators.geojson import as_json, geojson_geometry
-from quadrille.operators.tile_stream import Piece, TileStream, tile_runs
+from quadrille.operators.tile_stream import TileStream
 from quadrille.operators.tiling import touched_tiles
+from quadrille.workspace import materialize
 
-# A crowded tile is encoded in chunks with about this much text. Each has its own part of the layer's value table.
+# A large tile is encoded in chunks with about this much text. Each has its own part of the layer's value table.
 CHUNK_BYTES = 4 << 20
 
 
@@ -43,17 +54,8 @@ def encode_vector_tiles(pairs: DataFrame, measures: Sequence[str], layer: str) -
     to disk, and the encoder holds one chunk and the compressed form of those before it, so a tile may be of any size.
     """
     whole_tile = "PARTITION BY z, x, y ORDER BY i, j ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    by_tile = pairs.repartition(*TILE)
-    carried = by_tile.selectExpr("*", f"max(is_home) OVER ({whole_tile}) AS _occupied").where("_occupied")
-    features = geojson_geometry(clip_to_tile(carried.sortWithinPartitions(*TILE, *CELL))).select(
-        "ring",
-        *TILE,
-        F.expr("cell_size * cell_size AS area"),
-        *(_storable(field).alias(field.name) for field in pairs.select(*measures).schema),
-        feature_id().alias("id"),
-        "geojson",
-    )
-    names, chunk_bytes = features.columns[2:], CHUNK_BYTES
+    carried = gather(pairs).selectExpr("*", f"max(is_home) OVER ({whole_tile}) AS _occupied").where("_occupied")
+    features, names, chunk_bytes = _features(carried, measures), _property_names(measures), CHUNK_BYTES
     head = layer_head(layer, names, EXTENT)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
@@ -67,6 +69,43 @@ def encode_vector_tiles(pairs: DataFrame, measures: Sequence[str], layer: str) -
     return TileStream(features, encode)
 
 
+def vector_tile_fragments(crowded: DataFrame, measures: Sequence[str], layer: str, level: int) -> Fragments:
+    """`encode_vector_tiles` for the cells of crowded tiles, with every fragment encoded on its own.
+
+    A feature names its values by their place in the whole layer's table. So a first pass counts each fragment's
+    distinct values, and a running sum of these counts tells it where its own part of the table begins.
+    """
+    names = _property_names(measures)
+    properties = _features(gather(crowded), measures, "_fragment").drop("ring")
+    sizes = map_fragments(properties, "values bigint", lambda rows: (count_values(rows.select(names).columns),))
+    before = F.sum("values").over(Window.partitionBy(*TILE).orderBy("_fragment")) - F.col("values")
+    numbered = crowded.join(materialize(sizes.select(*FRAGMENT, before.alias("_listed"))), FRAGMENT)
+
+    def render(rows: pa.RecordBatch) -> bytes:
+        listed, everything = rows["_listed"][0].as_py(), np.array([0, len(rows)])
+        return encode_features(everything, rows["ring"], rows.select(names).columns, listed)[0][0].as_py()
+
+    head = layer_head(layer, names, EXTENT)
+    parts = render_fragments(_features(gather(numbered), measures, "_fragment", "_listed"), render, level)
+    return Fragments(parts, lambda size: (tile_head(len(head) + size) + head, b""))
+
+
+def _property_names(measures: Sequence[str]) -> list[str]:
+    return ["x", "y", "area", *measures, "id", "geojson"]
+
+
+def _features(gathered: DataFrame, measures: Sequence[str], *keep: str) -> DataFrame:
+    return geojson_geometry(clip_to_tile(in_order(gathered))).select(
+        "ring",
+        *TILE,
+        F.expr("cell_size * cell_size AS area"),
+        *(_storable(field).alias(field.name) for field in gathered.select(*measures).schema),
+        feature_id().alias("id"),
+        "geojson",
+        *keep,
+    )
+
+
 def _storable(field: T.StructField) -> Column:
     """A column as one of the value types that a vector tile has. Vectors become JSON text."""
     column = F.col(field.name)
@@ -97,9 +136,9 @@ def _encoded_chunks(batches: Iterator[pa.RecordBatch], names: list[str], chunk_b
 
 
 def _ready_runs(rows: pa.RecordBatch, chunk_bytes: int, more_to_come: bool) -> list[tuple]:
-    """The `tile_runs` up to the end of the first full chunk, or else those that cannot go on in a later batch."""
+    """The `key_runs` up to the end of the first full chunk, or else those that cannot go on in a later batch."""
     texts = (column for column in rows.columns if column.type in (pa.string(), pa.large_string()))
-    filled, runs = offsets_of(sum(pc.binary_length(text).fill_null(0).to_numpy() for text in texts)), tile_runs(rows)
+    filled, runs = offsets_of(sum(pc.binary_length(text).fill_null(0).to_numpy() for text in texts)), key_runs(rows)
     for number, (address, start, end) in enumerate(runs):
         if filled[end] - filled[start] >= chunk_bytes:
             return [*runs[:number], (address, start, int(np.searchsorted(filled, filled[start] + chunk_bytes)))]

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.crs import projection
 from quadrille.functions.formula import Formula, double, fence
 from quadrille.functions.rings import SHOELACE
 from quadrille.grid import CELL, CORNERS, GridSpec
@@ -41,7 +40,7 @@ def transfer_by_area(cells: DataFrame, source: GridSpec, target: GridSpec, measu
     ``cells`` has one row per position. The result has the target's ``i`` and ``j``, the ``coverage`` of that cell by
     source cells, and the measures. Overlaps are generated from each cell's outline, so there is no join.
     """
-    in_target_cells = projection(target.srid).forward() + Formula(
+    in_target_cells = target.projection.forward() + Formula(
         u=f"($x - {double(target.x0)}) / {double(target.size)}", v=f"($y - {double(target.y0)}) / {double(target.size)}"
     )
     uses = [{name: f"{corner}_{name}" for name in ("lon", "lat", "u", "v")} for corner in CORNERS]

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrille.functions.crs import projection
 from quadrille.functions.tiles import tile_width
 from quadrille.grid import CELL, MAX_ZOOM, TILE, GridSpec, Schedule
 from quadrille.operators.pyramid import at_zoom, build_pyramid, covering_cells, sums
@@ -21,19 +20,24 @@ _SKETCH_BITS = 14
 # How much longer than on the ground a projection is taken to make distances, at most, where it is usable.
 _MAX_STRETCH = 2
 
+# A grid is first shown unmerged at the zoom whose tiles are at most this many cells wide.
+CELLS_PER_SIDE = 64
+
 
 def cells_across_tile(spec: GridSpec, zoom: int, total_factor: int) -> int:
     """An upper bound on how many cells apart two cells of one tile can be."""
-    cell_metres = spec.size * total_factor * projection(spec.srid).metres_per_unit
+    cell_metres = spec.size * total_factor * spec.projection.metres_per_unit
     return math.ceil(math.sqrt(2) * _MAX_STRETCH * tile_width(zoom) / cell_metres) + 2
 
 
 def natural_schedule(cells: DataFrame, spec: GridSpec) -> Schedule:
     """A halving schedule, from the first zoom whose tiles are at most 64 cells wide until one is as wide as the map."""
-    cell_metres = spec.size * projection(spec.srid).metres_per_unit
-    start = min(max(math.ceil(math.log2(tile_width(0) / (64 * cell_metres))), 0), MAX_ZOOM)
-    spans = assign_tiles(at_zoom(cells, spec, start), spec).agg(*(F.max(axis) - F.min(axis) for axis in "xy")).first()
-    return Schedule.halving(start, start - max(span or 0 for span in spans).bit_length())
+    cell_metres = spec.size * spec.projection.metres_per_unit
+    start = min(max(math.ceil(math.log2(tile_width(0) / (CELLS_PER_SIDE * cell_metres))), 0), MAX_ZOOM)
+    axes = F.col("x"), (F.col("x") + 2**start // 2) % 2**start, F.col("y")
+    spans = [F.zeroifnull(F.max(axis) - F.min(axis)) for axis in axes]
+    width, width_over_antimeridian, height = assign_tiles(at_zoom(cells, spec, start), spec).agg(*spans).first()
+    return Schedule.halving(start, start - max(min(width, width_over_antimeridian), height).bit_length())
 
 
 def tile_totals(levels: DataFrame, spec: GridSpec, measures: Sequence[str] = ()) -> DataFrame:

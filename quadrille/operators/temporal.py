@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.grid import LEVEL_CELL
+from quadrille.operators.fragments import key_runs
+from quadrille.operators.payloads import map_batches
+from quadrille.workspace import materialize
+
+
+class RangedVectors(NamedTuple):
+    """``cells`` as `time_vectors` gives them, but with null for the vectors that are too long for one row.
+
+    ``ranges`` has those in parts, if there are any: the cell's ``z``, ``i`` and ``j``, a ``range_no`` that rises with
+    time, whether the range ``is_first`` or ``is_last`` of its cell, and its share of each vector.
+    """
+
+    cells: DataFrame
+    ranges: DataFrame | None
 
 
 def time_vectors(
@@ -17,9 +34,62 @@ def time_vectors(
 
     ``temporal`` is a pyramid built ``by`` the time column, so a vector has one element per distinct time,
     however many readings the cell had. A null keeps its place. Cells without readings get empty vectors, or
-    no row without ``keep_static_only``.
+    no row without ``keep_static_only``. This suits days or hours; for exact times use `ranged_time_vectors`.
+    """
+    vectors = [time, *measures]
+    return _beside_static(_series(temporal, vectors), static, vectors, keep_static_only)
+
+
+def ranged_time_vectors(
+    temporal: DataFrame,
+    static: DataFrame,
+    time: str,
+    measures: Sequence[str],
+    longest: int,
+    keep_static_only: bool = True,
+) -> RangedVectors:
+    """`time_vectors` for cells with any number of times. No row holds more than ``longest`` of them.
+
+    ``temporal`` is scanned several times, so it should be stored.
     """
-    keys, vectors = [*LEVEL_CELL, "cell_size"], [time, *measures]
-    series = temporal.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*vectors))).alias("_steps"))
-    cells = series.join(static, keys, "full" if keep_static_only else "left")
-    return cells.select(*static.columns, *(F.coalesce(F.col("_steps")[v], F.array()).alias(v) for v in vectors))
+    vectors, moment = [time, *measures], F.struct(time)
+    spans = temporal.groupBy(*LEVEL_CELL, "cell_size").agg(
+        F.count("*").alias("_times"), F.min(moment).alias("_earliest"), F.max(moment).alias("_latest")
+    )
+    long = materialize(spans.where(F.col("_times") > longest))
+    if long.isEmpty():
+        return RangedVectors(time_vectors(temporal, static, time, measures, keep_static_only), None)
+
+    short = _series(temporal.join(long, LEVEL_CELL, "left_anti"), vectors)
+    marks = long.select(*LEVEL_CELL, "cell_size", F.lit(True).alias("_has_readings"))
+    series = short.unionByName(marks, allowMissingColumns=True)
+    ends = (moment == F.col("_earliest")).alias("is_first"), (moment == F.col("_latest")).alias("is_last")
+    steps = temporal.join(long, LEVEL_CELL).select(*LEVEL_CELL, *ends, *vectors)
+    return RangedVectors(_beside_static(series, static, vectors, keep_static_only), _ranges(steps, vectors, longest))
+
+
+def _series(temporal: DataFrame, vectors: Sequence[str]) -> DataFrame:
+    steps = F.sort_array(F.collect_list(F.struct(*vectors))).alias("_steps")
+    return temporal.groupBy(*LEVEL_CELL, "cell_size").agg(steps, F.lit(True).alias("_has_readings"))
+
+
+def _beside_static(series: DataFrame, static: DataFrame, vectors: Sequence[str], keep_static_only: bool) -> DataFrame:
+    cells = series.join(static, [*LEVEL_CELL, "cell_size"], "full" if keep_static_only else "left")
+    filled = (F.when(F.col("_has_readings"), F.col("_steps")[v]).otherwise(F.array()).alias(v) for v in vectors)
+    return cells.select(*static.columns, *filled)
+
+
+def _ranges(steps: DataFrame, vectors: Sequence[str], longest: int) -> DataFrame:
+    """A range shuffle gives every task an equal span of times, however they cluster. Its runs become the arrays."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            firsts = [first for _, start, end in key_runs(batch, LEVEL_CELL) for first in range(start, end, longest)]
+            bounds = np.array([*firsts, len(batch)], np.int32)
+            arrays = [pa.ListArray.from_arrays(bounds, batch[name]) for name in vectors]
+            yield [*batch.select([*LEVEL_CELL, "is_first"]).take(firsts), batch["is_last"].take(bounds[1:] - 1), *arrays]
+
+    order = [*LEVEL_CELL, vectors[0]]
+    schema = steps.withColumns({name: F.array(name) for name in vectors}).schema
+    ranges = map_batches(steps.repartitionByRange(*order).sortWithinPartitions(*order), schema, cut)
+    return ranges.withColumn("range_no", F.monotonically_increasing_id())

@@ -3,31 +3,32 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.grid import TILE
+from quadrille.operators.fragments import Fragments, Piece, key_runs
 from quadrille.operators.payloads import BATCH_BYTES, map_batches
 
-# A tile's z, x and y, how many features the piece has, and its bytes. The pieces of a tile follow each other.
-Piece = tuple[tuple[int, int, int], int, bytes]
-
 _GZIP = 31
 
 
 @dataclass(frozen=True)
 class TileStream:
-    """``rows``, sorted by tile within partitions, and the function that turns a partition's batches into pieces."""
+    """``rows``, sorted by tile within partitions, and the function that turns a partition's batches into pieces.
+
+    ``crowded`` are further tiles, which many tasks have rendered together.
+    """
 
     rows: DataFrame
     encode: Callable[[Iterator[pa.RecordBatch]], Iterator[Piece]]
+    crowded: Fragments | None = None
 
     @classmethod
     def of(cls, tiles: DataFrame) -> TileStream:
@@ -35,33 +36,45 @@ class TileStream:
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
             for batch in batches:
-                yield from ((address, 0, batch["tile"][start].as_py()) for address, start, _ in tile_runs(batch))
+                yield from ((address, 0, batch["tile"][start].as_py()) for address, start, _ in key_runs(batch))
 
         return cls(tiles.select(*TILE, F.col("tile").cast("binary")), encode)
 
+    def map(
+        self, schema: str, consume: Callable[[Iterator[Piece]], Iterable[list]], gzip_level: int | None = None
+    ) -> DataFrame:
+        """`map_batches` for a function of the pieces of a task's tiles, which are plain or make up gzip streams."""
+        encode = self.encode
+
+        def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+            return encode(batches) if gzip_level is None else _gzipped(encode(batches), gzip_level)
+
+        results = map_batches(self.rows, schema, lambda batches: consume(pieces(batches)))
+        if self.crowded is None:
+            return results
+        join = self.crowded.joiner(gzipped=gzip_level is not None)
+        return map_batches(self.crowded.by_tile(), schema, lambda batches: consume(join(batches))).union(results)
+
     def whole(self, gzip_level: int | None = None) -> DataFrame:
         """``z``, ``x``, ``y``, ``features`` and ``tile``. A gzipped tile is only ever held in its compressed form."""
-        encode = self.encode
+        return self.map("z int, x long, y long, features long, tile binary", _assemble, gzip_level)
+
+
+def _gzipped(pieces: Iterator[Piece], level: int) -> Iterator[Piece]:
+    for address, own in groupby(pieces, itemgetter(0)):
+        packer = zlib.compressobj(level, wbits=_GZIP)
+        yield from ((address, count, packer.compress(data)) for _, count, data in own)
+        yield address, 0, packer.flush()
+
 
-        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _assemble(pieces: Iterator[Piece]) -> Iterator[list]:
+    tiles, size = [], 0
+    for address, own in groupby(pieces, itemgetter(0)):
+        _, counts, parts = zip(*own)
+        tiles.append((*address, sum(counts), b"".join(parts)))
+        size += len(tiles[-1][-1])
+        if size > BATCH_BYTES:
+            yield list(zip(*tiles))
             tiles, size = [], 0
-            for address, pieces in groupby(encode(batches), itemgetter(0)):
-                packer = None if gzip_level is None else zlib.compressobj(gzip_level, wbits=_GZIP)
-                counts, parts = zip(*((n, packer.compress(data) if packer else data) for _, n, data in pieces))
-                tiles.append((*address, sum(counts), b"".join([*parts, packer.flush() if packer else b""])))
-                size += len(tiles[-1][-1])
-                if size > BATCH_BYTES:
-                    yield list(zip(*tiles))
-                    tiles, size = [], 0
-            if tiles:
-                yield list(zip(*tiles))
-
-        return map_batches(self.rows, "z int, x long, y long, features long, tile binary", assemble)
-
-
-def tile_runs(rows: pa.RecordBatch) -> list[tuple[tuple[int, int, int], int, int]]:
-    """The address, the first row and the end of each run of rows that belong to one tile."""
-    addresses = np.column_stack([rows[name].to_numpy() for name in TILE])
-    starts = np.flatnonzero(np.diff(addresses, axis=0, prepend=-1).any(axis=1))
-    spans = pairwise([*starts.tolist(), len(rows)])
-    return [(tuple(address), *span) for address, span in zip(addresses[starts].tolist(), spans)]
+    if tiles:
+        yield list(zip(*tiles))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.crs import WEB_MERCATOR, projection
+from quadrille.functions.crs import WEB_MERCATOR, System, projection
 from quadrille.functions.formula import Formula, double
+from quadrille.functions.text import quoted_name
 from quadrille.functions.tiles import EXTENT, HALF_WORLD, TILE_BOX, TILE_OF_POINT
-from quadrille.grid import CELL, CORNERS, TILE, GridSpec
+from quadrille.grid import CELL, CORNERS, TILE, GridSpec, Mosaic
 from quadrille.operators.geometry import cell_centres, cell_corners, corner_columns, corner_rows
 from quadrille.operators.joins import join_per_key
 
@@ -24,10 +25,11 @@ _TILE_UNITS = projection(WEB_MERCATOR).forward() + Formula(
 )
 
 # Conditions on a cell's corners, in degrees and in tile widths, and on a candidate tile.
-_WRAPS_AROUND = "greatest(nw_lon, sw_lon, se_lon, ne_lon) - least(nw_lon, sw_lon, se_lon, ne_lon) > 180D"
+_IS_NOWHERE = "isnan(nw_lon + sw_lon + se_lon + ne_lon)"
+_REACHES_OTHER_SIDE = "z > 0 AND greatest(abs(nw_lon), abs(sw_lon), abs(se_lon), abs(ne_lon)) > 180D"
 _IS_WIDE = "least(abs(nw_u - ne_u) + abs(nw_v - ne_v), abs(nw_u - sw_u) + abs(nw_v - sw_v)) > 32D"
 _IS_HOME = "(x = _home_x AND y = _home_y)"
-_REFUSAL = "raise_error(concat('cell ', z, '_', i, '_', j, ' crosses the antimeridian or leaves its projection'))"
+_REFUSAL = "raise_error(concat('cell ', z, '_', i, '_', j, ' leaves its projection'))"
 
 
 def tiles_of_points(points: DataFrame, zoom: str = "z") -> DataFrame:
@@ -35,7 +37,7 @@ def tiles_of_points(points: DataFrame, zoom: str = "z") -> DataFrame:
     return TILE_OF_POINT.apply(points, {"lon": "lon", "lat": "lat", "z": zoom, "x": "x", "y": "y"})
 
 
-def assign_tiles(levels: DataFrame, spec: GridSpec) -> DataFrame:
+def assign_tiles(levels: DataFrame, spec: GridSpec | Mosaic) -> DataFrame:
     """Add ``x`` and ``y`` of each cell's home tile, the one that holds its centre. A null position has none.
 
     That is decided on the position, so that the null test which Spark adds to a join need not repeat the projection.
@@ -55,32 +57,37 @@ def corners_in_tile_units(corners: DataFrame) -> DataFrame:
     return _TILE_UNITS.apply(corners, *uses)
 
 
-def touched_tiles(levels: DataFrame, spec: GridSpec, even_if_vacant: bool = False) -> DataFrame:
+def touched_tiles(levels: DataFrame, spec: GridSpec | Mosaic, even_if_vacant: bool = False) -> DataFrame:
     """One row per cell and tile that its web Mercator quadrilateral meets: ``x``, ``y``, ``is_home``, `cell_corners`.
 
     Candidates are generated from the cell's bounding box, so there is no join. A candidate is refused if it
     lies wholly outside one of the cell's edges. A cell that is many tiles wide lies too far from the next centre to
     share a tile with it, so only its home tile is listed, unless tiles are wanted ``even_if_vacant``.
+
+    Columns wrap around the world. A cell on the antimeridian is listed for the tiles on both sides, each time with its
+    longitudes as seen from that side, so that clipping leaves each tile its own part of the ring.
     """
     home = {"lon": "lon", "lat": "lat", "z": "z", "x": "_home_x", "y": "_home_y"}
     outlines = corners_in_tile_units(TILE_OF_POINT.apply(cell_corners(levels, spec, with_centre=True), home))
-    xs, ys = _span("u"), _span("v")
+    xs, ys = _span("u", f"if({_REACHES_OTHER_SIDE}, shiftleft(1L, z - 1), 0L)"), _span("v", "0L")
     if not even_if_vacant:
         xs, ys = f"if({_IS_WIDE}, array(_home_x), {xs})", f"if({_IS_WIDE}, array(_home_y), {ys})"
     meets_tile = " AND ".join(_reaches_inside(start, end) for start, end in CLOCKWISE_EDGES)
+    lons = [f"{name} - 360D * double(shiftright(x, z)) AS {name}" for name in corner_columns("lon")]
+    wrapped = ["x & ~shiftleft(-1L, z) AS x", "y", f"{_IS_HOME} AS is_home", *lons, *corner_columns("lat")]
     return (
-        outlines.selectExpr("*", f"explode(if({_WRAPS_AROUND}, {_REFUSAL}, {xs})) AS x")
+        outlines.selectExpr("*", f"explode(if({_IS_NOWHERE}, {_REFUSAL}, {xs})) AS x")
         .selectExpr("*", f"explode({ys}) AS y")
         .where(f"{_IS_HOME} OR {meets_tile}")
-        .select(*levels.columns, "x", "y", F.expr(f"{_IS_HOME} AS is_home"), *corner_columns("lon", "lat"))
+        .selectExpr(*map(quoted_name, levels.columns), *wrapped)
     )
 
 
-def _span(axis: str) -> str:
-    """SQL for the tile numbers that the corners span along one axis, with those that are only touched."""
+def _span(axis: str, beyond: str) -> str:
+    """SQL for the tile numbers that the corners span or touch along one axis, up to some ``beyond`` the last."""
     values = ", ".join(corner_columns(axis))
     ends = f"ceil(least({values}) - 1D)", f"floor(greatest({values}))"
-    first, last = (f"greatest(0L, least({end}, shiftleft(1L, z) - 1L))" for end in ends)
+    first, last = (f"greatest(-{beyond}, least({end}, shiftleft(1L, z) - 1L + {beyond}))" for end in ends)
     return f"sequence({first}, {last})"
 
 
@@ -101,7 +108,7 @@ def tile_bounds(tiles: DataFrame) -> DataFrame:
     return TILE_BOX.apply(tiles, {name: name for name in (*TILE, *BOX)})
 
 
-def tile_corners(boxes: DataFrame, srid: int) -> DataFrame:
+def tile_corners(boxes: DataFrame, srid: System) -> DataFrame:
     """Add the corners of `tile_bounds` in another system, as ``nw_x`` and ``nw_y`` to ``ne_x`` and ``ne_y``."""
     degrees = {corner: {"lon": f"{corner}_lon", "lat": f"{corner}_lat"} for corner in CORNERS}
     sources = [

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.functions.crs import Register
 from quadrille.functions.formula import Formula, double, fence
 from quadrille.functions.wkb import WKB_POLYGON, geometry_text_sql
 from quadrille.functions.wkt import BOX_CORNERS, BOX_HEAD, POLYGON, ring_parser
@@ -112,10 +113,24 @@ def infer_grid_spec(validated: DataFrame, assumed: GridSpec | None = None, toler
     if srid == 0:
         if assumed is None:
             raise ValueError("most rows of the grid have no SRID; label them with set_srid()")
-        return replace(spec, srid=assumed.srid)
+        return replace(spec, srid=assumed.srid, definition=assumed.definition)
     return spec
 
 
+def infer_grid_specs(validated: DataFrame, tolerance: float = 0) -> DataFrame:
+    """Per ``srid``, the ``cell_size``, ``x0`` and ``y0`` that most of its valid rows claim."""
+    votes = _spec_votes(validated).where("cell_size > 0")
+    commonest = F.min_by(F.struct(*SPEC), F.struct(-F.col("row_count"), *SPEC)).alias("spec")
+    return (_pooled(votes, tolerance) if tolerance else votes).groupBy("srid").agg(commonest).select("spec.*")
+
+
+def refuse_unknown_srids(validated: DataFrame, register: Register) -> DataFrame:
+    """Give the verdict 'unknown_srid' to the valid rows whose system the register lacks."""
+    is_known = F.coalesce(F.expr(f"srid IN ({', '.join(map(str, register)) or 'NULL'})"), F.lit(False))
+    is_unknown = (F.col("verdict") == "ok") & ~is_known
+    return validated.withColumn("verdict", F.when(is_unknown, "unknown_srid").otherwise(F.col("verdict")))
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """One row for each set of equal rows, with their number in ``copies``."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

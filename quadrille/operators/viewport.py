@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.crs import projection
 from quadrille.functions.formula import double, fence
 from quadrille.grid import GridSpec, Schedule
 from quadrille.operators.geometry import cell_centres
@@ -55,7 +54,7 @@ def _rows_near(cells: DataFrame, spec: GridSpec, viewport: Viewport, margin: int
         "lat": f"{double(viewport.south)} + {double(height / meshes)} * (id div {_PROBES_PER_SIDE})",
     }
     lattice = cells.sparkSession.range(_PROBES_PER_SIDE**2, numPartitions=1)
-    projected = projection(spec.srid).forward().apply(lattice, probe | {"x": "x", "y": "y"})
+    projected = spec.projection.forward().apply(lattice, probe | {"x": "x", "y": "y"})
     xmin, xmax, ymin, ymax = box = projected.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     if not all(value is not None and abs(value) < 1e9 for value in box):
         return cells

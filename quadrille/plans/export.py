@@ -15,18 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.files import Folder, qualify
-from quadrille.grid import ADDRESS, CELL, LEVEL_CELL, TILE, GridSpec
-from quadrille.operators.decoding import geojson_properties, mvt_properties
-from quadrille.operators.geojson import feature_collections, point_features, polygon_features, smaller_collections
+from quadrille.formats.deflate import inflated_blocks
+from quadrille.formats.sections import CUT_MARKS, smaller_collections, tile_sections
+from quadrille.functions.crs import BUILT_IN, Register
+from quadrille.grid import ADDRESS, CELL, LEVEL_CELL, TILE, GridSpec, Mosaic
+from quadrille.operators.decoding import geojson_properties, section_properties
 from quadrille.operators.geometry import grid_extent
-from quadrille.operators.mvt import encode_vector_tiles
-from quadrille.operators.payloads import decompress_tiles
-from quadrille.operators.pyramid import Measures, build_pyramid, union_all
+from quadrille.operators.payloads import flat_map_rows
+from quadrille.operators.pyramid import at_every_zoom, build_pyramid, union_all
 from quadrille.operators.quantiles import quantile_breaks
-from quadrille.operators.temporal import time_vectors
 from quadrille.operators.tile_stream import TileStream
-from quadrille.operators.tiling import assign_tiles, touched_tiles
 from quadrille.operators.validation import infer_grid_spec, validate_grid
+from quadrille.plans.encoding import encode_placed, encode_with_vectors, place_cells, vector_schedule
 from quadrille.sinks.metadata import TREE_METADATA, Legends, collect_legends, metadata_table, write_tree_metadata
 from quadrille.sinks.stored_table import StoredTable, quarantine
 from quadrille.sinks.tile_table import write_tile_table
@@ -49,48 +49,54 @@ class Pyramid:
     """A tile set before encoding: its computed levels, and the input rows that give its centre and bounds."""
 
     tileset: Tileset
-    spec: GridSpec
+    spec: GridSpec | Mosaic
     rows: DataFrame
     levels: DataFrame
     temporal_levels: DataFrame | None = None
 
     @classmethod
     def build(cls, cells: DataFrame, spec: GridSpec, tileset: Tileset, readings: DataFrame | None = None) -> Pyramid:
-        """Compute all levels once. ``readings`` has ``i``, ``j``, ``time`` and the temporal measures."""
+        """Compute all levels once. ``readings`` has ``i``, ``j``, ``time`` and the temporal measures.
 
-        def levels(rows: DataFrame, measures: Measures, *by: str) -> DataFrame:
-            return materialize(build_pyramid(rows, spec, tileset.schedule, measures, by))
+        Their levels are built only for the zooms of the `vector_schedule`.
+        """
+
+        def static() -> DataFrame:
+            return materialize(build_pyramid(cells, spec, tileset.schedule, tileset.measures))
+
+        def temporal() -> DataFrame:
+            schedule = vector_schedule(tileset)
+            return materialize(build_pyramid(readings, spec, schedule, tileset.temporal_measures, ["time"]))
 
         if not tileset.temporal_measures:
-            return cls(tileset, spec, cells.select(*CELL), levels(cells, tileset.measures))
+            return cls(tileset, spec, cells.select(*CELL), static())
         if readings is None:
             raise ValueError("a tile set with temporal measures needs readings")
-        static, temporal = run_together(
-            cells.sparkSession,
-            lambda: levels(cells, tileset.measures),
-            lambda: levels(readings, tileset.temporal_measures, "time"),
-        )
-        return cls(tileset, spec, cells.select(*CELL), static, temporal)
+        return cls(tileset, spec, cells.select(*CELL), *run_together(cells.sparkSession, static, temporal))
 
     def features(self) -> DataFrame:
-        """The cells to draw. With temporal measures, these are the cells that have readings."""
+        """The cells to draw, with their static measures. With temporal measures, those with readings are among them."""
         if self.temporal_levels is None:
             return self.levels
-        measures = list(self.tileset.temporal_measures)
-        return time_vectors(self.temporal_levels, self.levels, "time", measures, self.tileset.cells_without_readings)
+        cell = [*LEVEL_CELL, "cell_size"]
+        with_readings = self._at_every_zoom(self.temporal_levels.select(cell).distinct())
+        return with_readings.join(self.levels, cell, "full" if self.tileset.cells_without_readings else "left")
 
     def placed(self) -> DataFrame:
         """The features with the tiles that they go into."""
         return place_cells(self.features(), self.spec, self.tileset)
 
     def tiles(self) -> TileStream:
-        return encode_placed(self.placed(), self.spec, self.tileset)
+        if self.temporal_levels is None:
+            return encode_placed(self.placed(), self.spec, self.tileset)
+        return encode_with_vectors(self.levels, self.temporal_levels, self.spec, self.tileset)
 
     def legends(self) -> Legends:
         """The quantile breaks of every zoom and measure. Those of a temporal measure span all times."""
-        tileset = self.tileset
-        measured = [(self.levels, tileset.measures), (self.temporal_levels, tileset.temporal_measures)]
-        breaks = [quantile_breaks(levels, list(names), tileset.quantiles) for levels, names in measured if names]
+        static, temporal, quantiles = self.tileset.measures, self.tileset.temporal_measures, self.tileset.quantiles
+        breaks = [quantile_breaks(self.levels, list(static), quantiles)] if static else []
+        if temporal:
+            breaks.append(self._at_every_zoom(quantile_breaks(self.temporal_levels, list(temporal), quantiles)))
         return collect_legends(union_all(breaks)) if breaks else {}
 
     def metadata(self) -> DataFrame:
@@ -99,22 +105,17 @@ class Pyramid:
         extent, legends = run_together(spark, lambda: grid_extent(self.rows, self.spec).first(), self.legends)
         return metadata_table(spark, self.tileset, extent, legends)
 
-
-def place_cells(levels: DataFrame, spec: GridSpec, tileset: Tileset) -> DataFrame:
-    """One row per cell and tile that would show it: all touched tiles for vector tiles, else the home tile."""
-    return touched_tiles(levels, spec) if tileset.tile_format == "pbf" else assign_tiles(levels, spec)
-
-
-def encode_placed(placed: DataFrame, spec: GridSpec, tileset: Tileset) -> TileStream:
-    """Encode the rows of `place_cells`. GeoJSON with time vectors shows cells as points."""
-    properties = [*tileset.measures, *tileset.vectors]
-    if tileset.tile_format == "pbf":
-        return encode_vector_tiles(placed, properties, tileset.layer)
-    return feature_collections((point_features if tileset.vectors else polygon_features)(placed, spec, properties))
+    def _at_every_zoom(self, temporal: DataFrame) -> DataFrame:
+        return at_every_zoom(temporal, vector_schedule(self.tileset), self.tileset.schedule)
 
 
 def checked_grid(
-    rows: DataFrame, measures: Sequence[str], output: str, assumed: GridSpec | None = None, tolerance: float = 0
+    rows: DataFrame,
+    measures: Sequence[str],
+    output: str,
+    assumed: GridSpec | None = None,
+    tolerance: float = 0,
+    register: Register = BUILT_IN,
 ) -> tuple[DataFrame, GridSpec]:
     """The valid rows of a grid table and the grid that they lie on. The others go to the quarantine.
 
@@ -127,7 +128,7 @@ def checked_grid(
     spec, _ = run_together(
         rows.sparkSession, lambda: infer_grid_spec(validated, assumed, tolerance), lambda: quarantine(rejects, output)
     )
-    return validated.where(~refused).select(*CELL, *measures), spec
+    return validated.where(~refused).select(*CELL, *measures), spec.defined_by(register)
 
 
 def is_finished(spark: SparkSession, tileset: Tileset, output: str) -> bool:
@@ -154,11 +155,16 @@ def require_vacant(spark: SparkSession, tileset: Tileset, output: str, replace:
 
 @scratch_scope()
 def export_grid(
-    rows: DataFrame, tileset: Tileset, output: str, replace: bool = False, assumed: GridSpec | None = None
+    rows: DataFrame,
+    tileset: Tileset,
+    output: str,
+    replace: bool = False,
+    assumed: GridSpec | None = None,
+    register: Register = BUILT_IN,
 ) -> None:
-    """The whole job for a table with ``i``, ``j``, ``geom``, ``srid`` and the measures."""
+    """The whole job for a table with ``i``, ``j``, ``geom``, the measures and an ``srid`` that the register defines."""
     require_vacant(rows.sparkSession, tileset, output, replace)
-    cells, spec = checked_grid(rows, list(tileset.measures), output, assumed, tileset.tolerance)
+    cells, spec = checked_grid(rows, list(tileset.measures), output, assumed, tileset.tolerance, register)
     publish(Pyramid.build(cells, spec, tileset), output, replace)
 
 
@@ -196,13 +202,20 @@ def _record_start(pyramid: Pyramid, output: str) -> None:
 
 
 def read_features(spark: SparkSession, tileset: Tileset, output: str, types: Mapping[str, str]) -> DataFrame:
-    """Decode a stored tile set into one row per feature: its tile's address and the properties of ``types``."""
+    """Decode a stored tile set into one row per feature: its tile's address and the properties of ``types``.
+
+    Tiles are streamed, so a task holds a few megabytes of one at a time. A GeoJSON feature with longer vectors comes
+    as several rows. A tile set with vectors therefore also gives the `CUT_MARKS`, which are null for a whole feature.
+    """
     target, as_text = f"{output}/{tileset.directory}", tileset.tile_format == "json"
-    decode = geojson_properties if as_text else mvt_properties
+    types = {**types, **(CUT_MARKS if tileset.vectors else {})}
     if tileset.storage == "tree":
-        files = read_tile_tree(spark, target, smaller_collections if as_text else None)
-        return decode(files, [*TILE, "path"], "tile", types)
+        files = read_tile_tree(spark, target, smaller_collections if as_text else tile_sections)
+        return (geojson_properties if as_text else section_properties)(files, [*TILE, "path"], "tile", types)
     rows = spread_if_few_splits(StoredTable(spark, target).read(), splits_per_core=2)
-    if as_text:
-        return decode(decompress_tiles(rows), ADDRESS, "content", types)
-    return decode(rows, ADDRESS, "tile_data", types)
+    if not as_text:
+        return section_properties(rows, ADDRESS, "tile_data", types, lambda data: tile_sections(inflated_blocks(data)))
+    parts = flat_map_rows(
+        rows, lambda data: zip(smaller_collections(inflated_blocks(data))), ["tile_data"], "content binary", ADDRESS
+    )
+    return geojson_properties(parts, ADDRESS, "content", types)

@@ -25,7 +25,8 @@ from quadrille.operators.pyramid import (
     union_all,
 )
 from quadrille.operators.statistics import cells_across_tile
-from quadrille.plans.export import Pyramid, encode_placed, place_cells
+from quadrille.plans.encoding import encode_placed, place_cells
+from quadrille.plans.export import Pyramid
 from quadrille.sinks.layouts import REGION_CELLS, TILE_REGIONS, cell_regions, level_regions
 from quadrille.sinks.stored_table import Batch, StoredTable
 from quadrille.sinks.tile_table import table_rows, tms_rows, xyz_rows

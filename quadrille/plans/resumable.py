@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.files import Folder, qualify
+from quadrille.functions.crs import BUILT_IN, Register
 from quadrille.grid import GridSpec
-from quadrille.plans.export import Pyramid, checked_grid, encode_placed, require_vacant
+from quadrille.plans.encoding import encode_placed
+from quadrille.plans.export import Pyramid, checked_grid, require_vacant
 from quadrille.sinks.metadata import TREE_METADATA, write_tree_metadata
 from quadrille.sinks.stored_table import StoredTable
 from quadrille.sinks.tile_tree import write_tile_tree
@@ -28,6 +29,7 @@ def export_in_slices(
     slices: int = 16,
     stop_after: int | None = None,
     assumed: GridSpec | None = None,
+    register: Register = BUILT_IN,
 ) -> bool:
     """Start or continue the export of a grid table to a tree, and say whether the tree is complete.
 
@@ -43,22 +45,26 @@ def export_in_slices(
     snapshot = StoredTable(spark, f"{output}/progress/cells", {"slice": "slice"})
     if not folder.exists(_PLAN):
         require_vacant(spark, tileset, output)
-        cells, spec = checked_grid(rows, list(tileset.measures), output, assumed, tileset.tolerance)
+        cells, spec = checked_grid(rows, list(tileset.measures), output, assumed, tileset.tolerance, register)
         pyramid = Pyramid.build(cells, spec, tileset)
         sliced = pyramid.placed().withColumn("slice", F.pmod(F.xxhash64("z", "x"), F.lit(slices)))
         _, legends = run_together(
             spark, lambda: snapshot.create(sliced, replace=True, rebalance=False), pyramid.legends
         )
-        plan = {"settings": tileset.describe(), "spec": asdict(spec), "slices": slices, "legends": legends}
+        grid = {"spec": [spec.x0, spec.y0, spec.size, spec.srid], "system": repr(spec.projection)}
+        plan = {"settings": tileset.describe(), **grid, "slices": slices, "legends": legends}
         folder.write(_PLAN, json.dumps(plan).encode())
 
     plan = json.loads(folder.read(_PLAN))
     if plan["settings"] != tileset.describe():
         raise ValueError(f"{output} was started with other settings: {plan['settings']}")
+    spec = GridSpec(*plan["spec"]).defined_by(register)
+    if plan["system"] != repr(spec.projection):
+        raise ValueError(f"{output} was started with another definition of SRID {spec.srid}: {plan['system']}")
     pending = [number for number in range(plan["slices"]) if not folder.exists(f"progress/{number}.done")]
     for number in pending[:stop_after]:
         placed = snapshot.read().where(F.col("slice") == number)
-        write_tile_tree(encode_placed(placed, GridSpec(**plan["spec"]), tileset), tree, tileset.tile_format)
+        write_tile_tree(encode_placed(placed, spec, tileset), tree, tileset.tile_format)
         folder.write(f"progress/{number}.done", b"")
     if pending[:stop_after] != pending:
         return False

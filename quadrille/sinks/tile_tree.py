@@ -7,12 +7,12 @@ from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrille.files import Folder, qualify
-from quadrille.operators.payloads import flat_map_rows, map_batches
+from quadrille.operators.fragments import Piece
+from quadrille.operators.payloads import flat_map_rows
 from quadrille.operators.tile_stream import TileStream
 from quadrille.workspace import spread
 
@@ -32,14 +32,14 @@ class _Roots(dict):
 def write_tile_tree(tiles: TileStream | DataFrame, root: str, tile_format: str) -> None:
     """Write one uncompressed file per tile, piece by piece. A retried task does no harm."""
     stream = tiles if isinstance(tiles, TileStream) else TileStream.of(tiles)
-    encode, roots, root = stream.encode, _Roots(), qualify(stream.rows.sparkSession, root)
+    roots, root = _Roots(), qualify(stream.rows.sparkSession, root)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> list:
-        for (z, x, y), pieces in groupby(encode(batches), itemgetter(0)):
-            roots[root].write(f"{z}/{x}/{y}.{tile_format}", (data for _, _, data in pieces))
+    def write(pieces: Iterator[Piece]) -> list:
+        for (z, x, y), own in groupby(pieces, itemgetter(0)):
+            roots[root].write(f"{z}/{x}/{y}.{tile_format}", (data for _, _, data in own))
         return []
 
-    map_batches(stream.rows, "path string", write).write.format("noop").mode("append").save()
+    stream.map("path string", write).write.format("noop").mode("append").save()
 
 
 def write_files(files: DataFrame) -> None:

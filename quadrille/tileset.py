@@ -13,7 +13,7 @@ from quadrille.operators.pyramid import Measures
 _GENERATED = re.compile(
     r"[zxyij]|lon|lat|time|cell_size|x0|y0|srid|geom|verdict|reason|id|area|area_projected|geojson|ring|is_home"
     r"|features|tile|tile_data|path|zoom_level|tile_column|tile_row|slice|commit_id|changed_at|update_id|is_deleted"
-    r"|(block|region)_[ij]|(nw|sw|se|ne)_(lon|lat|u|v)|_.*"
+    r"|base_zoom|range_no|is_first|is_last|(block|region)_[ij]|(nw|sw|se|ne)_(lon|lat|u|v)|_.*"
 )
 
 
@@ -28,6 +28,8 @@ class Tileset:
     - ``cells_without_readings``: with temporal measures, whether such cells are drawn too, with empty vectors.
     - ``gzip_level``: for tile tables. Level 9 takes twice as long and saves under 1%.
     - ``tolerance``: the share by which a cell's height may differ from its width, for rounded coordinates.
+    - ``with_srid``: whether features name their coordinate system, as those of a mosaic do.
+    - ``fragment_bytes``: about how much of a crowded tile, or of a long time vector, one task renders at a time.
     """
 
     schedule: Schedule
@@ -44,6 +46,8 @@ class Tileset:
     cells_without_readings: bool = False
     gzip_level: int = 6
     tolerance: float = 0
+    with_srid: bool = False
+    fragment_bytes: int = 2 << 20
 
     def __post_init__(self) -> None:
         if self.tile_format not in ("pbf", "json"):
@@ -52,6 +56,8 @@ class Tileset:
             raise ValueError(f"the storage is 'table' or 'tree', not {self.storage!r}")
         if self.quantiles < 1:
             raise ValueError(f"the number of quantiles must be positive, not {self.quantiles}")
+        if self.fragment_bytes < 1:
+            raise ValueError(f"the size of a fragment must be positive, not {self.fragment_bytes}")
         names = [name.lower() for name in (*self.measures, *self.temporal_measures)]
         for name in names:
             if _GENERATED.fullmatch(name) or re.search(r"[.`]", name):
@@ -59,6 +65,11 @@ class Tileset:
             if names.count(name) > 1:
                 raise ValueError(f"the measure {name!r} is listed twice")
 
+    @property
+    def scalars(self) -> list[str]:
+        """The columns of a level that become properties as they are."""
+        return [*self.measures, *["srid"] * self.with_srid]
+
     @property
     def vectors(self) -> list[str]:
         """The properties that hold one element per point in time."""
@@ -70,7 +81,7 @@ class Tileset:
         numbers, texts = ["area"], ["id", "geojson"]
         if self.tile_format == "json":
             numbers, texts = [] if self.vectors else ["area", "area_projected"], []
-        return dict.fromkeys([*self.measures, *numbers], "Number") | dict.fromkeys([*texts, *self.vectors], "String")
+        return dict.fromkeys([*self.scalars, *numbers], "Number") | dict.fromkeys([*texts, *self.vectors], "String")
 
     def describe(self) -> str:
         """All settings as text that is the same in every process. A function is known by its name."""

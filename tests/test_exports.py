@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from quadrille.__main__ import main
 from quadrille.files import Folder
+from quadrille.formats.sections import smaller_collections
 from quadrille.grid import Schedule
 from quadrille.jobs import exports, exports_sql, grids, readings
 from quadrille.jobs import inputs_sql as sql
 from quadrille.jobs.inputs import FINE_GRID
-from quadrille.operators.geojson import smaller_collections
 from quadrille.operators.pyramid import sums
 from quadrille.plans import resumable
 from quadrille.plans.config import parse_config
@@ -286,6 +286,7 @@ def test_stored_configurations_are_run_or_refused(runs):
         (config_text({"row_column": 1}), "wrong type"),
         (config_text({"context_variables": [{"name": n, "aggregation": "sum"} for n in ("pop", "POP")]}), "twice"),
         (config_text({"context_variables": [{"name": "x", "aggregation": "sum"}]}), "cannot be the name"),
+        (config_text({"context_variables": [{"name": "pop", "aggregation": "max(1) + sum"}]}), "is not a name"),
     ],
 )
 def test_a_refusal_gives_its_reason(text, reason):

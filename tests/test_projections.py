@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from quadrille.functions.crs import projection, register_projection, registered_srids, utm
+from quadrille.functions.crs import BUILT_IN, projection, utm
 from quadrille.functions.ellipsoid import Ellipsoid
 from quadrille.functions.formula import Formula
 from quadrille.functions.projections import ConformalConic, EqualAreaConic
@@ -80,10 +80,10 @@ def test_a_datum_shift_is_undone_to_within_the_height_that_it_drops(spark):
 
 
 def test_unknown_systems_are_refused_until_registered():
+    register = BUILT_IN | {990001: utm(31)}
+    assert 990001 in register and projection(990001, register) == projection(25831)
     with pytest.raises(ValueError, match="SRID 990001"):
         projection(990001)
-    register_projection(990001, utm(31))
-    assert 990001 in registered_srids() and projection(990001) == projection(25831)
 
 
 @pytest.mark.parametrize(

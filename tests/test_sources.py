@@ -159,7 +159,7 @@ def test_sql_functions_for_a_long_projection(spark):
 
 def test_sql_functions(spark):
     register_sql_functions(spark, 3035)
-    cells = small_table(spark, [(square(0, 0),), ("POINT(1 2)",)], "geom string")
+    cells = small_table(spark, [(square(0, 0),), ("POINT(1",)], "geom string")
     good, bad = cells.selectExpr("tile_x(geom, 14)", "tile_y(geom, 14)", "tile_pixel_line(geom, 14)").collect()
     assert good == (8294, 5642, [(3516, 309), (3529, 183), (3655, 196), (3642, 323), (3516, 309)])
     assert bad == (None, None, None)

@@ -136,9 +136,9 @@ def test_touching_counts_and_the_rim_of_the_world_is_clamped(spark):
     assert touched_tiles(level(spark, [(90, 179)], 3, spec), spec).select("x", "y").collect() == [(7, 0)]
 
 
-def test_a_cell_across_the_antimeridian_is_an_error(spark):
-    spec = GridSpec(800_000, 100_000, 50_000, 32660)
-    with pytest.raises(Exception, match="antimeridian"):
+def test_a_cell_outside_its_projection_is_an_error(spark):
+    spec = GridSpec(90_000_000, 0, 50, 3035)
+    with pytest.raises(Exception, match="leaves its projection"):
         touched_tiles(level(spark, [(0, 0)], 10, spec), spec).collect()
 
 
