@@ -134,9 +134,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs, fit_quality_rules(docs, good_labels(spark, data_dir)), keep=["doc_id"])
 
 
-def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as a masked transcript for each of its roles in turn."""
-    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+def chat_perspectives(spark: SparkSession, data_dir: str, max_messages: int | None = 10_000) -> DataFrame:
+    """Every conversation as a masked transcript for each of its roles in turn. Only an endless one comes in parts."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"), max_messages=max_messages)
 
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

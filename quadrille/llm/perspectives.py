@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.llm.ordering import ranked
 from quadrille.operators.joins import join_per_key
 from quadrille.workspace import materialize
 
@@ -40,21 +41,21 @@ class ChatTemplate:
         return F.concat(F.lit(self.opening), role, F.lit("\n"))
 
 
-def _placed(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Give each message its ``part``: a block of turn numbers, or a finer share if repeated numbers crowd the block."""
-    turn = F.col("turn")
-    block = F.struct("conversation", F.try_subtract(turn, F.pmod(turn, turns_per_part)).alias("first_turn"))
-    blocked = messages.withColumn("block", block)
-    crowded = materialize(blocked.groupBy("block").count().where(F.col("count") > 4 * turns_per_part))
-
-    # Slices are ranges of the hash that orders ties, so the order of messages does not depend on the slicing.
-    slices = F.ceil(F.col("count") / turns_per_part)
-    part = F.struct(
-        "conversation",
-        F.when(slices.isNull(), F.col("block.first_turn")).otherwise(turn).alias("first_turn"),
-        F.when(slices.isNull(), 0).otherwise(F.shiftright(F.col("tie") * slices, 31)).alias("slice"),
-    )
-    return blocked.join(crowded, "block", "left").select(part.alias("part"), "turn", "tie", "speaker", "text")
+def _in_parts(messages: DataFrame, template: ChatTemplate, max_messages: int | None) -> DataFrame:
+    """Give each message its ``part``, and an opening system prompt all parts. Only narrow rows are ranked."""
+    whole = messages.withColumn("part", F.lit(0).cast("bigint"))
+    if max_messages is None:
+        return whole
+    suspects = materialize(messages.groupBy("conversation").count().where(F.col("count") > max_messages))
+    if suspects.isEmpty():
+        return whole
+    key, is_system = ["conversation", "order"], template.is_system(F.col("speaker")).alias("is_system")
+    distinct = ranked(messages.join(suspects, "conversation", "semi").select(*key, is_system).distinct(), key, "place")
+    spans = distinct.groupBy("conversation").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    own, last = (f"({name} - first) div {max_messages}" for name in ("place", "last"))
+    parts = f"if(is_system AND place = first, sequence(0L, {last}), array({own})) AS parts"
+    placed = messages.join(materialize(join_per_key(distinct, spans, key[:1]).selectExpr(*key, parts)), key, "left")
+    return placed.withColumn("part", F.expr("explode(coalesce(parts, array(0L)))"))
 
 
 def _loss_spans(messages: Column, assistant: Column, template: ChatTemplate) -> Column:
@@ -75,7 +76,7 @@ def _loss_spans(messages: Column, assistant: Column, template: ChatTemplate) ->
 def rotate_perspectives(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 512,
+    max_messages: int | None = None,
     conv_id: str = "conv_id",
     turn: str = "turn",
     speaker: str = "role",
@@ -84,46 +85,40 @@ def rotate_perspectives(
     """Render each conversation once for each of its speakers, the system aside. Gives the conversation's id and:
 
     - ``perspective``: the speaker who is the assistant;
-    - ``first_turn`` and ``slice``, which name a part of the conversation;
+    - ``part``, which is 0 unless the conversation was split;
     - ``n_messages``, and ``n_rows`` for the input rows that they came from;
     - ``transcript``;
     - ``loss_spans``: the mask, as half-open offsets in code points from 0, and ``n_loss_chars``, their total length.
 
-    A conversation is one part unless its turn numbers pass a multiple of ``turns_per_part`` or repeat by the thousands.
-    So no task gathers an endless conversation, and nothing is cut off: a perspective's parts, sorted by ``first_turn``
-    (null last) and ``slice``, join up to the whole transcript.
+    A transcript is one value, so a task holds it whole, however long its texts are. Where a conversation may be
+    endless, set ``max_messages``: one with more distinct messages is split after every so many. Each part is then an
+    example of its own, for those who speak in it, and starts with the conversation's opening system prompt.
 
-    Messages go by turn, ties by a hash of speaker and text, and those without a turn form the last part. Repeated rows
-    are one message. A null text is empty, a null speaker is the template's unknown speaker, and the rows without an id
-    are one conversation. A conversation in which only the system speaks is rendered once, with a null perspective and
-    no spans. An empty table gives no rows. Other columns are ignored.
+    Messages go by turn with nulls last, and ties by a hash of speaker and text. Repeated rows are one message. A null
+    text is empty, a null speaker is the template's unknown speaker, and the rows without an id are one conversation. A
+    conversation in which only the system speaks is rendered once, with a null perspective and no spans. An empty table
+    gives no rows. Other columns are ignored, whatever their names.
     """
+    if max_messages is not None and max_messages < 1:
+        raise ValueError(f"a part needs at least one message, not {max_messages}")
+    order = F.struct(F.isnull("turn").alias("is_late"), "turn", F.xxhash64("speaker", "text").alias("tie"))
     messages = turns.select(
-        F.col(conv_id).alias("conversation"),
+        F.struct(F.col(conv_id).alias("id")).alias("conversation"),
         F.col(turn).cast("bigint").alias("turn"),
         F.coalesce(speaker, F.lit(template.unknown_speaker)).alias("speaker"),
         F.coalesce(text, F.lit("")).alias("text"),
-    ).withColumn("tie", F.shiftrightunsigned(F.xxhash64("speaker", "text"), 33))
-    placed = _placed(messages, turns_per_part)
-    message = F.struct("turn", "tie", "speaker", template.defuse(F.col("text")).alias("text"))
-    parts = placed.groupBy("part").agg(
-        F.sort_array(F.collect_set(message)).alias("messages"), F.count("*").alias("n_rows")
-    )
-
-    # Parts meet their perspectives as narrow rows, so that the texts are shuffled only once.
-    owner = F.struct("part.conversation").alias("owner")
-    participant = F.when(~template.is_system(F.col("speaker")), F.col("speaker")).alias("perspective")
-    present = materialize(placed.select(owner, "part", participant).distinct())
-    cast = present.where(F.col("perspective").isNotNull()).select("owner", "perspective").distinct()
-    views = join_per_key(present.select("owner", "part").distinct(), cast, ["owner"], "left")
+    ).withColumn("order", order)
+    message = F.struct("order", "speaker", template.defuse(F.col("text")).alias("text"))
+    gathered = F.sort_array(F.collect_set(message)).alias("messages"), F.count("*").alias("n_rows")
+    parts = _in_parts(messages, template, max_messages).groupBy("conversation", "part").agg(*gathered)
 
+    participants = F.filter(F.array_distinct("messages.speaker"), lambda name: ~template.is_system(name))
     assistant, ending = F.col("perspective"), F.lit(template.closing + "\n")
     rendered = F.transform("messages", lambda m: F.concat(template.header(m["speaker"], assistant), m["text"], ending))
-    rotated = parts.join(views, "part").select(
-        F.col("part.conversation").alias(conv_id),
+    rotated = parts.withColumn("perspective", F.explode_outer(participants)).select(
+        F.col("conversation.id").alias(conv_id),
         "perspective",
-        "part.first_turn",
-        "part.slice",
+        "part",
         F.size("messages").alias("n_messages"),
         "n_rows",
         F.array_join(rendered, "").alias("transcript"),

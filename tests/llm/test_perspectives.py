@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from quadrille.llm import jobs
 from quadrille.llm.perspectives import rotate_perspectives
 from quadrille.workspace import small_table
@@ -15,14 +17,20 @@ def brute_force(messages, assistant):
     return "".join(blocks), [f"{text}<|im_end|>" for who, text in messages if who == assistant]
 
 
-def joined(rotated):
-    whole = defaultdict(lambda: ("", []))
-    for row in sorted(rotated.collect(), key=lambda row: (row.first_turn is None, row.first_turn, row.slice)):
+def examples(rotated):
+    found = {}
+    for row in rotated.collect():
         learned = [row.transcript[start:end] for start, end in row.loss_spans]
-        assert row.n_loss_chars == sum(map(len, learned))
-        transcript, earlier = whole[row.conv_id, row.perspective]
-        whole[row.conv_id, row.perspective] = transcript + row.transcript, earlier + learned
-    return dict(whole)
+        assert row.n_loss_chars == sum(map(len, learned)) and row[:3] not in found
+        found[row[:3]] = row.transcript, learned
+    return found
+
+
+def joined(rotated):
+    """The one transcript of each conversation and perspective."""
+    found = examples(rotated)
+    assert {part for _, _, part in found} == {0}
+    return {key[:2]: example for key, example in found.items()}
 
 
 def conversations(spark, rows):
@@ -40,20 +48,32 @@ def test_the_job_equals_brute_force_and_runs_no_python(spark, corpus_dir):
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
 
-def test_three_speakers_and_a_long_talk_in_parts(spark):
-    talk = [("system", "Be kind 😀"), *((("Ana", "Bo", "Cy")[n % 3], f"é{n}") for n in range(20))]
+@pytest.mark.parametrize("max_messages", [None, 609])
+def test_long_sparse_and_much_repeated_talks_stay_whole(spark, max_messages):
+    talk = [("system", "Be kind 😀"), *((("Ana", "Bo", "Cy")[n % 3], f"é{n}") for n in range(600))]
     talk += [("Ana", prose(0, 100_000))] * 8
-    turns = conversations(spark, [(1, n - 3, *message) for n, message in enumerate(talk)])
-    rotated = rotate_perspectives(turns, turns_per_part=4)
-    assert joined(rotated) == {(1, who): brute_force(talk, who) for who in ("Ana", "Bo", "Cy")}
-    assert max(row.n_messages for row in rotated.collect()) == 4
+    rows = [(1, n - 3, *message) for n, message in enumerate(talk)]
+    rows += [(2, 1000 * n, *message) for n, message in enumerate(talk[:4])] * 683
+    rotated = rotate_perspectives(conversations(spark, rows), max_messages=max_messages)
+    talks = {1: talk, 2: talk[:4]}
+    assert joined(rotated) == {(n, who): brute_force(talks[n], who) for n in talks for who in ("Ana", "Bo", "Cy")}
+
+
+def test_parts_count_distinct_messages_and_repeat_the_system_prompt(spark):
+    talk = [("system", "Be kind"), *(("ab"[n % 2], str(n)) for n in range(9))]
+    rows = [(None, 700 * n, *message) for n, message in enumerate(talk)] * 3 + [(2, 0, "a", "short")]
+    parts = [talk[:4], talk[:1] + talk[4:8], talk[:1] + talk[8:]]
+    expected = {(None, who, n): brute_force(part, who) for n, part in enumerate(parts) for who in "ab"}
+    split = rotate_perspectives(conversations(spark, rows), max_messages=4)
+    assert examples(split) == expected | {(2, "a", 0): brute_force([("a", "short")], "a")}
 
 
-def test_a_crowded_turn_is_sliced_without_changing_the_transcript(spark):
+def test_a_crowded_turn_is_split_without_changing_the_order(spark):
     turns = conversations(spark, [(1, (5, 5, 6, None)[n % 4], "ab"[n % 3 > 0], str(n)) for n in range(400)])
-    sliced = rotate_perspectives(turns, turns_per_part=8)
-    assert joined(sliced) == joined(rotate_perspectives(turns))
-    assert max(row.n_messages for row in sliced.collect()) < 32
+    split = rotate_perspectives(turns, max_messages=25)
+    transcripts = [transcript for (_, who, _), (transcript, _) in sorted(examples(split).items()) if who == "b"]
+    assert "".join(transcripts) == joined(rotate_perspectives(turns))[1, "b"][0]
+    assert {row.n_messages for row in split.collect()} == {25}
 
 
 def test_odd_rows(spark):
