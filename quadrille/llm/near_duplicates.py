@@ -8,6 +8,10 @@ independent trees are grown to reach the wanted recall.
 A large group of near copies would never fall apart. So the members of crowded nodes are first compared with a few
 anchors, and what proves connected gets one label. A node's size then counts only the members outside its largest label.
 No task holds more than a bounded tile of a node, and no table holds pairs beyond the links that span the groups.
+
+Pages of one template, which are alike but just not similar enough, neither fall apart nor get one label. So the members
+of nodes that are still crowded at the full depth are regrouped by their rarest shingles. That prefix filter (Xiao et
+al., 2008) is exact, and it parts all pages that have enough words of their own.
 """
 
 from __future__ import annotations
@@ -20,13 +24,15 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrille.llm.addresses import addressed, join_in_place
+from quadrille.llm.arrays import list_column
 from quadrille.llm.components import compose, connected_components, relabel
 from quadrille.llm.frames import Carried, annotate, document_key, whole_groups
-from quadrille.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES, confirmed_links, plausible_clusters, sketch
+from quadrille.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES, confirmed_links, hashed_sets, plausible_clusters, sketch
+from quadrille.operators.joins import join_per_key
 from quadrille.operators.payloads import map_batches
 from quadrille.workspace import materialize, scratch_scope
 
@@ -43,8 +49,8 @@ _LEAST_LOAD = 4096
 class ChosenPaths:
     """Sets of shingles of ``width`` words are linked if their Jaccard similarity is at least ``percent`` in 100.
 
-    A node of over ``leaf_size`` members is branched, up to ``max_depth`` times in all; what is left then is compared
-    in tiles. ``recall`` is the least chance to find a pair, which holds for one right at the threshold whose nodes
+    A node of over ``leaf_size`` members is branched, up to ``max_depth`` times in all; what is left then is joined
+    exactly. ``recall`` is the least chance to find a pair, which holds for one right at the threshold whose nodes
     are all branched to the full depth. Other pairs are far more likely to be found.
     """
 
@@ -123,28 +129,65 @@ class _Join:
 
     def _leaves(self, members: DataFrame) -> DataFrame:
         """Branch until all nodes are small, and give their members. A node with one label has nothing left to find."""
-        leaves, lead = [], F.col("lead")
+        leaves, is_crowded = [], F.col("rest") > 1
+        members = members.withColumn("is_passive", F.lit(False))
         for depth in range(1, self._settings.max_depth + 1):
-            per_label = members.groupBy("path", "label").agg(
-                F.sum("load").alias("load"), F.bit_xor(F.xxhash64("vertex")).alias("content")
-            )
-            totals = per_label.groupBy("path").agg(
-                F.max_by("label", "load").alias("lead_label"),
-                F.max("load").alias("lead"),
-                (F.sum("load") - F.max("load")).alias("rest"),
-                F.bit_xor("content").alias("content"),
-            )
-            sliced = {"lead": self._slices(lead), "rest": self._slices(F.col("rest"))}
-            nodes = materialize(totals.where(F.col("rest") > 0).withColumns(sliced))
-            is_crowded = (F.col("rest") > 1) & (depth < self._settings.max_depth)
+            nodes = self._nodes(members)
             leaves.append(members.join(nodes.where(~is_crowded), "path"))
             if nodes.where(is_crowded).isEmpty():
                 break
             in_crowds = members.join(nodes.where(is_crowded), "path", "semi")
-            with_tokens = in_crowds.join(self._sets.select("vertex", "tokens"), "vertex")
-            members = materialize(_branch(with_tokens, self._settings.branches))
+            if depth < self._settings.max_depth:
+                with_tokens = in_crowds.join(self._sets.select("vertex", "tokens"), "vertex")
+                members = materialize(_branch(with_tokens, self._settings.branches))
+            else:
+                members = materialize(self._by_rarest_shingles(in_crowds.select("vertex", "load", "label").distinct()))
+                leaves.append(members.join(self._nodes(members), "path"))
         return reduce(DataFrame.unionByName, leaves)
 
+    def _nodes(self, members: DataFrame) -> DataFrame:
+        """The nodes with something to compare, and the slices for their ``lead`` and for the ``rest``.
+
+        Members of the lead need not meet each other. They are those of the ``lead_label``, or if that is null the
+        passive ones, whichever weigh more.
+        """
+        passive_load = F.sum(F.col("load") * F.col("is_passive").cast("int")).alias("passive")
+        per_label = members.groupBy("path", "label").agg(
+            F.sum("load").alias("load"), passive_load, F.bit_xor(F.xxhash64("vertex")).alias("content")
+        )
+        largest, passive = F.max("load"), F.sum("passive")
+        totals = per_label.groupBy("path").agg(
+            F.when(largest >= passive, F.max_by("label", "load")).alias("lead_label"),
+            F.greatest(largest, passive).alias("lead"),
+            (F.sum("load") - F.greatest(largest, passive)).alias("rest"),
+            F.bit_xor("content").alias("content"),
+        )
+        sliced = {name: self._slices(F.col(name)) for name in ("lead", "rest")}
+        return materialize(totals.where(F.col("rest") > 0).withColumns(sliced))
+
+    def _by_rarest_shingles(self, vertices: DataFrame) -> DataFrame:
+        """Make each vertex a member of one node for each of its rarest shingles.
+
+        The rarest shingle that two linked sets share comes early in both: at least ``percent`` of each set follows it,
+        and even more of the smaller one. A member with less behind it than the smaller one needs ``is_passive``.
+        """
+        width, percent = self._settings.width, self._settings.percent
+
+        def listed(texts: pa.Array) -> list:
+            shingles, bounds = hashed_sets(texts, width)
+            return [list_column(shingles.view(np.int64), bounds)]
+
+        vertices = materialize(vertices.join(self._sets.select("vertex", "n_shingles", "address"), "vertex"))
+        texts = join_in_place(self._texts, vertices.select("address", "vertex"), "text")
+        sets = materialize(annotate(texts, "text", "paths array<bigint>", listed, keep=["vertex"]))
+        held = sets.select("vertex", F.explode("paths").alias("path"))
+        shared = join_per_key(held, held.groupBy("path").count().where(F.col("count") > 1), ["path"])
+        behind = F.row_number().over(Window.partitionBy("vertex").orderBy(F.desc("count"), "path")).cast("bigint")
+        placed = shared.withColumn("behind", behind).join(vertices, "vertex")
+        is_passive = F.expr(f"{100 + percent} * behind < {2 * percent} * n_shingles AS is_passive")
+        early = placed.where(f"100 * behind >= {percent} * n_shingles")
+        return early.select("path", "vertex", "load", "label", is_passive)
+
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Links ``a``, ``b`` that span the labels which are connected within any ``tile``."""
         width, percent, min_matches = self._settings.width, self._settings.percent, self._settings.min_matches
@@ -180,12 +223,13 @@ def _branch(members: DataFrame, branches: int) -> DataFrame:
 
 
 def _tiles(leaves: DataFrame) -> DataFrame:
-    """Cover each leaf by pairs of slices, so that any two members meet unless both have its largest label.
+    """Cover each leaf by pairs of slices, so that any two members meet unless both are of its lead.
 
-    The ``rest`` slices of the other labels are numbered first, and the ``lead`` slices after them. Most leaves have
+    The ``rest`` slices of the other members are numbered first, and the ``lead`` slices after them. Most leaves have
     one of each and so are one tile. Leaves with the same members give the same tiles, in whichever tree they are.
     """
-    rest, lead, leads, lot = F.col("rest"), F.col("lead"), F.col("label") == F.col("lead_label"), F.xxhash64("vertex")
+    rest, lead, lot = F.col("rest"), F.col("lead"), F.xxhash64("vertex")
+    leads = F.coalesce(F.col("label") == F.col("lead_label"), "is_passive")
     own = F.when(leads, rest + F.pmod(lot, lead)).otherwise(F.pmod(lot, rest))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.when(leads, rest).otherwise(rest + lead) - 1))
     paired = leaves.select("content", "vertex", "label", own.alias("own"), other.alias("other")).where("own != other")
@@ -224,7 +268,8 @@ def find_near_duplicates(
 
     A null or blank text has an empty set and is a group of its own. A similarity right at the threshold is a link.
     Repeated rows get equal results, and rows that share only their id are separate documents. A null id names a group
-    only if it has no other. An empty table gives no rows. Other columns are ignored.
+    only if it has no other. An empty table gives no rows. Other columns are ignored. A text of over 2 MB is held whole
+    by its task, at some tens of times its size.
     """
     texts = addressed(docs.select(document_key(doc_id, text).alias("key"), F.col(text).alias("text")))
     return _keepers(texts, settings).select(

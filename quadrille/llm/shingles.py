@@ -38,8 +38,8 @@ _CACHED_SHINGLES = 1 << 16
 _split = WordSplitter(rb"[^\x20\x09-\x0D]", lower=True)
 
 
-def sketch(texts: pa.Array, width: int) -> list:
-    """Per text: the size of its set of shingles, a 128-bit digest of that set, and its minwise tokens."""
+def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending 64-bit hashes of each text's distinct shingles, and the bounds between the texts."""
     words = _split(texts)
     starts, lengths, bounds = words.windows(width)
     hashes, shingles = words.hashes(), np.zeros(len(starts), np.uint64)
@@ -49,7 +49,12 @@ def sketch(texts: pa.Array, width: int) -> list:
     for start, stop in pairwise(bounds):
         shingles[start:stop].sort()
     is_new = run_starts(shingles) | run_starts(owners(bounds))
-    shingles, bounds = shingles[is_new], bounds_of(reduce_lists(np.add, is_new, bounds))
+    return shingles[is_new], bounds_of(reduce_lists(np.add, is_new, bounds))
+
+
+def sketch(texts: pa.Array, width: int) -> list:
+    """Per text: the size of its set of shingles, a 128-bit digest of that set, and its minwise tokens."""
+    shingles, bounds = hashed_sets(texts, width)
     digests = [hashlib.blake2b(shingles[start:stop], digest_size=16).digest() for start, stop in pairwise(bounds)]
 
     filled = np.flatnonzero(np.diff(bounds))

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from quadrille.llm import frames, jobs
+from quadrille.llm import frames, jobs, near_duplicates
 from quadrille.llm.components import connected_components
 from quadrille.llm.near_duplicates import ChosenPaths, drop_near_duplicates, find_near_duplicates
 from quadrille.workspace import small_table
@@ -50,6 +50,23 @@ def test_crowded_nodes_lose_no_link(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == brute_force(dict(enumerate(texts)), width=5)
 
 
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    """Most pages have too many words of their own for any link. Some have a twin, and a few are nearly bare."""
+    own_words = [prose(100 + n, 30) for n in range(600)] + [f"{prose(100 + n, 30)} twin" for n in range(20)]
+    own_words += [prose(900 + n, 14 + 2 * n) for n in range(8)]
+    texts, tiled, tiles = [f"{prose(1, 170)} {words}" for words in own_words], [], near_duplicates._tiles
+
+    def counted(leaves):
+        tiled.append(tiles(leaves).distinct().count())
+        return tiles(leaves)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    found = find_near_duplicates(documents(spark, texts), ChosenPaths(leaf_size=8, max_depth=1))
+    expected = brute_force(dict(enumerate(texts)), width=5)
+    assert sorted(map(tuple, found.collect())) == expected and sum(not kept for *_, kept in expected) > 24
+    assert sum(tiled) < 10 * len(texts)
+
+
 def test_pairs_at_the_threshold_are_linked_and_those_below_are_not(spark):
     texts = [prose(n // 2, 104 if n % 2 else 84 if n % 4 else 83) for n in range(2000)]
     rows = find_near_duplicates(documents(spark, texts)).collect()
