@@ -1,8 +1,9 @@
 """One ordered index over the captures of many web archives, by an external k-way merge.
 
-Each task sorts the captures that it reads into runs. Sampled splitters cut the order into ranges of bounded size, and
-the runs are cut there and shuffled as whole slices. One task per range merges its slices with a loser tree. The order
-goes beyond the URL, so that even the history of a single URL is spread over as many ranges as it needs.
+Each task sorts the captures that it reads into runs. Sampled splitters cut the order into even ranges, and the runs are
+cut there and shuffled as whole slices. One task per range merges its slices with a loser tree, as they arrive in order
+of their first keys, so it need not hold the range. The order goes beyond the URL, so that even the history of a single
+URL is spread over as many ranges as it needs.
 """
 
 from __future__ import annotations
@@ -19,17 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from quadrille.llm.arrays import list_column, run_starts
-from quadrille.llm.frames import Carried, annotate, share
+from quadrille.llm.arrays import bounds_of, list_column, run_starts
+from quadrille.llm.frames import Carried, annotate, chunks, share, sizes
 from quadrille.llm.ordering import ranked
 from quadrille.operators.payloads import map_batches
 from quadrille.workspace import materialize, small_table
 
 _SAMPLES_PER_RANGE = 32
 
-# One key per range is broadcast. Beyond this many ranges they grow instead of multiplying.
+# One key per range is broadcast. Beyond this many ranges they grow instead of multiplying, which costs no memory.
 _MAX_RANGES = 200_000
 
+# A task sorts this many rows into one run.
+_RUN_ROWS = 1 << 18
+
 _URL = re.compile(r"(?:([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?(\[[^]]*]|[^/?#:]*)(?::(\d*))?)?([^?#]*)(?:\?([^#]*))?")
 _DEFAULT_PORTS = {"http": "80", "https": "443"}
 
@@ -80,46 +84,76 @@ def _ascending_bytes(number: Column) -> Column:
     return F.unhex(F.lpad(F.hex(F.coalesce(number, lowest).bitwiseXOR(lowest)), 16, "0"))
 
 
-def _splitters(keyed: DataFrame, rows_per_range: int) -> list[bytes]:
+def _splitters(keyed: DataFrame, total: int, rows_per_range: int) -> list[bytes]:
     """Keys that cut the order into even ranges, at least one per core."""
-    total, cores = keyed.count(), keyed.sparkSession.sparkContext.defaultParallelism
+    cores = keyed.sparkSession.sparkContext.defaultParallelism
     n_ranges = min(max(math.ceil(total / rows_per_range), cores), _MAX_RANGES)
     one_in = max(total // (n_ranges * _SAMPLES_PER_RANGE), 1)
     sample = ranked(keyed.select("sort_key").where(F.xxhash64("sort_key") % one_in == 0), ["sort_key"], "place")
     return sorted(bytes(row.sort_key) for row in sample.where((F.col("place") + 1) % _SAMPLES_PER_RANGE == 0).collect())
 
 
-def _merged_ranges(keyed: DataFrame, splitters: list[bytes]) -> DataFrame:
-    """The rows in order, a partition per ``range``, with their history as far as it lies in that range."""
-    shared = share(keyed.sparkSession, splitters)
+def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _RUN_ROWS:
+            yield pa.concat_batches(held).sort_by("sort_key")
+            held = []
+    if held:
+        yield pa.concat_batches(held).sort_by("sort_key")
 
-    def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            run = batch.sort_by("sort_key")
-            range_of = np.array([bisect_right(shared.value, key) for key in run["sort_key"].to_pylist()])
-            starts = np.flatnonzero(run_starts(range_of))
-            yield [range_of[starts], list_column(run.to_struct_array(), np.append(starts, len(run)))]
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        if not (batches := list(batches)):
-            return
-        slices = pa.concat_batches(batches)
-        rows, starts = slices["slice"].flatten(), slices["slice"].offsets.to_pylist()
+def _merged_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.StructArray]:
+    """Merge slices that come by their ``first`` key. No later slice has a row before that key, so those are final."""
+    waiting = []
+    for chunk in chunks(batches, "slice", size):
+        rows = pa.concat_arrays([*waiting, chunk["slice"].flatten()])
+        starts = bounds_of([*map(len, waiting), *sizes(chunk["slice"])]).tolist()
         keys, order = rows.field("sort_key").to_pylist(), []
         for _, run in loser_tree_merge([keys[start:stop] for start, stop in zip(starts, starts[1:])]):
             order.append(starts[run])
             starts[run] += 1
-        rows, position = rows.take(order), np.arange(len(order))
-        new_url, new_payload = (
-            run_starts(pc.dictionary_encode(rows.field(name)).indices.to_numpy()) for name in ("url_key", "digest")
-        )
-        capture_no = position - np.maximum.accumulate(position * new_url)
-        yield [*rows.flatten(), pa.repeat(slices["range"][0], len(order)), position, capture_no, new_url | new_payload]
+        rows, final = rows.take(order), bisect_right(order, chunk["first"][-1].as_py(), key=keys.__getitem__)
+        yield rows[:final]
+        waiting = [rows[final:]]
+    yield from filter(len, waiting)
+
+
+def _merged_ranges(keyed: DataFrame, rows_per_range: int) -> DataFrame:
+    """The rows in order, a partition per ``range``, with their history as far as it lies in that range.
 
-    runs = map_batches(keyed, StructType().add("range", "integer").add("slice", ArrayType(keyed.schema)), cut_runs)
-    history = StructType.fromDDL("range int, position bigint, capture_no bigint, changed boolean")
-    by_range = runs.repartitionById(len(splitters) + 1, "range")
-    return materialize(map_batches(by_range, StructType(keyed.schema.fields + history.fields), merge))
+    At most one slice of each run is waiting to be merged, and slices are short enough for all these to fit a task.
+    """
+    total = keyed.count()
+    splitters = _splitters(keyed, total, rows_per_range)
+    shared = share(keyed.sparkSession, splitters)
+    longest = max(rows_per_range // (total // _RUN_ROWS + len(keyed.inputFiles()) + 1), 1)
+
+    def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for run in _sorted_runs(batches):
+            range_of = np.array([bisect_right(shared.value, key) for key in run["sort_key"].to_pylist()])
+            starts = np.flatnonzero(run_starts(range_of) | (np.arange(len(run)) % longest == 0))
+            slices = list_column(run.to_struct_array(), np.append(starts, len(run)))
+            yield [range_of[starts], run["sort_key"].take(starts), slices]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        done, history_start, last = 0, 0, []
+        for rows in _merged_blocks(batches, rows_per_range):
+            position, after_last = done + np.arange(len(rows)), pa.concat_arrays([*last, rows])
+            new_url, new_payload = (
+                run_starts(pc.dictionary_encode(after_last.field(name)).indices.to_numpy())[len(last) :]
+                for name in ("url_key", "digest")
+            )
+            starts = np.maximum.accumulate(np.where(new_url, position, history_start))
+            yield [*rows.flatten(), position, position - starts, new_url | new_payload]
+            done, history_start, last = done + len(rows), starts[-1], [rows[-1:]]
+
+    slices = StructType().add("range", "integer").add("first", "binary").add("slice", ArrayType(keyed.schema))
+    by_range = map_batches(keyed, slices, cut_runs).repartitionById(len(splitters) + 1, "range")
+    history = StructType([*keyed.schema, *StructType.fromDDL("position bigint, capture_no bigint, changed boolean")])
+    merged = map_batches(by_range.sortWithinPartitions("first"), history, merge)
+    return materialize(merged.withColumn("range", F.spark_partition_id()))
 
 
 def _carried_in(merged: DataFrame) -> DataFrame:
@@ -143,7 +177,7 @@ def capture_histories(captures: DataFrame, rows_per_range: int = 100_000) -> Dat
     - ``changed``: it is the first of that history, or its payload differs from the one before.
 
     Ties go by page id, archive and offset, with nulls first. A null URL has the empty key. Repeated rows take
-    neighbouring places, and an empty table gives no rows.
+    neighbouring places, and an empty table gives no rows. Columns named like the added ones are replaced.
     """
     carried = Carried(captures, ["url_key", "position", "capture_no", "changed"])
     url, time, page_id, archive, offset, digest = (
@@ -154,7 +188,7 @@ def capture_histories(captures: DataFrame, rows_per_range: int = 100_000) -> Dat
     sort_key = F.concat(F.col("url_key").cast("binary"), F.lit(b"\0"), *map(_ascending_bytes, numbers))
     keyed = materialize(with_key.withColumns({"sort_key": sort_key, "digest": F.coalesce(digest, F.lit(""))}))
 
-    merged = _merged_ranges(keyed, _splitters(keyed, rows_per_range))
+    merged = _merged_ranges(keyed, rows_per_range)
     continues = F.col("url_key").eqNullSafe(F.col("last_key"))
     repeats_last = continues & (F.col("position") == 0) & (F.col("digest") == F.col("last_digest"))
     return carried.restore(

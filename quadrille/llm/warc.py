@@ -21,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrille.llm.frames import Carried, annotate, broadcast_if_small, chunks
+from quadrille.llm.addresses import addressed, store_notes
+from quadrille.llm.frames import Carried, annotate
 from quadrille.llm.manifests import ListedFolder
 from quadrille.operators.joins import join_per_key
 from quadrille.operators.payloads import map_batches
+from quadrille.workspace import materialize, scratch_scope
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -84,6 +86,7 @@ def _info_record(name: str, level: int) -> bytes:
     return _record(fields, b"software: quadrille\r\nformat: WARC File Format 1.1\r\n", level)
 
 
+@scratch_scope()
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -98,7 +101,8 @@ def write_archives(
     """Write one record per page, with its HTML in UTF-8 as payload. An archive is closed at ``archive_bytes``.
 
     Of pages with equal payloads of at least ``min_shared_bytes``, the one with the largest id is the response. Payloads
-    are compared by SHA-256, and are shuffled only if the list of shared ones is too large to broadcast.
+    are compared by SHA-256, and never shuffled: revisits are told their response by address. A task holds a few
+    megabytes of pages, or a longer one whole.
 
     Null HTML is the empty payload, a null or empty URL is ``about:blank``, and spaces and control characters in a URL
     are percent-encoded. A page without a time in the column ``captured_at`` is dated 1970. A null id is the smallest.
@@ -106,9 +110,23 @@ def write_archives(
     manifest. Other columns are ignored. A folder that has a manifest already is refused.
     """
     target = ListedFolder(pages.sparkSession, folder)
+    micros = F.unix_micros((F.col(captured_at) if captured_at else F.lit(None)).cast("timestamp"))
+    capture = F.struct(
+        F.col(page_id).cast("bigint").alias("page_id"),
+        F.zeroifnull(micros).alias("micros"),
+        F.col(url).cast("binary").alias("url"),
+    )
+    rows = pages.select(capture.alias("capture"), F.coalesce(F.col(html).cast("binary"), F.lit(b"")).alias("payload"))
+    rows = addressed(rows)
+    revisits = store_notes(_revisits(rows.where(F.length("payload") >= min_shared_bytes)))
+
+    def with_originals(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for chunk, places, notes in revisits.beside(batches, "payload"):
+            originals = dict(zip(places.tolist(), notes.to_pylist()))
+            yield from (page | {"original": originals.get(n)} for n, page in enumerate(chunk.to_pylist()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        pending = chain.from_iterable(chunk.to_pylist() for chunk in chunks(batches, "payload"))
+        pending = with_originals(batches)
         for number, first in enumerate(pending):
             with target.create(number, ".warc.gz") as (name, stream):
                 size = stream.write(_info_record(name, gzip_level))
@@ -118,24 +136,15 @@ def write_archives(
                         break
             yield [[name], [n_records], [size]]
 
-    micros = F.unix_micros((F.col(captured_at) if captured_at else F.lit(None)).cast("timestamp"))
-    capture = F.struct(
-        F.col(page_id).cast("bigint").alias("page_id"),
-        F.zeroifnull(micros).alias("micros"),
-        F.col(url).cast("binary").alias("url"),
-    )
-    rows = pages.select(capture.alias("capture"), F.coalesce(F.col(html).cast("binary"), F.lit(b"")).alias("payload"))
-    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    shared = (
-        rows.where(F.length("payload") >= min_shared_bytes)
-        .groupBy("content")
-        .agg(F.max("capture").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    joined = rows.join(broadcast_if_small(shared, "content", "original.url"), "content", "left")
-    original = F.when(F.col("original") != F.col("capture"), F.col("original")).alias("original")
-    records = joined.select("capture", original, "payload")
-    target.commit(map_batches(records, "file string, n_records bigint, n_bytes bigint", write))
+    target.commit(map_batches(rows, "file string, n_records bigint, n_bytes bigint", write))
+
+
+def _revisits(rows: DataFrame) -> DataFrame:
+    """The ``address`` of each page whose payload another one stores, with the fields of that one's capture."""
+    hashed = materialize(rows.select("address", "capture", F.unhex(F.sha2("payload", 256)).alias("content")))
+    latest = hashed.groupBy("content").agg(F.max("capture").alias("original"), F.count("*").alias("copies"))
+    joined = join_per_key(hashed, latest.where(F.col("copies") > 1), ["content"])
+    return joined.where(F.col("original") != F.col("capture")).select("address", "original.*")
 
 
 def _members(file: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:

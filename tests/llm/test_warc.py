@@ -11,11 +11,11 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from quadrille.llm import frames, jobs
+from quadrille.llm import capture_index, frames, jobs, warc
 from quadrille.llm.capture_index import capture_histories, loser_tree_merge, url_key
 from quadrille.llm.warc import CAPTURE_COLUMNS, fetch_payloads, read_captures, write_archives
 from quadrille.workspace import small_table
-from tests.llm.support import assert_passed_through, prose, table_rows, with_clashes
+from tests.llm.support import assert_passed_through, assert_read_in_place, prose, table_rows, with_clashes
 
 
 def plain_records(folder):
@@ -94,7 +94,21 @@ def test_odd_pages_round_trip_and_damage_is_noticed(spark, tmp_path, monkeypatch
         read_captures(spark, str(tmp_path)).collect()
 
 
-def test_histories_continue_across_ranges(spark):
+def test_payloads_reach_the_writer_unshuffled_with_broadcasts_off(spark, corpus_dir, tmp_path, configure, monkeypatch):
+    def checked(rows, *given):
+        assert_read_in_place(rows, pages)
+        return map_batches(rows, *given)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pages, map_batches = jobs.read_table(spark, corpus_dir, "pages"), warc.map_batches
+    monkeypatch.setattr(warc, "map_batches", checked)
+    write_archives(pages, str(tmp_path))
+    assert {fields["WARC-Type"] for fields, _ in plain_records(tmp_path)} == {"warcinfo", "response", "revisit"}
+
+
+@pytest.mark.parametrize("most_ranges", [2, 1000])
+def test_histories_continue_across_ranges_and_merged_blocks(spark, monkeypatch, most_ranges):
+    monkeypatch.setattr(capture_index, "_MAX_RANGES", most_ranges)
     generator = random.Random(0)
     urls = ["http://hot.example/"] * 400 + [f"http://{generator.choice('agz')}.example/{n % 50}" for n in range(400)]
     given = [
