@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ CHUNK_BYTES = 2 << 20
 
 # Bytes of rows that an executor hands to Python at a time, after `bound_batches`.
 BATCH_BYTES = 3 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The most that is broadcast of a table whose size depends on the data.
 BROADCAST_BYTES = 32 << 20
@@ -72,9 +74,20 @@ def bound_batches(spark: SparkSession) -> None:
 
     By default a batch has tens of megabytes, and executor and worker each hold several copies of it outside the heap.
     """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, BATCH_BYTES)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+@contextmanager
+def bounded_batches(spark: SparkSession) -> Iterator[None]:
+    """`bound_batches` for one block, after which the session is as it was."""
+    was_unset = spark.conf.get(BATCH_SETTING, None) is None
+    bound_batches(spark)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(BATCH_SETTING)
 
 
 def annotate(

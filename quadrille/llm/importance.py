@@ -32,12 +32,13 @@ _split = WordSplitter(rb"[0-9a-z\x80-\xff]", rb"\S", lower=True)
 class Resampling:
     """``buckets`` is the size of both models, and ``smoothing`` a count that is added to each bucket of the target.
 
-    Weights are scaled to texts of ``nominal_tokens``. Otherwise length alone would put a document at an extreme.
+    Weights are scaled to texts of ``nominal_tokens``. With None they are the models' plain ratio, in which length
+    alone puts a document at an extreme.
     """
 
     buckets: int = 1 << 16
     smoothing: float = 50.0
-    nominal_tokens: int = 512
+    nominal_tokens: int | None = 512
     seed: int = 0
 
 
@@ -109,7 +110,7 @@ def _draw(texts: DataFrame, log_ratios: np.ndarray, fraction: float, settings: R
 
     weighed = materialize(annotate(texts, "text", "n_tokens bigint, log_ratio double", weigh, keep=narrow))
     uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(settings.seed)), 12) + 0.5) / 2.0**52
-    log_weight = F.try_divide(F.col("log_ratio") * settings.nominal_tokens, "n_tokens")
+    log_weight = F.try_divide(F.col("log_ratio") * (settings.nominal_tokens or F.col("n_tokens")), "n_tokens")
     noisy = weighed.withColumns({"log_weight": log_weight, "priority": log_weight - F.log(-F.log(uniform))})
     k = math.floor(fraction * weighed.count() + 0.5)
     drawn = ranked(noisy, [F.desc("priority"), "key"], "draw")
@@ -132,7 +133,8 @@ def resample(
     - ``kept``: the place is among the first k, the fraction of all rows rounded to the nearest.
 
     A null or blank text has no weight, comes last and is never kept. Ties go by id, and repeated rows take neighbouring
-    places. An empty table gives no rows. Other columns are ignored.
+    places. An empty table gives no rows. Other columns are ignored. A text of over 2 MB is held whole by its task, at
+    some tens of times its size.
     """
     texts = docs.select(document_key(doc_id, text).alias("key"), F.col(text).alias("text"))
     drawn = _draw(texts, log_ratios, fraction, settings)

@@ -15,9 +15,10 @@ def ngrams(text):
     return [*tokens, *zip([None, *tokens], tokens)]
 
 
-def test_weights_equal_those_of_unhashed_models(spark):
+@pytest.mark.parametrize("nominal_tokens", [512, None])
+def test_weights_equal_those_of_unhashed_models(spark, nominal_tokens):
     texts = [*ODD_TEXTS, *(prose(n, 30, vocabulary=4 + n % 3) for n in range(20))]
-    target, settings = texts[::3], Resampling(buckets=1 << 22, smoothing=2)
+    target, settings = texts[::3], Resampling(buckets=1 << 22, smoothing=2, nominal_tokens=nominal_tokens)
     in_target, in_raw = (Counter(gram for text in corpus for gram in ngrams(text)) for corpus in (target, texts))
     scale = in_target.total() / in_raw.total()
 
@@ -26,7 +27,8 @@ def test_weights_equal_those_of_unhashed_models(spark):
     for row in rows:
         grams = ngrams(texts[row.doc_id])
         total = sum(math.log((in_target[gram] + 2) / (scale * in_raw[gram] + 2)) for gram in grams)
-        assert row.log_weight == (pytest.approx(total * 1024 / len(grams)) if grams else None)
+        length_scale = 1024 / len(grams) if grams and nominal_tokens else 1
+        assert row.log_weight == (pytest.approx(total * length_scale) if grams else None)
     priorities = [row.priority for row in rows[:-3]]
     assert priorities == sorted(priorities, reverse=True)
     assert [(row.draw, row.kept) for row in rows] == [(n, n < 10) for n in range(len(texts))]
@@ -69,3 +71,10 @@ def test_odd_rows_and_no_labels(spark, empty_dir):
     assert [(*row[:2], row.kept) for row in kept] == [(n, text, "mine") for n, text in zip([1, 1, 1, None], "aabc")]
     assert_passed_through(kept[0])
     assert jobs.importance_selection(spark, empty_dir).count() == 0
+
+
+def test_repeated_rows_that_straddle_the_cut_all_go(spark):
+    ratios = count_ngrams(documents(spark, ["best best", "good"]), Resampling.buckets)
+    docs = documents(spark, ["best", "good", "good", "poor"], [1, 2, 2, 3])
+    kept = [sorted(row.doc_id for row in keep_resampled(docs, ratios, share).collect()) for share in (0.5, 0.75)]
+    assert kept == [[1], [1, 2, 2]]
