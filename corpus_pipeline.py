@@ -1,8 +1,12 @@
 """From raw documents to token ids for training: filter, select, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder with ``labels`` and
-``benchmark``. All but the last return the columns that they were given, whatever those are named. An empty table
-stays empty through every stage. Stages bound the size of the session's Arrow batches, if it has not done so itself.
+``benchmark``. Stages need only ``doc_id`` and ``text``, and all but the last return the columns that they were given,
+whatever those are named. An empty table stays empty through every stage. In each, a text of over 2 MB is held whole by
+its task, at some tens of times its size.
+
+A stage's result is lazy, so a stage that is called on its own leaves the session's Arrow batches bounded, unless the
+session has a bound of its own. `run` leaves the session as it was.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quadrille.llm.bpe import BytePairCodec, encode_texts
 from quadrille.llm.decontamination import remove_contamination
-from quadrille.llm.frames import Carried, bound_batches
+from quadrille.llm.frames import Carried, bound_batches, bounded_batches
 from quadrille.llm.importance import fit_to_labels, keep_resampled
 from quadrille.llm.jobs import WORD_TOKENIZER, good_labels, read_table
 from quadrille.llm.near_duplicates import drop_near_duplicates
@@ -20,21 +24,29 @@ from quadrille.llm.pieces import read_tokenizer
 from quadrille.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from quadrille.workspace import output_folder, scratch_scope, write_parquet
 
+# The most that the selection keeps. The rules have removed the labelled junk by then, so the labels would keep all.
+SELECTED_SHARE = 0.99
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules or the trees reject, and so null and empty texts. Repeated rows fare alike."""
+    """Drop what the fixed rules or the trees reject, and so null and empty texts.
+
+    Repeated rows fare alike, and a document right at a rule's limit or at the trees' threshold stays.
+    """
     bound_batches(spark)
     forest, carried = fit_quality_rules(docs, good_labels(spark, sf_dir)), Carried(docs)
     return carried.restore(apply_quality_rules(carried.rows, forest, text=carried["text"]).where("kept"))
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents drawn as most like those labelled good, in the proportion that the labels have.
+    """Keep the documents drawn as most like those labelled good, in the labels' share or `SELECTED_SHARE` if less.
 
-    Texts without a token go, repeated rows fare alike, and without labels all other documents stay.
+    Texts without a token go, and without labels all other documents stay. Only repeated rows can tie in the draw, and
+    if they straddle the cut they all go.
     """
     bound_batches(spark)
-    return keep_resampled(docs, *fit_to_labels(docs, good_labels(spark, sf_dir)))
+    log_ratios, share = fit_to_labels(docs, good_labels(spark, sf_dir))
+    return keep_resampled(docs, log_ratios, min(share, SELECTED_SHARE) if log_ratios.any() else share)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,16 +59,18 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of the texts, and correct ``n_chars`` where something was cut.
+    """Cut benchmark passages out of the texts, and where something was cut correct ``n_chars``, if it is there.
 
     A document that is left without a letter or digit goes. All others stay, with null texts and repeated rows.
     """
     bound_batches(spark)
     carried = Carried(docs)
-    text, n_chars, was_cut = carried["text"], carried["n_chars"], F.col("n_removed") > 0
+    text, was_cut = carried["text"], F.col("n_removed") > 0
     cleaned = remove_contamination(carried.rows, read_table(spark, sf_dir, "benchmark"), text=text)
-    measured = cleaned.withColumn(n_chars, F.when(was_cut, F.length(text)).otherwise(F.col(n_chars)))
-    return carried.restore(measured.where(~was_cut | F.col(text).rlike(r"[\p{L}\p{N}]")))
+    if "n_chars" in docs.columns:
+        n_chars = carried["n_chars"]
+        cleaned = cleaned.withColumn(n_chars, F.when(was_cut, F.length(text)).otherwise(F.col(n_chars)))
+    return carried.restore(cleaned.where(~was_cut | F.col(text).rlike(r"[\p{L}\p{N}]")))
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,6 +93,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's ``documents``. Each stage's result is stored under its name and read back."""
     folder, docs = output_folder(spark, output, "corpus_pipeline"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope():
+        with scratch_scope(), bounded_batches(spark):
             docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
