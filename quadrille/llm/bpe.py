@@ -163,6 +163,8 @@ def encode_texts(
 
     No token is added, and there is no truncation or padding. A special token that a text spells out gets its own id.
     A null or empty text has no ids, repeated rows get equal ids, and an empty table gives no rows.
+    Columns named like the added ones are replaced. A text of over 2 MB is held whole by its task, at some tens of
+    times its size.
     """
     shared = share(docs.sparkSession, codec)
 

@@ -114,6 +114,7 @@ def find_contamination(
     A null or empty text has no words, and an item without words has no phrase. A phrase never runs from one document
     into the next, and a document longer than a shard is a shard of its own. Repeated rows get equal results. An item
     with a null id hits words but is not listed. An empty benchmark hits nothing, and an empty corpus gives no rows.
+    Columns named like the added ones are replaced.
     """
     read_items = _benchmark_reader(benchmark)
 

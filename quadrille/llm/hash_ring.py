@@ -70,7 +70,8 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
 
     The rows are shuffled once, by ranges of the ring. Rows with the same key, null included, start at the same place
     and enter by a hash of their content. So a key that holds much of the table is spread over tasks, and overflows into
-    as many shards as it needs. Repeated rows get slots of their own, and an empty table gives no rows.
+    as many shards as it needs. Repeated rows get slots of their own, and an empty table gives no rows. Columns named
+    like the added ones are replaced.
     """
     carried = Carried(rows, ["shard", "slot", "home_shard"])
     content = F.xxhash64(F.to_json(F.struct(*carried.names)))

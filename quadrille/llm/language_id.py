@@ -210,6 +210,9 @@ def identify_language(
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
     Repeated rows get equal results, and an empty table gives no rows.
+
+    Columns named like the added ones are replaced. A text of over 2 MB is held whole by its task, at some tens of
+    times its size.
     """
     shared = share(docs.sparkSession, code)
 

@@ -127,6 +127,9 @@ def apply_quality_rules(
 
     A null or empty text has no words and fails. A score equal to the threshold is kept. Repeated rows get equal
     results, and an empty table gives no rows.
+
+    Columns named like the added ones are replaced. A text of over 2 MB is held whole by its task, at some tens of
+    times its size.
     """
 
     def judge(texts: pa.Array) -> list:

@@ -4,10 +4,19 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quadrille.llm import jobs
+from quadrille.llm.frames import BATCH_SETTING
 from quadrille.llm.pieces import read_tokenizer
 from quadrille.workspace import small_table
 from tests.llm import test_decontamination, test_near_duplicates, test_quality_rules
-from tests.llm.support import assert_passed_through, assert_read_in_place, prose, table_rows, with_clashes, write_tables
+from tests.llm.support import (
+    assert_passed_through,
+    assert_read_in_place,
+    documents,
+    prose,
+    table_rows,
+    with_clashes,
+    write_tables,
+)
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_root, tmp_path):
@@ -22,7 +31,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_root,
     assert not any(test_quality_rules.brute_force(text)[-1] for text in ruled.values())
     assert after_rules[0, 0] <= 1 and after_rules[1, 0] > 0.85 * given[1, 0]
     assert after_selection[1, 0] > 0.98 * after_rules[1, 0]
-    assert selected.items() <= ruled.items()
+    assert distinct.items() < selected.items() < ruled.items() and len(ruled) < len(table_rows(data_dir, "documents"))
     assert set(distinct) == {doc_id for doc_id, _, _, kept in test_near_duplicates.brute_force(selected, 5) if kept}
 
     items = [tuple(row.values()) for row in table_rows(data_dir, "benchmark")]
@@ -74,5 +83,15 @@ def test_stages_filter_stored_texts_where_they_lie(spark, tmp_path):
         assert_read_in_place(result, docs)
 
 
-def test_an_empty_corpus(spark, empty_dir):
-    assert corpus_pipeline.run(spark, empty_dir).count() == 0
+def test_every_stage_runs_on_ids_and_texts_alone(spark, tmp_path):
+    data_dir = write_tables(tmp_path, benchmark=[(1, prose(9, 25))])
+    docs = documents(spark, [f"{prose(1, 30)} {prose(9, 25)}", prose(2, 20), prose(3, 19)])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, data_dir)
+    assert sorted(row.doc_id for row in docs.collect()) == [0, 1]
+
+
+def test_an_empty_corpus_and_an_unchanged_session(spark, empty_dir):
+    session = spark.newSession()
+    assert corpus_pipeline.run(session, empty_dir).count() == 0
+    assert session.conf.get(BATCH_SETTING, None) is None

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -7,7 +9,7 @@ import pytest
 from quadrille.llm import jobs
 from quadrille.llm.language_id import design_codewords, fit_language_code, identify_language
 from quadrille.workspace import small_table
-from tests.llm.support import assert_passed_through, documents, table_rows, with_clashes, write_tables
+from tests.llm.support import assert_passed_through, documents, table_rows, with_clashes, words_of, write_tables
 
 LABELLED = "doc_id bigint, text string, lang string"
 
@@ -32,6 +34,34 @@ def test_codewords_lie_far_apart(n_languages):
     assert distances.min() > 0.3 * code.shape[1] and (np.ptp(code, axis=0) == 2).all()
 
 
+def ngrams(text):
+    padded = (f" {word.lower()} " for word in words_of(text, r"[a-z\x80-\U0010FFFF]+", lower=True))
+    return [w[k : k + n] for w in padded for n in range(1, 6) for k in range(len(w) - n + 1) if w[k : k + n] != " "]
+
+
+def test_predictions_equal_plain_ngram_counts_and_decoding(spark):
+    rows, counts = [(n, invented(n % 3, n, 3), "abc"[n % 3]) for n in range(12)], defaultdict(Counter)
+    for _, text, language in rows:
+        counts[language].update(ngrams(text))
+    buckets, texts = 1 << 22, [invented(n % 4, 50 + n, 1 + n % 2).title() + "!" for n in range(12)]
+    code = fit_language_code(small_table(spark, rows, LABELLED).coalesce(1), buckets=buckets)
+
+    def keenest(gram, sides, side):
+        shares = (counts[name][gram] / counts[name].total() for name, own in zip("abc", sides) if own == side)
+        return math.log(max(shares) + 0.01 / buckets)
+
+    for text, row in zip(texts, identify_language(documents(spark, texts).coalesce(1), code).collect(), strict=True):
+        grams, losses = ngrams(text), Counter()
+        for sides, (slope, offset), trust in zip(code.codewords.T, code.calibration, code.reliability.T):
+            evidence = sum(keenest(gram, sides, 1) - keenest(gram, sides, -1) for gram in grams)
+            log_odds = (slope * evidence + offset * len(grams)) / (len(grams) + 40)
+            for name, side, weight in zip("abc", sides, trust):
+                losses[name] += weight * math.log1p(math.exp(-side * log_odds))
+        best, second, _ = sorted(losses, key=losses.get)
+        score = 1 / sum(math.exp(3 * (losses[best] - loss)) for loss in losses.values())
+        assert row[2:] == (best, pytest.approx(score, abs=1e-4), second, losses[second] - losses[best] < 1)
+
+
 def test_held_out_accuracy(spark, corpus_dir, texts):
     truth = {row["doc_id"]: row["lang"] for row in table_rows(corpus_dir, "documents")}
     rows = jobs.document_languages(spark, corpus_dir).collect()

@@ -68,3 +68,18 @@ def test_without_labels_only_the_fixed_rules_reject(spark, empty_dir):
     assert [row.kept for row in rows] == [False, True, True, False, False, True]
     assert_passed_through(rows[0])
     assert jobs.quality_verdicts(spark, empty_dir).count() == 0
+
+
+def test_flattened_trees_score_as_a_recursive_walk_does():
+    features = np.random.default_rng(1).integers(0, 9, (300, 3)).astype(float)
+    forest = fit_forest(features, features[:, 0] * features[:, 1] > 3 * features[:, 2], [1, 0, -1])
+
+    def walk(node, row):
+        left, right = forest.children[node]
+        if left == node:
+            return forest.value[node]
+        return walk(right if row[forest.feature[node]] > forest.threshold[node] else left, row)
+
+    on_thresholds = features + 0.5
+    margins = np.array([forest.prior + sum(walk(root, row) for root in forest.roots) for row in on_thresholds])
+    assert np.ptp(margins) > 5 and np.allclose(forest.probabilities(on_thresholds), 1 / (1 + np.exp(-margins)))
