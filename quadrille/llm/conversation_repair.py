@@ -79,7 +79,7 @@ def _row_moves(initial: str, fault: str, is_last: bool, costs: EditCosts) -> Ite
 
 
 def _diagnosed(rows: DataFrame) -> DataFrame:
-    """Narrow rows with their ``sequence``, ``position`` and ``fault``, and what lies between them and the row before."""
+    """Narrow rows with their ``sequence``, ``position`` and ``fault``, and how they follow the row before."""
     ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
     narrow = rows.select(
         "address",
@@ -159,7 +159,8 @@ class Repair:
 
     def _script(self) -> DataFrame:
         notes = self.decisions.select("address", "sequence", "position", "fault", "start", "letters")
-        edits = join_in_place(self.rows, notes, "text").selectExpr("*", "posexplode(split(letters, '')) AS (step, edit)")
+        decided = join_in_place(self.rows, notes, "text")
+        edits = decided.selectExpr("*", "posexplode(split(letters, '')) AS (step, edit)")
         opens_as_system = f"start = {_NOBODY} AND startswith(letters, 'K') AND startswith(role, 's')"
         spoken = f"int(start = {_USER}) + length(replace(left(letters, step), 'D')) - int({opens_as_system})"
         return edits.select(
@@ -212,8 +213,8 @@ def repair_conversations(
 ) -> Repair:
     """Find the cheapest edits after which the initials of each conversation's roles match ``(s?(ua)+)?``.
 
-    A row's fault is the first of: 'blank', if its text is only ASCII white space; 'duplicate', if an earlier row has its
-    role and text; 'truncated', if it does not end in '.', '!' or '?'. Blank and duplicate rows must be deleted. Of
+    A row's fault is the first of: 'blank', if its text is only ASCII white space; 'duplicate', if an earlier row has
+    its role and text; 'truncated', if it does not end in '.', '!' or '?'. Blank and duplicate rows must be deleted. Of
     equally cheap scripts, the one whose letters come first in ASCII order is taken.
 
     Rows go by turn with nulls first. Ties go by role, by the first 32 characters of the text and then by its SHA-256,
