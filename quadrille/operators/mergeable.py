@@ -16,12 +16,11 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from quadrille.operators.payloads import map_batches
+from quadrille.operators.payloads import key_starts, map_batches
 
 
 class Mergeable(ABC):
@@ -142,7 +141,7 @@ class Fold(Mergeable):
             waiting, states = [], []
             for batch in filter(len, batches):
                 listed = pa.concat_batches([*waiting, batch.drop_columns("_state")])
-                starts, values = _key_starts(listed), batch["_state"]
+                starts, values = key_starts(listed), batch["_state"]
                 edges = np.append(starts[len(waiting) :] - len(waiting), len(batch)).tolist()
                 if edges[0]:
                     states[0] = combine(states[0], summarise(values[: edges[0]]))
@@ -160,12 +159,6 @@ def _schema(rows: DataFrame, keys: Sequence[str], name: str, kind: str) -> Struc
     return StructType([*rows.select(*keys).schema, StructField(name, DataType.fromDDL(kind))])
 
 
-def _key_starts(keys: pa.RecordBatch) -> np.ndarray:
-    """The first row of each run of equal keys, which may be of any type and null."""
-    ends = [pc.run_end_encode(column).run_ends.to_numpy() for column in keys]
-    return np.unique(np.concatenate([[0], *ends]))[:-1]
-
-
 @dataclass(frozen=True)
 class _ValueAtShare:
     percent: int

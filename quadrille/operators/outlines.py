@@ -1,19 +1,23 @@
 """Dissolving cells into polygons.
 
-Only the corners where an outline turns are gathered, so a polygon's group is as large as its own text, however many
-cells lie inside.
+Only the corners where an outline turns are traced, many polygons at a time. So a task holds no more of a polygon than
+goes into its text, however many cells lie inside.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import batched, pairwise
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrille.formats.wire import offsets_of
+from quadrille.functions.formula import double
+from quadrille.functions.text import plain_number_sql
 from quadrille.grid import GridSpec
-from quadrille.operators.payloads import flat_map_rows
+from quadrille.operators.payloads import key_starts, map_batches
 
 # The four cells around a grid point are the bits 2 * north + east. For each pattern of filled ones at which an outline
 # turns, the cells that it bends around. Where two meet only at the point, each empty one gets a turn of its own.
@@ -34,36 +38,71 @@ def dissolve(cells: DataFrame, spec: GridSpec, by: Sequence[str]) -> DataFrame:
         points.groupBy(*by, "y", "x")
         .agg(F.bit_or("filled").alias("filled"))
         .selectExpr("*", f"explode(CASE filled {bends} END) AS bit")
-        .groupBy(*by)
-        .agg(F.expr("collect_list(array(x, y, bit % 2, bit div 2, int(bit_count(filled) = 1))) AS turns"))
+        .repartition(*by)
+        .sortWithinPartitions(*by, F.desc("y"), "x")
     )
-    x0, y0, size = spec.x0, spec.y0, spec.size
 
-    def describe(corners: list[list[int]]) -> list[tuple]:
-        rings = _rings(corners)
-        sides = sum(abs(a[0] - b[0]) + abs(a[1] - b[1]) for ring in rings for a, b in pairwise(ring))
-        texts = (",".join(f"{x0 + size * x:.17g} {y0 + size * y:.17g}" for x, y in ring) for ring in rings)
-        return [(len(rings) - 1, float(sides * size), f"POLYGON(({'),('.join(texts)}))".encode())]
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows in _whole_polygons(batches, list(by)):
+            starts = key_starts(rows.select(list(by)))
+            polygon = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(rows)))
+            x, y, filled, bit = (rows[name].to_numpy() for name in ("x", "y", "filled", "bit"))
+            following = _following(polygon, x, y, east=bit % 2, north=bit // 2, convex=np.bitwise_count(filled) == 1)
+            sides = np.bincount(polygon, np.abs(x[following] - x) + np.abs(y[following] - y))
+            firsts, bounds, visited = _rings(following)
+            rings = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([x[visited], y[visited]], "xy"))
+            per_polygon = pa.ListArray.from_arrays(offsets_of(np.bincount(polygon[firsts])), rings)
+            yield [*rows.select(list(by)).take(starts), sides, per_polygon]
 
-    return flat_map_rows(turns, describe, ["turns"], "holes bigint, perimeter double, geom string", by)
+    schema = turns.selectExpr(*by, "0D AS sides", "array(array(struct(x, y))) AS rings").schema
+    origin = {"x": double(spec.x0), "y": double(spec.y0)}
+    x, y = (plain_number_sql(f"({origin[axis]} + {double(spec.size)} * _p.{axis})") for axis in "xy")
+    ring_texts = f"transform(rings, _ring -> array_join(transform(_ring, _p -> {x} || ' ' || {y}), ','))"
+    return map_batches(turns, schema, trace).selectExpr(
+        *by,
+        "size(rings) - 1L AS holes",
+        f"sides * {double(spec.size)} AS perimeter",
+        f"'POLYGON((' || array_join({ring_texts}, '),(') || '))' AS geom",
+    )
+
+
+def _whole_polygons(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut only between polygons."""
+    unfinished = []
+    for batch in batches:
+        if last := key_starts(batch.select(by))[-1]:
+            yield pa.concat_batches([*unfinished, batch[:last]])
+            unfinished = []
+        unfinished.append(batch[last:])
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
+def _following(
+    polygon: np.ndarray, x: np.ndarray, y: np.ndarray, east: np.ndarray, north: np.ndarray, convex: np.ndarray
+) -> np.ndarray:
+    """The turn after each, given whether its arms point east and north. A ring keeps the filled cells on its left.
+
+    Along a row or a column of the grid, a polygon's turns pair up in order.
+    """
+    following = np.empty(len(x), np.int64)
+    for is_vertical, keys in enumerate(((east, x, y, polygon), (north, y, x, polygon))):
+        a, b = np.lexsort(keys).reshape(-1, 2).T
+        leaves_from_a = ((east[a] ^ north[a]) == convex[a]) == is_vertical
+        following[np.where(leaves_from_a, a, b)] = np.where(leaves_from_a, b, a)
+    return following
 
 
-def _rings(turns: list[list[int]]) -> list[list[tuple[int, int]]]:
-    """Join turns into closed rings. Each is x, y, whether its arms point east and north, and whether it is convex.
+def _rings(following: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each ring's first turn, the bounds between the closed rings, and their turns in order.
 
-    Along a row or a column of the grid, the turns pair up in order. A ring keeps the filled cells on its left.
+    Every turn looks back for the first of its ring, twice as far with each pass.
     """
-    x, y, east, north, convex = zip(*turns)
-    following = {}
-    for is_vertical, order in enumerate((zip(y, x, east, range(len(x))), zip(x, y, north, range(len(x))))):
-        for (*_, a), (*_, b) in batched(sorted(order), 2):
-            leaves_from_a = (east[a] ^ north[a] == convex[a]) == is_vertical
-            following |= {a: b} if leaves_from_a else {b: a}
-    rings = []
-    for turn in sorted(following, key=lambda n: (-y[n], x[n])):
-        ring = [(x[turn], y[turn])]
-        while turn in following:
-            turn = following.pop(turn)
-            ring.append((x[turn], y[turn]))
-        rings += [ring] if len(ring) > 1 else []
-    return rings
+    first, place, earlier, reach = np.arange(len(following)), np.zeros_like(following), np.argsort(following), 1
+    while (found := first[earlier] < first).any():
+        first, place = np.where(found, first[earlier], first), np.where(found, place[earlier] + reach, place)
+        earlier, reach = earlier[earlier], 2 * reach
+    firsts, ring, sizes = np.unique(first, return_inverse=True, return_counts=True)
+    bounds, visited = offsets_of(sizes + 1), np.repeat(firsts, sizes + 1)
+    visited[bounds[ring] + place] = np.arange(len(following))
+    return firsts, bounds, visited

@@ -6,6 +6,7 @@ import gzip
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,12 @@ def map_batches(
     return df.mapInArrow(run, fields)
 
 
+def key_starts(keys: pa.RecordBatch) -> np.ndarray:
+    """The first row of each run of equal keys, which may be of any type and null."""
+    ends = [pc.run_end_encode(column).run_ends.to_numpy() for column in keys]
+    return np.unique(np.concatenate([[0], *ends]))[:-1]
+
+
 def flat_map_rows(
     df: DataFrame,
     function: Callable[..., Iterable[tuple]],

@@ -34,11 +34,12 @@ def test_every_zoom_has_the_aggregates_of_all_rows_under_a_cell(spark, configure
 
     def plainly(values):
         known = sorted(value for value in values if value is not None)
-        ranked = [known[math.ceil(len(known) * 9 / 10) - 1], known[0], fmean(known), sum(known)] if known else [None] * 4
+        ranked = [known[(9 * len(known) - 1) // 10], known[0], fmean(known), sum(known)] if known else [None] * 4
         return *ranked, len(set(known)), " ".join(sorted(map(str, values)))
 
     measures = dict(zip("abcdef", (percentile(90), percentile(0), TRUE_MEAN, "sum", DISTINCT_VALUES, LISTED)))
-    cells = small_table(spark, rows, "i long, j long, kind string, v long").withColumns(dict.fromkeys(measures, F.col("v")))
+    cells = small_table(spark, rows, "i long, j long, kind string, v long")
+    cells = cells.withColumns(dict.fromkeys(measures, F.col("v")))
     levels = build_pyramid(cells.repartition(3), FINE_GRID, schedule, measures, by=["kind"]).drop("cell_size")
     assert_same_rows(levels.collect(), [(*key, *plainly(values)) for key, values in under.items()])
 
@@ -80,7 +81,8 @@ def test_a_configuration_names_aggregates_of_spark_of_the_session_and_of_the_cal
     run_config(spark, text, str(tmp_path), {"cells": grid}, aggregates={"True_Mean": TRUE_MEAN})
     types = {"id": "string", "pop": "double", "rev": "double", "jobs": "bigint"}
     features = read_features(spark, Tileset(Schedule([(14, 1)])), str(tmp_path), types).select(*types).distinct()
-    assert sorted(features.collect()) == [("12_0_0", 41**2 + 121**2, 5, 15), ("14_0_0", 41, 3, 7), ("14_0_1", 121, 11, 11)]
+    expected = [("12_0_0", 41**2 + 121**2, 5, 15), ("14_0_0", 41, 3, 7), ("14_0_1", 121, 11, 11)]
+    assert sorted(features.collect()) == expected
 
 
 @pytest.mark.parametrize("name", ["nonesuch", "sqrt", "corr", "collect_list", "explode", "lag", "typeof", "sum(1)+max"])

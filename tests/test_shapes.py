@@ -157,7 +157,8 @@ def assert_outline(row, part, size):
     assert row.holes == len(rings) - 1 == len(list(pieces(frame - part))) - 1
 
 
-def test_random_patterns_dissolve_into_valid_polygons(spark):
+def test_random_patterns_dissolve_into_valid_polygons(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
     dice = random.Random(3)
     cells = {cell for cell in product(range(-15, 15), repeat=2) if dice.random() < 0.65}
     table = small_table(spark, [(*cell, 1.0) for cell in cells], "i long, j long, pop double")
