@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from operator import call
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -12,31 +10,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadrille.formats import geojson, mvt
+from quadrille.formats import mvt
 from quadrille.formats.sections import COUNT_BYTES
+from quadrille.functions.formula import fence
 from quadrille.functions.text import quoted_name
-from quadrille.operators.payloads import flat_map_rows, map_batches, unpack
+from quadrille.operators.payloads import decompress_tiles, map_batches, unpack
 
 # Uncompressed bytes of vector tiles that are decoded together.
 _DECODED_BYTES = 2 << 20
 
-# What damaged bytes or a document of the wrong shape can raise while being read.
-_DAMAGE = (ValueError, LookupError, TypeError, AttributeError, OverflowError, RecursionError)
+# The types that a property can be read as, each with the types of JSON values that it takes.
+_JSON_TYPES = {"string": "STRING", "bigint": "BIGINT", "double": "BIGINT|DOUBLE|DECIMAL"}
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-def _text(value: Any) -> bytes | None:
-    return value.encode(errors="replace") if type(value) is str else None
+# The points of the geometry _g, without those that close its rings; null if its coordinates do not suit its type.
+_LINE = "ARRAY<ARRAY<DOUBLE>>"
+_LINES = f"""CASE
+    WHEN _g.type IN ('MultiPoint', 'LineString') THEN array(try_cast(_g.coordinates AS {_LINE}))
+    WHEN _g.type IN ('MultiLineString', 'Polygon') THEN try_cast(_g.coordinates AS ARRAY<{_LINE}>)
+    WHEN _g.type = 'MultiPolygon' THEN flatten(try_cast(_g.coordinates AS ARRAY<ARRAY<{_LINE}>>)) END"""
+_VERTICES = f"""CASE
+    WHEN _g IS NULL OR _g.type = 'GeometryCollection' THEN 0
+    WHEN _g.type = 'Point' THEN int(array_size(try_cast(_g.coordinates AS ARRAY<DOUBLE>)) > 0)
+    ELSE aggregate({_LINES}, 0, (_n, _line) -> _n + if(exists(_line, _p -> _p IS NULL), NULL, array_size(_line))
+        - int(endswith(_g.type, 'Polygon') AND array_size(_line) > 1 AND _line[0] <=> element_at(_line, -1))) END"""
 
-
-def _integer(value: Any) -> int | None:
-    return value if type(value) is int and -(2**63) <= value < 2**63 else None
-
-
-def _number(value: Any) -> float | None:
-    return float(value) if type(value) in (float, int) else None
-
-
-_READERS = {"string": _text, "bigint": _integer, "double": _number}
+# Collections nest to any depth. Their simple members are the objects without further objects inside.
+_MEMBERS = """transform(regexp_extract_all(to_json(geometry.geometries), '[{][^{}]*+[}]', 0),
+    _member -> from_json(_member, 'type string, coordinates variant, geometries variant'))"""
+_ALL_VERTICES = f"""aggregate(
+    if(geometry.type <=> 'GeometryCollection', {_MEMBERS}, array(geometry)), 0, (_sum, _g) -> _sum + {_VERTICES})"""
 
 
 def tile_features(
@@ -48,20 +52,7 @@ def tile_features(
     null. Tiles of format 'json' are read as GeoJSON and all others as vector tiles. A tile that does not
     decode completely gives a single row, with nothing but its keys and the ``error``.
     """
-    names, readers = list(properties), [_READERS[kind] for kind in properties.values()]
-    features, vertices, decode_binary = geojson.decode_features, geojson.count_vertices, mvt.decode_features
-
-    def from_text(data: bytes | None) -> list[tuple]:
-        status, content = unpack(data)
-        if content is not None:
-            try:
-                return [
-                    (number, *map(call, readers, found), vertices(geometry), None)
-                    for number, (found, geometry) in enumerate(features(content, names), 1)
-                ]
-            except _DAMAGE:
-                status = "undecodable"
-        return [(None,) * (len(readers) + 2) + (status,)]
+    names, decode_binary = list(properties), mvt.decode_features
 
     def from_binary(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for rows, statuses, contents in _unpacked(batches):
@@ -77,7 +68,34 @@ def tile_features(
     columns = _ddl({"feature_no": "int", **properties, "vertices": "int", "error": "string"})
     is_text = tile_format.eqNullSafe("json")
     binary = map_batches(tiles.where(~is_text).select(*keys, payload), _schema(tiles, keys, columns), from_binary)
-    return binary.union(flat_map_rows(tiles.where(is_text), from_text, [payload], columns, keys))
+    return binary.union(_text_features(tiles.where(is_text).select(*keys, payload), keys, payload, properties))
+
+
+def _text_features(tiles: DataFrame, keys: Sequence[str], payload: str, properties: Mapping[str, str]) -> DataFrame:
+    """`tile_features` of GeoJSON. Python only unpacks the tiles. Values of unknown type are parsed as variants.
+
+    The parser stops at the end of a document, so it is given a further member to find behind the tile.
+    """
+    geometry = "geometry struct<type string, coordinates variant, geometries variant>"
+    feature = f"struct<{geometry}, properties struct<{_ddl(dict.fromkeys(properties, 'variant'))}>>"
+    schema = f"tile struct<type string, features array<{feature}>>, ends boolean, damage string"
+    text = F.concat(F.lit('{"tile":'), F.try_validate_utf8(F.col("content").cast("string")), F.lit(',"ends":true}'))
+    document = F.from_json(text, schema, _STRICT_JSON).alias("_doc")
+    parsed = decompress_tiles(tiles, payload).select(*keys, "status", document)
+
+    values = []
+    for name, kind in properties.items():
+        value = f"_f.properties.{quoted_name(name)}"
+        fits = f"schema_of_variant({value}) RLIKE '^(?:{_JSON_TYPES[kind]})'"
+        values.append(f"if({fits}, try_cast({value} AS {kind}), NULL) AS {quoted_name(name)}")
+    values.append(f"if(_f IS NULL, NULL, transform(array(_f.geometry), geometry -> {_ALL_VERTICES})[0]) AS vertices")
+    is_collection = "_doc.ends AND _doc.damage IS NULL AND _doc.tile.type = 'FeatureCollection'"
+    found = f"if({is_collection}, transform(_doc.tile.features, _f -> struct({', '.join(values)})), NULL) AS _found"
+    is_whole = "forall(_found, _f -> _f.vertices IS NOT NULL)"
+    error = f"if({is_whole}, NULL, if(status IN ('gzip', 'plain'), 'undecodable', status)) AS error"
+    judged = fence(fence(parsed).selectExpr(*keys, "status", found)).selectExpr("*", error)
+    rows = judged.selectExpr(*keys, "error", "posexplode(if(error IS NULL, _found, array(NULL))) AS (_place, _feature)")
+    return rows.selectExpr(*keys, "_place + if(error IS NULL, 1, NULL)", "_feature.*", "error")
 
 
 def geojson_properties(tiles: DataFrame, keys: Sequence[str], payload: str, properties: Mapping[str, str]) -> DataFrame:
@@ -112,7 +130,7 @@ def section_properties(
     with_layer: bool = False,
 ) -> DataFrame:
     """`mvt_properties` for payloads that are `tile_sections`, or yield them. A task holds a few sections at a time."""
-    vectors = {name: kind for name, kind in properties.items() if kind not in _READERS}
+    vectors = {name: kind for name, kind in properties.items() if kind not in _JSON_TYPES}
     stored = {**properties, **dict.fromkeys(vectors, "string")}
     decode_binary = mvt.decode_features
 

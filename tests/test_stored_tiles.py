@@ -160,6 +160,27 @@ def published(runs):
     return cells, refused
 
 
+def test_geojson_of_any_geometry_is_counted_and_wrong_shapes_are_refused(spark):
+    def collection(*features):
+        return json.dumps({"features": features, "type": "FeatureCollection"}).encode()
+
+    ring = [[0, 0], [1, 0], [1, 1.5], [0.0, 0]]
+    line = {"type": "LineString", "coordinates": ring}
+    polygon = {"type": "Polygon", "coordinates": [ring, ring[:2], []]}
+    inner = {"type": "GeometryCollection", "geometries": [polygon]}
+    nested = inner | {"geometries": [line, inner]}
+    empty = [{"geometry": {"type": "Point", "coordinates": []}}, {}]
+    sound = collection({"geometry": nested, "properties": {"n": 2**63, "v": 1e300}}, *empty, {"properties": {"n": 1.0}})
+    # Deliberately malformed for the test.
+    broken = [sound + b"]", sound[:-1], sound.replace(b"1.5", b"NaN"), sound.replace(b'"v"', b'"\xff"'), b"[]", b""]
+    broken += [collection(7), collection(None)]
+    broken += [collection({"geometry": line | {"type": kind}}) for kind in ("Arc", "Polygon")]
+    tiles = small_table(spark, enumerate([sound, collection(), *broken]), "tile int, data binary")
+    rows = tile_features(tiles, ["tile"], "data", F.lit("json"), {"n": "bigint", "v": "double"}).collect()
+    expected = [(0, 1, None, 1e300, 9, None), *((0, number, None, None, 0, None) for number in (2, 3, 4))]
+    assert rows == expected + [(2 + n, None, None, None, None, "undecodable") for n in range(len(broken))]
+
+
 def test_a_grid_is_recovered_from_its_tiles(spark, runs):
     (cells, refused), run = published(runs), runs(stored_tiles.grid_from_tiles)
     expected = [(*c, len(tiles), found.get("homes"), found.get("floor_space")) for c, (tiles, found) in cells.items()]
