@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from quadrille.files import Folder, qualify
 from quadrille.sinks.stored_table import Batch
-from quadrille.workspace import scratch_scope
+from quadrille.workspace import materialize, scratch_scope
 
 # Takes the rows of one batch. After a failure it is given the same batch again and must not count it twice.
 BatchSink = Callable[[DataFrame, Batch], None]
@@ -101,9 +101,10 @@ def catch_up(
             files = dict(rows.select("_path", "_version").distinct().collect())
             spans = arrival_spans(rows, arrival, min(math.ceil(_bytes_of(files) / limit), _MAX_SPANS))
             plans.write(name, json.dumps({"table": table, "files": files, "spans": spans}).encode())
-        for number, span in enumerate(json.loads(plans.read(name))["spans"], batch.number * _MAX_SPANS):
+        parts = _split(rows.drop("_path", "_version"), json.loads(plans.read(name))["spans"])
+        for number, part in enumerate(parts, batch.number * _MAX_SPANS):
             with scratch_scope():
-                sink(rows.where(span).drop("_path", "_version"), Batch(batch.feed, number))
+                sink(part, Batch(batch.feed, number))
 
     # A stream wants a folder or a pattern, and the pattern also matches a table that is a single file.
     pattern = re.sub(r"[^/]+\Z", r"{\g<0>}", table)
@@ -121,6 +122,15 @@ def arrival_spans(rows: DataFrame, arrival: str, count: int) -> list[str]:
     return [f"NOT ({start}) AND {end}" for start, end in pairwise(["false", *up_to, "true"])]
 
 
+def _split(rows: DataFrame, spans: list[str]) -> list[DataFrame]:
+    """The rows of each span. For more than two, storing them by span once costs less than a scan for each."""
+    if len(spans) <= 2:
+        return list(map(rows.where, spans))
+    cases = " ".join(f"WHEN {span} THEN {number}" for number, span in enumerate(spans))
+    stored = materialize(rows.withColumn("span_no", F.expr(f"CASE {cases} END")), "span_no")
+    return [stored.where(F.col("span_no") == number).drop("span_no") for number in range(len(spans))]
+
+
 def _bytes_of(versions: dict[str, str]) -> int:
     return sum(int(version.partition("@")[0]) for version in versions.values())
 
