@@ -41,16 +41,21 @@ MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
 
 
 def encode_features(
-    offsets: np.ndarray, rings: pa.Array, properties: list[pa.Array], values_before: int = 0
+    offsets: np.ndarray,
+    rings: pa.Array,
+    properties: list[pa.Array],
+    values_before: int = 0,
+    deferred: Sequence[int] = (),
 ) -> tuple[pa.Array, int]:
     """The features and values of a layer, for each run of rows. A row is a closed pixel ring and its properties.
 
     The first run continues a layer that lists ``values_before`` values. Also gives how many the last run's lists.
+    The last row's properties with the ``deferred`` numbers refer to values that the caller appends in that order.
     """
     tile_of_row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     listed = np.zeros(len(offsets) - 1, np.int64)
     listed[0] = values_before
-    tags, values = _tags_and_values(tile_of_row, properties, listed)
+    tags, values = _tags_and_values(tile_of_row, properties, listed, deferred)
     features = bytes_field(FEATURE, concat(tags, bytes([GEOMETRY_TYPE, POLYGON]), _geometries(rings)))
     return concat(join_runs(features, offsets), *values), int(listed[-1])
 
@@ -70,8 +75,18 @@ def layer_head(layer: str, keys: list[str], extent: int) -> bytes:
 
 def tile_head(layer_size: int) -> bytes:
     """What comes before the one layer of a tile."""
-    groups = [layer_size >> shift & 127 | 128 for shift in range(0, layer_size.bit_length(), 7)]
-    return bytes([LAYER, *groups[:-1], groups[-1] & 127])
+    return _field_head(LAYER, layer_size)
+
+
+def text_value_head(size: int) -> bytes:
+    """What comes before a text of this many bytes in a layer's table of values."""
+    inner = _field_head(STRING, size)
+    return _field_head(VALUE, len(inner) + size) + inner
+
+
+def _field_head(key: int, size: int) -> bytes:
+    groups = [size >> shift & 127 | 128 for shift in range(0, size.bit_length() or 1, 7)]
+    return bytes([key, *groups[:-1], groups[-1] & 127])
 
 
 def _text_fields(key: int, texts: list[str]) -> bytes:
@@ -94,7 +109,7 @@ def _geometries(rings: pa.Array) -> pa.Array:
 
 
 def _tags_and_values(
-    tile_of_row: np.ndarray, columns: list[pa.Array], already_listed: np.ndarray
+    tile_of_row: np.ndarray, columns: list[pa.Array], already_listed: np.ndarray, deferred: Sequence[int]
 ) -> tuple[pa.Array, list[pa.Array]]:
     """Each row's (key, value) numbers and, per value type, each tile's distinct values, which are counted in."""
     rows, tiles = len(tile_of_row), tile_of_row[-1] + 1
@@ -108,6 +123,8 @@ def _tags_and_values(
         tags[row, keys[column]] = np.column_stack([keys[column], already_listed[tile_of_row[row]] + places])
         already_listed += sizes
         tables.append(table)
+    for place, key in enumerate(deferred, already_listed[-1]):
+        tags[-1, key] = key, place
     return packed_field(TAGS, tags.reshape(rows, -1), np.arange(rows + 1)), tables
 
 
@@ -163,8 +180,8 @@ class _Layers:
         self.reader = reader = Reader(tiles)
         self.layers = layers = reader.fields(reader.payloads).having(LAYER)
         self._parts = reader.fields(layers, long_with=LAYER_KEYS)
-        self.features, self.keys, self.values = features, *tables = [self._parts.having(k) for k in (FEATURE, KEY, VALUE)]
-        self.members = reader.fields(features)
+        features, *tables = (self._parts.having(key) for key in (FEATURE, KEY, VALUE))
+        self.features, self.members, (self.keys, self.values) = features, reader.fields(features), tables
 
         numbers, feature = reader.numbers(self.members.having(TAGS, ONE_TAG))
         is_paired = np.bincount(feature, minlength=len(features.key)) % 2 == 0

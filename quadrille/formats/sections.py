@@ -1,4 +1,4 @@
-"""Reading back the library's own tiles in bounded memory, by cutting their bytes into parts that decode on their own."""
+"""Reading back the library's own tiles in bounded memory, by cutting them into parts that decode on their own."""
 
 from __future__ import annotations
 

@@ -51,7 +51,7 @@ def register_geometry_functions(spark: SparkSession, used_by: str | None = None)
       their points, the centre of their area and the middle of their bounds;
     - ``to_degrees(point, system)``, ``point_tile(lon, lat, z)``: a point in WGS 84, and the XYZ tile of such a point;
     - ``home_tile_in(geom, z, system)``, ``tile_x_in(...)``, ``tile_y_in(...)``: the tile of the centroid;
-    - ``tile_pixel_line_in(geom, z, system)``: all points of all parts in that tile's pixels: upward, floored, unclipped;
+    - ``tile_pixel_line_in(geom, z, system)``: all its points in that tile's pixels: upward, floored and unclipped;
     - the table ``fishnet(row_count, col_count, width, height, x0, y0)``: a dense grid of ``i``, ``j``, ``geom``.
 
     Spark takes some seconds to check them all. Given a statement as ``used_by``, only those that it needs are defined.

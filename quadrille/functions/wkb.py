@@ -18,7 +18,7 @@ def geometry_text_sql(column: str) -> str:
 
 
 def bits_sql(digits: str, little: str) -> str:
-    """SQL for the integer that some digits spell. Reversing them also swaps the halves of each byte, which is undone."""
+    """SQL for the integer of some digits. Reversing them also swaps the halves of each byte, which is undone."""
     halves = f"{0x0F0F0F0F0F0F0F0F}L"
     plain, turned = (f"bigint(conv({spelling}, 16, -10))" for spelling in (digits, f"reverse({digits})"))
     swapped = f"transform(array({turned}), _t -> shiftleft(_t & {halves}, 4) | (shiftright(_t, 4) & {halves}))[0]"
@@ -30,7 +30,8 @@ def _integer(place: str, digits: int) -> str:
 
 
 # From the ``_bits`` of a double to its value, exactly. Infinity and NaN become infinite.
-DOUBLE_OF_BITS = f"""if(_bits < 0, -1D, 1D) * ((_bits & {2**52 - 1}L) + if(shiftright(_bits, 52) & 2047 = 0, 0L, {2**52}L))
+DOUBLE_OF_BITS = f"""if(_bits < 0, -1D, 1D)
+    * ((_bits & {2**52 - 1}L) + if(shiftright(_bits, 52) & 2047 = 0, 0L, {2**52}L))
     * pow(2D, greatest(shiftright(_bits, 52) & 2047, 1) - 1075)"""
 _COORDINATES = f"""transform(
     transform(array(_point, _point + 16), _at -> {_integer("_at", 16)}), _bits -> {DOUBLE_OF_BITS})"""

@@ -25,6 +25,7 @@ from quadrille.tileset import Tileset
 from quadrille.workspace import materialize, output_folder, run_together, scratch_scope, small_table
 
 _MAIN_TILESET = Tileset(FINE_ZOOMS, sums("pop", "rev"), tile_format="pbf", storage="table", quantiles=5)
+_FULL_DETAIL = Tileset(Schedule([(10, 1), (8, 1)]), sums("pop", "jobs"), fragment_bytes=1 << 18)
 
 # The share by which squares of unknown origin may be inexact.
 _ROUNDING = 1e-6
@@ -83,6 +84,13 @@ def grid_to_mvt_tree(spark: SparkSession, data_dir: str, output: str | None = No
     return _export(spark, data_dir, tileset, output)
 
 
+def full_detail_tileset(
+    spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
+    """Every cell unmerged in a few very large vector tiles, for offline maps that enlarge the tiles they have."""
+    return _export(spark, data_dir, _FULL_DETAIL, output, replace)
+
+
 @scratch_scope()
 def any_projection_tileset(
     spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False

@@ -18,6 +18,7 @@ from quadrille.jobs.inputs_sql import (
 from quadrille.jobs.legends_sql import FINE_LEVELS
 
 _LEVELS = pyramid(VALID_GRID, halving(14, 6), sums("pop", "rev", "jobs"))
+_UNMERGED_LEVELS = pyramid(VALID_GRID, [(10, 1), (8, 1)], sums("pop", "jobs"))
 _STREET_LEVELS = pyramid(VALID_GRID, STREET_ZOOMS, sums("pop", "jobs"))
 
 
@@ -29,6 +30,7 @@ GRID_TO_MVT_TILE_TABLE = _per_tile(carried(_LEVELS), TABLE_ADDRESS, "pop", "rev"
 GRID_TO_GEOJSON_TILE_TABLE = _per_tile(homes(_STREET_LEVELS), TABLE_ADDRESS, "pop", "jobs")
 GRID_TO_GEOJSON_TREE = _per_tile(homes(_LEVELS), tree_address("json"), "pop", "rev")
 GRID_TO_MVT_TREE = _per_tile(carried(_LEVELS), tree_address("pbf"), "pop", "jobs")
+FULL_DETAIL_TILESET = _per_tile(carried(_UNMERGED_LEVELS), TABLE_ADDRESS, "pop", "jobs")
 TILE_EXPORT_RESUME = _per_tile(homes(_LEVELS), tree_address("json"), "pop")
 
 # The tiles of a world that simply goes on eastward, with their columns folded back at the end.

@@ -128,6 +128,7 @@ class Fragments:
                 opening, closing = (Deflated.of(data, 1) for data in frame(size))
                 parts = chain([opening], (Deflated(*part[4:]) for part in chain([row], own)), [closing])
                 yield address, features, b""
-                yield from ((address, 0, data) for data in (spliced(parts) if gzipped else map(Deflated.inflated, parts)))
+                for data in spliced(parts) if gzipped else map(Deflated.inflated, parts):
+                    yield address, 0, data
 
         return join

@@ -10,23 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.formats.deflate import Deflated
 from quadrille.formats.sections import CLOSING, FEATURE, OPENING, PROPERTIES
 from quadrille.formats.wire import join_runs
 from quadrille.functions.formula import fence
-from quadrille.grid import CELL, CORNERS, LEVEL_CELL, TILE, GridSpec, Mosaic
-from quadrille.operators.fragments import (
-    DEFLATED,
-    FRAGMENT,
-    Fragments,
-    Piece,
-    gather,
-    in_order,
-    key_runs,
-    render_fragments,
-)
+from quadrille.grid import CELL, CORNERS, TILE, GridSpec, Mosaic
+from quadrille.operators.fragments import FRAGMENT, Fragments, Piece, gather, in_order, key_runs, render_fragments
 from quadrille.operators.geometry import cell_areas, cell_centres, cell_corners
-from quadrille.operators.payloads import flat_map_rows
 from quadrille.operators.tile_stream import TileStream
 from quadrille.operators.tiling import assign_tiles
 
@@ -75,14 +64,14 @@ def point_features(
 ) -> DataFrame:
     """Like `polygon_features`, but each cell is only its centre. ``vectors`` are further properties, as JSON text.
 
-    Where they are null, the feature is left open for its `range_fragments`.
+    Where they are null, the feature is left open for its long vectors.
     """
     point = F.expr(f"""concat('{{"type":"Point","coordinates":', {_position("lon", "lat")}, '}}')""")
     cells = cell_centres(in_order(gather(homes)), spec).withColumn("geojson", point)
     if not vectors:
         return _with_feature(cells, F.concat(as_json(F.struct(*measures)), F.lit("}")))
     static = F.regexp_replace(as_json(F.struct(*measures)), r"}\z", ",") if measures else F.lit("{")
-    listed = F.concat(*(part for n, name in enumerate(vectors) for part in (_member(name, n), name)), F.lit("}}"))
+    listed = F.concat(*map(F.concat, map(F.lit, member_openings(vectors)), vectors), F.lit("}}"))
     return _with_feature(cells, F.concat_ws("", static, listed))
 
 
@@ -105,40 +94,16 @@ def feature_collections(features: DataFrame) -> TileStream:
     return TileStream(features.select(*TILE, F.concat(F.lit(","), "_feature").alias("listed")), encode)
 
 
-def collection_fragments(features: DataFrame, level: int, ranges: DataFrame | None = None) -> Fragments:
-    """`feature_collections` for the cells of crowded tiles, and the `range_fragments` of their open features."""
+def collection_fragments(features: DataFrame, level: int) -> Fragments:
+    """`feature_collections` for the cells of crowded tiles."""
     listed = features.select(*FRAGMENT, F.expr("concat(if(_offset = 0, '', ','), _feature) AS listed"))
     parts = render_fragments(listed, lambda rows: _joined(rows, [len(rows)])[0].as_py(), level)
-    frame = OPENING.encode(), CLOSING.encode()
-    return Fragments(parts if ranges is None else parts.unionByName(ranges), lambda size: frame)
+    return Fragments(parts, lambda size: (OPENING.encode(), CLOSING.encode()))
 
 
-def range_texts(ranges: DataFrame, vectors: Sequence[str], level: int) -> DataFrame:
-    """Render and compress the ranges of `ranged_time_vectors`. By ``place``, they are the rest of their features."""
-    texts = []
-    for number, name in enumerate(vectors):
-        opening = F.when(F.col("is_first"), F.concat(_member(name, number), F.lit("["))).otherwise(",")
-        closing = F.when(F.col("is_last"), "]}}" if name == vectors[-1] else "]").otherwise("")
-        texts.append(F.struct(opening.alias("opening"), as_json(F.col(name)).alias("array"), closing.alias("closing")))
-    rows = ranges.select(*LEVEL_CELL, "range_no", F.posexplode(F.array(*texts)).alias("vector", "text"))
-
-    def compress(opening: bytes, array: bytes, closing: bytes) -> list[tuple]:
-        return [Deflated.of(opening + array[1:-1] + closing, level)]
-
-    parts = [F.col(f"text.{part}").cast("binary") for part in ("opening", "array", "closing")]
-    placed = rows.withColumn("place", F.array(F.col("vector").cast("bigint"), "range_no"))
-    return flat_map_rows(placed, compress, parts, DEFLATED, [*LEVEL_CELL, "place"])
-
-
-def range_fragments(texts: DataFrame, open_cells: DataFrame) -> DataFrame:
-    """Put `range_texts` behind their cell, which must be the last of its fragment."""
-    placed = texts.join(open_cells.select(*FRAGMENT, *CELL), LEVEL_CELL)
-    behind = {"place": F.array_prepend("place", F.col("_fragment")), "features": F.lit(0).cast("bigint")}
-    return placed.withColumns(behind).drop("_fragment", *CELL)
-
-
-def _member(name: str, number: int) -> Column:
-    return F.lit("," * (number > 0) + json.dumps(name, ensure_ascii=False) + ":")
+def member_openings(names: Sequence[str]) -> list[str]:
+    """The text before the value of each of some consecutive members of an object."""
+    return ["," * (n > 0) + json.dumps(name, ensure_ascii=False) + ":" for n, name in enumerate(names)]
 
 
 def _joined(rows: pa.RecordBatch, ends: list[int]) -> pa.Array:

@@ -69,21 +69,32 @@ def encode_vector_tiles(pairs: DataFrame, measures: Sequence[str], layer: str) -
     return TileStream(features, encode)
 
 
-def vector_tile_fragments(crowded: DataFrame, measures: Sequence[str], layer: str, level: int) -> Fragments:
+def vector_tile_fragments(
+    crowded: DataFrame, measures: Sequence[str], layer: str, level: int, vectors: Sequence[str] = ()
+) -> Fragments:
     """`encode_vector_tiles` for the cells of crowded tiles, with every fragment encoded on its own.
 
     A feature names its values by their place in the whole layer's table. So a first pass counts each fragment's
-    distinct values, and a running sum of these counts tells it where its own part of the table begins.
+    distinct values, and a running sum of these counts tells it where its own part of the table begins. The measures
+    that are ``vectors`` may be null in a fragment's last cell. Its long vectors must then follow the fragment.
     """
     names = _property_names(measures)
+
+    def deferred(rows: pa.RecordBatch) -> list[int]:
+        return [names.index(name) for name in vectors if not rows[name][-1].is_valid]
+
+    def count(rows: pa.RecordBatch) -> tuple[int]:
+        return (count_values(rows.select(names).columns) + len(deferred(rows)),)
+
     properties = _features(gather(crowded), measures, "_fragment").drop("ring")
-    sizes = map_fragments(properties, "values bigint", lambda rows: (count_values(rows.select(names).columns),))
+    sizes = map_fragments(properties, "values bigint", count)
     before = F.sum("values").over(Window.partitionBy(*TILE).orderBy("_fragment")) - F.col("values")
     numbered = crowded.join(materialize(sizes.select(*FRAGMENT, before.alias("_listed"))), FRAGMENT)
 
     def render(rows: pa.RecordBatch) -> bytes:
         listed, everything = rows["_listed"][0].as_py(), np.array([0, len(rows)])
-        return encode_features(everything, rows["ring"], rows.select(names).columns, listed)[0][0].as_py()
+        (encoded,), _ = encode_features(everything, rows["ring"], rows.select(names).columns, listed, deferred(rows))
+        return encoded.as_py()
 
     head = layer_head(layer, names, EXTENT)
     parts = render_fragments(_features(gather(numbered), measures, "_fragment", "_listed"), render, level)

@@ -87,7 +87,8 @@ def _ranges(steps: DataFrame, vectors: Sequence[str], longest: int) -> DataFrame
             firsts = [first for _, start, end in key_runs(batch, LEVEL_CELL) for first in range(start, end, longest)]
             bounds = np.array([*firsts, len(batch)], np.int32)
             arrays = [pa.ListArray.from_arrays(bounds, batch[name]) for name in vectors]
-            yield [*batch.select([*LEVEL_CELL, "is_first"]).take(firsts), batch["is_last"].take(bounds[1:] - 1), *arrays]
+            is_last = batch["is_last"].take(bounds[1:] - 1)
+            yield [*batch.select([*LEVEL_CELL, "is_first"]).take(firsts), is_last, *arrays]
 
     order = [*LEVEL_CELL, vectors[0]]
     schema = steps.withColumns({name: F.array(name) for name in vectors}).schema

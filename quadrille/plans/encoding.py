@@ -17,12 +17,11 @@ from quadrille.operators.geojson import (
     feature_collections,
     point_features,
     polygon_features,
-    range_fragments,
-    range_texts,
 )
+from quadrille.operators.long_vectors import as_members, as_values, behind_their_cells
 from quadrille.operators.mvt import encode_vector_tiles, vector_tile_fragments
 from quadrille.operators.pyramid import at_every_zoom, can_skip_levels
-from quadrille.operators.temporal import ranged_time_vectors, time_vectors
+from quadrille.operators.temporal import ranged_time_vectors
 from quadrille.operators.tile_stream import TileStream
 from quadrille.operators.tiling import assign_tiles, touched_tiles
 from quadrille.tileset import Tileset
@@ -42,50 +41,47 @@ def encode_placed(
 ) -> TileStream:
     """Encode the rows of `place_cells`. GeoJSON with time vectors shows cells as points.
 
-    Vectors are JSON text, or null for the cells whose `range_texts` are given as ``long_vectors``. Whether a tile counts
-    as crowded decides only which tasks render it, never what it holds.
+    Vectors are JSON text, or null for the cells whose rendered ranges are in ``long_vectors``. Whether a tile counts as
+    crowded decides only which tasks render it, never what it holds.
     """
-    crowded, level = None, _fragment_level(tileset)
+    crowded, level, vectors = None, _fragment_level(tileset), tileset.vectors
     if _can_be_crowded(spec, tileset):
         placed, crowded = split_crowded(placed, tileset.fragment_bytes)
     if tileset.tile_format == "pbf":
-        layer = [*tileset.scalars, *tileset.vectors], tileset.layer
+        layer = [*tileset.scalars, *vectors], tileset.layer
         tiles = encode_vector_tiles(placed, *layer)
-        return tiles if crowded is None else replace(tiles, crowded=vector_tile_fragments(crowded, *layer, level))
-
-    features = partial(point_features, vectors=tileset.vectors) if tileset.vectors else polygon_features
-    tiles = feature_collections(features(placed, spec, tileset.scalars))
-    if crowded is None:
-        return tiles
-    ranges = None if long_vectors is None else range_fragments(long_vectors, crowded.where(F.isnull("time")))
-    return replace(tiles, crowded=collection_fragments(features(crowded, spec, tileset.scalars), level, ranges))
+        fragments = crowded and vector_tile_fragments(crowded, *layer, level, vectors)
+    else:
+        features = partial(point_features, vectors=vectors) if vectors else polygon_features
+        tiles = feature_collections(features(placed, spec, tileset.scalars))
+        fragments = crowded and collection_fragments(features(crowded, spec, tileset.scalars), level)
+    if long_vectors is not None:
+        fragments = behind_their_cells(fragments, long_vectors, crowded.where(F.isnull(vectors[0])))
+    return replace(tiles, crowded=fragments)
 
 
 def vector_schedule(tileset: Tileset) -> Schedule:
-    """The zooms for which time vectors are built: one per cell size, if a factor of 1 leaves all measures as they are."""
+    """The zooms for which time vectors are built: one per cell size, if a factor of 1 changes no measure."""
     is_repeated = can_skip_levels({**tileset.measures, **tileset.temporal_measures})
     return tileset.schedule.resolutions() if is_repeated else tileset.schedule
 
 
 def encode_with_vectors(static: DataFrame, temporal: DataFrame, spec: GridSpec, tileset: Tileset) -> TileStream:
-    """Encode a static pyramid with a temporal one of the `vector_schedule`. A vector is rendered once for all zooms.
+    """Encode a static pyramid with a temporal one of the `vector_schedule`.
 
-    In GeoJSON, long vectors are rendered in time ranges by many tasks and streamed into their feature. In a vector
-    tile each is a single text value, which one task builds.
+    A vector is rendered once for all zooms that show it. Long ones are rendered in time ranges, by many tasks.
     """
-    built, vectors, keep = vector_schedule(tileset), tileset.vectors, tileset.cells_without_readings
-    pyramids = temporal, static.where(F.col("z").isin([level.zoom for level in built])), vectors[0], vectors[1:]
-    if tileset.tile_format == "pbf":
-        cells, ranges = time_vectors(*pyramids, keep), None
-    else:
-        longest = max(tileset.fragment_bytes // (_ELEMENT_BYTES * len(vectors)), 1)
-        cells, ranges = ranged_time_vectors(*pyramids, longest, keep)
+    built, vectors = vector_schedule(tileset), tileset.vectors
+    static = static.where(F.col("z").isin([level.zoom for level in built]))
+    longest, keep = max(tileset.fragment_bytes // (_ELEMENT_BYTES * len(vectors)), 1), tileset.cells_without_readings
+    cells, ranges = ranged_time_vectors(temporal, static, vectors[0], vectors[1:], longest, keep)
 
     # A cell in ranges counts as enough bytes to make its tile crowded and to end its fragment.
     size = F.coalesce(sum(map(F.octet_length, vectors)), F.lit(CROWDED_FRAGMENTS * tileset.fragment_bytes))
     texts = cells.withColumns({name: as_json(F.col(name)) for name in vectors}).withColumn("_bytes", size)
+    render = as_values if tileset.tile_format == "pbf" else as_members
     shown = partial(at_every_zoom, built=built, shown=tileset.schedule)
-    long_vectors = None if ranges is None else shown(materialize(range_texts(ranges, vectors, _fragment_level(tileset))))
+    long_vectors = ranges and shown(render(ranges, vectors, _fragment_level(tileset)))
     return encode_placed(place_cells(shown(materialize(texts)), spec, tileset), spec, tileset, long_vectors)
 
 

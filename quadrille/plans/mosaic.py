@@ -35,7 +35,7 @@ def with_base_zoom(grids: DataFrame, register: Register) -> DataFrame:
 
 
 def mosaic_levels(cells: DataFrame, grids: DataFrame, zooms: list[int], measures: Measures) -> DataFrame:
-    """The levels of all grids, each halved once per zoom below its base zoom, so that their cells look alike in size."""
+    """The levels of all grids, each halved once per zoom below its base zoom, so that all cells look alike in size."""
     halvings = max((grids.agg(F.max("base_zoom")).first()[0] or 0) - min(zooms), 0)
     halved = build_pyramid(cells, _UNIT_GRID, Schedule.halving(halvings, 0), measures, by=["srid"])
     placed = halved.withColumnRenamed("cell_size", "_factor").join(grids, "srid")

@@ -67,7 +67,8 @@ def _scan_both_ways(rows: DataFrame) -> DataFrame:
     line = F.col("line")
     goes_on = ~line.contains('"') | line.rlike(rf'\A{_QUOTED}(?:\z|",|"\r?\z)')
     opens = line.contains('"') & line.rlike(rf"\A{_LEFT_OPEN}")
-    stays_open = ~line.contains('"') | F.when(goes_on, line.rlike(rf'\A{_QUOTED}(?:\z|",{_LEFT_OPEN})')).otherwise(opens)
+    is_left_open = line.rlike(rf'\A{_QUOTED}(?:\z|",{_LEFT_OPEN})')
+    stays_open = ~line.contains('"') | F.when(goes_on, is_left_open).otherwise(opens)
     tests = {"file": F.xxhash64("file_name"), "goes_on": goes_on, "opens": opens, "stays_open": stays_open}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

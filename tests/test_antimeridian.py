@@ -48,7 +48,9 @@ def test_the_metadata_follows_the_grid_across_the_line(runs):
     )
 
 
-@pytest.mark.parametrize(("zoom", "columns"), [(0, [(0, True)]), (1, [(0, True), (1, False)]), (5, [(0, True), (31, False)])])
+@pytest.mark.parametrize(
+    ("zoom", "columns"), [(0, [(0, True)]), (1, [(0, True), (1, False)]), (5, [(0, True), (31, False)])]
+)
 def test_each_tile_gets_a_crossing_cell_once(spark, zoom, columns):
     touched = touched_tiles(level(spark, [(0, 0)], zoom, DEGREES), DEGREES)
     assert sorted(touched.select("x", "is_home").collect()) == columns

@@ -18,6 +18,7 @@ from quadrille.formats.sections import COUNT_BYTES, smaller_collections, tile_se
 from quadrille.grid import Schedule
 from quadrille.jobs.inputs import FINE_GRID, TICKETS
 from quadrille.operators.geojson import point_tiles
+from quadrille.operators.mvt import mvt_tiles
 from quadrille.operators.pyramid import build_pyramid, sums
 from quadrille.operators.temporal import ranged_time_vectors, time_vectors
 from quadrille.plans.export import Pyramid, publish, read_features
@@ -39,6 +40,16 @@ def by_address(tiles):
     return {row[:3]: (row.features, bytes(row.tile)) for row in tiles.collect()}
 
 
+def decoded(tile):
+    (layer,) = vector_tile_reader.layers(tile)
+    assert {tag for feature in layer.features for tag in feature.tags[1::2]} == set(range(len(layer.values)))
+    return repr(list(vector_tile_reader.features(layer)))
+
+
+def all_decoded(tiles):
+    return {key: (n, decoded(tile)) for key, (n, tile) in by_address(tiles).items()}
+
+
 def blocks(content, size):
     return map(bytes, batched(content, size))
 
@@ -59,17 +70,13 @@ def test_a_crowded_geojson_tile_is_rendered_by_many_tasks_into_the_same_bytes(sp
 
     publish(spread, str(tmp_path))
     files = files_under(tmp_path / "tiles")
-    assert files.pop("metadata.json") and files == {"{}/{}/{}.json".format(*key): own[1] for key, own in expected.items()}
+    del files["metadata.json"]
+    assert files == {"{}/{}/{}.json".format(*key): own[1] for key, own in expected.items()}
 
 
 def test_fragments_of_a_vector_tile_share_one_table_of_values(spark, configure):
-    def decoded(tile):
-        (layer,) = vector_tile_reader.layers(tile)
-        assert {tag for feature in layer.features for tag in feature.tags[1::2]} == set(range(len(layer.values)))
-        return repr(list(vector_tile_reader.features(layer)))
-
     pyramid = Pyramid.build(dense_grid(spark, 60), FINE_GRID, UNMERGED)
-    expected = {key: (n, decoded(tile)) for key, (n, tile) in by_address(pyramid.tiles().whole()).items()}
+    expected = all_decoded(pyramid.tiles().whole())
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     stream = replace(pyramid, tileset=replace(UNMERGED, fragment_bytes=30_000)).tiles()
     tiles = {key: (n, zlib.decompress(data, wbits=31)) for key, (n, data) in by_address(stream.whole(6)).items()}
@@ -101,10 +108,15 @@ def test_the_hot_cell_of_the_readings_is_streamed_into_the_same_features(spark,
     expected = point_tiles(whole, FINE_GRID, ["pop", "time", *TICKETS]).withColumn("tile", F.encode("tile", "utf-8"))
 
     tileset = Tileset(schedule, sums("pop"), "json", temporal_measures=sums(*TICKETS), cells_without_readings=True)
-    stream = Pyramid.build(grid, FINE_GRID, replace(tileset, fragment_bytes=3000), readings).tiles()
+    pyramid = Pyramid.build(grid, FINE_GRID, replace(tileset, fragment_bytes=3000), readings)
+    stream = pyramid.tiles()
     assert stream.crowded.rows.where("size(place) > 1").count() > 100
     assert by_address(stream.whole()) == by_address(expected)
 
+    stream = replace(pyramid, tileset=replace(pyramid.tileset, tile_format="pbf")).tiles()
+    assert stream.crowded.rows.where("size(place) > 2").count() > 100
+    assert all_decoded(stream.whole()) == all_decoded(mvt_tiles(whole, FINE_GRID, ["pop", "time", *TICKETS], "grid"))
+
 
 def test_no_row_holds_a_long_vector(spark, many_partitions):
     time = "if(id = 7, NULL, if(id < 4000, id, id * id)) AS time"

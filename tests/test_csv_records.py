@@ -55,7 +55,8 @@ def test_records_equal_those_of_a_sequential_reader_wherever_files_are_cut(spark
 def test_a_stray_or_unclosed_quote_spoils_only_its_own_line(spark, tiny_splits, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 200)
     plain = [f"plain,{n}" for n in range(30)]
-    records = ['a,5" pipe', 'b,"never closed', *plain, 'c,"two\nlines"', 'd,"too long', *plain, 'ends"', 'e,"cut', "f,g"]
+    records = ['a,5" pipe', 'b,"never closed', *plain, 'c,"two\nlines"', 'd,"too long', *plain, 'ends"']
+    records += ['e,"cut', "f,g"]
     found = read_records(spark, write(tmp_path, a="\n".join(records))).select("line_no", "line").collect()
     assert [line for _, line in sorted(found)] == records
 
@@ -78,7 +79,8 @@ def test_a_zone_folder_is_loaded_with_its_types_and_refusals(spark, tmp_path):
         ("a.csv", 4, 5, "field_count", *[None] * 10),
         ("c +é.csv", 2, 2, "ok", "z\n3", *[None] * 6, 7, None, None),
     ]
-    zones, refused = spark.read.parquet(str(tmp_path / "zones")), StoredTable(spark, str(tmp_path / "quarantine")).read()
+    zones = spark.read.parquet(str(tmp_path / "zones"))
+    refused = StoredTable(spark, str(tmp_path / "quarantine")).read()
     assert [dict(zones.dtypes)[name] for name in ("label", "ind_r", "men")] == ["string", "double", "bigint"]
     assert zones.count() == 2 and sorted(row[2:] for row in refused.collect()) == [
         (4, "", "field_count"),

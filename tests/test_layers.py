@@ -101,7 +101,8 @@ def test_points_are_binned_into_a_stored_grid_or_refused(spark, tmp_path):
     inside = [(10.0001, 51.9999, 1.0), (10.0001, 51.9999, 2.0), (10.0002, 51.9998, None), (10.002, 51.9999, 9.0)]
     outside = [(None, 1.0, 0.0), (1.0, 91.0, 0.0), (float("nan"), 1.0, 0.0)]
     tileset = Tileset(Schedule([(9, 1), (8, 2)]), {"points": "sum", "v": TRUE_MEAN})
-    export_points(small_table(spark, inside + outside, "lon double, lat double, v double"), 3035, 100, tileset, str(tmp_path))
+    points = small_table(spark, inside + outside, "lon double, lat double, v double")
+    export_points(points, 3035, 100, tileset, str(tmp_path))
     grid, refused = (StoredTable(spark, str(tmp_path / name)).read() for name in ("grid", "quarantine"))
     assert sorted(grid.collect()) == [
         (32100, j, points, v, 3035, square(32100, j, 100, 0, 0)) for j, points, v in [(43210, 3, 1.5), (43211, 1, 9)]

@@ -35,7 +35,8 @@ def paths_of(geometry):
 def exact_centroid(geometry):
     paths, masses = paths_of(geometry), {0: [], 1: [], 2: []}
     for dimension, is_hole, points in paths:
-        if not all(map(math.isfinite, sum(points, ()))) or dimension == 2 and (len(points) < 4 or points[0] != points[-1]):
+        is_bad_ring = dimension == 2 and (len(points) < 4 or points[0] != points[-1])
+        if is_bad_ring or not all(map(math.isfinite, sum(points, ()))):
             return None
         edges = list(pairwise(tuple(map(Fraction, point)) for point in points))
         masses[0] += [(1, *point) for point in points]
@@ -198,7 +199,8 @@ def test_the_job_finds_the_exact_centroid_of_every_row(runs):
     for row in rows.collect():
         shape, srid = expected.pop(row[:2])
         if centre := shape and exact_centroid(shape):
-            assert row.srid == srid and (row.east, row.north) == pytest.approx(centre, abs=1e-9 if srid == 4326 else 1e-4)
+            assert row.srid == srid
+            assert (row.east, row.north) == pytest.approx(centre, abs=1e-9 if srid == 4326 else 1e-4)
             south = 0.5 - math.asinh(math.tan(math.radians(row.lat))) / math.tau
             assert (row.x, row.y) == (int((row.lon + 180) / 360 * 2**14), int(south * 2**14))
         else:
