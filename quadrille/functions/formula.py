@@ -75,12 +75,21 @@ class Formula:
         return df
 
     def inline(self, result: str, **inputs: str) -> str:
-        """One SQL expression for ``result`` that binds reused steps with lambdas. Spark interprets it."""
+        """One SQL expression for ``result`` that binds reused steps with lambdas.
+
+        Spark interprets it, and takes twice as long to analyse it for every further lambda inside the others. So steps
+        that do not depend on each other are bound together, as the fields of one struct.
+        """
         *bound, (_, (_, sql)) = (self + Formula(result=result))._stages(["result"]).items()
-        for step, (_, value) in reversed(bound):
-            sql = f"transform(array({value}), _{step} -> {sql})[0]"
-        scope = {step: f"_{step}" for step in self.steps} | {name: f"({text})" for name, text in inputs.items()}
-        return Template(sql).substitute(scope)
+        layers, scope = defaultdict(dict), {}
+        for step, (depth, value) in bound:
+            layers[depth][step] = value
+        for _, steps in sorted(layers.items(), reverse=True):
+            (first, value), is_alone = next(iter(steps.items())), len(steps) == 1
+            fields = ", ".join(f"{own} AS {step}" for step, own in steps.items())
+            sql = f"transform(array({value if is_alone else f'struct({fields})'}), _{first} -> {sql})[0]"
+            scope |= {step: f"_{first}" if is_alone else f"_{first}.{step}" for step in steps}
+        return Template(sql).substitute(scope | {name: f"({text})" for name, text in inputs.items()})
 
     def written_out(self, result: str, **inputs: str) -> str:
         """One SQL expression for ``result`` that repeats reused steps, so it is compiled; `inline` if too long."""

@@ -15,6 +15,7 @@ from quadrille.functions.paths import BINARY_PATHS, CENTROID, EMBEDDED_SRID, PAT
 from quadrille.functions.projections import Projection
 from quadrille.functions.rings import SHOELACE, reprojected_ring_sql
 from quadrille.functions.tiles import EXTENT, TILE_BOX, TILE_OF_POINT
+from quadrille.functions.wkb import BINARY_BOX_CORNERS
 from quadrille.functions.wkt import BOX_CORNERS, BOX_HEAD, ONE_RING_POLYGON, box_wkt_sql, ring_parser
 
 _CALL = re.compile(r"(\w+)\s*\(")
@@ -97,6 +98,8 @@ def _shape_functions() -> dict[str, str]:
     head, centroid = BOX_HEAD.written_out("$head", text="geom"), (_RING + SHOELACE).inline("$centroid", text="geom")
     ring_middle = (_RING + _BOUNDS).inline(f"if($x1 IS NULL, NULL, {middle})", text="geom")
     from_bytes, from_text = BINARY_PATHS.inline("$paths", bytes="bytes"), TEXT_PATHS.inline("$paths", text="geom")
+    digits = "if(ascii(geom) <= 1, hex(geom), geom)"
+    binary_box = (Formula(text=digits) + BINARY_BOX_CORNERS).inline(f"if($box IS NULL, NULL, {middle})")
     tile = "if(lon + lat + z IS NULL, NULL, struct($x AS x, $y AS y))"
     pixel = ", ".join(f"int(floor({EXTENT} * (_m.{axis} - ${axis}min) / $width)) AS p{axis}" for axis in "xy")
     in_pixels = f"if(tile IS NULL, NULL, transform(metres, _m -> struct({pixel})))"
@@ -113,7 +116,7 @@ def _shape_functions() -> dict[str, str]:
         f"_centroid_unless(known {_POINT}, geom STRING)": (
             "coalesce(known, _centroid(geometry_paths(if(known IS NULL, geom, NULL))))"
         ),
-        "centroid(geom STRING)": f"_centroid_unless(_box_centre({head}), geom)",
+        "centroid(geom STRING)": f"_centroid_unless(if(ascii(geom) <= 48, {binary_box}, _box_centre({head})), geom)",
         "point_tile(lon DOUBLE, lat DOUBLE, z INT)": TILE_OF_POINT.written_out(tile, lon="lon", lat="lat", z="z"),
         f"_pixels(metres ARRAY<{_POINT}>, z INT, tile STRUCT<x: BIGINT, y: BIGINT>)": (
             TILE_BOX.written_out(in_pixels, z="z", x="tile.x", y="tile.y")

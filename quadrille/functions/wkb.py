@@ -57,3 +57,22 @@ WKB_POLYGON = Formula(
     rings="""if(forall($points, _one -> size(_one) >= 4 AND _one[0] = element_at(_one, -1)
         AND forall(_one, _p -> abs(_p.x) + abs(_p.y) < double('inf'))), $points, NULL)""",
 )
+
+# An upright rectangle, as nearly every grid row has. The first group ends with its last new number.
+_NUMBER, _SRID = r"(\p{XDigit}{16})", r"\p{XDigit}{8}"
+_ONE_RING_OF_FIVE = f"01030000(?:00|20{_SRID})0100000005000000|00(?:00000003|20000003{_SRID})0000000100000005"
+_BOX = rf"\A(?:{_ONE_RING_OF_FIVE})({_NUMBER}{_NUMBER}\2{_NUMBER}{_NUMBER})\4\5\3\2\3\z"
+
+# The quick way: from the digits of a rectangle to its first corner (x1, y1) and the opposite one (x2, y2). They are
+# null for any other geometry.
+BINARY_BOX_CORNERS = Formula(
+    head=f"regexp_extract($text, {sql_string(_BOX)})",
+    little="startswith($text, '01')",
+    bits=f"transform(array(1, 17, 49, 65), _at -> {bits_sql('substr($head, _at, 16)', '$little')})",
+    numbers=f"if($head = '', NULL, transform($bits, _bits -> {DOUBLE_OF_BITS}))",
+    box="if(array_max($numbers) - array_min($numbers) < double('inf'), $numbers, NULL)",
+    x1="$box[0]",
+    y1="$box[1]",
+    y2="$box[2]",
+    x2="$box[3]",
+)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.crs import Register
 from quadrille.functions.formula import Formula, double, fence
-from quadrille.functions.wkb import WKB_POLYGON, geometry_text_sql
+from quadrille.functions.wkb import BINARY_BOX_CORNERS, WKB_POLYGON, geometry_text_sql
 from quadrille.functions.wkt import BOX_CORNERS, BOX_HEAD, POLYGON, ring_parser
 from quadrille.grid import GridSpec
 from quadrille.workspace import materialize
@@ -61,10 +61,11 @@ def validate_grid(
     The ``facts`` are added too, and mean something only where the verdict is 'ok': ``cell_size``, ``x0`` and ``y0``
     of the grid that the row claims to be part of, or its own ``west``, ``north`` and ``width``.
     """
-    text = geometry_text_sql("geom") if dict(rows.dtypes)["geom"] == "binary" else "geom"
+    is_binary = dict(rows.dtypes)["geom"] == "binary"
+    text, corners = (geometry_text_sql("geom"), BINARY_BOX_CORNERS) if is_binary else ("geom", BOX_HEAD + BOX_CORNERS)
     results = {name: name for name in ("verdict", *facts)} | {"own_srid": "_srid"}
     inputs = {"text": "_text", "tolerance": double(tolerance)}
-    judged = (BOX_HEAD + BOX_CORNERS + _RULES).apply(rows.withColumn("_text", F.expr(text)), inputs | results)
+    judged = (corners + _RULES).apply(rows.withColumn("_text", F.expr(text)), inputs | results)
     srid = F.coalesce("_srid", *{"srid"} & set(rows.columns))
     return fence(judged.withColumn("srid", srid).drop("_text", "_srid"))
 
