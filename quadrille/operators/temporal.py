@@ -52,9 +52,10 @@ def ranged_time_vectors(
 
     ``temporal`` is scanned several times, so it should be stored.
     """
-    vectors, moment = [time, *measures], F.struct(time)
+    vectors, moment = [time, *measures], F.col(time)
+    earliest = F.when(F.count(moment) == F.count("*"), F.min(moment))
     spans = temporal.groupBy(*LEVEL_CELL, "cell_size").agg(
-        F.count("*").alias("_times"), F.min(moment).alias("_earliest"), F.max(moment).alias("_latest")
+        F.count("*").alias("_times"), earliest.alias("_earliest"), F.max(moment).alias("_latest")
     )
     long = materialize(spans.where(F.col("_times") > longest))
     if long.isEmpty():
@@ -63,8 +64,8 @@ def ranged_time_vectors(
     short = _series(temporal.join(long, LEVEL_CELL, "left_anti"), vectors)
     marks = long.select(*LEVEL_CELL, "cell_size", F.lit(True).alias("_has_readings"))
     series = short.unionByName(marks, allowMissingColumns=True)
-    ends = (moment == F.col("_earliest")).alias("is_first"), (moment == F.col("_latest")).alias("is_last")
-    steps = temporal.join(long, LEVEL_CELL).select(*LEVEL_CELL, *ends, *vectors)
+    ends = {"is_first": moment.eqNullSafe(F.col("_earliest")), "is_last": moment.eqNullSafe(F.col("_latest"))}
+    steps = temporal.join(long, LEVEL_CELL).withColumns(ends).select(*LEVEL_CELL, *ends, *vectors)
     return RangedVectors(_beside_static(series, static, vectors, keep_static_only), _ranges(steps, vectors, longest))
 
 
