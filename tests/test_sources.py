@@ -98,7 +98,7 @@ def test_a_grid_in_arc_seconds_needs_a_tolerance(spark):
     tolerated = validate_grid(net.union(misplaced_copies), tolerance=1e-6)
     assert tolerated.where("verdict != 'ok'").isEmpty()
     spec = infer_grid_spec(tolerated, tolerance=1e-6)
-    assert astuple(spec) == pytest.approx((127.9, 3.9, 1 / 120, 4326, None), rel=1e-10)
+    assert astuple(spec)[:4] == pytest.approx((127.9, 3.9, 1 / 120, 4326), rel=1e-10) and spec.definition is None
 
 
 def test_lines_keep_their_numbers_across_splits(spark, configure, tmp_path):
