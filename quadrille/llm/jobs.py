@@ -10,7 +10,7 @@ from quadrille.llm.capture_index import capture_histories
 from quadrille.llm.collocations import mine_collocations
 from quadrille.llm.decontamination import find_contamination
 from quadrille.llm.hash_ring import Ring, assign_shards
-from quadrille.llm.importance import fit_to_labels, resample
+from quadrille.llm.importance import Resampling, fit_to_labels, resample
 from quadrille.llm.language_id import fit_language_code, identify_language
 from quadrille.llm.mixing import Mix, mix_sources, weights_in_turn
 from quadrille.llm.near_duplicates import ChosenPaths, find_near_duplicates
@@ -61,9 +61,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh every document by how much it resembles the good ones, and draw as many as the labels suggest are good."""
+    """Weigh every document by its likelihood as good over raw text, and draw as many as the labels suggest are good."""
     docs = read_table(spark, data_dir, "documents")
-    return resample(docs, *fit_to_labels(docs, good_labels(spark, data_dir)))
+    return resample(docs, *fit_to_labels(docs, good_labels(spark, data_dir)), Resampling(nominal_tokens=None))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
