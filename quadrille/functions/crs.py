@@ -6,16 +6,20 @@ by side in one session.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from quadrille.functions.datum import OnDatum
-from quadrille.functions.ellipsoid import AIRY_1830, GRS80, WGS84, Ellipsoid
+from quadrille.functions.ellipsoid import AIRY_1830, BESSEL_1841, WGS84, Ellipsoid
+from quadrille.functions.oblique import ObliqueMercator, ObliqueStereographic
+from quadrille.functions.proj_text import parse_proj_text
 from quadrille.functions.projections import (
     AzimuthalEqualArea,
     ConformalConic,
     CylindricalEqualArea,
     EqualAreaConic,
     Geographic,
+    Mercator,
+    PolarStereographic,
     Projection,
     TransverseMercator,
     WebMercator,
@@ -25,18 +29,14 @@ from quadrille.functions.projections import (
 DEGREES = 4326
 WEB_MERCATOR = 3857
 
-
-def utm(zone: int, south: bool = False, ellipsoid: Ellipsoid = GRS80) -> TransverseMercator:
-    """One of the sixty Universal Transverse Mercator zones."""
-    northing = 10_000_000 if south else 0
-    return TransverseMercator(lon0=6 * zone - 183, easting=500_000, northing=northing, ellipsoid=ellipsoid)
-
+utm = TransverseMercator.utm
 
 # EPSG codes and their published parameters.
 _PUBLISHED: dict[int, Projection] = {
-    # Degrees on WGS 84, ETRS89, NAD83 and RGF93, and web maps
+    # Degrees on WGS 84, ETRS89, NAD83 and RGF93, web maps, and World Mercator
     **{srid: Geographic() for srid in (DEGREES, 4258, 4269, 4171)},
     WEB_MERCATOR: WebMercator(),
+    3395: Mercator(lon0=0, ellipsoid=WGS84),
     # UTM on WGS 84 (north, south), ETRS89, NAD83 and GDA94
     **{32600 + zone: utm(zone, False, WGS84) for zone in range(1, 61)},
     **{32700 + zone: utm(zone, True, WGS84) for zone in range(1, 61)},
@@ -66,6 +66,30 @@ _PUBLISHED: dict[int, Projection] = {
         rotation=(0.1502, 0.247, 0.8421),
         scale=-20.4894,
     ),
+    # The Netherlands and Switzerland, with datum shifts that are good to about a metre
+    28992: OnDatum(
+        ObliqueStereographic(
+            lon0=5.38763888888889,
+            lat0=52.1561605555556,
+            scale=0.9999079,
+            easting=155_000,
+            northing=463_000,
+            ellipsoid=BESSEL_1841,
+        ),
+        BESSEL_1841,
+        shift=(565.417, 50.3319, 465.552),
+        rotation=(-0.398957, 0.343988, -1.8774),
+        scale=4.0725,
+    ),
+    2056: OnDatum(
+        ObliqueMercator(lon0=7.439583333333, lat0=46.952405555556, easting=26e5, northing=12e5, ellipsoid=BESSEL_1841),
+        BESSEL_1841,
+        shift=(674.374, 15.056, 405.346),
+    ),
+    # Sea ice in the north and the south, and Antarctica
+    3413: PolarStereographic(lon0=-45, lat0=90, true_at=70, ellipsoid=WGS84),
+    3976: PolarStereographic(lon0=0, lat0=-90, true_at=-70, ellipsoid=WGS84),
+    3031: PolarStereographic(lon0=0, lat0=-90, true_at=-71, ellipsoid=WGS84),
     # Contiguous United States, Australia, Canada
     5070: EqualAreaConic(lon0=-96, lat0=23, parallels=(29.5, 45.5)),
     3577: EqualAreaConic(lon0=132, parallels=(-18, -36)),
@@ -89,12 +113,21 @@ _METHODS = {
 
 
 def parse_projection(definition: object) -> Projection:
-    """A coordinate system from a JSON object with its ``method`` and that method's parameters, in degrees and metres.
+    """A coordinate system from a text for `parse_proj_text`, or a JSON object with a ``method`` and its parameters.
 
-    The ellipsoidal methods all take ``semi_major``, ``inverse_flattening``, ``lon_0``, ``lat_0``, ``false_easting`` and
-    ``false_northing``. Transverse Mercator adds ``scale_factor``, and the conics ``lat_1`` and ``lat_2``.
+    These are in degrees and metres. The ellipsoidal methods all take ``semi_major``, ``inverse_flattening``, ``lon_0``,
+    ``lat_0``, ``false_easting`` and ``false_northing``. Transverse Mercator adds ``scale_factor``, and the conics
+    ``lat_1`` and ``lat_2``. A definition that cannot be used raises ValueError.
     """
+    try:
+        system = parse_proj_text(definition) if isinstance(definition, str) else _from_members(definition)
+        system.inverse()
+    except ArithmeticError:
+        raise ValueError("the parameters describe no map") from None
+    return system
+
 
+def _from_members(definition: object) -> Projection:
     def number(name: str) -> float:
         if type(definition.get(name)) not in (int, float):
             raise ValueError(f"the method {method!r} needs the number {name!r}")
@@ -136,6 +169,10 @@ class Register(Mapping[int, Projection]):
     def __or__(self, more: Mapping[int, Projection]) -> Register:
         return Register({**self, **more})
 
+    def only(self, srids: Iterable[int]) -> Register:
+        """The part that some rows use. A plan holds a formula for each family of its register, used or not."""
+        return Register({srid: self[srid] for srid in sorted(srids)})
+
     def __repr__(self) -> str:
         return f"Register({dict(sorted(self.items()))})"
 

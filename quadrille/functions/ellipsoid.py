@@ -54,7 +54,7 @@ RECTIFYING_TO_CONFORMAL: Series = (
 
 @dataclass(frozen=True)
 class Ellipsoid:
-    """An ellipsoid of revolution. Its methods take and give latitudes in radians."""
+    """An ellipsoid of revolution, or with an infinite ``inverse_flattening`` a sphere. Latitudes are in radians."""
 
     radius: float
     inverse_flattening: float
@@ -65,13 +65,13 @@ class Ellipsoid:
 
     @property
     def eccentricity(self) -> float:
-        return math.sqrt(2 * self.inverse_flattening - 1) / self.inverse_flattening
+        return math.sqrt(2 * self.inverse_flattening - 1) / self.inverse_flattening if self.third_flattening else 0.0
 
     @property
     def authalic_radius(self) -> float:
         """The radius of the sphere with the same surface."""
         e = self.eccentricity
-        return self.radius * math.sqrt((1 + (1 - e * e) * math.atanh(e) / e) / 2)
+        return self.radius * math.sqrt((1 + (1 - e * e) * math.atanh(e) / e) / 2) if e else self.radius
 
     @property
     def rectifying_radius(self) -> float:
@@ -79,6 +79,9 @@ class Ellipsoid:
         n = self.third_flattening
         return self.radius / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
 
+    def scaled(self, factor: float) -> Ellipsoid:
+        return Ellipsoid(self.radius * factor, self.inverse_flattening)
+
     def parallel_radius(self, latitude: float) -> float:
         """The distance of a latitude from the axis."""
         return self.radius * math.cos(latitude) / math.sqrt(1 - (self.eccentricity * math.sin(latitude)) ** 2)
@@ -105,3 +108,4 @@ class Ellipsoid:
 WGS84 = Ellipsoid(6378137.0, 298.257223563)
 GRS80 = Ellipsoid(6378137.0, 298.257222101)
 AIRY_1830 = Ellipsoid(6377563.396, 299.3249646)
+BESSEL_1841 = Ellipsoid(6377397.155, 299.1528128)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from quadrille.functions.ellipsoid import (
     AUTHALIC_TO_GEODETIC,
@@ -36,6 +37,11 @@ class Projection(ABC):
 
     metres_per_unit = 1.0
 
+    @property
+    def world_span(self) -> tuple[float, float] | None:
+        """Where x depends on the longitude alone: the x of the map's western edge, and the map's width."""
+        return None
+
     @abstractmethod
     def inverse(self) -> Formula:
         """Steps from ``x`` and ``y`` to ``lon`` and ``lat``."""
@@ -50,6 +56,7 @@ class Geographic(Projection):
     """Longitude and latitude themselves. Longitudes may run on beyond 180."""
 
     metres_per_unit = math.radians(WGS84.radius)
+    world_span = (-180.0, 360.0)
 
     def inverse(self) -> Formula:
         return Formula(lon=wrapped_sql("$x"), lat="$y")
@@ -62,6 +69,8 @@ class Geographic(Projection):
 class WebMercator(Projection):
     """The spherical Mercator of web maps."""
 
+    world_span = (-math.pi * WGS84.radius, math.tau * WGS84.radius)
+
     def inverse(self) -> Formula:
         radius = double(WGS84.radius)
         east, north = f"degrees($x / {radius})", f"degrees(atan(sinh($y / {radius})))"
@@ -73,11 +82,11 @@ class WebMercator(Projection):
 
 
 @dataclass(frozen=True, kw_only=True)
-class _Ellipsoidal(Projection):
+class Ellipsoidal(Projection):
     """A projection that maps (lon0, lat0) to (easting, northing) by way of an auxiliary sphere.
 
     In its steps, ``theta`` is the latitude on that sphere and ``turn`` the longitude from ``lon0``, both
-    in radians.
+    in radians. All lengths, the ellipsoid's radius among them, are in the unit of its coordinates.
     """
 
     lon0: float
@@ -85,6 +94,15 @@ class _Ellipsoidal(Projection):
     easting: float = 0.0
     northing: float = 0.0
     ellipsoid: Ellipsoid = GRS80
+    metres_per_unit: float = 1.0
+
+    def in_units_of(self, metres: float) -> Self:
+        """The same map with coordinates in another unit, such as feet. Only the constants of its formulas change."""
+        if not metres > 0:
+            raise ValueError(f"a unit must have a positive length, not {metres}")
+        factor = self.metres_per_unit / metres
+        origin = {"easting": self.easting * factor, "northing": self.northing * factor}
+        return replace(self, **origin, ellipsoid=self.ellipsoid.scaled(factor), metres_per_unit=metres)
 
     def _to_sphere(self, series: Series) -> Formula:
         return Formula(
@@ -102,7 +120,7 @@ class _Ellipsoidal(Projection):
 
 
 @dataclass(frozen=True, kw_only=True)
-class AzimuthalEqualArea(_Ellipsoidal):
+class AzimuthalEqualArea(Ellipsoidal):
     """Lambert's azimuthal equal-area projection, written without the division that fails at its centre."""
 
     def _constants(self) -> tuple[str, str, float, float]:
@@ -137,11 +155,18 @@ class AzimuthalEqualArea(_Ellipsoidal):
 
 
 @dataclass(frozen=True, kw_only=True)
-class TransverseMercator(_Ellipsoidal):
+class TransverseMercator(Ellipsoidal):
     """The Gauss-Krüger projection behind UTM and many national grids."""
 
     scale: float = 0.9996
 
+    @classmethod
+    def utm(cls, zone: int, south: bool = False, ellipsoid: Ellipsoid = GRS80) -> Self:
+        """One of the sixty Universal Transverse Mercator zones."""
+        if zone not in range(1, 61):
+            raise ValueError(f"there is no UTM zone {zone}")
+        return cls(lon0=6 * zone - 183, easting=500_000, northing=10_000_000 if south else 0, ellipsoid=ellipsoid)
+
     def _constants(self) -> tuple[float, float]:
         conformal = self.ellipsoid.convert(GEODETIC_TO_CONFORMAL, math.radians(self.lat0))
         unit = self.scale * self.ellipsoid.rectifying_radius
@@ -181,14 +206,12 @@ class TransverseMercator(_Ellipsoidal):
 
 
 @dataclass(frozen=True, kw_only=True)
-class _Conic(_Ellipsoidal):
-    """A cone through two standard parallels, which may be the same; ``rho`` is the distance from its apex."""
-
-    parallels: tuple[float, float]
+class _Conic(Ellipsoidal):
+    """A cone, on which ``rho`` is the distance from the apex."""
 
-    def _anchors(self, series: Series) -> tuple[list[float], list[float]]:
+    def _anchors(self, series: Series, parallels: tuple[float, float]) -> tuple[list[float], list[float]]:
         """The radii of the parallels, and the sphere's sines of latitude at the origin and the parallels."""
-        latitudes = [math.radians(latitude) for latitude in (self.lat0, *self.parallels)]
+        latitudes = [math.radians(latitude) for latitude in (self.lat0, *parallels)]
         sines = [math.sin(self.ellipsoid.convert(series, latitude)) for latitude in latitudes]
         return [self.ellipsoid.parallel_radius(latitude) for latitude in latitudes[1:]], sines
 
@@ -210,20 +233,15 @@ class _Conic(_Ellipsoidal):
         )
 
 
-@dataclass(frozen=True, kw_only=True)
-class ConformalConic(_Conic):
-    """Lambert's conformal conic projection."""
-
+class _ConformalCone(_Conic):
+    @abstractmethod
     def _constants(self) -> tuple[float, float, float]:
-        (r1, r2), sines = self._anchors(GEODETIC_TO_CONFORMAL)
-        psi0, psi1, psi2 = map(math.atanh, sines)
-        cone = math.log(r1 / r2) / (psi2 - psi1) if psi1 != psi2 else math.sin(math.radians(self.parallels[0]))
-        equator = r1 * math.exp(cone * psi1) / abs(cone)
-        return cone, equator, equator * math.exp(-cone * psi0)
+        """The share of a full turn that the unrolled cone takes, negative in the south; rho at equator and origin."""
 
     def inverse(self) -> Formula:
         cone, equator, rho0 = self._constants()
-        latitude = Formula(theta=f"atan(sinh(ln($rho * {double(1 / equator)}) * {double(-1 / cone)}))")
+        from_pole = f"2D * atan(pow($rho * {double(1 / equator)}, {double(1 / abs(cone))}))"
+        latitude = Formula(theta=f"{double(math.copysign(1, cone))} * (0.5D * pi() - {from_pole})")
         return self._to_polar(cone, rho0) + latitude + self._from_sphere(CONFORMAL_TO_GEODETIC)
 
     def forward(self) -> Formula:
@@ -232,12 +250,46 @@ class ConformalConic(_Conic):
         return self._to_sphere(GEODETIC_TO_CONFORMAL) + distance + self._from_polar(cone, rho0)
 
 
+@dataclass(frozen=True, kw_only=True)
+class ConformalConic(_ConformalCone):
+    """Lambert's conformal conic projection through two standard parallels, which may be the same."""
+
+    parallels: tuple[float, float]
+
+    def _constants(self) -> tuple[float, float, float]:
+        (r1, r2), (sine0, *sines) = self._anchors(GEODETIC_TO_CONFORMAL, self.parallels)
+        psi1, psi2 = map(math.atanh, sines)
+        cone = math.log(r1 / r2) / (psi2 - psi1) if psi1 != psi2 else math.sin(math.radians(self.parallels[0]))
+        equator, starts_at_apex = r1 * math.exp(cone * psi1) / abs(cone), sine0 == math.copysign(1, cone)
+        return cone, equator, 0.0 if starts_at_apex else equator * math.exp(-cone * math.atanh(sine0))
+
+
+@dataclass(frozen=True, kw_only=True)
+class PolarStereographic(_ConformalCone):
+    """The flat cone of sea-ice grids, around the pole ``lat0``. Its scale is ``scale`` at the latitude ``true_at``."""
+
+    lat0: float = 90.0
+    true_at: float = 90.0
+    scale: float = 1.0
+
+    def _constants(self) -> tuple[float, float, float]:
+        e, phi = self.ellipsoid.eccentricity, math.radians(abs(self.true_at))
+        if abs(self.true_at) == 90:
+            equator = 2 * self.ellipsoid.radius / math.sqrt((1 + e) ** (1 + e) * (1 - e) ** (1 - e))
+        else:
+            conformal = self.ellipsoid.convert(GEODETIC_TO_CONFORMAL, phi)
+            equator = self.ellipsoid.parallel_radius(phi) * math.tan(math.pi / 4 + conformal / 2)
+        return math.copysign(1, self.lat0), self.scale * equator, 0.0
+
+
 @dataclass(frozen=True, kw_only=True)
 class EqualAreaConic(_Conic):
     """Albers' equal-area conic projection, in which rho² falls linearly with the sine of latitude."""
 
+    parallels: tuple[float, float]
+
     def _constants(self) -> tuple[float, float, float, float]:
-        (r1, r2), (sine0, sine1, sine2) = self._anchors(GEODETIC_TO_AUTHALIC)
+        (r1, r2), (sine0, sine1, sine2) = self._anchors(GEODETIC_TO_AUTHALIC, self.parallels)
         surface = 2 * self.ellipsoid.authalic_radius**2
         tangent = math.sin(math.radians(self.parallels[0]))
         cone = (r1 * r1 - r2 * r2) / (surface * (sine2 - sine1)) if sine1 != sine2 else tangent
@@ -257,13 +309,18 @@ class EqualAreaConic(_Conic):
 
 
 @dataclass(frozen=True, kw_only=True)
-class CylindricalEqualArea(_Ellipsoidal):
+class CylindricalEqualArea(Ellipsoidal):
     """Lambert's cylindrical equal-area projection, true to scale along ``lat0`` with northings from the equator."""
 
     def _constants(self) -> tuple[float, float]:
         x_unit = self.ellipsoid.parallel_radius(math.radians(self.lat0))
         return x_unit, self.ellipsoid.authalic_radius**2 / x_unit
 
+    @property
+    def world_span(self) -> tuple[float, float]:
+        width = math.tau * self._constants()[0]
+        return self.easting - width / 2, width
+
     def inverse(self) -> Formula:
         x_unit, y_unit = self._constants()
         return Formula(
@@ -279,6 +336,31 @@ class CylindricalEqualArea(_Ellipsoidal):
         )
 
 
+@dataclass(frozen=True, kw_only=True)
+class Mercator(Ellipsoidal):
+    """Mercator's projection of the ellipsoid, with its ``scale`` on the equator and northings from there."""
+
+    scale: float = 1.0
+
+    @property
+    def world_span(self) -> tuple[float, float]:
+        width = math.tau * self.scale * self.ellipsoid.radius
+        return self.easting - width / 2, width
+
+    def inverse(self) -> Formula:
+        per_unit = double(1 / (self.scale * self.ellipsoid.radius))
+        return Formula(
+            turn=f"($x - {double(self.easting)}) * {per_unit}",
+            theta=f"atan(sinh(($y - {double(self.northing)}) * {per_unit}))",
+        ) + self._from_sphere(CONFORMAL_TO_GEODETIC)
+
+    def forward(self) -> Formula:
+        unit = double(self.scale * self.ellipsoid.radius)
+        return self._to_sphere(GEODETIC_TO_CONFORMAL) + Formula(
+            x=f"{double(self.easting)} + {unit} * $turn", y=f"{double(self.northing)} + {unit} * atanh(sin($theta))"
+        )
+
+
 @dataclass(frozen=True)
 class WorldMollweide(Projection):
     """Mollweide's equal-area projection of a sphere, which global population grids use."""

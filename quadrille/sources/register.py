@@ -3,25 +3,36 @@
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import DataFrame
 
 from quadrille.functions.crs import Register, parse_projection
 
+log = logging.getLogger(__name__)
+
 # All published systems together are about a tenth of this.
 MAX_SYSTEMS = 100_000
 
 
-def read_register(table: DataFrame) -> Register:
-    """The systems of a table with ``srid`` and a JSON ``definition``. One that cannot be used raises ValueError."""
-    rows, systems = table.select("srid", "definition").take(MAX_SYSTEMS + 1), {}
+def read_register(table: DataFrame, definition: str = "definition", skip_unusable: bool = False) -> Register:
+    """The systems of a table with ``srid`` and a definition, which is a JSON object or a ``+proj=...`` text.
+
+    One that cannot be used raises ValueError. A database's whole ``spatial_ref_sys`` always has some, so with
+    ``skip_unusable`` they are logged and left out. Jobs then treat their SRIDs like any other unknown one.
+    """
+    rows, systems = table.select("srid", definition).take(MAX_SYSTEMS + 1), {}
     if len(rows) > MAX_SYSTEMS:
         raise ValueError(f"a register has at most {MAX_SYSTEMS} rows")
-    for srid, definition in rows:
+    for srid, given in rows:
+        text = (given or "").strip()
         try:
-            system = parse_projection(json.loads(definition or ""))
+            system = parse_projection(text if text.startswith("+") else json.loads(text))
         except ValueError as error:
-            raise ValueError(f"SRID {srid} is not usable: {error}") from None
+            if not skip_unusable:
+                raise ValueError(f"SRID {srid} is not usable: {error}") from None
+            log.info("SRID %s is left out: %s", srid, error)
+            continue
         if srid is None or systems.setdefault(srid, system) != system:
             raise ValueError(f"SRID {srid} does not name one system")
     return Register(systems)

@@ -61,6 +61,9 @@ def test_published_points(spark, system, planar, degrees, metres):
         (6931, 100, 70),
         (6932, -60, -70),
         (6933, 120, -50),
+        (3395, -100, 60),
+        (3413, 100, 80),
+        (3031, -60, -70),
         (54009, 30, 2),
         (54009, -100, 80),
     ],

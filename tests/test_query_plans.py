@@ -55,7 +55,7 @@ def test_a_viewport_reaches_the_scan(spark, rough_dir, explain):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(j,.*LessThanOrEqual\(i,", plan)
 
 
-@pytest.mark.parametrize("spec", [FINE_GRID, ISLAND_GRID, GridSpec(0, 0, 100, 27700), GridSpec(0, 0, 100, 2154)])
+@pytest.mark.parametrize("spec", [FINE_GRID, ISLAND_GRID, *(GridSpec(0, 0, 100, srid) for srid in (27700, 2154, 2056))])
 def test_generated_methods_stay_small_enough_to_be_compiled(spark, rough_dir, explain, configure, spec):
     configure({"spark.sql.adaptive.enabled": "false"})
     names = [f"measure_{k}" for k in range(8)]
