@@ -11,14 +11,19 @@ from quadrille.operators.neighbours import fill_gaps
 from quadrille.operators.pyramid import coarsen, sums
 from quadrille.operators.resampling import transfer_by_area
 from quadrille.operators.validation import distinct_rows, grid_spec_candidates, sample_cells, validate_grid
+from quadrille.plans.mosaic import harmonise_grids
 from quadrille.sinks.stored_table import StoredTable, quarantine
 from quadrille.sources.fishnet import covering_fishnet
 from quadrille.sources.grid_table import Files, GridRoles, grid_scan
+from quadrille.sources.register import read_register
 from quadrille.sources.tables import read_for_parsing, read_table
 from quadrille.workspace import materialize, output_folder, scratch_scope, write_parquet
 
 _SPELLED_OUT = {"i": "cell_row", "j": "cell_col"}
 
+# The global equal-area EASE-Grid 2.0 with cells of about a kilometre, 34,704 of which go around the world.
+WORLD_GRID = GridSpec(x0=0, y0=0, size=1000.89502334956, srid=6933)
+
 
 def grid_source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid table with its columns bound to their roles; columns without a role are not read."""
@@ -73,6 +78,15 @@ def national_grid_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfer_by_area(cells, FINE_GRID, GridSpec(x0=0, y0=0, size=200, srid=2154), GRID_MEASURES)
 
 
+def regional_world_grid(
+    spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
+    """All grids of a database export moved onto the `WORLD_GRID`, so that regions can be compared cell by cell."""
+    output, rows = output_folder(spark, output, "world-grid"), read_for_parsing(spark, data_dir, "regional_cells")
+    register = read_register(read_table(spark, data_dir, "coordinate_systems"))
+    return harmonise_grids(rows, register, WORLD_GRID, ["pop", "rev"], output, tolerance=1e-6, replace=replace)
+
+
 def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill cells of unknown population from their neighbours, working inward, so that maps have no holes."""
     return fill_gaps(coarsen(read_table(spark, data_dir, "grid_cells"), 1, sums("pop")), "pop")

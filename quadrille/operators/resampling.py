@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quadrille.functions.formula import Formula, double, fence
 from quadrille.functions.rings import SHOELACE
-from quadrille.grid import CELL, CORNERS, GridSpec
+from quadrille.grid import CELL, CORNERS, GridSpec, Mosaic
 from quadrille.operators.geometry import cell_corners, corner_columns
 from quadrille.operators.joins import join_per_key
 from quadrille.operators.pyramid import merge_rows, sums
@@ -34,17 +34,40 @@ _AREA_UNDER_EDGE = Formula(
 _NOISE = 1e-10
 
 
-def transfer_by_area(cells: DataFrame, source: GridSpec, target: GridSpec, measures: Sequence[str]) -> DataFrame:
+def _in_one_piece(outlines: DataFrame, target: GridSpec) -> DataFrame:
+    """Bring the corners that fell on the other side of a cylindrical map next to the first one."""
+    if target.projection.world_span is None:
+        return outlines
+    columns = double(target.projection.world_span[1] / target.size)
+    nearest = {u: F.expr(f"{u} - {columns} * rint(({u} - nw_u) / {columns})") for u in corner_columns("u")}
+    return outlines.withColumns(nearest)
+
+
+def _wrapped_column(target: GridSpec) -> str:
+    """SQL for the column that ``j`` stands for. If whole columns go around the world, those past its edge recur."""
+    if target.projection.world_span is None:
+        return "j"
+    west, width = target.projection.world_span
+    first, columns = math.floor((west - target.x0) / target.size + 0.5), round(width / target.size)
+    return f"pmod(j - {first}L, {columns}L) + {first}L" if math.isclose(columns * target.size, width) else "j"
+
+
+def transfer_by_area(
+    cells: DataFrame, source: GridSpec | Mosaic, target: GridSpec, measures: Sequence[str]
+) -> DataFrame:
     """Share each cell's amounts among the cells of another grid, in any system, by the area that they overlap.
 
     ``cells`` has one row per position. The result has the target's ``i`` and ``j``, the ``coverage`` of that cell by
-    source cells, and the measures. Overlaps are generated from each cell's outline, so there is no join.
+    source cells, and the measures. Overlaps are generated from each cell's outline, so there is no spatial join.
+
+    A cell on the edge of a cylindrical world map is shared between its two sides, or runs on past the edge if the
+    target's columns do not fit the world's width. A map of another kind must not be cut open inside the data.
     """
     in_target_cells = target.projection.forward() + Formula(
         u=f"($x - {double(target.x0)}) / {double(target.size)}", v=f"($y - {double(target.y0)}) / {double(target.size)}"
     )
     uses = [{name: f"{corner}_{name}" for name in ("lon", "lat", "u", "v")} for corner in CORNERS]
-    outlines = in_target_cells.apply_fenced(cell_corners(cells, source), *uses).drop(*CELL)
+    outlines = _in_one_piece(in_target_cells.apply_fenced(cell_corners(cells, source), *uses).drop(*CELL), target)
 
     us, vs = (", ".join(corner_columns(axis)) for axis in "uv")
     rows = outlines.selectExpr("*", f"explode(sequence(ceil(least({vs})), ceil(greatest({vs})))) AS i")
@@ -58,7 +81,7 @@ def transfer_by_area(cells: DataFrame, source: GridSpec, target: GridSpec, measu
     pieces = _AREA_UNDER_EDGE.apply(candidates, *edges).selectExpr(
         *CELL, *measures, f"{overlap} AS coverage", f"({overlap}) / ({whole}) AS _share"
     )
-    shares = fence(pieces).where(f"_share > {_NOISE}")
+    shares = fence(pieces).where(f"_share > {_NOISE}").withColumn("j", F.expr(_wrapped_column(target)))
     amounts = shares.selectExpr(*CELL, "coverage", *(f"`{name}` * _share AS `{name}`" for name in measures))
     return merge_rows(amounts, CELL, sums("coverage", *measures))
 

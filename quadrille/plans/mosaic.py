@@ -1,4 +1,4 @@
-"""One tile set from grids in many coordinate systems, such as a country with its overseas territories.
+"""One tile set or one grid from grids in many coordinate systems, such as a country's with its overseas territories.
 
 Nothing is done grid by grid. Cell sizes, origins and projection parameters are joined to the cells as columns, so the
 job has the same few passes for two grids as for two thousand.
@@ -6,7 +6,9 @@ job has the same few passes for two grids as for two thousand.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import replace as changed
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,8 @@ from quadrille.functions.crs import Register
 from quadrille.functions.families import system_table
 from quadrille.functions.tiles import tile_width
 from quadrille.grid import CELL, MAX_ZOOM, GridSpec, Mosaic, Schedule
-from quadrille.operators.pyramid import Measures, build_pyramid
+from quadrille.operators.pyramid import Measures, build_pyramid, merge_rows, sums
+from quadrille.operators.resampling import transfer_by_area
 from quadrille.operators.statistics import CELLS_PER_SIDE
 from quadrille.operators.validation import infer_grid_specs, refuse_unknown_srids, validate_grid
 from quadrille.plans.export import Pyramid, publish, require_vacant
@@ -44,6 +47,31 @@ def mosaic_levels(cells: DataFrame, grids: DataFrame, zooms: list[int], measures
     return placed.select(F.explode(showing).alias("z"), *CELL, size, "srid", "x0", "y0", *measures)
 
 
+class CheckedGrids(NamedTuple):
+    """The valid ``cells`` with their ``srid``, a row for each of their ``grids``, and the systems that these use."""
+
+    cells: DataFrame
+    grids: DataFrame
+    mosaic: Mosaic
+
+
+def checked_grids(
+    rows: DataFrame, register: Register, measures: Collection[str], output: str, tolerance: float
+) -> CheckedGrids:
+    """Parse all geometry once, and store the ``grids`` that were found and the ``quarantine``."""
+    rows, is_valid = rows.select(*CELL, "geom", "srid", *measures), F.col("verdict") == "ok"
+    judged = refuse_unknown_srids(validate_grid(rows, tolerance), register)
+    judged = materialize(judged.withColumn("geom", F.when(~is_valid, F.col("geom"))))
+    found = with_base_zoom(infer_grid_specs(judged, tolerance), register)
+    grids, _ = run_together(
+        rows.sparkSession,
+        lambda: StoredTable(rows.sparkSession, f"{output}/grids").create(found, replace=True).read(),
+        lambda: quarantine(judged.where(~is_valid).select(*rows.columns, F.col("verdict").alias("reason")), output),
+    )
+    used = register.only(grid.srid for grid in grids.select("srid").collect())
+    return CheckedGrids(judged.where(is_valid).select(*CELL, "srid", *measures), grids, Mosaic(used))
+
+
 @scratch_scope()
 def export_mosaic(rows: DataFrame, register: Register, tileset: Tileset, output: str, replace: bool = False) -> None:
     """`export_grid` for a table in which the rows of each SRID form a grid of their own.
@@ -54,15 +82,27 @@ def export_mosaic(rows: DataFrame, register: Register, tileset: Tileset, output:
     """
     spark, tileset = rows.sparkSession, changed(tileset, with_srid=True)
     require_vacant(spark, tileset, output, replace)
-    rows, is_valid = rows.select(*CELL, "geom", "srid", *tileset.measures), F.col("verdict") == "ok"
-    judged = refuse_unknown_srids(validate_grid(rows, tileset.tolerance), register)
-    judged = materialize(judged.withColumn("geom", F.when(~is_valid, F.col("geom"))))
-    found = with_base_zoom(infer_grid_specs(judged, tileset.tolerance), register)
-    grids, _ = run_together(
-        spark,
-        lambda: StoredTable(spark, f"{output}/grids").create(found, replace=True).read(),
-        lambda: quarantine(judged.where(~is_valid).select(*rows.columns, F.col("verdict").alias("reason")), output),
-    )
-    cells = judged.where(is_valid).select(*CELL, "srid", *tileset.measures)
+    cells, grids, mosaic = checked_grids(rows, register, tileset.measures, output, tileset.tolerance)
     levels = materialize(mosaic_levels(cells, grids, [level.zoom for level in tileset.schedule], tileset.measures))
-    publish(Pyramid(tileset, Mosaic(register), cells.join(grids, "srid"), levels), output, replace)
+    publish(Pyramid(tileset, mosaic, cells.join(grids, "srid"), levels), output, replace)
+
+
+@scratch_scope()
+def harmonise_grids(
+    rows: DataFrame,
+    register: Register,
+    target: GridSpec,
+    measures: Sequence[str],
+    output: str,
+    tolerance: float = 0,
+    replace: bool = False,
+) -> DataFrame:
+    """Move the grids of all SRIDs of a table onto one ``target`` grid, and store that as ``grid``.
+
+    The rows of a cell are summed, and its amounts are shared by area, so totals are kept. Where grids overlap, their
+    amounts add up and ``coverage`` exceeds 1. ``grids`` and ``quarantine`` are as for `export_mosaic`.
+    """
+    cells, grids, mosaic = checked_grids(rows, register, measures, output, tolerance)
+    placed = merge_rows(cells, ["srid", *CELL], sums(*measures)).join(grids, "srid")
+    moved = transfer_by_area(placed, mosaic, target, measures)
+    return StoredTable(rows.sparkSession, f"{output}/grid").create(moved, replace=replace).read()

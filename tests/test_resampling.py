@@ -1,14 +1,20 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import partial
 from itertools import product
 
+import numpy as np
 import pytest
 
-from quadrille.functions.crs import projection
+from quadrille.functions.crs import BUILT_IN, projection
 from quadrille.grid import GridSpec
 from quadrille.jobs import grids
 from quadrille.operators.geometry import cell_centres
+from quadrille.operators.pyramid import coarsen, sums
 from quadrille.operators.resampling import smooth, transfer_by_area
-from quadrille.workspace import small_table
+from quadrille.plans.mosaic import harmonise_grids
+from quadrille.sources.register import read_register
+from quadrille.sources.tables import SCHEMAS, read_table
+from quadrille.workspace import run_together, small_table
 from tests.support import assert_same_rows
 
 CELLS = "i long, j long, pop double"
@@ -47,6 +53,43 @@ def test_the_national_grid_keeps_all_totals(runs):
     assert all(0 < row.coverage < 1 + 1e-9 for row in rows)
 
 
+@pytest.mark.parametrize(
+    ("target", "columns"),
+    [
+        (grids.WORLD_GRID, (17351, -17352)),
+        (GridSpec(-180, 90, 0.25, 4326), (1439, 0)),
+        (GridSpec(17_367_530.44516138, 0, 1000, 6933), (-1, 0)),
+    ],
+)
+def test_a_cell_on_the_edge_of_a_world_map_reaches_only_its_two_neighbours(spark, target, columns):
+    cell, source = small_table(spark, [(0, 0, 100.0)], CELLS), GridSpec(179.997, -16.8, 0.004, 4326)
+    per_column = transfer_by_area(cell, source, target, ["pop"]).groupBy("j").sum("pop")
+    assert dict(per_column.collect()) == pytest.approx(dict(zip(columns, (75, 25))), abs=1e-4)
+
+
+def test_the_world_grid_is_the_sum_of_each_grid_moved_alone(runs):
+    run, loaded = runs(grids.regional_world_grid), runs(grids.binary_grid_load).result
+    register = read_register(read_table(runs.spark, runs.data_dir, "coordinate_systems"))
+
+    def alone(grid):
+        spec = GridSpec(grid.x0, grid.y0, grid.cell_size, grid.srid).defined_by(register)
+        cells = coarsen(loaded.where(f"srid = {grid.srid}"), 1, sums("pop", "rev"))
+        return transfer_by_area(cells, spec, grids.WORLD_GRID, ["pop", "rev"]).fillna(0).collect()
+
+    expected = defaultdict(float)
+    for row in sum(run_together(runs.spark, *(partial(alone, grid) for grid in run.table("grids").collect())), []):
+        expected[row[:2]] += np.array(row[2:])
+    assert len(run.rows) == len(expected) > len(register)
+    assert all([value or 0 for value in row[2:]] == pytest.approx(expected[row[:2]], abs=1e-6) for row in run.rows)
+    known = loaded.where(loaded.srid.isin(*register)).groupBy().sum("pop").first()[0]
+    assert sum(row.pop or 0 for row in run.rows) == pytest.approx(known, rel=1e-8)
+
+
+def test_no_grids_make_an_empty_one(spark, tmp_path):
+    rows = small_table(spark, [], SCHEMAS["regional_cells"])
+    assert harmonise_grids(rows, BUILT_IN, grids.WORLD_GRID, ["pop"], str(tmp_path)).collect() == []
+
+
 def test_smoothing_spreads_a_bell(spark):
     blurred = smooth(small_table(spark, [(0, 0, 16.0)], CELLS), ["pop"], radius=1).collect()
     assert_same_rows(blurred, [(i, j, (2.0 - abs(i)) * (2 - abs(j))) for i, j in product((-1, 0, 1), repeat=2)])
