@@ -89,9 +89,8 @@ def catch_up(
     """
     table = qualify(spark, table)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table)
-    versions = dict(listing.selectExpr(_PATH, _VERSION).collect())
-    limit = min(batch_bytes, _bytes_of(versions) // 2 + 1)
-    checkpoint = _usable_checkpoint(qualify(spark, f"{output}/checkpoints"), table, versions)
+    limit = min(batch_bytes, listing.agg(F.zeroifnull(F.sum("length"))).first()[0] // 2 + 1)
+    checkpoint = _usable_checkpoint(qualify(spark, f"{output}/checkpoints"), table, listing)
     plans = Folder(f"{checkpoint}/plans")
 
     def take_in_spans(rows: DataFrame, batch: Batch) -> None:
@@ -135,11 +134,17 @@ def _bytes_of(versions: dict[str, str]) -> int:
     return sum(int(version.partition("@")[0]) for version in versions.values())
 
 
-def _usable_checkpoint(root: str, table: str, versions: dict[str, str]) -> str:
-    """The latest feed's checkpoint if what it took is unchanged, and else that of a new feed."""
+def _usable_checkpoint(root: str, table: str, listing: DataFrame) -> str:
+    """The latest feed's checkpoint if what it took is unchanged, and else that of a new feed.
+
+    Files and past batches both grow without bound, so executors read the plans and join them to the listing.
+    """
     latest = max(map(int, Folder(root).names()), default=0)
-    plans = Folder(f"{root}/{latest}/plans")
-    for plan in (json.loads(plans.read(name)) for name in plans.names() if name.endswith(".json")):
-        if plan["table"] != table or any(versions.get(path, taken) != taken for path, taken in plan["files"].items()):
-            return f"{root}/{latest + 1}"
-    return f"{root}/{latest}"
+    if not Folder(root).exists(f"{latest}/plans"):
+        return f"{root}/{latest}"
+    reader = listing.sparkSession.read.schema("`table` string, files map<string, string>")
+    plans = reader.json(f"{root}/{latest}/plans", mode="FAILFAST")
+    taken = plans.select("table", F.explode_outer("files").alias("path", "taken"))
+    compared = taken.join(listing.selectExpr(f"{_PATH} AS path", f"{_VERSION} AS present"), "path", "left")
+    changes = compared.where((F.col("table") != table) | (F.col("taken") != F.col("present")))
+    return f"{root}/{latest if changes.isEmpty() else latest + 1}"
