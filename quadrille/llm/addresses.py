@@ -8,6 +8,8 @@ a block of texts reads those about that block. This works alike at every size, a
 
 from __future__ import annotations
 
+import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -37,6 +39,9 @@ BLOCK_ROWS = 1 << 14
 # Notes are read by whole row groups, so these are kept small.
 _ROW_GROUP_BYTES = 1 << 20
 
+# Files whose size and date one task looks up.
+_WATCHED_PER_TASK = 1000
+
 
 def _is_parquet_scan(rows: DataFrame) -> bool:
     """Whether each row stands for a row of its own in a Parquet file, and for the same one whenever it is read."""
@@ -56,9 +61,28 @@ def _is_parquet_scan(rows: DataFrame) -> bool:
 def addressed(rows: DataFrame) -> DataFrame:
     """Add an ``address`` that tells all rows apart, even repeated ones.
 
-    A selection from Parquet files is left where it is. Any other table is stored first, and so computed only once.
+    A selection from Parquet files is left where it is, and reading it fails once one of these files has been replaced.
+    Any other table is stored first, and so computed only once.
     """
-    stored = rows if _is_parquet_scan(rows) else materialize(rows)
+    return _watched(_with_address(rows)) if _is_parquet_scan(rows) else _with_address(materialize(rows))
+
+
+def _watched(scan: DataFrame) -> DataFrame:
+    """The same rows, followed in each scan by tasks that fail if a file's size or date is no longer as it is now.
+
+    The binary file source gives both: its metadata are from the listing, and its columns are looked up by the task.
+    """
+    files = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in scan.inputFiles()]
+    if not files:
+        return scan
+    reader = scan.sparkSession.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=False)
+    is_unchanged = "length = _metadata.file_size AND modificationTime = _metadata.file_modification_time"
+    changed = reader.load(files).where(f"if({is_unchanged}, false, raise_error(path || ' changed between two scans'))")
+    no_rows = changed.select([F.lit(None).cast(field.dataType) for field in scan.schema.toNullable()])
+    return scan.union(no_rows.coalesce(math.ceil(len(files) / _WATCHED_PER_TASK)))
+
+
+def _with_address(stored: DataFrame) -> DataFrame:
     source = stored.metadataColumn("_metadata")
     row = source["row_index"] % BLOCK_ROWS
     block = F.xxhash64(source["file_path"], source["row_index"] - row)

@@ -1,7 +1,9 @@
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from quadrille.llm import addresses
@@ -51,6 +53,20 @@ def test_tables_without_lasting_addresses_are_stored_first(spark, folder, tmp_pa
     assert len({row.address for row in result.collect()}) == rows.count()
 
 
+@pytest.mark.parametrize("name", ["plain.parquet", "odd [1] {a,b} 100%.parquet"])
+def test_a_file_that_is_replaced_by_one_of_the_same_size_gets_no_stale_decisions(spark, tmp_path, name):
+    def write(*texts):
+        pq.write_table(pa.table({"text": texts}), tmp_path / name, compression="none")
+        return (tmp_path / name).stat().st_size
+
+    size = write("keep", "drop")
+    rows = addressed(spark.read.parquet(str(tmp_path)))
+    kept = join_in_place(rows, rows.where("text = 'keep'").select("address"), "text")
+    assert kept.collect() == [("keep",)] and write("drop", "keep") == size
+    with pytest.raises(PySparkException, match="changed between two scans"):
+        kept.select("text").collect()
+
+
 def test_no_notes_and_no_rows(spark, folder):
     for rows in map(addressed, (spark.read.parquet(folder), documents(spark, []))):
         assert join_in_place(rows, rows.select("address").limit(0), "text").collect() == []
