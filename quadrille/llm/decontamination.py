@@ -10,7 +10,7 @@ are its runs of ``window`` words, or the whole item if it is shorter.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.files import locate
-from quadrille.llm.arrays import bounds_of, owners, ranges, reduce_lists
+from quadrille.llm.arrays import bounds_of, owners, ranges, reduce_lists, scramble
 from quadrille.llm.fm_index import FmIndex
 from quadrille.llm.frames import annotate, chunks, fits_broadcast, share
-from quadrille.llm.words import Words, WordSplitter
+from quadrille.llm.words import Words, WordSplitter, windows_of
 from quadrille.workspace import materialize
 
 SHARD_BYTES = 4 << 20
@@ -35,19 +35,38 @@ _split = WordSplitter(rb"[0-9a-z\x80-\xff]", lower=True)
 # Symbols of the index: one that ends every document, and the first of those that stand for words.
 _DOCUMENT_END, _FIRST_WORD = 1, 2
 
+# A shard marks its pairs of neighbouring words among this many slots.
+_PAIR_SLOTS = 1 << 22
 
-def _benchmark_reader(benchmark: DataFrame) -> Callable[[], Iterator[pa.RecordBatch]]:
-    """Lets tasks read the items in blocks: from a broadcast if they fit into one, else from the shared folder."""
+
+@dataclass(frozen=True)
+class _Items:
+    """A block of benchmark items, with what a search needs of their `Words`."""
+
+    ids: pa.Array
+    vocabulary: pa.Array
+    codes: np.ndarray
+    bounds: np.ndarray
+
+
+def _item_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[_Items]:
+    for block in chunks(batches, "text"):
+        words = _split(block["text"])
+        yield _Items(pa.concat_arrays([block["item_id"]]), words.vocabulary, words.codes, words.bounds)
+
+
+def _benchmark_reader(benchmark: DataFrame) -> Callable[[], Iterable[_Items]]:
+    """Lets tasks read the items in blocks: split once and broadcast if they fit, else from the shared folder."""
     items = materialize(benchmark.select(F.col("item_id").cast("string"), "text"))
     if fits_broadcast(items, "item_id", "text"):
-        shared = share(benchmark.sparkSession, items.toArrow().combine_chunks())
-        return lambda: chunks(shared.value.to_batches(), "text")
+        shared = share(benchmark.sparkSession, list(_item_blocks(items.toArrow().combine_chunks().to_batches())))
+        return lambda: shared.value
     files = [unquote(uri) for uri in items.inputFiles()]
 
-    def stream() -> Iterator[pa.RecordBatch]:
+    def stream() -> Iterator[_Items]:
         for file_system, path in map(locate, files):
             with pq.ParquetFile(path, filesystem=file_system) as file:
-                yield from chunks(file.iter_batches(4096), "text")
+                yield from _item_blocks(file.iter_batches(4096))
 
     return stream
 
@@ -71,16 +90,26 @@ class _Findings:
             yield doc, [words.data[a:b].decode(errors="replace") for a, b in zip(cuts, cuts[1:])]
 
 
-def _search_shard(texts: pa.Array, read_items: Callable[[], Iterator[pa.RecordBatch]], window: int) -> _Findings:
+def _pair_slots(symbols: np.ndarray) -> np.ndarray:
+    return scramble(symbols[:-1].astype(np.int64) << 32 | symbols[1:]).view(np.int64) & (_PAIR_SLOTS - 1)
+
+
+def _search_shard(texts: pa.Array, read_items: Callable[[], Iterable[_Items]], window: int) -> _Findings:
     words = _split(texts)
     index = FmIndex(np.insert(words.codes + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
     document_ends = words.bounds[1:] + np.arange(len(texts))
     reach, items = np.zeros(len(words.codes), np.int64), [set() for _ in range(len(texts))]
-    for block in read_items():
-        tested = _split(block["text"])
+    is_absent = np.ones(_PAIR_SLOTS, bool)
+    is_absent[_pair_slots(words.codes + _FIRST_WORD)] = False
+    for tested in read_items():
         known = pc.index_in(tested.vocabulary, words.vocabulary).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
-        starts, lengths, item_bounds = tested.windows(window)
-        rows, counts = index.search(known[tested.codes], starts, lengths)
+        symbols, (starts, lengths, item_bounds) = known[tested.codes], windows_of(tested.bounds, window)
+
+        # A window with two neighbours that are never neighbours in the shard cannot occur, and needs no search.
+        absent_before = bounds_of(is_absent[_pair_slots(symbols)])
+        possible = np.flatnonzero(absent_before[starts + lengths - 1] == absent_before[starts])
+        starts, lengths, item_of = starts[possible], lengths[possible], owners(item_bounds)[possible]
+        rows, counts = index.search(symbols, starts, lengths)
 
         # Windows of one length that lead to the same rows are the same phrase.
         found = np.flatnonzero(counts)
@@ -91,7 +120,7 @@ def _search_shard(texts: pa.Array, read_items: Callable[[], Iterator[pa.RecordBa
         np.maximum.at(reach, positions - docs, positions - docs + lengths[occurring])
 
         items_of = [set() for _ in first]
-        for n, item in zip(phrase.tolist(), block["item_id"].take(owners(item_bounds)[found]).to_pylist()):
+        for n, item in zip(phrase.tolist(), tested.ids.take(item_of[found]).to_pylist()):
             items_of[n].add(item)
         for pair in np.unique(docs * len(first) + occurring).tolist():
             items[pair // len(first)] |= items_of[pair % len(first)]

@@ -13,6 +13,16 @@ from quadrille.llm.arrays import binary_column, bounds_of, flat_bytes, ranges, r
 _ALL_BYTES = bytes(range(256))
 
 
+def windows_of(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word and the length of every run of ``width`` words, and the bounds of each text's runs.
+
+    A text with fewer words, but not none, is one run.
+    """
+    counts = np.diff(bounds)
+    runs = np.maximum(counts - width + 1, counts > 0)
+    return ranges(bounds[:-1], runs), np.repeat(np.minimum(counts, width), runs), bounds_of(runs)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts in reading order. ``bounds`` tells which belong to which text.
@@ -40,13 +50,7 @@ class Words:
         return reduce_lists(np.add, scramble(places << 8 | np.frombuffer(data, np.uint8)), bounds)[self.codes]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first word and the length of every run of ``width`` words, and the bounds of each text's runs.
-
-        A text with fewer words, but not none, is one run.
-        """
-        counts = self.counts
-        runs = np.maximum(counts - width + 1, counts > 0)
-        return ranges(self.bounds[:-1], runs), np.repeat(np.minimum(counts, width), runs), bounds_of(runs)
+        return windows_of(self.bounds, width)
 
     def window_codes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers for the `windows` that are equal exactly where their words are, and their bounds."""
