@@ -17,12 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from quadrille.llm.arrays import bounds_of, list_column, owners, run_starts
+from quadrille.llm.arrays import bounds_of, list_column, owners, ranges, run_starts
 from quadrille.llm.frames import CHUNK_BYTES, annotate, share, sizes
 from quadrille.llm.pieces import PieceCache
 
 _NO_MERGE = np.iinfo(np.int32).max
 
+# A word takes a pass per rank that it uses. From this many symbols on, it pays to look for places to cut it.
+_LONG_WORD = 32
+
 
 def _byte_alphabet() -> dict[str, int]:
     """The characters that stand for bytes in a byte-level vocabulary. Visible Latin-1 stands for itself."""
@@ -30,6 +33,15 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
 
 
+def _outer_symbols(merges: np.ndarray) -> np.ndarray:
+    """Per id, the first and the last of the symbols that it is made of. All count as alike if that is ambiguous."""
+    firsts, lasts = (list(range(merges.max(initial=0) + 1)) for _ in range(2))
+    for left, right, result in merges.tolist():
+        firsts[result], lasts[result] = firsts[left], lasts[right]
+    outer, (left, right, result) = np.array([firsts, lasts]), merges.T
+    return outer * (outer[:, result] == [outer[0, left], outer[1, right]]).all()
+
+
 class Merges:
     """Ranked merges, each given as the ids of its left part, its right part and its result."""
 
@@ -43,11 +55,13 @@ class Merges:
         order = np.argsort(keys)
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._ranks = np.append(order, _NO_MERGE).astype(np.int32)
+        self._firsts, self._lasts = _outer_symbols(merges)
+        self._seams = np.unique(self._lasts[left] << 32 | self._firsts[right])
 
     def apply(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge within each word until no pair has a rank. Finished words leave the array."""
         result = symbols.astype(np.int64)
-        places, words = np.arange(len(symbols)), owners(bounds)
+        places, words = np.arange(len(symbols)), owners(self._parts(symbols, bounds))
         ranks, stale = np.empty(len(symbols), np.int32), places
         while len(places):
             starts = np.flatnonzero(run_starts(words))
@@ -69,6 +83,13 @@ class Merges:
             stale = np.concatenate([merged, merged - 1])
         return result[result >= 0], bounds_of(result >= 0)[bounds]
 
+    def _parts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Cut long words between symbols that no merge brings together, so that the parts take their passes at once."""
+        long = np.flatnonzero(np.diff(bounds) > _LONG_WORD)
+        inner = ranges(bounds[long] + 1, np.diff(bounds)[long] - 1)
+        pairs = self._lasts.take(symbols[inner - 1], mode="clip") << 32 | self._firsts.take(symbols[inner], mode="clip")
+        return np.sort(np.append(bounds, inner[~np.isin(pairs, self._seams)]), kind="stable")
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
         found = np.searchsorted(self._keys, keys)

@@ -1,4 +1,6 @@
 import json
+import random
+import string
 import zlib
 from hashlib import sha256
 from itertools import accumulate
@@ -42,6 +44,13 @@ def test_merges_equal_the_library(codec_and_library, texts):
     assert codec.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
+def test_very_long_words_equal_the_library(codec_and_library):
+    codec, library = codec_and_library
+    alphabets = {string.ascii_lowercase: 200_000, "acgt": 20_000, "日本語éaß": 5000, "=-*": 5000, "a": 5001}
+    texts = ["".join(random.Random(0).choices(letters, k=length)) for letters, length in alphabets.items()]
+    assert codec.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+
+
 @settings(deadline=None)
 @given(lists=st.lists(st.lists(st.integers(0, 300) | st.integers(49_000, 51_000)), min_size=1))
 def test_decoding_any_ids_equals_the_library(codec_and_library, lists):
