@@ -9,7 +9,6 @@ URL is spread over as many ranges as it needs.
 from __future__ import annotations
 
 import math
-import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from quadrille.llm.arrays import bounds_of, list_column, run_starts
-from quadrille.llm.frames import Carried, annotate, chunks, share, sizes
+from quadrille.llm.frames import Carried, chunks, share, sizes
 from quadrille.llm.ordering import ranked
 from quadrille.operators.payloads import map_batches
 from quadrille.workspace import materialize, small_table
@@ -34,22 +33,22 @@ _MAX_RANGES = 200_000
 # A task sorts this many rows into one run.
 _RUN_ROWS = 1 << 18
 
-_URL = re.compile(r"(?:([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?(\[[^]]*]|[^/?#:]*)(?::(\d*))?)?([^?#]*)(?:\?([^#]*))?")
-_DEFAULT_PORTS = {"http": "80", "https": "443"}
+_URL = r"^(?:([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(?::(\d*))?)?([^?#]*)(?:\?([^#]*))?"
 
 
-def url_key(url: str | None) -> str:
+def url_key(url: Column | str) -> Column:
     """A URL in the form that sorts by domain, such as ``com,example)/a?x=1&y=2``.
 
     Letter case, scheme, user, "www", default port, final slash, fragment and the order of arguments do not count.
     """
-    scheme, host, port, path, query = _URL.match((url or "").lower()).groups("")
-    arguments = "?" + "&".join(sorted(query.split("&"))) if query else ""
-    if not scheme:
-        return path + arguments
-    domain = ",".join(reversed(re.sub(r"^www\d*\.", "", host).strip(".").split(".")))
-    port = f":{port}" if port and port != _DEFAULT_PORTS.get(scheme) else ""
-    return f"{domain}{port}){path.rstrip('/') or '/'}{arguments}"
+    lowered = F.lower(F.coalesce(url, F.lit("")))
+    scheme, host, port, path, query = (F.regexp_extract(lowered, _URL, group) for group in range(1, 6))
+    arguments = F.when(query != "", F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(query, "&")), "&")))
+    labels = F.split(F.trim(F.regexp_replace(host, r"^www\d*\.", ""), F.lit(".")), r"\.")
+    is_usual = (port == "") | F.concat_ws(":", scheme, port).isin("http:80", "https:443")
+    server = F.concat_ws(":", F.array_join(F.reverse(labels), ","), F.when(~is_usual, port))
+    located = F.concat(server, F.lit(")"), F.coalesce(F.nullif(F.rtrim(path, F.lit("/")), F.lit("")), F.lit("/")))
+    return F.concat_ws("", F.when(scheme != "", located).otherwise(path), arguments)
 
 
 def loser_tree_merge[Key](runs: Sequence[Iterable[Key]]) -> Iterator[tuple[Key, int]]:
@@ -183,7 +182,7 @@ def capture_histories(captures: DataFrame, rows_per_range: int = 100_000) -> Dat
     url, time, page_id, archive, offset, digest = (
         carried[name] for name in ("url", "captured_at", "page_id", "archive", "offset", "payload_digest")
     )
-    with_key = annotate(carried.rows, url, "url_key string", lambda urls: [[*map(url_key, urls.to_pylist())]])
+    with_key = carried.rows.withColumn("url_key", url_key(url))
     numbers = F.unix_micros(time), F.col(page_id), F.xxhash64(archive), F.col(offset)
     sort_key = F.concat(F.col("url_key").cast("binary"), F.lit(b"\0"), *map(_ascending_bytes, numbers))
     keyed = materialize(with_key.withColumns({"sort_key": sort_key, "digest": F.coalesce(digest, F.lit(""))}))

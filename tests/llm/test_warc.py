@@ -39,12 +39,14 @@ def test_the_loser_tree_merges_stably(runs):
         ("https://WWW.Example.com:443/A/?y=2&x=1#top", "com,example)/a?x=1&y=2"),
         ("http://me@blog.example.org:8080", "org,example,blog:8080)/"),
         ("http://[::1]/a", "[::1])/a"),
+        ("http://www2.é.example.:443//?#x", "example,é:443)/"),
         ("not a url", "not a url"),
+        ("/Relative/?b&&a", "/relative/?&a&b"),
         (None, ""),
     ],
 )
-def test_url_keys(url, key):
-    assert url_key(url) == key
+def test_url_keys(spark, url, key):
+    assert small_table(spark, [(url,)], "url string").select(url_key("url")).first()[0] == key
 
 
 def test_the_job_equals_brute_force(spark, corpus_dir, tmp_path):
@@ -118,11 +120,12 @@ def test_histories_continue_across_ranges_and_merged_blocks(spark, monkeypatch,
     captures = with_clashes(small_table(spark, given, CAPTURE_COLUMNS), "range", "position", "digest").repartition(5)
     rows = capture_histories(captures, rows_per_range=30).orderBy("position").collect()
 
+    keys = {url: re.sub(r"http://(\w+)\.example", r"example,\1)", url or "") for url in [*urls, None]}
     expected, previous = [], (None, 0, None)
-    for page_id, url, _, _, _, _, digest in sorted(given, key=lambda row: (url_key(row[1]), row[2], row[0])):
-        number = previous[1] + 1 if previous[0] == url_key(url) else 0
+    for page_id, url, _, _, _, _, digest in sorted(given, key=lambda row: (keys[row[1]], row[2], row[0])):
+        number = previous[1] + 1 if previous[0] == keys[url] else 0
         expected.append((page_id, len(expected), number, number == 0 or digest != previous[2]))
-        previous = url_key(url), number, digest
+        previous = keys[url], number, digest
     assert [(row.page_id, row.position, row.capture_no, row.changed) for row in rows] == expected
     assert_passed_through(rows[0])
 
