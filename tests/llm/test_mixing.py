@@ -92,5 +92,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert len({row.copies for row in mixed if row.source == "twins"}) == 1
 
 
+def test_a_text_of_20_megabytes_is_counted_whole(spark):
+    text = "repeat('word ', int(1 + id * 4e6)) AS text"
+    docs = spark.range(2).selectExpr("id AS doc_id", "string(id) AS source", text)
+    mixed = mix_sources(docs, Mix(tempered_weights(1), volume=2), keep=["doc_id"])
+    assert sorted(mixed.select("size", "copies").collect()) == [(1, 2), (4_000_001, 2)]
+
+
 def test_an_empty_table(spark, empty_dir):
     assert jobs.source_mix(spark, empty_dir).count() == 0
