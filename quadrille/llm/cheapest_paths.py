@@ -12,15 +12,24 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from quadrille.operators.payloads import flat_map_rows
+from quadrille.llm.frames import chunks
+from quadrille.operators.payloads import flat_map_rows, map_batches
 from quadrille.workspace import materialize
 
 _PLACE = ["sequence", "position"]
+_PATH = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "cost": pa.int64(), "letters": pa.string()}))
+
+# Solved stretches that a task keeps for its later chunks.
+_REMEMBERED_PATHS = 1 << 13
 
 
 class Move(NamedTuple):
@@ -71,6 +80,29 @@ def _summarised_moves(code: str) -> list[Move]:
     return [Move(*move) for move in json.loads(code)]
 
 
+def _traced(stretches: DataFrame, moves_of: Callable[[str], Sequence[Move]]) -> DataFrame:
+    """One row per step of each stretch: its ``offset``, and its move on the best path between the stretch's ends.
+
+    Most stretches have the same codes and ends as many others, so a task solves each distinct one once.
+    """
+
+    def solve(problem: str) -> pa.Array:
+        start, end, *codes = problem.split("\n")
+        return pa.array([list(best_moves(list(map(moves_of, codes)), int(start), int(end)))], _PATH)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        path_of = lru_cache(_REMEMBERED_PATHS)(solve)
+        for chunk in chunks(batches, "problem"):
+            distinct = chunk["problem"].dictionary_encode()
+            paths = pa.concat_arrays(list(map(path_of, distinct.dictionary.to_pylist())))
+            yield [*chunk.select(_PLACE), paths.take(distinct.indices)]
+
+    problems = stretches.select(*_PLACE, F.concat_ws("\n", "start", "end", "codes").alias("problem"))
+    schema = StructType([*problems.select(_PLACE).schema, StructField("path", from_arrow_type(_PATH))])
+    moves = map_batches(problems, schema, work).select(*_PLACE, F.posexplode("path").alias("offset", "move"))
+    return moves.select(*_PLACE, "offset", "move.*")
+
+
 def cheapest_moves(
     steps: DataFrame, moves_of: Callable[[str], Sequence[Move]], start: int, end: int, stretch: int
 ) -> DataFrame:
@@ -80,10 +112,6 @@ def cheapest_moves(
     Positions count from 0. No task holds more than ``stretch`` steps of a sequence.
     """
 
-    def trace(codes: str, start: int, end: int) -> list[tuple]:
-        path = best_moves(list(map(moves_of, codes.split("\n"))), start, end)
-        return [(offset, *move) for offset, move in enumerate(path)]
-
     def sum_up(codes: str) -> list[tuple]:
         return [(json.dumps(summary(list(map(moves_of, codes.split("\n"))))),)]
 
@@ -96,6 +124,5 @@ def cheapest_moves(
         summed_up = flat_map_rows(partial, sum_up, ["codes"], "code string", [*_PLACE, "last"])
         ends = cheapest_moves(summed_up, _summarised_moves, start, end, stretch).select(*_PLACE, "start", "end")
         bounded = bounded.unionByName(partial.join(ends.hint("merge"), _PLACE))
-    columns = "offset int, start int, end int, cost bigint, letters string"
-    traced = flat_map_rows(bounded, trace, ["codes", "start", "end"], columns, _PLACE)
+    traced = _traced(bounded, moves_of)
     return traced.withColumn("position", F.col("position") * stretch + F.col("offset")).drop("offset")
