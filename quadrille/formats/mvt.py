@@ -84,9 +84,25 @@ def text_value_head(size: int) -> bytes:
     return _field_head(VALUE, len(inner) + size) + inner
 
 
+def with_properties(feature: bytes, added: Mapping[str, bytes | int], keys_before: int, values_before: int) -> bytes:
+    """The end of a layer: one feature with further texts or counts as properties, and their keys and values."""
+    tags = b"".join(_varint(keys_before + n) + _varint(values_before + n) for n in range(len(added)))
+    values = (_field(STRING, v) if isinstance(v, bytes) else bytes([UINT]) + _varint(v) for v in added.values())
+    listed = [*(_field(KEY, name.encode()) for name in added), *(_field(VALUE, value) for value in values)]
+    return b"".join([_field(FEATURE, feature + _field(TAGS, tags)), *listed])
+
+
+def _field(key: int, content: bytes) -> bytes:
+    return _field_head(key, len(content)) + content
+
+
 def _field_head(key: int, size: int) -> bytes:
-    groups = [size >> shift & 127 | 128 for shift in range(0, size.bit_length() or 1, 7)]
-    return bytes([key, *groups[:-1], groups[-1] & 127])
+    return bytes([key]) + _varint(size)
+
+
+def _varint(number: int) -> bytes:
+    groups = [number >> shift & 127 | 128 for shift in range(0, number.bit_length() or 1, 7)]
+    return bytes([*groups[:-1], groups[-1] & 127])
 
 
 def _text_fields(key: int, texts: list[str]) -> bytes:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import chain
 
 import numpy as np
@@ -20,6 +20,12 @@ CUT_MARKS = {"_cut": "bigint", "_piece": "bigint"}
 # A section of a vector tile starts with this many bytes that count the values before it.
 COUNT_BYTES = 8
 
+# Enough bytes for the two keys and two lengths that come before a text value.
+_TEXT_HEAD_BYTES = 22
+
+# What each byte of JSON adds to the depth of its brackets.
+_NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
+
 
 def smaller_collections(blocks: Iterator[bytes]) -> Iterator[bytes]:
     """Cut a GeoJSON tile into valid collections of about a block each.
@@ -46,10 +52,15 @@ def smaller_collections(blocks: Iterator[bytes]) -> Iterator[bytes]:
     yield pending
 
 
+def _outside_strings(json: bytes) -> np.ndarray:
+    """The bytes of JSON text, with zeros in place of those inside its strings."""
+    text = np.frombuffer(json.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
+    return text * ~np.logical_xor.accumulate(text == ord('"'))
+
+
 def _open_vector(feature: bytes) -> tuple[bytes, int] | None:
     """If a feature breaks off inside a vector: the text ``"name":[`` and the place of the vector's last comma."""
-    text = np.frombuffer(feature.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
-    structure = (text * ~np.logical_xor.accumulate(text == ord('"'))).tobytes()
+    structure = _outside_strings(feature).tobytes()
     start, comma = structure.rfind(b"["), structure.rfind(b",")
     if not (0 <= feature.find(PROPERTIES.encode()) < start < comma and structure.rfind(b"]") < start):
         return None
@@ -57,29 +68,113 @@ def _open_vector(feature: bytes) -> tuple[bytes, int] | None:
     return feature[before_name + 1 : start + 1], comma
 
 
-def tile_sections(blocks: Iterator[bytes]) -> Iterator[bytes]:
+class _Stream:
+    """Blocks of bytes that are taken by count. Those read but not yet taken are ``held``."""
+
+    def __init__(self, held: bytes, blocks: Iterator[bytes]):
+        self.held, self._blocks = held, blocks
+
+    def read_on(self) -> bool:
+        block = next(self._blocks, b"")
+        self.held += block
+        return bool(block)
+
+    def take(self, count: int) -> bytes:
+        while len(self.held) < count:
+            if not self.read_on():
+                raise ValueError("a tile is missing or broken")
+        taken, self.held = self.held[:count], self.held[count:]
+        return taken
+
+    def field_head(self) -> tuple[int, int]:
+        """Take the key and the length of a field."""
+        key, *groups = self.take(2)
+        while groups[-1] > 127:
+            groups += self.take(1)
+        return key, sum((group & 127) << 7 * place for place, group in enumerate(groups))
+
+
+def tile_sections(blocks: Iterator[bytes], vectors: Collection[str] = ()) -> Iterator[bytes]:
     """Cut a vector tile of one layer into smaller ones, each behind the number of values that came before it.
 
     The library writes a large layer in chunks: features, then the values that they use. So a section can end wherever
-    a feature follows a value.
+    a feature follows a value. Properties named in ``vectors`` that were written in ranges are also cut between their
+    elements, if they are much longer than a block. Their feature then comes in pieces, as in `smaller_collections`.
     """
-    pending, second = next(blocks, b""), next(blocks, None)
-    if second is None:
-        yield bytes(COUNT_BYTES) + pending
+    stream = _Stream(next(blocks, b""), blocks)
+    block_size, head, listed, cuts = len(stream.held), b"", 0, 0
+    if not stream.read_on():
+        yield bytes(COUNT_BYTES) + stream.held
         return
-
-    def section(body: bytes) -> bytes:
-        return listed.to_bytes(COUNT_BYTES) + mvt.tile_head(len(head) + len(body)) + head + body
-
-    layer_start = next(place for place in range(1, 11) if pending[place] < 128) + 1
-    pending, head, listed = pending[layer_start:], b"", 0
-    for block in chain([second], blocks):
-        pending += block
-        reader = Reader([pending])
+    stream.field_head()
+    while True:
+        reader = Reader([stream.held])
         fields = reader.fields(reader.payloads, long_with=mvt.LAYER_KEYS)
         is_feature, is_value = fields.key == mvt.FEATURE, fields.key == mvt.VALUE
+        whole = int(fields.end.max(initial=0))
+        later_head = head or stream.held[: fields.end[is_feature.cumsum() == 0].max(initial=0)]
         for last in np.flatnonzero(is_value[:-1] & is_feature[1:])[-1:]:
-            yield section(pending[: fields.end[last]])
-            head = head or pending[: fields.end[is_feature.argmax() - 1]]
-            pending, listed = pending[fields.end[last] :], listed + int(is_value[: last + 1].sum())
-    yield section(pending)
+            yield _section(listed, head + stream.take(fields.end[last]))
+            head, listed, whole = later_head, listed + int(is_value[: last + 1].sum()), whole - fields.end[last]
+        is_long = vectors and _text_size(stream.held[whole : whole + _TEXT_HEAD_BYTES]) > block_size
+        if is_long and (cut := _before_vectors(head + stream.held[:whole], listed, vectors, cuts + 1)):
+            layer, names, all_listed = cut
+            yield _section(listed, layer)
+            stream.take(whole)
+            head, listed, cuts = later_head, all_listed, cuts + 1
+            parts = ({name: part} for name in names for part in _shorter_arrays(stream, block_size))
+            for piece, part in enumerate(parts, 1):
+                yield _section(0, mvt.with_properties(b"", part | {"_cut": cuts, "_piece": piece}, 0, 0))
+        if not stream.read_on():
+            yield _section(listed, head + stream.held)
+            return
+
+
+def _section(listed: int, layer: bytes) -> bytes:
+    return listed.to_bytes(COUNT_BYTES) + mvt.tile_head(len(layer)) + layer
+
+
+def _text_size(opening: bytes) -> int:
+    """The length of the text value that starts with these bytes, or 0 if that is not, or not yet, what they show."""
+    stream = _Stream(opening, iter(()))
+    if len(opening) < _TEXT_HEAD_BYTES or stream.field_head()[0] != mvt.VALUE:
+        return 0
+    kind, size = stream.field_head()
+    return size if kind == mvt.STRING else 0
+
+
+def _before_vectors(
+    layer: bytes, listed: int, vectors: Collection[str], cut: int
+) -> tuple[bytes, list[str], int] | None:
+    """Complete a layer that breaks off, if all the values that it lacks are vectors of its last feature.
+
+    Gives the layer with that feature as a first piece, the vectors' names in order, and the values listed after them.
+    """
+    reader = Reader([layer])
+    fields = reader.fields(reader.payloads, long_with=mvt.LAYER_KEYS)
+    features, keys = fields.having(mvt.FEATURE), reader.contents(fields.having(mvt.KEY)).to_pylist()
+    known = listed + len(fields.having(mvt.VALUE).key)
+    numbers, owners = reader.numbers(reader.fields(features).having(mvt.TAGS))
+    lacking = np.flatnonzero(numbers[1::2] >= known) * 2
+    names, after = [keys[key].decode() for key in numbers[lacking]], known + len(lacking)
+    in_order = numbers[lacking + 1].tolist() == list(range(known, after))
+    if not (in_order and set(names) <= set(vectors) and set(owners[lacking]) == {len(features.key) - 1}):
+        return None
+    start, end = features.start[-1], features.end[-1]
+    others = layer[: fields.end[fields.end < start].max()] + layer[end:]
+    marked = mvt.with_properties(layer[start:end], {"_cut": cut, "_piece": 0}, len(keys), after)
+    return others + (mvt.text_value_head(2) + b"[]") * len(names) + marked, names, after
+
+
+def _shorter_arrays(stream: _Stream, size: int) -> Iterator[bytes]:
+    """Take a text value that holds a JSON array, and give its elements as arrays of about ``size`` bytes."""
+    stream.field_head()
+    (_, left), pending = stream.field_head(), b""
+    while left > size:
+        pending, left = pending + stream.take(size), left - size
+        structure = _outside_strings(pending)
+        depth = np.cumsum(_NESTING[structure], dtype=np.int32)
+        for comma in np.flatnonzero((structure == ord(",")) & (depth == 1))[-1:]:
+            yield pending[:comma] + b"]"
+            pending = b"[" + pending[comma + 1 :]
+    yield pending + stream.take(left)

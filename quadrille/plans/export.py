@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from quadrille.workspace import (
     require_shared,
     run_together,
     scratch_scope,
+    spread,
     spread_if_few_splits,
 )
 
@@ -201,21 +203,27 @@ def _record_start(pyramid: Pyramid, output: str) -> None:
     folder.write(_STARTED, json.dumps(started).encode())
 
 
-def read_features(spark: SparkSession, tileset: Tileset, output: str, types: Mapping[str, str]) -> DataFrame:
+def read_features(
+    spark: SparkSession, tileset: Tileset, output: str, types: Mapping[str, str], spread_sections: bool = False
+) -> DataFrame:
     """Decode a stored tile set into one row per feature: its tile's address and the properties of ``types``.
 
-    Tiles are streamed, so a task holds a few megabytes of one at a time. A GeoJSON feature with longer vectors comes
-    as several rows. A tile set with vectors therefore also gives the `CUT_MARKS`, which are null for a whole feature.
+    Tiles are streamed, so a task holds a few megabytes of one at a time. A feature with longer vectors comes as
+    several rows. A tile set with vectors therefore also gives the `CUT_MARKS`, which are null for a whole feature.
+
+    With ``spread_sections``, the task that reads a tile only cuts it up, and any tasks decode the sections. That costs
+    a shuffle of the tiles, and suits tile sets in which a few tiles hold most of the cells.
     """
     target, as_text = f"{output}/{tileset.directory}", tileset.tile_format == "json"
     types = {**types, **(CUT_MARKS if tileset.vectors else {})}
+    cut = smaller_collections if as_text else partial(tile_sections, vectors=tileset.vectors)
     if tileset.storage == "tree":
-        files = read_tile_tree(spark, target, smaller_collections if as_text else tile_sections)
-        return (geojson_properties if as_text else section_properties)(files, [*TILE, "path"], "tile", types)
-    rows = spread_if_few_splits(StoredTable(spark, target).read(), splits_per_core=2)
-    if not as_text:
-        return section_properties(rows, ADDRESS, "tile_data", types, lambda data: tile_sections(inflated_blocks(data)))
-    parts = flat_map_rows(
-        rows, lambda data: zip(smaller_collections(inflated_blocks(data))), ["tile_data"], "content binary", ADDRESS
-    )
-    return geojson_properties(parts, ADDRESS, "content", types)
+        keys, sections = [*TILE, "path"], read_tile_tree(spark, target, cut)
+    else:
+        keys, rows = ADDRESS, spread_if_few_splits(StoredTable(spark, target).read(), splits_per_core=2)
+        if not (as_text or spread_sections):
+            return section_properties(rows, keys, "tile_data", types, lambda data: cut(inflated_blocks(data)))
+        sections = flat_map_rows(rows, lambda data: zip(cut(inflated_blocks(data))), ["tile_data"], "tile binary", keys)
+    if spread_sections:
+        sections = spread(sections, *keys, "tile")
+    return (geojson_properties if as_text else section_properties)(sections, keys, "tile", types)
