@@ -127,6 +127,11 @@ def test_national_origins_lie_at_their_published_places(spark, srid, origin, deg
     assert tuple(found) == pytest.approx(degrees, abs=5e-6)
 
 
+def test_the_empty_grid_overrules_a_shift():
+    web = "+proj=merc +a=6378137 +b=6378137 +nadgrids=@null"
+    assert parse_projection(f"{web} +towgs84=0,0,0,0,0,0,0") == parse_projection(web)
+
+
 def test_a_pole_has_its_latitude(spark):
     assert convert(spark, BUILT_IN[3031].inverse(), [(0, 0)], "xy", ("lon", "lat"))[0].lat == pytest.approx(-90)
 
