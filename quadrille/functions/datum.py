@@ -33,14 +33,21 @@ class OnDatum(Projection):
         linear = (1 + self.scale * 1e-6) * np.array([[1, -rz, ry], [rz, 1, -rx], [-ry, rx, 1]])
         return np.vstack([np.column_stack([linear, self.shift]), [0, 0, 0, 1]])
 
+    def to_wgs84(self) -> Formula:
+        """Steps from ``source_lon`` and ``source_lat`` on this datum to ``lon`` and ``lat`` on WGS 84."""
+        return _datum_change(self.ellipsoid, self._matrix(), WGS84)
+
+    def from_wgs84(self) -> Formula:
+        """The same steps, with the constants that lead back."""
+        return _datum_change(WGS84, np.linalg.inv(self._matrix()), self.ellipsoid)
+
     def inverse(self) -> Formula:
-        local = self.projection.inverse().renamed(lon="source_lon", lat="source_lat")
-        return local + _datum_change(self.ellipsoid, self._matrix(), WGS84)
+        return self.projection.inverse().renamed(lon="source_lon", lat="source_lat") + self.to_wgs84()
 
     def forward(self) -> Formula:
         local = {"lon": "local_lon", "lat": "local_lat"}
-        change = _datum_change(WGS84, np.linalg.inv(self._matrix()), self.ellipsoid)
-        return change.renamed(source_lon="lon", source_lat="lat", **local) + self.projection.forward().renamed(**local)
+        change = self.from_wgs84().renamed(source_lon="lon", source_lat="lat", **local)
+        return change + self.projection.forward().renamed(**local)
 
 
 def _datum_change(source: Ellipsoid, matrix: np.ndarray, target: Ellipsoid) -> Formula:

@@ -3,6 +3,9 @@
 All transverse Mercator systems share one formula and differ only in its constants, and so it is for each *family* of
 projections. A ``system`` value names the family and holds the constants. Joined to the rows, it lets one plan convert
 them all, and that plan grows with the handful of families, not with the thousands of SRIDs that a register may have.
+
+A change of datum is a step of its own, with one formula for all datums and both directions. So any projection can lie
+on any datum without making a further family.
 """
 
 from __future__ import annotations
@@ -14,11 +17,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.functions.crs import Register
+from quadrille.functions.datum import OnDatum
+from quadrille.functions.ellipsoid import WGS84
 from quadrille.functions.formula import Formula
-from quadrille.functions.projections import Projection
+from quadrille.functions.projections import Geographic, Projection
 from quadrille.workspace import small_table
 
-SYSTEM = "STRUCT<family: BIGINT, metres_per_unit: DOUBLE, inverse: ARRAY<DOUBLE>, forward: ARRAY<DOUBLE>>"
+SYSTEM = (
+    "STRUCT<family: BIGINT, metres_per_unit: DOUBLE, inverse: ARRAY<DOUBLE>, forward: ARRAY<DOUBLE>, "
+    "to_wgs84: ARRAY<DOUBLE>, from_wgs84: ARRAY<DOUBLE>>"
+)
+
+# From source_lon and source_lat to lon and lat. Its constants are a system's to_wgs84 or from_wgs84, if it has them.
+DATUM_CHANGE, _ = OnDatum(Geographic(), WGS84, shift=(0, 0, 0)).to_wgs84().generalised()
 
 
 class Family(NamedTuple):
@@ -33,9 +44,14 @@ class Family(NamedTuple):
         return zlib.crc32(repr([formula.steps for formula in self]).encode())
 
 
-def _taken_apart(system: Projection) -> tuple[Family, tuple[list[float], ...]]:
+def _taken_apart(system: Projection) -> tuple[Family, list[list[float] | None]]:
+    """A system's family, and its four arrays of constants."""
+    shifts = [None, None]
+    if isinstance(system, OnDatum):
+        shifts = [change.generalised()[1] for change in (system.to_wgs84(), system.from_wgs84())]
+        system = system.projection
     formulas, constants = zip(system.inverse().generalised(), system.forward().generalised())
-    return Family(*formulas), constants
+    return Family(*formulas), [*constants, *shifts]
 
 
 def families_of(systems: Iterable[Projection]) -> dict[int, Family]:

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import SparkSession
 
 from quadrille.functions.crs import BUILT_IN, WEB_MERCATOR, Register, projection
-from quadrille.functions.families import SYSTEM, families_of
+from quadrille.functions.families import DATUM_CHANGE, SYSTEM, families_of
 from quadrille.functions.formula import Formula
 from quadrille.functions.paths import BINARY_PATHS, CENTROID, EMBEDDED_SRID, PATHS, TEXT_PATHS, geometry_bytes_sql
 from quadrille.functions.projections import Projection
 from quadrille.functions.rings import SHOELACE, reprojected_ring_sql
-from quadrille.functions.tiles import EXTENT, TILE_BOX, TILE_OF_POINT
+from quadrille.functions.tiles import EXTENT, TILE_BOX, TILE_OF_POINT, TILE_RIM
 from quadrille.functions.wkb import BINARY_BOX_CORNERS
 from quadrille.functions.wkt import BOX_CORNERS, BOX_HEAD, ONE_RING_POLYGON, box_wkt_sql, ring_parser
 
@@ -51,6 +51,9 @@ def register_geometry_functions(spark: SparkSession, used_by: str | None = None)
     - ``polygon_ring(geom)``, ``polygon_centroid(geom)``, ``polygon_middle(geom)``: for one-ring WKT polygons only,
       their points, the centre of their area and the middle of their bounds;
     - ``to_degrees(point, system)``, ``point_tile(lon, lat, z)``: a point in WGS 84, and the XYZ tile of such a point;
+    - ``from_degrees(place, system)``, ``transform_point(point, source, target)``: the way back, and both in one;
+    - ``tile_outline_in(z, x, y, system, steps)``: a tile's closed ring, with one edge per side or ``steps`` of them;
+    - ``tile_box_in(z, x, y, system)``: the bounds of that ring with 16 steps, which follow sides that bulge;
     - ``home_tile_in(geom, z, system)``, ``tile_x_in(...)``, ``tile_y_in(...)``: the tile of the centroid;
     - ``tile_pixel_line_in(geom, z, system)``: all its points in that tile's pixels: upward, floored and unclipped;
     - the table ``fishnet(row_count, col_count, width, height, x0, y0)``: a dense grid of ``i``, ``j``, ``geom``.
@@ -124,26 +127,58 @@ def _shape_functions() -> dict[str, str]:
     }
 
 
-def _system_functions() -> dict[str, str]:
-    def in_degrees(point: str) -> str:
-        given = {"x": f"{point}.x", "y": f"{point}.y", "constants": "system.inverse"}
-        cases = " ".join(
-            f"WHEN {number}L THEN {family.inverse.inline('struct($lon AS x, $lat AS y)', **given)}"
-            for number, family in families_of(BUILT_IN.values()).items()
-        )
-        unknown = "raise_error('SQL knows only the built-in families of projections')"
-        return f"if({point} IS NULL OR system IS NULL, NULL, CASE system.family {cases} ELSE {unknown} END)"
+def _by_family(point: str, direction: str, inputs: Sequence[str], results: Sequence[str]) -> str:
+    """SQL for a point after one of the two formulas of the family of ``system``."""
+    given = {inputs[0]: f"{point}.x", inputs[1]: f"{point}.y", "constants": f"system.{direction}"}
+    result = "struct(${} AS x, ${} AS y)".format(*results)
+    cases = " ".join(
+        f"WHEN {number}L THEN {getattr(family, direction).inline(result, **given)}"
+        for number, family in families_of(BUILT_IN.values()).items()
+    )
+    unknown = "raise_error('SQL knows only the built-in families of projections')"
+    return f"if({point} IS NULL OR system IS NULL, NULL, CASE system.family {cases} ELSE {unknown} END)"
+
+
+def _shifted(place: str, constants: str) -> str:
+    """SQL for degrees on another datum, or for the same degrees if the constants are null."""
+    given = {"source_lon": f"{place}.x", "source_lat": f"{place}.y", "constants": constants}
+    moved = DATUM_CHANGE.inline("struct($lon AS x, $lat AS y)", **given)
+    return f"if({place} IS NULL OR {constants} IS NULL, {place}, {moved})"
+
 
+def _each(points: str, *steps: str) -> str:
+    """SQL for an array of points, each taken through steps that call it ``_p``."""
+    return reduce("transform({}, _p -> {})".format, steps, points)
+
+
+def _system_functions() -> dict[str, str]:
+    unprojected = partial(_by_family, direction="inverse", inputs="xy", results=("lon", "lat"))
+    projected = partial(_by_family, direction="forward", inputs=("lon", "lat"), results="xy")
     metres = projection(WEB_MERCATOR).forward().inline("struct($x AS x, $y AS y)", lon="_p.x", lat="_p.y")
-    geom_at = f"geom STRING, z INT, system {SYSTEM}"
+    on_rim = TILE_RIM.written_out("struct($lon AS x, $lat AS y)", z="z", x="x", y="y", sides="_p / steps")
+    rim = _each("sequence(0, 4 * steps)", on_rim, _shifted("_p", "system.from_wgs84"), projected("_p"))
+    bounds = "if(ring IS NULL, NULL, struct($x1 AS xmin, $y1 AS ymin, $x2 AS xmax, $y2 AS ymax))"
+    geom_at, tile_in = f"geom STRING, z INT, system {SYSTEM}", f"z INT, x BIGINT, y BIGINT, system {SYSTEM}"
     return {
-        f"to_degrees(point {_POINT}, system {SYSTEM})": in_degrees("point"),
+        f"_unprojected(point {_POINT}, system {SYSTEM})": unprojected("point"),
+        f"_projected(place {_POINT}, system {SYSTEM})": projected("place"),
+        f"_shifted(place {_POINT}, constants ARRAY<DOUBLE>)": _shifted("place", "constants"),
+        f"to_degrees(point {_POINT}, system {SYSTEM})": "_shifted(_unprojected(point, system), system.to_wgs84)",
+        f"from_degrees(place {_POINT}, system {SYSTEM})": "_projected(_shifted(place, system.from_wgs84), system)",
+        f"transform_point(point {_POINT}, source {SYSTEM}, target {SYSTEM})": (
+            "from_degrees(to_degrees(point, source), target)"
+        ),
+        f"tile_outline_in({tile_in}, steps INT DEFAULT 1)": (
+            f"if(steps > 0 AND z + x + y IS NOT NULL AND system IS NOT NULL, {rim}, NULL)"
+        ),
+        f"_bounds(ring ARRAY<{_POINT}>)": _BOUNDS.written_out(bounds, ring="ring"),
+        f"tile_box_in({tile_in})": "_bounds(tile_outline_in(z, x, y, system, 16))",
         f"_degree_tile(place {_POINT}, z INT)": "point_tile(place.x, place.y, z)",
         f"home_tile_in({geom_at})": "_degree_tile(to_degrees(centroid(geom), system), z)",
         f"tile_x_in({geom_at})": "home_tile_in(geom, z, system).x",
         f"tile_y_in({geom_at})": "home_tile_in(geom, z, system).y",
         f"_metres_in(paths {PATHS}, system {SYSTEM})": (
-            f"transform(transform(flatten(paths.points), _p -> {in_degrees('_p')}), _p -> {metres})"
+            _each("flatten(paths.points)", unprojected("_p"), _shifted("_p", "system.to_wgs84"), metres)
         ),
         f"tile_pixel_line_in({geom_at})": (
             "_pixels(_metres_in(geometry_paths(geom), system), z, home_tile_in(geom, z, system))"

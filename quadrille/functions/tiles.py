@@ -33,6 +33,14 @@ TILE_BOX = Formula(
     ymax=f"{double(HALF_WORLD)} - $y * $width",
 )
 
+# From z, x and y to the lon and lat reached after 0 to 4 sides of the tile, anticlockwise from its north-west corner.
+TILE_RIM = Formula(
+    east="($x + greatest(0D, least($sides - 1, 1D, 4 - $sides))) / shiftleft(1L, $z)",
+    south="($y + greatest(0D, least($sides, 1D, 3 - $sides))) / shiftleft(1L, $z)",
+    lon="360D * $east - 180D",
+    lat="degrees(atan(sinh(pi() * (1D - 2D * $south))))",
+)
+
 
 def tile_width(zoom: int) -> float:
     """A tile's width in web Mercator metres, which is never less than its width on the ground."""

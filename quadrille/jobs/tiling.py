@@ -51,6 +51,19 @@ SELECT source, row_id, if(place IS NULL, NULL, srid) AS srid, place.x AS lon, pl
 FROM (SELECT *, point_tile(place.x, place.y, 14) AS tile FROM located)
 """
 
+# A statement that goes both ways: from each row's system to its tile, and from each tile back into that system.
+WINDOW_PER_TILE = """
+WITH located AS (
+    SELECT srid, pop, home_tile_in(geom, 12, system) AS tile
+    FROM (SELECT coalesce(geometry_srid(geom), srid) AS srid, geom, pop FROM {regional}) JOIN {systems} USING (srid)
+),
+totals AS (
+    SELECT srid, tile, count(*) AS row_count, sum(pop) AS pop FROM located GROUP BY srid, tile HAVING count(tile) > 0
+)
+SELECT srid, tile.x, tile.y, row_count, pop, box.*
+FROM (SELECT *, tile_box_in(12, tile.x, tile.y, system) AS box FROM totals JOIN {systems} USING (srid))
+"""
+
 
 def cells_sorted_by_tile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every pyramid cell with its home tile and feature id, in tile order."""
@@ -102,6 +115,18 @@ def sql_any_geometry_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def regional_tile_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each grid of a database export and each zoom 12 tile that it occupies: the tile's box in the grid's system.
+
+    A tile server asks the database for the rows in that window, which its spatial index answers without converting
+    any geometry. ``row_count`` and ``pop`` are those of the rows whose centroid lies in the tile. Rows without readable
+    geometry or a registered SRID are in no tile.
+    """
+    register_geometry_functions(spark, used_by=WINDOW_PER_TILE)
+    systems = system_table(spark, read_register(read_table(spark, data_dir, "coordinate_systems")))
+    return spark.sql(WINDOW_PER_TILE, regional=read_for_parsing(spark, data_dir, "regional_cells"), systems=systems)
+
+
 def geojson_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tile of the pyramid as a GeoJSON document with population and income."""
     return geojson.geojson_tiles(fine_levels(spark, data_dir, "pop", "rev"), FINE_GRID, ["pop", "rev"])

@@ -2,51 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrille.functions.crs import Register
-from quadrille.functions.families import families_of, system_table
+from quadrille.functions.datum import OnDatum
+from quadrille.functions.families import DATUM_CHANGE, families_of, system_table
+from quadrille.functions.formula import Formula
 
-# Each direction's inputs and results.
-_DIRECTIONS = {"inverse": (("x", "y"), ("lon", "lat")), "forward": (("lon", "lat"), ("x", "y"))}
+_PLANE, _DEGREES, _UNSHIFTED = ("x", "y"), ("lon", "lat"), ("source_lon", "source_lat")
 
-# A system takes under a kilobyte, so a register of up to this many is broadcast.
+# A system takes about a kilobyte, so a register of up to this many is broadcast.
 _BROADCAST_SYSTEMS = 20_000
 
 
+class _Step(NamedTuple):
+    """A formula between two pairs of coordinates, with SQL for its ``constants`` and the rows it ``applies`` to."""
+
+    formula: Formula
+    inputs: tuple[str, str]
+    results: tuple[str, str]
+    constants: str
+    applies: str
+
+
 def to_wgs84_by_srid(rows: DataFrame, register: Register, *points: Mapping[str, str]) -> DataFrame:
     """Add degrees for some points of each row. They are null if the register lacks the row's ``srid``.
 
     A point maps ``x`` and ``y`` to SQL expressions, and ``lon`` and ``lat`` to the names of the new columns.
     """
-    return _convert(rows, register, "inverse", points)
+    steps = [*_projections(register, "inverse", _PLANE, _DEGREES), *_datum_changes(register, "to_wgs84")]
+    return _convert(rows, register, steps, [{p["lon"]: p["x"], p["lat"]: p["y"]} for p in points])
 
 
 def from_wgs84_by_srid(rows: DataFrame, register: Register, *points: Mapping[str, str]) -> DataFrame:
     """The reverse of `to_wgs84_by_srid`: ``lon`` and ``lat`` are expressions, and ``x`` and ``y`` the new columns."""
-    return _convert(rows, register, "forward", points)
+    steps = [*_datum_changes(register, "from_wgs84"), *_projections(register, "forward", _DEGREES, _PLANE)]
+    return _convert(rows, register, steps, [{p["x"]: p["lon"], p["y"]: p["lat"]} for p in points])
+
+
+def _projections(register: Register, direction: str, inputs: tuple[str, str], results: tuple[str, str]) -> list[_Step]:
+    return [
+        _Step(getattr(family, direction), inputs, results, f"_{direction}", f"_family = {number}L")
+        for number, family in families_of(register.values()).items()
+    ]
 
 
-def _convert(rows: DataFrame, register: Register, direction: str, points: tuple[Mapping[str, str], ...]) -> DataFrame:
-    """Every family's formula is compiled once. It gets null for the rows of other families, and so skips them."""
-    (inputs, results), families = _DIRECTIONS[direction], families_of(register.values())
-    systems = system_table(rows.sparkSession, register)
-    parameters = systems.selectExpr("srid AS _srid", "system.family AS _family", f"system.{direction} AS _constants")
+def _datum_changes(register: Register, direction: str) -> list[_Step]:
+    if not any(isinstance(system, OnDatum) for system in register.values()):
+        return []
+    return [_Step(DATUM_CHANGE, _UNSHIFTED, _DEGREES, f"_{direction}", f"_{direction} IS NOT NULL")]
+
+
+def _convert(rows: DataFrame, register: Register, steps: Sequence[_Step], points: list[dict[str, str]]) -> DataFrame:
+    """Take points through the steps. A point maps its two new columns to the SQL that they start from.
+
+    Every step's formula is compiled once. It gets null for the rows that it does not apply to, and so skips them.
+    """
+    systems = system_table(rows.sparkSession, register).select("srid", "system.*")
+    parameters = systems.toDF(*(f"_{name}" for name in systems.columns))
     parameters = F.broadcast(parameters) if len(register) <= _BROADCAST_SYSTEMS else parameters
-    names = [point[result] for point in points for result in results]
-    converted = rows.join(parameters, F.expr("srid = _srid"), "left")
-    converted = converted.withColumns(dict.fromkeys(names, F.lit(None).cast("double")))
-    for number, family in families.items():
+    starts = {name: F.expr(f"if(_srid IS NULL, NULL, double({sql}))") for own in points for name, sql in own.items()}
+    converted = rows.join(parameters, F.expr("srid = _srid"), "left").withColumns(starts)
+    for step in steps:
         uses = [
-            {name: f"if(_family = {number}L, {point[name]}, NULL)" for name in inputs}
-            | {name: f"_own_{point[name]}" for name in results}
-            | {"constants": "_constants"}
+            {role: f"if({step.applies}, {name}, NULL)" for role, name in zip(step.inputs, point)}
+            | {role: f"_own_{name}" for role, name in zip(step.results, point)}
+            | {"constants": step.constants}
             for point in points
         ]
-        converted = getattr(family, direction).apply_fenced(converted, *uses)
-        converted = converted.withColumns({name: F.coalesce(name, f"_own_{name}") for name in names})
-        converted = converted.drop(*(f"_own_{name}" for name in names))
+        moved = {name: F.expr(f"if({step.applies}, _own_{name}, {name})") for name in starts}
+        converted = step.formula.apply_fenced(converted, *uses).withColumns(moved)
+        converted = converted.drop(*(f"_own_{name}" for name in starts))
     return converted.drop(*parameters.columns)
