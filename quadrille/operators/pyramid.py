@@ -12,7 +12,7 @@ from quadrille.functions.formula import double
 from quadrille.grid import CELL, GridSpec, Schedule
 from quadrille.operators.mergeable import Mergeable
 from quadrille.operators.quantiles import exact_medians
-from quadrille.workspace import materialize
+from quadrille.workspace import materialize, tasks_for
 
 # An aggregate is the name of any one-argument SQL aggregate, a function from column to aggregate, or a `Mergeable`. A
 # pandas UDF works too, but it gets all rows of a cell at once. Where cells can be crowded, write it as a `Fold`.
@@ -22,6 +22,9 @@ Measures = Mapping[str, Aggregate]
 # The widest square of cells that one task merges on its own, which bounds a group at 65,536 rows.
 BLOCK_SIDE = 256
 
+# The stored input, counted once per level, whose blocks one task merges. Its groups take some ten times as much memory.
+MERGED_BYTES = 16 << 20
+
 # A cell with about this many input rows is too crowded for an aggregate that keeps its values.
 CROWDED_ROWS = 1_000_000
 _SAMPLE_HITS = 50
@@ -159,12 +162,18 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def _gather_blocks(cells: DataFrame, levels: int, *block: Column | str) -> DataFrame:
+    """Bring each block to one task. It holds all levels of all its blocks, so a larger input gets more tasks."""
+    tasks = tasks_for(cells, MERGED_BYTES // levels)
+    return cells.repartition(tasks, *block) if tasks else cells.repartition(*block)
+
+
 def _levels_of_states(cells: DataFrame, schedule: Schedule, name: str, how: Mergeable, by: Sequence[str]) -> DataFrame:
     """Input rows are read once. Their states are gathered in blocks, so that ancestors are merged on the map side."""
     finest, keys = schedule.levels[0].total_factor, ["z", *CELL, *by]
     steps = {level.zoom: level.total_factor // finest for level in schedule}
     states = how.partial(cells.withColumns(parent(finest)), keys[1:], F.col(name))
-    blocks = states.repartition(*parent(min(max(steps.values()), BLOCK_SIDE)).values(), *by)
+    blocks = _gather_blocks(states, len(steps), *parent(min(max(steps.values()), BLOCK_SIDE)).values(), *by)
     ancestors = blocks.withColumn("z", each_of(steps)).withColumns(parent(per_zoom(steps)))
     return how.finish(how.merge(ancestors, keys), keys, name)
 
@@ -224,7 +233,8 @@ def _levels_by_block(cells: DataFrame, schedule: Schedule, measures: Measures, b
         if len(steps) == 1:
             merged = cells.withColumn("_step", F.lit(1))
         else:
-            cells = cells.withColumn("_block", F.hash(*parent(steps[-1]).values())).repartition("_block", *by)
+            cells = cells.withColumn("_block", F.hash(*parent(steps[-1]).values()))
+            cells = _gather_blocks(cells, len(steps), "_block", *by)
             ancestors = cells.withColumn("_step", each_of(steps)).withColumns(parent("_step"))
             merged = merge_rows(ancestors, ["_block", *by, "_step", *CELL], measures)
         tiers.append(merged.select(_zooms_showing(schedule, finest, steps), *CELL, *by, *measures))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -23,6 +24,9 @@ from quadrille.files import Folder, locate, qualify
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 _proven_shared: list[str] = []
 
+# What Spark gives as the size of a source that it knows nothing about.
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without that setting."""
@@ -132,6 +136,20 @@ def spread_if_few_splits(scan: DataFrame, splits_per_core: float) -> DataFrame:
     return spread(scan) if scan.rdd.getNumPartitions() <= splits_per_core * cores else scan
 
 
+def tasks_for(df: DataFrame, task_bytes: int) -> int | None:
+    """How many tasks get at most ``task_bytes`` each of a table's sources; None if one per core is enough.
+
+    Adaptive execution sizes a task by its compressed input, which is too much for work that multiplies its rows. The
+    number is never below the session's own, and sources of unknown size count as empty.
+    """
+    spark, leaves = df.sparkSession, df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    tasks = math.ceil(sum(size for size in sizes if size < _UNKNOWN_SIZE) / task_bytes)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return None
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 4) -> list[Any]:
     """Submit independent actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
