@@ -12,6 +12,7 @@ from quadrille.plans.export import read_features
 from quadrille.sources.tables import SCHEMAS, read_table
 from quadrille.streaming.feeds import BatchSink, catch_up
 from quadrille.tileset import Tileset
+from quadrille.workspace import tasks_for
 
 FINE_GRID = GridSpec(x0=3_753_000, y0=2_880_000, size=50, srid=3035)
 MAINLAND_GRID = GridSpec(x0=0, y0=0, size=200, srid=3035)
@@ -40,6 +41,9 @@ ISLAND_RULE = Apportionment(shares=_ZONE_SHARES, rates={"mrev": "ind_srf"})
 GRID_MEASURES = ("pop", "rev", "jobs")
 TICKETS = ("residents", "rotatif")
 
+# The stored readings that one task rids of copies. Nearly all of them are distinct, so it has to hold them all.
+DEDUPLICATED_BYTES = 4 << 20
+
 
 def fine_levels(spark: SparkSession, data_dir: str, *measures: str, schedule: Schedule = FINE_ZOOMS) -> DataFrame:
     """The pyramid of all rows of the fine grid, whatever their geometry, with the measures summed."""
@@ -53,7 +57,10 @@ def fine_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter reading once, however often it was delivered."""
-    return read_table(spark, data_dir, "cell_readings").dropDuplicates(["reading_id"])
+    readings = read_table(spark, data_dir, "cell_readings")
+    if tasks := tasks_for(readings, DEDUPLICATED_BYTES):
+        readings = readings.repartition(tasks, "reading_id")
+    return readings.dropDuplicates(["reading_id"])
 
 
 def stream_table(
