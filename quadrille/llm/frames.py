@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quadrille.llm.arrays import bounds_of, portions, run_starts
+from quadrille.operators.payloads import BATCH_SETTING as BATCH_SETTING
+from quadrille.operators.payloads import bound_batches as bound_batches
+from quadrille.operators.payloads import bounded_batches as bounded_batches
 from quadrille.operators.payloads import map_batches
 from quadrille.workspace import materialize
 
 # Bytes of text that a task works on at a time. Its arrays take some tens of times as much.
 CHUNK_BYTES = 2 << 20
 
-# Bytes of rows that an executor hands to Python at a time, after `bound_batches`.
-BATCH_BYTES = 3 << 20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 # The most that is broadcast of a table whose size depends on the data.
 BROADCAST_BYTES = 32 << 20
 
@@ -69,27 +67,6 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Make the session send texts to Python in batches of `BATCH_BYTES`, unless it has a size of its own.
-
-    By default a batch has tens of megabytes, and executor and worker each hold several copies of it outside the heap.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
-
-@contextmanager
-def bounded_batches(spark: SparkSession) -> Iterator[None]:
-    """`bound_batches` for one block, after which the session is as it was."""
-    was_unset = spark.conf.get(BATCH_SETTING, None) is None
-    bound_batches(spark)
-    try:
-        yield
-    finally:
-        if was_unset:
-            spark.conf.unset(BATCH_SETTING)
-
-
 def annotate(
     rows: DataFrame,
     column: str,

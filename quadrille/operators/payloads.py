@@ -5,18 +5,42 @@ from __future__ import annotations
 import gzip
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 GZIP_MAGIC = b"\x1f\x8b"
 
-BATCH_BYTES = 16 << 20
+# Bytes of rows that Python hands to an executor at a time, and after `bound_batches` also gets from it.
+BATCH_BYTES = 3 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> bool:
+    """Make the session send rows to Python in batches of `BATCH_BYTES`. False if it has a size already, which stays.
+
+    By default a batch has tens of megabytes, and executor and worker each hold several copies of it outside the heap.
+    """
+    if was_unset := spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return was_unset
+
+
+@contextmanager
+def bounded_batches(spark: SparkSession) -> Iterator[None]:
+    """`bound_batches` for one block, after which the session is as it was."""
+    was_unset = bound_batches(spark)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(BATCH_SETTING)
 
 
 def map_batches(

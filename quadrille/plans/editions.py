@@ -9,7 +9,7 @@ from quadrille.files import qualify
 from quadrille.functions.text import folder_name
 from quadrille.functions.tiles import tile_path
 from quadrille.grid import ADDRESS
-from quadrille.operators.payloads import decompress_tiles
+from quadrille.operators.payloads import bounded_batches, decompress_tiles
 from quadrille.operators.tile_store import digest_tiles, in_world, newest_tiles
 from quadrille.sinks.layouts import TILE_REGIONS
 from quadrille.sinks.stored_table import Batch, StoredTable, quarantine
@@ -76,7 +76,8 @@ def unpack_tile_store(store: DataFrame, output: str) -> DataFrame:
     """
     spark = store.sparkSession
     reason = F.when(F.isnull("content_bytes"), F.col("status")).when(~in_world(), "outside_world")
-    checked = materialize(digest_tiles(store).select(*_IDENTITY, reason.alias("reason")))
+    with bounded_batches(spark):
+        checked = materialize(digest_tiles(store).select(*_IDENTITY, reason.alias("reason")))
     usable = checked.where(F.isnull("reason"))
     winners = usable.groupBy("tileset", "edition", *ADDRESS).agg(F.max("tile_id").alias("tile_id"))
 
@@ -84,9 +85,10 @@ def unpack_tile_store(store: DataFrame, output: str) -> DataFrame:
     extension = F.when(F.col("tile_format") == "json", "json").otherwise("pbf")
     files = xyz_rows(store.join(winners, "tile_id", "left_semi"))
     contents = decompress_tiles(files.select(root.alias("root"), tile_path(extension).alias("path"), "tile_data"))
-    run_together(
-        spark,
-        lambda: write_files(contents.withColumnRenamed("content", "tile")),
-        lambda: quarantine(checked.dropna(subset=["reason"]), output),
-    )
+    with bounded_batches(spark):
+        run_together(
+            spark,
+            lambda: write_files(contents.withColumnRenamed("content", "tile")),
+            lambda: quarantine(checked.dropna(subset=["reason"]), output),
+        )
     return usable.select("tileset", "edition").distinct().withColumn("root", root)

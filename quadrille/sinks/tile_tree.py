@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quadrille.files import Folder, qualify
 from quadrille.operators.fragments import Piece
-from quadrille.operators.payloads import flat_map_rows
+from quadrille.operators.payloads import bounded_batches, flat_map_rows
 from quadrille.operators.tile_stream import TileStream
 from quadrille.workspace import spread
 
@@ -39,7 +39,8 @@ def write_tile_tree(tiles: TileStream | DataFrame, root: str, tile_format: str)
             roots[root].write(f"{z}/{x}/{y}.{tile_format}", (data for _, _, data in own))
         return []
 
-    stream.map("path string", write).write.format("noop").mode("append").save()
+    with bounded_batches(stream.rows.sparkSession):
+        stream.map("path string", write).write.format("noop").mode("append").save()
 
 
 def write_files(files: DataFrame) -> None:
