@@ -41,10 +41,14 @@ from quadrille.workspace import (
     scratch_scope,
     spread,
     spread_if_few_splits,
+    tasks_for,
 )
 
 _STARTED = "export.json"
 
+# The stored tiles that one task decodes.
+PORTION_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class Pyramid:
@@ -220,10 +224,16 @@ def read_features(
     if tileset.storage == "tree":
         keys, sections = [*TILE, "path"], read_tile_tree(spark, target, cut)
     else:
-        keys, rows = ADDRESS, spread_if_few_splits(StoredTable(spark, target).read(), splits_per_core=2)
+        keys, rows = ADDRESS, _in_portions(StoredTable(spark, target).read())
         if not (as_text or spread_sections):
             return section_properties(rows, keys, "tile_data", types, lambda data: cut(inflated_blocks(data)))
         sections = flat_map_rows(rows, lambda data: zip(cut(inflated_blocks(data))), ["tile_data"], "tile binary", keys)
     if spread_sections:
         sections = spread(sections, *keys, "tile")
     return (geojson_properties if as_text else section_properties)(sections, keys, "tile", types)
+
+
+def _in_portions(tiles: DataFrame) -> DataFrame:
+    """Spark hands Python thousands of tiles at once. A lazy result cannot bound its batches, so it bounds its tasks."""
+    tasks = tasks_for(tiles, PORTION_BYTES)
+    return tiles.repartition(tasks, *ADDRESS) if tasks else spread_if_few_splits(tiles, splits_per_core=2)

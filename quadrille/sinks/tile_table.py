@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from quadrille.functions.tiles import flip_row
 from quadrille.grid import ADDRESS, TILE
+from quadrille.operators.payloads import bounded_batches
 from quadrille.sinks.layouts import TILE_REGIONS
 from quadrille.sinks.stored_table import StoredTable
 
@@ -27,4 +28,5 @@ def table_rows(tiles: DataFrame) -> DataFrame:
 
 def write_tile_table(tiles: DataFrame, path: str, replace: bool = False) -> StoredTable:
     """Store gzipped tiles, partitioned by zoom and region."""
-    return StoredTable(tiles.sparkSession, path, TILE_REGIONS).create(table_rows(tiles), replace)
+    with bounded_batches(tiles.sparkSession):
+        return StoredTable(tiles.sparkSession, path, TILE_REGIONS).create(table_rows(tiles), replace)
