@@ -82,14 +82,16 @@ def catch_up(
     """Stream those files of a Parquet table into a sink that no earlier run with this output has taken.
 
     Progress is kept by file, so it does not matter how old a new file's rows are. A batch has at most ``batch_bytes``
-    and at most half of the table. A larger file is taken in spans of its non-null ``arrival`` column.
+    and half of the table, to the nearest file. A larger file is taken in spans of its non-null ``arrival`` column.
 
     If the table has moved, or a file that was taken has been replaced, a new feed reads everything again. So the sink
     must not count a row twice even then: it is idempotent, or stands behind `FirstDeliveries`.
     """
     table = qualify(spark, table)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table)
-    limit = min(batch_bytes, listing.agg(F.zeroifnull(F.sum("length"))).first()[0] // 2 + 1)
+    total, largest = listing.agg(F.zeroifnull(F.sum("length")), F.zeroifnull(F.max("length"))).first()
+    # Halves that are both rounded down leave a file over, whose scattered rows cost a sink as much as a full batch.
+    limit, rounded = (min(batch_bytes, size // 2 + 1) for size in (total, total + largest))
     checkpoint = _usable_checkpoint(qualify(spark, f"{output}/checkpoints"), table, listing)
     plans = Folder(f"{checkpoint}/plans")
 
@@ -98,7 +100,7 @@ def catch_up(
         name = f"{batch.number}.json"
         if not plans.exists(name):
             files = dict(rows.select("_path", "_version").distinct().collect())
-            spans = arrival_spans(rows, arrival, min(math.ceil(_bytes_of(files) / limit), _MAX_SPANS))
+            spans = arrival_spans(rows, arrival, _span_count(files, limit))
             plans.write(name, json.dumps({"table": table, "files": files, "spans": spans}).encode())
         parts = _split(rows.drop("_path", "_version"), json.loads(plans.read(name))["spans"])
         for number, part in enumerate(parts, batch.number * _MAX_SPANS):
@@ -107,7 +109,7 @@ def catch_up(
 
     # A stream wants a folder or a pattern, and the pattern also matches a table that is a single file.
     pattern = re.sub(r"[^/]+\Z", r"{\g<0>}", table)
-    stream = landing_stream(spark, pattern, schema, limit).selectExpr("*", f"{_PATH} _path", f"{_VERSION} _version")
+    stream = landing_stream(spark, pattern, schema, rounded).selectExpr("*", f"{_PATH} _path", f"{_VERSION} _version")
     start_feed(stream, take_in_spans, checkpoint).awaitTermination()
 
 
@@ -130,8 +132,10 @@ def _split(rows: DataFrame, spans: list[str]) -> list[DataFrame]:
     return [stored.where(F.col("span_no") == number).drop("span_no") for number in range(len(spans))]
 
 
-def _bytes_of(versions: dict[str, str]) -> int:
-    return sum(int(version.partition("@")[0]) for version in versions.values())
+def _span_count(versions: dict[str, str], limit: int) -> int:
+    """Files are only cut into spans if one of them is beyond the limit."""
+    sizes = [int(version.partition("@")[0]) for version in versions.values()]
+    return min(math.ceil(sum(sizes) / limit), _MAX_SPANS) if max(sizes, default=0) > limit else 1
 
 
 def _usable_checkpoint(root: str, table: str, listing: DataFrame) -> str:
