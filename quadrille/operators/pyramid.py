@@ -12,7 +12,7 @@ from quadrille.functions.formula import double
 from quadrille.grid import CELL, GridSpec, Schedule
 from quadrille.operators.mergeable import Mergeable
 from quadrille.operators.quantiles import exact_medians
-from quadrille.workspace import materialize, tasks_for
+from quadrille.workspace import materialize, portioned, tasks_for
 
 # An aggregate is the name of any one-argument SQL aggregate, a function from column to aggregate, or a `Mergeable`. A
 # pandas UDF works too, but it gets all rows of a cell at once. Where cells can be crowded, write it as a `Fold`.
@@ -221,15 +221,15 @@ def _first_level(rows: DataFrame, factor: int, measures: Measures, by: Sequence[
 def _levels_by_block(cells: DataFrame, schedule: Schedule, measures: Measures, by: Sequence[str]) -> DataFrame:
     """Two shuffles for every 256-fold change of cell size, however many levels lie in between.
 
-    The first merges repeated rows, combining hot cells on the map side. The second gathers blocks of
-    bounded size, inside which all further levels are grouped without moving a row.
+    The first merges repeated rows. The second gathers blocks of bounded size, inside which all further levels are
+    grouped without moving a row.
     """
     pending = sorted({level.total_factor for level in schedule})
     tiers, reached = [], 1
     while pending:
         finest = pending[0]
         steps = [total // finest for total in pending if total <= finest * BLOCK_SIDE]
-        cells = coarsen(cells, finest // reached, measures, by)
+        cells = _finest_level(cells, finest // reached, measures, by)
         if len(steps) == 1:
             merged = cells.withColumn("_step", F.lit(1))
         else:
@@ -242,6 +242,16 @@ def _levels_by_block(cells: DataFrame, schedule: Schedule, measures: Measures, b
     return union_all(tiers)
 
 
+def _finest_level(rows: DataFrame, factor: int, measures: Measures, by: Sequence[str]) -> DataFrame:
+    """`coarsen` in tasks of bounded size.
+
+    Without ``by`` columns, hot cells are combined on the map side. With them a hot cell falls into many groups, and the
+    groups are nearly as many as the rows, so a large input is spread by group before any task collects them.
+    """
+    parents = rows if factor == 1 else rows.withColumns(parent(factor))
+    return coarsen(portioned(parents, *CELL, *by) if by else parents, 1, measures, by)
+
+
 def _zooms_showing(schedule: Schedule, finest: int, steps: Sequence[int]) -> Column:
     """``z``, once for each zoom that shows cells ``_step`` times as wide as those of total factor ``finest``."""
     entries = []

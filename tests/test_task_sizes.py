@@ -22,3 +22,19 @@ def test_small_sources_and_those_of_unknown_size_are_left_to_spark(spark):
     assert tasks_for(spark.range(100), 1 << 20) is None
     assert tasks_for(spark.sparkContext.parallelize([(1,)]).toDF("n long"), 1) is None
     assert [tasks_for(spark.range(rows), 8) for rows in (5_000, 50_000)] == [5_000, 50_000]
+
+
+def test_no_step_of_a_large_pyramid_over_time_is_left_to_a_few_tasks(spark):
+    some = spark.range(20_000_000, numPartitions=32).where("id % 10007 = 0")
+    rows = some.selectExpr("id % 5 - 2 AS i", "id % 3 - 1 AS j", "nullif(id % 47, 0) AS hour", "nullif(id % 7, 0) AS n")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "hourly levels")
+    try:
+        found = build_pyramid(rows, FINE_GRID, READING_ZOOMS, sums("n"), by=["hour"]).drop("cell_size").collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    expected = covering_cells(rows, FINE_GRID, READING_ZOOMS).groupBy("z", "i", "j", "hour").sum("n")
+    assert_same_rows(found, expected.collect())
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("hourly levels"))
+    assert min(tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs) > 30
